@@ -1,3 +1,11 @@
 """Daily market bars on Spark: ingest, screening, features, training sequences and models."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run in Python tasks travel inside those tasks, so executors need only
+# NumPy and PyArrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -14,10 +14,6 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barloom.session import ship_with_tasks
-
-ship_with_tasks(__name__)
-
 # Takes the bar numbers and input columns of whole histories, with NaN for NULL.
 Kernel = Callable[..., list[np.ndarray]]
 

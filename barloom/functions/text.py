@@ -1,5 +1,7 @@
 """Splitting CSV records and strict parsing of their fields."""
 
+from collections.abc import Iterable
+
 DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # What a field must look like to count as each type. Spark's own casts accept far more.
@@ -20,6 +22,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def is_one_of(value: str, texts: Iterable[str]) -> str:
+    """Whether ``value`` equals one of at least one text."""
+    return f"{value} IN ({', '.join(map(literal, texts))})"
+
+
 def quoted(name: str) -> str:
     """A column name, safe to use whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

@@ -84,12 +84,16 @@ def labelled_only(tensors: DataFrame) -> DataFrame:
     return samples.where("y IS NOT NULL")
 
 
+def labelled_tensors(frames: DataFrame, size: int = TRADING_YEAR) -> DataFrame:
+    """The samples of frame rows that already have the columns of ``next_bar``."""
+    return labelled_only(frame_tensors(frames, size, _NEXT_BAR_COLUMNS))
+
+
 def training_set(
     bars: DataFrame, size: int = TRADING_YEAR, channels: Sequence[Indicator] = FORWARD
 ) -> DataFrame:
     """One labelled tensor per complete frame, straight from bars with one shuffle and no join."""
-    frames = cut_frames(bars, size, *channels, next_bar)
-    return labelled_only(frame_tensors(frames, size, _NEXT_BAR_COLUMNS))
+    return labelled_tensors(cut_frames(bars, size, *channels, next_bar), size)
 
 
 def label_frames(frames: DataFrame, bars: DataFrame, size: int = TRADING_YEAR) -> DataFrame:

@@ -2,13 +2,11 @@
 
 import atexit
 import shutil
-import sys
 import tempfile
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -57,12 +55,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor."""
-    spark = rows.sparkSession
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Make sure that Spark's own checkpoints go to the shared folder."""
     folder = _shared_folder(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor."""
+    enable_checkpoints(rows.sparkSession)
     return rows.checkpoint()
 
 
@@ -70,8 +72,3 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     """A DataFrame of a few local rows, sent through Arrow so that no Python task is needed."""
     records = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's code inside the tasks that use it, so executors need not install it."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -16,11 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType
 
 from barloom.schemas import FRAME_ROWS, schema_of
-from barloom.session import ship_with_tasks
 from barloom.sources.files import Location
 
-ship_with_tasks(__name__)
-
 _DECODED = schema_of(FRAME_ROWS, path=StringType(), problem=StringType())
 _ARROW = to_arrow_schema(_DECODED)
 _COLUMNS = FRAME_ROWS.fieldNames()
@@ -43,14 +40,15 @@ def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             try:
-                decoded = _decode(path, content.as_buffer())
+                rows, problem = _decode(path, content.as_buffer()).to_batches(), None
             except (pa.ArrowException, OSError, ValueError) as error:
-                decoded = pa.Table.from_pylist([{"path": path, "problem": str(error)}], _ARROW)
-            yield from decoded.to_batches()
+                rows, problem = [], str(error)
+            yield pa.RecordBatch.from_pylist([{"path": path, "problem": problem}], _ARROW)
+            yield from rows
 
 
 def scan_frame_files(spark: SparkSession, root: str, size: int) -> DataFrame:
-    """The rows of full frames of ``size``, plus one row with ``path`` and ``problem`` per bad file.
+    """The rows of full frames of ``size``, plus one row per file: its ``path`` and any ``problem``.
 
     Two layouts are read: this library's frame store, and one folder per ticker with the files
     ``<ticker>/frames_<size>/frame_*.parquet``, where the folder gives the ticker.

@@ -12,7 +12,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.dates import DAILY_CSV, DAILY_PARQUET, DailyName
-from barloom.functions.text import literal
+from barloom.functions.text import is_one_of, literal
 from barloom.operators.drops import dated_rows, with_file_date
 from barloom.schemas import BARS, HEADERS, ORIGIN, schema_of
 from barloom.session import small_frame
@@ -47,10 +47,6 @@ def find_daily_files(drops: Drops) -> tuple[list[DailyFile], list[str]]:
     return files, sorted(name for name, date in dates.items() if not date)
 
 
-def _is_one_of(column: str, values: Sequence[str]) -> str:
-    return f"{column} IN ({', '.join(map(literal, values))})"
-
-
 @dataclass(frozen=True)
 class DropFolder:
     """A folder of daily Parquet files. A large day may be a folder of part files of that name."""
@@ -93,7 +89,7 @@ class DropTable:
 
     def read(self, names: Sequence[str]) -> DataFrame:
         """The rows of the named files."""
-        return with_file_date(self.rows.where(_is_one_of("file_name", names)), self.naming)
+        return with_file_date(self.rows.where(is_one_of("file_name", names)), self.naming)
 
 
 @dataclass(frozen=True)
@@ -115,7 +111,7 @@ class ConvertedDrops:
         dates = [str(self.naming.date_in(name)) for name in names]
         before, after = map(literal, self.naming.of("\n").split("\n"))
         name = f"concat({before}, file_date, {after}) AS file_name"
-        return rows.where(_is_one_of("string(file_date)", dates)).selectExpr("*", name)
+        return rows.where(is_one_of("string(file_date)", dates)).selectExpr("*", name)
 
 
 @dataclass(frozen=True)
@@ -125,6 +121,10 @@ class TextFiles:
     headers: DataFrame
     lines: DataFrame
 
+    def where(self, condition: str) -> "TextFiles":
+        """The files whose ``file_name`` meets a SQL condition."""
+        return TextFiles(self.headers.where(condition), self.lines.where(condition))
+
 
 # The CSV reader drops each file's first line and blank lines. With a separator that text never
 # holds, and no quoting, it hands over every other line whole.

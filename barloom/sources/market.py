@@ -1,11 +1,16 @@
 """A folder of market tables, each a Parquet file or folder named ``<table>.parquet``."""
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom import schemas
-from barloom.operators.panel import current_bars, restrict_to_universe
+from barloom.operators.panel import current_bars, high_water_mark, restrict_to_universe
+from barloom.session import scratch_folder
+from barloom.sources.landing import DropTable, TextFiles
+from barloom.sources.tables import Table
+from barloom.sources.universe import write_universe
 
 TABLES = {
     "daily_bars": schemas.BARS,
@@ -50,3 +55,36 @@ class Market:
     def watched_bars(self) -> DataFrame:
         """The current bars of the tickers on the watchlist."""
         return restrict_to_universe(self.bars(), self.table("watchlist"))
+
+    def mark(self, name: str = "daily_bars") -> dt.date | None:
+        """A table's greatest date."""
+        return high_water_mark(self.table(name))
+
+    def screen_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The bars, the security master and the metrics, in the order that screens take them."""
+        return self.table("daily_bars"), self.table("ticker_master"), self.table("ticker_metrics")
+
+    def listing(self, folder: str) -> DataFrame:
+        """The landed files of one folder of the landing area."""
+        return self.table("landed_files").where(f"folder = '{folder}'")
+
+    def drops(self) -> DropTable:
+        """The typed daily files that wait to be merged."""
+        return DropTable(self.table("bar_drops"))
+
+    def daily_csv_files(self) -> TextFiles:
+        """The daily CSV files that wait to be converted."""
+        return TextFiles(self.listing("daily"), self.table("drop_lines"))
+
+    def uploads(self) -> TextFiles:
+        """The uploaded files, each with columns of its own."""
+        return TextFiles(self.listing("uploads"), self.table("upload_lines"))
+
+    def writable(self, name: str) -> Table:
+        """A new scratch table that starts with the rows of a stored one, without copying them."""
+        table = Table(self.spark, scratch_folder(self.spark, name))
+        return table.create(TABLES[name], history=self.path(name))
+
+    def publish_watchlist(self) -> str:
+        """Write the watchlist as a universe file in the scratch space, and return its path."""
+        return write_universe(self.table("watchlist"), scratch_folder(self.spark, "watchlist"))
