@@ -44,6 +44,11 @@ def write_frames(
     return written
 
 
+def read_frames(spark: SparkSession, root: str, size: int = TRADING_YEAR) -> DataFrame:
+    """The frames and remainders that ``write_frames`` stored for ``size``."""
+    return spark.read.parquet(f"{root}/window_size={size}")
+
+
 @dataclass(frozen=True)
 class LoadedFrames:
     """The frames table, its distinct tickers, and why each skipped file was skipped."""

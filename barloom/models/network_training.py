@@ -7,6 +7,7 @@ one Spark job with no state on executors, so a lost task is simply run again.
 
 from dataclasses import dataclass
 from functools import partial
+from math import isqrt
 
 import numpy as np
 from pyspark import TaskContext
@@ -21,8 +22,6 @@ from barloom.session import checkpointed
 # Adam's customary decay rates and stabiliser.
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
-_MIN_BATCHES_PER_SHARD = 2
-
 
 @dataclass(frozen=True)
 class Schedule:
@@ -114,7 +113,8 @@ def fit_network(
     def standardise(matrix: np.ndarray) -> np.ndarray:
         return ((np.where(np.isnan(matrix), means, matrix) - centres) / scales).astype(np.float32)
 
-    worthwhile = moments.sample_count // (_MIN_BATCHES_PER_SHARD * schedule.batch_size)
+    # An epoch gets about as far as one shard's steps, so steps and shards grow together.
+    worthwhile = isqrt(moments.sample_count // schedule.batch_size)
     shards = checkpointed(
         train.selectExpr("x", "y", f"xxhash64(ticker, frame_id, {schedule.seed}) AS _draw")
         .repartition(max(1, min(worthwhile, task_count(train))), "_draw")

@@ -37,7 +37,7 @@ def select_series(rows: DataFrame, columns: Sequence[str], ticker: str | None =
 
 def drop_incomplete(rows: DataFrame) -> DataFrame:
     """The rows with no NULL or NaN in any column. Infinities count as values."""
-    return rows.dropna()
+    return rows.dropna(subset=[quoted(name) for name in rows.columns])
 
 
 def null_non_finite(rows: DataFrame) -> DataFrame:

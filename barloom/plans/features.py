@@ -16,11 +16,6 @@ from barloom.sources.market import Market
 from barloom.sources.tables import KeyedTable
 
 
-def watchlist_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """The watchlist's feature matrix as a lazy plan, which computes only the columns asked of it."""
-    return blocks.feature_matrix(Market(spark, folder).watched_bars())
-
-
 def _stored_block(spark: SparkSession, folder: str, block: blocks.Block) -> DataFrame:
     store = scratch_folder(spark, "features")
     return write_block(Market(spark, folder).bars(), block, store, dt.date.today()).read()
@@ -76,7 +71,7 @@ def extend_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that the waiting bars insert into a stored matrix, and those that they update."""
     market = Market(spark, folder)
     matrix = KeyedTable(spark, scratch_folder(spark, "matrix"), KEYS)
-    matrix.replace(watchlist_matrix(spark, folder))
+    matrix.replace(market.matrix())
     new_bars = panel.current_bars(past_mark(dated_rows(market.table("bar_drops")), market.mark()))
     return extend_matrix(matrix, market.bars(), new_bars, market.table("watchlist"))
 
@@ -89,13 +84,13 @@ def yearlong_rolling_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 def matrix_freshness_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the matrix still holds the newest date, and how many of its rows lack targets."""
-    first_block = blocks.PRICE_ACTION(Market(spark, folder).bars())
-    return profiles.freshness_check(first_block, watchlist_matrix(spark, folder))
+    market = Market(spark, folder)
+    return profiles.freshness_check(blocks.PRICE_ACTION(market.bars()), market.matrix())
 
 
 def newest_date(spark: SparkSession, folder: str) -> DataFrame:
     """The newest date of the matrix."""
-    return panel.newest_date(watchlist_matrix(spark, folder))
+    return panel.newest_date(Market(spark, folder).matrix())
 
 
 def missing_targets(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,17 +105,17 @@ def block_row_loss(spark: SparkSession, folder: str) -> DataFrame:
 
 def matrix_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps, infinities, spread and target correlation of each derived column."""
-    return profiles.column_profile(watchlist_matrix(spark, folder))
+    return profiles.column_profile(Market(spark, folder).matrix())
 
 
 def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated quantiles of each derived column, to see its tails before modelling."""
-    return profiles.feature_quantiles(watchlist_matrix(spark, folder))
+    return profiles.feature_quantiles(Market(spark, folder).matrix())
 
 
 def latest_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each watched ticker's newest feature vector, for live scoring, and how stale it is."""
-    return profiles.latest_feature_rows(watchlist_matrix(spark, folder))
+    return profiles.latest_feature_rows(Market(spark, folder).matrix())
 
 
 def mean_reversion_outcomes(spark: SparkSession, folder: str) -> DataFrame:

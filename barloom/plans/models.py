@@ -15,7 +15,6 @@ from barloom.models.networks import NETWORK_KINDS, Network, read_network
 from barloom.models.store import save_model
 from barloom.operators import samples
 from barloom.operators.frames import latest_windows
-from barloom.plans.features import watchlist_matrix
 from barloom.schemas import SAMPLE_KEYS, schema_of
 from barloom.session import scratch_folder, small_frame
 from barloom.sources.market import Market
@@ -181,9 +180,9 @@ def score_latest_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def matrix_direction_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """The chance of a five-day rise on the matrix's later dates, learned from its earlier ones."""
-    return classify_direction(watchlist_matrix(spark, folder))
+    return classify_direction(Market(spark, folder).matrix())
 
 
 def matrix_return_regression(spark: SparkSession, folder: str) -> DataFrame:
     """The five-day return predicted for the matrix's later dates, learned from its earlier ones."""
-    return predict_returns(watchlist_matrix(spark, folder))
+    return predict_returns(Market(spark, folder).matrix())

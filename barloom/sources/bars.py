@@ -6,9 +6,8 @@ from pyspark.sql.types import StructType
 from barloom.functions.columns import aliased
 from barloom.functions.text import quoted
 from barloom.schemas import BARS, ORIGIN
-from barloom.sources.tables import Table
-
-CATALOG_PREFIX = "table:"
+from barloom.sources.parquet import CATALOG_PREFIX
+from barloom.sources.tables import KeyedTable, Table
 
 
 def _converted(name: str, found: str, wanted: str) -> str:
@@ -51,7 +50,7 @@ def read_source(spark: SparkSession, source: str, schema: StructType, *extra: St
     elif source.lower().endswith(".csv"):
         rows = spark.read.csv(source, header=True, escape='"')
     elif (table := Table(spark, source)).exists():
-        rows = table.read(*extra)
+        rows = KeyedTable.open(spark, source).read() if table.keys else table.read(*extra)
     else:
         rows = spark.read.parquet(source)
     return conform(rows, schema)

@@ -22,6 +22,10 @@ class Location:
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
 
+    def absolute(self) -> str:
+        """The path with its file system, which means the same from any working directory."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)

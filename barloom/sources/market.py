@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom import schemas
+from barloom.operators.blocks import feature_matrix
 from barloom.operators.panel import current_bars, high_water_mark, restrict_to_universe
 from barloom.session import scratch_folder
 from barloom.sources.landing import DropTable, TextFiles
@@ -56,6 +57,10 @@ class Market:
         """The current bars of the tickers on the watchlist."""
         return restrict_to_universe(self.bars(), self.table("watchlist"))
 
+    def matrix(self) -> DataFrame:
+        """The watchlist's feature matrix as a lazy plan, which computes only the columns in use."""
+        return feature_matrix(self.watched_bars())
+
     def mark(self, name: str = "daily_bars") -> dt.date | None:
         """A table's greatest date."""
         return high_water_mark(self.table(name))

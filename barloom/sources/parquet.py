@@ -12,6 +12,9 @@ from barloom.functions.columns import named
 from barloom.functions.dates import as_date
 from barloom.schemas import schema_of
 
+# Marks the name of a catalog table where a path is expected.
+CATALOG_PREFIX = "table:"
+
 
 @dataclass(frozen=True)
 class Written:
@@ -29,6 +32,8 @@ class Written:
 
     def read(self) -> DataFrame:
         """The stored rows, with their columns in the order in which they were given."""
+        if self.path.startswith(CATALOG_PREFIX):
+            return self.spark.table(self.path.removeprefix(CATALOG_PREFIX)).select(*self.schema.names)
         return read_parquet(self.spark, self.path, self.schema)
 
 
@@ -54,7 +59,7 @@ def write_parquet(
     measure: Mapping[str, str] | None = None,
     **options: str,
 ) -> Written:
-    """Replace the dataset at ``path``.
+    """Replace the dataset at ``path``, or the catalog table that ``table:<name>`` names.
 
     Rows are counted, and the aggregates in ``measure`` computed, during the write itself. Sorting
     each file by ``sort_by`` lets readers skip row groups by those columns.
@@ -64,7 +69,8 @@ def write_parquet(
     if sort_by:
         observed = observed.sortWithinPartitions(*partition_by, *sort_by)
     writer = observed.write.options(**_encodings(rows), **options)
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    save = writer.saveAsTable if path.startswith(CATALOG_PREFIX) else writer.save
+    save(path.removeprefix(CATALOG_PREFIX), "parquet", "overwrite", list(partition_by) or None)
     return Written(rows.sparkSession, path, rows.schema, observation.get)
 
 

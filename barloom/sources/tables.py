@@ -39,7 +39,7 @@ class Table:
         """Whether the table has been created."""
         return self._description.exists()
 
-    def create(self, schema: StructType, history: str | None = None) -> Self:
+    def create(self, schema: StructType, history: str | None = None, keys: Sequence[str] = ()) -> Self:
         """Create the table unless it exists.
 
         ``history`` names a Parquet dataset that holds the table's first rows. It is read where it
@@ -48,7 +48,9 @@ class Table:
         if not self.exists():
             if self.folder.names():
                 raise ValueError(f"{self.path} holds other data; adopt it as a new table's history")
-            self._description.write_record({"schema": schema.jsonValue(), "history": history})
+            history = history and Location(self.spark, history).absolute()
+            described = {"schema": schema.jsonValue(), "history": history, "keys": list(keys)}
+            self._description.write_record(described)
         return self
 
     @cached_property
@@ -62,6 +64,11 @@ class Table:
         """The columns that the table was created with."""
         return StructType.fromJson(self._described["schema"])
 
+    @property
+    def keys(self) -> list[str]:
+        """The key columns if this is the log of a ``KeyedTable``, else none."""
+        return self._described["keys"]
+
     def loads(self) -> list[str]:
         """The names of the stored loads, oldest first."""
         return [name.removeprefix("load=") for name in self.folder.names()]
@@ -125,14 +132,22 @@ class KeyedTable:
         self.log = Table(spark, path)
         self.keys = list(keys)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """An existing keyed table."""
+        keys = Table(spark, path).keys
+        if not keys:
+            raise ValueError(f"the table at {path} has no keys")
+        return cls(spark, path, keys)
+
     def create(self, schema: StructType, history: str | None = None) -> Self:
         """Create the table unless it exists; see ``Table.create``."""
-        self.log.create(schema, history)
+        self.log.create(schema, history, self.keys)
         return self
 
     def replace(self, rows: DataFrame) -> Self:
         """Make ``rows`` the whole content, creating the table if need be."""
-        self.log.create(rows.schema).append(rows, _COMPLETE)
+        self.create(rows.schema).log.append(rows, _COMPLETE)
         return self
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> str:

@@ -21,4 +21,4 @@ def write_universe(tickers: DataFrame, path: str) -> str:
 
 def read_universe(spark: SparkSession, path: str) -> DataFrame:
     """The ``ticker`` column of a CSV file or folder, as text, so leading zeros survive."""
-    return spark.read.options(**_EXACT_TEXT).csv(path).select("ticker")
+    return spark.read.options(**_EXACT_TEXT).csv(path, multiLine=True).select("ticker")
