@@ -26,7 +26,7 @@ from barloom.operators.screen import MIN_VOLUME, Screen
 from barloom.plans.catalog import all_queries
 from barloom.schemas import BARS, KEYS, MASTER, METRICS, TRADING_YEAR
 from barloom.sources import landing as landed
-from barloom.sources.bars import read_bars, read_source
+from barloom.sources.bars import adopt, read_bars, read_source
 from barloom.sources.parquet import write_parquet
 from barloom.sources.tables import KeyedTable, Table
 from barloom.sources.universe import read_universe
@@ -76,7 +76,7 @@ def merge(
     """
     target = Table(spark, table)
     if history:
-        target.create(BARS, history)
+        adopt(target, history, BARS)
     landings = [_drop_folder(spark, landing, prefix)]
     if converted:
         landings.append(landed.ConvertedDrops(spark, converted, DailyName("csv", prefix)))
@@ -106,7 +106,7 @@ def append_metrics(spark: SparkSession, *, table: str, feed: str, history: str |
     """Append a feed's newer rows to the metric history, which starts as the Parquet dataset HISTORY."""
     target = Table(spark, table)
     if history:
-        target.create(METRICS, history)
+        adopt(target, history, METRICS)
     merging.append_metrics(target, read_source(spark, feed, METRICS))
 
 
@@ -121,9 +121,9 @@ def validate(spark: SparkSession, *, bars: str, output: str, quarantine: str):
     quarantine_bars(read_bars(spark, bars), output, quarantine)
 
 
-def publish(spark: SparkSession, *, bars: str, output: str):
-    """Publish the current version of every bar."""
-    publish_bars(read_bars(spark, bars, origin=True), output)
+def publish(spark: SparkSession, *, bars: str, output: str, buckets: int | None = None):
+    """Publish the current version of every bar, to a folder or to a catalog table with BUCKETS."""
+    publish_bars(read_bars(spark, bars, origin=True), output, buckets)
 
 
 def screen(

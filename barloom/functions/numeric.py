@@ -56,7 +56,7 @@ def zscore(value: str, mean: str, deviation: str) -> str:
 def correlation(left: str, right: str) -> str:
     """Aggregate: Pearson's r over rows with both values; NULL if either side is constant there.
 
-    Constancy is judged by the extremes, because a merged variance of equal values need not be 0.
+    Constancy is checked by the extremes, because a merged variance of equal values need not be 0.
     """
     both = f"FILTER (WHERE {left} IS NOT NULL AND {right} IS NOT NULL)"
     varies = " AND ".join(f"min({side}) {both} < max({side}) {both}" for side in (left, right))

@@ -18,8 +18,8 @@ _FIELD = '("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 def literal(text: str) -> str:
-    """A string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal, in which Spark substitutes no ``${variable}``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def is_one_of(value: str, texts: Iterable[str]) -> str:

@@ -34,18 +34,18 @@ def convert_daily_files(
     spark = files.lines.sparkSession
     layouts = csv_lines.daily_layouts(files.headers.where(csv_lines.IS_CSV), naming)
     listed = layouts.select("file_name", "file_date", "file_fault").collect()
-    judged = csv_lines.judge_daily_lines(files.lines, layouts).persist()
+    checked = csv_lines.check_daily_lines(files.lines, layouts).persist()
     try:
         accepted = write_parquet(
-            csv_lines.accepted_rows(judged),
+            csv_lines.accepted_rows(checked),
             output,
             partition_by=["file_date"],
             measure={"dates": "array_join(collect_set(file_date), ' ')"},
             partitionOverwriteMode="dynamic",
         )
-        rejected = write_parquet(csv_lines.rejected_lines(judged), quarantine)
+        rejected = write_parquet(csv_lines.rejected_lines(checked), quarantine)
     finally:
-        judged.unpersist()
+        checked.unpersist()
 
     # A dynamic overwrite passes over a date that has no rows now, so its old rows are replaced here.
     for file in listed:

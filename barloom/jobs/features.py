@@ -76,6 +76,7 @@ def extend_matrix(
     Both are current bars, and a ticker's new ones are dated after its old ones. Returns the stored
     rows that were inserted or updated, told apart by ``is_new``.
     """
-    bars = stack([old_bars.selectExpr("*", "false AS is_new"), new_bars.selectExpr("*", "true AS is_new")])
-    load = matrix.upsert(blocks.changed_matrix_rows(restrict_to_universe(bars, universe)))
+    old = restrict_to_universe(old_bars, universe).selectExpr("*", "false AS is_new")
+    new = restrict_to_universe(new_bars, universe).selectExpr("*", "true AS is_new")
+    load = matrix.upsert(blocks.changed_matrix_rows(stack([old, new])))
     return matrix.read(_IS_NEW, LOAD).where(f"load = '{load}'").drop("load")

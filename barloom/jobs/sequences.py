@@ -1,22 +1,20 @@
 """Storing frames, sliding windows and training sets."""
 
-import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from barloom.functions.columns import named
 from barloom.operators.audits import table_counts
 from barloom.operators.channels import FORWARD
 from barloom.operators.frames import build_frames
 from barloom.operators.history import Indicator
 from barloom.operators.panel import restrict_to_universe
 from barloom.operators.sliding import slice_runs, window_runs
-from barloom.schemas import FRAME_ROWS, KEYS, SAMPLES, TRADING_YEAR
+from barloom.schemas import KEYS, SAMPLES, TRADING_YEAR
 from barloom.sources.bars import conform
-from barloom.sources.frame_files import scan_frame_files
+from barloom.sources.frame_files import FrameFiles
 from barloom.sources.parquet import Written, write_parquet
 from barloom.sources.universe import read_universe
 
@@ -64,19 +62,15 @@ def load_frames(spark: SparkSession, root: str, table: str, size: int = TRADING_
     Files that are unreadable or lack a column are skipped. If no file loads, the job fails and
     leaves the table as it was.
     """
-    decoded = scan_frame_files(spark, root, size)
-    if decoded.where("path IS NOT NULL AND problem IS NULL").isEmpty():
+    files = FrameFiles(spark, root, size)
+    if not files.any_loads():
         raise ValueError(f"none of the frame files under {root} could be loaded")
-    report = Observation()
-    problems = "map_from_entries(collect_list(if(problem IS NULL, NULL, struct(path, problem))))"
-    observed = decoded.observe(report, *named(skipped=f"to_json({problems})"))
-    written = write_parquet(observed.where("path IS NULL").select(*FRAME_ROWS.fieldNames()), table)
-    tickers = table_counts(written.read()).collect()[0].ticker_count
-    loaded = LoadedFrames(written, tickers, json.loads(report.get["skipped"]))
-    for path, problem in loaded.skipped.items():
+    written, skipped = files.write(table)
+    for path, problem in skipped.items():
         log.warning("skipped %s: %s", path, problem)
+    tickers = table_counts(written.read()).collect()[0].ticker_count
     log.info("stored %d frame rows of %d tickers", written.row_count, tickers)
-    return loaded
+    return LoadedFrames(written, tickers, skipped)
 
 
 def write_windows(

@@ -30,7 +30,7 @@ FITTERS = {
 
 @dataclass(frozen=True)
 class Training:
-    """A finished run. Without training samples there is no model, and the scores are None."""
+    """A finished run. Without training samples there is no model, and the test scores are None."""
 
     splits: Splits
     model: Model | None
@@ -63,9 +63,10 @@ def train_model(
     log.info("fitting %s on %d samples, %d cells missing", kind, moments.sample_count, moments.missing_cells)
     model = FITTERS[kind](splits["train"], moments, **settings)
     save_model(spark, model, output)
-    found = scores(model.predict(splits["test"])).drop("n_scored").collect()[0].asDict()
-    log.info("test scores of %s: %s", kind, found)
-    return Training(splits, model, moments.missing_cells, found)
+    held_out = scores(model.predict(splits.samples.where("split != 'train'")), "split")
+    found = {row.split: {name: row[name] for name in score_formulas()} for row in held_out.collect()}
+    log.info("scores of %s: %s", kind, found)
+    return Training(splits, model, moments.missing_cells, found["test"])
 
 
 def train_from_bars(

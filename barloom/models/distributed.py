@@ -35,18 +35,15 @@ def _matrices(cells: pa.ListArray) -> Iterator[tuple[slice, np.ndarray]]:
         yield piece, values.reshape(len(cells[piece]), -1)
 
 
-def merged(summaries: pa.Table, merge: Merge) -> Any:
-    """All summaries of one group as one."""
-    return reduce(merge, (pickle.loads(summary.as_buffer()) for summary in summaries["summary"]))
-
-
 def _as_table(key: int, summary: Any) -> pa.Table:
     return pa.table({"key": pa.array([key], pa.int32()), "summary": [pickle.dumps(summary)]})
 
 
 def task_count(samples: DataFrame) -> int:
-    """The most tasks that one pass over ``samples`` uses."""
-    return _TASKS_PER_CORE * samples.sparkSession.sparkContext.defaultParallelism
+    """The most tasks that one pass over ``samples`` uses, also before executors have been allocated."""
+    spark = samples.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 def summarise(samples: DataFrame, fold: Fold, merge: Merge, key: str, per_key: int) -> DataFrame:
@@ -66,7 +63,8 @@ def summarise(samples: DataFrame, fold: Fold, merge: Merge, key: str, per_key: i
             yield from _as_table(value, summary).to_batches()
 
     def merge_group(group: tuple[pa.Scalar, ...], summaries: pa.Table) -> pa.Table:
-        return _as_table(group[0].as_py(), merged(summaries, merge))
+        parts = (pickle.loads(summary.as_buffer()) for summary in summaries["summary"])
+        return _as_table(group[0].as_py(), reduce(merge, parts))
 
     count = task_count(samples)
     rows = samples.selectExpr(f"int({key}) AS key", f"concat({CELLS}, array(y)) AS cells")

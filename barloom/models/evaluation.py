@@ -7,13 +7,8 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType
 
 from barloom.functions.columns import aliased, named
 from barloom.functions.text import literal
-from barloom.models.linear import (
-    ALPHA,
-    LinearModel,
-    fit_ridge_path,
-    fit_ridge_through_time,
-    prediction_by,
-)
+from barloom.models.expanding import fit_ridge_through_time, prediction_by
+from barloom.models.linear import ALPHA, LinearModel, fit_ridge_path
 from barloom.models.moments import moments_of
 from barloom.operators.samples import Splits
 from barloom.schemas import schema_of

@@ -1,20 +1,17 @@
 """Ridge and logistic regression, solved exactly from sums that tasks compute with BLAS.
 
-Ridge takes two passes over the samples however many penalties or periods are fitted. Missing cells
+Ridge takes two passes over the samples however many penalties are fitted. Missing cells
 count as their column's training mean, the intercept is not penalised, and nothing is scaled.
 """
 
-import pickle
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from barloom.functions.tensors import CELLS
-from barloom.models.distributed import aggregate, merged, per_sample, summarise
-from barloom.models.moments import Moments, moments_by, moments_of, pooled
+from barloom.models.distributed import aggregate, per_sample
+from barloom.models.moments import Moments, moments_of
 
 ALPHA = 1.0
 
@@ -43,7 +40,7 @@ class LinearModel:
         return samples.withColumn("prediction", self.prediction())
 
 
-def _solve(scatter: np.ndarray, means: np.ndarray, alpha: float) -> tuple:
+def solve_ridge(scatter: np.ndarray, means: np.ndarray, alpha: float) -> tuple:
     """A model's fields from the centred scatter matrix of the cells and, last, the label."""
     coefficients = np.linalg.solve(scatter[:-1, :-1] + alpha * np.eye(len(means) - 1), scatter[:-1, -1])
     return coefficients, float(means[-1] - means[:-1] @ coefficients), means[:-1]
@@ -58,7 +55,7 @@ def fit_ridge_path(train: DataFrame, moments: Moments, alphas: Sequence[float])
         return centred.T @ centred + (0 if scatter is None else scatter)
 
     scatter = aggregate(train, fold, np.add)
-    return [LinearModel(*_solve(scatter, means, alpha)) for alpha in alphas]
+    return [LinearModel(*solve_ridge(scatter, means, alpha)) for alpha in alphas]
 
 
 def fit_ridge(
@@ -69,80 +66,6 @@ def fit_ridge(
     return moments and fit_ridge_path(train, moments, [alpha])[0]
 
 
-def _add_products(left: tuple, right: tuple) -> tuple:
-    """Add sums of outer products, each held as ``(dense, factor)`` for dense + factor' factor.
-
-    A factor is multiplied out once it is taller than wide, so the smaller form is the one kept.
-    """
-    dense, factor = left[0] + right[0], np.vstack([left[1], right[1]])
-    if len(factor) > factor.shape[1]:
-        return dense + factor.T @ factor, factor[:0].copy()
-    return dense, factor
-
-
-def _centre(products: tuple, shift: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The mean-imputed scatter matrix and the means, from products of values and presence flags."""
-    dense, factor = products
-    values, flags = np.hsplit(factor, 2)
-    sums, counts = values.sum(axis=0), flags.sum(axis=0)
-    if np.ndim(dense):
-        (squares, mixed), (_, shared) = (np.hsplit(half, 2) for half in np.vsplit(dense, 2))
-        sums, counts = sums + mixed.diagonal(), counts + shared.diagonal()
-    offsets = sums / np.maximum(counts, 1)
-    centred = values - flags * offsets
-    scatter = centred.T @ centred
-    if np.ndim(dense):
-        scatter += squares - mixed * offsets - (mixed * offsets).T + shared * np.outer(offsets, offsets)
-    return scatter, np.where(counts > 0, shift + offsets, 0)
-
-
-def fit_ridge_through_time(
-    samples: DataFrame, period: str, alpha: float = ALPHA, min_train: int = 2
-) -> dict[int, tuple[LinearModel, int]]:
-    """For each ``period``, the model fitted on all earlier ones, and the number of those samples.
-
-    Imputation means differ from fit to fit. Each period is therefore summarised once, by the
-    products of its values and presence flags, from which the scatter about any means follows. The
-    fits add up summaries, in parallel, and never read a sample again.
-    """
-    moments = moments_by(samples, period)
-    earlier = {p: sum(m.sample_count for q, m in moments.items() if q < p) for p in moments}
-    tested = [str(p) for p, count in earlier.items() if count >= max(min_train, 1)]
-    if not tested:
-        return {}
-    shift = pooled(moments.values()).means
-
-    def fold(products: tuple | None, matrix: np.ndarray) -> tuple:
-        factor = np.hstack([np.nan_to_num(matrix - shift), ~np.isnan(matrix)])
-        return _add_products(products or (0, factor[:0]), (0, factor))
-
-    def fit(group: tuple[pa.Scalar, ...], summaries: pa.Table) -> pa.Table:
-        fields = _solve(*_centre(merged(summaries, _add_products), shift), alpha)
-        return pa.table({"tested": pa.array(group), "fields": [pickle.dumps(fields)]})
-
-    uses = f"explode(filter(array({', '.join(tested)}), tested -> tested > key)) AS tested"
-    fits = (
-        summarise(samples, fold, _add_products, period, per_key=1)
-        .selectExpr(uses, "summary")
-        .repartition(len(tested), "tested")
-        .groupBy("tested")
-        .applyInArrow(fit, "tested int, fields binary")
-    )
-    return {p: (LinearModel(*pickle.loads(fields)), earlier[p]) for p, fields in fits.collect()}
-
-
-def prediction_by(models: Mapping[int, LinearModel], key: str) -> Column:
-    """Each row's prediction by the model that its ``key`` selects; NULL where there is none."""
-
-    def score(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        scores = np.full(len(cells), np.nan)
-        for value, model in models.items():
-            scores[keys == value] = model.score(cells[keys == value])
-        return scores
-
-    return per_sample(score, CELLS, key)
-
-
 def _log_loss_terms(train: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """The summed log loss at ``weights``, whose last is the intercept, its gradient and Hessian."""
 

@@ -1,12 +1,13 @@
 """Models that learn a target from the feature matrix's earlier dates and score its later ones."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from barloom.functions.dates import date_literal
-from barloom.functions.numeric import is_finite, number
+from barloom.functions.numeric import is_finite, numbers
 from barloom.models.linear import LinearModel, fit_logistic, fit_ridge
 from barloom.models.moments import Moments, moments_of
 from barloom.operators.blocks import FEATURE_COLUMNS
@@ -33,21 +34,19 @@ class _Prepared:
 def _prepare(matrix: DataFrame, features: Sequence[str], target: str) -> _Prepared:
     """Split the complete rows by date, as samples standardised by the training rows alone."""
     is_complete = " AND ".join(map(is_finite, [*features, target]))
-    rows = checkpointed(
-        matrix.where(is_complete).selectExpr(
-            *KEYS, f"array(array({', '.join(features)})) AS x", f"{target} AS y"
-        )
+    samples = matrix.selectExpr(
+        *KEYS, f"array(array({', '.join(features)})) AS x", f"{target} AS y", f"{is_complete} AS is_complete"
     )
+    # Filtering before the checkpoint would copy every feature's formula into the condition.
+    rows = checkpointed(samples).where("is_complete")
     is_training = f"date < {date_literal(cut_date(rows))}"
     moments = moments_of(rows.where(is_training))
     if moments:
-        scaled = [
-            f"least(greatest((x[0][{at}] - {number(mean)}) / {number(spread)}, -{CLIP}), {CLIP})"
-            if spread
-            else "0D"
-            for at, (mean, spread) in enumerate(zip(moments.means[:-1], moments.deviations))
-        ]
-        rows = rows.selectExpr(*KEYS, f"array(array({', '.join(scaled)})) AS x", "y")
+        # An infinite spread turns a constant feature into 0.
+        spreads = numbers(deviation or math.inf for deviation in moments.deviations)
+        score = f"(value - {numbers(moments.means)}[at]) / {spreads}[at]"
+        scaled = f"transform(x[0], (value, at) -> least(greatest({score}, -{CLIP}), {CLIP}))"
+        rows = rows.selectExpr(*KEYS, f"array({scaled}) AS x", "y")
     return _Prepared(rows.where(is_training), rows.where(f"NOT {is_training}"), moments)
 
 

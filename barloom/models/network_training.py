@@ -92,7 +92,7 @@ def _scaling(moments: Moments, steps: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _in_raw_units(state: list[np.ndarray], centres: np.ndarray, scales: np.ndarray) -> Layers:
-    """Fold the scaling into the outer layers, and round to the 32 bits that weight rows hold."""
+    """Fold the scaling into the outer layers, and keep the 32 bits that weight rows hold."""
     first, middle, last = (layer[0].astype(float) for layer in state)
     width = first.shape[1] - 1
     first[:, :-1] /= scales[:width]

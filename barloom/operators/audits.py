@@ -67,7 +67,7 @@ def repeated_keys(rows: DataFrame) -> DataFrame:
     return require_keys(rows).groupBy(*KEYS).agg(*summary).where("row_count > 1")
 
 
-def judge_bars(rows: DataFrame) -> DataFrame:
+def check_bars(rows: DataFrame) -> DataFrame:
     """Add the first ``reason`` for which a row would void or distort features; NULL if none."""
     reason = first_that_applies(
         {

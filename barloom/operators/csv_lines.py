@@ -1,7 +1,7 @@
 """Typing the lines of CSV files whose headers differ from file to file.
 
 Inputs are ``lines`` (``file_name``, ``line``) and ``headers`` (``file_name``, ``header``). Every line is
-judged by itself, so one large file is spread over as many tasks as it has blocks.
+checked by itself, so one large file is spread over as many tasks as it has blocks.
 """
 
 from collections.abc import Sequence
@@ -42,7 +42,7 @@ def daily_layouts(headers: DataFrame, naming: DailyName = DAILY_CSV) -> DataFram
     return placed.selectExpr("*", f"{fault} AS file_fault")
 
 
-def judge_daily_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+def check_daily_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Every line with its ``file_date``, its typed bar columns, and its ``fault``, NULL if none."""
     # Only well-named files are kept, so the broadcast holds at most one short row per calendar day.
     usable = F.broadcast(layouts.where("file_fault IS NULL"))
@@ -69,19 +69,19 @@ def judge_daily_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     return typed.selectExpr("file_name", "line", "file_date", *BAR_COLUMNS, f"{fault} AS fault")
 
 
-def accepted_rows(judged: DataFrame) -> DataFrame:
+def accepted_rows(checked: DataFrame) -> DataFrame:
     """The typed bars of the faultless lines, with their ``file_date``."""
-    return judged.where("fault IS NULL").selectExpr("file_date", *BAR_COLUMNS)
+    return checked.where("fault IS NULL").selectExpr("file_date", *BAR_COLUMNS)
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(checked: DataFrame) -> DataFrame:
     """The non-empty lines that have a fault, as they were delivered."""
-    return judged.where(f"fault != '{EMPTY_LINE}'").select("file_name", "line", "fault")
+    return checked.where(f"fault != '{EMPTY_LINE}'").select("file_name", "line", "fault")
 
 
-def line_counts(judged: DataFrame) -> DataFrame:
+def line_counts(checked: DataFrame) -> DataFrame:
     """Per file: its accepted, rejected and empty lines, and the newest accepted date."""
-    return judged.groupBy("file_name").agg(
+    return checked.groupBy("file_name").agg(
         *named(
             accepted_lines="count_if(fault IS NULL)",
             rejected_lines=f"count_if(fault != '{EMPTY_LINE}')",
@@ -137,5 +137,5 @@ def profile_uploads(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def typed_records(lines: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
     """The lines of one file as a table with the given ``(name, type)`` columns, in that order."""
-    values = {name: parse(f"fields[{at}]", kind) for at, (name, kind) in enumerate(columns)}
-    return _records(lines).selectExpr(*aliased(values))
+    values = [parse(f"fields[{at}]", kind) for at, (_, kind) in enumerate(columns)]
+    return _records(lines).selectExpr(*values).toDF(*(name for name, _ in columns))

@@ -55,14 +55,13 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFram
     This is an aggregation, so each task reduces its own share of a much-repeated key before the
     shuffle. With one order expression it hashes instead of sorting and unused columns are pruned.
     """
-    values = [name for name in rows.columns if name not in keys]
-    groups = rows.groupBy(*keys)
+    values = {name: quoted(name) for name in rows.columns if name not in keys}
     if len(order) == 1:
-        winners = groups.agg(*named(**{v: f"max_by({quoted(v)}, {order[0]})" for v in values}))
+        winners = {name: f"max_by({value}, {order[0]})" for name, value in values.items()}
     else:
-        winner = f"max_by(struct({', '.join(map(quoted, values))}), struct({', '.join(order)}))"
-        winners = groups.agg(*named(winner=winner)).selectExpr(*keys, "winner.*")
-    return winners.selectExpr(*map(quoted, rows.columns))
+        winner = f"max_by(struct({', '.join(values.values())}), struct({', '.join(order)}))"
+        winners = {name: f"{winner}.{value}" for name, value in values.items()}
+    return rows.groupBy(*keys).agg(*named(**winners)).selectExpr(*map(quoted, rows.columns))
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:

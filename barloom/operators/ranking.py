@@ -27,7 +27,8 @@ def rank_rows(rows: DataFrame, order: Sequence[str]) -> Ranked:
     Rows are sorted into ranges and checkpointed, so the numbering is fixed even if executors are
     lost. Only the size of each range is collected. Pass narrow rows: they are stored once.
     """
-    # Finding the range bounds reads the input once more; the cache spares recomputing it.
+    # Finding the range bounds reads the input once more; the cache spares recomputing it. The extra
+    # column keeps this cache apart from any that the caller holds.
     cached = rows.selectExpr("*", "true AS _cached").persist()
     try:
         ranges = cached.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -34,7 +34,7 @@ def _fields(line: str) -> str:
         lambda f: CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END)"""
 
 
-def _judged_lines() -> str:
+def _checked_lines() -> str:
     kinds = {"date": "DATE", **dict.fromkeys(BAR_VALUES, "DOUBLE"), "lastupdated": "TIMESTAMP"}
     values, checks = [], []
     for name, kind in kinds.items():
@@ -52,9 +52,9 @@ def _judged_lines() -> str:
     ) USING (file_name))"""
 
 
-JUDGED_LINES = _judged_lines()
+CHECKED_LINES = _checked_lines()
 
-CONVERT_DAILY_CSV = f"SELECT file_date, {BAR} FROM {JUDGED_LINES} WHERE is_accepted"
+CONVERT_DAILY_CSV = f"SELECT file_date, {BAR} FROM {CHECKED_LINES} WHERE is_accepted"
 MERGE_DAILY_DROPS = f"SELECT * FROM daily_bars UNION ALL SELECT {BAR} FROM {NEW_DROPS}"
 BOOTSTRAP_BAR_TABLE = f"SELECT {BAR} FROM (SELECT DISTINCT * FROM {DATED_DROPS})"
 APPEND_NEW_METRICS = f"SELECT * FROM {EXTENDED_METRICS}"

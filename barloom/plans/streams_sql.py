@@ -11,7 +11,7 @@ from barloom.plans.common_sql import (
     is_past,
 )
 from barloom.plans.features_sql import with_features
-from barloom.plans.ingest_sql import JUDGED_LINES
+from barloom.plans.ingest_sql import CHECKED_LINES
 from barloom.plans.sequences_sql import CAUSAL_SAMPLES, with_channels
 from barloom.plans.universe_sql import ELIGIBLE, latest_rows
 
@@ -23,7 +23,7 @@ STREAM_CSV_INGEST = f"""
 SELECT file_name, count(*) FILTER (is_accepted) AS accepted_lines,
     count(*) FILTER (NOT is_accepted AND line <> '') AS rejected_lines,
     count(*) FILTER (line = '') AS empty_lines, max(date) FILTER (is_accepted) AS newest_date
-FROM {JUDGED_LINES} GROUP BY file_name"""
+FROM {CHECKED_LINES} GROUP BY file_name"""
 
 STREAM_METRICS_SCREEN = f"""
 SELECT *, coalesce(volumeavg1m >= 1000000 AND ticker IN {ELIGIBLE}, false) AS is_candidate

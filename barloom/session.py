@@ -22,6 +22,12 @@ SETTINGS = {
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     # Keep a ticker's history in memory during a window pass: 32,768 bars are 130 trading years.
     "spark.sql.windowExec.buffer.in.memory.threshold": "32768",
+    # A wide plan or a stream's batch needs more generated classes than the default cache keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Split up generated code that the JVM would find too long to compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Write partitioned output without sorting it first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

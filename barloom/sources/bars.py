@@ -1,12 +1,14 @@
 """Reading bars and their side tables from wherever they are kept."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barloom.functions.columns import aliased
 from barloom.functions.text import quoted
 from barloom.schemas import BARS, ORIGIN
-from barloom.sources.parquet import CATALOG_PREFIX
+from barloom.sources.parquet import CATALOG_PREFIX, write_parquet
 from barloom.sources.tables import KeyedTable, Table
 
 
@@ -34,11 +36,6 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*aliased({name: quoted(name) for name in rows.columns} | casts))
 
 
-def conform_bars(rows: DataFrame) -> DataFrame:
-    """``conform`` to the types of a bar."""
-    return conform(rows, BARS)
-
-
 def read_source(spark: SparkSession, source: str, schema: StructType, *extra: StructType) -> DataFrame:
     """Read ``table:<name>`` from the catalog, a ``Table``, a CSV file with a header, or Parquet.
 
@@ -62,3 +59,17 @@ def read_bars(spark: SparkSession, source: str, origin: bool = False) -> DataFra
     With ``origin``, merged rows name their daily file, by which ``current_bars`` breaks ties.
     """
     return read_source(spark, source, BARS, *([ORIGIN] if origin else []))
+
+
+def adopt(table: Table, archive: str, schema: StructType) -> None:
+    """Start ``table`` with all rows and columns of a Parquet ``archive``, unless it was started.
+
+    The archive stays in place if it has the types of ``schema``. Otherwise it is converted once.
+    """
+    if table.exists():
+        return
+    stored = table.spark.read.parquet(archive)
+    rows = conform(stored, schema)
+    if rows is not stored:
+        archive = write_parquet(rows, f"{table.path}/_history/{uuid.uuid4().hex}").path
+    table.create(rows.schema, archive)

@@ -5,18 +5,21 @@ rows of a file that breaks halfway. Here each file is decoded by itself in a tas
 or gives the reason why not.
 """
 
+import json
 import re
 from collections.abc import Iterator
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType
 
+from barloom.functions.columns import named
 from barloom.schemas import FRAME_ROWS, schema_of
 from barloom.sources.files import Location
+from barloom.sources.parquet import Written, write_parquet
 
 _DECODED = schema_of(FRAME_ROWS, path=StringType(), problem=StringType())
 _ARROW = to_arrow_schema(_DECODED)
@@ -24,12 +27,16 @@ _COLUMNS = FRAME_ROWS.fieldNames()
 _TICKER_FOLDER = re.compile(r"/([^/]+)/frames_\d+/[^/]+$")
 
 
+def _plain_path(uri: str) -> str:
+    return unquote(urlsplit(uri).path)
+
+
 def _decode(path: str, content: pa.Buffer) -> pa.Table:
     file = pq.ParquetFile(pa.BufferReader(content))
     rows = file.read([name for name in _COLUMNS if name in file.schema_arrow.names], use_threads=False)
     columns = dict(zip(rows.column_names, rows.columns))
-    if folder := _TICKER_FOLDER.search(path):
-        columns["ticker"] = pa.repeat(unquote(folder[1]), len(rows))
+    if folder := _TICKER_FOLDER.search(_plain_path(path)):
+        columns["ticker"] = pa.repeat(folder[1], len(rows))
     if absent := [name for name in _COLUMNS if name not in columns]:
         raise ValueError(f"lacks {', '.join(absent)}")
     blank = pa.nulls(len(rows), pa.string())
@@ -47,15 +54,33 @@ def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield from rows
 
 
-def scan_frame_files(spark: SparkSession, root: str, size: int) -> DataFrame:
-    """The rows of full frames of ``size``, plus one row per file: its ``path`` and any ``problem``.
+class FrameFiles:
+    """The files of full frames of one size under ``root``.
 
     Two layouts are read: this library's frame store, and one folder per ticker with the files
     ``<ticker>/frames_<size>/frame_*.parquet``, where the folder gives the ticker.
     """
-    layouts = [f"window_size={size}/is_remainder=false/*.parquet", f"*/frames_{size}/frame_*.parquet"]
-    found = [f"{root}/{layout}" for layout in layouts if Location(spark, f"{root}/{layout}").matches()]
-    if not found:
-        raise FileNotFoundError(f"no frame files of size {size} under {root}")
-    files = spark.read.format("binaryFile").load(found)
-    return files.select("path", "content").mapInArrow(_decode_files, _DECODED)
+
+    def __init__(self, spark: SparkSession, root: str, size: int) -> None:
+        layouts = [f"window_size={size}/is_remainder=false/*.parquet", f"*/frames_{size}/frame_*.parquet"]
+        found = [f"{root}/{layout}" for layout in layouts if Location(spark, f"{root}/{layout}").matches()]
+        if not found:
+            raise FileNotFoundError(f"no frame files of size {size} under {root}")
+        self._files = spark.read.load(found, "binaryFile", ignoreCorruptFiles=True)
+        contents = self._files.selectExpr("_metadata.file_path AS path", "content")
+        # Each file gives one row with its path and any problem, and then its frame rows.
+        self._decoded = contents.mapInArrow(_decode_files, _DECODED)
+
+    def any_loads(self) -> bool:
+        """Whether there is a sound file. Reading stops at the first one."""
+        return not self._decoded.where("path IS NOT NULL AND problem IS NULL").isEmpty()
+
+    def write(self, target: str) -> tuple[Written, dict[str, str]]:
+        """Replace ``target`` by the rows of the sound files, and give each other file's problem."""
+        report = Observation()
+        outcomes = "to_json(map_from_entries(collect_list(if(path IS NULL, NULL, struct(path, problem)))))"
+        rows = self._decoded.observe(report, *named(outcomes=outcomes)).where("path IS NULL")
+        written = write_parquet(rows.select(*_COLUMNS), target)
+        problems = dict.fromkeys(map(_plain_path, self._files.inputFiles()), "has no readable bytes")
+        problems |= {_plain_path(path): found for path, found in json.loads(report.get["outcomes"]).items()}
+        return written, {path: problem for path, problem in problems.items() if problem}

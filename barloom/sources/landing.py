@@ -5,7 +5,9 @@ the table that consumed it.
 """
 
 import datetime as dt
+from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -14,11 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.functions.dates import DAILY_CSV, DAILY_PARQUET, DailyName
 from barloom.functions.text import is_one_of, literal
 from barloom.operators.drops import dated_rows, with_file_date
+from barloom.operators.panel import stack
 from barloom.schemas import BARS, HEADERS, ORIGIN, schema_of
 from barloom.session import small_frame
-from barloom.sources.bars import conform_bars
+from barloom.sources.bars import conform
 from barloom.sources.files import Location
 
+_CONCURRENT_FOOTERS = 8
+
+
+def _decoded(field: str) -> str:
+    """A row's ``file_name`` or ``file_path``, without the URI escapes that Spark leaves in it."""
+    return f"url_decode(replace(_metadata.{field}, '+', '%2B'))"
+
 
 @dataclass(frozen=True, order=True)
 class DailyFile:
@@ -61,9 +71,19 @@ class DropFolder:
         return [name for name in entries if not name.lower().endswith(".csv")]
 
     def read(self, names: Sequence[str]) -> DataFrame:
-        """Open only the named files; columns beyond those of a bar pass through."""
-        rows = self.spark.read.parquet(*(f"{self.path}/{name}" for name in names))
-        return with_file_date(conform_bars(self._with_name(rows)), self.naming)
+        """Open only the named files; columns beyond those of a bar pass through.
+
+        Files may differ in their types, as when whole volumes were once stored as integers. Those
+        that agree share a scan.
+        """
+        paths = [f"{self.path}/{name}" for name in names]
+        alike = defaultdict(list)
+        with ThreadPoolExecutor(_CONCURRENT_FOOTERS) as pool:
+            schemas = pool.map(lambda path: self.spark.read.parquet(path).schema.toDDL(), paths)
+            for path, schema in zip(paths, schemas):
+                alike[schema].append(path)
+        scans = (self.spark.read.schema(schema).parquet(*group) for schema, group in alike.items())
+        return with_file_date(stack(conform(self._with_name(rows), BARS) for rows in scans), self.naming)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The bars of properly named files as they land, however old a file's timestamp is."""
@@ -73,7 +93,7 @@ class DropFolder:
 
     def _with_name(self, rows: DataFrame) -> DataFrame:
         last_named = literal(f"/({self.naming.pattern})(?:/[^/]*)?$")
-        return rows.selectExpr("*", f"regexp_extract(_metadata.file_path, {last_named}) AS file_name")
+        return rows.selectExpr("*", f"regexp_extract({_decoded('file_path')}, {last_named}) AS file_name")
 
 
 @dataclass(frozen=True)
@@ -129,7 +149,7 @@ class TextFiles:
 # The CSV reader drops each file's first line and blank lines. With a separator that text never
 # holds, and no quoting, it hands over every other line whole.
 _WHOLE_LINES = {"header": "true", "sep": "\x1f\x1e\x1f", "quote": "", "pathGlobFilter": "*.[cC][sS][vV]"}
-_NAMED_LINES = ("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "line")
+_NAMED_LINES = (f"{_decoded('file_name')} AS file_name", "line")
 
 
 def _stream_options(files_per_batch: int | None) -> dict[str, str]:

@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, StructType
 
 from barloom.functions.columns import named
 from barloom.functions.dates import as_date
-from barloom.schemas import schema_of
+from barloom.schemas import KEYS, schema_of
 
 # Marks the name of a catalog table where a path is expected.
 CATALOG_PREFIX = "table:"
@@ -56,20 +56,29 @@ def write_parquet(
     *,
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
+    buckets: int | None = None,
     measure: Mapping[str, str] | None = None,
     **options: str,
 ) -> Written:
     """Replace the dataset at ``path``, or the catalog table that ``table:<name>`` names.
 
     Rows are counted, and the aggregates in ``measure`` computed, during the write itself. Sorting
-    each file by ``sort_by`` lets readers skip row groups by those columns.
+    each file by ``sort_by`` lets readers skip row groups by those columns. A catalog table can be
+    hashed by ticker into ``buckets``, so that work per ticker reads it without any shuffle.
     """
+    is_table = path.startswith(CATALOG_PREFIX)
+    if buckets:
+        if not is_table:
+            raise ValueError(f"only a catalog table can have buckets, not {path}")
+        rows = rows.repartition(buckets, "ticker")
     observation = Observation()
     observed = rows.observe(observation, *named(row_count="count(*)", **(measure or {})))
     if sort_by:
         observed = observed.sortWithinPartitions(*partition_by, *sort_by)
     writer = observed.write.options(**_encodings(rows), **options)
-    save = writer.saveAsTable if path.startswith(CATALOG_PREFIX) else writer.save
+    if buckets:
+        writer = writer.bucketBy(buckets, "ticker").sortBy(*KEYS)
+    save = writer.saveAsTable if is_table else writer.save
     save(path.removeprefix(CATALOG_PREFIX), "parquet", "overwrite", list(partition_by) or None)
     return Written(rows.sparkSession, path, rows.schema, observation.get)
 

@@ -34,6 +34,7 @@ class Table:
         self.folder = Location(spark, path)
         self.path = self.folder.path
         self._description = self.folder / "_table.json"
+        self._receipts: dict[str, dict[str, Any]] = {}
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -79,7 +80,9 @@ class Table:
 
     def receipt(self, load: str) -> dict[str, Any]:
         """What was noted and measured when a load was stored, and its name as ``load``."""
-        return (self.folder / f"load={load}/_receipt.json").read_record()
+        if load not in self._receipts:
+            self._receipts[load] = (self.folder / f"load={load}/_receipt.json").read_record()
+        return self._receipts[load]
 
     def read_loads(self, *extra: StructType) -> DataFrame:
         """The appended rows, with any ``extra`` columns that loads carry beside the table's."""

@@ -78,18 +78,18 @@ def ingest_csv_lines(
         (intake.batch_counts, csv_lines.line_counts),
     ]
 
-    def judge(rows: DataFrame) -> DataFrame:
-        return csv_lines.judge_daily_lines(rows, csv_lines.daily_layouts(read_headers(), naming))
+    def check(rows: DataFrame) -> DataFrame:
+        return csv_lines.check_daily_lines(rows, csv_lines.daily_layouts(read_headers(), naming))
 
     def store(batch: DataFrame, tag: str) -> None:
-        judged = judge(batch).persist()
+        checked = check(batch).persist()
         try:
             for table, select in outputs:
-                table.append_once(select(judged), tag)
+                table.append_once(select(checked), tag)
         finally:
-            judged.unpersist()
+            checked.unpersist()
 
-    judged_stream = judge(lines)
+    checked_stream = check(lines)
     for table, select in outputs:
-        table.create(select(judged_stream).schema)
+        table.create(select(checked_stream).schema)
     progress.drain(lines, store)

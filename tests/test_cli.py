@@ -61,7 +61,8 @@ def test_keyed_tables_and_streams(run, capsys):
     assert run("compact --table @keyed", "keyed") == 802
     assert "keyed/load=" in capsys.readouterr().out
     for keep, count in [("rows", 2), ("latest", 2), ("counts", 1)]:
-        assert run(f"stream-drops --keep {keep} --landing @landing --table @{keep} --checkpoint @c/{keep}", keep) == count
+        paths = f"--landing @landing --table @{keep} --checkpoint @c/{keep}"
+        assert run(f"stream-drops --keep {keep} {paths}", keep) == count
     assert run("stream-csv --landing @landing --output @intake --checkpoint @c/csv", "intake/accepted") == 2
     sides = "--metrics @volumes.parquet --master @master.parquet"
     assert run(f"stream-candidates --feed @feed {sides} --table @liquid --checkpoint @c/liquid", "liquid") == 2

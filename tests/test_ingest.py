@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from barloom.functions.dates import DAILY_PARQUET, DailyName
+from barloom.functions.text import literal
 from barloom.jobs import merge, nightly
 from barloom.jobs.convert import convert_daily_files
 from barloom.jobs.publish import publish_bars, quarantine_bars
@@ -18,7 +19,7 @@ from barloom.sources.landing import ConvertedDrops, DropFolder, DropTable, read_
 from barloom.sources.market import Market
 from barloom.sources.tables import KeyedTable, Table
 from tests.compare import assert_same_rows, run_sql
-from tests.markets import HEADER, bar, day, file_name, write_rows
+from tests.markets import AWKWARD_TICKERS, HEADER, bar, day, file_name, write_rows
 
 
 @pytest.fixture
@@ -45,6 +46,11 @@ def test_names_are_dated_alike_in_python_and_sql(spark):
     assert dict(with_file_date(small_frame(spark, zip(dates), ORIGIN[:1])).collect()) == dates
 
 
+def test_any_text_is_a_literal_of_itself(spark):
+    texts = [*AWKWARD_TICKERS, "${spark.sql.shuffle.partitions}", "\\u0041%_"]
+    assert list(spark.range(1).selectExpr(*map(literal, texts)).first()) == texts
+
+
 def test_conversion_sets_bad_input_aside_and_replaces_dates(spark, landing, tmp_path):
     def convert():
         return convert_daily_files(read_csv_folder(spark, str(landing)), f"{tmp_path}/out", f"{tmp_path}/bad")
@@ -94,13 +100,15 @@ def test_a_failed_merge_stores_nothing(spark, landing, table):
 
 
 def test_a_first_load_takes_its_columns_from_the_earliest_file(spark, landing, tmp_path):
-    table, drops = Table(spark, tmp_path / "new"), DropFolder(spark, landing, DailyName("parquet", "EOD.v2"))
+    table, drops = Table(spark, tmp_path / "new"), DropFolder(spark, landing, DailyName("parquet", "EOD +.v2"))
     merge.merge_daily_files(table, drops)
     assert not (tmp_path / "new").exists()
     rows = pd.DataFrame([bar("A", 0)], columns=BAR_COLUMNS).astype({"date": "datetime64[ns]"})
     rows.assign(venue="X").to_parquet(landing / drops.naming.of(day(0)))
+    reordered = rows.assign(venue="Y").astype({"volume": "int64"}).iloc[:, ::-1]
+    reordered.to_parquet(landing / drops.naming.of(day(1)))
     merge.merge_daily_files(table, drops)
-    assert table.read().collect() == [(*bar("A", 0), "X")]
+    assert sorted(table.read().collect()) == [(*bar("A", 0), "X"), (*bar("A", 0), "Y")]
 
 
 def test_converted_and_landed_files_of_one_day_are_two_files(spark, landing, table, tmp_path):
@@ -153,16 +161,16 @@ def test_a_failed_upload_keeps_its_table_and_stops_no_other(spark, landing, tmp_
         report = reload_tables(read_csv_folder(spark, str(landing)), tmp_path)
         return {row.table_name: (row.row_count, row.cause) for row in report.collect()}
 
-    (landing / "My+Deals 1%.CSV").write_text('when,Price,price,,ok\n2024-02-29,1,"1.5","a,""b""",TRUE\n')
+    (landing / "My+Deals 1%'.CSV").write_text('when,Price,price,,ok\n2024-02-29,1,"1.5","a,""b""",TRUE\n')
     (landing / "holders.csv").write_text("units\n1\n1\n")
     (landing / "notes.txt").write_text("ignored")
-    assert reload() == {"my+deals 1%": (1, None), "holders": (2, None)}
-    deals = spark.read.parquet(upload_path(tmp_path, "my+deals 1%"))
+    assert reload() == {"my+deals 1%'": (1, None), "holders": (2, None)}
+    deals = spark.read.parquet(upload_path(tmp_path, "my+deals 1%'"))
     assert deals.columns == ["when", "Price", "price_2", "column_3", "ok"]
     assert deals.collect() == [(dt.date(2024, 2, 29), 1, 1.5, 'a,"b"', True)]
 
     (landing / "holders.csv").write_text("units\n1,2\n")
-    assert reload() == {"my+deals 1%": (1, None), "holders": (None, "field_count")}
+    assert reload() == {"my+deals 1%'": (1, None), "holders": (None, "field_count")}
     assert spark.read.parquet(upload_path(tmp_path, "holders")).count() == 2
 
 

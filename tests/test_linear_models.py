@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from barloom.models import distributed, evaluation
-from barloom.models.linear import fit_logistic, fit_ridge, fit_ridge_through_time
+from barloom.models.expanding import fit_ridge_through_time
+from barloom.models.linear import fit_logistic, fit_ridge
 from barloom.operators import samples
 from barloom.operators.blocks import FEATURE_COLUMNS
 from barloom.plans import models

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from barloom.jobs.publish import publish_bars
 from barloom.operators import blocks, frames, screen, sliding
-from barloom.operators.panel import select_series
-from barloom.schemas import BARS
+from barloom.operators.panel import current_bars, restrict_to_universe, select_series
+from barloom.schemas import BARS, ORIGIN
 from barloom.sources.market import Market
+from tests.compare import assert_same_rows
 
 # The JVM leaves longer methods to its interpreter.
 LARGEST_COMPILED_METHOD = 8000
@@ -35,7 +37,13 @@ def shuffle_keys(plan):
 
 @pytest.mark.parametrize(
     "operator",
-    [*blocks.BLOCKS.values(), blocks.feature_matrix, blocks.block_row_loss, frames.training_set, sliding.sliding_windows],
+    [
+        *blocks.BLOCKS.values(),
+        blocks.feature_matrix,
+        blocks.block_row_loss,
+        frames.training_set,
+        sliding.sliding_windows,
+    ],
 )
 def test_per_ticker_work_takes_one_shuffle_and_no_join(spark, market, explained, operator):
     published = spark.read.schema(BARS).parquet(market.path("daily_bars"))
@@ -45,6 +53,12 @@ def test_per_ticker_work_takes_one_shuffle_and_no_join(spark, market, explained,
     assert "SinglePartition" not in plan
 
 
+def test_bucketed_bars_need_no_shuffle(market, explained):
+    published = publish_bars(market.table("daily_bars"), "table:bucketed_bars", buckets=4).read()
+    assert "Exchange" not in explained(blocks.feature_matrix(published))
+    assert_same_rows(blocks.feature_matrix(published), blocks.feature_matrix(market.bars()))
+
+
 def test_the_matrix_sorts_once_and_calls_python_once(market, explained):
     plan = explained(blocks.feature_matrix(market.bars()))
     assert (plan.count(" Sort "), plan.count("EvalPython")) == (1, 1)
@@ -62,8 +76,10 @@ def test_unused_features_are_not_computed(market, explained):
 
 
 def test_a_small_universe_is_applied_at_the_scan(market, explained):
-    plan = explained(market.watched_bars())
-    assert plan.index("BroadcastHashJoin") > plan.index("partial_max_by")
+    merged = current_bars(market.writable("daily_bars").read(ORIGIN))
+    for bars in (market.bars(), merged):
+        plan = explained(restrict_to_universe(bars, market.table("watchlist")))
+        assert plan.index("BroadcastHashJoin") > plan.index("partial_max_by")
 
 
 def test_versions_are_reduced_before_a_large_universe_shuffles_by_ticker(market, configure, explained):

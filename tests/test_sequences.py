@@ -77,10 +77,11 @@ def test_damaged_frame_files_are_skipped_and_reported(spark, three_tickers, tmp_
     write_rows(folder / "narrow.parquet", [("NARROW", day(0), 0.0, 0.0)], FRAME_ROWS[:4])
     # Damage made up for the test.
     (folder / "cut.parquet").write_bytes((folder / blank).read_bytes()[:-20])
+    (folder / "no bytes.parquet").touch()
     loaded = sequences.load_frames(spark, tmp_path, "table:frames", 3)
     assert (spark.table("frames").count(), loaded.table.row_count, loaded.tickers) == (13, 13, 3)
     problems = {path.rpartition("/")[2]: problem for path, problem in loaded.skipped.items()}
-    assert problems.keys() == {"cut.parquet", "narrow.parquet"}
+    assert problems.keys() == {"cut.parquet", "narrow.parquet", "no bytes.parquet"}
     assert problems["narrow.parquet"] == "lacks price_norm"
 
 

@@ -5,9 +5,9 @@ from types import SimpleNamespace
 import pandas as pd
 import pytest
 
-from barloom.schemas import BAR_COLUMNS, KEYS, METRICS
+from barloom.schemas import BAR_COLUMNS, BARS, KEYS, METRICS
 from barloom.session import scratch_folder, small_frame
-from barloom.sources.bars import read_bars, read_source
+from barloom.sources.bars import adopt, read_bars, read_source
 from barloom.sources.tables import KeyedTable, Table
 from tests.markets import bar, day, stamp, write_rows
 
@@ -79,7 +79,8 @@ def test_bars_read_alike_from_pandas_files_csv_and_the_catalog(spark, tmp_path):
     rows.to_parquet(tmp_path / "bars.parquet")
     rows.to_csv(tmp_path / "bars.csv", index=False)
     read_bars(spark, str(tmp_path / "bars.csv")).createOrReplaceTempView("listed_bars")
-    for source in (tmp_path / "bars.parquet", tmp_path / "bars.csv", "table:listed_bars"):
+    adopt(Table(spark, tmp_path / "adopted"), str(tmp_path / "bars.parquet"), BARS)
+    for source in (tmp_path / "bars.parquet", tmp_path / "bars.csv", "table:listed_bars", tmp_path / "adopted"):
         assert sorted(read_bars(spark, str(source)).collect()) == expected
 
 
