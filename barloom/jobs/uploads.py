@@ -1,10 +1,10 @@
 """Reloading ad hoc tables from uploaded CSV files."""
 
 import logging
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -16,11 +16,12 @@ from barloom.operators.csv_lines import profile_uploads, typed_records
 from barloom.schemas import schema_of
 from barloom.session import small_frame
 from barloom.sources.landing import TextFiles
-from barloom.sources.parquet import write_parquet
+from barloom.sources.parquet import replace_partition
 
 log = logging.getLogger(__name__)
 
 _CONCURRENT_TABLES = 8
+_FOLDER_COLUMN = "uploaded_table"
 _REPORT = schema_of(
     file_name=StringType(),
     table_name=StringType(),
@@ -31,9 +32,13 @@ _REPORT = schema_of(
 )
 
 
+def _label(table_name: str) -> str:
+    return re.sub(r"[^a-z0-9_-]|\A\Z", lambda odd: f"~{odd[0].encode().hex()}", table_name)
+
+
 def upload_path(root: str, table_name: str) -> str:
     """Where an uploaded table is stored. No name can lead outside ``root``."""
-    return f"{root}/{quote(table_name, safe='')}.parquet"
+    return f"{root}/{_FOLDER_COLUMN}={_label(table_name)}"
 
 
 def _table_name(file_name: str) -> str:
@@ -45,7 +50,7 @@ def _storable_columns(profile: Sequence[Row]) -> list[tuple[str, str]]:
     columns: dict[str, tuple[str, str]] = {}
     for column in sorted(profile, key=lambda row: row.ordinal):
         name = column.column_name
-        while not name or name.lower() in columns:
+        while name.lower() in ("", _FOLDER_COLUMN, *columns):
             name = f"{name or 'column'}_{column.ordinal}"
         columns[name.lower()] = (name, column.inferred_type)
     return list(columns.values())
@@ -57,7 +62,7 @@ def _reload_file(lines: DataFrame, root: str, profile: Sequence[Row]) -> tuple:
     if cause is None:
         try:
             rows = typed_records(lines.where(f"file_name = {literal(name)}"), _storable_columns(profile))
-            written = write_parquet(rows, upload_path(root, table))
+            written = replace_partition(rows, root, _FOLDER_COLUMN, _label(table))
         except (PySparkException, Py4JJavaError) as error:
             cause = str(error).splitlines()[0]
         else:

@@ -10,6 +10,7 @@ from pyspark.sql.types import DateType, StructType
 
 from barloom.functions.columns import named
 from barloom.functions.dates import as_date
+from barloom.functions.text import literal
 from barloom.schemas import KEYS, schema_of
 
 # Marks the name of a catalog table where a path is expected.
@@ -50,6 +51,11 @@ def _encodings(rows: DataFrame) -> dict[str, str]:
     return {setting: "false"} | {f"{setting}#{name}": "true" for name in repetitive}
 
 
+def _measured(rows: DataFrame, measure: Mapping[str, str] | None) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return rows.observe(observation, *named(row_count="count(*)", **(measure or {}))), observation
+
+
 def write_parquet(
     rows: DataFrame,
     path: str,
@@ -71,8 +77,7 @@ def write_parquet(
         if not is_table:
             raise ValueError(f"only a catalog table can have buckets, not {path}")
         rows = rows.repartition(buckets, "ticker")
-    observation = Observation()
-    observed = rows.observe(observation, *named(row_count="count(*)", **(measure or {})))
+    observed, observation = _measured(rows, measure)
     if sort_by:
         observed = observed.sortWithinPartitions(*partition_by, *sort_by)
     writer = observed.write.options(**_encodings(rows), **options)
@@ -83,6 +88,24 @@ def write_parquet(
     return Written(rows.sparkSession, path, rows.schema, observation.get)
 
 
+def replace_partition(
+    rows: DataFrame, root: str, column: str, label: str, measure: Mapping[str, str] | None = None
+) -> Written:
+    """Replace the folder ``<root>/<column>=<label>``, where ``label`` needs no escaping in a path.
+
+    Spark stages the new files and swaps them in when the job commits, so a failed write leaves the
+    earlier rows readable.
+    """
+    observed, observation = _measured(rows, measure)
+    writer = observed.selectExpr("*", f"{literal(label)} AS {column}").write.partitionBy(column)
+    writer.options(**_encodings(rows), partitionOverwriteMode="dynamic").parquet(str(root), "overwrite")
+    written = Written(rows.sparkSession, f"{root}/{column}={label}", rows.schema, observation.get)
+    if not written.row_count:
+        # Without rows Spark swaps nothing in.
+        write_parquet(rows.limit(0), written.path)
+    return written
+
+
 def snapshot_path(store: str, as_of: str | dt.date) -> str:
     """The folder of one date in a snapshot store. The date is validated, and is only a label."""
     return f"{store}/as_of={as_date(as_of)}"
@@ -92,7 +115,7 @@ def write_snapshot(
     rows: DataFrame, store: str, as_of: str | dt.date, measure: Mapping[str, str] | None = None
 ) -> Written:
     """Replace one date of a snapshot store, even by no rows, and leave the other dates alone."""
-    return write_parquet(rows, snapshot_path(store, as_of), measure=measure)
+    return replace_partition(rows, store, "as_of", str(as_date(as_of)), measure)
 
 
 def read_snapshot(spark: SparkSession, store: str, as_of: str | dt.date) -> DataFrame:

@@ -8,7 +8,7 @@ from barloom.operators.panel import distinct_tickers
 from barloom.schemas import BARS, KEYS
 from barloom.session import small_frame
 from barloom.sources.market import Market
-from barloom.sources.parquet import read_snapshot
+from barloom.sources.parquet import read_snapshot, write_snapshot
 from barloom.sources.tables import KeyedTable
 from tests.compare import assert_same_rows
 from tests.markets import bar, day, series, walk
@@ -59,6 +59,14 @@ def test_a_rerun_replaces_only_its_own_snapshot(spark, tmp_path):
     assert [read_snapshot(spark, tmp_path / "targets", d).count() for d in ("2025-01-01", "2025-01-02")] == [7, 0]
 
 
+def test_a_failed_rerun_keeps_the_earlier_snapshot(spark, tmp_path):
+    earlier = write_snapshot(spark.range(3), tmp_path, "2025-01-01")
+    failing = spark.range(0, 8, numPartitions=8).selectExpr("if(id < 7, id, raise_error('made-up failure')) AS id")
+    with pytest.raises(Exception, match="made-up failure"):
+        write_snapshot(failing, tmp_path, "2025-01-01")
+    assert earlier.read().count() == 3
+
+
 @pytest.mark.parametrize("as_of", ["2025-02-30", "20250101", "2025-1-1", "../2025-01-01"])
 def test_the_snapshot_date_is_validated(spark, tmp_path, as_of):
     with pytest.raises(ValueError):
