@@ -53,7 +53,7 @@ def _drop_folder(spark: SparkSession, landing: str, prefix: str) -> landed.DropF
     return landed.DropFolder(spark, landing, DailyName("parquet", prefix))
 
 
-def convert(spark: SparkSession, *, landing: str, output: str, quarantine: str, prefix: str = PREFIX):
+def convert(spark: SparkSession, *, landing: str, output: str, quarantine: str, prefix: str = PREFIX) -> None:
     """Convert the daily CSV files of a folder to Parquet by file date."""
     files = landed.read_csv_folder(spark, landing)
     convert_daily_files(files, output, quarantine, DailyName("csv", prefix))
@@ -68,7 +68,7 @@ def merge(
     history: str | None = None,
     prefix: str = PREFIX,
     max_files: int | None = None,
-):
+) -> None:
     """Append new daily files to the base table, creating it if need be.
 
     The files are the Parquet files in LANDING, and those that convert wrote to CONVERTED. A new
@@ -85,7 +85,7 @@ def merge(
 
 def upsert(
     spark: SparkSession, *, table: str, landing: str, history: str | None = None, prefix: str = PREFIX
-):
+) -> None:
     """Apply all daily files, corrections included, to a table with one row per bar.
 
     A new table starts with the published bars HISTORY, if they are given.
@@ -97,12 +97,12 @@ def upsert(
         merging.upsert_bars(target, drops.read([file.name for file in files]))
 
 
-def compact(spark: SparkSession, *, table: str):
+def compact(spark: SparkSession, *, table: str) -> None:
     """Rewrite a keyed table as one load, and print the folders that it no longer needs."""
     print(*KeyedTable.open(spark, table).compact(), sep="\n")
 
 
-def append_metrics(spark: SparkSession, *, table: str, feed: str, history: str | None = None):
+def append_metrics(spark: SparkSession, *, table: str, feed: str, history: str | None = None) -> None:
     """Append a feed's newer rows to the metric history, which starts as the Parquet dataset HISTORY."""
     target = Table(spark, table)
     if history:
@@ -116,12 +116,12 @@ def reload(spark: SparkSession, *, uploads: str, output: str) -> int:
     return int(not report.where("status = 'failed'").isEmpty())
 
 
-def validate(spark: SparkSession, *, bars: str, output: str, quarantine: str):
+def validate(spark: SparkSession, *, bars: str, output: str, quarantine: str) -> None:
     """Write the valid rows of a bar table to OUTPUT and the others to QUARANTINE."""
     quarantine_bars(read_bars(spark, bars), output, quarantine)
 
 
-def publish(spark: SparkSession, *, bars: str, output: str, buckets: int | None = None):
+def publish(spark: SparkSession, *, bars: str, output: str, buckets: int | None = None) -> None:
     """Publish the current version of every bar, to a folder or to a catalog table with BUCKETS."""
     publish_bars(read_bars(spark, bars, origin=True), output, buckets)
 
@@ -138,7 +138,7 @@ def screen(
     min_days: int = TRADING_YEAR,
     start_date: dt.date = HISTORY_START,
     bucket: str = DEFAULT_BUCKET,
-):
+) -> None:
     """Publish the universe of liquid, listed common stocks, and its price history."""
     sides = read_source(spark, master, MASTER), read_source(spark, metrics, METRICS)
     thresholds = Screen(min_volume, min_days, start_date)
@@ -153,7 +153,7 @@ def block(
     store: str,
     date: dt.date,
     published: bool = False,
-):
+) -> None:
     """Write one feature block, or the targets, as a dated snapshot."""
     features.write_block(_bars(spark, bars, published), BLOCKS[name], store, date)
 
@@ -166,7 +166,7 @@ def matrix(
     date: dt.date,
     bars: str | None = None,
     published: bool = False,
-):
+) -> None:
     """Write a universe's feature matrix, from BARS or else from the blocks stored for that date."""
     if bars:
         features.write_matrix(_bars(spark, bars, published), universe, store, date)
@@ -182,12 +182,12 @@ def frames(
     size: int = TRADING_YEAR,
     align: Literal[*ALIGNMENTS] = "forward",
     published: bool = False,
-):
+) -> None:
     """Cut every ticker's history into back-to-back frames."""
     sequences.write_frames(_bars(spark, bars, published), output, size, ALIGNMENTS[align])
 
 
-def load_frames(spark: SparkSession, *, store: str, table: str, size: int = TRADING_YEAR):
+def load_frames(spark: SparkSession, *, store: str, table: str, size: int = TRADING_YEAR) -> None:
     """Rebuild the frames table from a folder of frame files, skipping damaged ones."""
     sequences.load_frames(spark, store, table, size)
 
@@ -202,7 +202,7 @@ def windows(
     include_last: bool = False,
     remainders: bool = True,
     published: bool = False,
-):
+) -> None:
     """Cut the years of a universe's tickers into overlapping windows."""
     sequences.write_windows(_bars(spark, bars, published), universe, output, size, include_last, remainders)
 
@@ -216,7 +216,7 @@ def training_set(
     align: Literal[*ALIGNMENTS] = "forward",
     store: str | None = None,
     published: bool = False,
-):
+) -> None:
     """Store one labelled tensor per frame, cutting the frames anew or taking those in STORE.
 
     Forward-aligned tensors contain their own label. Use causal ones to measure a model's skill.
@@ -236,12 +236,12 @@ def train(
     model: Literal[*training.FITTERS],
     output: str,
     size: int = TRADING_YEAR,
-):
+) -> None:
     """Fit, save and evaluate a model on a stored training set."""
     training.train_model(spark, samples, model, output, size)
 
 
-def predict(spark: SparkSession, *, samples: str, model: str, output: str):
+def predict(spark: SparkSession, *, samples: str, model: str, output: str) -> None:
     """Score stored samples with the model saved at MODEL."""
     scored = training.predict_with_saved(sequences.read_training_set(spark, samples), model)
     write_parquet(scored.drop("x"), output)
@@ -258,7 +258,7 @@ def nightly(
     output: str,
     date: dt.date,
     prefix: str = PREFIX,
-):
+) -> None:
     """Convert, merge into the table BARS, append to the table METRICS, screen, and build the matrix."""
     refresh(
         csv_files=landed.read_csv_folder(spark, landing),
@@ -281,7 +281,7 @@ def stream_drops(
     keep: Literal["rows", "latest", "counts"] = "rows",
     prefix: str = PREFIX,
     files_per_batch: int | None = None,
-):
+) -> None:
     """Drain landed daily files into a table of new rows, of latest versions, or of daily counts."""
     drops = _drop_folder(spark, landing, prefix).stream(files_per_batch)
     progress = Progress(spark, checkpoint)
@@ -301,7 +301,7 @@ def stream_csv(
     checkpoint: str,
     prefix: str = PREFIX,
     files_per_batch: int | None = None,
-):
+) -> None:
     """Drain landed daily CSV files into tables of typed rows, rejected lines and counts."""
     ingest_csv_lines(
         landed.stream_csv_lines(spark, landing, files_per_batch),
@@ -321,7 +321,7 @@ def stream_candidates(
     table: str,
     checkpoint: str,
     min_volume: float = MIN_VOLUME,
-):
+) -> None:
     """Drain a folder of Parquet metric files into a table of each ticker's candidate status."""
     stream = spark.readStream.schema(METRICS).parquet(feed)
     sides = read_source(spark, metrics, METRICS), read_source(spark, master, MASTER)
@@ -339,7 +339,7 @@ def stream_signal(
     universe: str | None = None,
     prefix: str = PREFIX,
     files_per_batch: int | None = None,
-):
+) -> None:
     """Carry MACD, alerts, targets or training samples on from BARS through landed daily files."""
     continue_history(
         SIGNALS[name](),
@@ -351,7 +351,7 @@ def stream_signal(
     )
 
 
-def query(spark: SparkSession, *, name: str | None = None, folder: str = ".", output: str | None = None):
+def query(spark: SparkSession, *, name: str | None = None, folder: str = ".", output: str | None = None) -> None:
     """Run a ready-made query over a folder of market tables, or list the queries."""
     queries = all_queries()
     if name is None:

@@ -14,6 +14,11 @@ def as_date(value: str | dt.date) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
+def optional_date(text: str | None) -> dt.date | None:
+    """``as_date`` of a text that may be missing."""
+    return None if text is None else as_date(text)
+
+
 def date_literal(value: str | dt.date | None) -> str:
     """A validated date, or a NULL date, as SQL."""
     return "date(NULL)" if value is None else f"DATE '{as_date(value)}'"
@@ -29,6 +34,14 @@ def is_weekday(date: str) -> str:
     return f"(weekday({date}) < 5)"
 
 
+def days_of_month(date: str, condition: str = "true") -> str:
+    """Aggregate: the days of one month on which ``condition`` held, as the bits of an integer.
+
+    Counting distinct dates this way shuffles one row per month instead of one per day.
+    """
+    return f"bit_or(if({condition}, shiftleft(1L, day({date})), 0L))"
+
+
 def weekdays_between(first: str, last: str) -> str:
     """The number of Mondays to Fridays from ``first`` to ``last``, both included."""
     days = f"(datediff({last}, {first}) + weekday({first}) + 1)"
@@ -51,6 +64,10 @@ class DailyName:
         """The name of the file of ``date``."""
         return f"{self.prefix}_{date}.{self.extension}"
 
+    def of_sql(self, date: str) -> str:
+        """The name of the file of each date in a column."""
+        return f"concat({literal(f'{self.prefix}_')}, {date}, {literal(f'.{self.extension}')})"
+
     def date_in(self, name: str) -> dt.date | None:
         """The date in one name, or None if the file is misnamed."""
         match = re.fullmatch(self.pattern, name)

@@ -80,8 +80,8 @@ def ema(bar_number: str, value: str, span: float) -> Column:
     return _scan(lambda *columns: [_smooth(*columns, span)], ["average"], bar_number, value)
 
 
-def _macd(spans, bar_number, values, *seeds):
-    def smooth(index, series):
+def _macd(spans: tuple[int, ...], bar_number: np.ndarray, values: np.ndarray, *seeds: np.ndarray) -> list[np.ndarray]:
+    def smooth(index: int, series: np.ndarray) -> np.ndarray:
         if seeds:
             series = np.where((bar_number == 1) & ~np.isnan(seeds[index]), seeds[index], series)
         return _smooth(bar_number, series, spans[index])
@@ -98,7 +98,7 @@ def macd(bar_number: str, value: str, spans: tuple[int, int, int], *seeds: str)
     return _scan(partial(_macd, spans), ["fast", "slow", "signal"], bar_number, value, *seeds)
 
 
-def _rolling(bars, bar_number, values):
+def _rolling(bars: int, bar_number: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
     values = np.where(np.isfinite(values), values, np.nan)
     windows = sliding_window_view(np.concatenate([np.full(bars - 1, np.nan), values]), bars)
     results = np.full((4, len(values)), np.nan)

@@ -6,7 +6,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType
 
-from barloom.functions.dates import is_after
+from barloom.functions.dates import is_after, optional_date
 from barloom.operators import blocks
 from barloom.operators.panel import high_water_mark, restrict_to_universe, stack
 from barloom.operators.profiles import MISSING_TARGETS
@@ -31,8 +31,7 @@ def write_block(bars: DataFrame, block: blocks.Block, store: str, as_of: str | d
 def _store_matrix(matrix: DataFrame, store: str, as_of: str | dt.date) -> tuple[Written, dt.date | None]:
     written = write_snapshot(matrix, f"{store}/matrix", as_of, {"newest": "string(max(date))"})
     log.info("wrote %s: %d rows by %d columns", written.path, written.row_count, len(written.schema))
-    newest = written.figures["newest"]
-    return written, newest and dt.date.fromisoformat(newest)
+    return written, optional_date(written.figures["newest"])
 
 
 def _warn_if_later(first_block: DataFrame, newest: dt.date | None) -> None:

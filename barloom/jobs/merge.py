@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
 from barloom.functions.columns import named
-from barloom.functions.dates import date_literal
+from barloom.functions.dates import date_literal, optional_date
 from barloom.functions.text import quoted
 from barloom.operators.drops import bar_changes, dated_rows, distinct_per_file, past_mark
 from barloom.operators.panel import high_water_mark, stack
@@ -32,7 +32,7 @@ def table_mark(table: Table) -> dt.date | None:
     receipt = table.receipt(loads[-1]) if loads else {}
     if "mark" not in receipt:
         return high_water_mark(table.read())
-    return receipt["mark"] and dt.date.fromisoformat(receipt["mark"])
+    return optional_date(receipt["mark"])
 
 
 def consumed_files(table: Table) -> set[str]:

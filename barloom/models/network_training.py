@@ -5,6 +5,7 @@ from the shared weights, and the results are averaged in proportion to the sampl
 one Spark job with no state on executors, so a lost task is simply run again.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from math import isqrt
@@ -22,6 +23,9 @@ from barloom.session import checkpointed
 # Adam's customary decay rates and stabiliser.
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
+# The samples seen this epoch, the steps taken, and per layer its weights and Adam's two averages.
+_Progress = tuple[int, int, list[np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -34,7 +38,10 @@ class Schedule:
     seed: int = 0
 
 
-def gradients(kind: str, layers: Layers, batch: np.ndarray, keep: float = 1, random=None) -> Layers:
+DEFAULT_SCHEDULE = Schedule()
+
+
+def gradients(kind: str, layers: Layers, batch: np.ndarray, keep: float, random: np.random.Generator) -> Layers:
     """The gradient of a batch's mean squared error, with each hidden unit kept at rate ``keep``."""
     dropout = None if keep == 1 else lambda units: units * (random.random(units.shape) < keep) / keep
     *inputs, output = activations(kind, layers, batch[:, :-1], dropout)
@@ -48,8 +55,15 @@ def gradients(kind: str, layers: Layers, batch: np.ndarray, keep: float = 1, ran
     return found[::-1]
 
 
-def _train_on(kind, schedule, standardise, start, progress, matrix):
-    """Advance ``(samples seen, steps taken, per layer its weights and Adam's two averages)``."""
+def _train_on(
+    kind: str,
+    schedule: Schedule,
+    standardise: Callable[[np.ndarray], np.ndarray],
+    start: _Progress,
+    progress: _Progress | None,
+    matrix: np.ndarray,
+) -> _Progress:
+    """Take Adam steps over a piece of one shard, going on from the epoch's ``start``."""
     seen, step, state = progress or (0, start[1], [layer.copy() for layer in start[2]])
     random = np.random.default_rng([schedule.seed, step, TaskContext.get().partitionId()])
     keep = 1 - schedule.dropout if kind == "mlp" else 1
@@ -66,7 +80,7 @@ def _train_on(kind, schedule, standardise, start, progress, matrix):
     return seen + len(rows), step, state
 
 
-def _average(left: tuple, right: tuple) -> tuple:
+def _average(left: _Progress, right: _Progress) -> _Progress:
     seen = left[0] + right[0]
     state = [a + (b - a) * (right[0] / seen) for a, b in zip(left[2], right[2])]
     return seen, max(left[1], right[1]), state
@@ -103,7 +117,7 @@ def _in_raw_units(state: list[np.ndarray], centres: np.ndarray, scales: np.ndarr
 
 
 def fit_network(
-    train: DataFrame, moments: Moments, kind: str, schedule: Schedule = Schedule()
+    train: DataFrame, moments: Moments, kind: str, schedule: Schedule = DEFAULT_SCHEDULE
 ) -> Network:
     """Train on squared error, with mean-imputed cells and standardised channels and labels."""
     means = moments.means

@@ -4,6 +4,7 @@
 filters of three steps, a global max pool, and dense layers of 64 and 1 units.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,7 +42,9 @@ def _strongest_patches(filters: np.ndarray, cells: np.ndarray) -> np.ndarray:
     return patches[np.arange(len(cells))[:, None], starts]
 
 
-def activations(kind: str, layers: Layers, cells: np.ndarray, dropout=None) -> list[np.ndarray]:
+def activations(
+    kind: str, layers: Layers, cells: np.ndarray, dropout: Callable[[np.ndarray], np.ndarray] | None = None
+) -> list[np.ndarray]:
     """The input of each layer, then the network's output. ``dropout`` thins the hidden layers."""
     values = [_strongest_patches(layers[0][:, :-1], cells) if kind == "cnn" else cells]
     for layer in layers:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 
 from barloom.functions import windows
 from barloom.functions.columns import all_present, first_that_applies, named
-from barloom.functions.dates import date_literal, is_weekday, weekdays_between
+from barloom.functions.dates import days_of_month, is_weekday, weekdays_between
 from barloom.functions.numeric import finite, is_finite
 from barloom.functions.text import literal
-from barloom.operators.panel import HISTORY_START, require_keys, stack
+from barloom.operators.panel import HISTORY_START, by_month, require_keys, stack
+from barloom.operators.screen import trading_days_in_month
 from barloom.schemas import BAR_VALUES, KEYS, PRICES, TRADING_YEAR
 
 # A sketch keeps 2**14 hashes: it is exact up to that many tickers, and off by about 0.8% beyond.
@@ -84,18 +85,29 @@ def history_coverage(
     rows: DataFrame, start: str | dt.date = HISTORY_START, frame_size: int = TRADING_YEAR
 ) -> DataFrame:
     """Per ticker: the span of its history, its gaps, and how many full frames it would give."""
-    days = require_keys(rows).groupBy(*KEYS).agg(*named(copies="count(*)"))
-    gaps = days.selectExpr("*", f"datediff(date, {windows.lag('date')}) AS gap")
-    weekday = is_weekday("date")
+    # In a month's bits, each run of zeros between two ones is a stretch of days without a bar.
+    absences = f"split(trim(BOTH '0' FROM bin({days_of_month('date')})), '1')"
+    months = by_month(rows).agg(
+        *named(
+            row_count="count(*)",
+            days=f"bit_count({days_of_month('date')})",
+            weekdays=f"bit_count({days_of_month('date', is_weekday('date'))})",
+            trading_days=trading_days_in_month(start),
+            gap_within=f"if(min(date) < max(date), length(array_max({absences})) + 1, NULL)",
+            last_date="max(date)",
+            date="min(date)",
+        )
+    )
+    gaps = months.selectExpr("*", f"datediff(date, {windows.lag('last_date')}) AS gap_before")
     return gaps.groupBy("ticker").agg(
         *named(
-            row_count="sum(copies)",
-            bar_days="count(*)",
+            row_count="sum(row_count)",
+            bar_days="sum(days)",
             first_date="min(date)",
-            last_date="max(date)",
-            trading_days=f"count_if({weekday} AND date >= {date_literal(start)})",
-            missing_weekdays=f"{weekdays_between('min(date)', 'max(date)')} - count_if({weekday})",
-            longest_gap_days="max(gap)",
-            full_frames=f"count(*) div {frame_size}",
+            last_date="max(last_date)",
+            trading_days="sum(trading_days)",
+            missing_weekdays=f"{weekdays_between('min(date)', 'max(last_date)')} - sum(weekdays)",
+            longest_gap_days="max(greatest(gap_within, gap_before))",
+            full_frames=f"sum(days) div {frame_size}",
         )
     )

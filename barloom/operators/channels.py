@@ -1,5 +1,6 @@
 """The per-bar channels of training sequences, as indicators for ``add_indicators``."""
 
+from collections.abc import Callable
 from functools import partial
 
 from barloom.functions.numeric import change, divide, log_change, zscore
@@ -21,7 +22,7 @@ def log_return(history: History, align: str = "forward") -> Formulas:
     raise ValueError(f"align must be 'forward' or 'backward', got {align!r}")
 
 
-def _volume_z(over) -> Formulas:
+def _volume_z(over: Callable[[str], str]) -> Formulas:
     mean, deviation = over(f"avg({VOLUME_OR_ZERO})"), over(f"stddev({VOLUME_OR_ZERO})")
     return {"volume_z": f"coalesce({zscore(VOLUME_OR_ZERO, mean, deviation)}, 0)"}
 

@@ -4,7 +4,7 @@ import datetime as dt
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barloom.functions import windows
@@ -104,6 +104,11 @@ def distinct_tickers(rows: DataFrame) -> DataFrame:
     return rows.select("ticker").where("ticker IS NOT NULL").distinct()
 
 
+def by_month(rows: DataFrame) -> GroupedData:
+    """The rows that have a key, grouped by ticker and ``month_end``."""
+    return require_keys(rows).groupBy("ticker", *named(month_end="last_day(date)"))
+
+
 def latest_dates(rows: DataFrame) -> DataFrame:
     """Each ticker with its greatest ``date``."""
     return require_keys(rows).groupBy("ticker").agg(*named(date="max(date)"))

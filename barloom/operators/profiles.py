@@ -1,4 +1,4 @@
-"""Reports over the feature matrix: freshness, distributions, newest rows and signal outcomes."""
+"""Reports on features and metrics: freshness, distributions, newest rows and signal outcomes."""
 
 from collections.abc import Sequence
 
@@ -52,7 +52,7 @@ def freshness_check(first_block: DataFrame, matrix: DataFrame) -> DataFrame:
     )
 
 
-def _per_column(matrix: DataFrame, columns: Sequence[str], *carried: str, **aggregates: str):
+def _per_column(matrix: DataFrame, columns: Sequence[str], *carried: str, **aggregates: str) -> DataFrame:
     """Aggregates of each column's ``raw`` and finite ``value``, one row per ``column_name``."""
     values = ", ".join(f"double({name})" for name in columns)
     cells = matrix.selectExpr(f"posexplode(array({values})) AS (at, raw)", *carried)

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 
 from barloom.functions import windows
 from barloom.functions.columns import first_that_applies, named
-from barloom.functions.dates import as_date, date_literal, is_weekday
+from barloom.functions.dates import as_date, date_literal, days_of_month, is_weekday
 from barloom.functions.numeric import finite, number
-from barloom.operators.panel import HISTORY_START, require_keys, restrict_to_universe, since
+from barloom.operators.panel import HISTORY_START, by_month, require_keys, restrict_to_universe, since
 from barloom.schemas import TRADING_YEAR
 
 MIN_VOLUME = 1_000_000
@@ -46,6 +46,12 @@ def is_liquid(min_volume: float = MIN_VOLUME) -> str:
     return f"({finite('volumeavg1m')} >= {number(min_volume)})"
 
 
+def trading_days_in_month(start: str | dt.date) -> str:
+    """Aggregate: the distinct Monday-to-Friday dates of one month, from ``start`` on."""
+    counts = f"{is_weekday('date')} AND date >= {date_literal(start)}"
+    return f"bit_count({days_of_month('date', counts)})"
+
+
 def common_stock(master: DataFrame) -> DataFrame:
     """The master rows whose category mentions common stock, in any case."""
     return master.where(IS_COMMON_STOCK)
@@ -96,14 +102,8 @@ def _standing(master: DataFrame) -> DataFrame:
 
 
 def _monthly_trading_days(bars: DataFrame, start: str | dt.date) -> DataFrame:
-    """Per ticker and month with a bar, its distinct weekdays from ``start`` on.
-
-    A month's days are the bits of one integer, so one row per month is shuffled, not one per day.
-    """
-    counts = f"{is_weekday('date')} AND date >= {date_literal(start)}"
-    days = f"bit_count(bit_or(if({counts}, shiftleft(1L, day(date)), 0L)))"
-    months = require_keys(bars).groupBy("ticker", *named(month_end="last_day(date)"))
-    return months.agg(*named(days=days))
+    """Per ticker and month with a bar, its distinct weekdays from ``start`` on."""
+    return by_month(bars).agg(*named(days=trading_days_in_month(start)))
 
 
 def trading_days(bars: DataFrame, start: str | dt.date = HISTORY_START) -> DataFrame:
@@ -180,9 +180,8 @@ def point_in_time_universe(
     later. Months of bars and months of metrics go into one series per ticker, along which the
     newest metric is carried forward; no month is ever paired with all earlier ones.
     """
-    metric_months = require_keys(metrics).groupBy("ticker", *named(month_end="last_day(date)"))
     months = _monthly_trading_days(bars, screen.start).unionByName(
-        metric_months.agg(*named(metric=_LATEST_METRIC)), allowMissingColumns=True
+        by_month(metrics).agg(*named(metric=_LATEST_METRIC)), allowMissingColumns=True
     )
     series = (
         restrict_to_universe(months, common_stock(master))

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.jobs.universe import run_screen
+from barloom.jobs.universe import ScreenedUniverse, run_screen
 from barloom.operators import screen
 from barloom.operators.drops import dated_rows, past_mark
 from barloom.operators.panel import latest_per_ticker, null_non_finite, stack
@@ -12,11 +12,11 @@ from barloom.operators.profiles import liquidity_thresholds
 from barloom.schemas import UNIVERSE
 from barloom.session import scratch_folder
 from barloom.sources.market import Market
-from barloom.sources.parquet import read_snapshots, write_snapshot
+from barloom.sources.parquet import Written, read_snapshots, write_snapshot
 from barloom.sources.universe import read_universe
 
 
-def _run_screen(spark: SparkSession, folder: str):
+def _run_screen(spark: SparkSession, folder: str) -> tuple[ScreenedUniverse, Written]:
     inputs = Market(spark, folder).screen_inputs()
     return run_screen(*inputs, scratch_folder(spark, "screen"), dt.date.today())
 

@@ -4,6 +4,7 @@ import json
 import uuid
 from typing import Any
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -19,7 +20,7 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
-    def _java(self, class_name: str):
+    def _java(self, class_name: str) -> JavaClass:
         return getattr(self.spark._jvm, class_name)
 
     def absolute(self) -> str:

@@ -12,12 +12,13 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType
 
 from barloom.functions.dates import DAILY_CSV, DAILY_PARQUET, DailyName
 from barloom.functions.text import is_one_of, literal
 from barloom.operators.drops import dated_rows, with_file_date
 from barloom.operators.panel import stack
-from barloom.schemas import BARS, HEADERS, ORIGIN, schema_of
+from barloom.schemas import BARS, HEADERS, schema_of
 from barloom.session import small_frame
 from barloom.sources.bars import conform
 from barloom.sources.files import Location
@@ -127,10 +128,9 @@ class ConvertedDrops:
 
     def read(self, names: Sequence[str]) -> DataFrame:
         """Read only the partitions of the named files."""
-        rows = self.spark.read.schema(schema_of(BARS, ORIGIN[1:])).parquet(self.path)
+        rows = self.spark.read.schema(schema_of(BARS, file_date=DateType())).parquet(self.path)
         dates = [str(self.naming.date_in(name)) for name in names]
-        before, after = map(literal, self.naming.of("\n").split("\n"))
-        name = f"concat({before}, file_date, {after}) AS file_name"
+        name = f"{self.naming.of_sql('file_date')} AS file_name"
         return rows.where(is_one_of("string(file_date)", dates)).selectExpr("*", name)
 
 

@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.functions.dates import optional_date
 from barloom.sources.files import Location
 
 
@@ -29,8 +30,7 @@ class Progress:
 
     def mark(self, compute: Callable[[], dt.date | None]) -> dt.date | None:
         """The high-water mark at the first start. If it moved, results would depend on batching."""
-        stored = self.fixed("mark", compute)
-        return stored and dt.date.fromisoformat(stored)
+        return optional_date(self.fixed("mark", compute))
 
     def drain(
         self, stream: DataFrame, store: Callable[[DataFrame, str], Any], mode: str = "append"
