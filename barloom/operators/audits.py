@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from barloom.functions import windows
 from barloom.functions.columns import all_present, first_that_applies, named
 from barloom.functions.dates import days_of_month, is_weekday, weekdays_between
-from barloom.functions.numeric import finite, is_finite
+from barloom.functions.numeric import change, finite, is_finite, number
 from barloom.functions.text import literal
+from barloom.operators.history import Formulas, History, add_indicators
 from barloom.operators.panel import HISTORY_START, by_month, require_keys, stack
 from barloom.operators.screen import trading_days_in_month
 from barloom.schemas import BAR_VALUES, KEYS, PRICES, TRADING_YEAR
@@ -81,6 +82,24 @@ def check_bars(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"{reason} AS reason")
 
 
+def adjustment_jumps(bars: DataFrame, min_gap: float = 0.0025) -> DataFrame:
+    """The current bars whose raw and adjusted returns differ by more than ``min_gap``.
+
+    Features and targets use the unadjusted close, so they take a split or a dividend for a move in the
+    price. Each return is measured from the last earlier bar that has both closes.
+    """
+
+    def both_returns(history: History) -> Formulas:
+        return {
+            "raw_return": change("close", history.lag("close")),
+            "adjusted_return": change("closeadj", history.lag("closeadj")),
+        }
+
+    returns = add_indicators(bars.where("close > 0 AND closeadj > 0"), both_returns)
+    jumps = returns.where(f"abs(raw_return - adjusted_return) > {number(min_gap)}")
+    return jumps.select(*KEYS, "raw_return", "adjusted_return")
+
+
 def history_coverage(
     rows: DataFrame, start: str | dt.date = HISTORY_START, frame_size: int = TRADING_YEAR
 ) -> DataFrame:

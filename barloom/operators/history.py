@@ -1,6 +1,7 @@
 """Adding indicators to bars, with each look-back computed once however many of them use it."""
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -13,26 +14,31 @@ from barloom.functions.text import quoted
 LONGEST_NATIVE_WINDOW = 64
 
 
+def _depth(*inputs: object) -> int:
+    """One more than the depth of the deepest helper column that ``inputs`` mention."""
+    return 1 + max(map(int, re.findall(r"\b_(?:window|scan)(\d+)_", str(inputs))), default=0)
+
+
 class History:
     """What a formula may know about the other bars of its ticker.
 
     Each method notes one look-back and returns the name of the helper column that will hold it.
-    Look-backs that do not depend on each other share a window pass.
+    Look-backs that do not depend on each other share a pass over the bars.
     """
 
     def __init__(self) -> None:
-        self._passes: dict[int, dict[str, str]] = {}
-        self._scans: dict[tuple, str] = {}
+        self._windows: dict[int, dict[str, str]] = defaultdict(dict)
+        self._scans: dict[int, dict[tuple, str]] = defaultdict(dict)
 
     def _window(self, expression: str) -> str:
-        depth = 1 + max(map(int, re.findall(r"\b_pass(\d+)_", expression)), default=0)
-        helpers = self._passes.setdefault(depth, {})
-        return helpers.setdefault(expression, f"_pass{depth}_{len(helpers)}")
+        depth = _depth(expression)
+        return self._windows[depth].setdefault(expression, f"_window{depth}_{len(self._windows[depth])}")
 
-    def scan(self, function: Callable[..., Column], *arguments) -> str:
-        """The struct given by a function of ``functions.scans``. Scans run after all windows."""
+    def scan(self, function: Callable[..., Column], *arguments: object) -> str:
+        """The struct given by a function of ``functions.scans``."""
         call = (function, self.bar_number(), *arguments)
-        return self._scans.setdefault(call, f"_scan{len(self._scans)}")
+        depth = _depth(*call[1:])
+        return self._scans[depth].setdefault(call, f"_scan{depth}_{len(self._scans[depth])}")
 
     def bar_number(self) -> str:
         """The bar's place in its ticker's history, from 1."""
@@ -74,13 +80,21 @@ class History:
             return self._window(windows.rolling_rank(value, bars))
         return self._window(windows.rolling(statistic, value, bars))
 
+    def _with_scans(self, bars: DataFrame, depth: int) -> DataFrame:
+        calls = self._scans[depth].items()
+        return bars.withColumns({name: function(*arguments) for (function, *arguments), name in calls})
+
     def add(self, bars: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
         """``bars`` with a column for each formula, replacing any column of the same name."""
         result = {name: quoted(name) for name in bars.columns} | dict(formulas)
-        for _, helpers in sorted(self._passes.items()):
+        # Spark shuffles again after a scan, so scans wait until a window needs one, or until the end.
+        waiting = sorted(self._scans)
+        for depth, helpers in sorted(self._windows.items()):
+            while waiting and waiting[0] < depth and any("_scan" in sql for sql in helpers):
+                bars = self._with_scans(bars, waiting.pop(0))
             bars = bars.selectExpr("*", *(f"{sql} AS {name}" for sql, name in helpers.items()))
-        if self._scans:
-            bars = bars.withColumns({name: call[0](*call[1:]) for call, name in self._scans.items()})
+        for depth in waiting:
+            bars = self._with_scans(bars, depth)
         return bars.selectExpr(*aliased(result))
 
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from barloom.functions import scans
 from barloom.functions.numeric import change, distance, divide, number, zscore
-from barloom.operators.history import LONGEST_NATIVE_WINDOW, Formulas, History
+from barloom.operators.history import Formulas, History
 
 MONTH = 21
 STRETCHED_ZSCORE = -2.0
@@ -106,11 +106,7 @@ def price_vs_sma(history: History, bars: int = MONTH) -> Formulas:
 def sma_slope(history: History, bars: int = MONTH, over: int = 5) -> Formulas:
     """The moving average's total change in ``over`` bars."""
     mean = history.rolling("avg", "close", bars)
-    if bars > LONGEST_NATIVE_WINDOW:
-        earlier = history.rolling("avg", history.lag("close", over), bars)
-    else:
-        earlier = history.lag(mean, over)
-    return {f"sma_{bars}_slope": f"{mean} - {earlier}"}
+    return {f"sma_{bars}_slope": f"{mean} - {history.lag(mean, over)}"}
 
 
 def ema(history: History, spans: Sequence[int] = (12, 26)) -> Formulas:

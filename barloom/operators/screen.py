@@ -1,6 +1,6 @@
 """The universe screen: liquid, listed common stocks with enough history.
 
-Bars and metrics are reduced to one row per ticker, or per ticker and month, before any join, so
+All inputs are reduced to one row per ticker, or per ticker and month, before any join, so
 neither repeated rows nor a much-resent ticker can multiply or skew the result.
 """
 
@@ -13,7 +13,7 @@ from barloom.functions import windows
 from barloom.functions.columns import first_that_applies, named
 from barloom.functions.dates import as_date, date_literal, days_of_month, is_weekday
 from barloom.functions.numeric import finite, number
-from barloom.operators.panel import HISTORY_START, by_month, require_keys, restrict_to_universe, since
+from barloom.operators.panel import HISTORY_START, by_month, distinct_tickers, require_keys, restrict_to_universe, since
 from barloom.schemas import TRADING_YEAR
 
 MIN_VOLUME = 1_000_000
@@ -80,7 +80,7 @@ def screen_candidates(
     master: DataFrame, metrics: DataFrame, min_volume: float = MIN_VOLUME
 ) -> DataFrame:
     """The listed common stocks whose latest volume is liquid, each once."""
-    eligible = still_listed(common_stock(master))
+    eligible = distinct_tickers(still_listed(common_stock(master)))
     return restrict_to_universe(liquid(latest_volumes(metrics), min_volume), eligible).select("ticker")
 
 
@@ -184,7 +184,7 @@ def point_in_time_universe(
         by_month(metrics).agg(*named(metric=_LATEST_METRIC)), allowMissingColumns=True
     )
     series = (
-        restrict_to_universe(months, common_stock(master))
+        restrict_to_universe(months, distinct_tickers(common_stock(master)))
         .repartition("ticker")
         .groupBy("ticker", *named(date="month_end"))
         .agg(*named(days="sum(days)", metric="max(metric)"))

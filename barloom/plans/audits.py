@@ -41,3 +41,8 @@ def quarantine_bad_bars(spark: SparkSession, folder: str) -> DataFrame:
 def ticker_history_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The span, completeness and usable length of each ticker's history."""
     return audits.history_coverage(Market(spark, folder).table("daily_bars"))
+
+
+def price_adjustment_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The splits and dividends that features and targets mistake for moves in the price."""
+    return audits.adjustment_jumps(Market(spark, folder).bars())

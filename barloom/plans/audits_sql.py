@@ -41,3 +41,9 @@ SELECT ticker, sum(copies)::BIGINT AS row_count, count(*) AS bar_days,
         - count(*) FILTER (isodow(date) <= 5) AS missing_weekdays,
     max(gap)::INT AS longest_gap_days, count(*) // 252 AS full_frames
 FROM days GROUP BY ticker"""
+
+PRICE_ADJUSTMENT_AUDIT = f"""
+SELECT ticker, date, close / lag(close) OVER w - 1 AS raw_return,
+    closeadj / lag(closeadj) OVER w - 1 AS adjusted_return
+FROM ({CURRENT_BARS}) WHERE close > 0 AND closeadj > 0 WINDOW w AS ({BY_DATE})
+QUALIFY abs(raw_return - adjusted_return) > 0.0025"""

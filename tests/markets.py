@@ -96,6 +96,7 @@ def _stored_bars() -> list[tuple]:
     _changed(gaps, [0, 300, 503], closeadj=nan)
     _changed(gaps, [200, 201], close=0.0, closeadj=0.0, open=0.0, low=0.0)
     _changed(gaps, [260], close=-3.0, closeadj=-3.0)
+    _changed(gaps, [280], closeadj=25.0)
     _changed(gaps, [330], high=1.0, volume=inf)
     _changed(gaps, [400, 401, 402], volume=0.0)
     _changed(gaps, range(440, 475), **dict.fromkeys(BAR_VALUES, 0.1))

@@ -50,6 +50,7 @@ def test_the_penalty_search(spark, folder):
         assert [row.train_mse, row.validation_mse] == pytest.approx(errors, abs=1e-12)
 
 
+@pytest.mark.parametrize("folder", ["odd_market", "small_market", "medium_market"], indirect=True)
 def test_walking_forward(spark, folder):
     stored = stored_samples(folder)
     rows = sorted(models.walk_forward_ridge(spark, folder).collect())
@@ -57,7 +58,8 @@ def test_walking_forward(spark, folder):
     for year, *found in rows:
         train, test = stored[stored.years < year], stored[stored.years == year]
         scores = direct_scores(direct_ridge(train)[1](test), test.y)
-        assert found == pytest.approx([len(train.y), len(test.y), *scores], rel=1e-7)
+        expected = np.array([len(train.y), len(test.y), *scores], float)
+        assert np.array(found, float) == pytest.approx(expected, rel=1e-7, nan_ok=True)
 
 
 def test_many_samples_in_many_tasks_give_the_same_fits(spark, monkeypatch):

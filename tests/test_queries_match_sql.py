@@ -1,10 +1,14 @@
 """Every query that SQL can state gives the rows of that SQL."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 
+import pyarrow as pa
 import pytest
 
 from barloom.plans.catalog import all_queries
+from barloom.plans.common_sql import is_past
 from tests.compare import assert_same_rows, run_sql
 
 QUERIES = all_queries()
@@ -14,30 +18,51 @@ STATEMENTS = {
     if (statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 
-# Single indicators and plain filters do nothing special without rows.
-WITH_EMPTY_CASES = [name for name in STATEMENTS if not QUERIES[name].__module__.endswith(("indicators", "panel"))]
-WITH_A_MARK = [name for name, statement in STATEMENTS.items() if "FROM daily_bars AS stored" in statement]
+MARKETS = {
+    "small_market": list(STATEMENTS),
+    "odd_market": list(STATEMENTS),
+    "empty_market": list(STATEMENTS),
+    "market_without_history": [
+        "replay_daily_merges",
+        "upsert_bar_corrections",
+        *(name for name, sql in STATEMENTS.items() if is_past("file_date") in sql),
+    ],
+}
+CASES = [(market, name) for market, names in MARKETS.items() for name in names]
 
 
-def check(spark, name, folder):
+def compare(spark, name, folder):
     assert_same_rows(QUERIES[name](spark, folder), run_sql(STATEMENTS[name], folder))
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_ordinary_tables(spark, small_market, name):
-    check(spark, name, small_market)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_market, name):
-    check(spark, name, odd_market)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, run side by side: on such small tables one query leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (market, name): pool.submit(compare, spark, name, request.getfixturevalue(market))
+            for market, name in map(itemgetter("market", "name"), selected)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_EMPTY_CASES)
-def test_on_empty_tables(spark, empty_market, name):
-    check(spark, name, empty_market)
+@pytest.mark.parametrize(("market", "name"), CASES)
+def test_query_matches_its_sql(comparisons, market, name):
+    comparisons[market, name].result()
 
 
-@pytest.mark.parametrize("name", WITH_A_MARK)
-def test_without_a_high_water_mark(spark, market_without_history, name):
-    check(spark, name, market_without_history)
+@pytest.mark.parametrize(
+    "other",
+    [
+        {"key": [1, 2], "x": [[0.5], [0.500001]]},
+        {"key": [1, 2], "x": [[0.5], [None]]},
+        {"key": [1, 2], "x": [[0.5, 0.5], []]},
+        {"key": [1, 1], "x": [[0.5], [0.5]]},
+        {"key": [1.0, 2.0], "x": [[0.5], [0.5]]},
+        {"key": [1], "x": [[0.5]]},
+    ],
+)
+def test_the_comparison_notices_differences(other):
+    with pytest.raises(AssertionError):
+        assert_same_rows(pa.table({"key": [2, 1], "x": [[0.5], [0.5]]}), pa.table(other))

@@ -66,6 +66,17 @@ def test_a_later_filter_does_not_hide_bars_from_a_scan(spark):
     assert column(averages.where("close < 15"), "ema_4") == pytest.approx([10, 12])
 
 
+def test_scans_and_windows_can_build_on_each_other(spark):
+    def chained(history):
+        once = f"{history.scan(scans.ema, 'close', 4)}.average"
+        twice = f"{history.scan(scans.ema, once, 4)}.average"
+        return {"chained": f"{history.scan(scans.ema, history.lag(twice), 4)}.average"}
+
+    closes = [10, 20, 9, None, 14, 3]
+    expected = looped_ema([None, *looped_ema(looped_ema(closes, 4), 4)[:-1]], 4)
+    assert column(add_indicators(series(spark, close=closes), chained), "chained") == pytest.approx(expected)
+
+
 def test_a_scan_refuses_rows_that_are_out_of_order(spark):
     rows = spark.range(0, 3, numPartitions=1).selectExpr("3 - id AS number", "1D AS close")
     with pytest.raises(PythonException, match="date order"):
