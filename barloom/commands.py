@@ -238,7 +238,7 @@ def train(
     size: int = TRADING_YEAR,
 ) -> None:
     """Fit, save and evaluate a model on a stored training set."""
-    training.train_model(spark, samples, model, output, size)
+    training.train_and_evaluate(spark, samples, model, output, size)
 
 
 def predict(spark: SparkSession, *, samples: str, model: str, output: str) -> None:

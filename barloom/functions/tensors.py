@@ -19,6 +19,11 @@ def has_shape(steps: int, channels: int) -> str:
     return f"(size(x) = {steps} AND forall(x, step -> size(step) <=> {channels}))"
 
 
+def cells_if_exactly(count: int) -> str:
+    """The cells of ``x``, or NULL if it has another number of them."""
+    return f"if(size({CELLS}) = {count}, {CELLS}, NULL)"
+
+
 def count_missing() -> str:
     """The number of cells of ``x`` that are NULL, NaN or infinite."""
     return f"size(filter({CELLS}, cell -> {is_finite('cell')} IS NOT TRUE))"

@@ -79,6 +79,13 @@ def _read_files(landings: Sequence[Drops], files: Sequence[DailyFile]) -> list[D
     return [landing.read(names) for landing, names in zip(landings, shares) if names]
 
 
+def bootstrap_table(table: Table, landings: Sequence[Drops], file: DailyFile) -> None:
+    """Create the table, empty and with the columns of one daily file, unless it exists."""
+    if not table.exists():
+        (rows,) = _read_files(landings, [file])
+        table.create(rows.drop(*ORIGIN.fieldNames()).schema)
+
+
 def merge_daily_files(table: Table, *landings: Drops, max_files: int | None = None) -> Merge:
     """Append the distinct rows of each new daily file that are dated after the table's mark.
 
@@ -93,8 +100,7 @@ def merge_daily_files(table: Table, *landings: Drops, max_files: int | None = No
     if not merge.files:
         log.info("no new daily files for %s", table.path)
         return merge
-    if not table.exists():
-        table.create(_read_files(landings, merge.files[:1])[0].drop(*ORIGIN.fieldNames()).schema)
+    bootstrap_table(table, landings, merge.files[0])
     columns = [quoted(name) for name in schema_of(table.schema, ORIGIN).fieldNames()]
     delivered = stack(rows.selectExpr(*columns) for rows in _read_files(landings, merge.files))
     new_rows = distinct_per_file(past_mark(delivered, merge.mark))

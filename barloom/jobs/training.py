@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.jobs.sequences import read_training_set, write_training_set
-from barloom.models.evaluation import score_formulas, scores
+from barloom.models.evaluation import regression_metrics, score_formulas
 from barloom.models.linear import fit_ridge
 from barloom.models.moments import moments_of
 from barloom.models.network_training import fit_network
@@ -44,7 +44,7 @@ class Training:
         return self.model.predict(self.splits.samples)
 
 
-def train_model(
+def train_and_evaluate(
     spark: SparkSession, samples_path: str, kind: str, output: str, steps: int = TRADING_YEAR, **settings
 ) -> Training:
     """Fit on the first 80% of the stored samples, save the model, and score it on the rest.
@@ -63,7 +63,7 @@ def train_model(
     log.info("fitting %s on %d samples, %d cells missing", kind, moments.sample_count, moments.missing_cells)
     model = FITTERS[kind](splits["train"], moments, **settings)
     save_model(spark, model, output)
-    held_out = scores(model.predict(splits.samples.where("split != 'train'")), "split")
+    held_out = regression_metrics(model.predict(splits.samples.where("split != 'train'")), "split")
     found = {row.split: {name: row[name] for name in score_formulas()} for row in held_out.collect()}
     log.info("scores of %s: %s", kind, found)
     return Training(splits, model, moments.missing_cells, found["test"])
@@ -74,7 +74,7 @@ def train_from_bars(
 ) -> Training:
     """Store a training set without look-ahead in ``<output>/samples``, and fit ``<output>/model``."""
     stored = write_training_set(training_set(bars, size, CAUSAL), f"{output}/samples")
-    return train_model(bars.sparkSession, stored.path, kind, f"{output}/model", size)
+    return train_and_evaluate(bars.sparkSession, stored.path, kind, f"{output}/model", size)
 
 
 def predict_with_saved(samples: DataFrame, model_path: str) -> DataFrame:

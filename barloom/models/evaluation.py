@@ -23,20 +23,22 @@ _SEARCH = schema_of(
 _FOLDS = schema_of(test_year=IntegerType(), n_train=LongType())
 
 
-def score_formulas(prediction: str = "prediction") -> dict[str, str]:
-    """Aggregates: mean squared error, R² (NULL if ``y`` is constant) and directional accuracy.
+def directional_accuracy(prediction: str = "prediction") -> str:
+    """Aggregate: the share of predictions that agree with ``y`` on a rise. Zero is no rise."""
+    return f"avg(double(({prediction} > 0) = (y > 0)))"
+
 
-    For the direction, zero counts as not up.
-    """
+def score_formulas(prediction: str = "prediction") -> dict[str, str]:
+    """Aggregates: mean squared error, R² (NULL if ``y`` is constant) and directional accuracy."""
     mse = f"avg(pow({prediction} - y, 2))"
     return {
         "mse": mse,
         "r2": f"if(min(y) < max(y), 1 - try_divide({mse}, var_pop(y)), NULL)",
-        "directional": f"avg(double(({prediction} > 0) = (y > 0)))",
+        "directional": directional_accuracy(prediction),
     }
 
 
-def scores(predictions: DataFrame, *by: str) -> DataFrame:
+def regression_metrics(predictions: DataFrame, *by: str) -> DataFrame:
     """The number of predicted samples, ``n_scored``, and their scores: overall or ``by`` columns."""
     scored = predictions.where("prediction IS NOT NULL")
     return scored.groupBy(*by).agg(*named(n_scored="count(*)", **score_formulas()))

@@ -1,7 +1,7 @@
 """Ridge and logistic regression, solved exactly from sums that tasks compute with BLAS.
 
-Ridge takes two passes over the samples however many penalties are fitted. Missing cells
-count as their column's training mean, the intercept is not penalised, and nothing is scaled.
+Ridge takes two passes over the samples however many penalties are fitted. Missing cells count as
+their column's training mean, the intercept is not penalised, and nothing is scaled.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
+from barloom.functions.tensors import cells_if_exactly
 from barloom.models.distributed import aggregate, per_sample
 from barloom.models.moments import Moments, moments_of
 
@@ -32,11 +33,11 @@ class LinearModel:
         return np.where(np.isnan(cells), self.fill, cells) @ self.coefficients + self.intercept
 
     def prediction(self) -> Column:
-        """The prediction for each row's tensor ``x``."""
-        return per_sample(self.score)
+        """The prediction for each row's tensor ``x``; NULL if it is of another size."""
+        return per_sample(self.score, cells_if_exactly(len(self.coefficients)))
 
     def predict(self, samples: DataFrame) -> DataFrame:
-        """Add ``prediction`` to samples of the shape that the model was fitted on."""
+        """Add ``prediction`` to samples."""
         return samples.withColumn("prediction", self.prediction())
 
 

@@ -8,7 +8,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.tensors import filled_with
+from barloom.functions.tensors import cells_if_exactly, filled_with
 from barloom.models.moments import Moments
 from barloom.session import enable_checkpoints
 
@@ -25,8 +25,10 @@ class BoostedTrees:
     fill: np.ndarray
 
     def predict(self, samples: DataFrame) -> DataFrame:
-        """Add ``prediction`` to samples of the shape that the model was fitted on."""
-        return self.ensemble.transform(_with_vectors(samples, self.fill)).drop("_vector")
+        """Add ``prediction`` to samples; it is NULL for a tensor of another size."""
+        predicted = self.ensemble.transform(_with_vectors(samples, self.fill))
+        prediction = f"if({cells_if_exactly(len(self.fill))} IS NULL, NULL, prediction) AS prediction"
+        return predicted.selectExpr("* EXCEPT (_vector, prediction)", prediction)
 
 
 def fit_boosted_trees(

@@ -6,7 +6,7 @@ from pyspark.sql.types import DoubleType, LongType
 
 from barloom.functions.tensors import CELLS, count_missing
 from barloom.jobs import sequences
-from barloom.jobs.training import Training, predict_with_saved, train_from_bars, train_model
+from barloom.jobs.training import Training, predict_with_saved, train_and_evaluate, train_from_bars
 from barloom.models import evaluation
 from barloom.models.linear import fit_ridge
 from barloom.models.matrix import classify_direction, predict_returns
@@ -39,7 +39,7 @@ def _supplied(spark: SparkSession, folder: str, kind: str) -> Network:
 
 def _train(spark: SparkSession, folder: str, kind: str) -> Training:
     stored = Market(spark, folder).path("training_samples")
-    return train_model(spark, stored, kind, scratch_folder(spark, kind))
+    return train_and_evaluate(spark, stored, kind, scratch_folder(spark, kind))
 
 
 def _summary(spark: SparkSession, run: Training) -> DataFrame:
@@ -98,6 +98,11 @@ def train_ridge(spark: SparkSession, folder: str) -> DataFrame:
     return _summary(spark, _train(spark, folder, "ridge"))
 
 
+def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Ridge's scores on its training samples beside those on the test samples, to show overfitting."""
+    return evaluation.regression_metrics(_train(spark, folder, "ridge").predictions(), "split")
+
+
 def train_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
     """Every sample's prediction by fitted and saved gradient-boosted trees."""
     return _predictions(_train(spark, folder, "trees"))
@@ -105,12 +110,12 @@ def train_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_mlp(spark: SparkSession, folder: str) -> DataFrame:
     """The scores on each split of a fitted and saved fully connected network."""
-    return evaluation.scores(_train(spark, folder, "mlp").predictions(), "split")
+    return evaluation.regression_metrics(_train(spark, folder, "mlp").predictions(), "split")
 
 
 def train_cnn(spark: SparkSession, folder: str) -> DataFrame:
     """The scores on each split of a fitted and saved convolutional network."""
-    return evaluation.scores(_train(spark, folder, "cnn").predictions(), "split")
+    return evaluation.regression_metrics(_train(spark, folder, "cnn").predictions(), "split")
 
 
 def bars_to_ridge_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,6 +38,10 @@ def test_coefficients_predictions_and_scores(spark, folder):
     (summary,) = models.train_ridge(spark, folder).collect()
     assert list(summary) == pytest.approx([*counts, *direct_scores(predict(test), test.y)], rel=1e-8)
 
+    by_split = {split: found for split, *found in models.regression_metrics(spark, folder).collect()}
+    for split, part in {"train": train, "test": test}.items():
+        assert by_split[split] == pytest.approx([len(part.y), *direct_scores(predict(part), part.y)])
+
 
 def test_the_penalty_search(spark, folder):
     train, validation = stored_samples(folder).cut(4, 5)[0].cut(9, 10)
@@ -83,8 +87,8 @@ def test_the_chain_from_bars(spark, folder):
 
 def test_hand_worked_scores(spark):
     rows = spark.sql("SELECT * FROM VALUES (1F, 1D), (-1F, 1D), (0F, -1D), (2F, 2D), (9F, NULL) AS t(y, prediction)")
-    assert list(evaluation.scores(rows).first()) == pytest.approx([4, 1.25, 0, 0.75])
-    assert evaluation.scores(rows.selectExpr("0.1F AS y", "prediction")).first().r2 is None
+    assert list(evaluation.regression_metrics(rows).first()) == pytest.approx([4, 1.25, 0, 0.75])
+    assert evaluation.regression_metrics(rows.selectExpr("0.1F AS y", "prediction")).first().r2 is None
 
 
 @pytest.mark.parametrize(("count", "sizes"), [(1, [0, 0, 1]), (7, [4, 1, 2]), (10**17, [72e15, 8e15, 2e16])])

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from barloom.jobs.training import predict_with_saved, train_model
+from barloom.jobs.training import predict_with_saved, train_and_evaluate
 from barloom.models.network_training import Schedule, gradients
 from barloom.models.networks import NETWORK_KINDS, activations, layer_shapes, read_network
 from barloom.plans import models
@@ -92,11 +92,13 @@ def test_gradients_match_finite_differences(kind, keep):
 )
 def test_a_planted_signal_is_learned_and_the_model_survives_saving(spark, tmp_path, kind, settings):
     stored = write_rows(tmp_path / "samples.parquet", sample_rows(4000, steps=3), SAMPLES)
-    run = train_model(spark, stored, kind, f"{tmp_path}/model", steps=3, **settings)
+    run = train_and_evaluate(spark, stored, kind, f"{tmp_path}/model", steps=3, **settings)
     assert run.splits.sizes["test"] == 800
     assert run.scores["r2"] > 0.7
     assert run.scores["directional"] > 0.8
     assert_same_rows(predict_with_saved(run.splits.samples, f"{tmp_path}/model"), run.predictions())
+    misshapen = run.splits["test"].selectExpr("if(frame_id % 2 = 0, slice(x, 1, 2), array(x[0], NULL, x[2])) AS x")
+    assert {row.prediction for row in predict_with_saved(misshapen, f"{tmp_path}/model").collect()} == {None}
 
 
 def test_trees_beat_the_mean_on_held_out_samples(spark, large_market):
