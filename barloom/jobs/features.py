@@ -8,10 +8,11 @@ from pyspark.sql.types import BooleanType
 
 from barloom.functions.dates import is_after, optional_date
 from barloom.operators import blocks
-from barloom.operators.panel import high_water_mark, restrict_to_universe, stack
+from barloom.operators.panel import distinct_tickers, high_water_mark, restrict_to_universe, stack
 from barloom.operators.profiles import MISSING_TARGETS
 from barloom.schemas import schema_of
-from barloom.sources.parquet import Written, read_snapshot, write_snapshot
+from barloom.session import scratch_folder
+from barloom.sources.parquet import Written, read_snapshot, write_parquet, write_snapshot
 from barloom.sources.tables import LOAD, KeyedTable
 from barloom.sources.universe import read_universe
 
@@ -51,7 +52,9 @@ def write_matrix(bars: DataFrame, universe_file: str, store: str, as_of: str | d
     # Normally no bar is later, and Parquet's statistics answer this without reading rows.
     later = bars.where(is_after("date", newest))
     if high_water_mark(later):
-        _warn_if_later(blocks.PRICE_ACTION(restrict_to_universe(bars, later)), newest)
+        # Once stored, these tickers have a known size, so a few of them are picked out at the scan.
+        ahead = write_parquet(distinct_tickers(later), scratch_folder(bars.sparkSession, "ahead"))
+        _warn_if_later(blocks.PRICE_ACTION(restrict_to_universe(bars, ahead.read())), newest)
     return written
 
 
