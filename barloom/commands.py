@@ -10,7 +10,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.functions.dates import DailyName
+from barloom.functions.dates import DailyName, is_after
 from barloom.jobs import features, sequences, training
 from barloom.jobs import merge as merging
 from barloom.jobs.convert import convert_daily_files
@@ -21,7 +21,7 @@ from barloom.jobs.uploads import reload_tables
 from barloom.operators import frames as framing
 from barloom.operators.blocks import BLOCKS
 from barloom.operators.channels import ALIGNMENTS
-from barloom.operators.panel import HISTORY_START, current_bars
+from barloom.operators.panel import HISTORY_START, current_bars, high_water_mark
 from barloom.operators.screen import MIN_VOLUME, Screen
 from barloom.plans.catalog import all_queries
 from barloom.schemas import BARS, KEYS, MASTER, METRICS, TRADING_YEAR
@@ -174,6 +174,16 @@ def matrix(
         features.merge_stored_blocks(spark, universe, store, date)
 
 
+def extend_matrix(
+    spark: SparkSession, *, table: str, history: str, bars: str, universe: str, published: bool = False
+) -> None:
+    """Add newly merged days to a keyed matrix table, which starts as the matrix snapshot HISTORY."""
+    target = KeyedTable(spark, table, KEYS).create(spark.read.parquet(history).schema, history)
+    current, is_new = _bars(spark, bars, published), is_after("date", high_water_mark(target.read()))
+    old, new = current.where(f"NOT {is_new}"), current.where(is_new)
+    features.extend_matrix(target, old, new, read_universe(spark, universe))
+
+
 def frames(
     spark: SparkSession,
     *,
@@ -377,6 +387,7 @@ COMMANDS = [
     screen,
     block,
     matrix,
+    extend_matrix,
     frames,
     load_frames,
     windows,

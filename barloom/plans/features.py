@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.jobs.features import extend_matrix, merge_stored_blocks, write_block, write_matrix
+from barloom.jobs.publish import publish_bars
 from barloom.operators import blocks, panel, profiles
 from barloom.operators.drops import dated_rows, past_mark
 from barloom.operators.history import add_indicators
@@ -59,11 +60,12 @@ def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    """The feature matrix the long way: six stored blocks, joined."""
+    """The feature matrix the long way: six blocks stored from the published bars, then joined."""
     market = Market(spark, folder)
     store, today = scratch_folder(spark, "features"), dt.date.today()
+    bars = publish_bars(market.table("daily_bars"), f"{store}/bars").read()
     for block in blocks.BLOCKS.values():
-        write_block(market.bars(), block, store, today)
+        write_block(bars, block, store, today)
     return merge_stored_blocks(spark, market.publish_watchlist(), store, today).read()
 
 

@@ -28,6 +28,13 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Write partitioned output without sorting it first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Keep a stream's state on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Let Spark remove a checkpoint once no DataFrame uses it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where each Column was built makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

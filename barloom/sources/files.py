@@ -1,6 +1,7 @@
 """Small-file access through Hadoop's file systems, so that any path Spark can read works."""
 
 import json
+import posixpath
 import uuid
 from typing import Any
 
@@ -58,7 +59,7 @@ class Location:
 
     def write_record(self, value: Any) -> None:
         """Create this file, holding ``value`` as JSON. It appears complete or not at all."""
-        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
+        draft = Location(self.spark, posixpath.join(posixpath.dirname(self.path), f"_{uuid.uuid4().hex}"))
         stream = self._system.create(draft._path, False)
         try:
             stream.write(json.dumps(value, default=str).encode())

@@ -1,8 +1,8 @@
 """Parquet folders that grow by whole loads.
 
-A load is written to a hidden folder and renamed into place together with its receipt, so readers and
-restarted jobs see all of it or none. This needs a file system that renames folders atomically, and
-one writer per table at a time. Nothing that was stored is ever rewritten or removed.
+A load is written to a folder of its own and counts only once its receipt, one small file, exists.
+Readers and restarted jobs therefore see all of it or none, on object stores too. A table has one writer
+at a time, and nothing that was stored is ever rewritten or removed.
 """
 
 import uuid
@@ -13,9 +13,10 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, StringType, StructType
 
-from barloom.functions.text import quoted
+from barloom.functions.text import is_one_of, quoted
 from barloom.operators.panel import keep_greatest
 from barloom.schemas import schema_of
+from barloom.session import small_frame
 from barloom.sources.files import Location
 from barloom.sources.parquet import read_parquet, write_parquet
 
@@ -34,6 +35,7 @@ class Table:
         self.folder = Location(spark, path)
         self.path = self.folder.path
         self._description = self.folder / "_table.json"
+        self._receipt_folder = self.folder / "_receipts"
         self._receipts: dict[str, dict[str, Any]] = {}
 
     def exists(self) -> bool:
@@ -71,33 +73,41 @@ class Table:
         return self._described["keys"]
 
     def loads(self) -> list[str]:
-        """The names of the stored loads, oldest first."""
-        return [name.removeprefix("load=") for name in self.folder.names()]
+        """The names of the stored loads, oldest first: ``<number>-<attempt>-<tag>``."""
+        return self._receipt_folder.names()
 
     def load_tagged(self, tag: str) -> str | None:
         """The name of the newest load with this tag, if there is one."""
-        return next((name for name in self.loads()[::-1] if name.partition("-")[2] == tag), None)
+        return next((name for name in self.loads()[::-1] if name.split("-", 2)[2] == tag), None)
 
     def receipt(self, load: str) -> dict[str, Any]:
         """What was noted and measured when a load was stored, and its name as ``load``."""
         if load not in self._receipts:
-            self._receipts[load] = (self.folder / f"load={load}/_receipt.json").read_record()
+            self._receipts[load] = (self._receipt_folder / load).read_record()
         return self._receipts[load]
 
     def read_loads(self, *extra: StructType) -> DataFrame:
         """The appended rows, with any ``extra`` columns that loads carry beside the table's."""
-        return read_parquet(self.spark, self.path, schema_of(self.schema, *extra))
+        loads = self.loads()
+        if not loads:
+            return small_frame(self.spark, [], schema_of(self.schema, *extra))
+        if LOAD not in extra:
+            return self.read_loads(*extra, LOAD).drop("load")
+        return read_parquet(self.spark, self.path, schema_of(self.schema, *extra)).where(is_one_of("load", loads))
 
     def read_history(self, *extra: StructType) -> DataFrame:
         """The rows that the table started with; ``extra`` columns are NULL."""
         if self._described["history"] is None:
-            return self.read_loads(*extra).limit(0)
+            return small_frame(self.spark, [], schema_of(self.schema, *extra))
         return read_parquet(self.spark, self._described["history"], schema_of(self.schema, *extra))
 
     def read(self, *extra: StructType) -> DataFrame:
         """All rows as of now. Loads stored later do not show in the result."""
         return self.read_history(*extra).unionByName(self.read_loads(*extra))
 
+    def _next_number(self) -> int:
+        return 1 + max((int(name.partition("-")[0]) for name in self.loads()), default=0)
+
     def append(
         self,
         rows: DataFrame,
@@ -110,13 +120,13 @@ class Table:
         unfit = [f.name for f in self.schema if given.get(f.name) != f.dataType.simpleString()]
         if unfit:
             raise ValueError(f"columns missing or of another type than in {self.path}: {unfit}")
-        number = 1 + max((int(name.partition("-")[0]) for name in self.loads()), default=0)
-        load = f"{number:09d}-{tag}"
-        draft = self.folder / f"_drafts/{uuid.uuid4().hex}"
-        written = write_parquet(rows, draft.path, measure=measure)
+        number = self._next_number()
+        load = f"{number:09d}-{uuid.uuid4().hex[:8]}-{tag}"
+        written = write_parquet(rows, f"{self.path}/load={load}", measure=measure)
         receipt = {"load": load, **written.figures, **(notes or {})}
-        (draft / "_receipt.json").write_record(receipt)
-        draft.move_to(self.folder / f"load={load}")
+        if self._next_number() != number:
+            raise RuntimeError(f"another job wrote to {self.path} meanwhile; this load was not stored")
+        (self._receipt_folder / load).write_record(receipt)
         return receipt
 
     def append_once(self, rows: DataFrame, tag: str) -> str:
@@ -185,8 +195,8 @@ class KeyedTable:
     def compact(self) -> list[str]:
         """Store a complete copy, which makes reads cheap again, and list the folders it supersedes.
 
-        They are left for the caller to remove once no reader uses them.
+        They include what failed writes left behind, and are for the caller to remove once no reader uses them.
         """
-        superseded = [f"{self.log.path}/load={name}" for name in self.log.loads()]
+        superseded = [f"{self.log.path}/{name}" for name in self.log.folder.names()]
         self.replace(self.read())
         return superseded

@@ -45,6 +45,13 @@ def test_from_landed_files_to_the_matrix(run):
     assert run(nightly, "night/matrix") == 381
 
 
+def test_a_matrix_snapshot_is_extended(run):
+    run("matrix --bars @archive.parquet --universe @universe.csv --store @features --date 2025-01-01")
+    run("merge --table @bars --history @archive.parquet --landing @landing")
+    inputs = "--history @features/matrix/as_of=2025-01-01 --bars @bars --universe @universe.csv"
+    assert run(f"extend-matrix --table @extended {inputs}", "extended") == 401 - 21
+
+
 def test_from_bars_to_predictions(run):
     bars = "--bars @archive.parquet --size 30"
     assert run(f"frames {bars} --align causal --output @frames", "frames") == 800

@@ -7,7 +7,9 @@ import pytest
 
 from barloom.schemas import BAR_COLUMNS, BARS, KEYS, METRICS
 from barloom.session import scratch_folder, small_frame
+from barloom.sources import tables
 from barloom.sources.bars import adopt, read_bars, read_source
+from barloom.sources.files import Location
 from barloom.sources.tables import KeyedTable, Table
 from tests.markets import bar, day, stamp, write_rows
 
@@ -62,6 +64,32 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert volumes(table.read()) == [("A", 1), ("B", 2)]
 
 
+def test_rows_without_a_receipt_do_not_count(spark, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    table = Table(spark, tmp_path).create(METRICS)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "write_record", stop)
+        table.append_once(metrics(spark, A=1.0), "batch")
+    assert table.read().isEmpty()
+    table.append_once(metrics(spark, A=1.0), "batch")
+    assert volumes(table.read()) == [("A", 1)]
+
+
+def test_a_load_that_was_overtaken_is_not_stored(spark, tmp_path, monkeypatch):
+    def write_while_another_job_appends(*arguments, **options):
+        monkeypatch.undo()
+        Table(spark, tmp_path).append(metrics(spark, B=2.0))
+        return tables.write_parquet(*arguments, **options)
+
+    table = Table(spark, tmp_path).create(METRICS)
+    monkeypatch.setattr(tables, "write_parquet", write_while_another_job_appends)
+    with pytest.raises(RuntimeError, match="another job"):
+        table.append(metrics(spark, A=1.0))
+    assert volumes(table.read()) == [("B", 2)]
+
+
 def test_upserts_deletions_and_compaction(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, KEYS).replace(metrics(spark, A=1.0, B=1.0, C=1.0, D=1.0))
     table.upsert(metrics(spark, A=2.0, E=2.0))
