@@ -1,6 +1,6 @@
 """Feature blocks, and the wide matrix that merges them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -89,18 +89,16 @@ DERIVED_COLUMNS = [*FEATURE_COLUMNS, *TARGETS.columns]
 LOOK_BACK = 25
 LOOK_AHEAD = 5
 
-# The exponential averages are present wherever the close is, so only the other indicators decide
-# whether a block keeps a bar.
-_EXPONENTIAL_COLUMNS = list(ind.macd(History()))
 _WINDOWED = [each for block in BLOCKS.values() for each in block.indicators if each is not ind.macd]
 
+# These are present wherever the rest of their block is, so they never decide whether it keeps a bar.
+_IMPLIED = {*ind.macd(History()), "sma_5", "ret_std_5d", "ret_1d_rank_21d"}
+
 
 def _with_verdicts(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Add, under each feature block's name, whether that block keeps the bar."""
     verdicts = {
-        block.name: all_present(
-            name for name in [*inputs, *block.columns] if name not in _EXPONENTIAL_COLUMNS
-        )
+        block.name: all_present(name for name in [*inputs, *block.columns] if name not in _IMPLIED)
         for block in FEATURE_BLOCKS
     }
     return rows.selectExpr("*", *aliased(verdicts))
@@ -126,29 +124,51 @@ def feature_matrix(bars: DataFrame) -> DataFrame:
     return _assemble(rows, bars.columns)
 
 
-def _needed_for_new_bars(history: History) -> Formulas:
-    first_new = history.overall(f"min(if(is_new, {history.bar_number()}, NULL))")
-    is_early = f"{history.bar_number()} <= {first_new} - {LOOK_AHEAD + LOOK_BACK}"
-    # A filled value may come from any distance, so the tail starts at the bar that supplies it.
-    sources = [
-        history.overall(f"max(if({is_early} AND {test}, date, NULL))")
-        for test in ("true", "close IS NOT NULL", "volume IS NOT NULL")
-    ]
-    return {
-        "_is_needed": f"coalesce(date >= least({', '.join(sources)}), {first_new} IS NOT NULL)",
-        "_is_changed": f"{history.bar_number()} >= {first_new} - {LOOK_AHEAD}",
-    }
+def _matrix_tails(bars: DataFrame, first_bar: Callable[[History], str]) -> DataFrame:
+    """Each ticker's matrix rows from the bar number ``first_bar`` on; none where that is NULL.
+
+    Only the exponential averages run over whole histories. The rolling windows, which cost the
+    most, run over just the bars that those rows can reach.
+    """
+
+    def reach(history: History) -> Formulas:
+        first = first_bar(history)
+        is_early = f"{history.bar_number()} <= {first} - {LOOK_BACK}"
+        # A filled value may come from any distance, so the tail starts at the bar that supplies it.
+        starts = ", ".join(
+            history.overall(f"max(if({is_early} AND {supplied} IS NOT NULL, date, NULL))")
+            for supplied in ("date", "close", "volume")
+        )
+        return {
+            "_is_reached": f"coalesce(date >= least({starts}), {first} IS NOT NULL)",
+            "_is_wanted": f"{history.bar_number()} >= {first}",
+        }
+
+    tails = add_indicators(bars, ind.macd, reach).where("_is_reached")
+    return _assemble(add_indicators(tails, *_WINDOWED).where("_is_wanted"), bars.columns)
 
 
 def changed_matrix_rows(bars: DataFrame) -> DataFrame:
     """The matrix rows that new bars add, and the older rows whose targets they complete.
 
-    ``bars`` holds whole histories whose newest bars are flagged ``is_new``. Only the exponential
-    averages run over all of a history; the rolling windows run over the tail that they can reach.
+    ``bars`` holds whole histories whose newest bars are flagged ``is_new``.
     """
-    tails = add_indicators(bars, ind.macd, _needed_for_new_bars).where("_is_needed")
-    changed = _assemble(add_indicators(tails, *_WINDOWED).where("_is_changed"), bars.columns)
-    return changed.selectExpr("* EXCEPT (is_new)", "is_new")
+
+    def first_changed(history: History) -> str:
+        return history.overall(f"min(if(is_new, {history.bar_number()} - {LOOK_AHEAD}, NULL))")
+
+    return _matrix_tails(bars, first_changed).selectExpr("* EXCEPT (is_new)", "is_new")
+
+
+def newest_matrix_rows(bars: DataFrame) -> DataFrame:
+    """Each ticker's newest matrix row, without building its older ones."""
+
+    def last_kept(history: History) -> str:
+        formulas = [formula for each in PRICE_ACTION.indicators for formula in each(history).values()]
+        is_kept = " AND ".join([all_present(bars.columns), *(f"({formula}) IS NOT NULL" for formula in formulas)])
+        return history.overall(f"max(if({is_kept}, {history.bar_number()}, NULL))")
+
+    return _matrix_tails(bars, last_kept)
 
 
 def drop_shadowed(left: DataFrame, right: DataFrame) -> DataFrame:

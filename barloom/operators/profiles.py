@@ -11,7 +11,7 @@ from barloom.functions.text import literal
 from barloom.operators import indicators as ind
 from barloom.operators.blocks import DERIVED_COLUMNS, FEATURE_COLUMNS
 from barloom.operators.history import add_indicators
-from barloom.operators.panel import keep_greatest, newest_date, require_keys
+from barloom.operators.panel import distinct_tickers, keep_greatest, newest_date, require_keys
 from barloom.operators.ranking import with_group_middle
 from barloom.operators.screen import MIN_VOLUME, is_liquid
 from barloom.schemas import KEYS
@@ -31,24 +31,19 @@ def missing_targets(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("count(*) AS row_count", f"{MISSING_TARGETS} AS rows_without_target")
 
 
-def freshness_check(first_block: DataFrame, matrix: DataFrame) -> DataFrame:
-    """One row that tells whether merging and restricting the blocks lost the newest date."""
-    before = first_block.selectExpr("count(*) AS rows_before", "max(date) AS newest_before")
-    after = matrix.selectExpr(
-        "count(*) AS rows_after",
-        "count(DISTINCT ticker) AS tickers_after",
-        "max(date) AS newest_after",
-        f"{MISSING_TARGETS} AS rows_without_target",
-    )
-    halves = before.unionByName(after, allowMissingColumns=True)
-    return halves.agg(*named(**{name: f"max({name})" for name in halves.columns})).selectExpr(
-        "rows_before",
-        "rows_after",
-        "tickers_after",
-        "newest_before",
-        "newest_after",
-        "newest_before IS DISTINCT FROM newest_after AS newest_date_lost",
-        "rows_without_target",
+def freshness_check(matrix: DataFrame, universe: DataFrame) -> DataFrame:
+    """One row that compares a matrix before and after it is restricted to a universe."""
+    tickers = matrix.groupBy("ticker").agg(*named(bars="count(*)", newest="max(date)", missing=MISSING_TARGETS))
+    members = distinct_tickers(universe).selectExpr("ticker", "true AS is_member")
+    after = "FILTER (WHERE is_member)"
+    return tickers.join(members, "ticker", "left").selectExpr(
+        "coalesce(sum(bars), 0) AS rows_before",
+        f"coalesce(sum(bars) {after}, 0) AS rows_after",
+        f"count(*) {after} AS tickers_after",
+        "max(newest) AS newest_before",
+        f"max(newest) {after} AS newest_after",
+        f"max(newest) IS DISTINCT FROM max(newest) {after} AS newest_date_lost",
+        f"coalesce(sum(missing) {after}, 0) AS rows_without_target",
     )
 
 

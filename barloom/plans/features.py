@@ -87,7 +87,7 @@ def yearlong_rolling_statistics(spark: SparkSession, folder: str) -> DataFrame:
 def matrix_freshness_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the matrix still holds the newest date, and how many of its rows lack targets."""
     market = Market(spark, folder)
-    return profiles.freshness_check(blocks.PRICE_ACTION(market.bars()), market.matrix())
+    return profiles.freshness_check(blocks.feature_matrix(market.bars()), market.table("watchlist"))
 
 
 def newest_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +117,7 @@ def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each watched ticker's newest feature vector, for live scoring, and how stale it is."""
-    return profiles.latest_feature_rows(Market(spark, folder).matrix())
+    return profiles.latest_feature_rows(blocks.newest_matrix_rows(Market(spark, folder).watched_bars()))
 
 
 def mean_reversion_outcomes(spark: SparkSession, folder: str) -> DataFrame:

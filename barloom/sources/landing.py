@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, StructType
 
 from barloom.functions.dates import DAILY_CSV, DAILY_PARQUET, DailyName
 from barloom.functions.text import is_one_of, literal
@@ -86,11 +86,14 @@ class DropFolder:
         scans = (self.spark.read.schema(schema).parquet(*group) for schema, group in alike.items())
         return with_file_date(stack(conform(self._with_name(rows), BARS) for rows in scans), self.naming)
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The bars of properly named files as they land, however old a file's timestamp is."""
-        reader = self.spark.readStream.schema(BARS).options(**_stream_options(files_per_batch))
+    def stream(self, files_per_batch: int | None = None, stored_as: StructType | str = BARS) -> DataFrame:
+        """The bars of properly named files as they land, however old a file's timestamp is.
+
+        ``stored_as`` declares the files' own types, if they differ from those of a bar.
+        """
+        reader = self.spark.readStream.schema(stored_as).options(**_stream_options(files_per_batch))
         rows = reader.parquet(f"{self.path}/{self.naming.of('????-??-??')}")
-        return dated_rows(self._with_name(rows), self.naming)
+        return dated_rows(conform(self._with_name(rows), BARS), self.naming)
 
     def _with_name(self, rows: DataFrame) -> DataFrame:
         last_named = literal(f"/({self.naming.pattern})(?:/[^/]*)?$")

@@ -4,6 +4,7 @@ import shutil
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -140,3 +141,22 @@ def test_the_mark_of_the_first_start_lets_late_files_in(spark, tmp_path):
         drops = DropFolder(spark, tmp_path / "landing").stream()
         append_daily_files(drops, table, Progress(spark, tmp_path / "progress"))
     assert sorted(table.read().collect()) == [bar("A", number) for number in (2, 3, 5)]
+
+
+def test_files_written_by_pandas_stream_with_their_own_schema(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    path = str(tmp_path / "landing" / file_name(0))
+    pd.DataFrame([bar("A", 0)], columns=BAR_COLUMNS).astype({"date": "datetime64[ns]"}).to_parquet(path)
+    drops = DropFolder(spark, tmp_path / "landing").stream(stored_as=spark.read.parquet(path).schema)
+    table = Table(spark, tmp_path / "table")
+    append_daily_files(drops, table, Progress(spark, tmp_path / "progress"))
+    assert table.read().collect() == [bar("A", 0)]
+
+
+def test_streams_start_on_an_empty_landing_folder(spark, market, tmp_path):
+    (tmp_path / "landing").mkdir()
+    drops, history = DropFolder(spark, tmp_path / "landing").stream(), market.table("daily_bars")
+    macd = continue_history(signals.Macd(), drops, history, tmp_path / "macd", Progress(spark, tmp_path / "one"))
+    latest = aggregates.keep_latest_bars(drops, tmp_path / "latest", Progress(spark, tmp_path / "two"))
+    assert macd.read().select("macd_hist").isEmpty()
+    assert latest.read().select("deliveries").isEmpty()
