@@ -153,8 +153,7 @@ def replay_merges(table: Table, drops: Drops, listing: DataFrame) -> DataFrame:
     new_rows = delivered.join(marks, "file_name").where("mark IS NULL OR date > mark").drop("mark")
     taken = [name for name, _, _, status in decisions if status == "merged"]
     load = append_dated(table, distinct_per_file(new_rows), first_mark, taken)["load"]
-    stored = table.read_loads(ORIGIN, LOAD).where(f"load = '{load}'")
-    counts = stored.groupBy("file_name").agg(*named(appended_rows="count(*)"))
+    counts = table.read_load(load, ORIGIN).groupBy("file_name").agg(*named(appended_rows="count(*)"))
     return runs.join(counts, "file_name", "left").fillna({"appended_rows": 0})
 
 

@@ -71,7 +71,7 @@ def run_screen(
     if not re.fullmatch(r"[^\W_][\w-]*", bucket):
         raise ValueError(f"a bucket is named with letters, digits, '-' and '_', got {bucket!r}")
     universe = publish_universe(bars, master, metrics, f"{output}/{bucket}/universe", as_of, screen)
-    history = universe_bars(bars, read_universe(bars.sparkSession, universe.path), screen.start)
+    history = universe_bars(bars, read_universe(bars.sparkSession, universe.path), universe.passed, screen.start)
     extract = write_snapshot(sort_panel(history), f"{output}/{bucket}/bars", as_of)
     log.info("wrote %d bars to %s", extract.row_count, extract.path)
     return universe, extract

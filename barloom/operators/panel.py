@@ -93,6 +93,17 @@ def restrict_to_universe(rows: DataFrame, universe: DataFrame) -> DataFrame:
     return rows.join(universe.select("ticker"), "ticker", "left_semi")
 
 
+def salted_semi_join(rows: DataFrame, wanted: DataFrame, salts: int = 16) -> DataFrame:
+    """The rows that match a row of ``wanted`` in all of its columns, where one key may be very common.
+
+    Each key is spread over ``salts`` tasks, which adaptive execution splits further if need be. A row's
+    salt comes from its date and input partition, so a retried task draws the same one.
+    """
+    spread = rows.selectExpr("*", f"pmod(hash(date) div {salts} + spark_partition_id(), {salts}) AS _salt")
+    copies = wanted.selectExpr("*", f"explode(sequence(0L, {salts - 1})) AS _salt")
+    return spread.join(copies, copies.columns, "left_semi").selectExpr(*map(quoted, rows.columns))
+
+
 def min_rows(bars: DataFrame, count: int = TRADING_YEAR) -> DataFrame:
     """The bars of tickers that have at least ``count`` of them."""
     counted = bars.selectExpr("*", f"{windows.overall('count(*)')} AS _bars")
@@ -116,7 +127,7 @@ def latest_dates(rows: DataFrame) -> DataFrame:
 
 def latest_per_ticker(rows: DataFrame) -> DataFrame:
     """All rows on their ticker's own greatest date, however old it is."""
-    return rows.join(latest_dates(rows), KEYS, "left_semi")
+    return salted_semi_join(rows, latest_dates(rows))
 
 
 def newest_date(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.functions.columns import named
 from barloom.session import checkpointed
@@ -47,10 +48,11 @@ def with_group_middle(rows: DataFrame, groups: Sequence[str], order: Sequence[st
     """Add ``is_middle``, true for the one or two middle rows of each group in ``order``.
 
     The mean of a value over those rows is its exact median. Unlike Spark's ``median``, this never
-    holds a group's values in one task. Group columns must not be NULL.
+    holds a group's values in one task. It is meant for a bounded number of large groups, such as
+    years, since one row per group is broadcast. Group columns must not be NULL.
     """
     ranked = rank_rows(rows, [*groups, *order]).rows
     bounds = ranked.groupBy(*groups).agg(*named(_ends="min(position) + max(position)"))
-    return ranked.join(bounds, list(groups)).selectExpr(
+    return ranked.join(F.broadcast(bounds), list(groups)).selectExpr(
         *rows.columns, "abs(2 * position - _ends) <= 1 AS is_middle"
     )

@@ -8,16 +8,28 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.functions import windows
 from barloom.functions.columns import first_that_applies, named
 from barloom.functions.dates import as_date, date_literal, days_of_month, is_weekday
 from barloom.functions.numeric import finite, number
-from barloom.operators.panel import HISTORY_START, by_month, distinct_tickers, require_keys, restrict_to_universe, since
+from barloom.operators.panel import (
+    HISTORY_START,
+    by_month,
+    distinct_tickers,
+    require_keys,
+    restrict_to_universe,
+    salted_semi_join,
+    since,
+)
 from barloom.schemas import TRADING_YEAR
 
 MIN_VOLUME = 1_000_000
 
+# This many tickers make a hash table of some tens of megabytes.
+MAX_BROADCAST_TICKERS = 1_000_000
+
 IS_COMMON_STOCK = "contains(lower(category), 'common stock')"
 # The ways in which the security master says "not delisted"; saying nothing counts too.
 IS_LISTED = "coalesce(lower(isdelisted), 'false') IN ('false', '0', 'n', 'no')"
@@ -134,10 +146,15 @@ def screen_universe(
 
 
 def universe_bars(
-    bars: DataFrame, universe: DataFrame, start: str | dt.date = HISTORY_START
+    bars: DataFrame, universe: DataFrame, ticker_count: int, start: str | dt.date = HISTORY_START
 ) -> DataFrame:
-    """Every stored row of the universe's tickers from ``start`` on."""
-    return restrict_to_universe(since(bars, start), universe)
+    """Every stored row, from ``start`` on, of a universe with ``ticker_count`` tickers.
+
+    All versions stay, so one ticker may hold much of the table and must not go to one task.
+    """
+    if ticker_count <= MAX_BROADCAST_TICKERS:
+        return restrict_to_universe(since(bars, start), F.broadcast(universe))
+    return salted_semi_join(since(bars, start), universe.select("ticker"))
 
 
 def screen_decisions(

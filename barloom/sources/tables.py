@@ -95,6 +95,10 @@ class Table:
             return self.read_loads(*extra, LOAD).drop("load")
         return read_parquet(self.spark, self.path, schema_of(self.schema, *extra)).where(is_one_of("load", loads))
 
+    def read_load(self, load: str, *extra: StructType) -> DataFrame:
+        """The rows of one stored load."""
+        return read_parquet(self.spark, f"{self.path}/load={load}", schema_of(self.schema, *extra))
+
     def read_history(self, *extra: StructType) -> DataFrame:
         """The rows that the table started with; ``extra`` columns are NULL."""
         if self._described["history"] is None:

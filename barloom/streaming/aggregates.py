@@ -7,13 +7,14 @@ the RocksDB state store when keys are many. Each batch is pre-aggregated before
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.functions.columns import named
 from barloom.operators.drops import past_mark
 from barloom.operators.panel import high_water_mark, require_keys
 from barloom.operators.screen import MIN_VOLUME, flag_candidates, latest_volumes
 from barloom.schemas import BAR_VALUES, KEYS
-from barloom.sources.tables import KeyedTable
+from barloom.sources.tables import KeyedTable, Table
 from barloom.streaming.progress import Progress
 
 
@@ -40,19 +41,34 @@ def keep_latest_bars(drops: DataFrame, path: str, progress: Progress) -> KeyedTa
 def count_daily_loads(drops: DataFrame, path: str, progress: Progress) -> KeyedTable:
     """Keep, per bar date, the rows and exact distinct tickers delivered, and how late they came.
 
-    A ticker counts when its first row of that date passes a deduplication, so no state row holds
-    a date's whole set of tickers.
+    A stream cannot count distinct values, and its deduplication sends every copy of a key to one task.
+    Each batch is therefore reduced to one logged row per date and ticker, and its dates are recounted.
     """
-    rows = drops.where("date IS NOT NULL").selectExpr("date", "datediff(file_date, date) AS delay")
-    first_sights = require_keys(drops).select(*KEYS).dropDuplicates()
-    summary = named(
-        row_count="count(delay)",
-        ticker_count="count(ticker)",
-        late_rows="count_if(delay > 0)",
-        max_delay_days="max(delay)",
-    )
-    days = rows.unionByName(first_sights, allowMissingColumns=True).groupBy("date").agg(*summary)
-    return _keep_current(days, KeyedTable(progress.spark, path, ["date"]), progress)
+    deliveries = drops.where("date IS NOT NULL").selectExpr(*KEYS, "datediff(file_date, date) AS delay")
+
+    def per_ticker(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*KEYS).agg(*named(total="count(*)", late="count_if(delay > 0)", delay="max(delay)"))
+
+    def per_date(rows: DataFrame) -> DataFrame:
+        summary = named(
+            row_count="sum(total)",
+            ticker_count="count(DISTINCT ticker)",
+            late_rows="sum(late)",
+            max_delay_days="max(delay)",
+        )
+        return rows.groupBy("date").agg(*summary)
+
+    logged = Table(progress.spark, f"{progress.folder.path}/deliveries").create(per_ticker(deliveries).schema)
+    table = KeyedTable(progress.spark, path, ["date"]).create(per_date(logged.read()).schema)
+
+    def store(batch: DataFrame, tag: str) -> None:
+        load = logged.append_once(per_ticker(batch), tag)
+        touched = logged.read_load(load).select("date").distinct()
+        # One short row per calendar day.
+        table.upsert(per_date(logged.read().join(F.broadcast(touched), "date", "left_semi")), tag)
+
+    progress.drain(deliveries, store)
+    return table
 
 
 def keep_candidates(

@@ -21,7 +21,7 @@ from barloom.operators.panel import (
     restrict_to_universe,
 )
 from barloom.schemas import KEYS
-from barloom.sources.tables import LOAD, KeyedTable, Table
+from barloom.sources.tables import KeyedTable, Table
 from barloom.streaming.progress import Progress
 
 
@@ -72,7 +72,7 @@ def continue_history(
 
     def store(batch: DataFrame, tag: str) -> None:
         load = arrivals.append_once(watched(latest_versions(batch)), tag)
-        touched = distinct_tickers(arrivals.read_loads(LOAD).where(f"load = '{load}'"))
+        touched = distinct_tickers(arrivals.read_load(load))
         old, new = (restrict_to_universe(each.read_loads(), touched) for each in (carried, arrivals))
         wanted = resume_with(computation, old, new)
         result.create(wanted.schema).reconcile(restrict_to_universe(result.read(), touched), wanted, tag)

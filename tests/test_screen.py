@@ -9,6 +9,7 @@ from barloom.schemas import BARS, MASTER, METRICS, UNIVERSE
 from barloom.session import small_frame
 from barloom.sources.market import Market
 from barloom.sources.universe import read_universe, write_universe
+from tests.compare import assert_same_rows
 from tests.markets import AWKWARD_TICKERS, bar, day
 
 
@@ -54,6 +55,16 @@ def test_the_job_reports_and_writes_an_ordered_extract(spark, odd_market, tmp_pa
     assert (len(keys), keys[0]) == (extract.row_count, ("DAILY", day(100)))
 
 
+def test_a_universe_too_large_to_broadcast_gives_the_same_bars(spark, odd_market, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    market = Market(spark, odd_market)
+    bars, universe = market.table("daily_bars"), market.table("ticker_master")
+    salted = screen.universe_bars(bars, universe, screen.MAX_BROADCAST_TICKERS + 1)
+    assert_same_rows(salted, screen.universe_bars(bars, universe, 1))
+    placed = salted.selectExpr("ticker", "spark_partition_id() AS task").distinct().collect()
+    assert sum(row.ticker == "WEEKDAY" for row in placed) >= 4
+
+
 def test_bad_settings_are_refused(spark, odd_market, tmp_path):
     with pytest.raises(ValueError):
         screen.Screen(start="1998-13-01")
