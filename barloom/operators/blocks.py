@@ -96,9 +96,9 @@ _IMPLIED = {*ind.macd(History()), "sma_5", "ret_std_5d", "ret_1d_rank_21d"}
 
 
 def _with_verdicts(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Add, under each feature block's name, whether that block keeps the bar."""
+    """Add ``_keeps_<block>``: whether a feature block's columns and the ``inputs`` are all present."""
     verdicts = {
-        block.name: all_present(name for name in [*inputs, *block.columns] if name not in _IMPLIED)
+        f"_keeps_{block.name}": all_present(name for name in [*inputs, *block.columns] if name not in _IMPLIED)
         for block in FEATURE_BLOCKS
     }
     return rows.selectExpr("*", *aliased(verdicts))
@@ -110,7 +110,8 @@ def _assemble(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     kept = rows.where(all_present(columns))
     for block in FEATURE_BLOCKS:
         for name in block.columns:
-            columns.setdefault(name, f"if({block.name}, {name}, NULL)")
+            columns.setdefault(name, f"if(_keeps_{block.name}, {name}, NULL)")
+    # The kept rows have all their inputs, so only each block's own columns are left to test.
     return _with_verdicts(kept, []).selectExpr(*aliased(columns), *TARGETS.columns)
 
 
@@ -186,12 +187,10 @@ def block_row_loss(bars: DataFrame) -> DataFrame:
     """Per ticker and feature block: the bars kept and dropped, and whether the newest is kept."""
     verdicts = _with_verdicts(add_indicators(bars, *_WINDOWED), bars.columns)
     outcomes = ", ".join(
-        f"struct('{name}' AS block, count_if({name}) AS kept, max_by({name}, date) AS newest)"
+        f"struct('{name}' AS block, count_if(_keeps_{name}) AS kept, max_by(_keeps_{name}, date) AS newest)"
         for name in (block.name for block in FEATURE_BLOCKS)
     )
-    per_ticker = verdicts.groupBy("ticker").agg(
-        *named(bar_count="count(*)", outcomes=f"array({outcomes})")
-    )
+    per_ticker = verdicts.groupBy("ticker").agg(*named(bar_count="count(*)", outcomes=f"array({outcomes})"))
     return per_ticker.selectExpr("ticker", "bar_count", "inline(outcomes)").selectExpr(
         "ticker",
         "block",

@@ -1,7 +1,7 @@
 """Streaming aggregations whose changed rows are upserted into a keyed table.
 
-No row is too late for these, so they have no watermark, and their state holds one row per key. Use
-the RocksDB state store when keys are many. Each batch is pre-aggregated before its shuffle.
+No row is too late for these, so they have no watermark, and their state holds one row per key.
+Each batch is pre-aggregated before its shuffle.
 """
 
 from collections.abc import Callable

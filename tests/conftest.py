@@ -6,6 +6,7 @@ import pytest
 
 from barloom.session import build_session
 from tests import markets
+from tests.rough_market import rough_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +49,11 @@ def odd_market(tmp_path_factory):
     return markets.write(tmp_path_factory.mktemp("odd"), markets.odd_tables())
 
 
+@pytest.fixture(scope="session")
+def rough_market(tmp_path_factory):
+    return markets.write(tmp_path_factory.mktemp("rough"), rough_tables(seed=0))
+
+
 @pytest.fixture(scope="session")
 def market_without_history(tmp_path_factory):
     tables = markets.odd_tables() | {"daily_bars": [], "training_samples": []}

@@ -21,6 +21,7 @@ STATEMENTS = {
 MARKETS = {
     "small_market": list(STATEMENTS),
     "odd_market": list(STATEMENTS),
+    "rough_market": [name for name, sql in STATEMENTS.items() if "daily_bars" in sql or "bar_drops" in sql],
     "empty_market": list(STATEMENTS),
     "market_without_history": [
         "replay_daily_merges",
