@@ -73,3 +73,7 @@ class Location:
             raise FileExistsError(target.path)
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
+
+    def remove(self) -> None:
+        """Delete this file or folder. It is only for scratch paths that the caller itself has just made."""
+        self._system.delete(self._path, True)
