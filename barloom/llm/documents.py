@@ -53,28 +53,27 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return unnest(left.join(right, key, "left").drop(*key), found)
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``KEY`` is not in ``unwanted``."""
+def without(docs: DataFrame, unwanted: DataFrame, once: bool = False) -> DataFrame:
+    """The rows of ``docs`` whose ``KEY`` is not in ``unwanted``; with ``once``, just one row per key."""
     key = [unused_name(docs, name) for name in KEY]
     keyed = docs.withColumns(dict(zip(key, key_columns(), strict=True)))
-    return keyed.join(unwanted.select(*KEY).toDF(*key), key, "left_anti").drop(*key)
+    kept = keyed.join(unwanted.select(*KEY).toDF(*key), key, "left_anti")
+    return (kept.dropDuplicates(key) if once else kept).drop(*key)
 
 
-def sample_per_label(docs: DataFrame, label: str, limit: int) -> tuple[DataFrame, dict]:
-    """Up to ``limit`` rows of ``label`` and whole ``text`` per non-NULL label, and each label's full count.
+def sample_per_label(rows: DataFrame, limit: int) -> tuple[DataFrame, dict]:
+    """Up to ``limit`` rows for each non-NULL value of ``label``, and each label's full count.
 
     The rows with the smallest hashes are taken, so the sample does not depend on partitioning. A
     filter first thins each label to about twice the limit, so no task sees all rows of a label.
     """
-    draw = F.pmod(F.xxhash64(*key_columns()), F.lit(_DRAWS)) / _DRAWS
-    rows = docs.select(F.col(label).alias("label"), whole_text().alias("text"), draw.alias("draw"))
-    rows = rows.where("label IS NOT NULL")
-    counts = dict(rows.groupBy("label").count().take(_MOST_LABELS + 1))
+    drawn = rows.where("label IS NOT NULL").withColumn("draw", F.pmod(F.xxhash64(*rows.columns), _DRAWS) / _DRAWS)
+    counts = dict(drawn.groupBy("label").count().take(_MOST_LABELS + 1))
     if len(counts) > _MOST_LABELS:
-        raise ValueError(f"{label} has over {_MOST_LABELS} values, which is too many for a label")
+        raise ValueError(f"there are over {_MOST_LABELS} different labels")
     if not counts:
-        return rows.drop("draw"), counts
-    rates = F.create_map(*(F.lit(x) for value, count in counts.items() for x in (value, 2 * limit / count)))
+        return rows.limit(0), counts
+    rates = F.create_map(*(F.lit(x) for label, count in counts.items() for x in (label, 2 * limit / count)))
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    thinned = rows.where(F.col("draw") < rates[F.col("label")]).withColumn("place", place)
-    return thinned.where(F.col("place") <= limit).select("label", "text"), counts
+    thinned = drawn.where(F.col("draw") < rates[F.col("label")]).withColumn("place", place)
+    return thinned.where(F.col("place") <= limit).select(*rows.columns), counts

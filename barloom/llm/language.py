@@ -163,8 +163,8 @@ def fit_language_model(
 
     Rows without a language or a letter teach nothing. Each machine is fitted in a task of its own.
     """
-    lettered = labelled.where(whole_text().rlike(r"\p{L}")).withColumn("lang", F.col("lang").cast("string"))
-    sample, counts = sample_per_label(lettered, "lang", docs_per_language)
+    rows = labelled.select("doc_id", "text", F.col("lang").cast("string").alias("label"))
+    sample, counts = sample_per_label(rows.where(whole_text().rlike(r"\p{L}")), docs_per_language)
     entrants = _entrants(list(counts), families)
     sides = [
         (language, contest, *pair, sign)

@@ -7,8 +7,20 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.llm import chat, decontamination, language, mixing, quality, token_counts
+from barloom.llm import (
+    chat,
+    decontamination,
+    jaccard,
+    katz,
+    language,
+    mixing,
+    passages,
+    quality,
+    token_counts,
+    toxicity,
+)
 from barloom.llm.documents import in_fold
+from barloom.llm.workspace import Workspace
 
 RECIPE = mixing.Recipe(weights=(5, 2, 1), scale=1.0, max_epochs=3)
 
@@ -18,6 +30,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses to 100-byte strings that also start earlier, and a digest of the rest."""
+    marked = passages.mark_repeats(read_table(spark, folder, "documents"), passages.Search(window_bytes=100))
+    return marked.selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "aggregate(spans, 0L, (total, span) -> total + span.stop - span.start) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's predicted language, by a model that never saw the held-out fifth."""
     docs = read_table(spark, folder, "documents").withColumn("held_out", in_fold(0, 5))
@@ -25,6 +49,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return model.predict(docs).select("doc_id", "held_out", "lang_pred", "score", "family")
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group, where documents link if their three-word shingles are 90% alike."""
+    similarity = jaccard.Similarity(ngram_words=3, threshold=0.9)
+    groups = jaccard.similarity_groups(read_table(spark, folder, "documents"), similarity)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many of every document's words lie in ten-word windows of the benchmark, and of which items."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
@@ -79,3 +110,39 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         quality.passes(quality.CURRENT_POLICY).alias("kept"),
         "failures",
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a Katz trigram model that never saw the held-out seventh."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(2, 7)
+    with Workspace(spark, "katz-model") as work:
+        model = katz.fit_katz_model(docs.where(~held_out), work.new_path(), order=3)
+        scores = model.score(docs)
+    return scores.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.summary.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.expr("pow(10, -score / n_tokens)").alias("perplexity"),
+    )
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The toxicity model of the folder's labels, less those of the held-out fifth."""
+    labels = read_table(spark, folder, "labels").where(~in_fold(0, 5))
+    return toxicity.fit_toxicity_model(read_table(spark, folder, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being toxic, and how many of its sentences are to blame."""
+    return toxicity_model(spark, folder).score(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        in_fold(0, 5).alias("held_out"),
+        "score",
+        "predicted",
+        "n_sentences",
+        F.size("toxic_sentences").cast("long").alias("n_toxic_sentences"),
+    )

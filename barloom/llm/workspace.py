@@ -53,9 +53,13 @@ class Workspace:
     def __exit__(self, *error: object) -> None:
         self._folder.remove()
 
+    def new_path(self) -> str:
+        """A path in this workspace that nothing uses yet."""
+        return f"{self._folder.path}/{next(self._numbers)}"
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now, as a table of this workspace."""
-        place = self._folder / str(next(self._numbers))
+        place = Location(rows.sparkSession, self.new_path())
         table = store(rows, place.path)
         self._tables.append((table, place))
         return table
