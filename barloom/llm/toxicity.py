@@ -1,9 +1,9 @@
 """Toxicity by multiple-instance learning: labels are on documents, and the model scores sentences.
 
-A sentence offends with a probability that is logistic in the words and word stems it holds. A document
-is toxic unless every sentence is harmless, which is a noisy-or. A small leak stands for the labels that
-no sentence explains, so that they are not blamed on sheer length. Fitting that to document labels
-teaches the sentence model, which can then point at the offending sentences.
+A sentence offends with a probability that is logistic in the telling words and word stems it holds, and
+0 without any. A document is toxic unless every sentence is harmless, which is a noisy-or. A small leak
+stands for the labels that no sentence explains, so sheer length condemns nothing. Fitting that to document
+labels teaches the sentence model, which can then point at the offending sentences.
 """
 
 from collections.abc import Iterator
@@ -33,6 +33,9 @@ _STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 _LEAST_SUPPORT = 2
 _LEAST_LIFT = 3
 
+# The logit that a sentence's cues must outweigh. As weights are penalised, it is also the price of a cue.
+_BIAS = -7.0
+
 _STEPS = 400
 _STEP_SIZE = 0.3
 
@@ -99,21 +102,20 @@ def _chance(hazards: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``weights`` of the ``cues``, the logit of a sentence without any, and the logit of the leak."""
+    """The ``weights`` of the ``cues``, and the logit of the leak."""
 
     cues: pa.Array
     weights: np.ndarray
-    bias: float
     leak: float
 
     def _score_texts(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
         sentences = split_sentences(texts)
         where, cues = _find_cues(sentences, self.cues)
-        hazards = _hazard(self.bias + np.bincount(where, self.weights[cues], len(sentences.owners)))
+        hazards = _hazard(_BIAS + np.bincount(where, self.weights[cues], len(sentences.owners))) - _hazard(_BIAS)
         scores = _chance(_hazard(self.leak) + np.bincount(sentences.owners, hazards, len(texts)))
         worst = np.zeros(len(texts))
         np.maximum.at(worst, sentences.owners, hazards)
-        is_blamed = (scores >= THRESHOLD)[sentences.owners] & (hazards == worst[sentences.owners])
+        is_blamed = (scores >= THRESHOLD)[sentences.owners] & (hazards == worst[sentences.owners]) & (hazards > 0)
         offends = is_blamed | (_chance(hazards) >= THRESHOLD)
         spans = [column[offends] for column in (sentences.starts, sentences.stops, _chance(hazards))]
         return {
@@ -167,19 +169,16 @@ def _choose_cues(sample: DataFrame, limit: int) -> pa.Array:
 
 
 def _bags(sample: DataFrame, cues: pa.Array) -> pa.Table:
-    """Per sampled document: its label, its number of sentences and the cues of those that have any."""
+    """Per sampled document: its label, and the cues of each sentence that has any."""
 
-    def bag(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+    def bag(texts: pa.Array) -> dict[str, pa.Array]:
         sentences = split_sentences(texts)
         where, found = _find_cues(sentences, cues)
         marked, sizes = np.unique(where, return_counts=True)
         per_text = offsets_of(np.bincount(sentences.owners[marked], minlength=len(texts)))
-        return {
-            "n_sentences": np.bincount(sentences.owners, minlength=len(texts)),
-            "cues": pa.ListArray.from_arrays(per_text, pa.ListArray.from_arrays(offsets_of(sizes), found)),
-        }
+        return {"cues": pa.ListArray.from_arrays(per_text, pa.ListArray.from_arrays(offsets_of(sizes), found))}
 
-    bags = annotate(sample, bag, "n_sentences long, cues array<array<int>>").withColumn("text", F.xxhash64("text"))
+    bags = annotate(sample, bag, "cues array<array<int>>").withColumn("text", F.xxhash64("text"))
     return bags.toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
 
 
@@ -188,31 +187,27 @@ def _fit_noisy_or(bags: pa.Table, cues: pa.Array, label_counts: dict[int, int],
     labels, marked = bags["label"].to_numpy(), bags["cues"].combine_chunks()
     doc_of, sentence_of = (pc.list_parent_indices(lists).to_numpy() for lists in (marked, marked.flatten()))
     cue_of = marked.flatten().flatten().to_numpy()
-    plain = bags["n_sentences"].to_numpy() - np.bincount(doc_of, minlength=len(labels))
     # Labels were sampled apart, so weigh them back to their true shares.
     shares = np.array([label_counts.get(label, 0) for label in (0, 1)]) / max(1, sum(label_counts.values()))
     importance = len(labels) * shares[labels] / np.bincount(labels, minlength=2)[labels]
 
-    parameters = np.concatenate([np.full(len(cues), 2.0), [-8.0, -4.0]])
-    weights, mean, square = parameters[:-2], 0.0, 0.0
+    parameters = np.append(np.full(len(cues), 0.5), -4.0)
+    weights, mean, square = parameters[:-1], 0.0, 0.0
     for step in range(1, _STEPS + 1):
-        bias, leak = parameters[-2:]
-        hazards = _hazard(bias + np.bincount(sentence_of, weights[cue_of], len(doc_of)))
-        totals = _hazard(leak) + plain * _hazard(bias) + np.bincount(doc_of, hazards, len(labels))
+        leak, hazards = _hazard(parameters[-1]), _hazard(_BIAS + np.bincount(sentence_of, weights[cue_of], len(doc_of)))
+        totals = leak + np.bincount(doc_of, hazards - _hazard(_BIAS), len(labels))
         by_doc = importance * (1 - labels / _chance(totals))
-        by_sentence = by_doc[doc_of] * _chance(hazards)
-        by_bias = by_sentence.sum() + by_doc @ plain * _chance(_hazard(bias))
-        by_weight = np.bincount(cue_of, by_sentence[sentence_of], len(cues)) + penalty
-        gradient = np.concatenate([by_weight, [by_bias, by_doc.sum() * _chance(_hazard(leak))]])
+        by_weight = np.bincount(cue_of, (by_doc[doc_of] * _chance(hazards))[sentence_of], len(cues))
+        gradient = np.append(by_weight + penalty, by_doc.sum() * _chance(leak))
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         parameters -= _STEP_SIZE * (1 - step / _STEPS) * direction
         np.maximum(weights, 0.0, out=weights)
-    return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], *parameters[-2:].tolist())
+    return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], float(parameters[-1]))
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, docs_per_label: int = 10_000, max_cues: int = 5000, penalty: float = 0.1
+    docs: DataFrame, labels: DataFrame, docs_per_label: int = 10_000, max_cues: int = 5000, penalty: float = 0.6
 ) -> ToxicityModel:
     """Learn from the whole texts of a sample of at most ``docs_per_label`` toxic and clean documents each.
 
@@ -224,6 +219,8 @@ def fit_toxicity_model(
     known = known.groupBy("doc_id").agg(*named(label="max(label)")).join(docs.select("doc_id"), "doc_id", "left_semi")
     with Workspace(docs.sparkSession, "toxicity") as work:
         chosen, label_counts = sample_per_label(work.store(known), docs_per_label)
+        if 1 not in label_counts:
+            return ToxicityModel(pa.array([], pa.string()), np.zeros(0), -np.inf)
         texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
         sample = work.store(texts.join(F.broadcast(chosen), "doc_id").select("label", "text").distinct())
         cues = _choose_cues(sample, max_cues)
