@@ -249,7 +249,7 @@ def mark_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """
     marked = attach(docs, find_repeated_spans(docs, search))
     marked = marked.withColumns({"spans": F.coalesce("spans", F.array()), "kept": whole_text().cast("binary")})
-    return marked.withColumn("kept", _outside(F.col("kept"), F.col("spans")))
+    return marked.withColumn("kept", _outside(F.col("kept"), F.col("spans")).cast("binary"))
 
 
 def remove_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
