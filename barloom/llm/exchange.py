@@ -167,7 +167,9 @@ class Exchange:
 
         return self._send(self.blocks.drop("docs"), contents, with_keys)
 
-    def reduce(self, emit: Callable[[Block], Columns], fold: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
+    def reduce(
+        self, emit: Callable[[Block], Columns], fold: Callable[[np.ndarray], pa.Table], schema: str
+    ) -> DataFrame:
         """What ``fold`` makes of each shard's columns. ``emit`` gives sorted keys, which only route them."""
 
         def fold_shard(parcels: pa.Table) -> pa.Table:

@@ -181,8 +181,8 @@ class _Index:
         postings = _with_components(self.postings, components)
         indexed = postings.where("reach >= size").selectExpr("token", "component AS other", "struct(*) AS y")
         cells = indexed.groupBy("token", "other").agg(*named(least_size="min(y.size)", most_reach="max(y.reach)"))
-        probes = postings.selectExpr("token", "struct(*) AS x").join(cells, "token")
-        probes = probes.where("x.component != other AND x.size BETWEEN least_size AND most_reach AND least_size <= x.reach")
+        probes = postings.selectExpr("token", "struct(*) AS x").join(cells, "token").where("x.component != other")
+        probes = probes.where("x.size BETWEEN least_size AND most_reach AND least_size <= x.reach")
         met = probes.join(indexed, ["token", "other"])
         return self._distinct_pairs(met.where(f"(y.size, y.node) < (x.size, x.node) AND {self._compatible()}"))
 
@@ -261,7 +261,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
         for end in "ab":
             ends = index.nodes.selectExpr(f"node AS {end}", f"first_doc.doc_id AS id_{end}", f"n_docs AS docs_{end}")
             links = links.join(ends, end)
-        pairs = links.selectExpr("array_sort(array(id_a, id_b)) AS ids", "similarity")
+        ids = "array_sort(array(id_a, id_b))"
+        pairs = links.selectExpr(f"{ids}[0] AS class_a", f"{ids}[1] AS class_b", "similarity")
         neighbours = links.selectExpr("stack(2, a, docs_b, b, docs_a) AS (node, docs)")
         classes = index.nodes.join(neighbours.groupBy("node").agg(*named(docs="sum(docs)")), "node", "left")
         members = index.per_document(classes.select("digest", "first_doc", "n_docs", "docs")).selectExpr(
@@ -270,7 +271,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
             "coalesce(first_doc.doc_id, doc_id) AS class_id",
             "coalesce(n_docs - 1, 0) + coalesce(docs, 0) AS n_links",
         )
-        return checkpointed(pairs.selectExpr("ids[0] AS class_a", "ids[1] AS class_b", "similarity")), checkpointed(members)
+        return checkpointed(pairs), checkpointed(members)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

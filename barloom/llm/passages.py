@@ -30,6 +30,7 @@ from barloom.session import checkpointed
 
 _CHUNK_WINDOWS = 1 << 15
 _PLACE_MASK = np.uint64((1 << 24) - 1)
+_CONTINUATION_BYTES = b"\x80", b"\xbf"
 
 # A run is ``windows`` consecutive windows of a document, the first at byte ``start``.
 _RUNS = f"{KEY_SCHEMA}, start int, windows int"
@@ -263,8 +264,8 @@ def remove_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
 
     def boundary(offset: Column, direction: int) -> Column:
         nearby = (offset + direction * step for step in range(4))
-        continues = (F.lit(b"\x80"), F.lit(b"\xbf"))
-        return F.coalesce(*(F.when(~F.substring(data, at + 1, F.lit(1)).between(*continues), at) for at in nearby), offset)
+        starts = (F.when(~F.substring(data, at + 1, 1).between(*_CONTINUATION_BYTES), at) for at in nearby)
+        return F.coalesce(*starts, offset)
 
     def whole_characters(span: Column) -> Column:
         start = boundary(span["start"], 1)

@@ -25,8 +25,9 @@ def test_control_strings_in_texts_and_roles_survive_a_round_trip(spark):
 
 
 def test_nulls_ties_and_repeats_have_a_fixed_place(spark):
-    rows = [(None, None, "user", "last"), (None, 1, "user", "b"), *[(None, 1, "assistant", "a")] * 2, (None, 0, None, None)]
-    found = {row.conv_id: row for row in formatted(spark, [*rows, (2, 0, "user", "alone")]).collect()}
+    rows = [(None, None, "user", "last"), (None, 1, "user", "b"), *[(None, 1, "assistant", "a")] * 2]
+    rows += [(None, 0, None, None), (2, 0, "user", "alone")]
+    found = {row.conv_id: row for row in formatted(spark, rows).collect()}
     assert found[None].turns == [("", ""), ("assistant", "a"), ("assistant", "a"), ("user", "b"), ("user", "last")]
     assert (found[None].loss_text, found[2].loss_text) == ("aa", "")
 

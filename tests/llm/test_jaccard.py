@@ -65,7 +65,7 @@ def test_groups_are_those_of_all_links(spark, configure, similarity):
 
 def test_pairs_and_membership_lose_no_link(spark):
     sets, links = all_links(ROWS, Similarity(3, 0.8))
-    classes = {doc_id: smallest(x for x in sets if x == doc_id or sets[x] == own and own) for doc_id, own in sets.items()}
+    classes = {x: smallest(other for other in sets if sets[other] == sets[x]) if sets[x] else x for x in sets}
     degrees = Counter(end for link in links for end in link) + Counter([907])
     pairs, members = similar_pairs(frame(spark, ROWS), Similarity(3, 0.8))
     expected = {tuple(sorted([classes[a], classes[b]])) for a, b in links if classes[a] != classes[b]}

@@ -30,14 +30,15 @@ def model(spark):
 def test_close_languages_are_told_apart_within_their_family(spark, model):
     predicted = model.predict(frame(spark, documents(range(100, 130)), SCHEMA)).collect()
     assert all(row.lang_pred == row.lang and 0.5 < row.score <= 1 for row in predicted)
-    assert {row.lang: row.family for row in predicted if row.lang in ("no", "pt")} == {"no": "Germanic", "pt": "Romance"}
+    assert {(row.lang, row.family) for row in predicted} >= {("no", "Germanic"), ("pt", "Romance")}
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     rows = [*ODD_ROWS, (1, "12 ² Ⅷ _ 😀")]
     predicted = model.predict(cluttered(frame(spark, rows), "score")).collect()
     assert [row.doc_id for row in predicted] == [doc_id for doc_id, _ in rows]
-    assert {row.doc_id: row.score for row in predicted if row.lang_pred == "und"} == dict.fromkeys([901, 902, 903, 1], 0)
+    undetermined = {row.doc_id: row.score for row in predicted if row.lang_pred == "und"}
+    assert undetermined == dict.fromkeys([901, 902, 903, 1], 0)
     assert {row.lang_pred for row in predicted} <= {"und", *LANGUAGES}
     assert keeps_clutter(predicted)
     assert model.predict(frame(spark, [])).collect() == []

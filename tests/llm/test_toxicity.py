@@ -19,7 +19,8 @@ def documents(numbers):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    labels = [*((n, int(n % 4 == 0)) for n in range(400)), (0, 0), (None, 1), (901, 1), (902, 0), (904, None), (5000, 1)]
+    labels = [(number, int(number % 4 == 0)) for number in range(400)]
+    labels += [(0, 0), (None, 1), (901, 1), (902, 0), (904, None), (5000, 1)]
     docs = cluttered(frame(spark, [*documents(range(400)), *ODD_ROWS]), "toxic")
     return fit_toxicity_model(docs, cluttered(frame(spark, labels, LABELS), "text"), docs_per_label=120)
 
