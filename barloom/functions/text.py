@@ -13,6 +13,13 @@ _SHAPES = {
     "timestamp_ntz": DATE_PATTERN + " [0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]+)?",
 }
 
+# Types that are written like one of the above.
+_WRITTEN_LIKE = {
+    **dict.fromkeys(["tinyint", "smallint", "int"], "bigint"),
+    **dict.fromkeys(["float", "decimal"], "double"),
+    "timestamp": "timestamp_ntz",
+}
+
 # One field and its closing comma. Possessive repeats keep long fields off the matcher's stack.
 _FIELD = '("(?:[^"]++|"")*+"|[^,]*+),'
 
@@ -23,8 +30,9 @@ def literal(text: str) -> str:
 
 
 def is_one_of(value: str, texts: Iterable[str]) -> str:
-    """Whether ``value`` equals one of at least one text."""
-    return f"{value} IN ({', '.join(map(literal, texts))})"
+    """Whether ``value`` equals one of the texts."""
+    listed = ", ".join(map(literal, texts))
+    return f"{value} IN ({listed})" if listed else "false"
 
 
 def quoted(name: str) -> str:
@@ -45,8 +53,19 @@ def csv_fields(line: str) -> str:
     return f"""if(contains({line}, '"'), {unquoted}, split({line}, ','))"""
 
 
+def _written_like(kind: str) -> str:
+    return _WRITTEN_LIKE.get(kind.partition("(")[0], kind)
+
+
+def is_number_type(kind: str) -> bool:
+    """Whether the SQL type ``kind`` holds numbers."""
+    return _written_like(kind) in ("bigint", "double")
+
+
 def parse(field: str, kind: str) -> str:
     """``field`` as the SQL type ``kind``; NULL if it is empty or not written as that type."""
     if kind == "string":
         return f"nullif({field}, '')"
-    return f"if({field} RLIKE {whole(_SHAPES[kind])}, try_cast({field} AS {kind}), NULL)"
+    if _written_like(kind) not in _SHAPES:
+        raise ValueError(f"a CSV field cannot hold the type {kind}")
+    return f"if({field} RLIKE {whole(_SHAPES[_written_like(kind)])}, try_cast({field} AS {kind}), NULL)"

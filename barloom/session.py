@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_NANOSECONDS_SETTING = "spark.sql.legacy.parquet.nanosAsLong"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,7 +20,7 @@ SETTINGS = {
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # pandas writes nanosecond timestamps, which Spark otherwise refuses to read.
-    "spark.sql.legacy.parquet.nanosAsLong": "true",
+    _NANOSECONDS_SETTING: "true",
     # Keep a ticker's history in memory during a window pass: 32,768 bars are 130 trading years.
     "spark.sql.windowExec.buffer.in.memory.threshold": "32768",
     # A wide plan or a stream's batch needs more generated classes than the default cache keeps.
@@ -47,6 +48,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def allow_nanosecond_timestamps(spark: SparkSession) -> None:
+    """Let a session that was built elsewhere read such timestamps, as integers, instead of refusing them."""
+    spark.conf.set(_NANOSECONDS_SETTING, "true")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -9,6 +9,16 @@ from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file of this name."""
+    return name.startswith(("_", "."))
+
+
+def unescaped(uri: str) -> str:
+    """A formula for a file name or path without the URI escapes that Spark's scans leave in it."""
+    return f"url_decode(replace({uri}, '+', '%2B'))"
+
+
 class Location:
     """A file or folder, for listing it and for the short records kept beside data."""
 
@@ -36,12 +46,12 @@ class Location:
         """Whether anything matches this path, taken as a glob pattern."""
         return bool(self._system.globStatus(self._path))
 
-    def names(self) -> list[str]:
-        """The folder's entries in order, less the hidden ones; none if it does not exist."""
+    def names(self, hidden: bool = False) -> list[str]:
+        """The folder's entries in order, with or without the ``hidden`` ones; none if it does not exist."""
         if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if hidden or not is_hidden(name))
 
     def first_line(self) -> str | None:
         """The first line of a UTF-8 text file, or None if the file has no bytes."""
@@ -74,6 +84,12 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def copy_to(self, target: "Location") -> None:
+        """Copy this file as a stream, to any file system."""
+        settings = self.spark._jsc.hadoopConfiguration()
+        copy = self._java("org.apache.hadoop.fs.FileUtil").copy
+        copy(self._system, self._path, target._system, target._path, False, settings)
+
     def remove(self) -> None:
         """Delete this file or folder. It is only for scratch paths that the caller itself has just made."""
         self._system.delete(self._path, True)

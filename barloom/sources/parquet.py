@@ -1,17 +1,24 @@
 """Writing Parquet, and dated snapshots of results."""
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+import json
+import posixpath
+import uuid
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from barloom.functions.columns import named
 from barloom.functions.dates import as_date
-from barloom.functions.text import literal
+from barloom.functions.text import literal, quoted
 from barloom.schemas import KEYS, schema_of
+from barloom.session import checkpointed
+from barloom.sources.files import Location
 
 # Marks the name of a catalog table where a path is expected.
 CATALOG_PREFIX = "table:"
@@ -41,7 +48,7 @@ class Written:
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read with a declared schema, keeping partition columns where the schema has them."""
     rows = spark.read.schema(schema).parquet(path)
-    return rows if rows.columns == schema.fieldNames() else rows.select(*schema.fieldNames())
+    return rows if rows.columns == schema.fieldNames() else rows.select(*map(quoted, schema.fieldNames()))
 
 
 def _encodings(rows: DataFrame) -> dict[str, str]:
@@ -56,6 +63,27 @@ def _measured(rows: DataFrame, measure: Mapping[str, str] | None) -> tuple[DataF
     return rows.observe(observation, *named(row_count="count(*)", **(measure or {}))), observation
 
 
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Replace the dataset at ``path`` by the one that ``write`` makes at the path that it is given.
+
+    An earlier dataset stays readable until the new one is complete in a staging folder beside it.
+    Spark then overwrites it, and the staged files are moved in.
+    """
+    target = Location(spark, path)
+    if not target.exists():
+        return write(path)
+    staging = Location(spark, f"{posixpath.dirname(target.absolute())}/.staging-{uuid.uuid4().hex}")
+    try:
+        write(staging.path)
+    except BaseException:
+        staging.remove()
+        raise
+    spark.range(0).withColumn("part", F.lit(0)).write.parquet(path, "overwrite", "part")
+    for name in staging.names():
+        (staging / name).move_to(target / name)
+    return staging.remove()
+
+
 def write_parquet(
     rows: DataFrame,
     path: str,
@@ -68,11 +96,15 @@ def write_parquet(
 ) -> Written:
     """Replace the dataset at ``path``, or the catalog table that ``table:<name>`` names.
 
+    If computing ``rows`` fails, the earlier dataset or table stays as it was.
+
     Rows are counted, and the aggregates in ``measure`` computed, during the write itself. Sorting
     each file by ``sort_by`` lets readers skip row groups by those columns. A catalog table can be
     hashed by ticker into ``buckets``, so that work per ticker reads it without any shuffle.
     """
     is_table = path.startswith(CATALOG_PREFIX)
+    if is_table and rows.sparkSession.catalog.tableExists(path.removeprefix(CATALOG_PREFIX)):
+        rows = checkpointed(rows)
     if buckets:
         if not is_table:
             raise ValueError(f"only a catalog table can have buckets, not {path}")
@@ -83,27 +115,41 @@ def write_parquet(
     writer = observed.write.options(**_encodings(rows), **options)
     if buckets:
         writer = writer.bucketBy(buckets, "ticker").sortBy(*KEYS)
-    save = writer.saveAsTable if is_table else writer.save
-    save(path.removeprefix(CATALOG_PREFIX), "parquet", "overwrite", list(partition_by) or None)
+    layout = {"format": "parquet", "partitionBy": list(partition_by) or None}
+    if is_table:
+        writer.saveAsTable(path.removeprefix(CATALOG_PREFIX), mode="overwrite", **layout)
+    else:
+        replace_folder(rows.sparkSession, path, lambda folder: writer.save(folder, **layout))
     return Written(rows.sparkSession, path, rows.schema, observation.get)
 
 
-def replace_partition(
-    rows: DataFrame, root: str, column: str, label: str, measure: Mapping[str, str] | None = None
+def replace_partitions(
+    rows: DataFrame, root: str, column: str, labels: Collection[str], measure: Mapping[str, str] | None = None
 ) -> Written:
-    """Replace the folder ``<root>/<column>=<label>``, where ``label`` needs no escaping in a path.
+    """Replace the folders ``<root>/<column>=<label>`` of a few ``labels`` by ``rows``, even by none.
 
     Spark stages the new files and swaps them in when the job commits, so a failed write leaves the
     earlier rows readable.
     """
-    observed, observation = _measured(rows, measure)
-    writer = observed.selectExpr("*", f"{literal(label)} AS {column}").write.partitionBy(column)
-    writer.options(**_encodings(rows), partitionOverwriteMode="dynamic").parquet(str(root), "overwrite")
-    written = Written(rows.sparkSession, f"{root}/{column}={label}", rows.schema, observation.get)
-    if not written.row_count:
-        # Without rows Spark swaps nothing in.
-        write_parquet(rows.limit(0), written.path)
-    return written
+    spark = rows.sparkSession
+    observed, observation = _measured(rows, {"labels": f"to_json(collect_set(string({column})))", **(measure or {})})
+    writer = observed.write.options(**_encodings(rows), partitionOverwriteMode="dynamic")
+    writer.parquet(str(root), "overwrite", column)
+    figures = observation.get
+    # Spark swaps nothing in for a label without rows.
+    if emptied := set(labels) - set(json.loads(figures.pop("labels"))):
+        for name in Location(spark, root).names():
+            if unquote(name.removeprefix(f"{column}=")) in emptied:
+                rows.drop(column).limit(0).write.parquet(f"{root}/{name}", "overwrite")
+    return Written(spark, str(root), rows.schema, figures)
+
+
+def replace_partition(
+    rows: DataFrame, root: str, column: str, label: str, measure: Mapping[str, str] | None = None
+) -> Written:
+    """Replace the folder ``<root>/<column>=<label>``, where ``label`` needs no escaping in a path."""
+    written = replace_partitions(rows.selectExpr("*", f"{literal(label)} AS {column}"), root, column, [label], measure)
+    return Written(rows.sparkSession, f"{root}/{column}={label}", rows.schema, written.figures)
 
 
 def snapshot_path(store: str, as_of: str | dt.date) -> str:
