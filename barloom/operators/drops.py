@@ -8,9 +8,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.columns import first_that_applies, named
+from barloom.functions.columns import all_present, first_that_applies, named
 from barloom.functions.dates import DAILY_PARQUET, DailyName, is_after
-from barloom.operators.panel import current_bars, require_keys
+from barloom.operators.panel import current_bars, require_keys, salted_join, stack
 from barloom.schemas import KEYS
 
 
@@ -84,7 +84,9 @@ def ignored_rows(
         {"absent": "stored_stamp IS NULL", "newer": "lastupdated > stored_stamp"},
         otherwise="not_newer",
     )
-    return ignored.join(wanted, KEYS, "left").selectExpr(*ignored.columns, f"{versus} AS versus_stored")
+    compared = salted_join(require_keys(ignored), wanted, KEYS, "left")
+    keyless = ignored.where(f"NOT {all_present(KEYS)}")
+    return stack([compared, keyless], fill_missing=True).selectExpr(*ignored.columns, f"{versus} AS versus_stored")
 
 
 def bar_changes(stored: DataFrame, offered: DataFrame) -> DataFrame:

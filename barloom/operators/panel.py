@@ -16,7 +16,12 @@ from barloom.schemas import KEYS, TRADING_YEAR
 
 HISTORY_START = dt.date(1998, 1, 1)
 
-_STAMP = "coalesce(lastupdated, TIMESTAMP_NTZ '0001-01-01 00:00:00')"
+_EARLIEST = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+_STAMP = f"coalesce(lastupdated, {_EARLIEST})"
+_FILE_DAY = "unix_date(coalesce(file_date, DATE '0001-01-01'))"
+
+# Both in one number of fixed width, by which Spark can aggregate without sorting.
+_STAMP_THEN_FILE_DAY = f"cast(timestampdiff(MICROSECOND, {_EARLIEST}, {_STAMP}) AS decimal(19)) * {2**32} + {_FILE_DAY}"
 
 
 def require_keys(rows: DataFrame) -> DataFrame:
@@ -49,18 +54,13 @@ def null_non_finite(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*aliased(cleaned))
 
 
-def keep_greatest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+def keep_greatest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Per key, the whole row that is greatest in ``order``, which must not be NULL throughout.
 
     This is an aggregation, so each task reduces its own share of a much-repeated key before the
-    shuffle. With one order expression it hashes instead of sorting and unused columns are pruned.
+    shuffle, and unused columns are pruned.
     """
-    values = {name: quoted(name) for name in rows.columns if name not in keys}
-    if len(order) == 1:
-        winners = {name: f"max_by({value}, {order[0]})" for name, value in values.items()}
-    else:
-        winner = f"max_by(struct({', '.join(values.values())}), struct({', '.join(order)}))"
-        winners = {name: f"{winner}.{value}" for name, value in values.items()}
+    winners = {name: f"max_by({quoted(name)}, {order})" for name in rows.columns if name not in keys}
     return rows.groupBy(*keys).agg(*named(**winners)).selectExpr(*map(quoted, rows.columns))
 
 
@@ -70,9 +70,10 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     Rows without a key are dropped, a missing stamp is the earliest, and no value changes.
     """
     keyed = require_keys(rows)
-    ranks = {"lastupdated": _STAMP, "file_date": "coalesce(file_date, DATE '0001-01-01')"}
-    order = [rank for name, rank in ranks.items() if name in rows.columns]
-    return keep_greatest(keyed, KEYS, *order) if order else keyed.dropDuplicates(KEYS)
+    ranks = [rank for name, rank in (("lastupdated", _STAMP), ("file_date", _FILE_DAY)) if name in rows.columns]
+    if not ranks:
+        return keyed.dropDuplicates(KEYS)
+    return keep_greatest(keyed, KEYS, ranks[0] if len(ranks) == 1 else _STAMP_THEN_FILE_DAY)
 
 
 def current_bars(rows: DataFrame) -> DataFrame:
@@ -93,15 +94,29 @@ def restrict_to_universe(rows: DataFrame, universe: DataFrame) -> DataFrame:
     return rows.join(universe.select("ticker"), "ticker", "left_semi")
 
 
-def salted_semi_join(rows: DataFrame, wanted: DataFrame, salts: int = 16) -> DataFrame:
-    """The rows that match a row of ``wanted`` in all of its columns, where one key may be very common.
+def _with_position(rows: DataFrame) -> DataFrame:
+    """Add ``_position``, which tells even equal rows apart and is the same when a task is retried.
 
-    Each key is spread over ``salts`` tasks, which adaptive execution splits further if need be. A row's
-    salt comes from its date and input partition, so a retried task draws the same one.
+    Each partition is first put in order of its rows' hashes, as it may arrive in another order next time.
     """
-    spread = rows.selectExpr("*", f"pmod(hash(date) div {salts} + spark_partition_id(), {salts}) AS _salt")
-    copies = wanted.selectExpr("*", f"explode(sequence(0L, {salts - 1})) AS _salt")
-    return spread.join(copies, copies.columns, "left_semi").selectExpr(*map(quoted, rows.columns))
+    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return rows.sortWithinPartitions(F.xxhash64(*hashable)).withColumn("_position", F.monotonically_increasing_id())
+
+
+def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, salts: int = 16) -> DataFrame:
+    """An inner, left or semi join in which one key may be very common among ``rows``.
+
+    Each key's rows are dealt in turn to ``salts`` tasks, and each row of ``other`` goes to all of them.
+    """
+    spread = _with_position(rows).selectExpr("* EXCEPT (_position)", f"_position % {salts} AS _salt")
+    copies = other.selectExpr("*", f"explode(sequence(0L, {salts - 1})) AS _salt")
+    joined = spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return joined.selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
+
+
+def salted_semi_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that match a row of ``wanted`` in all of its columns, where one key may be very common."""
+    return salted_join(rows, wanted, wanted.columns, "left_semi")
 
 
 def min_rows(bars: DataFrame, count: int = TRADING_YEAR) -> DataFrame:
@@ -145,16 +160,17 @@ def calendar_columns(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "year(date) AS year", f"{is_weekday('date')} AS is_weekday")
 
 
-def sort_panel(rows: DataFrame) -> DataFrame:
+def sort_panel(rows: DataFrame, unique_keys: bool = False) -> DataFrame:
     """Order rows by ticker and date across partitions.
 
-    The partition that a row came from breaks ties, so the copies of one much-repeated key are
-    spread over as many tasks as held them before.
+    A row's position in the input breaks ties, so the copies of one much-repeated key are spread over
+    as many tasks as they fill. With ``unique_keys`` there are no ties, which saves a local sort.
     """
-    spread = rows.selectExpr("*", "spark_partition_id() AS _source")
-    return spread.repartitionByRange(*KEYS, "_source").drop("_source").sortWithinPartitions(*KEYS)
+    if unique_keys:
+        return rows.repartitionByRange(*KEYS).sortWithinPartitions(*KEYS)
+    return _with_position(rows).repartitionByRange(*KEYS, "_position").drop("_position").sortWithinPartitions(*KEYS)
 
 
-def stack(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several tables with the same columns, matched by name."""
-    return reduce(lambda left, right: left.unionByName(right), parts)
+def stack(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of several tables, matched by name. Only with ``fill_missing`` may their columns differ."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), parts)

@@ -1,15 +1,18 @@
 """The properties of physical plans on which running at scale depends."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from barloom.jobs.publish import publish_bars
 from barloom.operators import blocks, frames, screen, sliding
-from barloom.operators.panel import current_bars, restrict_to_universe, select_series
-from barloom.schemas import BARS, ORIGIN
+from barloom.operators.drops import ignored_rows
+from barloom.operators.panel import current_bars, restrict_to_universe, select_series, sort_panel
+from barloom.schemas import BARS, DROPS, ORIGIN
 from barloom.sources.market import Market
 from tests.compare import assert_same_rows
+from tests.markets import bar, day, write_rows
 
 # The JVM leaves longer methods to its interpreter.
 LARGEST_COMPILED_METHOD = 8000
@@ -97,3 +100,17 @@ def test_scans_are_pruned_and_filtered(market, explained):
     plan = explained(screen.screen_universe(*market.screen_inputs()))
     assert "GreaterThanOrEqual(date,1998-01-01)" in plan
     assert "struct<ticker:string,date:date>" in plan
+
+
+def test_versions_from_several_files_are_reduced_without_sorting(market, explained):
+    assert "Sort" not in explained(current_bars(market.writable("daily_bars").read(ORIGIN)))
+
+
+@pytest.mark.parametrize("operator", [sort_panel, lambda rows: ignored_rows(rows, rows, day(5))], ids=["sort", "audit"])
+def test_a_key_with_most_rows_of_one_split_is_spread_over_tasks(spark, tmp_path, configure, operator):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    delivered = [("misnamed", *bar("HOT" if number % 10 else str(number), 0)) for number in range(20_000)]
+    rows = spark.read.parquet(write_rows(tmp_path / "drops.parquet", delivered, DROPS))
+    tasks = Counter(row.task for row in operator(rows).selectExpr("*", "spark_partition_id() AS task").collect())
+    assert tasks.total() == 20_000
+    assert max(tasks.values()) < 0.4 * tasks.total()
