@@ -61,6 +61,8 @@ def train_and_evaluate(
         log.warning("%s has too few usable samples to train on", samples_path)
         return Training(splits, None, 0, dict.fromkeys(score_formulas()))
     log.info("fitting %s on %d samples, %d cells missing", kind, moments.sample_count, moments.missing_cells)
+    if kind in NETWORK_KINDS:
+        settings["validation"] = splits["validation"]
     model = FITTERS[kind](splits["train"], moments, **settings)
     save_model(spark, model, output)
     held_out = regression_metrics(model.predict(splits.samples.where("split != 'train'")), "split")

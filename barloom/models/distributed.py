@@ -5,8 +5,10 @@ a fit sends between machines therefore depends on the model's size, not on the n
 """
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -15,15 +17,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.tensors import CELLS
+from barloom.session import checkpointed
 
 # A summary is made of plain Python and NumPy values. Folding starts from None.
 Fold = Callable[[Any, np.ndarray], Any]
 Merge = Callable[[Any, Any], Any]
+Run = Callable[[int, Iterator[np.ndarray]], Any]
 
 _FAN_IN = 16
 _PIECE_ROWS = 2048
 _TASKS_PER_CORE = 2
 _SUMMARIES = "key int, summary binary"
+_CELLS_AND_LABEL = f"concat({CELLS}, array(y)) AS cells"
 
 
 def _matrices(cells: pa.ListArray) -> Iterator[tuple[slice, np.ndarray]]:
@@ -46,29 +51,13 @@ def task_count(samples: DataFrame) -> int:
     return max(configured, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
-def summarise(samples: DataFrame, fold: Fold, merge: Merge, key: str, per_key: int) -> DataFrame:
-    """At most ``per_key`` rows of ``key`` and ``summary`` for each value of the integer ``key``.
-
-    ``fold`` gets matrices with one row per sample: its cells, then its label.
-    """
-
-    def fold_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, Any] = {}
-        for batch in batches:
-            keys = batch["key"].to_numpy()
-            for piece, matrix in _matrices(batch["cells"]):
-                for value in np.unique(keys[piece]).tolist():
-                    found[value] = fold(found.get(value), matrix[keys[piece] == value])
-        for value, summary in found.items():
-            yield from _as_table(value, summary).to_batches()
+def _merged(summaries: DataFrame, merge: Merge, count: int, per_key: int) -> DataFrame:
+    """Merge up to ``count`` summaries of each key in a tree, until at most ``per_key`` are left."""
 
     def merge_group(group: tuple[pa.Scalar, ...], summaries: pa.Table) -> pa.Table:
         parts = (pickle.loads(summary.as_buffer()) for summary in summaries["summary"])
         return _as_table(group[0].as_py(), reduce(merge, parts))
 
-    count = task_count(samples)
-    rows = samples.selectExpr(f"int({key}) AS key", f"concat({CELLS}, array(y)) AS cells")
-    summaries = rows.coalesce(count).mapInArrow(fold_task, _SUMMARIES)
     while count > per_key:
         count = -(-count // _FAN_IN)
         branches = summaries.selectExpr("*", f"pmod(xxhash64(summary), {count}) AS branch")
@@ -76,15 +65,80 @@ def summarise(samples: DataFrame, fold: Fold, merge: Merge, key: str, per_key: i
     return summaries
 
 
-def aggregate_by(samples: DataFrame, fold: Fold, merge: Merge, key: str) -> dict[int, Any]:
-    """One summary for each value of the integer ``key``, which must have few values."""
+def _collected(summaries: DataFrame, merge: Merge, count: int) -> dict[int, Any]:
     totals: dict[int, Any] = {}
-    for value, summary in summarise(samples, fold, merge, key, _FAN_IN).collect():
+    for value, summary in _merged(summaries, merge, count, _FAN_IN).collect():
         summary = pickle.loads(summary)
         totals[value] = merge(totals[value], summary) if value in totals else summary
     return totals
 
 
+def _by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """Matrices whose rows share a key, with that key."""
+    for batch in batches:
+        keys = batch["key"].to_numpy()
+        for piece, matrix in _matrices(batch["cells"]):
+            for value in np.unique(keys[piece]).tolist():
+                yield value, matrix[keys[piece] == value]
+
+
+def _run_per_key(rows: DataFrame, run: Run) -> DataFrame:
+    """A summary for each key of each task, one at a time, from ``rows`` that are sorted by key."""
+
+    def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for value, matrices in groupby(_by_key(batches), itemgetter(0)):
+            yield from _as_table(value, run(value, map(itemgetter(1), matrices))).to_batches()
+
+    return rows.select("key", "cells").mapInArrow(run_task, _SUMMARIES)
+
+
+def summarise(samples: DataFrame, fold: Fold, merge: Merge, key: str, sizes: Mapping[int, int]) -> DataFrame:
+    """A row of ``key`` and ``summary`` for each value of the integer ``key``, for large summaries.
+
+    Each value is salted over a share of the tasks in proportion to its ``sizes``, and a task holds
+    one summary at a time.
+    """
+    tasks, total = task_count(samples), sum(sizes.values())
+    salts = {value: -(-tasks * size // total) for value, size in sizes.items()}
+    salt = F.expr(f"pmod(xxhash64(cells), map({', '.join(f'{k}, {n}' for k, n in salts.items())})[key])")
+    rows = samples.selectExpr(f"int({key}) AS key", _CELLS_AND_LABEL).repartition(tasks, "key", salt)
+    summaries = _run_per_key(rows.sortWithinPartitions("key"), lambda _, matrices: reduce(fold, matrices, None))
+    return _merged(summaries, merge, max(salts.values()), per_key=1)
+
+
+def aggregate_by(samples: DataFrame, fold: Fold, merge: Merge, key: str) -> dict[int, Any]:
+    """One summary for each value of the integer ``key``, without shuffling any sample.
+
+    ``fold`` gets matrices with one row per sample: its cells, then its label. A task holds the summaries
+    of all values, so they must be few or small.
+    """
+
+    def fold_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, Any] = {}
+        for value, matrix in _by_key(batches):
+            found[value] = fold(found.get(value), matrix)
+        for value, summary in found.items():
+            yield from _as_table(value, summary).to_batches()
+
+    count = task_count(samples)
+    rows = samples.selectExpr(f"int({key}) AS key", _CELLS_AND_LABEL)
+    return _collected(rows.coalesce(count).mapInArrow(fold_task, _SUMMARIES), merge, count)
+
+
+class Shards:
+    """Samples dealt at random into ``count`` stored shards. The seed alone fixes each shard and its order."""
+
+    def __init__(self, samples: DataFrame, count: int, seed: int) -> None:
+        draw = f"xxhash64(ticker, frame_id, {seed})"
+        rows = samples.selectExpr(f"int(pmod({draw}, {count})) AS key", f"{draw} AS draw", _CELLS_AND_LABEL)
+        self._rows = checkpointed(rows.repartitionById(count, "key").sortWithinPartitions("key", "draw", "cells"))
+        self._count = count
+
+    def aggregate(self, run: Run, merge: Merge) -> Any:
+        """The merged results of ``run``, which gets a shard's number and its matrices in order."""
+        return _collected(_run_per_key(self._rows, run).withColumn("key", F.lit(0)), merge, self._count)[0]
+
+
 def aggregate(samples: DataFrame, fold: Fold, merge: Merge) -> Any:
     """One summary of all samples; None if there are none."""
     return aggregate_by(samples, fold, merge, "0").get(0)

@@ -55,7 +55,7 @@ def fit_ridge_through_time(
 ) -> dict[int, tuple[LinearModel, int]]:
     """For each ``period``, the model fitted on the 32-bit samples of all earlier ones, and their number.
 
-    A task holds at most one summary per period: 27 MB for tensors of a trading year.
+    A folding task holds one period's summary at a time: 27 MB for tensors of a trading year.
     """
     moments = moments_by(samples, period)
     periods = sorted(moments)
@@ -78,8 +78,9 @@ def fit_ridge_through_time(
         return pa.table({"fits": [pickle.dumps(fits)]})
 
     last_tested = ", ".join(str(share[-1]) for share in shares)
+    sizes = {value: found.sample_count for value, found in moments.items()}
     results = (
-        summarise(samples, partial(_fold, origin), partial(_merge, origin), period, per_key=1)
+        summarise(samples, partial(_fold, origin), partial(_merge, origin), period, sizes)
         .selectExpr("*", f"posexplode(array({last_tested})) AS (share, last_tested)")
         .where("key < last_tested")
         .repartitionById(len(shares), "share")

@@ -31,12 +31,11 @@ class _Prepared:
         return model.predict(self.test)
 
 
-def _prepare(matrix: DataFrame, features: Sequence[str], target: str) -> _Prepared:
+def _prepare(matrix: DataFrame, features: Sequence[str], target: str, keep: Sequence[str] = ()) -> _Prepared:
     """Split the complete rows by date, as samples standardised by the training rows alone."""
     is_complete = " AND ".join(map(is_finite, [*features, target]))
-    samples = matrix.selectExpr(
-        *KEYS, f"array(array({', '.join(features)})) AS x", f"{target} AS y", f"{is_complete} AS is_complete"
-    )
+    tensor = f"array(array({', '.join(features)})) AS x"
+    samples = matrix.selectExpr(*KEYS, *keep, tensor, f"{target} AS y", f"{is_complete} AS is_complete")
     # Filtering before the checkpoint would copy every feature's formula into the condition.
     rows = checkpointed(samples).where("is_complete")
     is_training = f"date < {date_literal(cut_date(rows))}"
@@ -46,16 +45,16 @@ def _prepare(matrix: DataFrame, features: Sequence[str], target: str) -> _Prepar
         spreads = numbers(deviation or math.inf for deviation in moments.deviations)
         score = f"(value - {numbers(moments.means)}[at]) / {spreads}[at]"
         scaled = f"transform(x[0], (value, at) -> least(greatest({score}, -{CLIP}), {CLIP}))"
-        rows = rows.selectExpr(*KEYS, f"array({scaled}) AS x", "y")
+        rows = rows.selectExpr(*KEYS, *keep, f"array({scaled}) AS x", "y")
     return _Prepared(rows.where(is_training), rows.where(f"NOT {is_training}"), moments)
 
 
 def predict_returns(
-    matrix: DataFrame, features: Sequence[str] = FEATURE_COLUMNS, target: str = "ret_5d_f"
+    matrix: DataFrame, features: Sequence[str] = FEATURE_COLUMNS, target: str = "ret_5d_f", keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Fit ridge on the first 80% of rows by date, and give each later row its ``prediction``."""
-    data = _prepare(matrix, features, target)
-    return data.predict(fit_ridge(data.train)).selectExpr(*KEYS, f"y AS {target}", "prediction")
+    """Fit ridge on the first 80% of rows by date; give later rows their columns ``keep`` and a ``prediction``."""
+    data = _prepare(matrix, features, target, keep)
+    return data.predict(fit_ridge(data.train)).selectExpr(*KEYS, *keep, f"y AS {target}", "prediction")
 
 
 def classify_direction(

@@ -1,89 +1,123 @@
 """Data-parallel training of the networks, by local Adam steps and model averaging.
 
-Samples are shuffled into shards once. In each epoch every task runs Adam over its own shard, starting
-from the shared weights, and the results are averaged in proportion to the samples seen. An epoch is
-one Spark job with no state on executors, so a lost task is simply run again.
+Samples are dealt into a set number of shards once. In each epoch every shard runs Adam over its samples,
+starting from the shared weights, and the results are averaged in proportion to the samples seen. An epoch
+keeps no state on executors, so a lost task is simply run again. The model depends on the samples and the
+schedule, never on the cluster or on how the input is split.
 """
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import isqrt
 
 import numpy as np
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from barloom.models.distributed import aggregate, task_count
+from barloom.models.distributed import Shards
 from barloom.models.moments import Moments, pooled
-from barloom.models.networks import Layers, Network, activations, layer_shapes
+from barloom.models.networks import EpochLoss, Layers, Network, activations, layer_shapes
 from barloom.operators.samples import CHANNELS
 from barloom.session import checkpointed
 
+log = logging.getLogger(__name__)
+
 # Adam's customary decay rates and stabiliser.
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
-# The samples seen this epoch, the steps taken, and per layer its weights and Adam's two averages.
-_Progress = tuple[int, int, list[np.ndarray]]
+# Each epoch reshuffles a shard's samples within runs of this many batches.
+_BATCHES_SHUFFLED_TOGETHER = 8
+
+# The samples seen this epoch, their summed loss, the steps taken, and per layer its weights and Adam's
+# two averages.
+_Progress = tuple[int, float, int, list[np.ndarray]]
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """How a network is trained. Dropout applies to the hidden layers of ``mlp`` only."""
+    """How a network is trained. Dropout applies to the hidden layers of ``mlp`` only.
+
+    ``shards`` tasks train side by side. Choose it so that each has many batches: a few for thousands of
+    samples, hundreds for millions. More shards mean fewer steps, so Adam's rate is ``learning_rate``
+    times the square root of ``shards``.
+    """
 
     epochs: int = 10
     batch_size: int = 256
     learning_rate: float = 0.001
     dropout: float = 0.2
+    shards: int = 3
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if min(self.epochs, self.batch_size, self.shards) < 1:
+            raise ValueError("a schedule needs at least one epoch, one shard and one sample per batch")
+
 
 DEFAULT_SCHEDULE = Schedule()
 
 
-def gradients(kind: str, layers: Layers, batch: np.ndarray, keep: float, random: np.random.Generator) -> Layers:
-    """The gradient of a batch's mean squared error, with each hidden unit kept at rate ``keep``."""
+def loss_and_gradients(
+    kind: str, layers: Layers, batch: np.ndarray, keep: float, random: np.random.Generator
+) -> tuple[float, Layers]:
+    """A batch's mean squared error and its gradient, with each hidden unit kept at rate ``keep``."""
     dropout = None if keep == 1 else lambda units: units * (random.random(units.shape) < keep) / keep
     *inputs, output = activations(kind, layers, batch[:, :-1], dropout)
-    errors = 2 * (output - batch[:, -1:]) / len(batch)
+    residuals = output - batch[:, -1:]
+    errors = 2 * residuals / len(batch)
     found = []
     for layer, given in zip(layers[::-1], inputs[::-1]):
         by_weight = np.einsum("su,suw->uw", errors, given) if given.ndim == 3 else errors.T @ given
         found.append(np.column_stack([by_weight, errors.sum(axis=0)]))
         if layer is not layers[0]:
             errors = errors @ layer[:, :-1] * (given > 0) / keep
-    return found[::-1]
+    return float(np.mean(residuals**2)), found[::-1]
+
 
+def shuffled_batches(matrices: Iterable[np.ndarray], size: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """The rows of ``matrices`` in batches of ``size``, whatever their own sizes. Only the last is short."""
+    run, waiting = size * _BATCHES_SHUFFLED_TOGETHER, None
 
-def _train_on(
+    def batches(rows: np.ndarray) -> list[np.ndarray]:
+        return np.split(random.permutation(rows), range(size, len(rows), size))
+
+    for matrix in matrices:
+        waiting = matrix if waiting is None else np.vstack([waiting, matrix])
+        while len(waiting) > run:
+            yield from batches(waiting[:run])
+            waiting = waiting[run:]
+    if waiting is not None:
+        yield from batches(waiting)
+
+
+def _train_shard(
     kind: str,
     schedule: Schedule,
     standardise: Callable[[np.ndarray], np.ndarray],
-    start: _Progress,
-    progress: _Progress | None,
-    matrix: np.ndarray,
+    start: tuple[int, list[np.ndarray]],
+    shard: int,
+    matrices: Iterator[np.ndarray],
 ) -> _Progress:
-    """Take Adam steps over a piece of one shard, going on from the epoch's ``start``."""
-    seen, step, state = progress or (0, start[1], [layer.copy() for layer in start[2]])
-    random = np.random.default_rng([schedule.seed, step, TaskContext.get().partitionId()])
+    """Take Adam steps over one shard, going on from the steps and state at the epoch's ``start``."""
+    seen, summed_loss, step, state = 0, 0.0, start[0], [layer.astype(np.float32) for layer in start[1]]
+    random = np.random.default_rng([schedule.seed, step, shard])
     keep = 1 - schedule.dropout if kind == "mlp" else 1
-    rows = standardise(matrix)[random.permutation(len(matrix))]
-    for at in range(0, len(rows), schedule.batch_size):
-        step += 1
-        rate = schedule.learning_rate * (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _MEAN_DECAY**step)
-        batch = rows[at : at + schedule.batch_size]
-        found = gradients(kind, [layer[0] for layer in state], batch, keep, random)
+    for batch in shuffled_batches(map(standardise, matrices), schedule.batch_size, random):
+        loss, found = loss_and_gradients(kind, [layer[0] for layer in state], batch, keep, random)
+        seen, summed_loss, step = seen + len(batch), summed_loss + loss * len(batch), step + 1
+        unbiased = (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _MEAN_DECAY**step)
+        rate = schedule.learning_rate * schedule.shards**0.5 * unbiased
         for (weights, mean, square), gradient in zip(state, found):
             mean += (1 - _MEAN_DECAY) * (gradient - mean)
             square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
             weights -= rate * mean / (np.sqrt(square) + _EPSILON)
-    return seen + len(rows), step, state
+    return seen, summed_loss, step, state
 
 
 def _average(left: _Progress, right: _Progress) -> _Progress:
     seen = left[0] + right[0]
-    state = [a + (b - a) * (right[0] / seen) for a, b in zip(left[2], right[2])]
-    return seen, max(left[1], right[1]), state
+    state = [a + (b.astype(float) - a) * (right[0] / seen) for a, b in zip(left[3], right[3])]
+    return seen, left[1] + right[1], max(left[2], right[2]), state
 
 
 def _initial_state(kind: str, steps: int, seed: int) -> list[np.ndarray]:
@@ -117,9 +151,17 @@ def _in_raw_units(state: list[np.ndarray], centres: np.ndarray, scales: np.ndarr
 
 
 def fit_network(
-    train: DataFrame, moments: Moments, kind: str, schedule: Schedule = DEFAULT_SCHEDULE
+    train: DataFrame,
+    moments: Moments,
+    kind: str,
+    schedule: Schedule = DEFAULT_SCHEDULE,
+    validation: DataFrame | None = None,
 ) -> Network:
-    """Train on squared error, with mean-imputed cells and standardised channels and labels."""
+    """Train on squared error, with mean-imputed cells and standardised channels and labels.
+
+    Each epoch's losses are logged and kept in the network's ``history``: the mean over its batches as
+    they were trained on, and that of the averaged network on ``validation``.
+    """
     means = moments.means
     steps = (len(means) - 1) // CHANNELS
     centres, scales = _scaling(moments, steps)
@@ -127,14 +169,14 @@ def fit_network(
     def standardise(matrix: np.ndarray) -> np.ndarray:
         return ((np.where(np.isnan(matrix), means, matrix) - centres) / scales).astype(np.float32)
 
-    # An epoch gets about as far as one shard's steps, so steps and shards grow together.
-    worthwhile = isqrt(moments.sample_count // schedule.batch_size)
-    shards = checkpointed(
-        train.selectExpr("x", "y", f"xxhash64(ticker, frame_id, {schedule.seed}) AS _draw")
-        .repartition(max(1, min(worthwhile, task_count(train))), "_draw")
-        .sortWithinPartitions("_draw")
-    )
-    progress = (0, 0, _initial_state(kind, steps, schedule.seed))
-    for _ in range(schedule.epochs):
-        progress = aggregate(shards, partial(_train_on, kind, schedule, standardise, progress), _average)
-    return Network(kind, _in_raw_units(progress[2], centres, scales), steps, means[:-1])
+    shards = Shards(train, schedule.shards, schedule.seed)
+    held_back = checkpointed((train.limit(0) if validation is None else validation).select("x", "y"))
+    step, state, history = 0, _initial_state(kind, steps, schedule.seed), []
+    for epoch in range(1, schedule.epochs + 1):
+        train_shard = partial(_train_shard, kind, schedule, standardise, (step, state))
+        seen, summed_loss, step, state = shards.aggregate(train_shard, _average)
+        network = Network(kind, _in_raw_units(state, centres, scales), steps, means[:-1], history)
+        validation_loss = network.predict(held_back).selectExpr("avg(pow(prediction - y, 2))").first()[0]
+        history.append(EpochLoss(epoch, float(summed_loss / seen * scales[-1] ** 2), validation_loss))
+        log.info("%s, epoch %d: training loss %s, validation loss %s", kind, *history[-1])
+    return network

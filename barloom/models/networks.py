@@ -4,8 +4,9 @@
 filters of three steps, a global max pool, and dense layers of 64 and 1 units.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -56,14 +57,23 @@ def activations(
     return values
 
 
+class EpochLoss(NamedTuple):
+    """The mean squared errors of one epoch. Without validation samples that loss is None."""
+
+    epoch: int
+    training_loss: float
+    validation_loss: float | None
+
+
 @dataclass(frozen=True)
 class Network:
-    """A network's layers and, if it was trained with imputation, the values for missing cells."""
+    """A network's layers and, if it was trained here, the values for missing cells and its losses."""
 
     kind: str
     layers: Layers
     steps: int = TRADING_YEAR
     fill: np.ndarray | None = None
+    history: Sequence[EpochLoss] = ()
 
     def score(self, cells: np.ndarray) -> np.ndarray:
         """The predictions for a matrix with one row per sample; NaN where a cell stays missing."""

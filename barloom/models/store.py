@@ -1,16 +1,19 @@
 """Saving models together with their imputation means, and loading them again.
 
-``<path>/cells`` holds one row per tensor position and says what kind of model this is. Networks add
-their rows in ``<path>/weights`` and trees their ensemble in ``<path>/trees``.
+Each save writes a folder of its own under the model's path: one row per tensor position in ``cells``, and
+a network's ``weights`` or the ``trees``. A small record in ``versions`` then makes it the current model,
+so a failed save leaves the earlier one in use.
 """
 
+import uuid
+
 import numpy as np
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import SparkSession
 from pyspark.sql.types import DoubleType, IntegerType
 
 from barloom.models.linear import LinearModel
-from barloom.models.networks import Network, read_network
+from barloom.models.networks import EpochLoss, Network, read_network
 from barloom.models.trees import BoostedTrees
 from barloom.schemas import WEIGHTS, schema_of
 from barloom.session import small_frame
@@ -23,32 +26,39 @@ _CELLS = schema_of(feature_index=IntegerType(), fill=DoubleType(), coefficient=D
 
 
 def save_model(spark: SparkSession, model: Model, path: str) -> None:
-    """Store ``model`` at ``path``, replacing any model there."""
+    """Store ``model`` at ``path``, where it supersedes any earlier one."""
+    versions, name = Location(spark, path) / "versions", uuid.uuid4().hex
+    folder = f"{path}/{name}"
     fill = [] if model.fill is None else model.fill.tolist()
     coefficients = [None] * len(fill)
     if isinstance(model, LinearModel):
         coefficients = model.coefficients.tolist()
         description = {"kind": "linear", "intercept": model.intercept}
     elif isinstance(model, BoostedTrees):
-        model.ensemble.write().overwrite().save(f"{path}/trees")
+        model.ensemble.save(f"{folder}/trees")
         description = {"kind": "trees"}
     else:
-        write_parquet(small_frame(spark, model.weight_rows(), WEIGHTS).coalesce(1), f"{path}/weights")
-        description = {"kind": model.kind, "steps": model.steps}
+        write_parquet(small_frame(spark, model.weight_rows(), WEIGHTS).coalesce(1), f"{folder}/weights")
+        description = {"kind": model.kind, "steps": model.steps, "history": model.history}
     cells = small_frame(spark, zip(range(len(fill)), fill, coefficients), _CELLS)
-    write_parquet(cells.coalesce(1), f"{path}/cells")
-    Location(spark, f"{path}/cells/_model.json").write_record(description)
+    write_parquet(cells.coalesce(1), f"{folder}/cells")
+    (versions / f"{len(versions.names()):09d}").write_record(description | {"folder": name})
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
-    """The model that ``save_model`` stored at ``path``."""
-    description = Location(spark, f"{path}/cells/_model.json").read_record()
-    cells = sorted(read_parquet(spark, f"{path}/cells", _CELLS).collect())
+    """The model that ``save_model`` last stored at ``path``."""
+    versions = Location(spark, path) / "versions"
+    if not (names := versions.names()):
+        raise FileNotFoundError(f"there is no model at {path}")
+    description = (versions / names[-1]).read_record()
+    folder = f"{path}/{description['folder']}"
+    cells = sorted(read_parquet(spark, f"{folder}/cells", _CELLS).collect())
     fill = np.array([cell.fill for cell in cells]) if cells else None
     if description["kind"] == "linear":
         coefficients = np.array([cell.coefficient for cell in cells])
         return LinearModel(coefficients, description["intercept"], fill)
     if description["kind"] == "trees":
-        return BoostedTrees(GBTRegressionModel.load(f"{path}/trees"), fill)
-    network = read_network(read_parquet(spark, f"{path}/weights", WEIGHTS), **description)
-    return Network(network.kind, network.layers, network.steps, fill)
+        return BoostedTrees(GBTRegressionModel.load(f"{folder}/trees"), fill)
+    kind, steps = description["kind"], description["steps"]
+    layers = read_network(read_parquet(spark, f"{folder}/weights", WEIGHTS), kind, steps).layers
+    return Network(kind, layers, steps, fill, [EpochLoss(*losses) for losses in description["history"]])

@@ -36,14 +36,10 @@ def fit_boosted_trees(
     moments: Moments,
     trees: int = 100,
     learning_rate: float = 0.05,
-    depth: int = 2,
+    depth: int = 5,
     min_leaf: int = 20,
 ) -> BoostedTrees:
-    """Boost on squared error.
-
-    Every level of every tree is one pass over the samples, and deep trees mostly fit the noise in
-    daily returns, so trees are shallow by default.
-    """
+    """Boost on squared error. Every level of every tree is one pass over the samples."""
     enable_checkpoints(train.sparkSession)
     booster = GBTRegressor(
         featuresCol="_vector",

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from barloom.functions.tensors import CELLS, count_missing
 from barloom.jobs import sequences
 from barloom.jobs.training import Training, predict_with_saved, train_and_evaluate, train_from_bars
 from barloom.models import evaluation
+from barloom.models.backtest import backtest, long_short_weights
 from barloom.models.linear import fit_ridge
 from barloom.models.matrix import classify_direction, predict_returns
 from barloom.models.moments import moments_of
@@ -23,6 +24,7 @@ _SUMMARY = schema_of(
     **dict.fromkeys(["n_train", "n_test", "missing_cells"], LongType()),
     **dict.fromkeys(evaluation.score_formulas(), DoubleType()),
 )
+_LOSSES = schema_of(model=StringType(), epoch=IntegerType(), training_loss=DoubleType(), validation_loss=DoubleType())
 
 
 def _usable(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,8 +39,8 @@ def _supplied(spark: SparkSession, folder: str, kind: str) -> Network:
     return read_network(Market(spark, folder).table("net_weights"), kind)
 
 
-def _train(spark: SparkSession, folder: str, kind: str) -> Training:
-    stored = Market(spark, folder).path("training_samples")
+def _train(spark: SparkSession, folder: str, kind: str, table: str = "training_samples") -> Training:
+    stored = Market(spark, folder).path(table)
     return train_and_evaluate(spark, stored, kind, scratch_folder(spark, kind))
 
 
@@ -118,6 +120,17 @@ def train_cnn(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.regression_metrics(_train(spark, folder, "cnn").predictions(), "split")
 
 
+def train_cnn_on_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The scores on each split of a convolutional network whose signal, a news day, has no fixed place."""
+    return evaluation.regression_metrics(_train(spark, folder, "cnn", "event_samples").predictions(), "split")
+
+
+def network_learning_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """The training and validation loss of both networks after every epoch, to show when they overfit."""
+    models = (_train(spark, folder, kind).model for kind in NETWORK_KINDS)
+    return small_frame(spark, [(model.kind, *losses) for model in models if model for losses in model.history], _LOSSES)
+
+
 def bars_to_ridge_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The test scores of the whole chain from raw bars to a saved ridge model, free of look-ahead."""
     run = train_from_bars(Market(spark, folder).bars(), scratch_folder(spark, "modelling"))
@@ -191,3 +204,8 @@ def matrix_direction_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def matrix_return_regression(spark: SparkSession, folder: str) -> DataFrame:
     """The five-day return predicted for the matrix's later dates, learned from its earlier ones."""
     return predict_returns(Market(spark, folder).matrix())
+
+
+def backtest_return_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily return, turnover and drawdown of a long-short portfolio of the held-out return predictions."""
+    return backtest(long_short_weights(predict_returns(Market(spark, folder).matrix(), keep=["ret_1d_f"])))

@@ -24,6 +24,7 @@ TABLES = {
     "metrics_feed": schemas.METRICS,
     "watchlist": schemas.UNIVERSE,
     "training_samples": schemas.SAMPLES,
+    "event_samples": schemas.SAMPLES,
     "net_weights": schemas.WEIGHTS,
 }
 

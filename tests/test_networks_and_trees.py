@@ -1,12 +1,14 @@
 """Scoring with supplied networks, and training networks and trees."""
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from barloom.jobs.training import predict_with_saved, train_and_evaluate
-from barloom.models.network_training import Schedule, gradients
+from barloom.models.network_training import Schedule, loss_and_gradients, shuffled_batches
 from barloom.models.networks import NETWORK_KINDS, activations, layer_shapes, read_network
+from barloom.models.store import load_model
 from barloom.plans import models
 from barloom.plans.common_sql import WATCHED
 from barloom.plans.sequences_sql import WITH_CHANNELS
@@ -14,7 +16,7 @@ from barloom.schemas import SAMPLES
 from barloom.sources.market import Market
 from tests.compare import assert_same_rows, run_sql
 from tests.direct import cells_of, direct_network, direct_ridge, direct_scores, stored_samples
-from tests.markets import sample_rows, write_rows
+from tests.markets import day, sample_rows, write_rows
 
 
 @pytest.mark.parametrize(("kind", "query"), [("mlp", models.score_mlp), ("cnn", models.score_cnn)])
@@ -76,7 +78,8 @@ def test_gradients_match_finite_differences(kind, keep):
         output = activations(kind, moved, batch[:, :-1], lambda v: v * (draws.random(v.shape) < keep) / keep)[-1]
         return np.mean((output - batch[:, -1:]) ** 2)
 
-    found = gradients(kind, layers, batch, keep, np.random.default_rng(1))
+    value, found = loss_and_gradients(kind, layers, batch, keep, np.random.default_rng(1))
+    assert value == pytest.approx(loss(0))
     slope = sum((gradient * step).sum() for gradient, step in zip(found, direction))
     assert slope == pytest.approx((loss(1e-7) - loss(-1e-7)) / 2e-7, rel=1e-5)
 
@@ -115,3 +118,51 @@ def test_networks_train_on_odd_samples(spark, odd_market, query):
     rows = {row.split: row for row in query(spark, odd_market).collect()}
     assert {split: row.n_scored for split, row in rows.items()} == {"train": 30, "validation": 4, "test": 9}
     assert rows["train"].r2 > 0
+
+
+def test_only_a_shards_last_batch_is_short():
+    pieces = np.split(np.arange(5000.0)[:, None], [16, 700, 701, 3000])
+    batches = list(shuffled_batches(pieces, 256, np.random.default_rng(0)))
+    assert [len(batch) for batch in batches] == [256] * 19 + [136]
+    assert sorted(np.concatenate(batches)[:, 0]) == list(range(5000))
+
+
+def test_a_network_does_not_depend_on_partitions_or_arrow_batches(spark, tmp_path, configure):
+    stored = write_rows(tmp_path / "samples.parquet", sample_rows(2500, steps=3), SAMPLES)
+
+    def train(partitions, arrow_rows):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        configure({"spark.sql.execution.arrow.maxRecordsPerBatch": arrow_rows})
+        schedule = Schedule(epochs=3, batch_size=32)
+        return train_and_evaluate(spark, stored, "mlp", f"{tmp_path}/model", steps=3, schedule=schedule).model
+
+    first, second = train(2, 10_000), train(7, 37)
+    for one, other in zip(first.layers, second.layers):
+        np.testing.assert_allclose(one, other, rtol=1e-4, atol=1e-6)
+    epochs, training, validation = zip(*second.history)
+    assert epochs == (1, 2, 3)
+    assert training[-1] < training[0] and validation[-1] < validation[0]
+    assert load_model(spark, f"{tmp_path}/model").history == second.history
+
+
+@pytest.mark.parametrize("query", [models.train_mlp, models.train_cnn])
+def test_networks_find_a_signal_planted_in_whole_years(spark, tmp_path, query):
+    random = np.random.default_rng(0)
+    drifts = random.normal(size=1500)
+    cells = random.normal(size=(len(drifts), 252, 3)) + drifts[:, None, None] * [1, 0, 0]
+    steps = pa.FixedSizeListArray.from_arrays(cells.ravel(), 3)
+    columns = {"ticker": ["A"] * len(drifts), "frame_id": np.arange(len(drifts)), "y": drifts / 100}
+    dates = dict.fromkeys(["start_date", "end_date", "target_date"], [day(0)] * len(drifts))
+    tensors = {"x": pa.FixedSizeListArray.from_arrays(steps, 252)}
+    pq.write_table(pa.table(columns | dates | tensors), tmp_path / "training_samples.parquet")
+    assert {row.split: row.r2 for row in query(spark, str(tmp_path)).collect()}["test"] > 0.5
+
+
+def test_the_convolutional_network_finds_news_days_anywhere(spark, large_market):
+    assert {row.split: row.r2 for row in models.train_cnn_on_events(spark, large_market).collect()}["test"] > 0.1
+
+
+def test_learning_curves_have_every_epoch(spark, odd_market):
+    rows = models.network_learning_curves(spark, odd_market).collect()
+    assert [row[:2] for row in rows] == [(kind, epoch) for kind in NETWORK_KINDS for epoch in range(1, 11)]
+    assert all(row.training_loss > 0 and row.validation_loss > 0 for row in rows)

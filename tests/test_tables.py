@@ -1,15 +1,20 @@
 """Tables commit whole loads, and sources of any kind read alike."""
 
+from functools import partial
 from types import SimpleNamespace
 
+import numpy as np
 import pandas as pd
 import pytest
 
+from barloom.models.linear import LinearModel
+from barloom.models.store import load_model, save_model
 from barloom.schemas import BAR_COLUMNS, BARS, KEYS, METRICS
 from barloom.session import scratch_folder, small_frame
 from barloom.sources import tables
 from barloom.sources.bars import adopt, read_bars, read_source
 from barloom.sources.files import Location
+from barloom.sources.parquet import write_parquet
 from barloom.sources.tables import KeyedTable, Table
 from tests.markets import bar, day, stamp, write_rows
 
@@ -64,6 +69,28 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert volumes(table.read()) == [("A", 1), ("B", 2)]
 
 
+@pytest.mark.parametrize("target", ["folder", "partitions", "table:rewritten"])
+def test_a_failed_rewrite_leaves_the_earlier_dataset(spark, tmp_path, target):
+    path = target if ":" in target else str(tmp_path / target)
+    write = partial(write_parquet, path=path, partition_by=["ticker"] * (target == "partitions"))
+    write(metrics(spark, A=1.0))
+    with pytest.raises(Exception, match="made-up failure"):
+        write(failing_halfway(spark))
+    assert volumes(read_source(spark, path, METRICS)) == [("A", 1)]
+    assert volumes(write(metrics(spark, B=2.0)).read()) == [("B", 2)]
+
+
+def test_a_failed_save_leaves_the_earlier_model(spark, tmp_path, monkeypatch):
+    def fail(rows, path):
+        write_parquet(failing_halfway(spark), path)
+
+    save_model(spark, LinearModel(np.ones(3), 1.0, np.zeros(3)), str(tmp_path))
+    monkeypatch.setattr("barloom.models.store.write_parquet", fail)
+    with pytest.raises(Exception, match="made-up failure"):
+        save_model(spark, LinearModel(np.ones(3), 2.0, np.zeros(3)), str(tmp_path))
+    assert load_model(spark, str(tmp_path)).intercept == 1
+
+
 def test_rows_without_a_receipt_do_not_count(spark, tmp_path, monkeypatch):
     def stop(*arguments):
         raise InterruptedError
