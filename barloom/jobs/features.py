@@ -4,22 +4,19 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType
 
 from barloom.functions.dates import is_after, optional_date
 from barloom.operators import blocks
 from barloom.operators.panel import distinct_tickers, high_water_mark, restrict_to_universe, stack
 from barloom.operators.profiles import MISSING_TARGETS
-from barloom.schemas import schema_of
 from barloom.session import scratch_folder
+from barloom.sources.files import Location
 from barloom.sources.parquet import Written, read_snapshot, write_parquet, write_snapshot
-from barloom.sources.tables import LOAD, KeyedTable
+from barloom.sources.tables import IS_NEW, LOAD, KeyedTable
 from barloom.sources.universe import read_universe
 
 log = logging.getLogger(__name__)
 
-_IS_NEW = schema_of(is_new=BooleanType())
-
 
 def write_block(bars: DataFrame, block: blocks.Block, store: str, as_of: str | dt.date) -> Written:
     """Replace one date of ``<store>/<block name>`` by the block of the current ``bars``."""
@@ -53,8 +50,12 @@ def write_matrix(bars: DataFrame, universe_file: str, store: str, as_of: str | d
     later = bars.where(is_after("date", newest))
     if high_water_mark(later):
         # Once stored, these tickers have a known size, so a few of them are picked out at the scan.
-        ahead = write_parquet(distinct_tickers(later), scratch_folder(bars.sparkSession, "ahead"))
-        _warn_if_later(blocks.PRICE_ACTION(restrict_to_universe(bars, ahead.read())), newest)
+        scratch = Location(bars.sparkSession, scratch_folder(bars.sparkSession, "ahead"))
+        try:
+            ahead = write_parquet(distinct_tickers(later), scratch.path)
+            _warn_if_later(blocks.PRICE_ACTION(restrict_to_universe(bars, ahead.read())), newest)
+        finally:
+            scratch.remove()
     return written
 
 
@@ -75,10 +76,27 @@ def extend_matrix(
 ) -> DataFrame:
     """Add the rows of ``new_bars`` to a matrix built from ``old_bars``, and complete recent targets.
 
-    Both are current bars, and a ticker's new ones are dated after its old ones. Returns the stored
+    Both are current bars, and a ticker's new ones are dated after its old ones. A ticker that has joined
+    the universe gets its whole history, and one that has left it loses its rows. Returns the stored
     rows that were inserted or updated, told apart by ``is_new``.
     """
-    old = restrict_to_universe(old_bars, universe).selectExpr("*", "false AS is_new")
+    stored = matrix.read()
+    known = distinct_tickers(stored).selectExpr("ticker", "false AS is_new")
+    old = restrict_to_universe(old_bars, universe).join(known, "ticker", "left").fillna({"is_new": True})
     new = restrict_to_universe(new_bars, universe).selectExpr("*", "true AS is_new")
-    load = matrix.upsert(blocks.changed_matrix_rows(stack([old, new])))
-    return matrix.read(_IS_NEW, LOAD).where(f"load = '{load}'").drop("load")
+    left = stored.join(universe.select("ticker"), "ticker", "left_anti")
+    load = matrix.upsert(blocks.changed_matrix_rows(stack([old, new])), delete=left)
+    return matrix.read(IS_NEW, LOAD).where(f"load = '{load}'").drop("load")
+
+
+def reconcile_matrix(matrix: KeyedTable, bars: DataFrame, universe: DataFrame) -> DataFrame:
+    """Make a stored matrix that of the current ``bars`` and ``universe``, after any change to either.
+
+    A corrected bar reaches every later average, so features are computed over whole histories, but only
+    rows that differ are inserted, updated or deleted. Returns the whole matrix, with ``is_new`` on the
+    inserted rows.
+    """
+    load = matrix.reconcile(matrix.read(), blocks.feature_matrix(restrict_to_universe(bars, universe)))
+    log.info("%d rows of the matrix changed", matrix.log.receipt(load)["row_count"])
+    is_new = f"(load = '{load}' AND is_new) IS TRUE AS is_new"
+    return matrix.read(IS_NEW, LOAD).selectExpr("* EXCEPT (is_new, load)", is_new)

@@ -5,14 +5,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.jobs.features import extend_matrix, merge_stored_blocks, write_block, write_matrix
+from barloom.jobs.features import extend_matrix, merge_stored_blocks, reconcile_matrix, write_block, write_matrix
+from barloom.jobs.merge import upsert_bars
 from barloom.jobs.publish import publish_bars
 from barloom.operators import blocks, panel, profiles
 from barloom.operators.drops import dated_rows, past_mark
 from barloom.operators.history import add_indicators
 from barloom.operators.indicators import rolling_statistics
+from barloom.operators.screen import screen_universe
 from barloom.schemas import KEYS, TRADING_YEAR
-from barloom.session import scratch_folder
+from barloom.session import checkpointed, scratch_folder
 from barloom.sources.market import Market
 from barloom.sources.tables import KeyedTable
 
@@ -78,6 +80,16 @@ def extend_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return extend_matrix(matrix, market.bars(), new_bars, market.table("watchlist"))
 
 
+def reconcile_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The watchlist's stored matrix, after all delivered corrections and a switch to the screened universe."""
+    market = Market(spark, folder)
+    bars = KeyedTable(spark, scratch_folder(spark, "keyed-bars"), KEYS).replace(market.bars())
+    matrix = KeyedTable(spark, scratch_folder(spark, "matrix"), KEYS)
+    matrix.replace(blocks.feature_matrix(panel.restrict_to_universe(bars.read(), market.table("watchlist"))))
+    corrected = upsert_bars(bars, dated_rows(market.table("bar_drops"))).drop("outcome")
+    return reconcile_matrix(matrix, corrected, checkpointed(screen_universe(*market.screen_inputs())))
+
+
 def yearlong_rolling_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """The rolling statistics of every bar over a look-back of one trading year."""
     closes = panel.select_series(Market(spark, folder).bars(), ["close"])

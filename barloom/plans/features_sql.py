@@ -5,14 +5,17 @@ from barloom.plans.common_sql import (
     BAR,
     BY_DATE,
     CURRENT_BARS,
+    DATED_DROPS,
     EXTENDED_BARS,
     WATCHED,
     correlation,
+    current,
     deviation,
     finite,
     is_past,
     ratio,
 )
+from barloom.plans.universe_sql import SCREEN_UNIVERSE
 from barloom.schemas import BAR_COLUMNS
 
 
@@ -149,6 +152,14 @@ NEWEST_DATE = f"{WITH_FEATURES} SELECT max(date) AS newest_date FROM matrix"
 MISSING_TARGETS = f"""{WITH_FEATURES}
 SELECT count(*) AS row_count, count(*) - count(ret_5d_f) AS rows_without_target FROM shifted"""
 
+_OFFERS = f"(SELECT * FROM daily_bars UNION ALL BY NAME SELECT * FROM {DATED_DROPS})"
+_CORRECTED_BARS = f"SELECT {BAR} FROM ({current(_OFFERS, 'lastupdated DESC, file_name DESC NULLS FIRST')})"
+
+RECONCILE_FEATURE_MATRIX = f"""
+SELECT reconciled.*, stored.ticker IS NULL AS is_new
+FROM ({with_features(_CORRECTED_BARS, f"ticker IN ({SCREEN_UNIVERSE})")} SELECT * FROM matrix) AS reconciled
+LEFT JOIN ({FEATURE_MATRIX}) AS stored USING (ticker, date)"""
+
 EXTEND_FEATURE_MATRIX = f"""{with_features(EXTENDED_BARS)}, changed AS (
     SELECT ticker, date, {is_past("date")} AS is_new FROM filled
     QUALIFY bool_or(is_new) OVER ({BY_DATE} ROWS BETWEEN CURRENT ROW AND 5 FOLLOWING)

@@ -6,7 +6,7 @@ at a time, and nothing that was stored is ever rewritten or removed.
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import cached_property
 from typing import Any, Self
 
@@ -23,10 +23,18 @@ from barloom.sources.parquet import read_parquet, write_parquet
 # The name of the load that stored a row. Names sort in the order of storing.
 LOAD = schema_of(load=StringType())
 
+# Whether a reconciled or extended row's key was new to the table.
+IS_NEW = schema_of(is_new=BooleanType())
+
 _DELETED = schema_of(_deleted=BooleanType())
 _COMPLETE = "complete"
 
 
+def tag_of(load: str) -> str:
+    """The tag in a load's name."""
+    return load.split("-", 2)[2]
+
+
 class Table:
     """An append-only table."""
 
@@ -78,7 +86,7 @@ class Table:
 
     def load_tagged(self, tag: str) -> str | None:
         """The name of the newest load with this tag, if there is one."""
-        return next((name for name in self.loads()[::-1] if name.split("-", 2)[2] == tag), None)
+        return next((name for name in self.loads()[::-1] if tag_of(name) == tag), None)
 
     def receipt(self, load: str) -> dict[str, Any]:
         """What was noted and measured when a load was stored, and its name as ``load``."""
@@ -86,6 +94,10 @@ class Table:
             self._receipts[load] = (self._receipt_folder / load).read_record()
         return self._receipts[load]
 
+    def newest_receipts(self) -> Iterator[dict[str, Any]]:
+        """The receipts from the newest back. Each is opened only when it is reached."""
+        return map(self.receipt, self.loads()[::-1])
+
     def read_loads(self, *extra: StructType) -> DataFrame:
         """The appended rows, with any ``extra`` columns that loads carry beside the table's."""
         loads = self.loads()
@@ -93,7 +105,17 @@ class Table:
             return small_frame(self.spark, [], schema_of(self.schema, *extra))
         if LOAD not in extra:
             return self.read_loads(*extra, LOAD).drop("load")
-        return read_parquet(self.spark, self.path, schema_of(self.schema, *extra)).where(is_one_of("load", loads))
+        rows = read_parquet(self.spark, self.path, schema_of(self.schema, *extra))
+        uncommitted = {name.removeprefix("load=") for name in self.folder.names()} - set(loads)
+        return rows.where(f"NOT {is_one_of('load', uncommitted)}")
+
+    def read_only(self, loads: Sequence[str], *extra: StructType) -> DataFrame:
+        """The rows of some stored loads, with their ``load``. No other load is even listed."""
+        schema = schema_of(self.schema, *extra, LOAD)
+        if not loads:
+            return small_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/load={load}" for load in loads))
 
     def read_load(self, load: str, *extra: StructType) -> DataFrame:
         """The rows of one stored load."""
@@ -167,8 +189,13 @@ class KeyedTable:
         self.create(rows.schema).log.append(rows, _COMPLETE)
         return self
 
-    def upsert(self, rows: DataFrame, tag: str | None = None) -> str:
-        """Insert or replace ``rows``, one per key, and name the load. A repeated tag does nothing."""
+    def upsert(self, rows: DataFrame, tag: str | None = None, delete: DataFrame | None = None) -> str:
+        """Insert or replace ``rows``, one per key, ``delete`` other keys, and name the load.
+
+        A repeated tag does nothing.
+        """
+        if delete is not None:
+            rows = rows.unionByName(delete.selectExpr(*self.keys, "true AS _deleted"), allowMissingColumns=True)
         return self.log.append_once(rows, tag) if tag else self.log.append(rows)["load"]
 
     def reconcile(self, stored: DataFrame, wanted: DataFrame, tag: str | None = None) -> str:
@@ -179,7 +206,16 @@ class KeyedTable:
             stored.selectExpr(*self.keys, f"{packed} AS stored"), self.keys, "full"
         )
         changes = both.where("wanted IS DISTINCT FROM stored")
-        return self.upsert(changes.selectExpr(*self.keys, "wanted.*", "wanted IS NULL AS _deleted"), tag)
+        flags = ["stored IS NULL AS is_new", "wanted IS NULL AS _deleted"]
+        return self.upsert(changes.selectExpr(*self.keys, "wanted.*", *flags), tag)
+
+    def read_updated(self, tags: Collection[str]) -> DataFrame:
+        """The current rows that were written under ``tags``, which must name all loads from some point on."""
+        changes = self.log.read_only([name for name in self.log.loads() if tag_of(name) in tags], _DELETED)
+        return self._newest(changes).where("_deleted IS NOT TRUE").drop("_deleted", "load")
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return keep_greatest(changes, self.keys, "int(substring_index(load, '-', 1))")
 
     def read(self, *extra: StructType) -> DataFrame:
         """The current row of every key, with any ``extra`` columns that its load carries."""
@@ -192,7 +228,7 @@ class KeyedTable:
         if not updates:
             return base.selectExpr(*columns)
         changes = stored.where(f"load > '{complete}'")
-        newest = changes if len(updates) == 1 else keep_greatest(changes, self.keys, "load")
+        newest = changes if len(updates) == 1 else self._newest(changes)
         untouched = base.join(changes, self.keys, "left_anti")
         return untouched.unionByName(newest.where("_deleted IS NOT TRUE")).selectExpr(*columns)
 
