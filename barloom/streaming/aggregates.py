@@ -7,13 +7,14 @@ Each batch is pre-aggregated before its shuffle.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barloom.functions.columns import named
+from barloom.functions.text import is_one_of
 from barloom.operators.drops import past_mark
 from barloom.operators.panel import high_water_mark, require_keys
 from barloom.operators.screen import MIN_VOLUME, flag_candidates, latest_volumes
 from barloom.schemas import BAR_VALUES, KEYS
+from barloom.session import checkpointed
 from barloom.sources.tables import KeyedTable, Table
 from barloom.streaming.progress import Progress
 
@@ -42,7 +43,8 @@ def count_daily_loads(drops: DataFrame, path: str, progress: Progress) -> KeyedT
     """Keep, per bar date, the rows and exact distinct tickers delivered, and how late they came.
 
     A stream cannot count distinct values, and its deduplication sends every copy of a key to one task.
-    Each batch is therefore reduced to one logged row per date and ticker, and its dates are recounted.
+    Each batch therefore logs the tallies of its dates so far, one row per date and ticker. Its receipt
+    names the load that holds each date, so the next batch opens only those of its own dates.
     """
     deliveries = drops.where("date IS NOT NULL").selectExpr(*KEYS, "datediff(file_date, date) AS delay")
 
@@ -61,11 +63,21 @@ def count_daily_loads(drops: DataFrame, path: str, progress: Progress) -> KeyedT
     logged = Table(progress.spark, f"{progress.folder.path}/deliveries").create(per_ticker(deliveries).schema)
     table = KeyedTable(progress.spark, path, ["date"]).create(per_date(logged.read()).schema)
 
-    def store(batch: DataFrame, tag: str) -> None:
-        load = logged.append_once(per_ticker(batch), tag)
-        touched = logged.read_load(load).select("date").distinct()
+    def log_tallies(tallies: DataFrame, tag: str) -> str:
+        last = next(logged.newest_receipts(), {"holders": {}})
+        holders = {date: load or last["load"] for date, load in last["holders"].items()}
         # One short row per calendar day.
-        table.upsert(per_date(logged.read().join(F.broadcast(touched), "date", "left_semi")), tag)
+        dates = [str(row.date) for row in tallies.select("date").distinct().collect()]
+        if held := {date: holders[date] for date in dates if date in holders}:
+            is_current = is_one_of("concat(date, load)", (date + load for date, load in held.items()))
+            earlier = logged.read_only(sorted(set(held.values()))).where(is_current).drop("load")
+            sums = named(total="sum(total)", late="sum(late)", delay="max(delay)")
+            tallies = tallies.unionByName(earlier).groupBy(*KEYS).agg(*sums)
+        return logged.append(tallies, tag, notes={"holders": holders | dict.fromkeys(dates)})["load"]
+
+    def store(batch: DataFrame, tag: str) -> None:
+        load = logged.load_tagged(tag) or log_tallies(checkpointed(per_ticker(batch)), tag)
+        table.upsert(per_date(logged.read_load(load)), tag)
 
     progress.drain(deliveries, store)
     return table

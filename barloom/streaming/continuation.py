@@ -1,17 +1,20 @@
 """Streams that carry a per-ticker computation on from the stored history.
 
 The history is read once, at the first start, and reduced to the few rows per ticker that later bars
-depend on. Streamed bars are logged. A batch recomputes only its own tickers, from those carried rows
-and their logged bars, and stores only the result rows that changed. A late or corrected bar therefore
-takes full effect, and the history's size does not matter to a batch.
+depend on. Streamed bars are logged, and about once a week of bar dates the carried rows are rolled forward
+over them. A batch starts from the last carried rows that precede its earliest bar, recomputes only its own
+tickers, and stores only the result rows that changed. A late or corrected bar therefore takes full effect,
+and a batch costs as much as it is late, however old the stream or long the history.
 """
 
+import datetime as dt
 from collections.abc import Sequence
+from itertools import takewhile
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.dates import is_after
+from barloom.functions.dates import date_literal, is_after, optional_date
 from barloom.operators.drops import past_mark
 from barloom.operators.panel import (
     current_bars,
@@ -21,15 +24,21 @@ from barloom.operators.panel import (
     restrict_to_universe,
 )
 from barloom.schemas import KEYS
-from barloom.sources.tables import KeyedTable, Table
+from barloom.sources.tables import KeyedTable, Table, tag_of
 from barloom.streaming.progress import Progress
 
+_ROLL_FORWARD_AFTER = dt.timedelta(days=7)
+
 
 class Continuation(Protocol):
-    """A computation that can be split at the end of a history."""
+    """A computation that can be split at the end of a history.
+
+    ``settled_on`` names the result column with the date of the last bar that a row depends on.
+    """
 
     inputs: Sequence[str]
     keys: Sequence[str]
+    settled_on: str
 
     def carry(self, bars: DataFrame) -> DataFrame:
         """A bounded number of rows per ticker that stand in for its current ``bars``."""
@@ -37,12 +46,54 @@ class Continuation(Protocol):
     def resume(self, rows: DataFrame) -> DataFrame:
         """The result rows owed to new bars, from carried rows and those flagged ``is_new``."""
 
-
-def resume_with(computation: Continuation, carried: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Resume after the ``carried`` rows with the current version of each ``delivered`` bar."""
-    new = current_bars(delivered).selectExpr(*KEYS, *computation.inputs, "true AS is_new")
-    old = carried.selectExpr("*", "false AS is_new")
-    return computation.resume(old.unionByName(new, allowMissingColumns=True))
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """The carried rows after the last of the same ``rows``."""
+
+
+class _Logs:
+    """A stream's arrivals, and its carried rows as of several dates. Both are tagged by batch."""
+
+    def __init__(self, computation: Continuation, carried: Table, arrivals: Table) -> None:
+        self._computation, self._carried, self._arrivals = computation, carried, arrivals
+
+    def record(self, bars: DataFrame, tag: str) -> dict:
+        """Log a batch once. Its receipt has its ``earliest`` date, and the latest so far as ``reach``."""
+        if load := self._arrivals.load_tagged(tag):
+            return self._arrivals.receipt(load)
+        reach = date_literal(next(self._arrivals.newest_receipts(), {}).get("reach"))
+        dates = {"earliest": "string(min(date))", "reach": f"string(greatest(max(date), {reach}))"}
+        return self._arrivals.append(bars, tag, measure=dates)
+
+    def last_sound_start(self) -> dict:
+        """The receipt of the newest carried rows that no later batch has reached back into."""
+        rolled, earliest = {tag_of(load): load for load in self._carried.loads()}, str(dt.date.max)
+        for batch in self._arrivals.newest_receipts():
+            earliest = min(earliest, batch["earliest"] or earliest)
+            load = rolled.get(tag_of(batch["load"]))
+            if load and self._carried.receipt(load)["through"] < earliest:
+                return self._carried.receipt(load)
+        return self._carried.receipt(self._carried.loads()[0])
+
+    def batches_after(self, start: dict) -> list[str]:
+        """The loads of arrivals since the first with a bar that ``start`` does not cover."""
+        through = start["through"] or ""
+        return [x["load"] for x in takewhile(lambda x: (x["reach"] or "") > through, self._arrivals.newest_receipts())]
+
+    def rows_from(self, start: dict) -> DataFrame:
+        """The carried rows of ``start``, and the current version of every later bar, flagged ``is_new``."""
+        delivered = self._arrivals.read_only(self.batches_after(start)).drop("load")
+        new = current_bars(delivered.where(is_after("date", optional_date(start["through"]))))
+        new = new.selectExpr(*KEYS, *self._computation.inputs, "true AS is_new")
+        old = self._carried.read_load(start["load"]).selectExpr("*", "false AS is_new")
+        return old.unionByName(new, allowMissingColumns=True)
+
+    def start_before(self, date: dt.date, tag: str) -> dict:
+        """The receipt of carried rows that end shortly before ``date``, rolling older ones forward if need be."""
+        start = self.last_sound_start()
+        if date - (optional_date(start["through"]) or dt.date.min) <= _ROLL_FORWARD_AFTER:
+            return start
+        rows = self._computation.advance(self.rows_from(start).where(f"date < {date_literal(date)}"))
+        return self._carried.append(rows, tag, notes={"through": str(date - dt.timedelta(days=1))})
 
 
 def continue_history(
@@ -64,20 +115,25 @@ def continue_history(
     if not carried.loads():
         stored = current_bars(history.where(f"NOT {is_after('date', mark)}"))
         rows = computation.carry(watched(stored).selectExpr(*KEYS, *computation.inputs))
-        carried.create(rows.schema).append(rows)
+        carried.create(rows.schema).append(rows, notes={"through": mark})
 
     stream = past_mark(drops, mark).selectExpr(*KEYS, *computation.inputs, "lastupdated", "file_date")
     arrivals = Table(spark, f"{progress.folder.path}/arrivals").create(stream.schema)
+    logs = _Logs(computation, carried, arrivals)
     result = KeyedTable(spark, path, computation.keys)
+    if not result.log.exists():
+        result.create(computation.resume(logs.rows_from(logs.last_sound_start())).schema)
 
     def store(batch: DataFrame, tag: str) -> None:
-        load = arrivals.append_once(watched(latest_versions(batch)), tag)
-        touched = distinct_tickers(arrivals.read_load(load))
-        old, new = (restrict_to_universe(each.read_loads(), touched) for each in (carried, arrivals))
-        wanted = resume_with(computation, old, new)
-        result.create(wanted.schema).reconcile(restrict_to_universe(result.read(), touched), wanted, tag)
+        arrived = logs.record(watched(latest_versions(batch)), tag)
+        if not arrived["earliest"]:
+            return
+        start = logs.start_before(optional_date(arrived["earliest"]), tag)
+        touched = distinct_tickers(arrivals.read_load(arrived["load"]))
+        wanted = computation.resume(restrict_to_universe(logs.rows_from(start), touched))
+        recent = result.read_updated({tag_of(load) for load in logs.batches_after(start)})
+        unsettled = recent.where(is_after(computation.settled_on, optional_date(start["through"])))
+        result.reconcile(restrict_to_universe(unsettled, touched), wanted, tag)
 
     progress.drain(stream, store)
-    if not result.log.exists():
-        result.create(resume_with(computation, carried.read(), arrivals.read()).schema)
     return result

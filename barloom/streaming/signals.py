@@ -19,12 +19,13 @@ class Macd:
 
     inputs = ("close",)
     keys = KEYS
+    settled_on = "date"
 
-    def carry(self, bars: DataFrame) -> DataFrame:
+    def carry(self, bars: DataFrame, resume: bool = False) -> DataFrame:
         """The last bar that has a close, with its averages, and the bars without one after it."""
         rows = add_indicators(
             bars,
-            ind.macd,
+            partial(ind.macd, resume=resume),
             lambda history: {"_priced": history.overall("max(if(close IS NULL, NULL, date))")},
         )
         return rows.where("date >= _priced").drop("_priced")
@@ -34,6 +35,10 @@ class Macd:
         resumed = add_indicators(rows, partial(ind.macd, resume=True))
         return resumed.where("is_new").drop("close", "is_new")
 
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """What ``carry`` would give after the new bars."""
+        return self.carry(rows.drop("is_new"), resume=True)
+
 
 @dataclass(frozen=True)
 class ReversionAlerts:
@@ -44,6 +49,7 @@ class ReversionAlerts:
 
     inputs = ("close",)
     keys = KEYS
+    settled_on = "date"
 
     def carry(self, bars: DataFrame) -> DataFrame:
         """The closes that the next window still covers."""
@@ -55,12 +61,17 @@ class ReversionAlerts:
         scored = add_indicators(rows, partial(ind.close_zscore, bars=self.bars))
         return scored.where(f"is_new AND {score} < {number(self.below)}").select(*KEYS, "close", score)
 
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """What ``carry`` would give after the new bars."""
+        return self.carry(rows.drop("is_new"))
+
 
 class MaturedTargets:
     """The targets of every bar whose fifth following bar is new."""
 
     inputs = ("close",)
     keys = KEYS
+    settled_on = "matured_on"
 
     def carry(self, bars: DataFrame) -> DataFrame:
         """The bars that still wait for their targets."""
@@ -73,6 +84,10 @@ class MaturedTargets:
         )
         return targets.where("matured_on IS NOT NULL").select(*KEYS, "matured_on", *TARGETS.columns)
 
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """What ``carry`` would give after the new bars."""
+        return self.carry(rows.drop("is_new"))
+
 
 # What the causal channels of later bars need to know about a whole history.
 _TOTALS = {
@@ -85,22 +100,32 @@ _TOTALS = {
 }
 
 
-def _resumed_volume_z(history: History) -> str:
-    """The running z-score, pooling the history's moments with those of the new bars so far."""
+def _totals_so_far(history: History) -> Formulas:
+    """The ``_TOTALS`` at each new bar, pooling the history's moments with those of the new bars so far."""
     volume = f"if(is_new, {VOLUME_OR_ZERO}, NULL)"
     old_count, old_mean, old_variance = (
         f"coalesce({history.so_far(f'first({total})')}, 0)"
         for total in ("bars", "volume_mean", "volume_variance")
     )
-    count, mean, variance = (history.so_far(f"{f}({volume})") for f in ("count", "avg", "var_pop"))
-    lowest = history.so_far(f"min(least({volume}, volume_min))")
-    highest = history.so_far(f"max(greatest({volume}, volume_max))")
-    share = f"try_divide({count}, {old_count} + {count})"
+    count, mean, variance = (f"coalesce({history.so_far(f'{f}({volume})')}, 0)" for f in ("count", "avg", "var_pop"))
+    bars = f"({old_count} + {count})"
+    share = f"try_divide({count}, {bars})"
     gap = f"({mean} - {old_mean})"
     squares = f"{old_count} * ({old_variance} + {gap} * {gap} * {share}) + {count} * {variance}"
-    deviation = f"sqrt(try_divide({squares}, {old_count} + {count} - 1))"
-    score = zscore(VOLUME_OR_ZERO, f"{old_mean} + {gap} * {share}", deviation)
-    return f"if({lowest} = {highest}, 0, {score})"
+    return {
+        "bars": bars,
+        "first_closeadj": history.so_far("first(if(is_new, closeadj, first_closeadj))"),
+        "volume_mean": f"{old_mean} + {gap} * {share}",
+        "volume_variance": f"try_divide({squares}, {bars})",
+        "volume_min": history.so_far(f"min(least({volume}, volume_min))"),
+        "volume_max": history.so_far(f"max(greatest({volume}, volume_max))"),
+    }
+
+
+def _running_volume_z(totals: Formulas) -> str:
+    deviation = "sqrt(try_divide({volume_variance} * {bars}, {bars} - 1))".format_map(totals)
+    score = zscore(VOLUME_OR_ZERO, totals["volume_mean"], deviation)
+    return f"if({totals['volume_min']} = {totals['volume_max']}, 0, {score})"
 
 
 @dataclass(frozen=True)
@@ -111,6 +136,7 @@ class CompletedFrames:
 
     inputs = ("closeadj", "volume")
     keys = SAMPLE_KEYS
+    settled_on = "target_date"
 
     def carry(self, bars: DataFrame) -> DataFrame:
         """Each ticker's last frame, full or not, with its channels and the history's totals."""
@@ -122,11 +148,11 @@ class CompletedFrames:
         return add_indicators(bars, *CAUSAL, totals).where(f"frame_id = (bars - 1) div {self.size}")
 
     def _channels(self, history: History) -> Formulas:
-        base = history.so_far("first(if(is_new, closeadj, first_closeadj))")
+        totals = _totals_so_far(history)
         resumed = {
             "log_return": log_change("closeadj", history.lag("closeadj")),
-            "volume_z": _resumed_volume_z(history),
-            "price_norm": divide("closeadj", base),
+            "volume_z": _running_volume_z(totals),
+            "price_norm": divide("closeadj", totals["first_closeadj"]),
         }
         first_frame = f"coalesce({history.so_far('first(frame_id)')}, 0)"
         frame = f"({history.bar_number()} - 1) div {self.size}"
@@ -139,3 +165,11 @@ class CompletedFrames:
     def resume(self, rows: DataFrame) -> DataFrame:
         """Fill the carried frame first, and keep counting frames from there."""
         return labelled_tensors(add_indicators(rows, self._channels, next_bar), self.size)
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """What ``carry`` would give after the new bars."""
+
+        def totals(history: History) -> Formulas:
+            return {name: history.overall(f"last({sql})") for name, sql in _totals_so_far(history).items()}
+
+        return add_indicators(rows, self._channels, totals).where("is_remainder").drop("is_remainder", "is_new")

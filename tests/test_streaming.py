@@ -133,6 +133,28 @@ def test_a_correction_voids_an_alert_without_reading_the_history_again(spark, tm
     assert alerts_after(31, bar("A", 30, 50.0, lastupdated=stamp(31))) == []
 
 
+@pytest.mark.parametrize(
+    "computation",
+    [signals.Macd(), signals.ReversionAlerts(5, -0.5), signals.MaturedTargets(), signals.CompletedFrames(7)],
+    ids=["macd", "alerts", "targets", "frames"],
+)
+def test_rolling_the_carried_rows_forward_changes_no_result_and_spares_old_loads(spark, tmp_path, computation):
+    rows = [*walk("A", range(66), 0), *walk("LATER", range(33, 66), 1), *walk("GONE", range(35), 2)]
+    history = small_frame(spark, [row for row in rows if row[1] < day(30)], BARS)
+
+    def drain(name):
+        drops, progress = DropFolder(spark, tmp_path / "landing").stream(), Progress(spark, tmp_path / name)
+        return continue_history(computation, drops, history, tmp_path / name / "result", progress)
+
+    for first, corrections in [(30, []), (42, []), (54, [bar("A", 50, 20.0, lastupdated=stamp(70)), bar("GONE", 60)])]:
+        delivered = [row for row in rows if day(first) <= row[1] < day(first + 12)]
+        write_rows(tmp_path / "landing" / file_name(first), delivered + corrections)
+        for part in (tmp_path / "stepwise/arrivals").glob("load=000000001-*/*.parquet") if corrections else ():
+            part.write_text("never opened")
+        stepwise = drain("stepwise")
+    assert_same_rows(stepwise.read(), drain("at_once").read())
+
+
 def test_the_mark_of_the_first_start_lets_late_files_in(spark, tmp_path):
     table = Table(spark, tmp_path / "table").create(BARS)
     table.append(small_frame(spark, [bar("A", 2)], BARS))
