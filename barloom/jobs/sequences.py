@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.functions.columns import named
 from barloom.operators.audits import table_counts
 from barloom.operators.channels import FORWARD
 from barloom.operators.frames import build_frames
@@ -20,7 +21,7 @@ from barloom.sources.universe import read_universe
 
 log = logging.getLogger(__name__)
 
-# A frame file is decoded whole when it is loaded; this many rows make about 100 MB.
+# A damaged frame file is skipped whole, so none is made larger than about 100 MB.
 _ROWS_PER_FRAME_FILE = 4_000_000
 
 
@@ -49,11 +50,11 @@ def read_frames(spark: SparkSession, root: str, size: int = TRADING_YEAR) -> Dat
 
 @dataclass(frozen=True)
 class LoadedFrames:
-    """The frames table, its distinct tickers, and why each skipped file was skipped."""
+    """The frames table, its distinct tickers, and each skipped file's ``path`` and ``problem``."""
 
     table: Written
     tickers: int
-    skipped: dict[str, str]
+    skipped: DataFrame
 
 
 def load_frames(spark: SparkSession, root: str, table: str, size: int = TRADING_YEAR) -> LoadedFrames:
@@ -63,11 +64,14 @@ def load_frames(spark: SparkSession, root: str, table: str, size: int = TRADING_
     leaves the table as it was.
     """
     files = FrameFiles(spark, root, size)
-    if not files.any_loads():
+    if not (expected := files.sound_row_count()):
         raise ValueError(f"none of the frame files under {root} could be loaded")
-    written, skipped = files.write(table)
-    for path, problem in skipped.items():
-        log.warning("skipped %s: %s", path, problem)
+    written = write_parquet(files.sound_rows(), table)
+    if written.row_count != expected:
+        raise OSError(f"read {written.row_count} of {expected} frame rows; files under {root} changed or failed")
+    skipped = files.report.where("problem IS NOT NULL").select("path", "problem")
+    for problem, count, example in skipped.groupBy("problem").agg(*named(count="count(*)", path="min(path)")).collect():
+        log.warning("skipped %d files, such as %s: %s", count, example, problem)
     tickers = table_counts(written.read()).collect()[0].ticker_count
     log.info("stored %d frame rows of %d tickers", written.row_count, tickers)
     return LoadedFrames(written, tickers, skipped)

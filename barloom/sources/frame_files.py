@@ -1,86 +1,115 @@
 """Reading a folder of frame files of which some may be damaged.
 
-Spark's Parquet reader cannot tell an absent column from one that is all NULL, and keeps the first
-rows of a file that breaks halfway. Here each file is decoded by itself in a task, so it loads whole
-or gives the reason why not.
+Spark's Parquet reader reads an absent column as NULL, and keeps the first rows of a file that breaks
+halfway. So every file is checked first, by that same reader: absent columns are given a telltale default,
+and the rows that decode are counted against the footer. The findings are stored as a table, and only the
+sound files are then loaded.
 """
 
-import json
 import re
-from collections.abc import Iterator
-from urllib.parse import unquote, urlsplit
-
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import Observation, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType
-
-from barloom.functions.columns import named
-from barloom.schemas import FRAME_ROWS, schema_of
-from barloom.sources.files import Location
-from barloom.sources.parquet import Written, write_parquet
-
-_DECODED = schema_of(FRAME_ROWS, path=StringType(), problem=StringType())
-_ARROW = to_arrow_schema(_DECODED)
-_COLUMNS = FRAME_ROWS.fieldNames()
-_TICKER_FOLDER = re.compile(r"/([^/]+)/frames_\d+/[^/]+$")
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-def _plain_path(uri: str) -> str:
-    return unquote(urlsplit(uri).path)
+from barloom.functions.columns import first_that_applies, named
+from barloom.functions.text import literal
+from barloom.operators.panel import stack
+from barloom.schemas import FRAME_CHANNELS, FRAME_ROWS
+from barloom.session import allow_nanosecond_timestamps, checkpointed
+from barloom.sources.bars import conform
+from barloom.sources.files import Location, unescaped
 
+_COLUMNS = FRAME_ROWS.fieldNames()
+_TICKER_FOLDER = literal(r"/([^/]+)/frames_\d+/[^/]+$")
+_UNREADABLE = "cannot be decoded"
+_MAX_BROADCAST_FILES = 100_000
 
-def _decode(path: str, content: pa.Buffer) -> pa.Table:
-    file = pq.ParquetFile(pa.BufferReader(content))
-    rows = file.read([name for name in _COLUMNS if name in file.schema_arrow.names], use_threads=False)
-    columns = dict(zip(rows.column_names, rows.columns))
-    if folder := _TICKER_FOLDER.search(_plain_path(path)):
-        columns["ticker"] = pa.repeat(folder[1], len(rows))
-    if absent := [name for name in _COLUMNS if name not in columns]:
-        raise ValueError(f"lacks {', '.join(absent)}")
-    blank = pa.nulls(len(rows), pa.string())
-    return pa.table([*(columns[name] for name in _COLUMNS), blank, blank], _ARROW.names).cast(_ARROW)
+# What a column of each type reads as where a file lacks it. No real frame holds these values.
+_ABSENT = {
+    "string": "'<no such column>'",
+    "date": "DATE '9999-12-31'",
+    "timestamp": "TIMESTAMP '9999-12-31'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-31'",
+    "int": "2147483647",
+    "bigint": "9223372036854775807L",
+    "float": "3.4e38F",
+    "double": "1.7e308D",
+}
 
 
-def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            try:
-                rows, problem = _decode(path, content.as_buffer()).to_batches(), None
-            except (pa.ArrowException, OSError, ValueError) as error:
-                rows, problem = [], str(error)
-            yield pa.RecordBatch.from_pylist([{"path": path, "problem": problem}], _ARROW)
-            yield from rows
+def _path(uri: str = "_metadata.file_path") -> str:
+    return f"regexp_replace({unescaped(uri)}, '^file:/+', 'file:/') AS path"
 
 
 class FrameFiles:
     """The files of full frames of one size under ``root``.
 
     Two layouts are read: this library's frame store, and one folder per ticker with the files
-    ``<ticker>/frames_<size>/frame_*.parquet``, where the folder gives the ticker.
+    ``<ticker>/frames_<size>/frame_*.parquet``, where the folder gives the ticker. ``report`` has each
+    file's ``path`` and its ``problem``, NULL if it is sound.
     """
 
     def __init__(self, spark: SparkSession, root: str, size: int) -> None:
         layouts = [f"window_size={size}/is_remainder=false/*.parquet", f"*/frames_{size}/frame_*.parquet"]
-        found = [f"{root}/{layout}" for layout in layouts if Location(spark, f"{root}/{layout}").matches()]
-        if not found:
+        self._spark = spark
+        self._patterns = [f"{root}/{layout}" for layout in layouts if Location(spark, f"{root}/{layout}").matches()]
+        if not self._patterns:
             raise FileNotFoundError(f"no frame files of size {size} under {root}")
-        self._files = spark.read.load(found, "binaryFile", ignoreCorruptFiles=True)
-        contents = self._files.selectExpr("_metadata.file_path AS path", "content")
-        # Each file gives one row with its path and any problem, and then its frame rows.
-        self._decoded = contents.mapInArrow(_decode_files, _DECODED)
-
-    def any_loads(self) -> bool:
-        """Whether there is a sound file. Reading stops at the first one."""
-        return not self._decoded.where("path IS NOT NULL AND problem IS NULL").isEmpty()
-
-    def write(self, target: str) -> tuple[Written, dict[str, str]]:
-        """Replace ``target`` by the rows of the sound files, and give each other file's problem."""
-        report = Observation()
-        outcomes = "to_json(map_from_entries(collect_list(if(path IS NULL, NULL, struct(path, problem)))))"
-        rows = self._decoded.observe(report, *named(outcomes=outcomes)).where("path IS NULL")
-        written = write_parquet(rows.select(*_COLUMNS), target)
-        problems = dict.fromkeys(map(_plain_path, self._files.inputFiles()), "has no readable bytes")
-        problems |= {_plain_path(path): found for path, found in json.loads(report.get["outcomes"]).items()}
-        return written, {path: problem for path, problem in problems.items() if problem}
+        allow_nanosecond_timestamps(spark)
+        # Other tools store other types, such as timestamps for dates. Each set of types takes one pass.
+        self._schemas = [FRAME_ROWS]
+        self.report = checkpointed(self._check(self._listing()))
+        undecoded, tried = f"problem = '{_UNREADABLE}'", ""
+        while tried := self.report.where(undecoded).where(F.col("path") > tried).agg(F.min("path")).first()[0]:
+            if (schema := self._stored_schema(tried)) not in self._schemas:
+                self._schemas.append(schema)
+                again = self._check(self.report.where(undecoded).select("path", "promised"))
+                self.report = checkpointed(self.report.where(f"({undecoded}) IS NOT TRUE").unionByName(again))
+
+    def _scan(self, schema: StructType, **options: str) -> DataFrame:
+        rows = self._spark.read.schema(schema).options(**options).parquet(*self._patterns).selectExpr("*", _path())
+        from_folder = F.expr(f"nullif(regexp_extract(path, {_TICKER_FOLDER}), '')")
+        return rows.withColumn("ticker", F.coalesce(from_folder, "ticker"))
+
+    def _listing(self) -> DataFrame:
+        """Every file's ``path``, and the rows that its footer has ``promised``."""
+        scan, java = self._scan(FRAME_ROWS, ignoreCorruptFiles="true"), self._spark._jvm
+        # Files without bytes appear in no scan, so the paths come from Spark's own listing, inside the JVM.
+        paths = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+        listed = self._spark._jsparkSession.createDataset(paths, java.org.apache.spark.sql.Encoders.STRING())
+        promised = scan.groupBy("path").agg(*named(promised="count(*)"))
+        return DataFrame(listed.toDF(), self._spark).selectExpr(_path("value")).join(promised, "path", "left")
+
+    def _stored_schema(self, path: str) -> StructType:
+        stored = self._spark.read.parquet(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)).schema
+        usable = {field.name: field.dataType for field in stored if field.dataType.simpleString() in _ABSENT}
+        return StructType([StructField(field.name, usable.get(field.name, field.dataType)) for field in FRAME_ROWS])
+
+    def _check(self, files: DataFrame) -> DataFrame:
+        """Add the ``problem`` of each file when it is read with the newest schema, and that schema's number."""
+        schema = self._schemas[-1]
+        absent = {field.name: _ABSENT[field.dataType.simpleString()] for field in schema}
+        marked = [StructField(x.name, x.dataType, metadata={"EXISTS_DEFAULT": absent[x.name]}) for x in schema]
+        lacking = ", ".join(f"if(bool_or({name} <=> {value}), '{name}', NULL)" for name, value in absent.items())
+        found = self._scan(StructType(marked), ignoreCorruptFiles="true").groupBy("path").agg(
+            *named(decoded="count(*)", lacking=f"'lacks ' || nullif(concat_ws(', ', {lacking}), '')")
+        )
+        damage = {"has no readable rows": "promised IS NULL", _UNREADABLE: "decoded IS DISTINCT FROM promised"}
+        problem = f"coalesce({first_that_applies(damage)}, lacking) AS problem"
+        number = f"{len(self._schemas) - 1} AS schema_number"
+        return files.join(found, "path", "left").selectExpr("path", "promised", problem, number)
+
+    def sound_rows(self) -> DataFrame:
+        """The frame rows of the sound files, with NULL for NaN."""
+        parts = []
+        for number, schema in enumerate(self._schemas):
+            others = self.report.where(f"problem IS NOT NULL OR schema_number != {number}").select("path")
+            others = F.broadcast(others) if others.count() <= _MAX_BROADCAST_FILES else others
+            rows = self._scan(schema, ignoreCorruptFiles="true").join(others, "path", "left_anti")
+            parts.append(conform(rows.select(*_COLUMNS), FRAME_ROWS))
+        return stack(parts).withColumns({name: F.expr(f"nanvl({name}, NULL)") for name in FRAME_CHANNELS})
+
+    def sound_row_count(self) -> int:
+        """How many rows ``sound_rows`` must have."""
+        return self.report.where("problem IS NULL").agg(F.sum("promised")).first()[0] or 0

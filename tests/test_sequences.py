@@ -5,6 +5,7 @@ from math import log
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from barloom.jobs import sequences
@@ -80,11 +81,26 @@ def test_damaged_frame_files_are_skipped_and_reported(spark, three_tickers, tmp_
     (folder / "no bytes.parquet").touch()
     loaded = sequences.load_frames(spark, tmp_path, "table:frames", 3)
     assert (spark.table("frames").count(), loaded.table.row_count, loaded.tickers) == (13, 13, 3)
-    problems = {path.rpartition("/")[2]: problem for path, problem in loaded.skipped.items()}
+    problems = {path.rpartition("/")[2]: problem for path, problem in loaded.skipped.collect()}
     assert problems.keys() == {"cut.parquet", "narrow.parquet", "no bytes.parquet"}
     assert problems["narrow.parquet"] == "lacks price_norm"
 
 
+def test_a_frame_file_that_breaks_halfway_adds_no_row(spark, tmp_path):
+    folder = tmp_path / "store/window_size=3/is_remainder=false"
+    values = [("A", day(number), 0.0, 0.0, number) for number in range(6)]
+    rows = pq.read_table(write_rows(tmp_path / "rows.parquet", values, FRAME_ROWS))
+    write_rows(folder / "sound.parquet", [("B", day(0), 0.0, 0.0, 1.0)], FRAME_ROWS)
+    pq.write_table(rows, folder / "broken.parquet", row_group_size=3, use_dictionary=False)
+    with open(folder / "broken.parquet", "r+b") as file:
+        file.seek(pq.read_metadata(folder / "broken.parquet").row_group(1).column(4).data_page_offset)
+        # Damage made up for the test.
+        file.write(b"\xff" * 20)
+    loaded = sequences.load_frames(spark, tmp_path / "store", str(tmp_path / "table"), 3)
+    assert [row.ticker for row in loaded.table.read().collect()] == ["B"]
+    assert [row.problem for row in loaded.skipped.collect()] == ["cannot be decoded"]
+
+
 def test_a_folder_per_ticker_names_the_ticker(spark, tmp_path):
     rows = pd.DataFrame({"date": pd.to_datetime([day(0)]), "log_return": 1.0, "volume_z": 0, "price_norm": np.nan})
     for folder in ["BRK B/frames_1", "BRK B/remainders", "007/frames_1", "007/frames_2"]:
