@@ -18,6 +18,8 @@ from barloom.jobs.nightly import refresh
 from barloom.jobs.publish import publish_bars, quarantine_bars
 from barloom.jobs.universe import DEFAULT_BUCKET, run_screen
 from barloom.jobs.uploads import reload_tables
+from barloom.models.network_training import Schedule
+from barloom.models.networks import NETWORK_KINDS
 from barloom.operators import frames as framing
 from barloom.operators.blocks import BLOCKS
 from barloom.operators.channels import ALIGNMENTS
@@ -32,7 +34,7 @@ from barloom.sources.tables import KeyedTable, Table
 from barloom.sources.universe import read_universe
 from barloom.streaming import aggregates, signals
 from barloom.streaming.continuation import continue_history
-from barloom.streaming.ingest import CsvIntake, append_daily_files, ingest_csv_lines
+from barloom.streaming.ingest import CsvIntake, drain_landing, ingest_csv_lines, stream_landing
 from barloom.streaming.progress import Progress
 
 SIGNALS = {
@@ -49,14 +51,23 @@ def _bars(spark: SparkSession, source: str, published: bool) -> DataFrame:
     return read_bars(spark, source) if published else current_bars(read_bars(spark, source, origin=True))
 
 
+def _matrix_table(spark: SparkSession, table: str, history: str) -> KeyedTable:
+    return KeyedTable(spark, table, KEYS).create(spark.read.parquet(history).schema, history)
+
+
 def _drop_folder(spark: SparkSession, landing: str, prefix: str) -> landed.DropFolder:
     return landed.DropFolder(spark, landing, DailyName("parquet", prefix))
 
 
-def convert(spark: SparkSession, *, landing: str, output: str, quarantine: str, prefix: str = PREFIX) -> None:
-    """Convert the daily CSV files of a folder to Parquet by file date."""
-    files = landed.read_csv_folder(spark, landing)
-    convert_daily_files(files, output, quarantine, DailyName("csv", prefix))
+def convert(
+    spark: SparkSession, *, landing: str, output: str, quarantine: str, like: str | None = None, prefix: str = PREFIX
+) -> None:
+    """Convert the daily CSV files of a folder to Parquet by file date, with all their columns.
+
+    Files must have the columns of the bars LIKE, or else the nine of a bar. Others are kept as text.
+    """
+    schema = read_bars(spark, like).schema if like else BARS
+    convert_daily_files(landed.read_csv_folder(spark, landing), output, quarantine, DailyName("csv", prefix), schema)
 
 
 def merge(
@@ -111,7 +122,7 @@ def append_metrics(spark: SparkSession, *, table: str, feed: str, history: str |
 
 
 def reload(spark: SparkSession, *, uploads: str, output: str) -> int:
-    """Replace one table per CSV file of a folder; the exit status is 1 if any file failed."""
+    """Replace one catalog table per CSV file of a folder; the exit status is 1 if any file failed."""
     report = reload_tables(landed.read_csv_folder(spark, uploads), output)
     return int(not report.where("status = 'failed'").isEmpty())
 
@@ -178,12 +189,20 @@ def extend_matrix(
     spark: SparkSession, *, table: str, history: str, bars: str, universe: str, published: bool = False
 ) -> None:
     """Add newly merged days to a keyed matrix table, which starts as the matrix snapshot HISTORY."""
-    target = KeyedTable(spark, table, KEYS).create(spark.read.parquet(history).schema, history)
+    target = _matrix_table(spark, table, history)
     current, is_new = _bars(spark, bars, published), is_after("date", high_water_mark(target.read()))
     old, new = current.where(f"NOT {is_new}"), current.where(is_new)
     features.extend_matrix(target, old, new, read_universe(spark, universe))
 
 
+def reconcile_matrix(
+    spark: SparkSession, *, table: str, history: str, bars: str, universe: str, published: bool = False
+) -> None:
+    """Bring a keyed matrix table, which starts as the snapshot HISTORY, in line with corrected bars."""
+    target = _matrix_table(spark, table, history)
+    features.reconcile_matrix(target, _bars(spark, bars, published), read_universe(spark, universe))
+
+
 def frames(
     spark: SparkSession,
     *,
@@ -246,9 +265,25 @@ def train(
     model: Literal[*training.FITTERS],
     output: str,
     size: int = TRADING_YEAR,
+    alpha: float | None = None,
+    trees: int | None = None,
+    depth: int | None = None,
+    learning_rate: float | None = None,
+    epochs: int | None = None,
+    batch_size: int | None = None,
+    shards: int | None = None,
 ) -> None:
-    """Fit, save and evaluate a model on a stored training set."""
-    training.train_and_evaluate(spark, samples, model, output, size)
+    """Fit, save and evaluate a model on a stored training set.
+
+    Ridge takes ALPHA. Trees take TREES, DEPTH and LEARNING_RATE. Networks take EPOCHS, BATCH_SIZE,
+    LEARNING_RATE and SHARDS, the number of tasks that train side by side.
+    """
+    given = {"alpha": alpha, "trees": trees, "depth": depth, "learning_rate": learning_rate}
+    given |= {"epochs": epochs, "batch_size": batch_size, "shards": shards}
+    settings = {name: value for name, value in given.items() if value is not None}
+    if model in NETWORK_KINDS:
+        settings = {"schedule": Schedule(**settings)}
+    training.train_and_evaluate(spark, samples, model, output, size, **settings)
 
 
 def predict(spark: SparkSession, *, samples: str, model: str, output: str) -> None:
@@ -289,18 +324,20 @@ def stream_drops(
     table: str,
     checkpoint: str,
     keep: Literal["rows", "latest", "counts"] = "rows",
+    history: str | None = None,
     prefix: str = PREFIX,
     files_per_batch: int | None = None,
 ) -> None:
-    """Drain landed daily files into a table of new rows, of latest versions, or of daily counts."""
-    drops = _drop_folder(spark, landing, prefix).stream(files_per_batch)
-    progress = Progress(spark, checkpoint)
+    """Drain landed daily files into a table of new rows, of latest versions, or of daily counts.
+
+    The files' columns are those of the earliest one. A new table of rows starts with the Parquet
+    dataset HISTORY, if one is given.
+    """
+    folder, progress = _drop_folder(spark, landing, prefix), Progress(spark, checkpoint)
     if keep == "rows":
-        append_daily_files(drops, Table(spark, table), progress)
-    elif keep == "latest":
-        aggregates.keep_latest_bars(drops, table, progress)
-    else:
-        aggregates.count_daily_loads(drops, table, progress)
+        drain_landing(folder, Table(spark, table), progress, history, files_per_batch)
+    elif (drops := stream_landing(folder, progress, files_per_batch)) is not None:
+        (aggregates.keep_latest_bars if keep == "latest" else aggregates.count_daily_loads)(drops, table, progress)
 
 
 def stream_csv(
@@ -351,14 +388,10 @@ def stream_signal(
     files_per_batch: int | None = None,
 ) -> None:
     """Carry MACD, alerts, targets or training samples on from BARS through landed daily files."""
-    continue_history(
-        SIGNALS[name](),
-        _drop_folder(spark, landing, prefix).stream(files_per_batch),
-        read_bars(spark, bars, origin=True),
-        table,
-        Progress(spark, checkpoint),
-        read_universe(spark, universe) if universe else None,
-    )
+    progress = Progress(spark, checkpoint)
+    if (drops := stream_landing(_drop_folder(spark, landing, prefix), progress, files_per_batch)) is not None:
+        watched = read_universe(spark, universe) if universe else None
+        continue_history(SIGNALS[name](), drops, read_bars(spark, bars, origin=True), table, progress, watched)
 
 
 def query(spark: SparkSession, *, name: str | None = None, folder: str = ".", output: str | None = None) -> None:
@@ -388,6 +421,7 @@ COMMANDS = [
     block,
     matrix,
     extend_matrix,
+    reconcile_matrix,
     frames,
     load_frames,
     windows,

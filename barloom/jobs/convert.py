@@ -1,60 +1,73 @@
 """Converting landed daily CSV files to typed Parquet."""
 
 import logging
-from dataclasses import dataclass
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
+
+from pyspark.sql.types import StructType
 
 from barloom.functions.dates import DAILY_CSV, DailyName
+from barloom.functions.text import is_one_of
 from barloom.operators import csv_lines
-from barloom.schemas import BARS
-from barloom.session import small_frame
-from barloom.sources.files import Location
+from barloom.schemas import BARS, ORIGIN
 from barloom.sources.landing import TextFiles
-from barloom.sources.parquet import Written, write_parquet
+from barloom.sources.parquet import Written, replace_partitions
 
 log = logging.getLogger(__name__)
 
+_CONCURRENT_LAYOUTS = 4
+
 
 @dataclass(frozen=True)
 class Conversion:
-    """The rows that were accepted, the lines that were not, and why whole files failed."""
+    """The declared columns of the converted files, their rejected lines, and why whole files failed."""
 
     accepted: Written
     rejected: Written
     failed_files: dict[str, str]
 
 
+def _further_columns(names: list[str], schema: StructType) -> tuple[tuple[str, int], ...]:
+    """The storable name and the place of each column of a header that ``schema`` does not declare."""
+    declared = {names.index(name) for name in schema.fieldNames()}
+    storable = csv_lines.storable_names(names, [*schema.fieldNames(), *ORIGIN.fieldNames()])
+    return tuple((name, place) for place, name in enumerate(storable) if place not in declared)
+
+
 def convert_daily_files(
-    files: TextFiles, output: str, quarantine: str, naming: DailyName = DAILY_CSV
+    files: TextFiles, output: str, quarantine: str, naming: DailyName = DAILY_CSV, schema: StructType = BARS
 ) -> Conversion:
-    """Write each file's valid lines to its ``file_date`` partition of ``output``.
+    """Write each file's valid lines, with all their columns, to its ``file_date`` partition of ``output``.
 
-    Converting a date again replaces it and leaves other dates alone. A bad line or a bad file does
-    not stop the rest: this run's rejected lines replace ``quarantine``, each with its fault.
+    A file must have the columns of ``schema``, normally that of the table that it will be merged into,
+    and they get its types. Further columns are kept as text. A bad line or file does not stop the rest:
+    rejected lines go, each with its fault, to their file's partition of ``quarantine``. Converting a
+    file again replaces both its partitions and leaves other files alone.
     """
-    spark = files.lines.sparkSession
-    layouts = csv_lines.daily_layouts(files.headers.where(csv_lines.IS_CSV), naming)
-    listed = layouts.select("file_name", "file_date", "file_fault").collect()
-    checked = csv_lines.check_daily_lines(files.lines, layouts).persist()
+    layouts = csv_lines.daily_layouts(files.headers.where(csv_lines.IS_CSV), naming, schema)
+    listed = layouts.drop("places").collect()
+    failed = {file.file_name: file.file_fault for file in listed if file.file_fault}
+    dates_by_layout = defaultdict(list, {(): []})
+    for file in listed:
+        if not file.file_fault:
+            dates_by_layout[_further_columns(file.names, schema)].append(str(file.file_date))
+    checked = csv_lines.check_daily_lines(files.lines, layouts, schema).persist()
+
+    def write_layout(further: tuple, dates: list[str]) -> Written:
+        rows = csv_lines.accepted_rows(checked.where(is_one_of("string(file_date)", dates)), further)
+        return replace_partitions(rows.hint("rebalance", "file_date"), output, "file_date", dates)
+
     try:
-        accepted = write_parquet(
-            csv_lines.accepted_rows(checked),
-            output,
-            partition_by=["file_date"],
-            measure={"dates": "array_join(collect_set(file_date), ' ')"},
-            partitionOverwriteMode="dynamic",
-        )
-        rejected = write_parquet(csv_lines.rejected_lines(checked), quarantine)
+        # A file counts as converted once its date is there, so its rejected lines are stored first.
+        names = [file.file_name for file in listed]
+        rejected = replace_partitions(csv_lines.rejected_lines(checked), quarantine, "file_name", names)
+        with ThreadPoolExecutor(_CONCURRENT_LAYOUTS) as pool:
+            written = list(pool.map(write_layout, dates_by_layout, dates_by_layout.values()))
     finally:
         checked.unpersist()
 
-    # A dynamic overwrite passes over a date that has no rows now, so its old rows are replaced here.
-    for file in listed:
-        if not file.file_fault and str(file.file_date) not in accepted.figures["dates"]:
-            partition = Location(spark, f"{output}/file_date={file.file_date}")
-            if partition.exists():
-                write_parquet(small_frame(spark, [], BARS), partition.path)
-
-    failed = {file.file_name: file.file_fault for file in listed if file.file_fault}
+    accepted = replace(written[0], figures={"row_count": sum(each.row_count for each in written)})
     for name, fault in failed.items():
         log.warning("could not convert %s: %s", name, fault)
     log.info("converted %d lines and rejected %d", accepted.row_count, rejected.row_count)

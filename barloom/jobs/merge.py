@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
-from barloom.functions.columns import named
+from barloom.functions.columns import aliased, named
 from barloom.functions.dates import date_literal, optional_date
 from barloom.functions.text import quoted
+from barloom.operators.csv_lines import typed_field
 from barloom.operators.drops import bar_changes, dated_rows, distinct_per_file, past_mark
 from barloom.operators.panel import high_water_mark, stack
 from barloom.schemas import ORIGIN, schema_of
@@ -28,16 +29,13 @@ _OUTCOME = schema_of(outcome=StringType())
 
 def table_mark(table: Table) -> dt.date | None:
     """The table's greatest date. Merges note it in their receipts, which spares a scan."""
-    loads = table.loads()
-    receipt = table.receipt(loads[-1]) if loads else {}
-    if "mark" not in receipt:
-        return high_water_mark(table.read())
-    return optional_date(receipt["mark"])
+    receipt = next(table.newest_receipts(), {})
+    return optional_date(receipt["mark"]) if "mark" in receipt else high_water_mark(table.read())
 
 
 def consumed_files(table: Table) -> set[str]:
-    """The names of the daily files that were merged into the table."""
-    return {name for load in table.loads() for name in table.receipt(load).get("files", [])}
+    """The names of the daily files that were merged into the table. The last merge's receipt has all."""
+    return set(next((receipt["consumed"] for receipt in table.newest_receipts() if "consumed" in receipt), ()))
 
 
 def append_dated(
@@ -45,12 +43,32 @@ def append_dated(
 ) -> dict:
     """Append to a table whose mark is ``mark``. The rows, new mark and file names commit together."""
     new_mark = f"string(greatest(max(date), {date_literal(mark)}))"
-    return table.append(rows, tag, notes={"files": list(files)}, measure={"mark": new_mark})
+    consumed = sorted(consumed_files(table).union(files))
+    return table.append(rows, tag, notes={"consumed": consumed}, measure={"mark": new_mark})
+
+
+def fit_to_table(delivered: DataFrame, table: Table) -> tuple[DataFrame, list[str]]:
+    """Delivered rows in the table's columns and types, with their origin, and the columns left out.
+
+    A column that the files lack is a ValueError: filled with NULL, it would void all their features.
+    """
+    given, wanted = dict(delivered.dtypes), schema_of(table.schema, ORIGIN)
+    if lacking := [name for name in wanted.fieldNames() if name not in given]:
+        raise ValueError(f"daily files lack these columns of {table.path}: {lacking}")
+    columns = {}
+    for name, kind in ((field.name, field.dataType.simpleString()) for field in wanted):
+        columns[name] = f"cast({quoted(name)} AS {kind})"
+        if given[name] == "string" != kind:
+            columns[name] = f"if({typed_field(quoted(name), kind)[1]}, {columns[name]}, NULL)"
+    unmerged = [name for name in given if name not in columns]
+    if unmerged:
+        log.warning("not merging columns that %s lacks: %s", table.path, unmerged)
+    return delivered.selectExpr(*aliased(columns)), unmerged
 
 
 @dataclass(frozen=True)
 class Merge:
-    """What a merge finds, and after it has run, the load that it stored."""
+    """What a merge finds, and after it has run, the load that it stored and the columns it left out."""
 
     mark: dt.date | None
     files: list[DailyFile]
@@ -58,6 +76,7 @@ class Merge:
     misnamed: list[str]
     appended_rows: int = 0
     load: str | None = None
+    unmerged_columns: Sequence[str] = ()
 
 
 def preview_merge(table: Table, *landings: Drops) -> Merge:
@@ -76,7 +95,7 @@ def preview_merge(table: Table, *landings: Drops) -> Merge:
 
 def _read_files(landings: Sequence[Drops], files: Sequence[DailyFile]) -> list[DataFrame]:
     shares = [[file.name for file in files if each.naming.date_in(file.name)] for each in landings]
-    return [landing.read(names) for landing, names in zip(landings, shares) if names]
+    return [rows for landing, names in zip(landings, shares) if names for rows in landing.scans(names)]
 
 
 def bootstrap_table(table: Table, landings: Sequence[Drops], file: DailyFile) -> None:
@@ -101,12 +120,12 @@ def merge_daily_files(table: Table, *landings: Drops, max_files: int | None = No
         log.info("no new daily files for %s", table.path)
         return merge
     bootstrap_table(table, landings, merge.files[0])
-    columns = [quoted(name) for name in schema_of(table.schema, ORIGIN).fieldNames()]
-    delivered = stack(rows.selectExpr(*columns) for rows in _read_files(landings, merge.files))
-    new_rows = distinct_per_file(past_mark(delivered, merge.mark))
+    delivered, left_out = zip(*(fit_to_table(rows, table) for rows in _read_files(landings, merge.files)))
+    new_rows = distinct_per_file(past_mark(stack(delivered), merge.mark))
     receipt = append_dated(table, new_rows, merge.mark, [file.name for file in merge.files])
     log.info("appended %d rows from %d files", receipt["row_count"], len(merge.files))
-    return replace(merge, appended_rows=receipt["row_count"], load=receipt["load"])
+    unmerged = sorted(set().union(*left_out))
+    return replace(merge, appended_rows=receipt["row_count"], load=receipt["load"], unmerged_columns=unmerged)
 
 
 def append_metrics(table: Table, feed: DataFrame) -> int:

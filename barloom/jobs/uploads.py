@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from barloom.functions.text import literal
-from barloom.operators.csv_lines import profile_uploads, typed_records
+from barloom.operators.audits import column_summaries
+from barloom.operators.csv_lines import profile_uploads, storable_names, typed_records
 from barloom.schemas import schema_of
 from barloom.session import small_frame
+from barloom.sources.catalog import read_named, register
 from barloom.sources.landing import TextFiles
 from barloom.sources.parquet import replace_partition
 
@@ -46,24 +48,21 @@ def _table_name(file_name: str) -> str:
 
 
 def _storable_columns(profile: Sequence[Row]) -> list[tuple[str, str]]:
-    """Names and types in file order. Empty and repeated names get their ordinal as a suffix."""
-    columns: dict[str, tuple[str, str]] = {}
-    for column in sorted(profile, key=lambda row: row.ordinal):
-        name = column.column_name
-        while name.lower() in ("", _FOLDER_COLUMN, *columns):
-            name = f"{name or 'column'}_{column.ordinal}"
-        columns[name.lower()] = (name, column.inferred_type)
-    return list(columns.values())
+    """Names and types in file order."""
+    columns = sorted(profile, key=lambda row: row.ordinal)
+    names = storable_names((column.column_name for column in columns), [_FOLDER_COLUMN])
+    return [(name, column.inferred_type) for name, column in zip(names, columns)]
 
 
-def _reload_file(lines: DataFrame, root: str, profile: Sequence[Row]) -> tuple:
+def _reload_file(files: TextFiles, root: str, profile: Sequence[Row]) -> tuple:
     name, cause = profile[0].file_name, profile[0].fault
     table = _table_name(name)
     if cause is None:
         try:
-            rows = typed_records(lines.where(f"file_name = {literal(name)}"), _storable_columns(profile))
+            rows = typed_records(files.where(f"file_name = {literal(name)}").lines, _storable_columns(profile))
             written = replace_partition(rows, root, _FOLDER_COLUMN, _label(table))
-        except (PySparkException, Py4JJavaError) as error:
+            register(written, table)
+        except (PySparkException, Py4JJavaError, ValueError) as error:
             cause = str(error).splitlines()[0]
         else:
             log.info("loaded %d rows into %s", written.row_count, table)
@@ -73,7 +72,7 @@ def _reload_file(lines: DataFrame, root: str, profile: Sequence[Row]) -> tuple:
 
 
 def reload_tables(files: TextFiles, root: str) -> DataFrame:
-    """Replace one table under ``root`` per CSV file, and report on each file.
+    """Replace one table under ``root`` per CSV file, enter it in the catalog by name, and report on each file.
 
     All files are validated and typed in one pass before anything is written, so a bad file leaves
     its earlier table as it was and does not stop the others. Tables are written side by side;
@@ -84,8 +83,15 @@ def reload_tables(files: TextFiles, root: str) -> DataFrame:
         tables[_table_name(column.file_name)][column.file_name].append(column)
 
     def reload_table(profiles: dict[str, list[Row]]) -> list[tuple]:
-        return [_reload_file(files.lines, root, profiles[name]) for name in sorted(profiles)]
+        return [_reload_file(files, root, profiles[name]) for name in sorted(profiles)]
 
     with ThreadPoolExecutor(_CONCURRENT_TABLES) as pool:
         outcomes = [row for rows in pool.map(reload_table, tables.values()) for row in rows]
     return small_frame(files.lines.sparkSession, outcomes, _REPORT)
+
+
+def summarise_loaded_tables(report: DataFrame) -> DataFrame:
+    """What each column holds, for every table that a report of ``reload_tables`` names as loaded."""
+    spark = report.sparkSession
+    names = sorted({row.table_name for row in report.where("status = 'loaded'").collect()})
+    return column_summaries(spark, {name: read_named(spark, name) for name in names})

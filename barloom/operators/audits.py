@@ -2,22 +2,29 @@
 
 import datetime as dt
 from collections.abc import Mapping
+from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, StringType
 
 from barloom.functions import windows
 from barloom.functions.columns import all_present, first_that_applies, named
 from barloom.functions.dates import days_of_month, is_weekday, weekdays_between
 from barloom.functions.numeric import change, finite, is_finite, number
-from barloom.functions.text import literal
+from barloom.functions.text import literal, parse, quoted
 from barloom.operators.history import Formulas, History, add_indicators
 from barloom.operators.panel import HISTORY_START, by_month, require_keys, stack
 from barloom.operators.screen import trading_days_in_month
-from barloom.schemas import BAR_VALUES, KEYS, PRICES, TRADING_YEAR
+from barloom.schemas import BAR_VALUES, KEYS, PRICES, TRADING_YEAR, schema_of
+from barloom.session import small_frame
 
 # A sketch keeps 2**14 hashes: it is exact up to that many tickers, and off by about 0.8% beyond.
 _SKETCH_BITS = 14
 
+_PLACES = schema_of(table_name=StringType(), ordinal=IntegerType())
+_CELLS = schema_of(_PLACES, value=StringType())
+_COLUMNS = schema_of(_PLACES, column_name=StringType(), data_type=StringType())
+
 
 def table_counts(rows: DataFrame) -> DataFrame:
     """One row: the table's rows, exact distinct tickers, rows without a key, and newest date."""
@@ -130,3 +137,34 @@ def history_coverage(
             full_frames=f"sum(days) div {frame_size}",
         )
     )
+
+
+def _as_cells(name: str, table: DataFrame) -> DataFrame:
+    """Every value of a table as text that is equal exactly where the values are."""
+    # Adding zero turns -0.0 into 0.0.
+    texts = (f"string({quoted(column)}{' + 0' * (kind == 'double')})" for column, kind in table.dtypes)
+    return table.selectExpr(literal(name), f"posexplode(array({', '.join(texts)}))").toDF(*_CELLS.fieldNames())
+
+
+def column_summaries(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per named table and column: its type, its values and distinct values, and their range or length.
+
+    All tables share one pair of aggregations, in which each task first reduces its own repeats.
+    """
+    columns = [(name, at, *column) for name, table in tables.items() for at, column in enumerate(table.dtypes)]
+    cells = stack([small_frame(spark, [], _CELLS), *starmap(_as_cells, tables.items())]).where("value IS NOT NULL")
+    distinct = cells.groupBy(*cells.columns).count()
+    ranges = {
+        "number": ("if(value RLIKE '^[-0-9I]', try_cast(value AS double), NULL)", "data_type IN ('bigint', 'double')"),
+        "date": (parse("value", "date"), "data_type = 'date'"),
+    }
+    figures = {f"{end}_{name}": (f"{end}({x})", test) for name, (x, test) in ranges.items() for end in ("min", "max")}
+    figures["total_length"] = ("sum(count * length(value))", "data_type = 'string'")
+    found = distinct.groupBy("table_name", "ordinal").agg(
+        *named(value_count="sum(count)", distinct_values="count(*)", **{k: x for k, (x, _) in figures.items()})
+    )
+    return small_frame(spark, columns, _COLUMNS).join(found, ["table_name", "ordinal"], "left").selectExpr(
+        *_COLUMNS.fieldNames(),
+        *(f"coalesce({name}, 0) AS {name}" for name in ("value_count", "distinct_values")),
+        *(f"if({test}, {name}, NULL) AS {name}" for name, (_, test) in figures.items()),
+    )

@@ -4,16 +4,17 @@ Inputs are ``lines`` (``file_name``, ``line``) and ``headers`` (``file_name``, `
 checked by itself, so one large file is spread over as many tasks as it has blocks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barloom.functions.columns import aliased, first_that_applies, named
 from barloom.functions.dates import DAILY_CSV, DailyName
-from barloom.functions.text import csv_fields, parse
+from barloom.functions.text import csv_fields, is_number_type, literal, parse
 from barloom.operators.drops import with_file_date
-from barloom.schemas import BAR_COLUMNS, BARS
+from barloom.schemas import BARS
 
 # What suppliers write in a number column to say that there is no value.
 _MISSING_NUMBERS = "'', 'N/A', 'NaN'"
@@ -25,53 +26,70 @@ IS_CSV = "endswith(lower(file_name), '.csv')"
 EMPTY_LINE = "empty_line"
 
 
-def daily_layouts(headers: DataFrame, naming: DailyName = DAILY_CSV) -> DataFrame:
-    """Per file: its date, its ``width``, the ``places`` of the bar columns, and any ``file_fault``."""
+def storable_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """Column names in order. Those that are empty, ``taken`` or repeated in any case get their ordinal."""
+    used, storable = {"", *map(str.lower, taken)}, []
+    for ordinal, name in enumerate(names):
+        while name.lower() in used:
+            name = f"{name or 'column'}_{ordinal}"
+        used.add(name.lower())
+        storable.append(name)
+    return storable
+
+
+def daily_layouts(headers: DataFrame, naming: DailyName = DAILY_CSV, schema: StructType = BARS) -> DataFrame:
+    """Per file: its date, its ``names``, the ``places`` of the declared columns, and any ``file_fault``."""
     files = with_file_date(headers, naming).selectExpr("*", f"{csv_fields('header')} AS names")
-    places = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in BAR_COLUMNS)
-    placed = files.selectExpr(
-        "file_name", "file_date", "array_size(names) AS width", f"array({places}) AS places"
-    )
+    places = ", ".join(f"int(array_position(names, {literal(name)})) - 1" for name in schema.fieldNames())
+    placed = files.selectExpr("file_name", "file_date", "names", f"array({places}) AS places")
     fault = first_that_applies(
         {
             "bad_name": "file_date IS NULL",
-            "no_header": "width IS NULL",
+            "no_header": "names IS NULL",
             "missing_column": "array_contains(places, -1)",
         }
     )
     return placed.selectExpr("*", f"{fault} AS file_fault")
 
 
-def check_daily_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Every line with its ``file_date``, its typed bar columns, and its ``fault``, NULL if none."""
+def typed_field(field: str, kind: str) -> tuple[str, str]:
+    """A daily file's field as the type ``kind``, and whether it holds anything. Only text keeps its spaces."""
+    text = field if kind == "string" else f"trim({field})"
+    return parse(text, kind), f"{text} NOT IN ({_MISSING_NUMBERS if is_number_type(kind) else literal('')})"
+
+
+def check_daily_lines(lines: DataFrame, layouts: DataFrame, schema: StructType = BARS) -> DataFrame:
+    """Every line with its ``file_date``, its typed ``bar``, and its ``fault``, NULL if none.
+
+    A line with columns beyond ``schema`` also keeps all its ``fields`` as text.
+    """
     # Only well-named files are kept, so the broadcast holds at most one short row per calendar day.
-    usable = F.broadcast(layouts.where("file_fault IS NULL"))
-    split = lines.join(usable, "file_name", "left").selectExpr("*", f"{csv_fields('line')} AS fields")
+    usable = layouts.where("file_fault IS NULL").selectExpr("file_name", "file_date", "places", "size(names) AS width")
+    split = lines.join(F.broadcast(usable), "file_name", "left").selectExpr("*", f"{csv_fields('line')} AS fields")
 
-    texts, values, faults = {}, {}, {}
-    for place, column in enumerate(BARS):
-        name, kind = column.name, column.dataType.simpleString()
+    values, faults = {}, {}
+    for place, column in enumerate(schema):
         field = f"get(fields, places[{place}])"
-        texts[f"_{name}"] = field if kind == "string" else f"trim({field})"
-        values[name] = parse(f"_{name}", kind)
-        blanks = _MISSING_NUMBERS if kind == "double" else "''"
-        faults[f"bad_{name}"] = f"{name} IS NULL AND _{name} NOT IN ({blanks})"
+        values[f"value_{place}"], is_filled = typed_field(field, column.dataType.simpleString())
+        faults[f"bad_{column.name}"] = f"value_{place} IS NULL AND {is_filled}"
 
     fault = first_that_applies(
-        {
-            EMPTY_LINE: "line = ''",
-            "bad_file": "file_date IS NULL",
-            "field_count": "size(fields) != width",
-            **faults,
-        }
+        {EMPTY_LINE: "line = ''", "bad_file": "file_date IS NULL", "field_count": "size(fields) != width"}
+    )
+    return split.selectExpr("*", *aliased(values)).selectExpr(
+        "file_name",
+        "line",
+        "file_date",
+        f"struct({', '.join(aliased(dict(zip(schema.fieldNames(), values))))}) AS bar",
+        f"if(width > {len(schema)}, fields, NULL) AS fields",
+        f"coalesce({fault}, {first_that_applies(faults)}) AS fault",
     )
-    typed = split.selectExpr("*", *aliased(texts)).selectExpr("*", *aliased(values))
-    return typed.selectExpr("file_name", "line", "file_date", *BAR_COLUMNS, f"{fault} AS fault")
 
 
-def accepted_rows(checked: DataFrame) -> DataFrame:
-    """The typed bars of the faultless lines, with their ``file_date``."""
-    return checked.where("fault IS NULL").selectExpr("file_date", *BAR_COLUMNS)
+def accepted_rows(checked: DataFrame, further: Iterable[tuple[str, int]] = ()) -> DataFrame:
+    """The typed bars of the faultless lines, with ``file_date`` and ``further`` fields by name and place."""
+    texts = {name: parse(f"fields[{place}]", "string") for name, place in further}
+    return checked.where("fault IS NULL").selectExpr("file_date", "bar.*", *aliased(texts))
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
@@ -86,7 +104,7 @@ def line_counts(checked: DataFrame) -> DataFrame:
             accepted_lines="count_if(fault IS NULL)",
             rejected_lines=f"count_if(fault != '{EMPTY_LINE}')",
             empty_lines=f"count_if(fault = '{EMPTY_LINE}')",
-            newest_date="max(if(fault IS NULL, date, NULL))",
+            newest_date="max(if(fault IS NULL, bar.date, NULL))",
         )
     )
 

@@ -8,7 +8,7 @@ from barloom.jobs import merge
 from barloom.jobs.convert import convert_daily_files
 from barloom.jobs.nightly import refresh
 from barloom.jobs.publish import publish_bars
-from barloom.jobs.uploads import reload_tables
+from barloom.jobs.uploads import reload_tables, summarise_loaded_tables
 from barloom.operators import drops
 from barloom.operators.csv_lines import profile_uploads
 from barloom.schemas import BAR_COLUMNS, BARS, KEYS, ORIGIN
@@ -127,3 +127,8 @@ def new_files(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """The waiting rows, with copies within one file counted once."""
     return drops.distinct_per_file(Market(spark, folder).table("bar_drops"))
+
+
+def catalog_uploaded_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """What every column of the uploads holds, once they are tables that can be queried by name."""
+    return summarise_loaded_tables(reload_tables(Market(spark, folder).uploads(), scratch_folder(spark, "uploads")))

@@ -158,6 +158,31 @@ SELECT file_name, ordinal, column_name, CASE {_FIRST_FITTING_TYPE} ELSE 'string'
     count(*) FILTER (field = '') AS null_count
 FROM cells GROUP BY file_name, ordinal, column_name"""
 
+_TYPED_FIELD = """CASE data_type WHEN 'boolean' THEN lower(field) WHEN 'bigint' THEN try_cast(field AS BIGINT)::TEXT
+    WHEN 'double' THEN (try_cast(field AS DOUBLE) + 0.0::DOUBLE)::TEXT ELSE field END"""
+
+CATALOG_UPLOADED_TABLES = f"""
+WITH columns AS (
+    SELECT file_name, lower(file_name)[:-5] AS table_name, ordinal, column_name, inferred_type AS data_type
+    FROM ({INFER_UPLOAD_SCHEMAS}) QUALIFY file_name = max(file_name) OVER (PARTITION BY table_name)
+), named AS (
+    SELECT * REPLACE (CASE WHEN column_name = '' THEN 'column_' || ordinal
+        WHEN row_number() OVER (PARTITION BY file_name, lower(column_name) ORDER BY ordinal) > 1
+        THEN column_name || '_' || ordinal ELSE column_name END AS column_name)
+    FROM columns
+), cells AS (
+    SELECT named.*, nullif(fields[ordinal + 1], '') AS field
+    FROM named LEFT JOIN (SELECT file_name, {_fields("line")} AS fields FROM upload_lines) USING (file_name)
+)
+SELECT table_name, ordinal, column_name, data_type, count(field) AS value_count,
+    count(DISTINCT {_TYPED_FIELD}) AS distinct_values,
+    min(try_cast(field AS DOUBLE)) FILTER (data_type IN ('bigint', 'double')) AS min_number,
+    max(try_cast(field AS DOUBLE)) FILTER (data_type IN ('bigint', 'double')) AS max_number,
+    min(try_cast(field AS DATE)) FILTER (data_type = 'date') AS min_date,
+    max(try_cast(field AS DATE)) FILTER (data_type = 'date') AS max_date,
+    (sum(length(field)) FILTER (data_type = 'string'))::BIGINT AS total_length
+FROM cells GROUP BY table_name, ordinal, column_name, data_type"""
+
 _REFRESHED_BARS = merged_bars(f"""(SELECT file_date, {BAR} FROM {NEW_DROPS} UNION ALL
     SELECT * FROM ({CONVERT_DAILY_CSV}) WHERE {is_past("file_date")} AND {is_past("date")})""")
 _REFRESHED_UNIVERSE = screened(f"({_REFRESHED_BARS})", EXTENDED_METRICS)

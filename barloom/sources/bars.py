@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from barloom.functions.columns import aliased
 from barloom.functions.text import quoted
 from barloom.schemas import BARS, ORIGIN
+from barloom.sources.catalog import read_named
 from barloom.sources.parquet import CATALOG_PREFIX, write_parquet
 from barloom.sources.tables import KeyedTable, Table
 
@@ -43,7 +44,7 @@ def read_source(spark: SparkSession, source: str, schema: StructType, *extra: St
     ``extra`` columns.
     """
     if source.startswith(CATALOG_PREFIX):
-        rows = spark.table(source.removeprefix(CATALOG_PREFIX))
+        rows = read_named(spark, source.removeprefix(CATALOG_PREFIX))
     elif source.lower().endswith(".csv"):
         rows = spark.read.csv(source, header=True, escape='"')
     elif (table := Table(spark, source)).exists():

@@ -5,30 +5,37 @@ the table that consumed it.
 """
 
 import datetime as dt
+from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Protocol
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
 from barloom.functions.dates import DAILY_CSV, DAILY_PARQUET, DailyName
 from barloom.functions.text import is_one_of, literal
 from barloom.operators.drops import dated_rows, with_file_date
 from barloom.operators.panel import stack
-from barloom.schemas import BARS, HEADERS, schema_of
-from barloom.session import small_frame
+from barloom.schemas import BARS, HEADERS, LINES
+from barloom.session import allow_nanosecond_timestamps, scratch_folder, small_frame
 from barloom.sources.bars import conform
-from barloom.sources.files import Location
+from barloom.sources.files import Location, is_hidden, unescaped
 
 _CONCURRENT_FOOTERS = 8
 
 
-def _decoded(field: str) -> str:
-    """A row's ``file_name`` or ``file_path``, without the URI escapes that Spark leaves in it."""
-    return f"url_decode(replace(_metadata.{field}, '+', '%2B'))"
+def _scans_by_schema(spark: SparkSession, paths: Sequence[str], **options: str) -> list[DataFrame]:
+    """Parquet files or folders, with one scan for all that agree in their columns and types."""
+    allow_nanosecond_timestamps(spark)
+    alike = defaultdict(list)
+    with ThreadPoolExecutor(_CONCURRENT_FOOTERS) as pool:
+        for path, schema in zip(paths, pool.map(lambda path: spark.read.parquet(path).schema.toDDL(), paths)):
+            alike[schema].append(path)
+    return [spark.read.schema(schema).options(**options).parquet(*group) for schema, group in alike.items()]
 
 
 @dataclass(frozen=True, order=True)
@@ -39,16 +46,22 @@ class DailyFile:
     name: str
 
 
-class Drops(Protocol):
+class Drops(ABC):
     """Typed daily files that wait to be merged."""
 
     naming: DailyName
 
+    @abstractmethod
     def names(self) -> list[str]:
         """The names of all files, misnamed ones included."""
 
+    @abstractmethod
+    def scans(self, names: Sequence[str]) -> list[DataFrame]:
+        """Properly named files with ``file_name`` and ``file_date``, one scan for those of equal columns."""
+
     def read(self, names: Sequence[str]) -> DataFrame:
-        """The bars of one or more properly named files, with ``file_name`` and ``file_date``."""
+        """The rows of one or more such files; a column is NULL for files that lack it."""
+        return stack(self.scans(names), fill_missing=True)
 
 
 def find_daily_files(drops: Drops) -> tuple[list[DailyFile], list[str]]:
@@ -59,7 +72,7 @@ def find_daily_files(drops: Drops) -> tuple[list[DailyFile], list[str]]:
 
 
 @dataclass(frozen=True)
-class DropFolder:
+class DropFolder(Drops):
     """A folder of daily Parquet files. A large day may be a folder of part files of that name."""
 
     spark: SparkSession
@@ -71,37 +84,36 @@ class DropFolder:
         entries = Location(self.spark, self.path).names()
         return [name for name in entries if not name.lower().endswith(".csv")]
 
-    def read(self, names: Sequence[str]) -> DataFrame:
+    def scans(self, names: Sequence[str]) -> list[DataFrame]:
         """Open only the named files; columns beyond those of a bar pass through.
 
-        Files may differ in their types, as when whole volumes were once stored as integers. Those
-        that agree share a scan.
+        Files may differ in their types, as when whole volumes were once stored as integers.
         """
-        paths = [f"{self.path}/{name}" for name in names]
-        alike = defaultdict(list)
-        with ThreadPoolExecutor(_CONCURRENT_FOOTERS) as pool:
-            schemas = pool.map(lambda path: self.spark.read.parquet(path).schema.toDDL(), paths)
-            for path, schema in zip(paths, schemas):
-                alike[schema].append(path)
-        scans = (self.spark.read.schema(schema).parquet(*group) for schema, group in alike.items())
-        return with_file_date(stack(conform(self._with_name(rows), BARS) for rows in scans), self.naming)
+        scans = _scans_by_schema(self.spark, [f"{self.path}/{name}" for name in names])
+        return [with_file_date(conform(self._with_name(rows), BARS), self.naming) for rows in scans]
+
+    def earliest_schema(self) -> StructType | None:
+        """The columns of the earliest daily file, as they are stored; None if no file has landed."""
+        files, _ = find_daily_files(self)
+        return _scans_by_schema(self.spark, [f"{self.path}/{files[0].name}"])[0].schema if files else None
 
     def stream(self, files_per_batch: int | None = None, stored_as: StructType | str = BARS) -> DataFrame:
         """The bars of properly named files as they land, however old a file's timestamp is.
 
         ``stored_as`` declares the files' own types, if they differ from those of a bar.
         """
+        allow_nanosecond_timestamps(self.spark)
         reader = self.spark.readStream.schema(stored_as).options(**_stream_options(files_per_batch))
         rows = reader.parquet(f"{self.path}/{self.naming.of('????-??-??')}")
         return dated_rows(conform(self._with_name(rows), BARS), self.naming)
 
     def _with_name(self, rows: DataFrame) -> DataFrame:
         last_named = literal(f"/({self.naming.pattern})(?:/[^/]*)?$")
-        return rows.selectExpr("*", f"regexp_extract({_decoded('file_path')}, {last_named}) AS file_name")
+        return rows.selectExpr("*", f"regexp_extract({unescaped('_metadata.file_path')}, {last_named}) AS file_name")
 
 
 @dataclass(frozen=True)
-class DropTable:
+class DropTable(Drops):
     """The rows of daily files in one table, told apart by ``file_name``."""
 
     rows: DataFrame
@@ -111,13 +123,13 @@ class DropTable:
         """The file listing: one name per file, however many rows it has."""
         return [row.file_name for row in self.rows.select("file_name").distinct().collect()]
 
-    def read(self, names: Sequence[str]) -> DataFrame:
+    def scans(self, names: Sequence[str]) -> list[DataFrame]:
         """The rows of the named files."""
-        return with_file_date(self.rows.where(is_one_of("file_name", names)), self.naming)
+        return [with_file_date(self.rows.where(is_one_of("file_name", names)), self.naming)]
 
 
 @dataclass(frozen=True)
-class ConvertedDrops:
+class ConvertedDrops(Drops):
     """The converter's output: one ``file_date`` partition for each daily CSV file."""
 
     spark: SparkSession
@@ -129,30 +141,54 @@ class ConvertedDrops:
         partitions = Location(self.spark, self.path).names()
         return [self.naming.of(name.removeprefix("file_date=")) for name in partitions]
 
-    def read(self, names: Sequence[str]) -> DataFrame:
+    def scans(self, names: Sequence[str]) -> list[DataFrame]:
         """Read only the partitions of the named files."""
-        rows = self.spark.read.schema(schema_of(BARS, file_date=DateType())).parquet(self.path)
-        dates = [str(self.naming.date_in(name)) for name in names]
+        paths = [f"{self.path}/file_date={self.naming.date_in(name)}" for name in names]
         name = f"{self.naming.of_sql('file_date')} AS file_name"
-        return rows.where(is_one_of("string(file_date)", dates)).selectExpr("*", name)
+        return [rows.selectExpr("*", name) for rows in _scans_by_schema(self.spark, paths, basePath=self.path)]
+
+
+def _drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Within a task, drop the first line of every block that starts its file."""
+    begun = set()
+    for batch in batches:
+        starting = pc.if_else(batch["starts_file"], batch["file_name"], None)
+        new = set(pc.unique(starting).drop_null().to_pylist()) - begun
+        begun |= new
+        cuts = sorted(pc.index(starting, name).as_py() for name in new)
+        for after, before in zip([-1, *cuts], [*cuts, len(batch)]):
+            yield batch.drop_columns("starts_file")[after + 1 : before]
+
+
+def _below_headers(rows: DataFrame) -> DataFrame:
+    # Spark's CSV reader could skip headers too, but it also discards lines of nothing but spaces.
+    return rows.mapInArrow(_drop_first_lines, LINES) if "starts_file" in rows.columns else rows
 
 
 @dataclass(frozen=True)
 class TextFiles:
-    """Text files as two tables: each file's ``header``, and every ``line`` below it."""
+    """Text files as two tables: each file's ``header``, and the ``rows`` that hold its lines."""
 
     headers: DataFrame
-    lines: DataFrame
+    rows: DataFrame
+
+    @property
+    def lines(self) -> DataFrame:
+        """The ``file_name`` and ``line`` of every line below a header."""
+        return _below_headers(self.rows)
 
     def where(self, condition: str) -> "TextFiles":
-        """The files whose ``file_name`` meets a SQL condition."""
-        return TextFiles(self.headers.where(condition), self.lines.where(condition))
+        """The files whose ``file_name`` meets a SQL condition. Others are not opened."""
+        return TextFiles(self.headers.where(condition), self.rows.where(condition))
+
 
+_ONLY_CSV = {"pathGlobFilter": "*.[cC][sS][vV]"}
 
-# The CSV reader drops each file's first line and blank lines. With a separator that text never
-# holds, and no quoting, it hands over every other line whole.
-_WHOLE_LINES = {"header": "true", "sep": "\x1f\x1e\x1f", "quote": "", "pathGlobFilter": "*.[cC][sS][vV]"}
-_NAMED_LINES = (f"{_decoded('file_name')} AS file_name", "line")
+
+def _named_lines(text: DataFrame, skip: int = 0) -> DataFrame:
+    """Scanned lines with their file's name, less its first ``skip`` characters."""
+    name = f"substring({unescaped('_metadata.file_name')}, {skip + 1}) AS file_name"
+    return text.selectExpr(name, "value AS line", "_metadata.file_block_start = 0 AS starts_file")
 
 
 def _stream_options(files_per_batch: int | None) -> dict[str, str]:
@@ -160,20 +196,32 @@ def _stream_options(files_per_batch: int | None) -> dict[str, str]:
     return {"maxFileAge": "36500d", **limit}
 
 
+def _csv_names(folder: Location) -> list[str]:
+    return [name for name in folder.names(hidden=True) if name.lower().endswith(".csv")]
+
+
 def read_csv_headers(spark: SparkSession, path: str) -> DataFrame:
     """The first line of each file in a folder whose name ends in ``.csv``, in any case."""
     folder = Location(spark, path)
-    names = [name for name in folder.names() if name.lower().endswith(".csv")]
-    return small_frame(spark, [(name, (folder / name).first_line()) for name in names], HEADERS)
+    return small_frame(spark, [(name, (folder / name).first_line()) for name in _csv_names(folder)], HEADERS)
 
 
 def read_csv_folder(spark: SparkSession, path: str) -> TextFiles:
-    """The CSV files of a folder. Large files are split over tasks; a record is one line."""
-    lines = spark.read.schema("line string").options(**_WHOLE_LINES).csv(path)
-    return TextFiles(read_csv_headers(spark, path), lines.selectExpr(*_NAMED_LINES))
+    """The CSV files of a folder. Large files are split over tasks; a record is one line.
+
+    No reader of Spark opens a name that starts with ``_`` or ``.``, so such files are read from copies
+    in the scratch space.
+    """
+    folder, rows = Location(spark, path), _named_lines(spark.read.text(str(path), **_ONLY_CSV))
+    if hidden := list(filter(is_hidden, _csv_names(folder))):
+        copies = Location(spark, scratch_folder(spark, "hidden-files"))
+        for name in hidden:
+            (folder / name).copy_to(copies / f"x{name}")
+        rows = rows.union(_named_lines(spark.read.text(copies.path), skip=1))
+    return TextFiles(read_csv_headers(spark, path), rows)
 
 
 def stream_csv_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines below the header of each CSV file that lands in a folder."""
-    options = _WHOLE_LINES | _stream_options(files_per_batch)
-    return spark.readStream.schema("line string").options(**options).csv(path).selectExpr(*_NAMED_LINES)
+    reader = spark.readStream.options(**_ONLY_CSV, **_stream_options(files_per_batch))
+    return _below_headers(_named_lines(reader.text(path)))

@@ -8,21 +8,53 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from barloom.functions.columns import named
 from barloom.functions.dates import DAILY_CSV, DailyName
-from barloom.functions.text import is_one_of
-from barloom.jobs.merge import append_dated, consumed_files, table_mark
+from barloom.functions.text import is_one_of, quoted
+from barloom.jobs.merge import append_dated, consumed_files, fit_to_table, table_mark
 from barloom.operators import csv_lines
 from barloom.operators.drops import distinct_per_file, past_mark
 from barloom.schemas import BARS, ORIGIN
+from barloom.sources.bars import adopt
+from barloom.sources.landing import DropFolder, find_daily_files
 from barloom.sources.tables import Table
 from barloom.streaming.progress import Progress
 
 
+def stream_landing(landing: DropFolder, progress: Progress, files_per_batch: int | None = None) -> DataFrame | None:
+    """A folder's daily files as a stream, with the columns that its earliest file had at the first start.
+
+    There is no stream until a file has landed.
+    """
+    if not find_daily_files(landing)[0]:
+        return None
+    columns = progress.fixed("columns", lambda: landing.earliest_schema().jsonValue())
+    return landing.stream(files_per_batch, StructType.fromJson(columns))
+
+
+def drain_landing(
+    landing: DropFolder,
+    table: Table,
+    progress: Progress,
+    history: str | None = None,
+    files_per_batch: int | None = None,
+) -> None:
+    """Append all daily files that have landed to ``table``, which starts as the Parquet dataset ``history``."""
+    if history:
+        adopt(table, history, BARS)
+    if (drops := stream_landing(landing, progress, files_per_batch)) is not None:
+        append_daily_files(drops, table, progress)
+
+
 def append_daily_files(drops: DataFrame, table: Table, progress: Progress) -> None:
-    """Append the streamed rows that are past the mark of the first start, once per file."""
-    table.create(BARS)
+    """Append the streamed rows that are past the mark of the first start, once per file.
+
+    A missing table is created with the stream's columns.
+    """
+    table.create(drops.drop(*ORIGIN.fieldNames()).schema)
+    drops, _ = fit_to_table(drops, table)
     mark = progress.mark(lambda: table_mark(table))
 
     def store(batch: DataFrame, tag: str) -> None:
@@ -35,7 +67,7 @@ def append_daily_files(drops: DataFrame, table: Table, progress: Progress) -> No
         # A day delivered in parts can span batches; only then is the stored table consulted.
         if begun := consumed_files(table).intersection(names):
             stored = table.read_loads(ORIGIN).where(is_one_of("file_name", begun))
-            rows = rows.subtract(stored.select(*rows.columns))
+            rows = rows.subtract(stored.select(*map(quoted, rows.columns)))
         append_dated(table, rows, table_mark(table) if table.loads() else mark, names, tag)
 
     progress.drain(past_mark(drops, mark), store)

@@ -1,10 +1,12 @@
 """The command line, from landed files to predictions. All rows are made up."""
 
+import pandas as pd
 import pytest
 
 from barloom.cli import main
-from barloom.schemas import BARS, MASTER, METRICS
+from barloom.schemas import BAR_COLUMNS, BARS, MASTER, METRICS
 from barloom.sources.bars import read_source
+from tests.compare import assert_same_rows
 from tests.markets import HEADER, day, file_name, walk, write_rows
 
 TICKERS = ["007", "B"]
@@ -52,6 +54,36 @@ def test_a_matrix_snapshot_is_extended(run):
     assert run(f"extend-matrix --table @extended {inputs}", "extended") == 401 - 21
 
 
+@pytest.mark.parametrize("command", ["extend-matrix", "reconcile-matrix"])
+def test_a_stored_matrix_equals_a_rebuild_after_the_universe_changes(spark, run, tmp_path, command):
+    run("matrix --bars @archive.parquet --universe @universe.csv --store @features --date 2025-01-01")
+    run("merge --table @bars --history @archive.parquet --landing @landing")
+    (tmp_path / "universe.csv").write_text("ticker\nB\n")
+    inputs = "--bars @bars --universe @universe.csv"
+    run(f"{command} --table @kept --history @features/matrix/as_of=2025-01-01 {inputs}")
+    run(f"matrix {inputs} --store @features --date 2025-01-02")
+    rebuilt = spark.read.parquet(f"{tmp_path}/features/matrix/as_of=2025-01-02")
+    assert_same_rows(read_source(spark, f"{tmp_path}/kept", BARS), rebuilt)
+
+
+def test_a_tenth_column_goes_through_streams_and_the_nightly_job_into_the_matrix(spark, run, tmp_path):
+    bars = pd.DataFrame(walk("007", range(403), 0), columns=BAR_COLUMNS).astype({"date": "datetime64[ns]"})
+    bars["closeunadj"] = 2 * bars.close
+    (tmp_path / "wide").mkdir()
+    bars[:400].to_parquet(tmp_path / "wide.parquet", index=False)
+    bars[400:401].to_parquet(tmp_path / "wide" / file_name(400), index=False)
+    assert run("stream-drops --landing @wide --table @bars --history @wide.parquet --checkpoint @c", "bars") == 401
+
+    bars[401:402].to_parquet(tmp_path / "wide" / file_name(401), index=False)
+    for number in (5, 402):
+        bars[number : number + 1].to_csv(tmp_path / "wide" / file_name(number, "csv"), index=False)
+    run("append-metrics --table @metrics --history @volumes.parquet --feed @feed")
+    tables = "--bars @bars --master @master.parquet --metrics @metrics --metrics-feed @feed"
+    assert run(f"nightly {tables} --landing @wide --output @night --date 2025-01-01", "night/converted") == 2
+    matrix = spark.read.parquet(f"{tmp_path}/night/matrix").orderBy("date")
+    assert [row.closeunadj for row in matrix.tail(3)] == list(bars.closeunadj[400:])
+
+
 def test_from_bars_to_predictions(run):
     bars = "--bars @archive.parquet --size 30"
     assert run(f"frames {bars} --align causal --output @frames", "frames") == 800
@@ -59,7 +91,8 @@ def test_from_bars_to_predictions(run):
     assert run(f"windows {bars} --universe @universe.csv --include-last --output @windows", "windows") == 315 + 7
     assert run(f"training-set {bars} --output @samples", "samples") == 26
     assert run(f"training-set {bars} --store @frames --output @samples", "samples") == 26
-    run("train --samples @samples --size 30 --model ridge --output @model")
+    for model in ("mlp --epochs 1 --shards 2", "trees --trees 1 --depth 1", "ridge --alpha 2"):
+        run(f"train --samples @samples --size 30 --model {model} --output @model")
     assert run("predict --samples @samples --model @model --output @scored", "scored") == 26
 
 

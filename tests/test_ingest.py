@@ -4,6 +4,7 @@ import datetime as dt
 
 import pandas as pd
 import pytest
+from pyspark.sql.types import LongType
 
 from barloom.functions.dates import DAILY_PARQUET, DailyName
 from barloom.functions.text import literal
@@ -12,10 +13,11 @@ from barloom.jobs.convert import convert_daily_files
 from barloom.jobs.publish import publish_bars, quarantine_bars
 from barloom.jobs.uploads import reload_tables, upload_path
 from barloom.operators.drops import dated_rows, with_file_date
-from barloom.plans.ingest_sql import NIGHTLY_REFRESH
-from barloom.schemas import BAR_COLUMNS, BARS, KEYS, METRICS, ORIGIN
+from barloom.plans.ingest_sql import CONVERT_DAILY_CSV, NIGHTLY_REFRESH
+from barloom.schemas import BAR_COLUMNS, BARS, HEADERS, KEYS, LINES, METRICS, ORIGIN, schema_of
 from barloom.session import small_frame
-from barloom.sources.landing import ConvertedDrops, DropFolder, DropTable, read_csv_folder
+from barloom.sources.bars import read_source
+from barloom.sources.landing import ConvertedDrops, DropFolder, DropTable, TextFiles, read_csv_folder
 from barloom.sources.market import Market
 from barloom.sources.tables import KeyedTable, Table
 from tests.compare import assert_same_rows, run_sql
@@ -193,9 +195,84 @@ def test_the_nightly_refresh_survives_a_stop_after_every_stage(spark, odd_market
     def stop(*arguments):
         raise InterruptedError
 
+    def conversion():
+        parts = (spark.read.parquet(f"{tmp_path}/{part}") for part in ("converted", "rejected"))
+        return [sorted(rows.collect(), key=str) for rows in parts]
+
+    conversions = []
     for stage in ["merge_daily_files", "append_metrics", "publish_universe", "write_matrix"]:
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(nightly, stage, stop)
             refresh()
+        conversions.append(conversion())
     assert_same_rows(refresh().read(), run_sql(NIGHTLY_REFRESH, odd_market))
     assert (len(bars.loads()), len(metrics.loads())) == (1, 1)
+    assert conversions == [conversion()] * 4
+    assert len(conversions[0][0]) == len(run_sql(CONVERT_DAILY_CSV, odd_market))
+    assert conversions[0][1]
+
+
+def test_converting_one_file_leaves_the_rejected_lines_of_others(spark, landing, tmp_path):
+    def rejected_after_converting(number, *rows):
+        (landing / file_name(number, "csv")).write_text(csv_text(*rows))
+        files = read_csv_folder(spark, str(landing)).where(f"file_name = '{file_name(number, 'csv')}'")
+        rejected = convert_daily_files(files, f"{tmp_path}/out", f"{tmp_path}/bad").rejected
+        return sorted(row.line for row in rejected.read().collect())
+
+    assert rejected_after_converting(0, ["  "]) == ["  "]
+    assert rejected_after_converting(1, ["cut"]) == ["  ", "cut"]
+    assert rejected_after_converting(0, bar("A", 0)) == ["cut"]
+
+
+def test_a_folder_and_the_tables_of_its_lines_give_the_same_uploads(spark, landing, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "16"})
+    files = {
+        "one.csv": ["word", "word", "  ", "", "and a line that starts in one block and ends in another"],
+        "two.csv": ["a,b", "1,2", " "],
+        "_three.csv": ["n", "3"],
+        "no bytes.csv": [],
+    }
+    for name, lines in files.items():
+        (landing / name).write_text("\n".join(lines))
+    headers = small_frame(spark, [(name, next(iter(lines), None)) for name, lines in files.items()], HEADERS)
+    lines = small_frame(spark, [(name, line) for name, lines in files.items() for line in lines[1:]], LINES)
+    expected = sorted(reload_tables(TextFiles(headers, lines), tmp_path / "tables").collect())
+    assert [row.row_count for row in expected] == [1, None, 3, None]
+    assert sorted(reload_tables(read_csv_folder(spark, str(landing)), tmp_path / "folder").collect()) == expected
+    assert spark.sql("SELECT n FROM _three").collect() == [(3,)]
+
+
+def test_a_reload_replaces_the_columns_under_a_name_but_no_managed_table(spark, landing, tmp_path):
+    spark.range(2).write.saveAsTable("precious")
+    (landing / "precious.csv").write_text("id\n7\n")
+    for text, rows in [("a\n1\n", [(1,)]), ("b,c\nx,2.5\n", [("x", 2.5)]), ("b\n1,2\n", [("x", 2.5)]), ("d\n", [])]:
+        (landing / "Q1 v1.2.csv").write_text(text)
+        report = reload_tables(read_csv_folder(spark, str(landing)), tmp_path)
+        assert read_source(spark, "table:q1 v1.2", BARS).collect() == rows
+    assert report.where("table_name = 'precious'").first().status == "failed"
+    assert spark.table("precious").count() == 2
+
+
+@pytest.mark.parametrize("is_declared", [True, False])
+def test_further_columns_are_converted_and_merged_by_name(spark, landing, tmp_path, is_declared):
+    table = Table(spark, tmp_path / "table").create(schema_of(BARS, line=LongType()))
+    values = ",".join(map(str, bar("A", 3)))
+    (landing / file_name(3, "csv")).write_text(f"line,{HEADER},file_date\n 7,{values},x\n7,{values},y\nN/A,{values},\n")
+    converted, files = ConvertedDrops(spark, f"{tmp_path}/converted"), read_csv_folder(spark, str(landing))
+    convert_daily_files(files, converted.path, f"{tmp_path}/bad", schema=table.schema if is_declared else BARS)
+    assert {row.file_date_10 for row in converted.read(converted.names()).collect()} == {"x", "y", None}
+    assert merge.merge_daily_files(table, converted).unmerged_columns == ["file_date_10"]
+    assert set(table.read().collect()) == {(*bar("A", 3), 7), (*bar("A", 3), None)}
+    assert table.read().count() == 2
+
+    write_rows(landing / file_name(4), [bar("A", 4)])
+    with pytest.raises(ValueError, match="lack.*line"):
+        merge.merge_daily_files(table, DropFolder(spark, landing))
+
+
+def test_a_merge_opens_only_the_newest_receipt(spark, landing, table, tmp_path):
+    for number in (3, 4, 5):
+        for receipt in sorted((tmp_path / "table/_receipts").glob("0*"))[:-1]:
+            receipt.write_text("never opened")
+        write_rows(landing / file_name(number), [bar("A", number)])
+        assert merge.merge_daily_files(Table(spark, table.path), DropFolder(spark, landing)).appended_rows == 1
