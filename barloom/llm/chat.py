@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.documents import WORD, whole_text
+from barloom.llm.documents import WORD, whole_text, with_bytes
 
 PART_FIELDS = {
     "type": "string",
@@ -169,12 +169,12 @@ def read_back(conversations: DataFrame) -> DataFrame:
         role = _restore(F.regexp_extract(turn, _TURN, 1), _ROLE_ESCAPES)
         return F.struct(role.alias("role"), _restore(F.regexp_extract(turn, _TURN, 2), _TEXT_ESCAPES).alias("text"))
 
-    def masked(span: Column) -> Column:
-        return F.substring(F.col("formatted").cast("binary"), span["start"] + 1, span["length"]).cast("string")
+    def masked(data: Column) -> Column:
+        return F.transform("loss_spans", lambda span: data.substr(span["start"] + 1, span["length"]).cast("string"))
 
     return conversations.withColumns(
         {
             "turns": F.transform(F.array_remove(F.split("formatted", _CLOSING), ""), parse),
-            "loss_text": _restore(F.array_join(F.transform("loss_spans", masked), ""), _TEXT_ESCAPES),
+            "loss_text": _restore(F.array_join(with_bytes(F.col("formatted"), masked), ""), _TEXT_ESCAPES),
         }
     )

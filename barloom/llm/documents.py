@@ -1,5 +1,7 @@
 """Identifying, sampling and joining the rows of a document table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def with_bytes(text: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to a text's UTF-8 bytes, which it may slice often: a column would be copied each time."""
+    return F.transform(F.array(text.cast("binary")), lambda data: use(data))[0]
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of the id as text leaves the remainder ``fold``; false for a NULL id."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from barloom.functions.columns import named
 from barloom.llm import bwt
 from barloom.llm.batches import changes, mix, raw_bytes
-from barloom.llm.documents import KEY, KEY_SCHEMA, attach, key_columns, unused_name, whole_text
+from barloom.llm.documents import KEY, KEY_SCHEMA, attach, key_columns, unused_name, whole_text, with_bytes
 from barloom.llm.workspace import Workspace
 from barloom.session import checkpointed
 
@@ -240,6 +240,21 @@ def _outside(data: Column, spans: Column) -> Column:
     return F.array_join(gaps, "")
 
 
+def _whole_characters(data: Column, spans: Column) -> Column:
+    """The spans, narrowed until they begin and end between UTF-8 characters."""
+
+    def boundary(offset: Column, direction: int) -> Column:
+        nearby = (offset + direction * step for step in range(4))
+        starts = (F.when(~F.substring(data, at + 1, 1).between(*_CONTINUATION_BYTES), at) for at in nearby)
+        return F.coalesce(*starts, offset)
+
+    def narrowed(span: Column) -> Column:
+        start = boundary(span["start"], 1)
+        return F.struct(start.alias("start"), F.greatest(start, boundary(span["stop"], -1)).alias("stop"))
+
+    return F.transform(spans, narrowed)
+
+
 def mark_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """Add ``spans``, the maximal runs of bytes that repeats cover, and ``kept``, the other bytes.
 
@@ -248,9 +263,9 @@ def mark_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
     A NULL text is empty, and a text shorter than a window loses nothing. Repeated rows are one document,
     so they do not remove each other. Other columns pass through unless they have a result's name.
     """
-    marked = attach(docs, find_repeated_spans(docs, search))
-    marked = marked.withColumns({"spans": F.coalesce("spans", F.array()), "kept": whole_text().cast("binary")})
-    return marked.withColumn("kept", _outside(F.col("kept"), F.col("spans")).cast("binary"))
+    marked = attach(docs, find_repeated_spans(docs, search)).withColumn("spans", F.coalesce("spans", F.array()))
+    kept = with_bytes(whole_text(), lambda data: _outside(data, F.col("spans")))
+    return marked.withColumn("kept", kept.cast("binary"))
 
 
 def remove_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
@@ -259,19 +274,8 @@ def remove_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
     A character that a span covers only in part stays, so valid UTF-8 remains valid. Rows without a span,
     NULL and empty texts among them, are unchanged.
     """
-    name, encoded = unused_name(docs, "_spans"), unused_name(docs, "_bytes")
-    spans, data = F.col(name), F.col(encoded)
-
-    def boundary(offset: Column, direction: int) -> Column:
-        nearby = (offset + direction * step for step in range(4))
-        starts = (F.when(~F.substring(data, at + 1, 1).between(*_CONTINUATION_BYTES), at) for at in nearby)
-        return F.coalesce(*starts, offset)
-
-    def whole_characters(span: Column) -> Column:
-        start = boundary(span["start"], 1)
-        return F.struct(start.alias("start"), F.greatest(start, boundary(span["stop"], -1)).alias("stop"))
-
-    marked = attach(docs, find_repeated_spans(docs, search).withColumnRenamed("spans", name))
-    text = F.when(spans.isNull(), F.col("text")).otherwise(_outside(data, F.transform(spans, whole_characters)))
-    cut = marked.withColumn(encoded, F.col("text").cast("binary")).withColumn("text", text)
-    return cut.where(spans.isNull() | F.col("text").rlike(r"\S")).drop(name, encoded)
+    name = unused_name(docs, "_spans")
+    marked, spans = attach(docs, find_repeated_spans(docs, search).withColumnRenamed("spans", name)), F.col(name)
+    rest = with_bytes(F.col("text"), lambda data: _outside(data, _whole_characters(data, spans)))
+    cut = marked.withColumn("text", F.when(spans.isNull(), F.col("text")).otherwise(rest))
+    return cut.where(spans.isNull() | F.col("text").rlike(r"\S")).drop(name)

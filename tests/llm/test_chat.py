@@ -61,6 +61,11 @@ def test_typed_parts_become_ordered_placeholders_with_references_and_tokens(spar
     assert row.formatted.encode()[start : start + length].decode() == "<document/><image/>é"
 
 
+def test_a_very_long_conversation_is_read_back_whole(spark):
+    (row,) = formatted(spark, [(1, number, "assistant", f"{number:200}") for number in range(30_000)]).collect()
+    assert row.loss_text.split() == list(map(str, range(30_000)))
+
+
 def test_the_plan_has_one_shuffle_and_no_python(spark, capsys):
     formatted(spark, [(1, 0, "user", "a"), (2, 0, "user", "b")]).explain()
     plan = capsys.readouterr().out
