@@ -147,9 +147,15 @@ def replace_partitions(
 def replace_partition(
     rows: DataFrame, root: str, column: str, label: str, measure: Mapping[str, str] | None = None
 ) -> Written:
-    """Replace the folder ``<root>/<column>=<label>``, where ``label`` needs no escaping in a path."""
-    written = replace_partitions(rows.selectExpr("*", f"{literal(label)} AS {column}"), root, column, [label], measure)
-    return Written(rows.sparkSession, f"{root}/{column}={label}", rows.schema, written.figures)
+    """Replace the folder ``<root>/<column>=<label>``, which exists afterwards even without rows.
+
+    ``label`` must need no escaping in a path.
+    """
+    path = f"{root}/{column}={label}"
+    written = replace_partitions(rows.selectExpr("*", f"{literal(label)} AS {column}"), root, column, [], measure)
+    if not written.row_count:
+        rows.limit(0).write.parquet(path, "overwrite")
+    return Written(rows.sparkSession, path, rows.schema, written.figures)
 
 
 def snapshot_path(store: str, as_of: str | dt.date) -> str:
