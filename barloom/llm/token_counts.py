@@ -29,6 +29,10 @@ _DEFAULT_MODEL = "piece_bpe_32k.model"
 _CHARACTER_BITS = 21
 _SLICE_BYTES = 8 << 20
 
+# A level of the trie costs as much as about this many characters read one by one. So few pre-tokens are
+# therefore left out of the trie, if they are both longer than all others and longer than any real word.
+_OUTLIERS, _LONGEST_WORD = 32, 1000
+
 # Scores are added as integers of this many units per nat, so that ties are exact.
 _UNITS = 1 << 24
 
@@ -60,7 +64,7 @@ class UnigramVocabulary:
 
     def __init__(self, pieces: Mapping[str, float]) -> None:
         prefixes = sorted({piece[:end] for piece in pieces for end in range(len(piece) + 1)}, key=lambda x: (len(x), x))
-        states = {prefix: state for state, prefix in enumerate(prefixes)}
+        self._states = states = {prefix: state for state, prefix in enumerate(prefixes)}
         # In this order of states the edges are sorted, and edge i leads to state i + 1.
         self._edges = np.array([states[prefix[:-1]] << _CHARACTER_BITS | ord(prefix[-1]) for prefix in prefixes[1:]])
         self._is_piece = np.array([prefix in pieces for prefix in prefixes])
@@ -83,6 +87,28 @@ class UnigramVocabulary:
 
         A character that is no piece may stand alone, as one token per UTF-8 byte.
         """
+        lengths = pc.utf8_length(pre_tokens).to_numpy()
+        is_outlier = lengths > np.sort(lengths)[:-_OUTLIERS].max(initial=_LONGEST_WORD)
+        counts = np.empty(len(pre_tokens), np.int64)
+        counts[~is_outlier] = self._count_in_trie(pre_tokens.filter(~is_outlier))
+        counts[is_outlier] = list(map(self._count_alone, pre_tokens.filter(is_outlier).to_pylist()))
+        return counts
+
+    def _count_alone(self, pre_token: str) -> int:
+        """The same recurrence along a single path, keeping the best (cost, tokens) of the places ahead."""
+        ahead = {0: (0, 0)}
+        for start, character in enumerate(pre_token):
+            cost, tokens = ahead.pop(start)
+            steps, end = [(start + 1, (cost - self._unknown_score, tokens + len(character.encode())))], start + 1
+            while end <= len(pre_token) and (state := self._states.get(pre_token[start:end])):
+                if self._is_piece.item(state):
+                    steps.append((end, (cost - self._scores.item(state), tokens + 1)))
+                end += 1
+            for end, reached in steps:
+                ahead[end] = min(reached, ahead.get(end, reached))
+        return ahead[len(pre_token)][1]
+
+    def _count_in_trie(self, pre_tokens: pa.Array) -> np.ndarray:
         counts = np.zeros(len(pre_tokens), np.int64)
         # A match is a piece under way at a node: its state, and the best score and count where it began.
         nodes = states = scores = tokens = np.zeros(1, np.int64)

@@ -35,6 +35,7 @@ def best_count(word, pieces):
     st.lists(st.text("abé😀", min_size=1, max_size=9), unique=True),
 )
 def test_counts_are_those_of_the_best_split(pieces, words):
+    words += [word * 1001 for word in words[:1]]
     counts = UnigramVocabulary(pieces).count(pa.array(words, pa.string()))
     assert list(counts) == [best_count(word, pieces) for word in words]
 
