@@ -92,19 +92,31 @@ def write_parquet(
     sort_by: Sequence[str] = (),
     buckets: int | None = None,
     measure: Mapping[str, str] | None = None,
+    expected_rows: int | None = None,
     **options: str,
 ) -> Written:
     """Replace the dataset at ``path``, or the catalog table that ``table:<name>`` names.
 
-    If computing ``rows`` fails, the earlier dataset or table stays as it was.
+    If computing ``rows`` fails, or gives another number than ``expected_rows``, the earlier dataset
+    or table stays as it was.
 
     Rows are counted, and the aggregates in ``measure`` computed, during the write itself. Sorting
     each file by ``sort_by`` lets readers skip row groups by those columns. A catalog table can be
     hashed by ticker into ``buckets``, so that work per ticker reads it without any shuffle.
     """
+
+    def check(count: Callable[[], int]) -> None:
+        if expected_rows is not None and (found := count()) != expected_rows:
+            raise OSError(f"{path} should get {expected_rows} rows, but {found} could be read")
+
+    def save(folder: str) -> None:
+        writer.save(folder, **layout)
+        check(lambda: observation.get["row_count"])
+
     is_table = path.startswith(CATALOG_PREFIX)
     if is_table and rows.sparkSession.catalog.tableExists(path.removeprefix(CATALOG_PREFIX)):
         rows = checkpointed(rows)
+        check(rows.count)
     if buckets:
         if not is_table:
             raise ValueError(f"only a catalog table can have buckets, not {path}")
@@ -118,8 +130,9 @@ def write_parquet(
     layout = {"format": "parquet", "partitionBy": list(partition_by) or None}
     if is_table:
         writer.saveAsTable(path.removeprefix(CATALOG_PREFIX), mode="overwrite", **layout)
+        check(lambda: observation.get["row_count"])
     else:
-        replace_folder(rows.sparkSession, path, lambda folder: writer.save(folder, **layout))
+        replace_folder(rows.sparkSession, path, save)
     return Written(rows.sparkSession, path, rows.schema, observation.get)
 
 
