@@ -64,9 +64,9 @@ def load_frames(spark: SparkSession, root: str, table: str, size: int = TRADING_
     leaves the table as it was.
     """
     files = FrameFiles(spark, root, size)
-    if not (expected := files.sound_row_count()):
+    if not files.sound_row_count():
         raise ValueError(f"none of the frame files under {root} could be loaded")
-    written = write_parquet(files.sound_rows(), table, expected_rows=expected)
+    written = write_parquet(files.sound_rows(), table)
     skipped = files.report.where("problem IS NOT NULL").select("path", "problem")
     for problem, count, example in skipped.groupBy("problem").agg(*named(count="count(*)", path="min(path)")).collect():
         log.warning("skipped %d files, such as %s: %s", count, example, problem)

@@ -101,14 +101,20 @@ class FrameFiles:
         return files.join(found, "path", "left").selectExpr("path", "promised", problem, number)
 
     def sound_rows(self) -> DataFrame:
-        """The frame rows of the sound files, with NULL for NaN."""
+        """The frame rows of the sound files, with NULL for NaN.
+
+        The scan has to pass over read errors, so its rows are checkpointed and counted against the report.
+        """
         parts = []
         for number, schema in enumerate(self._schemas):
             others = self.report.where(f"problem IS NOT NULL OR schema_number != {number}").select("path")
             others = F.broadcast(others) if others.count() <= _MAX_BROADCAST_FILES else others
             rows = self._scan(schema, ignoreCorruptFiles="true").join(others, "path", "left_anti")
             parts.append(conform(rows.select(*_COLUMNS), FRAME_ROWS))
-        return stack(parts).withColumns({name: F.expr(f"nanvl({name}, NULL)") for name in FRAME_CHANNELS})
+        rows = checkpointed(stack(parts).withColumns({name: F.nanvl(name, F.lit(None)) for name in FRAME_CHANNELS}))
+        if rows.count() != self.sound_row_count():
+            raise OSError("frame files changed or failed after they were checked")
+        return rows
 
     def sound_row_count(self) -> int:
         """How many rows ``sound_rows`` must have."""

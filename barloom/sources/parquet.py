@@ -2,15 +2,12 @@
 
 import datetime as dt
 import json
-import posixpath
-import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from barloom.functions.columns import named
@@ -63,25 +60,17 @@ def _measured(rows: DataFrame, measure: Mapping[str, str] | None) -> tuple[DataF
     return rows.observe(observation, *named(row_count="count(*)", **(measure or {}))), observation
 
 
-def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    """Replace the dataset at ``path`` by the one that ``write`` makes at the path that it is given.
+def staged_for(rows: DataFrame, path: str) -> DataFrame:
+    """``rows``, computed in full and staged in the shared folder if they are to replace something at ``path``.
 
-    An earlier dataset stays readable until the new one is complete in a staging folder beside it.
-    Spark then overwrites it, and the staged files are moved in.
+    Spark's overwrite clears its target before it computes anything, so a failure would leave nothing.
     """
-    target = Location(spark, path)
-    if not target.exists():
-        return write(path)
-    staging = Location(spark, f"{posixpath.dirname(target.absolute())}/.staging-{uuid.uuid4().hex}")
-    try:
-        write(staging.path)
-    except BaseException:
-        staging.remove()
-        raise
-    spark.range(0).withColumn("part", F.lit(0)).write.parquet(path, "overwrite", "part")
-    for name in staging.names():
-        (staging / name).move_to(target / name)
-    return staging.remove()
+    spark = rows.sparkSession
+    if path.startswith(CATALOG_PREFIX):
+        is_taken = spark.catalog.tableExists(path.removeprefix(CATALOG_PREFIX))
+    else:
+        is_taken = Location(spark, path).exists()
+    return checkpointed(rows) if is_taken else rows
 
 
 def write_parquet(
@@ -92,31 +81,17 @@ def write_parquet(
     sort_by: Sequence[str] = (),
     buckets: int | None = None,
     measure: Mapping[str, str] | None = None,
-    expected_rows: int | None = None,
     **options: str,
 ) -> Written:
     """Replace the dataset at ``path``, or the catalog table that ``table:<name>`` names.
 
-    If computing ``rows`` fails, or gives another number than ``expected_rows``, the earlier dataset
-    or table stays as it was.
+    If computing ``rows`` fails, the earlier dataset or table stays as it was.
 
     Rows are counted, and the aggregates in ``measure`` computed, during the write itself. Sorting
     each file by ``sort_by`` lets readers skip row groups by those columns. A catalog table can be
     hashed by ticker into ``buckets``, so that work per ticker reads it without any shuffle.
     """
-
-    def check(count: Callable[[], int]) -> None:
-        if expected_rows is not None and (found := count()) != expected_rows:
-            raise OSError(f"{path} should get {expected_rows} rows, but {found} could be read")
-
-    def save(folder: str) -> None:
-        writer.save(folder, **layout)
-        check(lambda: observation.get["row_count"])
-
-    is_table = path.startswith(CATALOG_PREFIX)
-    if is_table and rows.sparkSession.catalog.tableExists(path.removeprefix(CATALOG_PREFIX)):
-        rows = checkpointed(rows)
-        check(rows.count)
+    is_table, rows = path.startswith(CATALOG_PREFIX), staged_for(rows, path)
     if buckets:
         if not is_table:
             raise ValueError(f"only a catalog table can have buckets, not {path}")
@@ -127,12 +102,8 @@ def write_parquet(
     writer = observed.write.options(**_encodings(rows), **options)
     if buckets:
         writer = writer.bucketBy(buckets, "ticker").sortBy(*KEYS)
-    layout = {"format": "parquet", "partitionBy": list(partition_by) or None}
-    if is_table:
-        writer.saveAsTable(path.removeprefix(CATALOG_PREFIX), mode="overwrite", **layout)
-        check(lambda: observation.get["row_count"])
-    else:
-        replace_folder(rows.sparkSession, path, save)
+    save = writer.saveAsTable if is_table else writer.save
+    save(path.removeprefix(CATALOG_PREFIX), "parquet", "overwrite", list(partition_by) or None)
     return Written(rows.sparkSession, path, rows.schema, observation.get)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.sources.parquet import replace_folder
+from barloom.sources.parquet import staged_for
 
 # Tickers are text that must come back exactly: no trimming, and no value that stands for NULL.
 _EXACT_TEXT = {
@@ -16,8 +16,8 @@ _EXACT_TEXT = {
 
 def write_universe(tickers: DataFrame, path: str) -> str:
     """Replace the universe at ``path`` by the non-null tickers, and return the path."""
-    writer = tickers.select("ticker").where("ticker IS NOT NULL").write.options(**_EXACT_TEXT, quoteAll=True)
-    replace_folder(tickers.sparkSession, path, writer.csv)
+    rows = staged_for(tickers.select("ticker").where("ticker IS NOT NULL"), path)
+    rows.write.options(**_EXACT_TEXT).csv(path, mode="overwrite", quoteAll=True)
     return path
 
 

@@ -76,8 +76,6 @@ def test_a_failed_rewrite_leaves_the_earlier_dataset(spark, tmp_path, target):
     write(metrics(spark, A=1.0))
     with pytest.raises(Exception, match="made-up failure"):
         write(failing_halfway(spark))
-    with pytest.raises(OSError, match="should get 2 rows"):
-        write(metrics(spark, C=3.0), expected_rows=2)
     assert volumes(read_source(spark, path, METRICS)) == [("A", 1)]
     assert volumes(write(metrics(spark, B=2.0)).read()) == [("B", 2)]
 
