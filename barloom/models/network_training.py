@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from statistics import NormalDist
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -38,8 +39,7 @@ class Schedule:
     """How a network is trained. Dropout applies to the hidden layers of ``mlp`` only.
 
     ``shards`` tasks train side by side. Choose it so that each has many batches: a few for thousands of
-    samples, hundreds for millions. More shards mean fewer steps, so Adam's rate is ``learning_rate``
-    times the square root of ``shards``.
+    samples, hundreds for millions. An epoch gets about as far as one shard's steps.
     """
 
     epochs: int = 10
@@ -105,8 +105,7 @@ def _train_shard(
     for batch in shuffled_batches(map(standardise, matrices), schedule.batch_size, random):
         loss, found = loss_and_gradients(kind, [layer[0] for layer in state], batch, keep, random)
         seen, summed_loss, step = seen + len(batch), summed_loss + loss * len(batch), step + 1
-        unbiased = (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _MEAN_DECAY**step)
-        rate = schedule.learning_rate * schedule.shards**0.5 * unbiased
+        rate = schedule.learning_rate * (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _MEAN_DECAY**step)
         for (weights, mean, square), gradient in zip(state, found):
             mean += (1 - _MEAN_DECAY) * (gradient - mean)
             square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
@@ -127,6 +126,12 @@ def _initial_state(kind: str, steps: int, seed: int) -> list[np.ndarray]:
     state = [np.zeros((3, units, width + 1), np.float32) for units, width in shapes]
     for layer, (units, width) in zip(state[:-1], shapes):
         layer[0, :, :-1] = random.uniform(-1, 1, (units, width)) * (6 / (units + width)) ** 0.5
+    if kind == "cnn":
+        # A max pool's output lies far above zero. Centre the next layer on its median for standard cells,
+        # or the first epochs go into unlearning that offset.
+        filters, dense = state[0][0], state[1][0]
+        typical_maximum = NormalDist().inv_cdf(0.5 ** (1 / (steps - 2)))
+        dense[:, -1] = -typical_maximum * dense[:, :-1] @ np.linalg.norm(filters, axis=1)
     return state
 
 
