@@ -6,7 +6,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from barloom.llm.documents import unnest, unused_name, whole_text
 
 SLICE_BYTES = 2 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
 
 # What a row counts for beside its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 64
@@ -30,6 +31,15 @@ class Parts(NamedTuple):
     owners: np.ndarray
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send smaller batches to Python, unless the session has a limit of its own.
+
+    Texts fill the default of 64 MB, and each task holds several copies of a batch outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive slices of at most ``limit`` bytes. A longer text is a slice of its own."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES
@@ -103,6 +113,7 @@ def annotate(
 
     Only the text travels to Python, and nothing is shuffled. Invalid UTF-8 arrives as U+FFFD.
     """
+    limit_arrow_batches(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     columns = to_arrow_schema(fields)
 

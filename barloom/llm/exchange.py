@@ -102,6 +102,8 @@ def word_blocks(docs: DataFrame) -> DataFrame:
                 "words": [pack(_gaps(hashes))],
             }
             yield pa.record_batch(block)
+        # Workers outlive their tasks, and the steps that follow allocate through NumPy, not Arrow.
+        pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *key_columns(), whole_text().alias("text"))
     return rows.mapInArrow(encode, f"{BLOCK_SCHEMA}, words binary").withColumn("block", F.monotonically_increasing_id())

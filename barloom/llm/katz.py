@@ -41,6 +41,9 @@ from barloom.sources.files import Location
 # Token ids. Words follow these, the most frequent first, which keeps most ids short.
 UNKNOWN, START, END, FIRST_WORD = range(4)
 
+# The values of a looked-up n-gram: its count, what its total has beyond that, and its backoff weight.
+_COUNT, _SPARE, _BACKOFF = range(3)
+
 _SUMMARY_FILE = "_summary.json"
 _SCORES = f"{DOCS_SCHEMA}, n_tokens long, n_known long, base_score double, score double"
 
@@ -197,41 +200,48 @@ def _entries(rows: pa.RecordBatch, order: int) -> Columns:
     return key, counts, rows["total"].to_numpy() - counts, weights
 
 
+def _answer_columns(block: Block, order: int, n_tokens: int) -> np.ndarray:
+    """For each token, the place in ``_distinct_keys`` of the n-gram that ends there; -1 if none fits."""
+    ends, keys = _ngrams(block, order)
+    keys = hash_rows(keys)
+    by_key = np.argsort(keys)
+    columns = np.full(n_tokens, -1, np.int32)
+    columns[ends[by_key]] = np.cumsum(changes(keys[by_key]), dtype=np.int32) - 1
+    return columns
+
+
 def _score_block(summary: Summary, block: Block, *answers: np.ndarray) -> pa.Table:
     (lengths,) = unpack(block["lengths"])
     starts = offsets_of(lengths)
+    columns = [_answer_columns(block, order + 1, starts[-1]) for order in range(len(answers))]
 
-    def found(order: int) -> np.ndarray:
-        """The values of ``_entries`` for the n-gram that ends at each token."""
-        ends, ids = _ngrams(block, order)
-        values = np.zeros((1 if order == len(answers) else 3, starts[-1]), np.int64)
-        values[:, ends] = answers[order - 1][:, np.unique(hash_rows(ids), return_inverse=True)[1]]
-        return values
+    def found(order: int, value: int) -> np.ndarray:
+        """One of the values of ``_entries``, for the n-gram that ends at each token."""
+        return np.append(answers[order - 1][value], 0)[columns[order - 1]]
 
-    def log_probabilities(order: int, counts: np.ndarray) -> np.ndarray:
-        """Katz's recursion for every token, given the count of its n-gram of this order."""
+    def log_probabilities(order: int) -> np.ndarray:
+        """Katz's recursion for every token: its n-gram's discounted share, or else the weighted backoff."""
         if order == 1:
-            totals, otherwise = summary.unigram_total, np.log10(summary.unknown_probability)
+            result, totals = np.full(starts[-1], np.log10(summary.unknown_probability)), summary.unigram_total
         else:
-            shorter_counts, spare, weights = unigrams if order == 2 else found(order - 1)
-            totals = np.roll(shorter_counts + spare, 1)
-            backoff = np.roll(weights.astype(np.uint32).view(np.float32), 1)
-            otherwise = backoff + log_probabilities(order - 1, shorter_counts)
-        discounted = counts - np.take(summary.discounts[order - 1], counts, mode="clip")
-        with np.errstate(divide="ignore", invalid="ignore"):
-            return np.where(counts > 0, np.log10(discounted / totals), otherwise)
+            result = log_probabilities(order - 1)
+            result += np.roll(found(order - 1, _BACKOFF).astype(np.uint32).view(np.float32), 1)
+            totals = np.roll(found(order - 1, _COUNT) + found(order - 1, _SPARE), 1)
+        counts = found(order, _COUNT)
+        shares = counts - np.take(summary.discounts[order - 1], counts, mode="clip")
+        np.divide(shares, totals, out=shares, where=counts > 0)
+        return np.log10(shares, out=result, where=counts > 0)
 
     def per_text(values: np.ndarray) -> np.ndarray:
         values[starts[:-1]] = 0
         return np.add.reduceat(values, starts[:-1])
 
-    unigrams = found(1)
     return per_document(
         block,
         n_tokens=lengths - 1,
-        n_known=per_text(np.sign(unigrams[0])),
-        base_score=per_text(np.log10((unigrams[0] + 1) / (summary.n_tokens + summary.n_types + 1))),
-        score=per_text(log_probabilities(len(answers), found(len(answers))[0])),
+        n_known=per_text(np.sign(found(1, _COUNT))),
+        base_score=per_text(np.log10((found(1, _COUNT) + 1) / (summary.n_tokens + summary.n_types + 1))),
+        score=per_text(log_probabilities(len(answers))),
     )
 
 

@@ -7,6 +7,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.llm.batches import limit_arrow_batches
 from barloom.session import scratch_folder
 from barloom.sources.files import Location
 
@@ -43,6 +44,7 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, label: str) -> None:
+        limit_arrow_batches(spark)
         self._folder = Location(spark, scratch_folder(spark, label))
         self._numbers = count()
         self._tables: list[tuple[DataFrame, Location]] = []
