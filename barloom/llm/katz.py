@@ -217,7 +217,7 @@ def _score_block(summary: Summary, block: Block, *answers: np.ndarray) -> pa.Tab
 
     def found(order: int, value: int) -> np.ndarray:
         """One of the values of ``_entries``, for the n-gram that ends at each token."""
-        return np.append(answers[order - 1][value], 0)[columns[order - 1]]
+        return np.append(answers[order - 1][value : value + 1], 0)[columns[order - 1]]
 
     def log_probabilities(order: int) -> np.ndarray:
         """Katz's recursion for every token: its n-gram's discounted share, or else the weighted backoff."""
