@@ -7,6 +7,7 @@ to lie, and the words in that place are compared with the window's own.
 """
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,7 @@ from barloom.llm.workspace import Workspace
 from barloom.session import checkpointed
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 
 # How many words some spans cover, if they are sorted and may overlap.
 _COVERED = """aggregate(hit_spans, named_struct('words', 0L, 'reach', 0), (seen, span) -> named_struct(
@@ -27,8 +27,14 @@ _COVERED = """aggregate(hit_spans, named_struct('words', 0L, 'reach', 0), (seen,
 
 
 def _words() -> Column:
-    lowered = F.translate(whole_text(), _UPPER_CASE, _UPPER_CASE.lower())
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
+    plain = F.translate(whole_text(), ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(plain, " "), "").alias("words")
+
+
+def _word_count() -> Column:
+    # A class of single characters is one table look-up, where each range would be a test of its own.
+    separators = "".join(f"\\x{ord(character):02X}" for character in _SEPARATORS)
+    return F.size(F.array_remove(F.split(whole_text(), f"[{separators}]+"), "")).cast("long")
 
 
 def _shingles(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
@@ -111,7 +117,7 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) ->
     strings; an item without an id hits words but is not listed. Repeated rows get equal results.
     Other columns pass through unless they have a result's name.
     """
-    counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"))
+    counted = docs.withColumn("n_words", _word_count())
     marked = attach(counted, find_benchmark_windows(docs, benchmark, **options))
     marked = marked.withColumns({name: F.coalesce(name, F.array()) for name in ("hit_spans", "item_ids")})
     return marked.withColumns({"n_hit": F.expr(_COVERED), "contaminated": F.size("hit_spans") > 0})
