@@ -5,19 +5,25 @@ own their hash ranges, as one compressed parcel per shard. A shard answers each
 so replies carry no keys. A key is sent once per block however often it occurs, and hashes fill all ranges
 evenly, so no word or passage can overload a shard.
 
-A block holds half an input split of text, and a shard about half a block's keys. Raising
-``spark.sql.files.maxPartitionBytes`` thus gives fewer and larger parcels, for more memory per task.
+A block holds half an input split of text, and a shard about half a block's keys. Both grow in number with
+the corpus, so parcels from every block to every shard would grow with its square. A block therefore cuts its
+keys into a bounded number of ranges. Where there are more shards than that, a relay merges one range of
+several blocks and cuts it finer, and the replies return the same way. Relays never change a result. With
+Spark's default splits, the first layer of them appears at 256 GB of text and a second at 2 PB.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm.batches import ROW_BYTES, changes, offsets_of, slices, split_words
@@ -33,6 +39,9 @@ _PARCELS = "block long, shard int, data binary"
 _PARCEL_FIELDS = pa.schema({"block": pa.int64(), "shard": pa.int32(), "data": pa.binary()})
 _SHARDS_PER_BLOCK = 2
 
+# A parcel of a full block stands for at least this much text, which outweighs the cost of handling it.
+_TEXT_PER_PARCEL = 8 << 10
+
 
 def pack(*columns: np.ndarray) -> bytes:
     """Equally long columns of non-negative integers, compressed with their bytes grouped by significance."""
@@ -124,6 +133,15 @@ def _parcel_table(blocks: Sequence[int], shards: Sequence[int], data: Sequence[b
     return pa.table([blocks, shards, data], schema=_PARCEL_FIELDS)
 
 
+def _parcels(sender: int, ranges: int, keys: np.ndarray, columns: Columns, with_keys: bool) -> pa.Table:
+    """Sorted keys and their columns, as a parcel for each of so many equal hash ranges that has any."""
+    owners = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    starts = np.flatnonzero(changes(owners))
+    parts = [slice(*bounds) for bounds in pairwise([*starts, len(keys)])]
+    data = [pack(*([_gaps(keys[at])] if with_keys else []), *(column[at] for column in columns)) for at in parts]
+    return _parcel_table([sender] * len(parts), owners[starts].astype(np.int32), data)
+
+
 def _opened(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The keys and the other columns of some parcels back to back, and the offsets that separate parcels."""
     contents = [unpack(data) for data in parcels["data"]]
@@ -137,6 +155,46 @@ def _replies(parcels: pa.Table, offsets: np.ndarray, answers: np.ndarray) -> pa.
     return _parcel_table(parcels["block"], parcels["shard"], data)
 
 
+def _answers(replies: pa.Table) -> np.ndarray:
+    """The replies to one sender, as a matrix with a column for each key that it sent."""
+    contents = [unpack(data) for data in replies.sort_by("shard")["data"]]
+    return np.concatenate(contents or [np.zeros((1, 0), np.int64)], axis=1)
+
+
+def ranges_per_hop(shards: int, fan_out: int) -> list[int]:
+    """The numbers of nested hash ranges on the shortest way to ``shards``, growing by ``fan_out`` at most."""
+    hops = 1
+    while fan_out**hops < shards:
+        hops += 1
+    factor = min(fan_out, ceil(shards ** (1 / hops)))
+    return [factor**hop for hop in range(1, hops + 1)]
+
+
+def _pass_on(parcels: pa.Table, ranges: int, with_keys: bool) -> pa.Table:
+    """Every entry that a relay received, in parcels of finer ranges."""
+    keys, columns, _ = _opened(parcels)
+    order = np.argsort(keys)
+    return _parcels(parcels["relay"][0].as_py(), ranges, keys[order], columns[:, order], with_keys)
+
+
+def _pass_on_sums(parcels: pa.Table, ranges: int) -> pa.Table:
+    """Each key that a relay received once, with its columns added up, in parcels of finer ranges."""
+    keys, columns, _ = _opened(parcels)
+    keys, places = np.unique(keys, return_inverse=True)
+    sums = [np.bincount(places, column).astype(np.int64) for column in columns]
+    return _parcels(parcels["relay"][0].as_py(), ranges, keys, sums, with_keys=True)
+
+
+def _pass_back(parcels: pa.Table, replies: pa.Table) -> pa.Table:
+    """Answer the parcels that a relay received from the replies to its ``_pass_on_sums``."""
+    keys, _, offsets = _opened(parcels)
+    return _replies(parcels, offsets, _answers(replies)[:, np.unique(keys, return_inverse=True)[1]])
+
+
+def _relayed(relays: GroupedData, forward: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    return relays.applyInArrow(lambda parcels: forward(parcels), _PARCELS)
+
+
 class Exchange:
     """Carries keys between stored ``blocks`` and their shards.
 
@@ -148,18 +206,15 @@ class Exchange:
         self._block_bytes = _block_bytes(blocks.sparkSession)
         n_bytes = blocks.agg(F.sum("n_bytes")).first()[0] or 0
         self.shards = max(least_shards, _SHARDS_PER_BLOCK * n_bytes // self._block_bytes + 1)
+        self._ranges = ranges_per_hop(self.shards, max(2, self._block_bytes // _TEXT_PER_PARCEL))
 
     def _send(self, rows: DataFrame, contents: Callable, with_keys: bool = True) -> DataFrame:
         """Parcels of what ``contents`` yields for a task's rows: a sender, sorted keys and other columns."""
-        shards = self.shards
+        ranges = self._ranges[0]
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for sender, keys, *columns in contents(batches):
-                owners = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-                starts = np.flatnonzero(changes(owners))
-                parts = [slice(*bounds) for bounds in pairwise([*starts, len(keys)])]
-                data = [pack(*([_gaps(keys[at])] if with_keys else []), *(x[at] for x in columns)) for at in parts]
-                yield from _parcel_table([sender] * len(parts), owners[starts].astype(np.int32), data).to_batches()
+                yield from _parcels(sender, ranges, keys, columns, with_keys).to_batches()
 
         return rows.mapInArrow(send, _PARCELS)
 
@@ -169,6 +224,29 @@ class Exchange:
 
         return self._send(self.blocks.drop("docs"), contents, with_keys)
 
+    def _by_relay(self, parcels: DataFrame, ranges: int) -> GroupedData:
+        """Parcels of so many ranges, dealt to as many relays as there are shards. A relay serves one range."""
+        relay = f"pmod(xxhash64(block), {self._ranges[-1] // ranges}) * {ranges} + shard"
+        return parcels.withColumn("relay", F.expr(relay)).groupBy("relay")
+
+    def _delivered(self, parcels: DataFrame, with_keys: bool = True) -> GroupedData:
+        """Parcels that expect no reply, grouped by shard. The last relay may leave their keys behind."""
+        for ranges, finer in pairwise(self._ranges):
+            forward = partial(_pass_on, ranges=finer, with_keys=with_keys or finer < self._ranges[-1])
+            parcels = _relayed(self._by_relay(parcels, ranges), forward)
+        return parcels.groupBy("shard")
+
+    def _round_trip(self, requests: DataFrame, answer: Callable[[GroupedData], DataFrame]) -> DataFrame:
+        """The replies to the blocks' requests, which ``answer`` makes of the parcels that reach each shard."""
+        layers = []
+        for ranges, finer in pairwise(self._ranges):
+            layers.append(self._by_relay(requests, ranges))
+            requests = _relayed(layers[-1], partial(_pass_on_sums, ranges=finer))
+        replies = answer(requests.groupBy("shard"))
+        for relays in reversed(layers):
+            replies = relays.cogroup(replies.groupBy("block")).applyInArrow(_pass_back, _PARCELS)
+        return replies
+
     def reduce(
         self, emit: Callable[[Block], Columns], fold: Callable[[np.ndarray], pa.Table], schema: str
     ) -> DataFrame:
@@ -177,7 +255,8 @@ class Exchange:
         def fold_shard(parcels: pa.Table) -> pa.Table:
             return fold(np.concatenate([unpack(data) for data in parcels["data"]], axis=1))
 
-        return self._requests(emit, with_keys=False).groupBy("shard").applyInArrow(fold_shard, schema)
+        parcels = self._requests(emit, with_keys=len(self._ranges) > 1)
+        return self._delivered(parcels, with_keys=False).applyInArrow(fold_shard, schema)
 
     def totals(self, count: Callable[[Block], Columns]) -> DataFrame:
         """Replies that hold each key's sum over all blocks. ``count`` gives sorted keys and their counts."""
@@ -187,7 +266,7 @@ class Exchange:
             _, places = np.unique(keys, return_inverse=True)
             return _replies(parcels, offsets, np.bincount(places, counts).astype(np.int64)[None, places])
 
-        return self._requests(count).groupBy("shard").applyInArrow(answer, _PARCELS)
+        return self._round_trip(self._requests(count), lambda shards: shards.applyInArrow(answer, _PARCELS))
 
     def look_up(
         self,
@@ -205,7 +284,7 @@ class Exchange:
         def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for columns in map(entries, _gathered(batches, limit)):
                 order = np.argsort(columns[0])
-                yield 0, *(column[order] for column in columns)
+                yield TaskContext.get().partitionId(), *(column[order] for column in columns)
 
         def answer(parcels: pa.Table, stock: pa.Table) -> pa.Table:
             if not len(parcels):
@@ -218,8 +297,8 @@ class Exchange:
                 answers = np.where(places >= 0, values[:, places], 0)
             return _replies(parcels, offsets, answers)
 
-        requests = self._requests(lambda block: [ask(block)]).groupBy("shard")
-        return requests.cogroup(self._send(table, contents).groupBy("shard")).applyInArrow(answer, _PARCELS)
+        requests, stocks = self._requests(lambda block: [ask(block)]), self._delivered(self._send(table, contents))
+        return self._round_trip(requests, lambda shards: shards.cogroup(stocks).applyInArrow(answer, _PARCELS))
 
     def gather(self, replies: Sequence[DataFrame], finish: Callable[..., pa.Table], schema: str) -> DataFrame:
         """What ``finish`` makes of each block and one matrix of answers from each of ``replies``.
@@ -232,10 +311,7 @@ class Exchange:
             mail = mail.union(replies[topic].withColumn("topic", F.lit(topic)))
 
         def finish_block(block: pa.Table, parcels: pa.Table) -> pa.Table:
-            def answers(topic: int) -> np.ndarray:
-                own = parcels.filter(pc.equal(parcels["topic"], topic)).sort_by("shard")
-                return np.concatenate([unpack(data) for data in own["data"]] or [np.zeros((1, 0), np.int64)], axis=1)
-
-            return finish(block.to_struct_array()[0], *map(answers, topics))
+            answers = (_answers(parcels.filter(pc.equal(parcels["topic"], topic))) for topic in topics)
+            return finish(block.to_struct_array()[0], *answers)
 
         return self.blocks.groupBy("block").cogroup(mail.groupBy("block")).applyInArrow(finish_block, schema)
