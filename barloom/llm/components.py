@@ -10,15 +10,15 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(*named(lowest="min(component)"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours on to its lowest one."""
-    onward = _lowest_neighbours(edges).withColumnRenamed("node", "component")
+    onward = lowest.withColumnRenamed("node", "component")
     return edges.join(onward, "component", "left").selectExpr("node", "coalesce(lowest, component) AS component")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
-    joined = edges.join(_lowest_neighbours(edges), "node")
+    joined = edges.join(lowest, "node")
     return joined.selectExpr("if(component = lowest, node, component) AS node", "lowest AS component").distinct()
 
 
@@ -38,6 +38,8 @@ def connected_components(work: Workspace, links: DataFrame) -> DataFrame:
     edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS component")
     edges = work.store(edges)
     while not _are_stars(edges):
-        before, edges = edges, work.store(_small_star(_large_star(edges)))
-        work.discard(before)
+        for step in (_large_star, _small_star):
+            lowest = work.store(_lowest_neighbours(edges))
+            before, edges = edges, work.store(step(edges, lowest))
+            work.discard(before, lowest)
     return edges

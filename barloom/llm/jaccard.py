@@ -169,7 +169,7 @@ class _Index:
     def hub_candidates(self) -> DataFrame:
         """Every posting paired with just one other of its token: the one with the most room to spare."""
         hubs = self.postings.groupBy("token").agg(*named(y="min(struct(size - reach, node, size, reach, parity))"))
-        met = self.postings.selectExpr("token", "struct(*) AS x").join(hubs, "token")
+        met = self.postings.selectExpr("token", "struct(*) AS x").join(self._work.store(hubs), "token")
         return self._distinct_pairs(met.where(f"x.node != y.node AND {self._compatible()}"))
 
     def candidates(self, components: DataFrame | None = None) -> DataFrame:
@@ -236,7 +236,7 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
         if not bridges.isEmpty():
             components = connected_components(work, bridges.select("a", "b").union(components))
         members = work.store(_with_components(index.nodes.select("node", "digest", "first_doc"), components))
-        leaders = members.groupBy("component").agg(*named(leader="min(first_doc)"))
+        leaders = work.store(members.groupBy("component").agg(*named(leader="min(first_doc)")))
         grouped = index.per_document(members.join(leaders, "component").select("digest", "leader")).selectExpr(
             "doc_id",
             "n_shingles",

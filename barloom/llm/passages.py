@@ -113,10 +113,10 @@ def _anchored_runs(strings: DataFrame, window: int, anchor_bytes: int, with_piec
     return strings.mapInArrow(cut, _ANCHORED_RUNS + ", piece binary" * with_pieces)
 
 
-def _suspect_runs(texts: DataFrame, search: Search) -> DataFrame:
+def _suspect_runs(work: Workspace, texts: DataFrame, search: Search) -> DataFrame:
     """Per document, the ``runs`` whose anchor occurs more than once in the corpus."""
     runs = _anchored_runs(texts, search.window_bytes, search.anchor_bytes)
-    repeated = runs.groupBy("anchor").agg(*named(total="sum(occurrences)")).where("total > 1")
+    repeated = work.store(runs.groupBy("anchor").agg(*named(total="sum(occurrences)")).where("total > 1").drop("total"))
     suspects = runs.join(repeated, "anchor", "left_semi")
     return suspects.groupBy(*KEY).agg(*named(runs="sort_array(collect_set(struct(start, windows, anchor)))"))
 
@@ -225,7 +225,7 @@ def find_repeated_spans(docs: DataFrame, search: Search = Search()) -> DataFrame
     """The ``KEY`` and ``spans`` of the documents that repeat anything, as in ``mark_repeats``."""
     texts = docs.select(*key_columns(), F.lit(0).alias("start"), whole_text().cast("binary").alias("piece"))
     with Workspace(docs.sparkSession, "passages") as work:
-        suspects = work.store(_suspect_runs(texts, search))
+        suspects = work.store(_suspect_runs(work, texts, search))
         runs = texts.drop("start").join(suspects, KEY).select(*KEY, "piece", F.inline("runs"))
         pieces = runs.withColumn("piece", F.expr(f"substring(piece, start + 1, windows + {search.window_bytes - 1})"))
         earliest = work.store(_earliest_runs(_uncrowded(work, work.store(_distinct(pieces)), search), search))

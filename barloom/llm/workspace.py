@@ -60,7 +60,11 @@ class Workspace:
         return f"{self._folder.path}/{next(self._numbers)}"
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` now, as a table of this workspace."""
+        """Compute ``rows`` now, as a table of this workspace.
+
+        Store a summary before joining it back to its rows. Spark splits a hot join key over several
+        tasks only if both sides come straight from a shuffle, which an aggregate on that key does not.
+        """
         place = Location(rows.sparkSession, self.new_path())
         table = store(rows, place.path)
         self._tables.append((table, place))
