@@ -36,6 +36,10 @@ _LEAST_LIFT = 3
 # The logit that a sentence's cues must outweigh. As weights are penalised, it is also the price of a cue.
 _BIAS = -7.0
 
+# Each step of the fit hides this share of the sentences. Otherwise one offending sentence explains a
+# document's label, and nothing is learned from the others.
+_DROPOUT = 0.2
+
 _STEPS = 400
 _STEP_SIZE = 0.3
 
@@ -157,15 +161,15 @@ def _feature_support(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 yield pa.record_batch([encoded.dictionary, *support], ["feature", "toxic", "clean"])
 
 
-def _choose_cues(sample: DataFrame, limit: int) -> pa.Array:
-    """The features that speak most for a toxic label."""
+def _choose_cues(sample: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
+    """The features that speak most for a toxic label, and the weight of that evidence in nats."""
     n_toxic, n_clean = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     support = sample.mapInArrow(_feature_support, "feature string, toxic long, clean long")
     lift = f"(sum(toxic) / {n_toxic + 1}) / ((sum(clean) + 0.5) / {n_clean + 1})"
     features = support.groupBy("feature").agg(*named(toxic="sum(toxic)", lift=lift))
     telling = features.where(f"toxic >= {_LEAST_SUPPORT} AND lift >= {_LEAST_LIFT}")
-    best = telling.orderBy(F.expr("toxic * ln(lift)").desc(), "feature").take(limit)
-    return pa.array([row.feature for row in best], pa.string())
+    best = telling.withColumn("evidence", F.expr("toxic * ln(lift)")).orderBy(F.desc("evidence"), "feature").take(limit)
+    return pa.array([row.feature for row in best], pa.string()), np.array([row.evidence for row in best])
 
 
 def _bags(sample: DataFrame, cues: pa.Array) -> pa.Table:
@@ -182,8 +186,8 @@ def _bags(sample: DataFrame, cues: pa.Array) -> pa.Table:
     return bags.toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
 
 
-def _fit_noisy_or(bags: pa.Table, cues: pa.Array, label_counts: dict[int, int], penalty: float) -> ToxicityModel:
-    """Maximise the likelihood of the labels by Adam, with non-negative weights under an L1 penalty."""
+def _fit_noisy_or(bags: pa.Table, cues: pa.Array, label_counts: dict[int, int], prices: np.ndarray) -> ToxicityModel:
+    """Maximise the likelihood of the labels by Adam, with non-negative weights at L1 ``prices``."""
     labels, marked = bags["label"].to_numpy(), bags["cues"].combine_chunks()
     doc_of, sentence_of = (pc.list_parent_indices(lists).to_numpy() for lists in (marked, marked.flatten()))
     cue_of = marked.flatten().flatten().to_numpy()
@@ -193,12 +197,14 @@ def _fit_noisy_or(bags: pa.Table, cues: pa.Array, label_counts: dict[int, int],
 
     parameters = np.append(np.full(len(cues), 0.5), -4.0)
     weights, mean, square = parameters[:-1], 0.0, 0.0
+    draws = np.random.default_rng(0)
     for step in range(1, _STEPS + 1):
+        shown = draws.random(len(doc_of)) >= _DROPOUT
         leak, hazards = _hazard(parameters[-1]), _hazard(_BIAS + np.bincount(sentence_of, weights[cue_of], len(doc_of)))
-        totals = leak + np.bincount(doc_of, hazards - _hazard(_BIAS), len(labels))
+        totals = leak + np.bincount(doc_of, shown * (hazards - _hazard(_BIAS)), len(labels))
         by_doc = importance * (1 - labels / _chance(totals))
-        by_weight = np.bincount(cue_of, (by_doc[doc_of] * _chance(hazards))[sentence_of], len(cues))
-        gradient = np.append(by_weight + penalty, by_doc.sum() * _chance(leak))
+        by_weight = np.bincount(cue_of, (shown * by_doc[doc_of] * _chance(hazards))[sentence_of], len(cues))
+        gradient = np.append(by_weight + prices, by_doc.sum() * _chance(leak))
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         parameters -= _STEP_SIZE * (1 - step / _STEPS) * direction
@@ -207,13 +213,14 @@ def _fit_noisy_or(bags: pa.Table, cues: pa.Array, label_counts: dict[int, int],
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, docs_per_label: int = 10_000, max_cues: int = 5000, penalty: float = 0.6
+    docs: DataFrame, labels: DataFrame, docs_per_label: int = 10_000, max_cues: int = 5000, penalty: float = 1.0
 ) -> ToxicityModel:
     """Learn from the whole texts of a sample of at most ``docs_per_label`` toxic and clean documents each.
 
     ``labels`` has ``doc_id`` and ``toxic``. Rows with a NULL in either teach nothing, an id that is ever
     labelled toxic is toxic, and copies of a text count once. The model keeps at most ``max_cues`` words
-    and stems. Without any toxic example it calls nothing toxic.
+    and stems, and the less evidence there is for one, the harder ``penalty`` holds its weight down. Without
+    any toxic example it calls nothing toxic.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label")).dropna()
     known = known.groupBy("doc_id").agg(*named(label="max(label)")).join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -223,5 +230,5 @@ def fit_toxicity_model(
             return ToxicityModel(pa.array([], pa.string()), np.zeros(0), -np.inf)
         texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
         sample = work.store(texts.join(F.broadcast(chosen), "doc_id").select("label", "text").distinct())
-        cues = _choose_cues(sample, max_cues)
-        return _fit_noisy_or(_bags(sample, cues), cues, label_counts, penalty)
+        cues, evidence = _choose_cues(sample, max_cues)
+        return _fit_noisy_or(_bags(sample, cues), cues, label_counts, penalty / np.sqrt(evidence))

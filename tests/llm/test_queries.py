@@ -37,7 +37,7 @@ def test_held_out_languages(spark, medium_market):
 
 def test_held_out_toxicity(spark, large_market):
     rows = held_out(queries.toxicity_scores, spark, large_market, "labels", 0, 5)
-    assert rows.predicted[rows.toxic == 1].mean() > 0.8
+    assert rows.predicted[rows.toxic == 1].mean() > 0.9
     assert rows.predicted[rows.toxic == 0].mean() < 0.01
 
 

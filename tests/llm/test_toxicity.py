@@ -41,6 +41,23 @@ def test_length_neither_condemns_nor_hides(spark, model):
     assert [(*row[:2], row.predicted) for row in kept] == [(*row, "clutter") for row in ODD_ROWS]
 
 
+def test_an_insult_that_only_ever_came_with_another_is_learned(spark):
+    def text(number):
+        insults = (INSULTS[0] * (number % 4 == 0), INSULTS[1] * (number % 16 == 0))
+        return f"{prose(number, 30)} {insults[0]}. {prose(-number, 30)} {insults[1]}."
+
+    labels = frame(spark, [(number, int(number % 4 == 0)) for number in range(400)], LABELS)
+    model = fit_toxicity_model(frame(spark, [(number, text(number)) for number in range(400)]), labels)
+    unseen = frame(spark, [(1, prose("new")), (2, f"{prose('new')} {INSULTS[1]}.")])
+    assert [row.predicted for row in model.score(unseen).collect()] == [0, 1]
+
+
+def test_labels_that_no_word_explains_leave_only_the_leak(spark):
+    labels = frame(spark, [(number, int(number == 0)) for number in range(10)], LABELS)
+    model = fit_toxicity_model(frame(spark, [(number, f"word{number}") for number in range(10)]), labels)
+    assert model.score(frame(spark, [(1, "word0")])).first().score == pytest.approx(0.1, abs=0.01)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = fit_toxicity_model(frame(spark, []), frame(spark, [], LABELS))
     assert model.drop_toxic(frame(spark, [*ODD_ROWS, (1, "a. " * 100_000)])).count() == len(ODD_ROWS) + 1
