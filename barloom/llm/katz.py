@@ -277,14 +277,14 @@ class KatzModel:
 
 
 def fit_katz_model(
-    docs: DataFrame, path: str, order: int = 3, reliable_above: int = 5, min_count: int = 2
+    docs: DataFrame, path: str, order: int = 3, reliable_above: int = 5, min_count: int = 1
 ) -> KatzModel:
     """Count every n-gram of every text up to ``order``, and write the model to the new folder ``path``.
 
-    Counts above ``reliable_above`` are not discounted. Every word is kept. Longer n-grams seen fewer than
-    ``min_count`` times shape the discounts and totals, but leave their probability to the backoff, as Katz
-    proposed for singletons. A NULL text is an empty one, and repeated rows count each time. A model of no
-    documents gives every text the probability 1.
+    Counts above ``reliable_above`` are not discounted. By default every n-gram is kept. A ``min_count``
+    above 1 gives a smaller but worse model: rarer n-grams of two or more words shape the discounts and totals,
+    and are then scored as unseen. A NULL text is an empty one, and repeated rows count each time. A model of
+    no documents gives every text the probability 1.
     """
     with Workspace(docs.sparkSession, "katz-fitting") as work:
         words = Exchange(work.store(word_blocks(docs)))

@@ -7,6 +7,7 @@ from math import log10
 import pytest
 
 from barloom.llm.katz import KatzModel, fit_katz_model, good_turing_discounts
+from barloom.llm.queries import language_model_scores
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, cluttered, frame, prose, words_of
 
 START, END, UNKNOWN = " start", " end", " unknown"
@@ -76,6 +77,19 @@ def test_scores_are_those_of_a_normalised_model(spark, tmp_path, configure, orde
         assert row.base_score == pytest.approx(sum(log10((c + 1) / (counts[()] + len(known) + 1)) for c in seen))
 
 
+def test_the_query_gives_ngrams_seen_once_their_discounted_count(spark, tmp_path):
+    texts = dict(TRAINING[:60])
+    frame(spark, texts.items()).write.parquet(f"{tmp_path}/documents.parquet")
+    scored = language_model_scores(spark, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in scored) == sorted(texts)
+    assert {row.held_out for row in scored} == {True, False}
+    _, probability = textbook_model([texts[row.doc_id] for row in scored if not row.held_out], 3, min_count=1)
+    for row in scored:
+        tokens = tokens_of(texts[row.doc_id])
+        histories = (tokens[max(0, at - 2) : at] for at in range(1, len(tokens)))
+        assert row.score == pytest.approx(sum(map(log10, map(probability, histories, tokens[1:]))), rel=1e-6)
+
+
 def test_empty_tables_train_and_score(spark, tmp_path):
     model = fit_katz_model(frame(spark, []), f"{tmp_path}/model")
     scored = model.score(frame(spark, [(1, None), (2, "a b")])).select("doc_id", "n_tokens", "base_score", "score")
