@@ -1,74 +1,41 @@
-"""Counting and looking up every word or n-gram of a corpus, without a shuffled row for each.
-
-Documents are stored in blocks of hashed words. A block sends its distinct 64-bit keys to the shards that
-own their hash ranges, as one compressed parcel per shard. A shard answers each parcel in the same order,
-so replies carry no keys. A key is sent once per block however often it occurs, and hashes fill all ranges
-evenly, so no word or passage can overload a shard.
-
-A block holds half an input split of text, and a shard about half a block's keys. Both grow in number with
-the corpus, so parcels from every block to every shard would grow with its square. A block therefore cuts its
-keys into a bounded number of ranges. Where there are more shards than that, a relay merges one range of
-several blocks and cuts it finer, and the replies return the same way. Relays never change a result. With
-Spark's default splits, the first layer of them appears at 256 GB of text and a second at 2 PB.
+"""Counting and looking up every word or n-gram of a corpus, a block of documents at a time.
+
+Documents are stored in blocks of hashed words, each from half an input split of text. A block emits a row
+for each of its distinct keys, Spark sums or joins those rows by key, and the results are grouped by block
+again. A key has one row per block however often it occurs, so no word or passage can overload a task.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import partial
-from itertools import pairwise
-from math import ceil
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.batches import ROW_BYTES, changes, offsets_of, slices, split_words
+from barloom.llm.batches import slices, split_words
 from barloom.llm.documents import KEY_SCHEMA, key_columns, whole_text
 
 Columns = Sequence[np.ndarray]
 Block = Mapping[str, pa.Scalar]
 
 DOCS_SCHEMA = f"doc_id long, {KEY_SCHEMA}"
-BLOCK_SCHEMA = f"docs array<struct<{DOCS_SCHEMA}>>, n_bytes long, lengths binary, tokens binary"
-
-_PARCELS = "block long, shard int, data binary"
-_PARCEL_FIELDS = pa.schema({"block": pa.int64(), "shard": pa.int32(), "data": pa.binary()})
-_SHARDS_PER_BLOCK = 2
-
-# A parcel of a full block stands for at least this much text, which outweighs the cost of handling it.
-_TEXT_PER_PARCEL = 8 << 10
-
+BLOCK_SCHEMA = f"docs array<struct<{DOCS_SCHEMA}>>, lengths array<long>"
 
-def pack(*columns: np.ndarray) -> bytes:
-    """Equally long columns of non-negative integers, compressed with their bytes grouped by significance."""
-    columns = [np.ascontiguousarray(column, "<u8") for column in columns]
-    widths = [max(1, (int(column.max(initial=0)).bit_length() + 7) // 8) for column in columns]
-    planes = (column.view(np.uint8).reshape(-1, 8)[:, :width].T.copy() for column, width in zip(columns, widths))
-    return zstandard.compress(b"".join([bytes([len(widths), *widths]), *planes]), 1)
+_ROWS_PER_BATCH = 1 << 16
+_TOTAL_PARTS = 2
 
 
-def unpack(packed: pa.Scalar) -> np.ndarray:
-    """The columns that were given to ``pack``, as the rows of a matrix."""
-    data = zstandard.decompress(packed.as_buffer())
-    widths = data[1 : 1 + data[0]]
-    planes = np.frombuffer(data, np.uint8)[1 + len(widths) :].reshape(sum(widths), -1)
-    columns = np.zeros((len(widths), planes.shape[1], 8), np.uint8)
-    places = ((column, byte) for column, width in enumerate(widths) for byte in range(width))
-    for plane, (column, byte) in zip(planes, places):
-        columns[column, :, byte] = plane
-    return columns.view("<i8")[..., 0]
+def array_cell(values: np.ndarray | pa.Array) -> pa.ListArray:
+    """A column of one row, which holds all ``values``."""
+    return pa.ListArray.from_arrays([0, len(values)], values)
 
 
-def _keys(gaps: np.ndarray) -> np.ndarray:
-    return np.cumsum(gaps.view(np.uint64))
-
-
-def _gaps(keys: np.ndarray) -> np.ndarray:
-    return np.diff(keys, prepend=np.uint64(0))
+def numbers(cell: pa.ListScalar) -> np.ndarray:
+    """The values of one of a block's arrays."""
+    return cell.values.to_numpy()
 
 
 def _block_bytes(spark: SparkSession) -> int:
@@ -104,23 +71,23 @@ def word_blocks(docs: DataFrame) -> DataFrame:
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
             hashes, places = np.unique(hashes, return_inverse=True)
             block = {
-                "docs": pa.ListArray.from_arrays([0, len(batch)], batch.drop_columns("text").to_struct_array()),
-                "n_bytes": [batch["text"].nbytes + ROW_BYTES * len(batch)],
-                "lengths": [pack(np.bincount(words.owners, minlength=len(batch)))],
-                "tokens": [pack(places[words.ids])],
-                "words": [pack(_gaps(hashes))],
+                "docs": array_cell(batch.drop_columns("text").to_struct_array()),
+                "lengths": array_cell(np.bincount(words.owners, minlength=len(batch))),
+                "tokens": array_cell(places.astype(np.int32)[words.ids]),
+                "words": array_cell(hashes.view(np.int64)),
             }
             yield pa.record_batch(block)
         # Workers outlive their tasks, and the steps that follow allocate through NumPy, not Arrow.
         pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *key_columns(), whole_text().alias("text"))
-    return rows.mapInArrow(encode, f"{BLOCK_SCHEMA}, words binary").withColumn("block", F.monotonically_increasing_id())
+    blocks = rows.mapInArrow(encode, f"{BLOCK_SCHEMA}, tokens array<int>, words array<long>")
+    return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
 def word_hashes(block: Block) -> np.ndarray:
     """The sorted, distinct word hashes of a block from ``word_blocks``."""
-    return _keys(unpack(block["words"])[0])
+    return numbers(block["words"]).view(np.uint64)
 
 
 def per_document(block: Block, **columns: Sequence) -> pa.Table:
@@ -129,189 +96,57 @@ def per_document(block: Block, **columns: Sequence) -> pa.Table:
     return pa.table(dict(zip(docs.column_names, docs.columns)) | columns)
 
 
-def _parcel_table(blocks: Sequence[int], shards: Sequence[int], data: Sequence[bytes]) -> pa.Table:
-    return pa.table([blocks, shards, data], schema=_PARCEL_FIELDS)
-
-
-def _parcels(sender: int, ranges: int, keys: np.ndarray, columns: Columns, with_keys: bool) -> pa.Table:
-    """Sorted keys and their columns, as a parcel for each of so many equal hash ranges that has any."""
-    owners = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
-    starts = np.flatnonzero(changes(owners))
-    parts = [slice(*bounds) for bounds in pairwise([*starts, len(keys)])]
-    data = [pack(*([_gaps(keys[at])] if with_keys else []), *(column[at] for column in columns)) for at in parts]
-    return _parcel_table([sender] * len(parts), owners[starts].astype(np.int32), data)
+def _key_rows(blocks: DataFrame, emit: Callable[[Block], Columns], names: Sequence[str]) -> DataFrame:
+    """The integer columns that ``emit`` makes of each ``block``, with each row's ``place`` among them."""
+    names = ["block", "place", *names]
 
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.to_struct_array():
+                columns = [column.astype(np.int64, copy=False) for column in emit(block)]
+                places = np.arange(len(columns[0]))
+                rows = pa.table([pa.repeat(block["block"], len(places)), places, *columns], names)
+                yield from rows.to_batches(_ROWS_PER_BATCH)
 
-def _opened(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The keys and the other columns of some parcels back to back, and the offsets that separate parcels."""
-    contents = [unpack(data) for data in parcels["data"]]
-    keys = np.concatenate([_keys(columns[0]) for columns in contents])
-    others = np.concatenate([columns[1:] for columns in contents], axis=1)
-    return keys, others, offsets_of([columns.shape[1] for columns in contents])
+    return blocks.drop("docs").mapInArrow(explode, ", ".join(f"{name} long" for name in names))
 
 
-def _replies(parcels: pa.Table, offsets: np.ndarray, answers: np.ndarray) -> pa.Table:
-    data = [pack(*answers[:, start:stop]) for start, stop in pairwise(offsets)]
-    return _parcel_table(parcels["block"], parcels["shard"], data)
+def count_keys(blocks: DataFrame, count: Callable[[Block], Columns], keys: Sequence[str]) -> DataFrame:
+    """The ``keys`` of all blocks once, with their ``count``. A block gives its key columns, then their counts."""
+    return _key_rows(blocks, count, [*keys, "count"]).groupBy(*keys).agg(F.sum("count").alias("count"))
 
 
-def _answers(replies: pa.Table) -> np.ndarray:
-    """The replies to one sender, as a matrix with a column for each key that it sent."""
-    contents = [unpack(data) for data in replies.sort_by("shard")["data"]]
-    return np.concatenate(contents or [np.zeros((1, 0), np.int64)], axis=1)
+def shared_totals(blocks: DataFrame, count: Callable[[Block], Columns]) -> list[DataFrame]:
+    """``block``, ``place`` and the ``total`` over all blocks, for the hashes that ``count`` gives with counts.
 
-
-def ranges_per_hop(shards: int, fan_out: int) -> list[int]:
-    """The numbers of nested hash ranges on the shortest way to ``shards``, growing by ``fan_out`` at most."""
-    hops = 1
-    while fan_out**hops < shards:
-        hops += 1
-    factor = min(fan_out, ceil(shards ** (1 / hops)))
-    return [factor**hop for hop in range(1, hops + 1)]
-
-
-def _pass_on(parcels: pa.Table, ranges: int, with_keys: bool) -> pa.Table:
-    """Every entry that a relay received, in parcels of finer ranges."""
-    keys, columns, _ = _opened(parcels)
-    order = np.argsort(keys)
-    return _parcels(parcels["relay"][0].as_py(), ranges, keys[order], columns[:, order], with_keys)
-
-
-def _pass_on_sums(parcels: pa.Table, ranges: int) -> pa.Table:
-    """Each key that a relay received once, with its columns added up, in parcels of finer ranges."""
-    keys, columns, _ = _opened(parcels)
-    keys, places = np.unique(keys, return_inverse=True)
-    sums = [np.bincount(places, column).astype(np.int64) for column in columns]
-    return _parcels(parcels["relay"][0].as_py(), ranges, keys, sums, with_keys=True)
+    A hash of a single block gets no row, since that block's count is its total. The rows come in disjoint
+    parts: stored one after another, they need the disk for only one part's shuffle at a time.
+    """
+    rows, total = _key_rows(blocks, count, ["key", "count"]), F.sum("count").over(Window.partitionBy("key"))
+    parts = (rows.where(f"pmod(key, {_TOTAL_PARTS}) = {part}") for part in range(_TOTAL_PARTS))
+    return [part.withColumn("total", total).where("total > count").drop("key", "count") for part in parts]
 
 
-def _pass_back(parcels: pa.Table, replies: pa.Table) -> pa.Table:
-    """Answer the parcels that a relay received from the replies to its ``_pass_on_sums``."""
-    keys, _, offsets = _opened(parcels)
-    return _replies(parcels, offsets, _answers(replies)[:, np.unique(keys, return_inverse=True)[1]])
+def look_up(blocks: DataFrame, ask: Callable[[Block], Columns], table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``block``, ``place`` and the other columns of ``table``, for those ``keys`` from ``ask`` that it holds."""
+    # Spark takes these rows to be as small as the stored blocks, and would broadcast millions of them.
+    return _key_rows(blocks, ask, keys).hint("merge").join(table, list(keys)).drop(*keys)
 
 
-def _relayed(relays: GroupedData, forward: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    return relays.applyInArrow(lambda parcels: forward(parcels), _PARCELS)
+def gather(
+    blocks: DataFrame, found: Sequence[DataFrame], finish: Callable[[Block, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """What ``finish`` makes of each block and all its rows in the tables of ``found``, which may be none."""
 
+    def finish_block(block: pa.Table, rows: pa.Table) -> pa.Table:
+        return finish(block.to_struct_array()[0], rows)
 
-class Exchange:
-    """Carries keys between stored ``blocks`` and their shards.
+    by_block = reduce(DataFrame.unionByName, found).groupBy("block")
+    return blocks.groupBy("block").cogroup(by_block).applyInArrow(finish_block, schema)
 
-    ``least_shards`` is for looking keys up in a table that was made from a larger corpus.
-    """
 
-    def __init__(self, blocks: DataFrame, least_shards: int = 1) -> None:
-        self.blocks = blocks
-        self._block_bytes = _block_bytes(blocks.sparkSession)
-        n_bytes = blocks.agg(F.sum("n_bytes")).first()[0] or 0
-        self.shards = max(least_shards, _SHARDS_PER_BLOCK * n_bytes // self._block_bytes + 1)
-        self._ranges = ranges_per_hop(self.shards, max(2, self._block_bytes // _TEXT_PER_PARCEL))
-
-    def _send(self, rows: DataFrame, contents: Callable, with_keys: bool = True) -> DataFrame:
-        """Parcels of what ``contents`` yields for a task's rows: a sender, sorted keys and other columns."""
-        ranges = self._ranges[0]
-
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for sender, keys, *columns in contents(batches):
-                yield from _parcels(sender, ranges, keys, columns, with_keys).to_batches()
-
-        return rows.mapInArrow(send, _PARCELS)
-
-    def _requests(self, ask: Callable[[Block], Columns], with_keys: bool = True) -> DataFrame:
-        def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            return ((block["block"].as_py(), *ask(block)) for batch in batches for block in batch.to_struct_array())
-
-        return self._send(self.blocks.drop("docs"), contents, with_keys)
-
-    def _by_relay(self, parcels: DataFrame, ranges: int) -> GroupedData:
-        """Parcels of so many ranges, dealt to as many relays as there are shards. A relay serves one range."""
-        relay = f"pmod(xxhash64(block), {self._ranges[-1] // ranges}) * {ranges} + shard"
-        return parcels.withColumn("relay", F.expr(relay)).groupBy("relay")
-
-    def _delivered(self, parcels: DataFrame, with_keys: bool = True) -> GroupedData:
-        """Parcels that expect no reply, grouped by shard. The last relay may leave their keys behind."""
-        for ranges, finer in pairwise(self._ranges):
-            forward = partial(_pass_on, ranges=finer, with_keys=with_keys or finer < self._ranges[-1])
-            parcels = _relayed(self._by_relay(parcels, ranges), forward)
-        return parcels.groupBy("shard")
-
-    def _round_trip(self, requests: DataFrame, answer: Callable[[GroupedData], DataFrame]) -> DataFrame:
-        """The replies to the blocks' requests, which ``answer`` makes of the parcels that reach each shard."""
-        layers = []
-        for ranges, finer in pairwise(self._ranges):
-            layers.append(self._by_relay(requests, ranges))
-            requests = _relayed(layers[-1], partial(_pass_on_sums, ranges=finer))
-        replies = answer(requests.groupBy("shard"))
-        for relays in reversed(layers):
-            replies = relays.cogroup(replies.groupBy("block")).applyInArrow(_pass_back, _PARCELS)
-        return replies
-
-    def reduce(
-        self, emit: Callable[[Block], Columns], fold: Callable[[np.ndarray], pa.Table], schema: str
-    ) -> DataFrame:
-        """What ``fold`` makes of each shard's columns. ``emit`` gives sorted keys, which only route them."""
-
-        def fold_shard(parcels: pa.Table) -> pa.Table:
-            return fold(np.concatenate([unpack(data) for data in parcels["data"]], axis=1))
-
-        parcels = self._requests(emit, with_keys=len(self._ranges) > 1)
-        return self._delivered(parcels, with_keys=False).applyInArrow(fold_shard, schema)
-
-    def totals(self, count: Callable[[Block], Columns]) -> DataFrame:
-        """Replies that hold each key's sum over all blocks. ``count`` gives sorted keys and their counts."""
-
-        def answer(parcels: pa.Table) -> pa.Table:
-            keys, (counts,), offsets = _opened(parcels)
-            _, places = np.unique(keys, return_inverse=True)
-            return _replies(parcels, offsets, np.bincount(places, counts).astype(np.int64)[None, places])
-
-        return self._round_trip(self._requests(count), lambda shards: shards.applyInArrow(answer, _PARCELS))
-
-    def look_up(
-        self,
-        ask: Callable[[Block], np.ndarray],
-        table: DataFrame,
-        entries: Callable[[pa.RecordBatch], Columns],
-        width: int,
-    ) -> DataFrame:
-        """Replies that hold ``width`` values for each sorted key from ``ask``, or zeros if it is unknown.
-
-        ``entries`` turns rows of ``table`` into their keys and values.
-        """
-        limit = 2 * self._block_bytes
-
-        def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            for columns in map(entries, _gathered(batches, limit)):
-                order = np.argsort(columns[0])
-                yield TaskContext.get().partitionId(), *(column[order] for column in columns)
-
-        def answer(parcels: pa.Table, stock: pa.Table) -> pa.Table:
-            if not len(parcels):
-                return parcels
-            wanted, _, offsets = _opened(parcels)
-            answers = np.zeros((width, len(wanted)), np.int64)
-            if len(stock):
-                keys, values, _ = _opened(stock)
-                places = pc.index_in(wanted, pa.array(keys)).fill_null(-1).to_numpy()
-                answers = np.where(places >= 0, values[:, places], 0)
-            return _replies(parcels, offsets, answers)
-
-        requests, stocks = self._requests(lambda block: [ask(block)]), self._delivered(self._send(table, contents))
-        return self._round_trip(requests, lambda shards: shards.cogroup(stocks).applyInArrow(answer, _PARCELS))
-
-    def gather(self, replies: Sequence[DataFrame], finish: Callable[..., pa.Table], schema: str) -> DataFrame:
-        """What ``finish`` makes of each block and one matrix of answers from each of ``replies``.
-
-        A matrix has a column for every key that the block sent. A block that sent none gets one empty row.
-        """
-        topics = range(len(replies))
-        mail = replies[0].withColumn("topic", F.lit(0))
-        for topic in topics[1:]:
-            mail = mail.union(replies[topic].withColumn("topic", F.lit(topic)))
-
-        def finish_block(block: pa.Table, parcels: pa.Table) -> pa.Table:
-            answers = (_answers(parcels.filter(pc.equal(parcels["topic"], topic))) for topic in topics)
-            return finish(block.to_struct_array()[0], *answers)
-
-        return self.blocks.groupBy("block").cogroup(mail.groupBy("block")).applyInArrow(finish_block, schema)
+def by_place(rows: pa.Table, name: str, defaults: np.ndarray) -> np.ndarray:
+    """A value for each key of a block: the column ``name`` of its row, or else its default."""
+    values = defaults.copy()
+    values[rows["place"].to_numpy()] = rows[name].to_numpy()
+    return values

@@ -19,7 +19,17 @@ from barloom.functions.columns import named
 from barloom.llm.batches import changes, hash_rows, offsets_of, spread
 from barloom.llm.components import connected_components
 from barloom.llm.documents import KEY, without
-from barloom.llm.exchange import DOCS_SCHEMA, Block, Exchange, per_document, unpack, word_blocks, word_hashes
+from barloom.llm.exchange import (
+    DOCS_SCHEMA,
+    Block,
+    by_place,
+    gather,
+    numbers,
+    per_document,
+    shared_totals,
+    word_blocks,
+    word_hashes,
+)
 from barloom.llm.workspace import Workspace
 from barloom.session import checkpointed
 
@@ -71,7 +81,7 @@ class Similarity:
 
     def _members(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A block's sorted shingle hashes, and the distinct pairs of a document and a place among them."""
-        (lengths,), (tokens,), width = unpack(block["lengths"]), unpack(block["tokens"]), self.ngram_words
+        lengths, tokens, width = numbers(block["lengths"]), numbers(block["tokens"]), self.ngram_words
         starts = offsets_of(lengths + width)
         padded = np.zeros(starts[-1], np.uint64)
         padded[spread(starts[:-1], lengths)] = word_hashes(block)[tokens]
@@ -85,16 +95,17 @@ class Similarity:
     def count_shingles(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """A block's shingles, and how many of its documents hold each."""
         keys, _, places = self._members(block)
-        return keys << _CLASS_BITS, np.bincount(places)
+        return keys, np.bincount(places)
 
-    def order_sets(self, block: Block, frequencies: np.ndarray) -> pa.Table:
+    def order_sets(self, block: Block, totals: pa.Table) -> pa.Table:
         """Each document's set as ordered ``tokens``, or NULL if its prefix is in no other document.
 
         ``prefix`` leaves out the ``skipped`` tokens that no other document has. ``parity`` has a bit for
         each of 256 parts of the hash space; sets differ in at least as many tokens as bits.
         """
         keys, owners, places = self._members(block)
-        classes = np.minimum(np.ceil(2 * np.log2(frequencies[0])), 63).astype(np.uint64)
+        frequencies = by_place(totals, "total", np.bincount(places))
+        classes = np.minimum(np.ceil(2 * np.log2(frequencies)), 63).astype(np.uint64)
         sizes = np.bincount(owners, minlength=len(block["docs"]))
         digests, skips, prefixes, parities, sets = [], [], [], [], []
         for tokens in np.split((classes << _HASH_BITS | keys)[places], np.cumsum(sizes)[:-1]):
@@ -136,10 +147,10 @@ class _Index:
 
     def __init__(self, work: Workspace, docs: DataFrame, similarity: Similarity) -> None:
         self._work, self._similarity = work, similarity
-        exchange = Exchange(work.store(word_blocks(docs)))
-        frequencies = work.store(exchange.totals(similarity.count_shingles))
-        self.sets = work.store(exchange.gather([frequencies], similarity.order_sets, _SETS))
-        work.discard(exchange.blocks, frequencies)
+        blocks = work.store(word_blocks(docs))
+        totals = [work.store(part) for part in shared_totals(blocks, similarity.count_shingles)]
+        self.sets = work.store(gather(blocks, totals, similarity.order_sets, _SETS))
+        work.discard(blocks, *totals)
 
         shared = {name: f"first({name})" for name in ("size", "skipped", "prefix", "parity", "tokens")}
         figures = named(n_docs="count(*)", first_doc="min(struct(doc_order, text_hash, doc_id))", **shared)

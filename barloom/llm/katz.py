@@ -2,34 +2,38 @@
 
 Small counts are discounted by Good-Turing. What a context loses that way goes to the words that it was
 not seen with, in proportion to their probability in the shorter context; the backoff weight makes that
-sum to exactly one. The model is a Parquet table partitioned by order. It is never collected or
-broadcast: documents look their n-grams up by shard, and apply the recursion to every token.
+sum to exactly one. The model is a Parquet table partitioned by order. It is never collected:
+documents look their n-grams up in a join, and apply the recursion to every token.
 
 Tokens are words, split at ASCII white space and with A-Z in lower case, and one end per text. Words are
 told apart by 64-bit hashes.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import named
-from barloom.llm.batches import changes, hash_rows, offsets_of, spread
+from barloom.llm.batches import hash_rows, offsets_of, spread
 from barloom.llm.exchange import (
     BLOCK_SCHEMA,
     DOCS_SCHEMA,
     Block,
     Columns,
-    Exchange,
-    pack,
+    array_cell,
+    by_place,
+    count_keys,
+    gather,
+    look_up,
+    numbers,
     per_document,
-    unpack,
     word_blocks,
     word_hashes,
 )
@@ -41,9 +45,6 @@ from barloom.sources.files import Location
 # Token ids. Words follow these, the most frequent first, which keeps most ids short.
 UNKNOWN, START, END, FIRST_WORD = range(4)
 
-# The values of a looked-up n-gram: its count, what its total has beyond that, and its backoff weight.
-_COUNT, _SPARE, _BACKOFF = range(3)
-
 _SUMMARY_FILE = "_summary.json"
 _SCORES = f"{DOCS_SCHEMA}, n_tokens long, n_known long, base_score double, score double"
 
@@ -77,87 +78,69 @@ class Summary:
     unigram_total: int
     unknown_probability: float
     discounts: Sequence[Sequence[float]]
-    shards: int
 
 
 def _id_columns(order: int) -> list[str]:
     return [f"w{place}" for place in range(1, order + 1)]
 
 
-def _ngrams(block: Block, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Where each n-gram of an encoded block ends, and its columns of token ids."""
-    (lengths,), (tokens,) = unpack(block["lengths"]), unpack(block["tokens"])
+def _ngrams(block: Block, order: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Where each n-gram of an encoded block ends, its place among the distinct ones, and their columns of ids."""
+    lengths, tokens = numbers(block["lengths"]), numbers(block["tokens"])
     ends = spread(offsets_of(lengths)[:-1] + order - 1, np.maximum(0, lengths - order + 1))
-    return ends, [tokens[ends - back] for back in reversed(range(order))]
-
-
-def _summed(keys: np.ndarray, columns: Columns, counts: np.ndarray | None = None) -> list[np.ndarray]:
-    """The sorted distinct keys, the columns of one row with each key, and each key's total count."""
-    distinct, places = np.unique(keys, return_inverse=True)
+    ids = [tokens[ends - back] for back in reversed(range(order))]
+    distinct, places = np.unique(hash_rows(ids), return_inverse=True)
     rows = np.empty(len(distinct), np.int64)
-    rows[places] = np.arange(len(keys))
-    return [distinct, *(column[rows] for column in columns), np.bincount(places, counts).astype(np.int64)]
+    rows[places] = np.arange(len(places))
+    return ends, places, [column[rows] for column in ids]
 
 
-def _vocabulary(work: Workspace, words: Exchange) -> DataFrame:
+def _vocabulary(work: Workspace, words: DataFrame) -> DataFrame:
     """Each token's hashed ``word``, its ``count`` and its id ``w1``. The start and the end have no word."""
 
     def count(block: Block) -> Columns:
         hashes = word_hashes(block)
-        counts = np.bincount(unpack(block["tokens"])[0], minlength=len(hashes))
-        return hashes[counts > 0], hashes[counts > 0], counts[counts > 0]
-
-    def add_up(columns: np.ndarray) -> pa.Table:
-        return pa.table(_summed(columns[0], [], columns[1]), ["word", "count"])
+        counts = np.bincount(numbers(block["tokens"]), minlength=len(hashes))
+        return hashes[counts > 0], counts[counts > 0]
 
-    counted = work.store(words.reduce(count, add_up, "word long, count long"))
+    counted = work.store(count_keys(words, count, ["word"]))
     ranked = with_prefix_sums(work, counted, [F.desc("count"), "word"], {"rank": "1"})
     numbered = ranked.selectExpr("word", "count", f"rank + {FIRST_WORD} AS w1")
-    n_docs = words.blocks.selectExpr("sum(size(docs.doc_order))").first()[0]
+    n_docs = words.selectExpr("sum(size(docs.doc_order))").first()[0]
     marks = [(None, n_docs, token) for token in (START, END) if n_docs]
     return work.store(numbered.union(small_frame(counted.sparkSession, marks, numbered.schema)))
 
 
-def _encoded(work: Workspace, words: Exchange, vocabulary: DataFrame) -> Exchange:
+def _encoded(work: Workspace, words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The same blocks as token ids, with each document between a start and an end."""
 
-    def entries(rows: pa.RecordBatch) -> Columns:
-        return rows["word"].to_numpy().view(np.uint64), rows["w1"].to_numpy()
-
-    def encode(block: Block, ids: np.ndarray) -> pa.Table:
-        (lengths,), (places,) = unpack(block["lengths"]), unpack(block["tokens"])
+    def encode(block: Block, known: pa.Table) -> pa.Table:
+        lengths, places = numbers(block["lengths"]), numbers(block["tokens"])
         starts = offsets_of(lengths + 2)
         tokens = np.full(starts[-1], END)
         tokens[starts[:-1]] = START
-        tokens[spread(starts[:-1] + 1, lengths)] = ids[0][places]
-        kept = {name: pa.repeat(block[name], 1) for name in ("block", "docs", "n_bytes")}
-        return pa.table(kept | {"lengths": [pack(lengths + 2)], "tokens": [pack(tokens)]})
+        tokens[spread(starts[:-1] + 1, lengths)] = by_place(known, "w1", np.full(len(block["words"]), UNKNOWN))[places]
+        kept = {name: pa.repeat(block[name], 1) for name in ("block", "docs")}
+        return pa.table(kept | {"lengths": array_cell(lengths + 2), "tokens": array_cell(tokens)})
 
-    ids = work.store(words.look_up(word_hashes, vocabulary.select("word", "w1").dropna(), entries, 1))
-    blocks = work.store(words.gather([ids], encode, f"block long, {BLOCK_SCHEMA}"))
-    work.discard(words.blocks, ids)
-    return Exchange(blocks, words.shards)
+    ids = work.store(look_up(words, lambda block: [word_hashes(block)], vocabulary.select("word", "w1"), ["word"]))
+    blocks = work.store(gather(words, [ids], encode, f"block long, {BLOCK_SCHEMA}, tokens array<long>"))
+    work.discard(words, ids)
+    return blocks
 
 
-def _count_ngrams(tokens: Exchange, order: int, min_count: int) -> DataFrame:
-    """Each n-gram with its ``count``. Rarer ones than ``min_count`` only add to rows of ``types`` per count."""
+def _count_ngrams(tokens: DataFrame, order: int) -> DataFrame:
+    """Each n-gram with its ``count``."""
 
     def count(block: Block) -> Columns:
-        _, ids = _ngrams(block, order)
-        return _summed(hash_rows(ids), ids)
-
-    def add_up(columns: np.ndarray) -> pa.Table:
-        _, *ids, counts = _summed(hash_rows(columns[:-1]), columns[:-1], columns[-1])
-        rows = pa.table([*ids, counts, np.ones_like(counts)], [*_id_columns(order), "count", "types"])
-        rare = np.bincount(counts[counts < min_count])
-        tally = pa.table({"count": np.arange(len(rare)), "types": rare})
-        return pa.concat_tables([rows.filter(counts >= min_count), tally], promote_options="default")
+        _, places, ids = _ngrams(block, order)
+        return *ids, np.bincount(places)
 
-    return tokens.reduce(count, add_up, ", ".join(f"{name} long" for name in (*_id_columns(order), "count", "types")))
+    return count_keys(tokens, count, _id_columns(order))
 
 
 def _types_by_count(counted: DataFrame, reliable_above: int) -> dict[int, int]:
-    return dict(counted.where(F.col("count") <= reliable_above + 1).groupBy("count").sum("types").collect())
+    return dict(counted.where(F.col("count") <= reliable_above + 1).groupBy("count").agg(F.count("*")).collect())
 
 
 def _with_backoff(
@@ -186,38 +169,31 @@ def _with_backoff(
     return totalled.selectExpr(*contexts.columns, "total", weight)
 
 
-def _distinct_keys(block: Block, order: int) -> np.ndarray:
-    keys = np.sort(hash_rows(_ngrams(block, order)[1]))
-    return keys[changes(keys)]
-
-
-def _entries(rows: pa.RecordBatch, order: int) -> Columns:
-    """The keys of a model's rows, and their values as small integers. Weights travel in single precision."""
-    key, counts = hash_rows([rows[name].to_numpy() for name in _id_columns(order)]), rows["count"].to_numpy()
-    if "total" not in rows.column_names:
-        return key, counts
-    weights = rows["log_backoff"].to_numpy().astype(np.float32).view(np.uint32)
-    return key, counts, rows["total"].to_numpy() - counts, weights
+def _model_rows(tokens: DataFrame, table: DataFrame, order: int) -> DataFrame:
+    """What the ``table`` of one ``order`` holds on each block's distinct n-grams."""
+    if "total" not in table.columns:
+        table = table.selectExpr("*", "0L AS total", "0D AS log_backoff")
+    rows = look_up(tokens, lambda block: _ngrams(block, order)[2], table, _id_columns(order))
+    return rows.selectExpr("block", f"{order}S AS order", "int(place) AS place", "count", "total", "log_backoff")
 
 
-def _answer_columns(block: Block, order: int, n_tokens: int) -> np.ndarray:
-    """For each token, the place in ``_distinct_keys`` of the n-gram that ends there; -1 if none fits."""
-    ends, keys = _ngrams(block, order)
-    keys = hash_rows(keys)
-    by_key = np.argsort(keys)
-    columns = np.full(n_tokens, -1, np.int32)
-    columns[ends[by_key]] = np.cumsum(changes(keys[by_key]), dtype=np.int32) - 1
-    return columns
+def _token_places(block: Block, order: int) -> np.ndarray:
+    """For each token, the place among the distinct n-grams of the one that ends there; -1 if none fits."""
+    ends, places, _ = _ngrams(block, order)
+    by_token = np.full(len(block["tokens"]), -1, np.int32)
+    by_token[ends] = places
+    return by_token
 
 
-def _score_block(summary: Summary, block: Block, *answers: np.ndarray) -> pa.Table:
-    (lengths,) = unpack(block["lengths"])
+def _score_block(summary: Summary, block: Block, known: pa.Table) -> pa.Table:
+    lengths = numbers(block["lengths"])
     starts = offsets_of(lengths)
-    columns = [_answer_columns(block, order + 1, starts[-1]) for order in range(len(answers))]
+    places = {order: _token_places(block, order) for order in range(1, len(summary.discounts) + 1)}
 
-    def found(order: int, value: int) -> np.ndarray:
-        """One of the values of ``_entries``, for the n-gram that ends at each token."""
-        return np.append(answers[order - 1][value : value + 1], 0)[columns[order - 1]]
+    def found(order: int, name: str, kind: type = np.int64) -> np.ndarray:
+        """A column of ``_model_rows`` for the n-gram that ends at each token, or 0 where none is known."""
+        rows = known.select(["place", name]).filter(pc.equal(known["order"], order))
+        return by_place(rows, name, np.zeros(places[order].max() + 2, kind))[places[order]]
 
     def log_probabilities(order: int) -> np.ndarray:
         """Katz's recursion for every token: its n-gram's discounted share, or else the weighted backoff."""
@@ -225,9 +201,9 @@ def _score_block(summary: Summary, block: Block, *answers: np.ndarray) -> pa.Tab
             result, totals = np.full(starts[-1], np.log10(summary.unknown_probability)), summary.unigram_total
         else:
             result = log_probabilities(order - 1)
-            result += np.roll(found(order - 1, _BACKOFF).astype(np.uint32).view(np.float32), 1)
-            totals = np.roll(found(order - 1, _COUNT) + found(order - 1, _SPARE), 1)
-        counts = found(order, _COUNT)
+            result += np.roll(found(order - 1, "log_backoff", np.float64), 1)
+            totals = np.roll(found(order - 1, "total"), 1)
+        counts = found(order, "count")
         shares = counts - np.take(summary.discounts[order - 1], counts, mode="clip")
         np.divide(shares, totals, out=shares, where=counts > 0)
         return np.log10(shares, out=result, where=counts > 0)
@@ -239,9 +215,9 @@ def _score_block(summary: Summary, block: Block, *answers: np.ndarray) -> pa.Tab
     return per_document(
         block,
         n_tokens=lengths - 1,
-        n_known=per_text(np.sign(found(1, _COUNT))),
-        base_score=per_text(np.log10((found(1, _COUNT) + 1) / (summary.n_tokens + summary.n_types + 1))),
-        score=per_text(log_probabilities(len(answers))),
+        n_known=per_text(np.sign(found(1, "count"))),
+        base_score=per_text(np.log10((found(1, "count") + 1) / (summary.n_tokens + summary.n_types + 1))),
+        score=per_text(log_probabilities(len(places))),
     )
 
 
@@ -255,7 +231,8 @@ class KatzModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The model that ``fit_katz_model`` wrote to ``path``."""
-        summary = Summary(**(Location(spark, path) / _SUMMARY_FILE).read_record())
+        record = (Location(spark, path) / _SUMMARY_FILE).read_record()
+        summary = Summary(*(record[field.name] for field in fields(Summary)))
         return cls([spark.read.parquet(f"{path}/order={n + 1}") for n in range(len(summary.discounts))], summary)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -266,14 +243,11 @@ class KatzModel:
         answered, and repeated rows alike. Other columns are ignored, and no rows give no rows.
         """
         with Workspace(docs.sparkSession, "katz-scoring") as work:
-            tokens = _encoded(work, Exchange(work.store(word_blocks(docs)), self.summary.shards), self.tables[0])
-            replies = []
-            # The longest n-grams have the largest requests, so they go while the least is stored.
-            for order, table in reversed(list(enumerate(self.tables, 1))):
-                ask, entries = partial(_distinct_keys, order=order), partial(_entries, order=order)
-                width = 3 if "total" in table.columns else 1
-                replies.insert(0, work.store(tokens.look_up(ask, table.drop("word"), entries, width)))
-            return checkpointed(work.store(tokens.gather(replies, partial(_score_block, self.summary), _SCORES)))
+            tokens = _encoded(work, work.store(word_blocks(docs)), self.tables[0])
+            # The longest n-grams have the largest shuffle, so they go while the least is stored.
+            longest_first = reversed(list(enumerate(self.tables, 1)))
+            known = [work.store(_model_rows(tokens, table, order)) for order, table in longest_first]
+            return checkpointed(work.store(gather(tokens, known, partial(_score_block, self.summary), _SCORES)))
 
 
 def fit_katz_model(
@@ -287,21 +261,21 @@ def fit_katz_model(
     no documents gives every text the probability 1.
     """
     with Workspace(docs.sparkSession, "katz-fitting") as work:
-        words = Exchange(work.store(word_blocks(docs)))
+        words = work.store(word_blocks(docs))
         vocabulary = _vocabulary(work, words)
         tokens = _encoded(work, words, vocabulary)
-        longer = [work.store(_count_ngrams(tokens, n, min_count)) for n in range(2, order + 1)]
-        work.discard(tokens.blocks)
+        longer = [work.store(_count_ngrams(tokens, n)) for n in range(2, order + 1)]
+        work.discard(tokens)
 
-        predicted = vocabulary.where(f"w1 != {START}").withColumn("types", F.lit(1))
+        predicted = vocabulary.where(f"w1 != {START}")
         n_tokens, n_types = predicted.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
         tallies = [_types_by_count(counted, reliable_above) for counted in (predicted, *longer)]
         discounts = [good_turing_discounts(tally, reliable_above) for tally in tallies]
         freed = sum(types * discounts[0][count] for count, types in sorted(tallies[0].items()))
         total = n_tokens + (not freed)
-        summary = Summary(n_tokens, n_types, total, (freed or 1) / total, discounts, tokens.shards)
+        summary = Summary(n_tokens, n_types, total, (freed or 1) / total, discounts)
 
-        counts = [vocabulary, *(counted.where(F.col("count") >= min_count).drop("types") for counted in longer)]
+        counts = [vocabulary, *(counted.where(F.col("count") >= min_count) for counted in longer)]
         tables: list[DataFrame] = []
         for n, rows in enumerate(counts, 1):
             if n < order:

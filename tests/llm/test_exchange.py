@@ -1,62 +1,68 @@
-"""Counting and looking up words through any number of relays, against a plain counter."""
+"""Counting and looking up words over any number of blocks, against a plain counter."""
 
+import re
 from collections import Counter
-from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
-from barloom.llm import exchange
-from barloom.llm.exchange import DOCS_SCHEMA, Exchange, per_document, ranges_per_hop, unpack, word_blocks, word_hashes
+from barloom.llm import jaccard, katz, workspace
+from barloom.llm.exchange import (
+    DOCS_SCHEMA,
+    by_place,
+    count_keys,
+    gather,
+    look_up,
+    numbers,
+    per_document,
+    shared_totals,
+    word_blocks,
+    word_hashes,
+)
 from barloom.llm.workspace import Workspace
 from tests.llm.corpora import ODD_ROWS, frame, prose, words_of
 
 ROWS = [*ODD_ROWS, *((number, prose(number, 300)) for number in range(200))]
-BLOCK_BYTES = 32 << 10
 
 
-@given(st.integers(1, 10**7), st.integers(2, 10**4))
-def test_ranges_nest_and_reach_every_shard_within_the_fan_out(shards, fan_out):
-    ranges = ranges_per_hop(shards, fan_out)
-    assert ranges[-1] >= shards
-    assert all(finer % coarser == 0 and finer // coarser <= fan_out for coarser, finer in pairwise([1, *ranges]))
-    assert (len(ranges) == 1) == (shards <= fan_out)
-
-
-@pytest.mark.parametrize(("fan_out", "hops"), [(64, 1), (8, 2), (4, 3)])
-def test_relays_bound_the_parcels_and_change_no_answer(spark, configure, monkeypatch, fan_out, hops):
+@pytest.mark.parametrize("split", ["16k", "64k", "16m"])
+def test_the_size_of_blocks_changes_no_answer(spark, configure, split):
     def count(block):
         hashes = word_hashes(block)
-        return hashes, np.bincount(unpack(block["tokens"])[0], minlength=len(hashes))
-
-    def add_up(columns):
-        words, places = np.unique(columns[0], return_inverse=True)
-        return pa.table({"word": words, "total": np.bincount(places, columns[1]).astype(np.int64)})
-
-    def entries(rows):
-        return rows["word"].to_numpy().view(np.uint64), rows["total"].to_numpy()
+        return hashes, np.bincount(numbers(block["tokens"]), minlength=len(hashes))
 
-    def per_word(block, *answers):
-        (lengths,), (tokens,) = unpack(block["lengths"]), unpack(block["tokens"])
-        totals, found = (np.split(answer[0][tokens], np.cumsum(lengths)[:-1]) for answer in answers)
+    def per_word(block, rows):
+        lengths, tokens, (_, own) = numbers(block["lengths"]), numbers(block["tokens"]), count(block)
+        summed = by_place(rows.filter(pc.invert(rows["joined"])), "total", own)
+        joined = by_place(rows.filter(rows["joined"]), "total", np.zeros_like(own))
+        totals, found = (np.split(answer[tokens], np.cumsum(lengths)[:-1]) for answer in (summed, joined))
         return per_document(block, totals=totals, found=found)
 
-    configure({"spark.sql.files.maxPartitionBytes": str(2 * BLOCK_BYTES)})
-    monkeypatch.setattr(exchange, "_TEXT_PER_PARCEL", BLOCK_BYTES // fan_out)
+    configure({"spark.sql.files.maxPartitionBytes": split})
     with Workspace(spark, "exchange") as work:
-        words = Exchange(work.store(word_blocks(frame(spark, ROWS))))
-        assert len(ranges_per_hop(words.shards, fan_out)) == hops
-        table = work.store(words.reduce(lambda x: (word_hashes(x), *count(x)), add_up, "word long, total long"))
-        totals = work.store(words.totals(count))
-        found = work.store(words.look_up(word_hashes, table.where("total > 2"), entries, 1))
-        assert max(parcels for _, parcels in totals.groupBy("block").count().collect()) <= fan_out
-        rows = words.gather([totals, found], per_word, f"{DOCS_SCHEMA}, totals array<long>, found array<long>").collect()
+        words = work.store(word_blocks(frame(spark, ROWS)))
+        table = work.store(count_keys(words, count, ["word"])).toDF("word", "total")
+        totals = [part.selectExpr("*", "false AS joined") for part in shared_totals(words, count)]
+        found = look_up(words, lambda block: [word_hashes(block)], table.where("total > 2"), ["word"])
+        answers = [*totals, found.selectExpr("*", "true AS joined")]
+        rows = gather(words, answers, per_word, f"{DOCS_SCHEMA}, totals array<long>, found array<long>").collect()
 
     counts, texts = Counter(word for _, text in ROWS for word in words_of(text, lower=True)), dict(ROWS)
     assert Counter(row.doc_id for row in rows) == Counter(doc_id for doc_id, _ in ROWS)
     for row in rows:
         assert row.totals == [counts[word] for word in words_of(texts[row.doc_id], lower=True)]
         assert row.found == [total if total > 2 else 0 for total in row.totals]
+
+
+def test_spark_itself_sums_and_joins_the_ngrams(spark, tmp_path, monkeypatch):
+    def watched(rows, path):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows, path)
+
+    plans, store, docs = [], workspace.store, frame(spark, [(1, prose(1)), (2, prose(2))])
+    monkeypatch.setattr(workspace, "store", watched)
+    katz.fit_katz_model(docs, f"{tmp_path}/model", order=2).score(docs)
+    jaccard.similar_pairs(docs)
+    for step in (r"HashAggregate\(keys=\[w1#\w+, w2#", r"SortMergeJoin \[w1#\w+, w2#", r"hashpartitioning\(key#"):
+        assert any(re.search(step, plan) for plan in plans), step
