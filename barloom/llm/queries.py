@@ -10,20 +10,28 @@ from pyspark.sql import functions as F
 from barloom.llm import (
     chat,
     decontamination,
+    infilling,
     jaccard,
     katz,
     language,
     mixing,
+    packing,
     passages,
+    prefix_trie,
     quality,
     token_counts,
     toxicity,
 )
 from barloom.llm.documents import in_fold
+from barloom.llm.token_ids import Encoder
 from barloom.llm.workspace import Workspace
+from barloom.session import checkpointed
 
 RECIPE = mixing.Recipe(weights=(5, 2, 1), scale=1.0, max_epochs=3)
 
+# Conversations come in families of five, and each takes up to eight turns from the first of its family.
+FAMILIES = prefix_trie.Branching(base="conv_id - conv_id % 5", head="crc32(binary(string(conv_id))) % 9")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """All rows of one table of the folder."""
@@ -146,3 +154,30 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "n_sentences",
         F.size("toxic_sentences").cast("long").alias("n_toxic_sentences"),
     )
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fill-in-the-middle form and cuts, with digests of its output and of the text restored."""
+    return infilling.fill_in_middle(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored_text(), 256).alias("restored_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens, and a checksum of its ids."""
+    pieces = packing.cut_pieces(read_table(spark, folder, "documents"), Encoder.load())
+    packed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct beginning of the branched conversations: who shares it, and the byte tokens that saves."""
+    with Workspace(spark, "conversation-trie") as work:
+        trie = prefix_trie.build_prefix_trie(read_table(spark, folder, "conversations"), work.new_path(), FAMILIES)
+        return checkpointed(trie.with_end_digests().drop("ref").withColumnRenamed("saved_bytes", "saved_tokens"))

@@ -67,3 +67,52 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     (failures & {rule_mask(BASE_POLICY)}) <> 0 AS base_failed, (failures & {rule_mask(CURRENT_POLICY)}) = 0 AS kept,
     failures
 FROM (SELECT *, ({_FAILURES})::BIGINT AS failures FROM measured)"""
+
+INFILLED_DOCUMENTS = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS units,
+        len(units) AS n, [('0x' || sha256(concat('1:', doc_id))[8 * i + 1:8 * i + 8])::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+        concat(array_to_string(units[1:a], '')) AS prefix, concat(array_to_string(units[a + 1:b], '')) AS middle,
+        concat(array_to_string(units[b + 1:], '')) AS suffix,
+        CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+            WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+    if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN concat('<P>', prefix, '<S>', suffix, '<M>', middle)
+        WHEN 'spm' THEN concat('<S>', suffix, '<P>', prefix, '<M>', middle) ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut"""
+
+# CRC-32 of the id's digits, a bit at a time. 3988292384 is its reflected polynomial.
+_CRC32_OF_ID = """xor(4294967295, list_reduce(
+    [4294967295] || flatten([[ascii(digit) >> i & 1 FOR i IN range(8)] FOR digit IN string_split(conv_id::TEXT, '')]),
+    lambda crc, bit: xor(crc >> 1, xor(crc & 1, bit) * 3988292384)))"""
+
+CONVERSATION_PREFIXES = f"""
+WITH originals AS (
+    SELECT conv_id, list({{role: role, text: text}} ORDER BY turn NULLS FIRST, role, text) AS turns
+    FROM (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations)
+    WHERE conv_id IS NOT NULL GROUP BY conv_id
+), rebuilt AS (
+    SELECT own.conv_id, list_concat(base.turns[1:head], own.turns[head + 1:]) AS turns
+    FROM (SELECT *, {_CRC32_OF_ID} % 9 AS head FROM originals) AS own
+    LEFT JOIN originals AS base ON base.conv_id = own.conv_id - own.conv_id % 5
+), nodes AS (
+    SELECT turns[1:depth] AS path, depth, min(conv_id) AS conv_id, count(*) AS n_convs,
+        sha256(concat(string_agg(conv_id, ',' ORDER BY conv_id) FILTER (depth = len(turns)))) AS ends_sha256
+    FROM (SELECT *, unnest(range(len(turns) + 1)) AS depth FROM rebuilt) GROUP BY ALL
+), children AS (SELECT path[1:depth - 1] AS path, count(*) AS n_children FROM nodes WHERE depth > 0 GROUP BY ALL
+), subtrees AS (
+    SELECT path[1:top] AS path, count(*) FILTER (n_children IS NULL) AS n_leaves,
+        coalesce(sum((n_convs - 1) * strlen(path[depth].text)), 0)::BIGINT AS saved_tokens
+    FROM (SELECT *, unnest(range(depth + 1)) AS top FROM nodes LEFT JOIN children USING (path)) GROUP BY ALL
+)
+SELECT nodes.conv_id, nodes.depth, parents.conv_id AS parent_conv_id, nodes.n_convs,
+    coalesce(n_children, 0) AS n_children, n_leaves, saved_tokens, nodes.ends_sha256
+FROM nodes JOIN subtrees USING (path) LEFT JOIN children USING (path)
+LEFT JOIN nodes AS parents ON parents.depth = nodes.depth - 1 AND parents.path = nodes.path[1:nodes.depth - 1]"""

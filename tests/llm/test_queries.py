@@ -24,7 +24,7 @@ def held_out(query, spark, folder, table, fold, folds):
     return rows[rows.held_out].merge(pd.read_parquet(f"{folder}/{table}.parquet"), on="doc_id")
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_groups", "benchmark_contamination", "quality_verdicts"])
+@pytest.mark.parametrize("name", [name for name in vars(queries) if name.islower() and name.upper() in vars(queries_sql)])
 def test_query_matches_its_sql(spark, medium_market, name):
     expected = run_sql(getattr(queries_sql, name.upper()), medium_market)
     assert_same_rows(getattr(queries, name)(spark, medium_market), expected)
