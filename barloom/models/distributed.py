@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.tensors import CELLS
+from barloom.operators.ranking import rank_rows
 from barloom.session import checkpointed
 
 # A summary is made of plain Python and NumPy values. Folding starts from None.
@@ -126,17 +127,43 @@ def aggregate_by(samples: DataFrame, fold: Fold, merge: Merge, key: str) -> dict
 
 
 class Shards:
-    """Samples dealt at random into ``count`` stored shards. The seed alone fixes each shard and its order."""
+    """Samples stored in ``count`` tasks by their integer ``key``, each in order of their ``draw``."""
 
-    def __init__(self, samples: DataFrame, count: int, seed: int) -> None:
-        draw = f"xxhash64(ticker, frame_id, {seed})"
-        rows = samples.selectExpr(f"int(pmod({draw}, {count})) AS key", f"{draw} AS draw", _CELLS_AND_LABEL)
-        self._rows = checkpointed(rows.repartitionById(count, "key").sortWithinPartitions("key", "draw", "cells"))
-        self._count = count
+    def __init__(self, dealt: DataFrame, count: int) -> None:
+        self._rows = checkpointed(dealt.repartitionById(count, "key").sortWithinPartitions("key", "draw", "cells"))
+        self.count = count
 
     def aggregate(self, run: Run, merge: Merge) -> Any:
         """The merged results of ``run``, which gets a shard's number and its matrices in order."""
-        return _collected(_run_per_key(self._rows, run).withColumn("key", F.lit(0)), merge, self._count)[0]
+        return _collected(_run_per_key(self._rows, run).withColumn("key", F.lit(0)), merge, self.count)[0]
+
+
+def _cut_into_shards(drawn: DataFrame, starts: np.ndarray, stop: int | None) -> Shards:
+    """The samples with draws from the first of ``starts`` up to ``stop``, in one shard for each start."""
+
+    def shard_of(draws: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(starts, draws, "right") - 1, pa.int32())
+
+    rows = drawn.where(f"draw >= {starts[0]}L" + ("" if stop is None else f" AND draw < {stop}L"))
+    return Shards(rows.withColumn("key", F.arrow_udf(shard_of, "int")("draw")), len(starts))
+
+
+def deal_rounds(samples: DataFrame, batch_size: int, shards: int, rounds: int, seed: int) -> list[Shards]:
+    """Shuffle one or more samples into full batches, and deal these evenly to the ``shards`` of each round.
+
+    Shards and rounds that would get no batch are left out. Each round is stored apart, so that training on
+    it reads no other. Only the random draws are ranked, and one of them per shard and round is collected.
+    The seed alone fixes the deal.
+    """
+    drawn = samples.selectExpr(f"xxhash64(ticker, frame_id, {seed}) AS draw", _CELLS_AND_LABEL)
+    ranked = rank_rows(drawn.select("draw"), ["draw"])
+    batches = -(-ranked.count // batch_size)
+    lots = min(batches, shards * rounds)
+    firsts = ", ".join(str(batches * lot // lots * batch_size) for lot in range(lots))
+    starts = np.unique([row.draw for row in ranked.rows.where(f"position IN ({firsts})").collect()])
+    by_round = np.array_split(starts, -(-len(starts) // shards))
+    stops = [*(later[0] for later in by_round[1:]), None]
+    return [_cut_into_shards(drawn, each, stop) for each, stop in zip(by_round, stops)]
 
 
 def aggregate(samples: DataFrame, fold: Fold, merge: Merge) -> Any:

@@ -1,9 +1,10 @@
-"""Data-parallel training of the networks, by local Adam steps and model averaging.
+"""Data-parallel training of the networks, by local Adam steps and filtered model averaging.
 
-Samples are dealt into a set number of shards once. In each epoch every shard runs Adam over its samples,
-starting from the shared weights, and the results are averaged in proportion to the samples seen. An epoch
-keeps no state on executors, so a lost task is simply run again. The model depends on the samples and the
-schedule, never on the cluster or on how the input is split.
+Samples are dealt into rounds and shards once. In each round every shard runs Adam over its batches, starting
+from the shared weights, and the results are averaged in proportion to the samples seen. The average of n
+shards gets only as far as one of them, so its step is scaled up and smoothed by momentum, as in blockwise
+model-update filtering (Chen and Huo, 2016). A round keeps no state on executors, so a lost task is simply run
+again. The model depends on the samples and the schedule, never on the cluster or on how the input is split.
 """
 
 import logging
@@ -15,7 +16,7 @@ from statistics import NormalDist
 import numpy as np
 from pyspark.sql import DataFrame
 
-from barloom.models.distributed import Shards
+from barloom.models.distributed import deal_rounds
 from barloom.models.moments import Moments, pooled
 from barloom.models.networks import EpochLoss, Layers, Network, activations, layer_shapes
 from barloom.operators.samples import CHANNELS
@@ -26,10 +27,10 @@ log = logging.getLogger(__name__)
 # Adam's customary decay rates and stabiliser.
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
-# Each epoch reshuffles a shard's samples within runs of this many batches.
+# Each round reshuffles a shard's samples within runs of this many batches.
 _BATCHES_SHUFFLED_TOGETHER = 8
 
-# The samples seen this epoch, their summed loss, the steps taken, and per layer its weights and Adam's
+# The samples seen this round, their summed loss, the steps taken, and per layer its weights and Adam's
 # two averages.
 _Progress = tuple[int, float, int, list[np.ndarray]]
 
@@ -38,20 +39,22 @@ _Progress = tuple[int, float, int, list[np.ndarray]]
 class Schedule:
     """How a network is trained. Dropout applies to the hidden layers of ``mlp`` only.
 
-    ``shards`` tasks train side by side. Choose it so that each has many batches: a few for thousands of
-    samples, hundreds for millions. An epoch gets about as far as one shard's steps.
+    Up to ``shards`` tasks train side by side, and are averaged up to ``rounds`` times an epoch. Each always
+    gets whole batches, so with few samples some stay idle. Raise the shards with the samples, as an intricate
+    signal still needs some hundred steps of each, and the rounds so that a shard takes only tens on its own.
     """
 
     epochs: int = 10
     batch_size: int = 256
     learning_rate: float = 0.001
     dropout: float = 0.2
-    shards: int = 3
+    shards: int = 32
+    rounds: int = 4
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.epochs, self.batch_size, self.shards) < 1:
-            raise ValueError("a schedule needs at least one epoch, one shard and one sample per batch")
+        if min(self.epochs, self.batch_size, self.shards, self.rounds) < 1:
+            raise ValueError("a schedule needs at least one epoch, one shard, one round and one sample per batch")
 
 
 DEFAULT_SCHEDULE = Schedule()
@@ -95,19 +98,24 @@ def _train_shard(
     schedule: Schedule,
     standardise: Callable[[np.ndarray], np.ndarray],
     start: tuple[int, list[np.ndarray]],
+    shards: int,
     shard: int,
     matrices: Iterator[np.ndarray],
 ) -> _Progress:
-    """Take Adam steps over one shard, going on from the steps and state at the epoch's ``start``."""
+    """Take Adam steps over one shard, going on from the steps and state at the round's ``start``.
+
+    A step stands for one batch of each of the ``shards``, so the mean gradient decays that many times.
+    """
+    mean_decay = _MEAN_DECAY**shards
     seen, summed_loss, step, state = 0, 0.0, start[0], [layer.astype(np.float32) for layer in start[1]]
     random = np.random.default_rng([schedule.seed, step, shard])
     keep = 1 - schedule.dropout if kind == "mlp" else 1
     for batch in shuffled_batches(map(standardise, matrices), schedule.batch_size, random):
         loss, found = loss_and_gradients(kind, [layer[0] for layer in state], batch, keep, random)
         seen, summed_loss, step = seen + len(batch), summed_loss + loss * len(batch), step + 1
-        rate = schedule.learning_rate * (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _MEAN_DECAY**step)
+        rate = schedule.learning_rate * (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - mean_decay**step)
         for (weights, mean, square), gradient in zip(state, found):
-            mean += (1 - _MEAN_DECAY) * (gradient - mean)
+            mean += (1 - mean_decay) * (gradient - mean)
             square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
             weights -= rate * mean / (np.sqrt(square) + _EPSILON)
     return seen, summed_loss, step, state
@@ -119,6 +127,31 @@ def _average(left: _Progress, right: _Progress) -> _Progress:
     return seen, left[1] + right[1], max(left[2], right[2]), state
 
 
+class _SharedModel:
+    """The ``weights`` so far, and the ``start`` from which every shard goes on: its steps and Adam's state."""
+
+    def __init__(self, state: list[np.ndarray]) -> None:
+        self.start = 0, state
+        self.weights = [layer[0].astype(float) for layer in state]
+        self._velocities = [np.zeros_like(layer) for layer in self.weights]
+
+    def advance(self, steps: int, averaged: list[np.ndarray], shards: int, share_left: float) -> None:
+        """Take the averaged step of a round, with Nesterov momentum. For one shard that is just its own step.
+
+        Momentum multiplies steady steps by the root of the number of shards. A short round is stretched further,
+        until it counts once for every shard; a long one would overshoot. The gain falls to 1 as training ends,
+        which lets the weights settle.
+        """
+        momentum, full_gain = 1 - shards**-0.5, max(shards**0.5, shards / (steps - self.start[0]))
+        gain = 1 + (full_gain - 1) * share_left
+        for weights, velocity, before, after in zip(self.weights, self._velocities, self.start[1], averaged):
+            velocity *= momentum
+            velocity += gain * (1 - momentum) * (after[0] - before[0])
+            weights += velocity
+            after[0] = weights + momentum * velocity
+        self.start = steps, averaged
+
+
 def _initial_state(kind: str, steps: int, seed: int) -> list[np.ndarray]:
     """Glorot-uniform hidden layers and a zero output layer, which predicts the mean label."""
     random = np.random.default_rng(seed)
@@ -144,9 +177,9 @@ def _scaling(moments: Moments, steps: int) -> tuple[np.ndarray, np.ndarray]:
     return centres, np.where(scales > 0, scales, 1)
 
 
-def _in_raw_units(state: list[np.ndarray], centres: np.ndarray, scales: np.ndarray) -> Layers:
+def _in_raw_units(layers: Layers, centres: np.ndarray, scales: np.ndarray) -> Layers:
     """Fold the scaling into the outer layers, and keep the 32 bits that weight rows hold."""
-    first, middle, last = (layer[0].astype(float) for layer in state)
+    first, middle, last = (layer.copy() for layer in layers)
     width = first.shape[1] - 1
     first[:, :-1] /= scales[:width]
     first[:, -1] -= first[:, :-1] @ centres[:width]
@@ -165,7 +198,7 @@ def fit_network(
     """Train on squared error, with mean-imputed cells and standardised channels and labels.
 
     Each epoch's losses are logged and kept in the network's ``history``: the mean over its batches as
-    they were trained on, and that of the averaged network on ``validation``.
+    they were trained on, and that of the shared network on ``validation``.
     """
     means = moments.means
     steps = (len(means) - 1) // CHANNELS
@@ -174,14 +207,19 @@ def fit_network(
     def standardise(matrix: np.ndarray) -> np.ndarray:
         return ((np.where(np.isnan(matrix), means, matrix) - centres) / scales).astype(np.float32)
 
-    shards = Shards(train, schedule.shards, schedule.seed)
+    rounds = deal_rounds(train, schedule.batch_size, schedule.shards, schedule.rounds, schedule.seed)
     held_back = checkpointed((train.limit(0) if validation is None else validation).select("x", "y"))
-    step, state, history = 0, _initial_state(kind, steps, schedule.seed), []
+    model, history = _SharedModel(_initial_state(kind, steps, schedule.seed)), []
+    shares_left = iter(np.linspace(1, 0, schedule.epochs * len(rounds), endpoint=False))
     for epoch in range(1, schedule.epochs + 1):
-        train_shard = partial(_train_shard, kind, schedule, standardise, (step, state))
-        seen, summed_loss, step, state = shards.aggregate(train_shard, _average)
-        network = Network(kind, _in_raw_units(state, centres, scales), steps, means[:-1], history)
+        summed_loss = 0.0
+        for shards in rounds:
+            train_shard = partial(_train_shard, kind, schedule, standardise, model.start, shards.count)
+            _, loss, step, averaged = shards.aggregate(train_shard, _average)
+            model.advance(step, averaged, shards.count, next(shares_left))
+            summed_loss += loss
+        network = Network(kind, _in_raw_units(model.weights, centres, scales), steps, means[:-1], history)
         validation_loss = network.predict(held_back).selectExpr("avg(pow(prediction - y, 2))").first()[0]
-        history.append(EpochLoss(epoch, float(summed_loss / seen * scales[-1] ** 2), validation_loss))
+        history.append(EpochLoss(epoch, float(summed_loss / moments.sample_count * scales[-1] ** 2), validation_loss))
         log.info("%s, epoch %d: training loss %s, validation loss %s", kind, *history[-1])
     return network

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from barloom.jobs.training import predict_with_saved, train_and_evaluate
+from barloom.models.distributed import deal_rounds
 from barloom.models.network_training import Schedule, loss_and_gradients, shuffled_batches
 from barloom.models.networks import NETWORK_KINDS, activations, layer_shapes, read_network
 from barloom.models.store import load_model
@@ -127,6 +128,29 @@ def test_only_a_shards_last_batch_is_short():
     assert sorted(np.concatenate(batches)[:, 0]) == list(range(5000))
 
 
+def test_every_sample_is_dealt_once_in_whole_batches(spark):
+    samples = spark.range(1000).selectExpr("'A' AS ticker", "id AS frame_id", "array(array(0F)) AS x", "float(id) AS y")
+
+    def labels_of(shard, matrices):
+        return {shard: np.vstack(list(matrices))[:, -1].tolist()}
+
+    rounds = [shards.aggregate(labels_of, dict.__or__) for shards in deal_rounds(samples, 32, 8, 3, seed=0)]
+    assert [sorted(shards) for shards in rounds] == [list(range(8))] * 3
+    lots = [labels for shards in rounds for labels in shards.values()]
+    assert sorted(sum(lots, [])) == list(range(1000))
+    assert sorted(map(len, lots)) == [32] * 16 + [40] + [64] * 7
+    assert [shards.count for shards in deal_rounds(samples, 256, 8, 3, seed=0)] == [4]
+
+
+def test_many_shards_learn_about_as_well_as_few(spark, tmp_path):
+    stored = write_rows(tmp_path / "samples.parquet", sample_rows(4000, steps=3), SAMPLES)
+    few, many = (
+        train_and_evaluate(spark, stored, "cnn", f"{tmp_path}/model", steps=3, schedule=schedule).scores["r2"]
+        for schedule in (Schedule(batch_size=32, shards=3), Schedule(batch_size=32, shards=32))
+    )
+    assert many > 0.93 * few > 0.7
+
+
 def test_a_network_does_not_depend_on_partitions_or_arrow_batches(spark, tmp_path, configure):
     stored = write_rows(tmp_path / "samples.parquet", sample_rows(2500, steps=3), SAMPLES)
 
