@@ -2,6 +2,8 @@
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +11,8 @@ from barloom.functions.dates import is_after, optional_date
 from barloom.operators import blocks
 from barloom.operators.panel import distinct_tickers, high_water_mark, restrict_to_universe, stack
 from barloom.operators.profiles import MISSING_TARGETS
-from barloom.session import scratch_folder
+from barloom.session import scratch_folder, separate_session
+from barloom.sources.buckets import BUCKETED_JOINS
 from barloom.sources.files import Location
 from barloom.sources.parquet import Written, read_snapshot, write_parquet, write_snapshot
 from barloom.sources.tables import IS_NEW, LOAD, KeyedTable
@@ -18,14 +21,27 @@ from barloom.sources.universe import read_universe
 log = logging.getLogger(__name__)
 
 
-def write_block(bars: DataFrame, block: blocks.Block, store: str, as_of: str | dt.date) -> Written:
-    """Replace one date of ``<store>/<block name>`` by the block of the current ``bars``."""
+def write_block(
+    bars: DataFrame, block: blocks.Block, store: str, as_of: str | dt.date, buckets: int | None = None
+) -> Written:
+    """Replace one date of ``<store>/<block name>`` by the block of the current ``bars``.
+
+    Blocks with equally many ``buckets`` merge without a shuffle. Buckets cost none either, as the
+    block's own shuffle by ticker fills them.
+    """
     measure = {"rows_without_target": MISSING_TARGETS} if block is blocks.TARGETS else {}
-    written = write_snapshot(block(bars), f"{store}/{block.name}", as_of, measure)
+    rows = block(bars.repartition(buckets, "ticker") if buckets else bars)
+    written = write_snapshot(rows, f"{store}/{block.name}", as_of, measure, buckets)
     log.info("wrote %s: %s", written.path, dict(written.figures))
     return written
 
 
+def write_blocks(bars: DataFrame, store: str, as_of: str | dt.date, buckets: int | None = None) -> list[Written]:
+    """``write_block`` for all six blocks, side by side. Each reads ``bars``, so they should be published."""
+    with ThreadPoolExecutor(len(blocks.BLOCKS)) as pool:
+        return list(pool.map(lambda block: write_block(bars, block, store, as_of, buckets), blocks.BLOCKS.values()))
+
+
 def _store_matrix(matrix: DataFrame, store: str, as_of: str | dt.date) -> tuple[Written, dt.date | None]:
     written = write_snapshot(matrix, f"{store}/matrix", as_of, {"newest": "string(max(date))"})
     log.info("wrote %s: %d rows by %d columns", written.path, written.row_count, len(written.schema))
@@ -59,16 +75,25 @@ def write_matrix(bars: DataFrame, universe_file: str, store: str, as_of: str | d
     return written
 
 
+def read_blocks(spark: SparkSession, store: str, as_of: str | dt.date) -> list[DataFrame]:
+    """The six blocks stored for a date, in a session of their own that joins them bucket by bucket."""
+    session = separate_session(spark, BUCKETED_JOINS)
+    return [read_snapshot(session, f"{store}/{name}", as_of) for name in blocks.BLOCKS]
+
+
 def merge_stored_blocks(
     spark: SparkSession, universe_file: str, store: str, as_of: str | dt.date
 ) -> Written:
-    """Like ``write_matrix``, from the six blocks that ``write_block`` stored for that date."""
-    universe = read_universe(spark, universe_file)
-    stored = [read_snapshot(spark, f"{store}/{name}", as_of) for name in blocks.BLOCKS]
+    """Like ``write_matrix``, from the six blocks that ``write_block`` stored for that date.
+
+    With equal buckets, each task streams six sorted files into one. Other blocks are shuffled to match.
+    """
+    stored = read_blocks(spark, store, as_of)
+    universe = read_universe(stored[0].sparkSession, universe_file)
     matrix = blocks.merge_blocks([restrict_to_universe(block, universe) for block in stored])
     written, newest = _store_matrix(matrix, store, as_of)
     _warn_if_later(stored[0], newest)
-    return written
+    return replace(written, spark=spark)
 
 
 def extend_matrix(

@@ -178,8 +178,11 @@ def drop_shadowed(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def merge_blocks(blocks: Sequence[DataFrame]) -> DataFrame:
-    """Left-join stored blocks onto the first; a column comes from the first block that has it."""
-    merged = reduce(lambda left, right: left.join(drop_shadowed(left, right), KEYS, "left"), blocks)
+    """Left-join stored blocks onto the first; a column comes from the first block that has it.
+
+    Blocks are all about as long as the bars, so none is ever broadcast.
+    """
+    merged = reduce(lambda left, right: left.join(drop_shadowed(left, right).hint("merge"), KEYS, "left"), blocks)
     return require_keys(merged)
 
 

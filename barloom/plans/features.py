@@ -5,7 +5,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.jobs.features import extend_matrix, merge_stored_blocks, reconcile_matrix, write_block, write_matrix
+from barloom.jobs.features import (
+    extend_matrix,
+    merge_stored_blocks,
+    reconcile_matrix,
+    write_block,
+    write_blocks,
+    write_matrix,
+)
 from barloom.jobs.merge import upsert_bars
 from barloom.jobs.publish import publish_bars
 from barloom.operators import blocks, panel, profiles
@@ -62,12 +69,11 @@ def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    """The feature matrix the long way: six blocks stored from the published bars, then joined."""
+    """The feature matrix the long way: six blocks stored in equal buckets, then joined without a shuffle."""
     market = Market(spark, folder)
     store, today = scratch_folder(spark, "features"), dt.date.today()
-    bars = publish_bars(market.table("daily_bars"), f"{store}/bars").read()
-    for block in blocks.BLOCKS.values():
-        write_block(bars, block, store, today)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_blocks(publish_bars(market.table("daily_bars"), f"{store}/bars", buckets).read(), store, today, buckets)
     return merge_stored_blocks(spark, market.publish_watchlist(), store, today).read()
 
 

@@ -48,6 +48,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def separate_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on the same cluster with none of the views of ``spark``, but its settings and any further ones."""
+    session = spark.newSession()
+    changed = spark.conf.getAll.items() - session.conf.getAll.items()
+    for name, value in (*changed, *(settings or {}).items()):
+        session.conf.set(name, value)
+    return session
+
+
 def allow_nanosecond_timestamps(spark: SparkSession) -> None:
     """Let a session that was built elsewhere read such timestamps, as integers, instead of refusing them."""
     spark.conf.set(_NANOSECONDS_SETTING, "true")

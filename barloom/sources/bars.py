@@ -1,22 +1,24 @@
 """Reading bars and their side tables from wherever they are kept."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from barloom.functions.casts import from_nanoseconds
 from barloom.functions.columns import aliased
 from barloom.functions.text import quoted
 from barloom.schemas import BARS, ORIGIN
 from barloom.sources.catalog import read_named
-from barloom.sources.parquet import CATALOG_PREFIX, write_parquet
+from barloom.sources.parquet import read_dataset, write_parquet
 from barloom.sources.tables import KeyedTable, Table
+from barloom.sources.versions import CATALOG_PREFIX
 
 
 def _converted(name: str, found: str, wanted: str) -> str:
     if found == "bigint" and wanted in ("date", "timestamp_ntz"):
-        seconds = f"cast({name} div 1000 AS decimal(18, 0)) / 1000000"
-        return f"cast(TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, {seconds}) AS {wanted})"
+        return from_nanoseconds(name, wanted)
     return f"cast({name} AS {wanted})"
 
 
@@ -50,7 +52,7 @@ def read_source(spark: SparkSession, source: str, schema: StructType, *extra: St
     elif (table := Table(spark, source)).exists():
         rows = KeyedTable.open(spark, source).read() if table.keys else table.read(*extra)
     else:
-        rows = spark.read.parquet(source)
+        rows = read_dataset(spark, source)
     return conform(rows, schema)
 
 
@@ -62,7 +64,7 @@ def read_bars(spark: SparkSession, source: str, origin: bool = False) -> DataFra
     return read_source(spark, source, BARS, *([ORIGIN] if origin else []))
 
 
-def adopt(table: Table, archive: str, schema: StructType) -> None:
+def adopt(table: Table, archive: str, schema: StructType, keys: Sequence[str] = ()) -> None:
     """Start ``table`` with all rows and columns of a Parquet ``archive``, unless it was started.
 
     The archive stays in place if it has the types of ``schema``. Otherwise it is converted once.
@@ -73,4 +75,4 @@ def adopt(table: Table, archive: str, schema: StructType) -> None:
     rows = conform(stored, schema)
     if rows is not stored:
         archive = write_parquet(rows, f"{table.path}/_history/{uuid.uuid4().hex}").path
-    table.create(rows.schema, archive)
+    table.create(rows.schema, archive, keys)

@@ -1,7 +1,9 @@
 """Small-file access through Hadoop's file systems, so that any path Spark can read works."""
 
+import codecs
 import json
 import posixpath
+import re
 import uuid
 from typing import Any
 
@@ -19,6 +21,11 @@ def unescaped(uri: str) -> str:
     return f"url_decode(replace({uri}, '+', '%2B'))"
 
 
+def glob_escaped(path: str) -> str:
+    """A path that Spark's readers take literally, not as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, for listing it and for the short records kept beside data."""
 
@@ -38,10 +45,18 @@ class Location:
         """The path with its file system, which means the same from any working directory."""
         return self._system.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """The absolute path with the escapes of a URI."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
 
+    def is_empty(self) -> bool:
+        """Whether there is nothing here, or a folder without any entry."""
+        return not (self.exists() and len(self._system.listStatus(self._path)))
+
     def matches(self) -> bool:
         """Whether anything matches this path, taken as a glob pattern."""
         return bool(self._system.globStatus(self._path))
@@ -53,15 +68,20 @@ class Location:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
         return sorted(name for name in names if hidden or not is_hidden(name))
 
-    def first_line(self) -> str | None:
-        """The first line of a UTF-8 text file, or None if the file has no bytes."""
-        text = self._java("java.io.InputStreamReader")(self._system.open(self._path), "UTF-8")
+    def fingerprints(self) -> dict[str, str]:
+        """For each file in the folder, its size and modification time, which change when it is overwritten."""
+        files = (entry for entry in self._system.listStatus(self._path) if entry.isFile())
+        return {file.getPath().getName(): f"{file.getLen()}@{file.getModificationTime()}" for file in files}
+
+    def first_line(self) -> bytes | None:
+        """A text file's first line as Spark's text reader gives it, undecoded; None if the file has no bytes."""
+        text = self._java("java.io.InputStreamReader")(self._system.open(self._path), "ISO-8859-1")
         reader = self._java("java.io.BufferedReader")(text)
         try:
             line = reader.readLine()
         finally:
             reader.close()
-        return line and line.removeprefix("\N{BYTE ORDER MARK}")
+        return None if line is None else line.encode("ISO-8859-1").removeprefix(codecs.BOM_UTF8)
 
     def read_record(self) -> Any:
         """The value that ``write_record`` stored here."""
@@ -91,5 +111,5 @@ class Location:
         copy(self._system, self._path, target._system, target._path, False, settings)
 
     def remove(self) -> None:
-        """Delete this file or folder. It is only for scratch paths that the caller itself has just made."""
+        """Delete this file or folder. It is only for paths that the caller itself made in this run."""
         self._system.delete(self._path, True)

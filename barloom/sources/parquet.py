@@ -13,12 +13,14 @@ from pyspark.sql.types import DateType, StructType
 from barloom.functions.columns import named
 from barloom.functions.dates import as_date
 from barloom.functions.text import literal, quoted
-from barloom.schemas import KEYS, schema_of
-from barloom.session import checkpointed
+from barloom.schemas import schema_of
+from barloom.sources.buckets import bucketing, read_folder, save_bucketed
 from barloom.sources.files import Location
+from barloom.sources.versions import CATALOG_PREFIX, FolderVersions, versions_of
 
-# Marks the name of a catalog table where a path is expected.
-CATALOG_PREFIX = "table:"
+
+class RowCountError(OSError):
+    """A write got another number of rows than it had to, and so replaced nothing."""
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,7 @@ class Written:
     path: str
     schema: StructType
     figures: Mapping[str, Any]
+    buckets: int | None = None
 
     @property
     def row_count(self) -> int:
@@ -38,8 +41,13 @@ class Written:
     def read(self) -> DataFrame:
         """The stored rows, with their columns in the order in which they were given."""
         if self.path.startswith(CATALOG_PREFIX):
-            return self.spark.table(self.path.removeprefix(CATALOG_PREFIX)).select(*self.schema.names)
-        return read_parquet(self.spark, self.path, self.schema)
+            return self.spark.table(versions_of(self.spark, self.path).current).select(*map(quoted, self.schema.names))
+        return read_folder(self.spark, self.path) if self.buckets else read_parquet(self.spark, self.path, self.schema)
+
+
+def read_dataset(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet file or folder with any buckets that it has, also if a job died while replacing it."""
+    return read_folder(spark, FolderVersions(spark, path).readable())
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -60,19 +68,6 @@ def _measured(rows: DataFrame, measure: Mapping[str, str] | None) -> tuple[DataF
     return rows.observe(observation, *named(row_count="count(*)", **(measure or {}))), observation
 
 
-def staged_for(rows: DataFrame, path: str) -> DataFrame:
-    """``rows``, computed in full and staged in the shared folder if they are to replace something at ``path``.
-
-    Spark's overwrite clears its target before it computes anything, so a failure would leave nothing.
-    """
-    spark = rows.sparkSession
-    if path.startswith(CATALOG_PREFIX):
-        is_taken = spark.catalog.tableExists(path.removeprefix(CATALOG_PREFIX))
-    else:
-        is_taken = Location(spark, path).exists()
-    return checkpointed(rows) if is_taken else rows
-
-
 def write_parquet(
     rows: DataFrame,
     path: str,
@@ -81,30 +76,37 @@ def write_parquet(
     sort_by: Sequence[str] = (),
     buckets: int | None = None,
     measure: Mapping[str, str] | None = None,
+    expected_rows: int | None = None,
     **options: str,
 ) -> Written:
     """Replace the dataset at ``path``, or the catalog table that ``table:<name>`` names.
 
-    If computing ``rows`` fails, the earlier dataset or table stays as it was.
+    Rows are written once and swapped in last, so they may be read from ``path`` itself. If anything fails
+    before that, or if they are not the ``expected_rows`` in number, the earlier rows stay as they were.
 
     Rows are counted, and the aggregates in ``measure`` computed, during the write itself. Sorting
-    each file by ``sort_by`` lets readers skip row groups by those columns. A catalog table can be
-    hashed by ticker into ``buckets``, so that work per ticker reads it without any shuffle.
+    each file by ``sort_by`` lets readers skip row groups by those columns. Instead, rows can be
+    hashed by ticker into ``buckets``, so that work per ticker reads them without any shuffle.
     """
-    is_table, rows = path.startswith(CATALOG_PREFIX), staged_for(rows, path)
-    if buckets:
-        if not is_table:
-            raise ValueError(f"only a catalog table can have buckets, not {path}")
-        rows = rows.repartition(buckets, "ticker")
-    observed, observation = _measured(rows, measure)
+    spark, path = rows.sparkSession, str(path)
+    if buckets and (partition_by or sort_by):
+        raise ValueError("buckets have a layout and an order of their own")
+    observed, observation = _measured(rows.repartition(buckets, "ticker") if buckets else rows, measure)
     if sort_by:
         observed = observed.sortWithinPartitions(*partition_by, *sort_by)
-    writer = observed.write.options(**_encodings(rows), **options)
-    if buckets:
-        writer = writer.bucketBy(buckets, "ticker").sortBy(*KEYS)
-    save = writer.saveAsTable if is_table else writer.save
-    save(path.removeprefix(CATALOG_PREFIX), "parquet", "overwrite", list(partition_by) or None)
-    return Written(rows.sparkSession, path, rows.schema, observation.get)
+    writer = observed.write.format("parquet").mode("overwrite").options(**_encodings(rows), **options)
+    versions = versions_of(spark, path)
+    with versions.replacement() if expected_rows is None else versions.draft() as place:
+        if path.startswith(CATALOG_PREFIX):
+            (bucketing(writer, buckets) if buckets else writer).saveAsTable(place, partitionBy=partition_by or None)
+        elif buckets:
+            save_bucketed(writer, Location(spark, place), buckets, rows.schema.toNullable().toDDL())
+        else:
+            writer.save(place, partitionBy=partition_by or None)
+        written = Written(spark, path, rows.schema, observation.get, buckets)
+        if expected_rows not in (None, written.row_count):
+            raise RowCountError(f"got {written.row_count} rows for {path} instead of {expected_rows}")
+    return written
 
 
 def replace_partitions(
@@ -148,15 +150,21 @@ def snapshot_path(store: str, as_of: str | dt.date) -> str:
 
 
 def write_snapshot(
-    rows: DataFrame, store: str, as_of: str | dt.date, measure: Mapping[str, str] | None = None
+    rows: DataFrame,
+    store: str,
+    as_of: str | dt.date,
+    measure: Mapping[str, str] | None = None,
+    buckets: int | None = None,
 ) -> Written:
     """Replace one date of a snapshot store, even by no rows, and leave the other dates alone."""
+    if buckets:
+        return write_parquet(rows, snapshot_path(store, as_of), buckets=buckets, measure=measure)
     return replace_partition(rows, store, "as_of", str(as_date(as_of)), measure)
 
 
 def read_snapshot(spark: SparkSession, store: str, as_of: str | dt.date) -> DataFrame:
     """One date of a snapshot store."""
-    return spark.read.parquet(snapshot_path(store, as_of))
+    return read_dataset(spark, snapshot_path(store, as_of))
 
 
 def read_snapshots(spark: SparkSession, store: str, schema: StructType) -> DataFrame:

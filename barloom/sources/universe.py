@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.sources.parquet import staged_for
+from barloom.sources.versions import FolderVersions
 
 # Tickers are text that must come back exactly: no trimming, and no value that stands for NULL.
 _EXACT_TEXT = {
@@ -16,11 +16,13 @@ _EXACT_TEXT = {
 
 def write_universe(tickers: DataFrame, path: str) -> str:
     """Replace the universe at ``path`` by the non-null tickers, and return the path."""
-    rows = staged_for(tickers.select("ticker").where("ticker IS NOT NULL"), path)
-    rows.write.options(**_EXACT_TEXT).csv(path, mode="overwrite", quoteAll=True)
+    rows = tickers.select("ticker").where("ticker IS NOT NULL")
+    with FolderVersions(rows.sparkSession, path).replacement() as place:
+        rows.write.options(**_EXACT_TEXT).csv(place, mode="overwrite", quoteAll=True)
     return path
 
 
 def read_universe(spark: SparkSession, path: str) -> DataFrame:
     """The ``ticker`` column of a CSV file or folder, as text, so leading zeros survive."""
-    return spark.read.options(**_EXACT_TEXT).csv(path, multiLine=True).select("ticker")
+    place = FolderVersions(spark, path).readable()
+    return spark.read.options(**_EXACT_TEXT).csv(place, multiLine=True).select("ticker")

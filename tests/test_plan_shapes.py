@@ -5,11 +5,13 @@ from collections import Counter
 
 import pytest
 
+from barloom.jobs import features
 from barloom.jobs.publish import publish_bars
 from barloom.operators import blocks, frames, screen, sliding
 from barloom.operators.drops import ignored_rows
 from barloom.operators.panel import current_bars, restrict_to_universe, select_series, sort_panel
 from barloom.schemas import BARS, DROPS, ORIGIN
+from barloom.sources.bars import read_bars
 from barloom.sources.market import Market
 from tests.compare import assert_same_rows
 from tests.markets import bar, day, write_rows
@@ -62,6 +64,27 @@ def test_bucketed_bars_need_no_shuffle(market, explained):
     assert_same_rows(blocks.feature_matrix(published), blocks.feature_matrix(market.bars()))
 
 
+def test_bucketed_blocks_are_written_and_merged_without_a_shuffle(spark, market, explained, tmp_path, monkeypatch):
+    def write_snapshot(rows, *arguments, write=features.write_snapshot):
+        written.append(rows)
+        return write(rows, *arguments)
+
+    store, date, written = str(tmp_path), "2025-01-01", []
+    monkeypatch.setattr(features, "write_snapshot", write_snapshot)
+    bars = read_bars(spark, publish_bars(market.table("daily_bars"), f"{store}/bars", buckets=3).path)
+    features.write_blocks(bars, store, date, buckets=3)
+    assert not any("Exchange" in explained(block) for block in written)
+    plan = explained(blocks.merge_blocks(features.read_blocks(spark, store, date)))
+    assert (plan.count("SortMergeJoin"), plan.count("Exchange"), plan.count(" Sort ")) == (5, 0, 0)
+
+    expected, universe = market.matrix().toArrow(), market.publish_watchlist()
+    assert_same_rows(features.merge_stored_blocks(spark, universe, store, date).read(), expected)
+    assert "hashpartitioning" not in explained(written[-1])
+    features.write_block(bars, blocks.TARGETS, store, date)
+    features.write_block(bars, blocks.PRICE_SHAPE, store, date, buckets=2)
+    assert_same_rows(features.merge_stored_blocks(spark, universe, store, date).read(), expected)
+
+
 def test_the_matrix_sorts_once_and_calls_python_once(market, explained):
     plan = explained(blocks.feature_matrix(market.bars()))
     assert (plan.count(" Sort "), plan.count("EvalPython")) == (1, 1)
