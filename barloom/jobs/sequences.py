@@ -16,7 +16,7 @@ from barloom.operators.sliding import slice_runs, window_runs
 from barloom.schemas import KEYS, SAMPLES, TRADING_YEAR
 from barloom.sources.bars import conform
 from barloom.sources.frame_files import FrameFiles
-from barloom.sources.parquet import Written, write_parquet
+from barloom.sources.parquet import RowCountError, Written, read_dataset, write_parquet
 from barloom.sources.universe import read_universe
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,7 @@ def write_frames(
 
 def read_frames(spark: SparkSession, root: str, size: int = TRADING_YEAR) -> DataFrame:
     """The frames and remainders that ``write_frames`` stored for ``size``."""
-    return spark.read.parquet(f"{root}/window_size={size}")
+    return read_dataset(spark, f"{root}/window_size={size}")
 
 
 @dataclass(frozen=True)
@@ -60,14 +60,23 @@ class LoadedFrames:
 def load_frames(spark: SparkSession, root: str, table: str, size: int = TRADING_YEAR) -> LoadedFrames:
     """Replace ``table`` by the rows of all full frames of ``size`` under ``root``.
 
-    Files that are unreadable or lack a column are skipped. If no file loads, the job fails and
+    Files that are unreadable or lack a column are skipped whole. If no file loads, the job fails and
     leaves the table as it was.
     """
     files = FrameFiles(spark, root, size)
-    if not files.sound_row_count():
-        raise ValueError(f"none of the frame files under {root} could be loaded")
-    written = write_parquet(files.sound_rows(), table)
-    skipped = files.report.where("problem IS NOT NULL").select("path", "problem")
+
+    def load() -> Written:
+        if not (promised := files.sound_row_count()):
+            raise ValueError(f"none of the frame files under {root} could be loaded")
+        return write_parquet(files.sound_rows(), table, expected_rows=promised)
+
+    try:
+        written = load()
+    except RowCountError:
+        log.warning("some frame files hold fewer rows than their footers say; loading again without them")
+        files.check_rows()
+        written = load()
+    skipped = files.skipped()
     for problem, count, example in skipped.groupBy("problem").agg(*named(count="count(*)", path="min(path)")).collect():
         log.warning("skipped %d files, such as %s: %s", count, example, problem)
     tickers = table_counts(written.read()).collect()[0].ticker_count
@@ -106,4 +115,4 @@ def write_training_set(samples: DataFrame, output: str) -> Written:
 
 def read_training_set(spark: SparkSession, path: str) -> DataFrame:
     """Stored samples, with tensors and labels as 32-bit floats however they were stored."""
-    return conform(spark.read.parquet(path), SAMPLES)
+    return conform(read_dataset(spark, path), SAMPLES)

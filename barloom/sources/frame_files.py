@@ -1,121 +1,88 @@
 """Reading a folder of frame files of which some may be damaged.
 
-Spark's Parquet reader reads an absent column as NULL, and keeps the first rows of a file that breaks
-halfway. So every file is checked first, by that same reader: absent columns are given a telltale default,
-and the rows that decode are counted against the footer. The findings are stored as a table, and only the
-sound files are then loaded.
+Spark's Parquet reader reads an absent column as NULL, and keeps the first rows of a file that breaks halfway.
+Footers, which tasks read, show the former and promise a number of rows. A load that gets that number needs
+only its one scan. If it gets fewer, ``check_rows`` finds the files that fall short.
 """
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from barloom.functions.columns import first_that_applies, named
 from barloom.functions.text import literal
+from barloom.operators.fitting import fitting_rows
 from barloom.operators.panel import stack
 from barloom.schemas import FRAME_CHANNELS, FRAME_ROWS
 from barloom.session import allow_nanosecond_timestamps, checkpointed
-from barloom.sources.bars import conform
-from barloom.sources.files import Location, unescaped
+from barloom.sources.files import Location, glob_escaped, unescaped
+from barloom.sources.footers import read_footers
 
-_COLUMNS = FRAME_ROWS.fieldNames()
-_TICKER_FOLDER = literal(r"/([^/]+)/frames_\d+/[^/]+$")
-_UNREADABLE = "cannot be decoded"
 _MAX_BROADCAST_FILES = 100_000
 
-# What a column of each type reads as where a file lacks it. No real frame holds these values.
-_ABSENT = {
-    "string": "'<no such column>'",
-    "date": "DATE '9999-12-31'",
-    "timestamp": "TIMESTAMP '9999-12-31'",
-    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-31'",
-    "int": "2147483647",
-    "bigint": "9223372036854775807L",
-    "float": "3.4e38F",
-    "double": "1.7e308D",
-}
-
-
-def _path(uri: str = "_metadata.file_path") -> str:
-    return f"regexp_replace({unescaped(uri)}, '^file:/+', 'file:/') AS path"
+# Both layouts are three levels deep.
+_PATH_BELOW_ROOT = unescaped("substring_index(_metadata.file_path, '/', -3)")
 
 
 class FrameFiles:
     """The files of full frames of one size under ``root``.
 
     Two layouts are read: this library's frame store, and one folder per ticker with the files
-    ``<ticker>/frames_<size>/frame_*.parquet``, where the folder gives the ticker. ``report`` has each
-    file's ``path`` and its ``problem``, NULL if it is sound.
+    ``<ticker>/frames_<size>/frame_*.parquet``, where the folder gives the ticker.
     """
 
     def __init__(self, spark: SparkSession, root: str, size: int) -> None:
-        layouts = [f"window_size={size}/is_remainder=false/*.parquet", f"*/frames_{size}/frame_*.parquet"]
-        self._spark = spark
-        self._patterns = [f"{root}/{layout}" for layout in layouts if Location(spark, f"{root}/{layout}").matches()]
-        if not self._patterns:
-            raise FileNotFoundError(f"no frame files of size {size} under {root}")
         allow_nanosecond_timestamps(spark)
-        # Other tools store other types, such as timestamps for dates. Each set of types takes one pass.
-        self._schemas = [FRAME_ROWS]
-        self.report = checkpointed(self._check(self._listing()))
-        undecoded, tried = f"problem = '{_UNREADABLE}'", ""
-        while tried := self.report.where(undecoded).where(F.col("path") > tried).agg(F.min("path")).first()[0]:
-            if (schema := self._stored_schema(tried)) not in self._schemas:
-                self._schemas.append(schema)
-                again = self._check(self.report.where(undecoded).select("path", "promised"))
-                self.report = checkpointed(self.report.where(f"({undecoded}) IS NOT TRUE").unionByName(again))
-
-    def _scan(self, schema: StructType, **options: str) -> DataFrame:
-        rows = self._spark.read.schema(schema).options(**options).parquet(*self._patterns).selectExpr("*", _path())
-        from_folder = F.expr(f"nullif(regexp_extract(path, {_TICKER_FOLDER}), '')")
-        return rows.withColumn("ticker", F.coalesce(from_folder, "ticker"))
-
-    def _listing(self) -> DataFrame:
-        """Every file's ``path``, and the rows that its footer has ``promised``."""
-        scan, java = self._scan(FRAME_ROWS, ignoreCorruptFiles="true"), self._spark._jvm
-        # Files without bytes appear in no scan, so the paths come from Spark's own listing, inside the JVM.
-        paths = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-        listed = self._spark._jsparkSession.createDataset(paths, java.org.apache.spark.sql.Encoders.STRING())
-        promised = scan.groupBy("path").agg(*named(promised="count(*)"))
-        return DataFrame(listed.toDF(), self._spark).selectExpr(_path("value")).join(promised, "path", "left")
-
-    def _stored_schema(self, path: str) -> StructType:
-        stored = self._spark.read.parquet(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)).schema
-        usable = {field.name: field.dataType for field in stored if field.dataType.simpleString() in _ABSENT}
-        return StructType([StructField(field.name, usable.get(field.name, field.dataType)) for field in FRAME_ROWS])
-
-    def _check(self, files: DataFrame) -> DataFrame:
-        """Add the ``problem`` of each file when it is read with the newest schema, and that schema's number."""
-        schema = self._schemas[-1]
-        absent = {field.name: _ABSENT[field.dataType.simpleString()] for field in schema}
-        marked = [StructField(x.name, x.dataType, metadata={"EXISTS_DEFAULT": absent[x.name]}) for x in schema]
-        lacking = ", ".join(f"if(bool_or({name} <=> {value}), '{name}', NULL)" for name, value in absent.items())
-        found = self._scan(StructType(marked), ignoreCorruptFiles="true").groupBy("path").agg(
-            *named(decoded="count(*)", lacking=f"'lacks ' || nullif(concat_ws(', ', {lacking}), '')")
-        )
-        damage = {"has no readable rows": "promised IS NULL", _UNREADABLE: "decoded IS DISTINCT FROM promised"}
-        problem = f"coalesce({first_that_applies(damage)}, lacking) AS problem"
-        number = f"{len(self._schemas) - 1} AS schema_number"
-        return files.join(found, "path", "left").selectExpr("path", "promised", problem, number)
-
-    def sound_rows(self) -> DataFrame:
-        """The frame rows of the sound files, with NULL for NaN.
+        self._root, self._by_ticker = Location(spark, root), f"*/frames_{size}/frame_*.parquet"
+        footers = read_footers(self._root, [f"window_size={size}/is_remainder=false/*.parquet", self._by_ticker])
+        types = {name: f"try_element_at(types, '{name}')" for name in FRAME_ROWS.fieldNames()}
+        types["ticker"] = f"if(pattern = '{self._by_ticker}', 'folder', {types['ticker']})"
+        lacking = ", ".join(f"if({stored} IS NULL, '{name}', NULL)" for name, stored in types.items())
+        damage = first_that_applies({"has no readable rows": "n_rows IS NULL"})
+        problem = f"coalesce({damage}, 'lacks ' || nullif(concat_ws(', ', {lacking}), '')) AS problem"
+        kind = f"concat_ws(';', {', '.join(types.values())}) AS kind"
+        self._report = checkpointed(footers.selectExpr("pattern", "path", "n_rows", kind, problem))
+        if self._report.isEmpty():
+            raise FileNotFoundError(f"no frame files of size {size} under {root}")
 
-        The scan has to pass over read errors, so its rows are checkpointed and counted against the report.
-        """
-        parts = []
-        for number, schema in enumerate(self._schemas):
-            others = self.report.where(f"problem IS NOT NULL OR schema_number != {number}").select("path")
-            others = F.broadcast(others) if others.count() <= _MAX_BROADCAST_FILES else others
-            rows = self._scan(schema, ignoreCorruptFiles="true").join(others, "path", "left_anti")
-            parts.append(conform(rows.select(*_COLUMNS), FRAME_ROWS))
-        rows = checkpointed(stack(parts).withColumns({name: F.nanvl(name, F.lit(None)) for name in FRAME_CHANNELS}))
-        if rows.count() != self.sound_row_count():
-            raise OSError("frame files changed or failed after they were checked")
-        return rows
+    def skipped(self) -> DataFrame:
+        """The ``path`` and ``problem`` of each file that is known to be damaged."""
+        path = f"{literal(self._root.path)} || '/' || path AS path"
+        return self._report.where("problem IS NOT NULL").selectExpr(path, "problem")
 
     def sound_row_count(self) -> int:
         """How many rows ``sound_rows`` must have."""
-        return self.report.where("problem IS NULL").agg(F.sum("promised")).first()[0] or 0
+        return self._report.where("problem IS NULL").agg(F.sum("n_rows")).first()[0] or 0
+
+    def _scan(self, alike: Row) -> DataFrame:
+        """The frame rows, with their ``path``, of the sound files that store the same types in the same layout."""
+        spark, (folders, _, names) = self._root.spark, alike.pattern.rpartition("/")
+        stored = spark.read.parquet(f"{self._root.path}/{glob_escaped(alike.example)}").schema
+        unwanted = ["ticker"] if alike.pattern == self._by_ticker else []
+        schema = StructType([field for field in stored if field.name.lower() in {*FRAME_ROWS.names} - {*unwanted}])
+        # Given folders instead of files, Spark lists them in tasks.
+        reader = spark.read.schema(schema).options(ignoreCorruptFiles=True, pathGlobFilter=names)
+        rows = reader.parquet(f"{self._root.path}/{folders}").selectExpr("*", f"{_PATH_BELOW_ROOT} AS path")
+        if unwanted:
+            rows = rows.withColumn("ticker", F.substring_index("path", "/", 1))
+        others = self._report.where(F.col("problem").isNotNull() | (F.col("kind") != alike.kind)).select("path")
+        if n_others := others.count():
+            rows = rows.join(F.broadcast(others) if n_others <= _MAX_BROADCAST_FILES else others, "path", "left_anti")
+        return fitting_rows(rows.toDF(*map(str.lower, rows.columns)), FRAME_ROWS, "path")
+
+    def _rows(self) -> DataFrame:
+        # Other tools store other types, such as timestamps for dates. Each set of types takes one scan.
+        kinds = self._report.where("problem IS NULL").groupBy("pattern", "kind").agg(*named(example="min(path)"))
+        return stack(map(self._scan, kinds.collect()))
+
+    def sound_rows(self) -> DataFrame:
+        """The frame rows of the files not known to be damaged, with NULL for NaN. Read errors end a file early."""
+        return self._rows().drop("path").withColumns({name: F.nanvl(name, F.lit(None)) for name in FRAME_CHANNELS})
+
+    def check_rows(self) -> None:
+        """Decode every sound file, and count those as damaged that give other rows than they promise."""
+        # Counting every column keeps Spark from answering out of the footers.
+        count = f"greatest({', '.join(f'count({name})' for name in ['*', *FRAME_ROWS.names])})"
+        decoded = self._report.join(self._rows().groupBy("path").agg(*named(count=count)), "path", "left")
+        shortfall = F.expr(first_that_applies({"cannot be decoded": "n_rows != coalesce(count, 0)"}))
+        self._report = checkpointed(decoded.withColumn("problem", F.coalesce("problem", shortfall)).drop("count"))

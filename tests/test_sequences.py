@@ -14,6 +14,7 @@ from barloom.operators.channels import BACKWARD, CAUSAL
 from barloom.operators.sliding import sliding_windows
 from barloom.schemas import BARS, FRAME_ROWS
 from barloom.session import small_frame
+from barloom.sources import footers
 from barloom.sources.market import Market
 from tests.compare import assert_same_rows
 from tests.markets import day, series, walk, write_rows
@@ -110,6 +111,31 @@ def test_a_folder_per_ticker_names_the_ticker(spark, tmp_path):
     assert sorted(loaded.table.read().collect()) == [(t, day(0), 1, 0, None) for t in ("007", "BRK B")]
 
 
+@pytest.mark.parametrize("has_arrow_access", [True, False])
+def test_damaged_files_cost_no_job_of_their_own(spark, tmp_path, monkeypatch, has_arrow_access):
+    if not has_arrow_access:
+        monkeypatch.setattr(footers, "_arrow_uri", lambda root: None)
+    rows = pd.DataFrame({"date": [day(0), day(1)], "log_return": ["0", "1"], "volume_z": 0.0, "price_norm": None})
+
+    def jobs_with(n_damaged):
+        root = tmp_path / f"store {n_damaged}"
+        for number in range(n_damaged):
+            (folder := root / f"T[{number}]%/frames_2").mkdir(parents=True)
+            rows.to_parquet(folder / "frame_0.parquet")
+            # Damage made up for the test.
+            rows.assign(log_return=["0", "up"]).to_parquet(folder / "frame_1.parquet")
+            (folder / "frame_2.parquet").write_text("PAR1" * number + "?")
+        spark.sparkContext.setJobGroup(str(root), "")
+        loaded = sequences.load_frames(spark, root, f"{root}-table", 2)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert (loaded.table.row_count, loaded.tickers) == (2 * n_damaged, n_damaged)
+        problems = Counter(row.problem for row in loaded.skipped.collect())
+        assert problems == {"cannot be decoded": n_damaged, "has no readable rows": n_damaged}
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(root)))
+
+    assert jobs_with(25) < jobs_with(1) + 5
+
+
 def test_the_table_stays_if_no_frame_file_loads(spark, tmp_path):
     table = write_rows(tmp_path / "table/old.parquet", [("A", day(0), 0.0, 0.0, 1.0)], FRAME_ROWS)
     with pytest.raises(FileNotFoundError):
