@@ -171,6 +171,12 @@ def sort_panel(rows: DataFrame, unique_keys: bool = False) -> DataFrame:
     return _with_position(rows).repartitionByRange(*KEYS, "_position").drop("_position").sortWithinPartitions(*KEYS)
 
 
+def sort_into_ranges(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+    """``rows`` in ``count`` sorted partitions of about equal size, even if most rows tie in ``order``."""
+    ranges = _with_position(rows).repartitionByRange(count, *order, "_position")
+    return ranges.sortWithinPartitions(*order, "_position").drop("_position")
+
+
 def stack(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of several tables, matched by name. Only with ``fill_missing`` may their columns differ."""
     return reduce(lambda left, right: left.unionByName(right, fill_missing), parts)

@@ -2,7 +2,7 @@
 
 A load is written to a folder of its own and counts only once its receipt, one small file, exists.
 Readers and restarted jobs therefore see all of it or none, on object stores too. A table has one writer
-at a time, and nothing that was stored is ever rewritten or removed.
+at a time. Stored files are never changed; a later load may stand in for earlier ones with the same rows.
 """
 
 import uuid
@@ -13,12 +13,12 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, StringType, StructType
 
-from barloom.functions.text import is_one_of, quoted
+from barloom.functions.text import quoted
 from barloom.operators.panel import keep_greatest
 from barloom.schemas import schema_of
 from barloom.session import small_frame
 from barloom.sources.files import Location
-from barloom.sources.parquet import read_parquet, write_parquet
+from barloom.sources.parquet import RowCountError, read_parquet, write_parquet
 
 # The name of the load that stored a row. Names sort in the order of storing.
 LOAD = schema_of(load=StringType())
@@ -28,6 +28,7 @@ IS_NEW = schema_of(is_new=BooleanType())
 
 _DELETED = schema_of(_deleted=BooleanType())
 _COMPLETE = "complete"
+_COMPACTED = "compacted"
 
 
 def tag_of(load: str) -> str:
@@ -45,6 +46,7 @@ class Table:
         self._description = self.folder / "_table.json"
         self._receipt_folder = self.folder / "_receipts"
         self._receipts: dict[str, dict[str, Any]] = {}
+        self._own_loads: set[str] = set()
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -80,13 +82,35 @@ class Table:
         """The key columns if this is the log of a ``KeyedTable``, else none."""
         return self._described["keys"]
 
-    def loads(self) -> list[str]:
-        """The names of the stored loads, oldest first: ``<number>-<attempt>-<tag>``."""
+    @property
+    def history(self) -> str | None:
+        """Where the rows lie that the table started with, if there were any."""
+        return self._described["history"]
+
+    def path_of(self, load: str) -> str:
+        """The folder of a load."""
+        return f"{self.path}/load={load}"
+
+    def _logged(self) -> list[str]:
+        """The names of all loads that were ever stored, oldest first."""
         return self._receipt_folder.names()
 
+    def loads(self) -> list[str]:
+        """The names of the loads that hold the appended rows, oldest first: ``<number>-<attempt>-<tag>``."""
+        logged = self._logged()
+        for place in reversed(range(len(logged))):
+            if tag_of(logged[place]) == _COMPACTED:
+                return self.receipt(logged[place])["beside"] + logged[place:]
+        return logged
+
+    def superseded(self) -> list[str]:
+        """The folders that no read uses: those of replaced loads, and what failed writes left behind."""
+        present = {name.removeprefix("load=") for name in self.folder.names() if name.startswith("load=")}
+        return sorted(map(self.path_of, present - set(self.loads())))
+
     def load_tagged(self, tag: str) -> str | None:
-        """The name of the newest load with this tag, if there is one."""
-        return next((name for name in self.loads()[::-1] if tag_of(name) == tag), None)
+        """The name of the newest load with this tag, if there is or ever was one."""
+        return next((name for name in self._logged()[::-1] if tag_of(name) == tag), None)
 
     def receipt(self, load: str) -> dict[str, Any]:
         """What was noted and measured when a load was stored, and its name as ``load``."""
@@ -95,19 +119,13 @@ class Table:
         return self._receipts[load]
 
     def newest_receipts(self) -> Iterator[dict[str, Any]]:
-        """The receipts from the newest back. Each is opened only when it is reached."""
-        return map(self.receipt, self.loads()[::-1])
+        """The receipts of added rows from the newest back. Each is opened only when it is reached."""
+        return (self.receipt(name) for name in self._logged()[::-1] if tag_of(name) != _COMPACTED)
 
     def read_loads(self, *extra: StructType) -> DataFrame:
         """The appended rows, with any ``extra`` columns that loads carry beside the table's."""
-        loads = self.loads()
-        if not loads:
-            return small_frame(self.spark, [], schema_of(self.schema, *extra))
-        if LOAD not in extra:
-            return self.read_loads(*extra, LOAD).drop("load")
-        rows = read_parquet(self.spark, self.path, schema_of(self.schema, *extra))
-        uncommitted = {name.removeprefix("load=") for name in self.folder.names()} - set(loads)
-        return rows.where(f"NOT {is_one_of('load', uncommitted)}")
+        rows = self.read_only(self.loads(), *(part for part in extra if part != LOAD))
+        return rows.selectExpr(*map(quoted, schema_of(self.schema, *extra).fieldNames()))
 
     def read_only(self, loads: Sequence[str], *extra: StructType) -> DataFrame:
         """The rows of some stored loads, with their ``load``. No other load is even listed."""
@@ -115,24 +133,37 @@ class Table:
         if not loads:
             return small_frame(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/load={load}" for load in loads))
+        return reader.parquet(*map(self.path_of, loads))
+
+    def read_as_stored(self, loads: Sequence[str]) -> DataFrame:
+        """The rows of one or more loads, with every column that any of them carries."""
+        return self.spark.read.parquet(*map(self.path_of, loads), mergeSchema=True)
 
     def read_load(self, load: str, *extra: StructType) -> DataFrame:
         """The rows of one stored load."""
-        return read_parquet(self.spark, f"{self.path}/load={load}", schema_of(self.schema, *extra))
+        return read_parquet(self.spark, self.path_of(load), schema_of(self.schema, *extra))
 
     def read_history(self, *extra: StructType) -> DataFrame:
         """The rows that the table started with; ``extra`` columns are NULL."""
-        if self._described["history"] is None:
+        if self.history is None:
             return small_frame(self.spark, [], schema_of(self.schema, *extra))
-        return read_parquet(self.spark, self._described["history"], schema_of(self.schema, *extra))
+        return read_parquet(self.spark, self.history, schema_of(self.schema, *extra))
 
     def read(self, *extra: StructType) -> DataFrame:
         """All rows as of now. Loads stored later do not show in the result."""
         return self.read_history(*extra).unionByName(self.read_loads(*extra))
 
+    def _aside_path(self, load: str) -> str:
+        return f"{self.path}/_set_aside/{load}"
+
+    def read_set_aside(self, schema: StructType, load: str | None = None) -> DataFrame:
+        """What one load, or else every load, has set aside."""
+        receipts = [self.receipt(load)] if load else self.newest_receipts()
+        paths = [self._aside_path(receipt["load"]) for receipt in receipts if receipt.get("set_aside")]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, [], schema)
+
     def _next_number(self) -> int:
-        return 1 + max((int(name.partition("-")[0]) for name in self.loads()), default=0)
+        return 1 + max((int(name.partition("-")[0]) for name in self._logged()), default=0)
 
     def append(
         self,
@@ -140,21 +171,44 @@ class Table:
         tag: str = "rows",
         notes: Mapping[str, Any] | None = None,
         measure: Mapping[str, str] | None = None,
+        set_aside: DataFrame | None = None,
+        expected_rows: int | None = None,
     ) -> dict[str, Any]:
-        """Store ``rows``, matched to the table's columns by name, as one load; return its receipt."""
+        """Store ``rows``, matched to the table's columns by name, as one load; return its receipt.
+
+        A report on rows that were ``set_aside`` commits with them. A load that does not have the
+        ``expected_rows`` is not stored.
+        """
         given = dict(rows.dtypes)
         unfit = [f.name for f in self.schema if given.get(f.name) != f.dataType.simpleString()]
         if unfit:
             raise ValueError(f"columns missing or of another type than in {self.path}: {unfit}")
         number = self._next_number()
         load = f"{number:09d}-{uuid.uuid4().hex[:8]}-{tag}"
-        written = write_parquet(rows, f"{self.path}/load={load}", measure=measure)
+        self._own_loads.add(load)
+        written = write_parquet(rows, self.path_of(load), measure=measure)
+        if expected_rows not in (None, written.row_count):
+            raise RowCountError(f"got {written.row_count} rows for {self.path} instead of {expected_rows}")
         receipt = {"load": load, **written.figures, **(notes or {})}
+        if set_aside is not None:
+            receipt["set_aside"] = write_parquet(set_aside, self._aside_path(load)).row_count
         if self._next_number() != number:
             raise RuntimeError(f"another job wrote to {self.path} meanwhile; this load was not stored")
         (self._receipt_folder / load).write_record(receipt)
         return receipt
 
+    def replace_loads(self, loads: Sequence[str], rows: DataFrame) -> None:
+        """Store ``rows``, which are those of ``loads`` in another layout, as one load that stands in for them.
+
+        Their receipts stay, and with them their notes and tags. Afterwards, the unused folders that this
+        object itself wrote are removed.
+        """
+        beside = sorted(set(self.loads()) - set(loads))
+        self.append(rows, _COMPACTED, {"beside": beside}, expected_rows=self.read_only(loads).count())
+        for load in self._own_loads - set(self.loads()):
+            Location(self.spark, self.path_of(load)).remove()
+            self._own_loads.remove(load)
+
     def append_once(self, rows: DataFrame, tag: str) -> str:
         """Append unless a load has this tag already, so that a retry adds nothing; name the load."""
         return self.load_tagged(tag) or self.append(rows, tag)["load"]
