@@ -1,22 +1,28 @@
-"""Converting landed daily CSV files to typed Parquet."""
+"""Converting landed daily CSV files to typed Parquet, and keeping the converted files current."""
 
 import logging
 from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, StructType
 
-from barloom.functions.dates import DAILY_CSV, DailyName
+from barloom.functions.dates import DAILY_CSV, DailyName, as_date
 from barloom.functions.text import is_one_of
 from barloom.operators import csv_lines
-from barloom.schemas import BARS, ORIGIN
-from barloom.sources.landing import TextFiles
-from barloom.sources.parquet import Written, replace_partitions
+from barloom.schemas import BARS, ORIGIN, schema_of
+from barloom.session import small_frame
+from barloom.sources.files import Location
+from barloom.sources.landing import CsvFolder, TextFiles
+from barloom.sources.parquet import Written, read_parquet, replace_partitions
 
 log = logging.getLogger(__name__)
 
-_CONCURRENT_LAYOUTS = 4
+_CONCURRENT_WRITES = 5
+_FILE_DATE = schema_of(file_date=DateType())
 
 
 @dataclass(frozen=True)
@@ -26,6 +32,7 @@ class Conversion:
     accepted: Written
     rejected: Written
     failed_files: dict[str, str]
+    converted_dates: list[str]
 
 
 def _further_columns(names: list[str], schema: StructType) -> tuple[tuple[str, int], ...]:
@@ -43,7 +50,7 @@ def convert_daily_files(
     A file must have the columns of ``schema``, normally that of the table that it will be merged into,
     and they get its types. Further columns are kept as text. A bad line or file does not stop the rest:
     rejected lines go, each with its fault, to their file's partition of ``quarantine``. Converting a
-    file again replaces both its partitions and leaves other files alone.
+    file again replaces both its partitions and leaves other files alone; if it fails, its earlier rows stay.
     """
     layouts = csv_lines.daily_layouts(files.headers.where(csv_lines.IS_CSV), naming, schema)
     listed = layouts.drop("places").collect()
@@ -52,23 +59,84 @@ def convert_daily_files(
     for file in listed:
         if not file.file_fault:
             dates_by_layout[_further_columns(file.names, schema)].append(str(file.file_date))
-    checked = csv_lines.check_daily_lines(files.lines, layouts, schema).persist()
+    # Headers are dropped from the cached lines, so that the files are read only once.
+    cached = csv_lines.check_daily_lines(files.marked_rows, layouts, schema).persist()
+    checked = csv_lines.below_headers(cached)
 
     def write_layout(further: tuple, dates: list[str]) -> Written:
         rows = csv_lines.accepted_rows(checked.where(is_one_of("string(file_date)", dates)), further)
         return replace_partitions(rows.hint("rebalance", "file_date"), output, "file_date", dates)
 
     try:
-        # A file counts as converted once its date is there, so its rejected lines are stored first.
-        names = [file.file_name for file in listed]
-        rejected = replace_partitions(csv_lines.rejected_lines(checked), quarantine, "file_name", names)
-        with ThreadPoolExecutor(_CONCURRENT_LAYOUTS) as pool:
+        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+            bad_lines, names = csv_lines.rejected_lines(checked), [file.file_name for file in listed]
+            rejecting = pool.submit(replace_partitions, bad_lines, quarantine, "file_name", names)
             written = list(pool.map(write_layout, dates_by_layout, dates_by_layout.values()))
     finally:
-        checked.unpersist()
+        cached.unpersist()
 
     accepted = replace(written[0], figures={"row_count": sum(each.row_count for each in written)})
+    dates = sorted(date for dates in dates_by_layout.values() for date in dates)
+    conversion = Conversion(accepted, rejecting.result(), failed, dates)
     for name, fault in failed.items():
         log.warning("could not convert %s: %s", name, fault)
-    log.info("converted %d lines and rejected %d", accepted.row_count, rejected.row_count)
-    return Conversion(accepted, rejected, failed)
+    log.info("converted %d lines and rejected %d", accepted.row_count, conversion.rejected.row_count)
+    return conversion
+
+
+class ConversionRuns:
+    """What the runs of ``convert_new_files`` have done to one output folder, which holds a record of each.
+
+    ``fingerprints`` tells which delivery of each file was last looked at, and ``written_by`` which run
+    stored the present rows of each date. The newest record has both in full, so no other is ever opened.
+    """
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self._output = Location(spark, output)
+        self._records = self._output / "_runs"
+        newest = max(self._records.names(), default=None)
+        record = (self._records / newest).read_record() if newest else {}
+        self.last_run = int(newest or 0)
+        self.fingerprints: dict[str, str] = record.get("fingerprints", {})
+        self.written_by: dict[str, int] = record.get("written_by", {})
+
+    def record(self, fingerprints: Mapping[str, str], dates: Iterable[str]) -> None:
+        """Note one more run, which looked at some deliveries and wrote some dates."""
+        self.last_run += 1
+        self.fingerprints |= fingerprints
+        self.written_by |= dict.fromkeys(dates, self.last_run)
+        record = {"fingerprints": self.fingerprints, "written_by": self.written_by}
+        (self._records / f"{self.last_run:09d}").write_record(record)
+
+    def read(self, schema: StructType = BARS) -> DataFrame:
+        """The converted rows with their ``file_date`` and the ``run_number`` that wrote them."""
+        spark, runs = self._output.spark, [(as_date(date), run) for date, run in self.written_by.items()]
+        # One short row per calendar day.
+        numbers = F.broadcast(small_frame(spark, runs, schema_of(_FILE_DATE, run_number=IntegerType())))
+        return read_parquet(spark, self._output.path, schema_of(_FILE_DATE, schema)).join(numbers, "file_date", "left")
+
+
+def convert_new_files(
+    landed: CsvFolder | TextFiles,
+    output: str,
+    quarantine: str,
+    naming: DailyName = DAILY_CSV,
+    schema: StructType = BARS,
+    again: bool = False,
+) -> Conversion | None:
+    """``convert_daily_files`` for the files that are new or were delivered anew; with ``again``, for all.
+
+    Other files are not opened, nor is a failed one until it changes. A run is recorded last, so the next
+    one makes up for a stop. If a later run finds nothing to do, it writes nothing and returns None.
+    """
+    runs = ConversionRuns(landed.spark, output)
+    # These are taken before any file is read, so one that is overwritten meanwhile is converted once more.
+    waiting = {name: x for name, x in landed.fingerprints().items() if again or runs.fingerprints.get(name) != x}
+    if runs.last_run and not waiting:
+        log.info("no new or changed daily files for %s", output)
+        return None
+    conversion = convert_daily_files(landed.select(waiting), output, quarantine, naming, schema)
+    if replaced := [date for date in conversion.converted_dates if date in runs.written_by]:
+        log.warning("converted %s anew; a table that has merged them takes corrections only by an upsert", replaced)
+    runs.record(waiting, conversion.converted_dates)
+    return conversion

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
-from barloom.functions.columns import aliased, named
-from barloom.functions.dates import date_literal, optional_date
-from barloom.functions.text import quoted
-from barloom.operators.csv_lines import typed_field
+from barloom.functions.columns import named
+from barloom.functions.dates import DailyName, date_literal, optional_date
 from barloom.operators.drops import bar_changes, dated_rows, distinct_per_file, past_mark
+from barloom.operators.fitting import MISFITS, fitting_rows, misfits
 from barloom.operators.panel import high_water_mark, stack
-from barloom.schemas import ORIGIN, schema_of
+from barloom.schemas import BARS, ORIGIN, schema_of
 from barloom.session import small_frame
-from barloom.sources.landing import DailyFile, Drops, find_daily_files
+from barloom.sources.bars import conform
+from barloom.sources.landing import DailyFile, Drops, DropTable, find_daily_files
 from barloom.sources.tables import LOAD, KeyedTable, Table
 
 log = logging.getLogger(__name__)
@@ -38,37 +38,60 @@ def consumed_files(table: Table) -> set[str]:
     return set(next((receipt["consumed"] for receipt in table.newest_receipts() if "consumed" in receipt), ()))
 
 
+def misfit_values(table: Table) -> DataFrame:
+    """Every delivered value that did not fit the table's type, with its file and the row that it kept out."""
+    return table.read_set_aside(MISFITS)
+
+
+def _warn_of_misfits(table: Table, receipt: dict) -> None:
+    if receipt.get("set_aside"):
+        found = table.read_set_aside(MISFITS, receipt["load"]).groupBy("file_name", "column_name", "wanted_type")
+        for name, column, kind, count in sorted(found.count().collect()):
+            log.warning("left out %d rows of %s whose %s does not fit the type %s", count, name, column, kind)
+
+
 def append_dated(
-    table: Table, rows: DataFrame, mark: dt.date | None, files: Sequence[str] = (), tag: str = "rows"
+    table: Table,
+    rows: DataFrame,
+    mark: dt.date | None,
+    files: Sequence[str] = (),
+    tag: str = "rows",
+    unfit: DataFrame | None = None,
 ) -> dict:
-    """Append to a table whose mark is ``mark``. The rows, new mark and file names commit together."""
+    """Append to a table whose mark is ``mark``. The rows, new mark, file names and ``unfit`` values commit together."""
     new_mark = f"string(greatest(max(date), {date_literal(mark)}))"
     consumed = sorted(consumed_files(table).union(files))
-    return table.append(rows, tag, notes={"consumed": consumed}, measure={"mark": new_mark})
+    receipt = table.append(rows, tag, notes={"consumed": consumed}, measure={"mark": new_mark}, set_aside=unfit)
+    _warn_of_misfits(table, receipt)
+    return receipt
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The ``rows`` that fit a table, any ``unfit`` values of the others, and the columns that the table lacks."""
+
+    rows: DataFrame
+    unfit: DataFrame | None
+    unmerged_columns: list[str]
 
 
-def fit_to_table(delivered: DataFrame, table: Table) -> tuple[DataFrame, list[str]]:
-    """Delivered rows in the table's columns and types, with their origin, and the columns left out.
+def fit_to_table(scans: Sequence[DataFrame], table: Table) -> Delivery:
+    """Delivered rows of any types in the table's own columns and types, with their origin.
 
     A column that the files lack is a ValueError: filled with NULL, it would void all their features.
     """
-    given, wanted = dict(delivered.dtypes), schema_of(table.schema, ORIGIN)
-    if lacking := [name for name in wanted.fieldNames() if name not in given]:
+    wanted = schema_of(table.schema, ORIGIN)
+    if lacking := sorted({name for rows in scans for name in wanted.fieldNames() if name not in rows.columns}):
         raise ValueError(f"daily files lack these columns of {table.path}: {lacking}")
-    columns = {}
-    for name, kind in ((field.name, field.dataType.simpleString()) for field in wanted):
-        columns[name] = f"cast({quoted(name)} AS {kind})"
-        if given[name] == "string" != kind:
-            columns[name] = f"if({typed_field(quoted(name), kind)[1]}, {columns[name]}, NULL)"
-    unmerged = [name for name in given if name not in columns]
-    if unmerged:
+    if unmerged := sorted({name for rows in scans for name in rows.columns} - set(wanted.fieldNames())):
         log.warning("not merging columns that %s lacks: %s", table.path, unmerged)
-    return delivered.selectExpr(*aliased(columns)), unmerged
+    unfit = [found for rows in scans if (found := misfits(rows, wanted)) is not None]
+    return Delivery(stack(fitting_rows(rows, wanted) for rows in scans), stack(unfit) if unfit else None, unmerged)
 
 
 @dataclass(frozen=True)
 class Merge:
-    """What a merge finds, and after it has run, the load that it stored and the columns it left out."""
+    """What a merge finds, and after it has run, the load that it stored and what it left out."""
 
     mark: dt.date | None
     files: list[DailyFile]
@@ -77,6 +100,7 @@ class Merge:
     appended_rows: int = 0
     load: str | None = None
     unmerged_columns: Sequence[str] = ()
+    misfit_values: int = 0
 
 
 def preview_merge(table: Table, *landings: Drops) -> Merge:
@@ -98,11 +122,11 @@ def _read_files(landings: Sequence[Drops], files: Sequence[DailyFile]) -> list[D
     return [rows for landing, names in zip(landings, shares) if names for rows in landing.scans(names)]
 
 
-def bootstrap_table(table: Table, landings: Sequence[Drops], file: DailyFile) -> None:
+def bootstrap_table(table: Table, landings: Sequence[Drops], file: DailyFile, keys: Sequence[str] = ()) -> None:
     """Create the table, empty and with the columns of one daily file, unless it exists."""
     if not table.exists():
         (rows,) = _read_files(landings, [file])
-        table.create(rows.drop(*ORIGIN.fieldNames()).schema)
+        table.create(conform(rows.drop(*ORIGIN.fieldNames()), BARS).schema, keys=keys)
 
 
 def merge_daily_files(table: Table, *landings: Drops, max_files: int | None = None) -> Merge:
@@ -111,6 +135,7 @@ def merge_daily_files(table: Table, *landings: Drops, max_files: int | None = No
     The mark is read once, and files named for an earlier day are not opened. A missing table is
     created with the earliest file's columns. A run commits all of its files or none; ``max_files``
     ends it early and leaves the rest to the next run. Landings must name their files differently.
+    A row with a value that does not fit the table's type is left out; ``misfit_values`` reports it.
     """
     merge = preview_merge(table, *landings)
     merge = replace(merge, files=merge.files[:max_files])
@@ -120,12 +145,12 @@ def merge_daily_files(table: Table, *landings: Drops, max_files: int | None = No
         log.info("no new daily files for %s", table.path)
         return merge
     bootstrap_table(table, landings, merge.files[0])
-    delivered, left_out = zip(*(fit_to_table(rows, table) for rows in _read_files(landings, merge.files)))
-    new_rows = distinct_per_file(past_mark(stack(delivered), merge.mark))
-    receipt = append_dated(table, new_rows, merge.mark, [file.name for file in merge.files])
+    delivery = fit_to_table(_read_files(landings, merge.files), table)
+    new_rows = distinct_per_file(past_mark(delivery.rows, merge.mark))
+    receipt = append_dated(table, new_rows, merge.mark, [file.name for file in merge.files], unfit=delivery.unfit)
     log.info("appended %d rows from %d files", receipt["row_count"], len(merge.files))
-    unmerged = sorted(set().union(*left_out))
-    return replace(merge, appended_rows=receipt["row_count"], load=receipt["load"], unmerged_columns=unmerged)
+    stored = replace(merge, appended_rows=receipt["row_count"], load=receipt["load"])
+    return replace(stored, unmerged_columns=delivery.unmerged_columns, misfit_values=receipt.get("set_aside", 0))
 
 
 def append_metrics(table: Table, feed: DataFrame) -> int:
@@ -142,14 +167,24 @@ def append_metrics(table: Table, feed: DataFrame) -> int:
     return appended
 
 
+def _in_order_of_landing(listing: DataFrame, naming: DailyName) -> list[tuple[dt.date, dt.date, str]]:
+    """The day of landing, the date and the name of each properly named file."""
+    return sorted(dated_rows(listing, naming).selectExpr("date(landed_at)", "file_date", "file_name").collect())
+
+
+def landing_days(drops: DropTable, listing: DataFrame) -> list[DropTable]:
+    """For each day on which files of ``listing`` landed, in order, the files that a merge would have found."""
+    days = groupby(_in_order_of_landing(listing, drops.naming), key=lambda file: file[0])
+    return [replace(drops, listed=[name for _, _, name in files]) for _, files in days]
+
+
 def replay_merges(table: Table, drops: Drops, listing: DataFrame) -> DataFrame:
     """Backfill as if one merge had run on each day that files landed; report on every file.
 
     A run moves the mark to the newest date in the files that it takes. One date per file thus
     fixes the marks of all runs, and their rows are then appended in a single pass.
     """
-    landed = dated_rows(listing, drops.naming).selectExpr("date(landed_at)", "file_date", "file_name")
-    files = sorted(landed.collect())
+    files = _in_order_of_landing(listing, drops.naming)
     if not files:
         return small_frame(table.spark, [], _RUNS).selectExpr("*", "0L AS appended_rows")
     delivered = drops.read([name for _, _, name in files])
@@ -184,3 +219,18 @@ def upsert_bars(table: KeyedTable, offered: DataFrame) -> DataFrame:
     load = table.upsert(bar_changes(table.read(), offered))
     outcome = f"if(load = '{load}', outcome, 'kept') AS outcome"
     return table.read(_OUTCOME, LOAD).selectExpr("* EXCEPT (outcome, load)", outcome)
+
+
+def upsert_daily_files(table: KeyedTable, *landings: Drops) -> int:
+    """Apply all daily files, with every column that the table has, and return how many bars that changed.
+
+    A missing table is created with the earliest file's columns. Rows that do not fit are left out, as in a merge.
+    """
+    if not (files := sorted(file for landing in landings for file in find_daily_files(landing)[0])):
+        return 0
+    bootstrap_table(table.log, landings, files[0], table.keys)
+    delivery = fit_to_table(_read_files(landings, files), table.log)
+    receipt = table.log.append(bar_changes(table.read(), delivery.rows), set_aside=delivery.unfit)
+    _warn_of_misfits(table.log, receipt)
+    log.info("%d bars were inserted or updated from %d files", receipt["row_count"], len(files))
+    return receipt["row_count"]

@@ -5,22 +5,21 @@ import datetime as dt
 from pyspark.sql import DataFrame
 
 from barloom.functions.dates import DailyName, as_date
-from barloom.functions.text import is_one_of
-from barloom.jobs.convert import convert_daily_files
+from barloom.jobs.convert import convert_new_files
 from barloom.jobs.features import write_matrix
 from barloom.jobs.merge import append_metrics, merge_daily_files
 from barloom.jobs.universe import publish_universe
 from barloom.operators.panel import current_bars
 from barloom.operators.screen import DEFAULT_SCREEN, Screen
 from barloom.schemas import BARS, ORIGIN
-from barloom.sources.landing import ConvertedDrops, Drops, TextFiles
+from barloom.sources.landing import ConvertedDrops, CsvFolder, Drops, TextFiles
 from barloom.sources.parquet import Written
 from barloom.sources.tables import Table
 
 
 def refresh(
     *,
-    csv_files: TextFiles,
+    csv_files: CsvFolder | TextFiles,
     drops: Drops,
     metrics_feed: DataFrame,
     master: DataFrame,
@@ -32,16 +31,15 @@ def refresh(
 ) -> Written:
     """Convert, merge, append metrics, screen, and build the matrix; return the matrix snapshot.
 
-    Every CSV file is converted once, whatever its date, and its rejected lines stay in ``<output>/rejected``.
+    Every delivery of a CSV file is converted once, whatever its date; rejected lines go to ``<output>/rejected``.
     Each stage reads what the earlier ones stored, and either replaces its own output or appends
     only what its table lacks. After a stop at any point, running again gives the same result.
     """
     as_of = as_date(as_of)
     naming = DailyName("csv", drops.naming.prefix)
     converted = ConvertedDrops(bars.spark, f"{output}/converted", naming)
-    waiting = csv_files.where(f"NOT {is_one_of('file_name', converted.names())}")
     schema = bars.schema if bars.exists() else BARS
-    convert_daily_files(waiting, converted.path, f"{output}/rejected", naming, schema)
+    convert_new_files(csv_files, converted.path, f"{output}/rejected", naming, schema)
 
     merge_daily_files(bars, drops, converted)
     append_metrics(metrics, metrics_feed)

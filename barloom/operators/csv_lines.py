@@ -12,13 +12,10 @@ from pyspark.sql.types import StructType
 
 from barloom.functions.columns import aliased, first_that_applies, named
 from barloom.functions.dates import DAILY_CSV, DailyName
-from barloom.functions.text import csv_fields, is_number_type, literal, parse
+from barloom.functions.text import csv_fields, literal, parse, typed_field
 from barloom.operators.drops import with_file_date
 from barloom.schemas import BARS
 
-# What suppliers write in a number column to say that there is no value.
-_MISSING_NUMBERS = "'', 'N/A', 'NaN'"
-
 # The types that an uploaded column may get, from the most preferred; otherwise it is a string.
 _UPLOAD_TYPES = ["boolean", "bigint", "double", "date"]
 
@@ -52,10 +49,28 @@ def daily_layouts(headers: DataFrame, naming: DailyName = DAILY_CSV, schema: Str
     return placed.selectExpr("*", f"{fault} AS file_fault")
 
 
-def typed_field(field: str, kind: str) -> tuple[str, str]:
-    """A daily file's field as the type ``kind``, and whether it holds anything. Only text keeps its spaces."""
-    text = field if kind == "string" else f"trim({field})"
-    return parse(text, kind), f"{text} NOT IN ({_MISSING_NUMBERS if is_number_type(kind) else literal('')})"
+def mark_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Turn ``starts_file``, on lines that were scanned with their headers, into ``is_header``.
+
+    A scan numbers no lines, so this marks every line of a file's first block that equals its header.
+    ``headers`` is broadcast: it is one line per file, which the driver has read itself.
+    """
+    if "starts_file" not in lines.columns:
+        return lines
+    known = lines.join(F.broadcast(headers.select("file_name", "header")), "file_name", "left")
+    return known.selectExpr("file_name", "line", "starts_file AND line <=> header AS is_header")
+
+
+def below_headers(rows: DataFrame) -> DataFrame:
+    """Drop one of each file's rows that ``mark_headers`` marked; the others are repeats, and stay.
+
+    Spark's CSV reader could skip headers too, but it also discards lines of nothing but spaces.
+    """
+    if "is_header" not in rows.columns:
+        return rows
+    copy = "row_number() OVER (PARTITION BY file_name ORDER BY line) AS _copy"
+    repeats = rows.where("is_header").selectExpr("*", copy).where("_copy > 1").drop("_copy")
+    return rows.where("NOT is_header").union(repeats).drop("is_header")
 
 
 def check_daily_lines(lines: DataFrame, layouts: DataFrame, schema: StructType = BARS) -> DataFrame:
@@ -77,8 +92,7 @@ def check_daily_lines(lines: DataFrame, layouts: DataFrame, schema: StructType =
         {EMPTY_LINE: "line = ''", "bad_file": "file_date IS NULL", "field_count": "size(fields) != width"}
     )
     return split.selectExpr("*", *aliased(values)).selectExpr(
-        "file_name",
-        "line",
+        *lines.columns,
         "file_date",
         f"struct({', '.join(aliased(dict(zip(schema.fieldNames(), values))))}) AS bar",
         f"if(width > {len(schema)}, fields, NULL) AS fields",
@@ -153,7 +167,7 @@ def profile_uploads(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def typed_records(lines: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
-    """The lines of one file as a table with the given ``(name, type)`` columns, in that order."""
-    values = [parse(f"fields[{at}]", kind) for at, (_, kind) in enumerate(columns)]
-    return _records(lines).selectExpr(*values).toDF(*(name for name, _ in columns))
+def typed_records(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The lines of one file as a table whose columns, in order, are those of ``schema``."""
+    values = (parse(f"fields[{at}]", field.dataType.simpleString()) for at, field in enumerate(schema))
+    return _records(lines).select(*(F.expr(x).alias(f.name, metadata=f.metadata) for x, f in zip(values, schema)))

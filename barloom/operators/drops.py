@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from barloom.functions.columns import all_present, first_that_applies, named
 from barloom.functions.dates import DAILY_PARQUET, DailyName, is_after
+from barloom.functions.text import quoted
 from barloom.operators.panel import current_bars, require_keys, salted_join, stack
 from barloom.schemas import KEYS
 
@@ -99,5 +100,5 @@ def bar_changes(stored: DataFrame, offered: DataFrame) -> DataFrame:
     compared = best.join(stamps.join(best, KEYS, "left_semi"), KEYS, "left")
     wins = "_is_stored IS NULL OR coalesce(lastupdated > _stamp, lastupdated IS NOT NULL)"
     return compared.where(wins).selectExpr(
-        *best.columns, "if(_is_stored, 'updated', 'inserted') AS outcome"
+        *map(quoted, best.columns), "if(_is_stored, 'updated', 'inserted') AS outcome"
     )

@@ -7,34 +7,37 @@ the table that consumed it.
 import datetime as dt
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StringType, StructType
 
 from barloom.functions.dates import DAILY_CSV, DAILY_PARQUET, DailyName
 from barloom.functions.text import is_one_of, literal
+from barloom.operators.csv_lines import IS_CSV, below_headers, mark_headers
 from barloom.operators.drops import dated_rows, with_file_date
 from barloom.operators.panel import stack
-from barloom.schemas import BARS, HEADERS, LINES
+from barloom.schemas import BARS, LINES, schema_of
 from barloom.session import allow_nanosecond_timestamps, scratch_folder, small_frame
 from barloom.sources.bars import conform
-from barloom.sources.files import Location, is_hidden, unescaped
+from barloom.sources.files import Location, glob_escaped, is_hidden, unescaped
 
 _CONCURRENT_FOOTERS = 8
 
+# The fixed columns of Spark's binary source. Unless ``content`` is used, it opens no file.
+_FILES = "path string, modificationTime timestamp, length long, content binary"
 
-def _scans_by_schema(spark: SparkSession, paths: Sequence[str], **options: str) -> list[DataFrame]:
-    """Parquet files or folders, with one scan for all that agree in their columns and types."""
+
+def _scans_by_schema(spark: SparkSession, deliveries: Collection[Sequence[str]], **options: str) -> list[DataFrame]:
+    """One scan for all deliveries that agree in their columns and types. Each is some paths of equal types."""
     allow_nanosecond_timestamps(spark)
     alike = defaultdict(list)
     with ThreadPoolExecutor(_CONCURRENT_FOOTERS) as pool:
-        for path, schema in zip(paths, pool.map(lambda path: spark.read.parquet(path).schema.toDDL(), paths)):
-            alike[schema].append(path)
+        schemas = pool.map(lambda paths: spark.read.parquet(paths[0]).schema.toDDL(), deliveries)
+        for paths, schema in zip(deliveries, schemas):
+            alike[schema].extend(paths)
     return [spark.read.schema(schema).options(**options).parquet(*group) for schema, group in alike.items()]
 
 
@@ -57,11 +60,11 @@ class Drops(ABC):
 
     @abstractmethod
     def scans(self, names: Sequence[str]) -> list[DataFrame]:
-        """Properly named files with ``file_name`` and ``file_date``, one scan for those of equal columns."""
+        """Properly named files with ``file_name`` and ``file_date``, as stored: one scan for equal types."""
 
     def read(self, names: Sequence[str]) -> DataFrame:
-        """The rows of one or more such files; a column is NULL for files that lack it."""
-        return stack(self.scans(names), fill_missing=True)
+        """The rows of one or more such files, typed as bars; a column is NULL for files that lack it."""
+        return stack((conform(rows, BARS) for rows in self.scans(names)), fill_missing=True)
 
 
 def find_daily_files(drops: Drops) -> tuple[list[DailyFile], list[str]]:
@@ -89,13 +92,30 @@ class DropFolder(Drops):
 
         Files may differ in their types, as when whole volumes were once stored as integers.
         """
-        scans = _scans_by_schema(self.spark, [f"{self.path}/{name}" for name in names])
-        return [with_file_date(conform(self._with_name(rows), BARS), self.naming) for rows in scans]
+        return self.scan_parts({name: [f"{self.path}/{name}"] for name in names})
+
+    def scan_parts(self, paths: Mapping[str, Sequence[str]]) -> list[DataFrame]:
+        """Like ``scans``, for just some paths of each named day."""
+        scans = _scans_by_schema(self.spark, [list(map(glob_escaped, parts)) for parts in paths.values()])
+        return [with_file_date(self._with_name(rows), self.naming) for rows in scans]
 
     def earliest_schema(self) -> StructType | None:
         """The columns of the earliest daily file, as they are stored; None if no file has landed."""
         files, _ = find_daily_files(self)
-        return _scans_by_schema(self.spark, [f"{self.path}/{files[0].name}"])[0].schema if files else None
+        return _scans_by_schema(self.spark, [[f"{self.path}/{files[0].name}"]])[0].schema if files else None
+
+    @property
+    def _pattern(self) -> str:
+        return f"{self.path}/{self.naming.of('????-??-??')}"
+
+    def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
+        """A stream of the ``path``, ``file_name`` and ``file_date`` of properly named files, or of their parts.
+
+        It opens none of them, so unlike ``stream`` it does not need them to share their types. A path may be
+        repeated within its batch.
+        """
+        files = self._with_name(_arrivals(self.spark, self._pattern, files_per_batch))
+        return dated_rows(files.select("path", "file_name"), self.naming)
 
     def stream(self, files_per_batch: int | None = None, stored_as: StructType | str = BARS) -> DataFrame:
         """The bars of properly named files as they land, however old a file's timestamp is.
@@ -104,8 +124,7 @@ class DropFolder(Drops):
         """
         allow_nanosecond_timestamps(self.spark)
         reader = self.spark.readStream.schema(stored_as).options(**_stream_options(files_per_batch))
-        rows = reader.parquet(f"{self.path}/{self.naming.of('????-??-??')}")
-        return dated_rows(conform(self._with_name(rows), BARS), self.naming)
+        return dated_rows(conform(self._with_name(reader.parquet(self._pattern)), BARS), self.naming)
 
     def _with_name(self, rows: DataFrame) -> DataFrame:
         last_named = literal(f"/({self.naming.pattern})(?:/[^/]*)?$")
@@ -114,14 +133,15 @@ class DropFolder(Drops):
 
 @dataclass(frozen=True)
 class DropTable(Drops):
-    """The rows of daily files in one table, told apart by ``file_name``."""
+    """The rows of daily files in one table, told apart by ``file_name``; only those ``listed``, if any are."""
 
     rows: DataFrame
     naming: DailyName = DAILY_PARQUET
+    listed: Sequence[str] = ()
 
     def names(self) -> list[str]:
         """The file listing: one name per file, however many rows it has."""
-        return [row.file_name for row in self.rows.select("file_name").distinct().collect()]
+        return list(self.listed) or [row.file_name for row in self.rows.select("file_name").distinct().collect()]
 
     def scans(self, names: Sequence[str]) -> list[DataFrame]:
         """The rows of the named files."""
@@ -143,28 +163,11 @@ class ConvertedDrops(Drops):
 
     def scans(self, names: Sequence[str]) -> list[DataFrame]:
         """Read only the partitions of the named files."""
-        paths = [f"{self.path}/file_date={self.naming.date_in(name)}" for name in names]
+        paths = [[f"{self.path}/file_date={self.naming.date_in(name)}"] for name in names]
         name = f"{self.naming.of_sql('file_date')} AS file_name"
         return [rows.selectExpr("*", name) for rows in _scans_by_schema(self.spark, paths, basePath=self.path)]
 
 
-def _drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Within a task, drop the first line of every block that starts its file."""
-    begun = set()
-    for batch in batches:
-        starting = pc.if_else(batch["starts_file"], batch["file_name"], None)
-        new = set(pc.unique(starting).drop_null().to_pylist()) - begun
-        begun |= new
-        cuts = sorted(pc.index(starting, name).as_py() for name in new)
-        for after, before in zip([-1, *cuts], [*cuts, len(batch)]):
-            yield batch.drop_columns("starts_file")[after + 1 : before]
-
-
-def _below_headers(rows: DataFrame) -> DataFrame:
-    # Spark's CSV reader could skip headers too, but it also discards lines of nothing but spaces.
-    return rows.mapInArrow(_drop_first_lines, LINES) if "starts_file" in rows.columns else rows
-
-
 @dataclass(frozen=True)
 class TextFiles:
     """Text files as two tables: each file's ``header``, and the ``rows`` that hold its lines."""
@@ -172,17 +175,32 @@ class TextFiles:
     headers: DataFrame
     rows: DataFrame
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session of both tables."""
+        return self.rows.sparkSession
+
+    @property
+    def marked_rows(self) -> DataFrame:
+        """The ``rows``, ready for ``below_headers``, for a job that would rather drop headers later."""
+        return mark_headers(self.rows, self.headers)
+
     @property
     def lines(self) -> DataFrame:
         """The ``file_name`` and ``line`` of every line below a header."""
-        return _below_headers(self.rows)
+        return below_headers(self.marked_rows)
+
+    def fingerprints(self) -> dict[str, str]:
+        """For each CSV file, what tells its deliveries apart: the ``fingerprint`` in ``headers``."""
+        return dict(self.headers.where(IS_CSV).select("file_name", "fingerprint").collect())
 
     def where(self, condition: str) -> "TextFiles":
         """The files whose ``file_name`` meets a SQL condition. Others are not opened."""
         return TextFiles(self.headers.where(condition), self.rows.where(condition))
 
-
-_ONLY_CSV = {"pathGlobFilter": "*.[cC][sS][vV]"}
+    def select(self, names: Collection[str]) -> "TextFiles":
+        """The named files."""
+        return self.where(is_one_of("file_name", names))
 
 
 def _named_lines(text: DataFrame, skip: int = 0) -> DataFrame:
@@ -196,32 +214,54 @@ def _stream_options(files_per_batch: int | None) -> dict[str, str]:
     return {"maxFileAge": "36500d", **limit}
 
 
-def _csv_names(folder: Location) -> list[str]:
-    return [name for name in folder.names(hidden=True) if name.lower().endswith(".csv")]
+def _arrivals(spark: SparkSession, pattern: str, files_per_batch: int | None) -> DataFrame:
+    """A stream of the files that land. Spark repeats a batch's other files for each name that looks like a glob."""
+    return spark.readStream.load(pattern, "binaryFile", _FILES, **_stream_options(files_per_batch))
 
 
-def read_csv_headers(spark: SparkSession, path: str) -> DataFrame:
-    """The first line of each file in a folder whose name ends in ``.csv``, in any case."""
-    folder = Location(spark, path)
-    return small_frame(spark, [(name, (folder / name).first_line()) for name in _csv_names(folder)], HEADERS)
+@dataclass(frozen=True)
+class CsvFolder:
+    """The files of a folder whose names end in ``.csv``, in any case. A record is one line."""
+
+    spark: SparkSession
+    path: str
+
+    def fingerprints(self) -> dict[str, str]:
+        """For each file, what tells its deliveries apart: its size and modification time."""
+        found = Location(self.spark, self.path).fingerprints()
+        return {name: found[name] for name in sorted(found) if name.lower().endswith(".csv")}
+
+    def _headers(self, names: Collection[str]) -> DataFrame:
+        """The fingerprint of each named file, and its first line byte for byte."""
+        folder, fingerprints = Location(self.spark, self.path), self.fingerprints()
+        files = [(name, fingerprints[name], (folder / name).first_line()) for name in names]
+        undecoded = schema_of(file_name=StringType(), fingerprint=StringType(), header=BinaryType())
+        return small_frame(self.spark, files, undecoded).selectExpr("* EXCEPT (header)", "string(header) AS header")
+
+    def select(self, names: Collection[str]) -> TextFiles:
+        """The named files. Others are not opened, and large ones are split over tasks.
+
+        No reader of Spark opens a name that starts with ``_`` or ``.``, so such files are read from copies
+        in the scratch space.
+        """
+        folder = Location(self.spark, self.path)
+        scans = [small_frame(self.spark, [], LINES).selectExpr("*", "false AS starts_file")]
+        if paths := [glob_escaped(f"{folder.path}/{name}") for name in names if not is_hidden(name)]:
+            scans.append(_named_lines(self.spark.read.text(paths)))
+        if hidden := list(filter(is_hidden, names)):
+            copies = Location(self.spark, scratch_folder(self.spark, "hidden-files"))
+            for name in hidden:
+                (folder / name).copy_to(copies / f"x{name}")
+            scans.append(_named_lines(self.spark.read.text(copies.path), skip=1))
+        return TextFiles(self._headers(names), stack(scans))
+
+    def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
+        """A stream of the ``file_name`` of each file that lands with any bytes, perhaps repeated within its batch."""
+        files = _arrivals(self.spark, f"{self.path}/*.[cC][sS][vV]", files_per_batch)
+        return files.selectExpr("substring_index(path, '/', -1) AS file_name")
 
 
 def read_csv_folder(spark: SparkSession, path: str) -> TextFiles:
-    """The CSV files of a folder. Large files are split over tasks; a record is one line.
-
-    No reader of Spark opens a name that starts with ``_`` or ``.``, so such files are read from copies
-    in the scratch space.
-    """
-    folder, rows = Location(spark, path), _named_lines(spark.read.text(str(path), **_ONLY_CSV))
-    if hidden := list(filter(is_hidden, _csv_names(folder))):
-        copies = Location(spark, scratch_folder(spark, "hidden-files"))
-        for name in hidden:
-            (folder / name).copy_to(copies / f"x{name}")
-        rows = rows.union(_named_lines(spark.read.text(copies.path), skip=1))
-    return TextFiles(read_csv_headers(spark, path), rows)
-
-
-def stream_csv_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines below the header of each CSV file that lands in a folder."""
-    reader = spark.readStream.options(**_ONLY_CSV, **_stream_options(files_per_batch))
-    return _below_headers(_named_lines(reader.text(path)))
+    """All CSV files of a folder."""
+    folder = CsvFolder(spark, path)
+    return folder.select(folder.fingerprints())

@@ -79,8 +79,9 @@ class Market:
         return DropTable(self.table("bar_drops"))
 
     def daily_csv_files(self) -> TextFiles:
-        """The daily CSV files that wait to be converted."""
-        return TextFiles(self.listing("daily"), self.table("drop_lines"))
+        """The daily CSV files that wait to be converted. A redelivered one has landed at another time."""
+        headers = self.listing("daily").selectExpr("*", "string(landed_at) AS fingerprint")
+        return TextFiles(headers, self.table("drop_lines"))
 
     def uploads(self) -> TextFiles:
         """The uploaded files, each with columns of its own."""

@@ -4,7 +4,8 @@ They keep no state in Spark, which would grow with the table. Each batch is one
 retried batch finds its load and stores nothing again.
 """
 
-from collections.abc import Callable
+import datetime as dt
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,13 @@ from pyspark.sql.types import StructType
 from barloom.functions.columns import named
 from barloom.functions.dates import DAILY_CSV, DailyName
 from barloom.functions.text import is_one_of, quoted
-from barloom.jobs.merge import append_dated, consumed_files, fit_to_table, table_mark
+from barloom.jobs.merge import append_dated, bootstrap_table, consumed_files, fit_to_table, table_mark
 from barloom.operators import csv_lines
 from barloom.operators.drops import distinct_per_file, past_mark
-from barloom.schemas import BARS, ORIGIN
+from barloom.schemas import BARS, HEADERS, LINES, ORIGIN
+from barloom.session import small_frame
 from barloom.sources.bars import adopt
-from barloom.sources.landing import DropFolder, find_daily_files
+from barloom.sources.landing import CsvFolder, DropFolder, TextFiles, find_daily_files
 from barloom.sources.tables import Table
 from barloom.streaming.progress import Progress
 
@@ -34,6 +36,19 @@ def stream_landing(landing: DropFolder, progress: Progress, files_per_batch: int
     return landing.stream(files_per_batch, StructType.fromJson(columns))
 
 
+def _append_batch(
+    table: Table, scans: Sequence[DataFrame], names: Collection[str], first_mark: dt.date | None, tag: str
+) -> None:
+    """Store, as one load, the distinct rows of the named files that are past the mark of the first start."""
+    delivery = fit_to_table(scans, table)
+    rows = distinct_per_file(past_mark(delivery.rows, first_mark))
+    # A day delivered in parts can span batches; only then is the stored table consulted.
+    if begun := consumed_files(table).intersection(names):
+        stored = table.read_loads(ORIGIN).where(is_one_of("file_name", begun))
+        rows = rows.subtract(stored.select(*map(quoted, rows.columns)))
+    append_dated(table, rows, table_mark(table) if table.loads() else first_mark, sorted(names), tag, delivery.unfit)
+
+
 def drain_landing(
     landing: DropFolder,
     table: Table,
@@ -41,41 +56,49 @@ def drain_landing(
     history: str | None = None,
     files_per_batch: int | None = None,
 ) -> None:
-    """Append all daily files that have landed to ``table``, which starts as the Parquet dataset ``history``."""
+    """Append all daily files that have landed to ``table``, each once, in the table's own types.
+
+    What streams is the files' names. A batch then reads its files by their own footers, in one scan for each
+    set of types, so these may differ from day to day. Files named for a day up to the mark are not opened.
+    Rows that do not fit are left out, as in a merge. A missing table starts as the Parquet dataset
+    ``history``, or else with the earliest file's columns.
+    """
     if history:
         adopt(table, history, BARS)
-    if (drops := stream_landing(landing, progress, files_per_batch)) is not None:
-        append_daily_files(drops, table, progress)
+    if not (files := find_daily_files(landing)[0]):
+        return
+    bootstrap_table(table, [landing], files[0])
+    mark = progress.mark(lambda: table_mark(table))
+
+    def store(arrived: DataFrame, tag: str) -> None:
+        # Spark's own log of the batch holds the same paths on the driver.
+        paths = dict(arrived.groupBy("file_name").agg(*named(paths="sort_array(collect_set(path))")).collect())
+        if paths and not table.load_tagged(tag):
+            _append_batch(table, landing.scan_parts(paths), paths, mark, tag)
+
+    progress.drain(past_mark(landing.arrivals(files_per_batch), mark), store)
 
 
 def append_daily_files(drops: DataFrame, table: Table, progress: Progress) -> None:
-    """Append the streamed rows that are past the mark of the first start, once per file.
+    """Like ``drain_landing``, for a stream of the rows themselves, each with its file's name and date.
 
     A missing table is created with the stream's columns.
     """
     table.create(drops.drop(*ORIGIN.fieldNames()).schema)
-    drops, _ = fit_to_table(drops, table)
     mark = progress.mark(lambda: table_mark(table))
 
     def store(batch: DataFrame, tag: str) -> None:
         if table.load_tagged(tag):
             return
-        names = sorted(row.file_name for row in batch.select("file_name").distinct().collect())
-        if not names:
-            return
-        rows = distinct_per_file(batch)
-        # A day delivered in parts can span batches; only then is the stored table consulted.
-        if begun := consumed_files(table).intersection(names):
-            stored = table.read_loads(ORIGIN).where(is_one_of("file_name", begun))
-            rows = rows.subtract(stored.select(*map(quoted, rows.columns)))
-        append_dated(table, rows, table_mark(table) if table.loads() else mark, names, tag)
+        if names := [row.file_name for row in batch.select("file_name").distinct().collect()]:
+            _append_batch(table, [batch], names, mark, tag)
 
     progress.drain(past_mark(drops, mark), store)
 
 
 @dataclass(frozen=True)
 class CsvIntake:
-    """The tables that ``ingest_csv_lines`` fills."""
+    """The tables that streamed CSV files fill."""
 
     accepted: Table
     rejected: Table
@@ -93,35 +116,60 @@ class CsvIntake:
         return self.batch_counts.read().groupBy("file_name").agg(*totals)
 
 
-def ingest_csv_lines(
-    lines: DataFrame,
-    read_headers: Callable[[], DataFrame],
+def _drain_csv(
+    stream: DataFrame,
+    files_of: Callable[[DataFrame], TextFiles],
     intake: CsvIntake,
     progress: Progress,
-    naming: DailyName = DAILY_CSV,
+    naming: DailyName,
 ) -> None:
-    """Type streamed lines, storing the good ones, the bad ones and the counts of both.
-
-    ``read_headers`` is called for every batch, so that it knows the files that have just landed.
-    """
     outputs = [
         (intake.accepted, csv_lines.accepted_rows),
         (intake.rejected, csv_lines.rejected_lines),
         (intake.batch_counts, csv_lines.line_counts),
     ]
 
-    def check(rows: DataFrame) -> DataFrame:
-        return csv_lines.check_daily_lines(rows, csv_lines.daily_layouts(read_headers(), naming))
+    def check(files: TextFiles) -> DataFrame:
+        return csv_lines.check_daily_lines(files.marked_rows, csv_lines.daily_layouts(files.headers, naming))
 
     def store(batch: DataFrame, tag: str) -> None:
-        checked = check(batch).persist()
+        checked = check(files_of(batch)).persist()
         try:
             for table, select in outputs:
-                table.append_once(select(checked), tag)
+                table.append_once(select(csv_lines.below_headers(checked)), tag)
         finally:
             checked.unpersist()
 
-    checked_stream = check(lines)
+    no_lines = check(TextFiles(*(small_frame(progress.spark, [], schema) for schema in (HEADERS, LINES))))
     for table, select in outputs:
-        table.create(select(checked_stream).schema)
-    progress.drain(lines, store)
+        table.create(select(no_lines).schema)
+    progress.drain(stream, store)
+
+
+def ingest_csv_folder(
+    landing: CsvFolder,
+    intake: CsvIntake,
+    progress: Progress,
+    naming: DailyName = DAILY_CSV,
+    files_per_batch: int | None = None,
+) -> None:
+    """Type the lines of each file that lands, storing the good ones, the bad ones and the counts of both."""
+
+    def files_of(arrived: DataFrame) -> TextFiles:
+        return landing.select({row.file_name for row in arrived.collect()})
+
+    _drain_csv(landing.arrivals(files_per_batch), files_of, intake, progress, naming)
+
+
+def ingest_csv_lines(
+    lines: DataFrame,
+    read_headers: Callable[[], DataFrame],
+    intake: CsvIntake,
+    progress: Progress,
+    naming: DailyName = DAILY_CSV,
+) -> None:
+    """Like ``ingest_csv_folder``, for a stream of the lines below the headers.
+
+    ``read_headers`` is called for every batch, so that it knows the files that have just landed.
+    """
+    _drain_csv(lines, lambda batch: TextFiles(read_headers(), batch), intake, progress, naming)
