@@ -1,4 +1,8 @@
-"""Reloading ad hoc tables from uploaded CSV files."""
+"""Reloading ad hoc tables from uploaded CSV files, and finding them again in later sessions.
+
+A store is a folder with one Parquet folder per table. Each one's name spells that of its table, and its
+files hold the columns, types and headers, so a store needs no metastore to be reopened.
+"""
 
 import logging
 import re
@@ -8,15 +12,15 @@ from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row
-from pyspark.sql.types import IntegerType, LongType, StringType
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
-from barloom.functions.text import literal
-from barloom.operators.audits import column_summaries
+from barloom.operators.audits import column_summaries, key_summaries
 from barloom.operators.csv_lines import profile_uploads, storable_names, typed_records
 from barloom.schemas import schema_of
 from barloom.session import small_frame
-from barloom.sources.catalog import read_named, register
+from barloom.sources.catalog import name_in_session, read_named, register, require_available
+from barloom.sources.files import Location
 from barloom.sources.landing import TextFiles
 from barloom.sources.parquet import replace_partition
 
@@ -33,6 +37,9 @@ _REPORT = schema_of(
     cause=StringType(),
 )
 
+# In a folder's name, a tilde and the hex digits of one UTF-8 character; alone, it stands for the empty name.
+_SPELLED = re.compile("~([0-7].|[cd].{3}|e.{5}|f.{7}|)")
+
 
 def _label(table_name: str) -> str:
     return re.sub(r"[^a-z0-9_-]|\A\Z", lambda odd: f"~{odd[0].encode().hex()}", table_name)
@@ -43,15 +50,26 @@ def upload_path(root: str, table_name: str) -> str:
     return f"{root}/{_FOLDER_COLUMN}={_label(table_name)}"
 
 
+def stored_names(spark: SparkSession, root: str) -> list[str]:
+    """The names of the tables in a store, read from those of its folders."""
+    folders = (name.partition("=") for name in Location(spark, root).names())
+    labels = (label for column, _, label in folders if column == _FOLDER_COLUMN)
+    return sorted(_SPELLED.sub(lambda spelled: bytes.fromhex(spelled[1]).decode(), label) for label in labels)
+
+
 def _table_name(file_name: str) -> str:
     return file_name.lower().removesuffix(".csv")
 
 
-def _storable_columns(profile: Sequence[Row]) -> list[tuple[str, str]]:
-    """Names and types in file order."""
+def _stored_schema(profile: Sequence[Row]) -> StructType:
+    """The columns in file order. Some may have to be renamed, so each notes its ``header``."""
     columns = sorted(profile, key=lambda row: row.ordinal)
     names = storable_names((column.column_name for column in columns), [_FOLDER_COLUMN])
-    return [(name, column.inferred_type) for name, column in zip(names, columns)]
+    types = {kind: StructType.fromDDL(kind) for kind in {column.inferred_type for column in columns}}
+    schema = StructType()
+    for name, column in zip(names, columns):
+        schema.add(name, types[column.inferred_type], metadata={"header": column.column_name})
+    return schema
 
 
 def _reload_file(files: TextFiles, root: str, profile: Sequence[Row]) -> tuple:
@@ -59,7 +77,8 @@ def _reload_file(files: TextFiles, root: str, profile: Sequence[Row]) -> tuple:
     table = _table_name(name)
     if cause is None:
         try:
-            rows = typed_records(files.where(f"file_name = {literal(name)}").lines, _storable_columns(profile))
+            require_available(files.spark, table)
+            rows = typed_records(files.select([name]).lines, _stored_schema(profile))
             written = replace_partition(rows, root, _FOLDER_COLUMN, _label(table))
             register(written, table)
         except (PySparkException, Py4JJavaError, ValueError) as error:
@@ -72,7 +91,7 @@ def _reload_file(files: TextFiles, root: str, profile: Sequence[Row]) -> tuple:
 
 
 def reload_tables(files: TextFiles, root: str) -> DataFrame:
-    """Replace one table under ``root`` per CSV file, enter it in the catalog by name, and report on each file.
+    """Replace one table under ``root`` per CSV file, give it its name, and report on each file.
 
     All files are validated and typed in one pass before anything is written, so a bad file leaves
     its earlier table as it was and does not stop the others. Tables are written side by side;
@@ -87,7 +106,32 @@ def reload_tables(files: TextFiles, root: str) -> DataFrame:
 
     with ThreadPoolExecutor(_CONCURRENT_TABLES) as pool:
         outcomes = [row for rows in pool.map(reload_table, tables.values()) for row in rows]
-    return small_frame(files.lines.sparkSession, outcomes, _REPORT)
+    return small_frame(files.spark, outcomes, _REPORT)
+
+
+def reopen_tables(spark: SparkSession, root: str) -> list[str]:
+    """Let this session reach every table of the store ``root`` by its name, and list the names.
+
+    Nothing is loaded or changed: one footer of each table is read.
+    """
+    names = stored_names(spark, root)
+    with ThreadPoolExecutor(_CONCURRENT_TABLES) as pool:
+        for name, rows in zip(names, pool.map(lambda name: spark.read.parquet(upload_path(root, name)), names)):
+            name_in_session(rows, name)
+    log.info("reopened %d tables from %s", len(names), root)
+    return names
+
+
+def summarise_by_ticker(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """What each named upload holds per ticker: the text in its first column that was headed ``ticker``."""
+
+    def ticker_column(table: DataFrame) -> str | None:
+        field = next((field for field in table.schema if field.metadata.get("header", field.name) == "ticker"), None)
+        return field.name if field and field.dataType == StringType() else None
+
+    tables = {name: read_named(spark, name) for name in names}
+    keys = {name: ticker_column(table) for name, table in tables.items()}
+    return key_summaries(spark, tables, keys).withColumnRenamed("key", "ticker")
 
 
 def summarise_loaded_tables(report: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from barloom.functions import windows
 from barloom.functions.columns import all_present, first_that_applies, named
@@ -24,6 +24,8 @@ _SKETCH_BITS = 14
 _PLACES = schema_of(table_name=StringType(), ordinal=IntegerType())
 _CELLS = schema_of(_PLACES, value=StringType())
 _COLUMNS = schema_of(_PLACES, column_name=StringType(), data_type=StringType())
+_KEYED_ROWS = schema_of(table_name=StringType(), key=StringType(), nulls=IntegerType())
+_TABLE_TYPES = schema_of(table_name=StringType(), column_types=ArrayType(StringType()))
 
 
 def table_counts(rows: DataFrame) -> DataFrame:
@@ -168,3 +170,21 @@ def column_summaries(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Da
         *(f"coalesce({name}, 0) AS {name}" for name in ("value_count", "distinct_values")),
         *(f"if({test}, {name}, NULL) AS {name}" for name, (_, test) in figures.items()),
     )
+
+
+def _as_keyed_rows(name: str, table: DataFrame, key: str | None) -> DataFrame:
+    nulls = f"size(array_remove(array({', '.join(f'{quoted(column)} IS NULL' for column in table.columns)}), false))"
+    rows = table.selectExpr(literal(name), f"coalesce({quoted(key)}, '')" if key else "''", nulls)
+    return rows.toDF(*_KEYED_ROWS.fieldNames())
+
+
+def key_summaries(spark: SparkSession, tables: Mapping[str, DataFrame], keys: Mapping[str, str | None]) -> DataFrame:
+    """Per named table and ``key``, its value in that table's text column: the rows, their NULLs, and the types.
+
+    The key is empty where it is NULL or the table has none. A table without rows gives one row of zeros.
+    """
+    rows = stack([small_frame(spark, [], _KEYED_ROWS), *(_as_keyed_rows(x, tables[x], keys[x]) for x in tables)])
+    counts = rows.groupBy("table_name", "key").agg(*named(row_count="count(*)", null_cells="sum(nulls)"))
+    types = small_frame(spark, [(x, [kind for _, kind in tables[x].dtypes]) for x in tables], _TABLE_TYPES)
+    summaries = types.join(counts, "table_name", "left").fillna({"key": "", "row_count": 0, "null_cells": 0})
+    return summaries.select(*counts.columns, "column_types")

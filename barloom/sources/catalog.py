@@ -1,33 +1,64 @@
-"""Giving stored datasets names in Spark's catalog."""
+"""Giving stored datasets names that SQL and other jobs can use.
+
+A dataset gets two. A view of the session bears its name exactly, whatever characters that has. An entry in the
+catalog, which allows only few characters, lets other sessions find it where Spark has a metastore.
+"""
 
 import re
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.text import quoted
 from barloom.sources.files import Location
 from barloom.sources.parquet import Written
+from barloom.sources.versions import TableVersions
+
+# What the catalog refuses, an underscore that would read as the start of an escape, and the empty name.
+_ESCAPED = re.compile(r"[^A-Za-z0-9_]|_(?=[xX][0-9A-Fa-f]*[^A-Za-z0-9])|\A\Z")
+
+# The catalog cannot replace an entry in one step.
+_REPLACING = threading.Lock()
 
 
 def catalog_name(name: str) -> str:
-    """A name that the catalog accepts: all but letters, digits and ``_`` become ``_x<hex>_``."""
-    return quoted(re.sub(r"[^A-Za-z0-9_]|\A\Z", lambda odd: f"_x{odd[0].encode().hex()}_", name))
+    """A name that the catalog accepts, with ``_x<hex>_`` for other characters. No two names give the same."""
+    return _ESCAPED.sub(lambda odd: f"_x{odd[0].encode().hex()}_", name)
 
 
-def register(written: Written, name: str) -> None:
-    """Make ``name`` an external table over a dataset. No file is touched.
-
-    An earlier external table of that name gives way. Any other kind is a ValueError, as dropping it
-    would lose more than a name.
-    """
-    catalog, table = written.spark.catalog, catalog_name(name)
-    if catalog.tableExists(table):
-        if catalog.getTable(table).tableType != "EXTERNAL":
+def _entry(spark: SparkSession, name: str) -> str:
+    """The name in the current database, where no view can hide it."""
+    return f"{quoted(spark.catalog.currentDatabase())}.{quoted(catalog_name(name))}"
+
+
+def require_available(spark: SparkSession, name: str) -> None:
+    """Raise a ValueError unless ``name`` is free or an external table, of which only a name can be lost."""
+    entry = _entry(spark, name)
+    with _REPLACING:
+        if spark.catalog.tableExists(entry) and spark.catalog.getTable(entry).tableType != "EXTERNAL":
             raise ValueError(f"the name {name} belongs to a managed table or a view")
-        written.spark.sql(f"DROP TABLE {table}")
-    catalog.createTable(table, Location(written.spark, written.path).absolute(), "parquet", written.schema)
+
+
+def name_in_session(rows: DataFrame, name: str) -> None:
+    """Let the session of ``rows`` reach them as ``name``, in backticks where SQL needs them."""
+    rows.createOrReplaceTempView(quoted(name))
+
+
+def register(written: Written, name: str) -> None:
+    """Give a dataset both its names, in place of any earlier dataset's. No file is touched."""
+    spark, entry = written.spark, _entry(written.spark, name)
+    require_available(spark, name)
+    name_in_session(written.read(), name)
+    with _REPLACING:
+        spark.sql(f"DROP TABLE IF EXISTS {entry}")
+        spark.catalog.createTable(entry, Location(spark, written.path).absolute(), "parquet", written.schema)
 
 
 def read_named(spark: SparkSession, name: str) -> DataFrame:
-    """The table that was registered as ``name``, or else any table or view that Spark knows by it."""
-    return spark.table(catalog_name(name) if spark.catalog.tableExists(catalog_name(name)) else name)
+    """The dataset that was given ``name``, or else any table or view that Spark knows by it."""
+    catalog = spark.catalog
+    if catalog.tableExists(quoted(name)) and catalog.getTable(quoted(name)).isTemporary:
+        return spark.table(quoted(name))
+    if catalog.tableExists(entry := _entry(spark, name)):
+        return spark.table(entry)
+    return spark.table(name if catalog.tableExists(name) else TableVersions(spark, name).readable())
