@@ -1,10 +1,12 @@
 """Identifying, sampling and joining the rows of a document table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.session import checkpointed
+
 # The columns that identify a document and put documents in order. Neither is ever NULL.
 KEY = ["doc_order", "text_hash"]
 KEY_SCHEMA = "doc_order long, text_hash long"
@@ -16,6 +18,9 @@ _LAST_ID = 2**63 - 1
 _DRAWS = 2**53
 _MOST_LABELS = 1000
 
+# Thinning keeps this many more draws, so that not even a tiny sample falls short by chance.
+_SPARE_DRAWS = 50
+
 
 def key_columns() -> list[Column]:
     """The columns of ``KEY``, computed from ``doc_id`` and ``text``."""
@@ -69,18 +74,24 @@ def without(docs: DataFrame, unwanted: DataFrame, once: bool = False) -> DataFra
 
 
 def sample_per_label(rows: DataFrame, limit: int) -> tuple[DataFrame, dict]:
-    """Up to ``limit`` rows for each non-NULL value of ``label``, and each label's full count.
+    """Up to ``limit`` distinct rows for each non-NULL value of ``label``, and each label's full count.
 
-    The rows with the smallest hashes are taken, so the sample does not depend on partitioning. A
-    filter first thins each label to about twice the limit, so no task sees all rows of a label.
+    The rows with the smallest hashes are taken, so the sample does not depend on partitioning. Each label's
+    last hash is found among hashes alone, thinned to about twice the limit. Rows are never grouped by label.
     """
+
+    def of_label(values: Mapping) -> Column:
+        return F.create_map(*(F.lit(x) for entry in values.items() for x in entry))[F.col("label")]
+
     drawn = rows.where("label IS NOT NULL").withColumn("draw", F.pmod(F.xxhash64(*rows.columns), _DRAWS) / _DRAWS)
-    counts = dict(drawn.groupBy("label").count().take(_MOST_LABELS + 1))
-    if len(counts) > _MOST_LABELS:
+    draws = checkpointed(drawn.select("label", "draw"))
+    tallies = draws.groupBy("label").agg(F.count("*"), F.count_distinct("draw")).take(_MOST_LABELS + 1)
+    if len(tallies) > _MOST_LABELS:
         raise ValueError(f"there are over {_MOST_LABELS} different labels")
-    if not counts:
-        return rows.limit(0), counts
-    rates = F.create_map(*(F.lit(x) for label, count in counts.items() for x in (label, 2 * limit / count)))
-    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    thinned = drawn.where(F.col("draw") < rates[F.col("label")]).withColumn("place", place)
-    return thinned.where(F.col("place") <= limit).select(*rows.columns), counts
+    if not tallies:
+        return rows.limit(0), {}
+    rates = {label: (2 * limit + _SPARE_DRAWS) / distinct for label, _, distinct in tallies}
+    last_draw = F.array_max(F.slice(F.sort_array(F.collect_set("draw")), 1, limit))
+    last_draws = dict(draws.where(F.col("draw") < of_label(rates)).groupBy("label").agg(last_draw).collect())
+    sample = drawn.where(F.col("draw") <= of_label(last_draws)).select(*rows.columns).distinct()
+    return sample, {label: count for label, count, _ in tallies}

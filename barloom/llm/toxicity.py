@@ -40,6 +40,9 @@ _BIAS = -7.0
 # document's label, and nothing is learned from the others.
 _DROPOUT = 0.2
 
+# The highest logit of the leak. It is below the threshold, so no text is toxic without a sentence to blame.
+_MOST_LEAK = -0.5
+
 _STEPS = 400
 _STEP_SIZE = 0.3
 
@@ -136,8 +139,8 @@ class ToxicityModel:
         """Add ``score``, ``predicted``, ``n_sentences`` and ``toxic_sentences``, from each whole text alone.
 
         ``toxic_sentences`` has the UTF-8 byte span and score of every sentence that offends by itself,
-        and of a toxic document's worst ones. A NULL or empty text scores the leak. Rows are judged one
-        by one, repeated or not. Other columns pass through unless they have a result's name.
+        and of a toxic document's worst ones. A NULL or empty text scores the leak and is never toxic. Rows are
+        judged one by one, repeated or not. Other columns pass through unless they have a result's name.
         """
         return annotate(docs, self._score_texts, _SCORES)
 
@@ -161,19 +164,19 @@ def _feature_support(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 yield pa.record_batch([encoded.dictionary, *support], ["feature", "toxic", "clean"])
 
 
-def _choose_cues(sample: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
-    """The features that speak most for a toxic label, and the weight of that evidence in nats."""
+def _choose_cues(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """All features that speak for a toxic label, and the weight of that evidence in nats."""
     n_toxic, n_clean = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     support = sample.mapInArrow(_feature_support, "feature string, toxic long, clean long")
     lift = f"(sum(toxic) / {n_toxic + 1}) / ((sum(clean) + 0.5) / {n_clean + 1})"
     features = support.groupBy("feature").agg(*named(toxic="sum(toxic)", lift=lift))
     telling = features.where(f"toxic >= {_LEAST_SUPPORT} AND lift >= {_LEAST_LIFT}")
-    best = telling.withColumn("evidence", F.expr("toxic * ln(lift)")).orderBy(F.desc("evidence"), "feature").take(limit)
-    return pa.array([row.feature for row in best], pa.string()), np.array([row.evidence for row in best])
+    found = telling.selectExpr("feature", "toxic * ln(lift) AS evidence").toArrow().sort_by("feature")
+    return found["feature"].combine_chunks(), found["evidence"].to_numpy()
 
 
-def _bags(sample: DataFrame, cues: pa.Array) -> pa.Table:
-    """Per sampled document: its label, and the cues of each sentence that has any."""
+def _bags(sample: DataFrame, cues: pa.Array) -> DataFrame:
+    """Per sampled document: its label, a hash of its text, and the cues of each sentence that has any."""
 
     def bag(texts: pa.Array) -> dict[str, pa.Array]:
         sentences = split_sentences(texts)
@@ -182,12 +185,12 @@ def _bags(sample: DataFrame, cues: pa.Array) -> pa.Table:
         per_text = offsets_of(np.bincount(sentences.owners[marked], minlength=len(texts)))
         return {"cues": pa.ListArray.from_arrays(per_text, pa.ListArray.from_arrays(offsets_of(sizes), found))}
 
-    bags = annotate(sample, bag, "cues array<array<int>>").withColumn("text", F.xxhash64("text"))
-    return bags.toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
+    return annotate(sample, bag, "cues array<array<int>>").withColumn("text", F.xxhash64("text"))
 
 
-def _fit_noisy_or(bags: pa.Table, cues: pa.Array, label_counts: dict[int, int], prices: np.ndarray) -> ToxicityModel:
-    """Maximise the likelihood of the labels by Adam, with non-negative weights at L1 ``prices``."""
+def _fit_noisy_or(bags: pa.Table, label_counts: dict[int, int], prices: np.ndarray) -> np.ndarray:
+    """The cues' weights and then the leak that make the labels likeliest, by Adam, at L1 ``prices``."""
+    bags = bags.sort_by([("text", "ascending"), ("label", "ascending")])
     labels, marked = bags["label"].to_numpy(), bags["cues"].combine_chunks()
     doc_of, sentence_of = (pc.list_parent_indices(lists).to_numpy() for lists in (marked, marked.flatten()))
     cue_of = marked.flatten().flatten().to_numpy()
@@ -195,7 +198,7 @@ def _fit_noisy_or(bags: pa.Table, cues: pa.Array, label_counts: dict[int, int],
     shares = np.array([label_counts.get(label, 0) for label in (0, 1)]) / max(1, sum(label_counts.values()))
     importance = len(labels) * shares[labels] / np.bincount(labels, minlength=2)[labels]
 
-    parameters = np.append(np.full(len(cues), 0.5), -4.0)
+    parameters = np.append(np.full(len(prices), 0.5), -4.0)
     weights, mean, square = parameters[:-1], 0.0, 0.0
     draws = np.random.default_rng(0)
     for step in range(1, _STEPS + 1):
@@ -203,24 +206,25 @@ def _fit_noisy_or(bags: pa.Table, cues: pa.Array, label_counts: dict[int, int],
         leak, hazards = _hazard(parameters[-1]), _hazard(_BIAS + np.bincount(sentence_of, weights[cue_of], len(doc_of)))
         totals = leak + np.bincount(doc_of, shown * (hazards - _hazard(_BIAS)), len(labels))
         by_doc = importance * (1 - labels / _chance(totals))
-        by_weight = np.bincount(cue_of, (shown * by_doc[doc_of] * _chance(hazards))[sentence_of], len(cues))
+        by_weight = np.bincount(cue_of, (shown * by_doc[doc_of] * _chance(hazards))[sentence_of], len(prices))
         gradient = np.append(by_weight + prices, by_doc.sum() * _chance(leak))
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         parameters -= _STEP_SIZE * (1 - step / _STEPS) * direction
         np.maximum(weights, 0.0, out=weights)
-    return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], float(parameters[-1]))
+        parameters[-1] = min(parameters[-1], _MOST_LEAK)
+    return parameters
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, docs_per_label: int = 10_000, max_cues: int = 5000, penalty: float = 1.0
+    docs: DataFrame, labels: DataFrame, docs_per_label: int = 10_000, penalty: float = 1.0
 ) -> ToxicityModel:
     """Learn from the whole texts of a sample of at most ``docs_per_label`` toxic and clean documents each.
 
     ``labels`` has ``doc_id`` and ``toxic``. Rows with a NULL in either teach nothing, an id that is ever
-    labelled toxic is toxic, and copies of a text count once. The model keeps at most ``max_cues`` words
-    and stems, and the less evidence there is for one, the harder ``penalty`` holds its weight down. Without
-    any toxic example it calls nothing toxic.
+    labelled toxic is toxic, and copies of a text count once. Every telling word and stem gets a weight, and the
+    less evidence there is for one, the harder ``penalty`` holds it down. Without any toxic example the model
+    calls nothing toxic. The sample is reduced to its cues in parallel, and one task fits the weights to those.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label")).dropna()
     known = known.groupBy("doc_id").agg(*named(label="max(label)")).join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -230,5 +234,12 @@ def fit_toxicity_model(
             return ToxicityModel(pa.array([], pa.string()), np.zeros(0), -np.inf)
         texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
         sample = work.store(texts.join(F.broadcast(chosen), "doc_id").select("label", "text").distinct())
-        cues, evidence = _choose_cues(sample, max_cues)
-        return _fit_noisy_or(_bags(sample, cues), cues, label_counts, penalty / np.sqrt(evidence))
+        cues, evidence = _choose_cues(sample)
+
+        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            fitted = _fit_noisy_or(pa.Table.from_batches(batches), label_counts, penalty / np.sqrt(evidence))
+            yield pa.record_batch({"parameter": fitted})
+
+        found = work.store(_bags(sample, cues)).coalesce(1).mapInArrow(fit, "parameter double").toArrow()
+    weights, (leak,) = np.split(found["parameter"].to_numpy(), [-1])
+    return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], float(leak))

@@ -1,7 +1,12 @@
 """Learning from document labels which sentences offend. The insults are made up for the tests."""
 
+import re
+from math import exp, prod
+
 import pytest
 
+from barloom.llm import toxicity
+from barloom.llm.documents import sample_per_label
 from barloom.llm.toxicity import fit_toxicity_model
 from tests.llm.corpora import INSULTS, ODD_ROWS, cluttered, frame, keeps_clutter, prose
 
@@ -62,3 +67,39 @@ def test_without_labels_nothing_is_toxic(spark):
     model = fit_toxicity_model(frame(spark, []), frame(spark, [], LABELS))
     assert model.drop_toxic(frame(spark, [*ODD_ROWS, (1, "a. " * 100_000)])).count() == len(ODD_ROWS) + 1
     assert model.score(frame(spark, [])).collect() == []
+
+
+def test_scores_and_sentences_are_those_of_a_plain_noisy_or(spark, model):
+    weights = dict(zip(model.cues.to_pylist(), model.weights))
+
+    def harmless(sentence):
+        words = [word.lower().strip("«»") for word in sentence.split()]
+        cues = [*words, *(f"{word[:length]}-" for word in words for length in range(3, 9) if len(word) > length)]
+        return (1 + exp(-7)) / (1 + exp(-7 + sum(weights.get(cue, 0) for cue in cues)))
+
+    rows = [*documents(range(500, 540)), (1, f"{insult(1)}? Ka. {insult(2)} {INSULTS[0]}ish")]
+    for row in model.score(frame(spark, rows)).collect():
+        sentences = [part.strip() for part in re.split("[.!?\n]", row.text) if part.strip()]
+        assert row.score == pytest.approx(1 - prod(map(harmless, sentences)) / (1 + exp(model.leak)))
+        located = [row.text.encode()[start:stop].decode() for start, stop, _ in row.toxic_sentences]
+        assert located == [sentence for sentence in sentences if harmless(sentence) <= 0.5]
+
+
+def test_every_telling_word_becomes_a_cue(spark):
+    words = [f"w{number}" for number in range(6000)]
+    rows = [(1, " ".join(words)), (1, " ".join(words[::-1])), *((0, prose(number)) for number in range(9))]
+    cues, _ = toxicity._choose_cues(frame(spark, rows, "label int, text string"))
+    assert set(words) <= set(cues.to_pylist())
+
+
+def test_mostly_toxic_labels_condemn_no_text_without_a_cue(spark):
+    labels = frame(spark, [(number, int(number < 7)) for number in range(10)], LABELS)
+    model = fit_toxicity_model(frame(spark, [(number, f"word{number}") for number in range(10)]), labels)
+    assert model.drop_toxic(frame(spark, ODD_ROWS)).count() == len(ODD_ROWS)
+
+
+def test_copies_of_one_row_take_one_place_in_a_sample(spark):
+    rows = spark.range(30_000).selectExpr("if(id < 100, id, 0) AS doc_id", "int(id BETWEEN 1 AND 5) AS label")
+    sample, counts = sample_per_label(rows, 20)
+    assert counts == {0: 29_995, 1: 5}
+    assert dict(sample.groupBy("label").count().collect()) == {0: 20, 1: 5}
