@@ -5,9 +5,11 @@ machine between two close languages is trained on those two alone, so it spends
 tells them apart.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -17,24 +19,28 @@ from pyspark.sql.types import StructType
 
 from barloom.llm.batches import annotate
 from barloom.llm.documents import sample_per_label, whole_text
+from barloom.llm.workspace import Workspace
 from barloom.session import small_frame
 
 UNDETERMINED = "und"
 
-# Groups of related languages, by ISO 639-1 code. Any other label is a family of its own.
+# Groups of related languages, by their ISO 639-1 and ISO 639-3 codes.
 FAMILIES = {
-    "Baltic": ("lt", "lv"),
-    "Celtic": ("br", "cy", "ga", "gd"),
-    "Finnic": ("et", "fi"),
-    "Germanic": ("af", "da", "de", "en", "is", "nb", "nl", "nn", "no", "sv"),
-    "Indo-Aryan": ("bn", "gu", "hi", "mr", "ne", "pa", "ur"),
-    "Malayic": ("id", "ms"),
-    "Romance": ("ca", "es", "fr", "gl", "it", "pt", "ro"),
-    "Semitic": ("am", "ar", "he", "mt"),
-    "Slavic": ("be", "bg", "bs", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
-    "Turkic": ("az", "kk", "tr", "uz"),
+    "Baltic": "lt lit lv lav".split(),
+    "Celtic": "br bre cy cym ga gle gd gla".split(),
+    "Finnic": "et est fi fin".split(),
+    "Germanic": "af afr da dan de deu en eng is isl nb nob nl nld nn nno no nor sv swe".split(),
+    "Indo-Aryan": "bn ben gu guj hi hin mr mar ne nep pa pan ur urd".split(),
+    "Malayic": "id ind ms msa".split(),
+    "Romance": "ca cat es spa fr fra gl glg it ita pt por ro ron".split(),
+    "Semitic": "am amh ar ara he heb mt mlt".split(),
+    "Slavic": "be bel bg bul bs bos cs ces hr hrv mk mkd pl pol ru rus sk slk sl slv sr srp uk ukr".split(),
+    "Turkic": "az aze kk kaz tr tur uz uzb".split(),
 }
 
+# Unlisted languages whose mean features have at least this cosine are related.
+_RELATED = 0.75
+
 _FEATURE_BITS = 13
 _FEATURES = 1 << _FEATURE_BITS
 _LONGEST_GRAM = 4
@@ -49,6 +55,7 @@ _SHARPNESS = 4.0
 # The name of the contest between families. Every other contest is named for its family.
 _ROOT = ""
 
+_MACHINE = ["contest", "first", "second"]
 _SIDES = "label string, contest string, first string, second string, sign double"
 
 
@@ -142,30 +149,62 @@ class LanguageModel:
         return annotate(docs, classify_texts, "family string, lang_pred string, score double")
 
 
-def _entrants(languages: Sequence[str], families: Mapping[str, Sequence[str]]) -> dict[str, dict[str, list[str]]]:
+def _mean_features(examples: DataFrame) -> dict[str, np.ndarray]:
+    """The direction of each label's mean feature vector."""
+
+    def mean_of(rows: pa.Table) -> pa.Table:
+        total = np.zeros(_FEATURES)
+        for places, values in sorted(zip(rows["places"].to_pylist(), rows["values"].to_pylist())):
+            total[np.frombuffer(places, np.uint16)] += np.frombuffer(values, np.float32)
+        return pa.table({"label": rows["label"][:1], "mean": [(total / np.linalg.norm(total)).astype("f4").tobytes()]})
+
+    means = examples.groupBy("label").applyInArrow(mean_of, "label string, mean binary")
+    return {label: np.frombuffer(mean, np.float32) for label, mean in sorted(means.collect())}
+
+
+def cluster_families(means: Mapping[str, np.ndarray]) -> list[list[str]]:
+    """Group n languages by average linkage of their unit vectors, into at most about n^(2/3) families.
+
+    None gets more than about twice the even share, so all contests together need some n^(4/3) machines, not n².
+    """
+    families, vectors = [[language] for language in means], np.array(list(means.values()))
+    most_families = ceil(len(means) ** (2 / 3))
+    most_members, sums = 2 * ceil(len(means) / most_families), (vectors @ vectors.T).astype(float)
+    while len(families) > 1:
+        sizes = np.array(list(map(len, families)))
+        may_join = np.triu(np.add.outer(sizes, sizes) <= most_members, 1)
+        likeness = np.where(may_join, sums / np.outer(sizes, sizes), -np.inf)
+        kept, joining = np.unravel_index(likeness.argmax(), likeness.shape)
+        if len(families) <= most_families and likeness[kept, joining] < _RELATED:
+            break
+        sums[kept] += sums[joining]
+        sums[:, kept] += sums[:, joining]
+        sums = np.delete(np.delete(sums, joining, 0), joining, 1)
+        families[kept] += families.pop(joining)
+    return families
+
+
+def _families_of(examples: DataFrame, labels: Sequence[str], listed: Mapping[str, Sequence[str]]) -> dict[str, str]:
+    """Each label's family: that which lists it or its first subtag, as in ``pt-BR``, or else a learned one."""
+    by_code = {code.lower(): family for family, codes in listed.items() for code in codes}
+    family_of = {x: by_code.get(x.lower(), by_code.get(re.split("[-_]", x.lower())[0])) for x in labels}
+    if unlisted := [label for label, family in family_of.items() if family is None]:
+        for members in cluster_families(_mean_features(examples.where(F.col("label").isin(unlisted)))):
+            family_of |= dict.fromkeys(members, f"like {members[0]}")
+    return family_of
+
+
+def _entrants(family_of: Mapping[str, str]) -> dict[str, dict[str, list[str]]]:
     """For each contest, its classes and the languages that train each class."""
-    family_of = {language: family for family, members in families.items() for language in members}
     contests: dict[str, dict[str, list[str]]] = {}
-    for language in sorted(languages):
-        family = family_of.get(language, f"only {language}")
+    for language, family in sorted(family_of.items()):
         contests.setdefault(_ROOT, {}).setdefault(family, []).append(language)
         contests.setdefault(family, {})[language] = [language]
     return contests
 
 
-def fit_language_model(
-    labelled: DataFrame,
-    docs_per_language: int = 2000,
-    cost: float = 10.0,
-    families: Mapping[str, Sequence[str]] = FAMILIES,
-) -> LanguageModel:
-    """Learn from ``text`` and ``lang``, on a sample of at most ``docs_per_language`` whole texts each.
-
-    Rows without a language or a letter teach nothing. Each machine is fitted in a task of its own.
-    """
-    rows = labelled.select("doc_id", "text", F.col("lang").cast("string").alias("label"))
-    sample, counts = sample_per_label(rows.where(whole_text().rlike(r"\p{L}")), docs_per_language)
-    entrants = _entrants(list(counts), families)
+def _fit_contests(examples: DataFrame, family_of: Mapping[str, str], cost: float) -> dict[str, Contest]:
+    entrants = _entrants(family_of)
     sides = [
         (language, contest, *pair, sign)
         for contest, classes in entrants.items()
@@ -178,17 +217,33 @@ def fit_language_model(
         ordered = sorted(zip(*(examples[name].to_pylist() for name in ("places", "values", "sign"))))
         rows = [(np.frombuffer(places, np.uint16), np.frombuffer(values, np.float32)) for places, values, _ in ordered]
         weights = fit_svm(rows, np.array([sign for *_, sign in ordered]), cost)
-        return examples.select(["contest", "first", "second"])[:1].append_column("weights", pa.array([weights]))
+        return examples.select(_MACHINE)[:1].append_column("weights", [[weights.astype("f4").tobytes()]])
 
-    examples = annotate(sample, _sparse_features, "places binary, values binary").drop("text")
-    pairs = examples.join(F.broadcast(small_frame(labelled.sparkSession, sides, StructType.fromDDL(_SIDES))), "label")
-    fitted = pairs.groupBy("contest", "first", "second").applyInArrow(
-        fit_pair, "contest string, first string, second string, weights array<double>"
-    )
+    entered = small_frame(examples.sparkSession, sides, StructType.fromDDL(_SIDES))
+    pairs = examples.join(F.broadcast(entered), "label").groupBy(*_MACHINE)
+    fitted = pairs.applyInArrow(fit_pair, "contest string, first string, second string, weights binary")
     machines = {tuple(names): weights for *names, weights in fitted.collect()}
 
     def contest_of(name: str, classes: Sequence[str]) -> Contest:
-        weights = [machines[(name, *pair)] for pair in combinations(classes, 2)]
-        return Contest(classes, np.array(weights, np.float32).reshape(-1, _FEATURES))
+        weights = b"".join(machines[(name, *pair)] for pair in combinations(classes, 2))
+        return Contest(classes, np.frombuffer(weights, np.float32).reshape(-1, _FEATURES))
+
+    return {name: contest_of(name, list(classes)) for name, classes in entrants.items()}
+
+
+def fit_language_model(
+    labelled: DataFrame,
+    docs_per_language: int = 2000,
+    cost: float = 10.0,
+    families: Mapping[str, Sequence[str]] = FAMILIES,
+) -> LanguageModel:
+    """Learn from ``text`` and ``lang``, on a sample of at most ``docs_per_language`` whole texts each.
 
-    return LanguageModel({name: contest_of(name, list(classes)) for name, classes in entrants.items()})
+    Rows without a language or a letter teach nothing, and repeated rows count once. Languages that ``families``
+    does not list are grouped by how alike their texts are. Each machine is fitted by a task, from its own rows.
+    """
+    rows = labelled.select("doc_id", "text", F.col("lang").cast("string").alias("label"))
+    sample, counts = sample_per_label(rows.where(whole_text().rlike(r"\p{L}")), docs_per_language)
+    with Workspace(labelled.sparkSession, "language") as work:
+        examples = work.store(annotate(sample, _sparse_features, "places binary, values binary").drop("text"))
+        return LanguageModel(_fit_contests(examples, _families_of(examples, list(counts), families), cost))

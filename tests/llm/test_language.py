@@ -1,8 +1,11 @@
 """Language identification on made-up languages, of which two pairs differ in a few syllables only."""
 
+from itertools import combinations
+
+import numpy as np
 import pytest
 
-from barloom.llm.language import fit_language_model
+from barloom.llm.language import Contest, _features, cluster_families, fit_language_model
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, cluttered, frame, keeps_clutter, prose
 
 NORTHERN = ["sk", "øl", "hv", "dag", "ten", "gr"]
@@ -51,3 +54,46 @@ def test_the_whole_text_decides(model):
 @pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0)), ([(1, "only one", "en")], ("en", 1))])
 def test_a_model_of_no_or_one_language(spark, rows, expected):
     assert fit_language_model(frame(spark, rows, SCHEMA)).classify("some text")[1:] == expected
+
+
+def plain_vote(contest, features):
+    margins = {name: [np.inf] for name in contest.classes}
+    for (first, second), weights in zip(combinations(contest.classes, 2), contest.weights):
+        margin = sum(float(weights[place]) * float(features[place]) for place in np.flatnonzero(features))
+        margins[first].append(margin)
+        margins[second].append(-margin)
+    return max(margins, key=lambda name: (sum(margin > 0 for margin in margins[name]), min(margins[name])))
+
+
+def test_predictions_are_those_of_a_plain_vote(spark, model):
+    mixed = [(n, prose(n, 6, [*NORTHERN, *SYLLABLES, "kj", "ll", "ão", "ж"])) for n in range(60)]
+    for row in model.predict(frame(spark, mixed)).collect():
+        family = plain_vote(model.contests[""], _features(row.text))
+        assert (row.family, row.lang_pred) == (family, plain_vote(model.contests[family], _features(row.text)))
+
+
+def test_a_tied_vote_goes_to_the_narrowest_loser_and_then_to_the_first():
+    in_a_circle = Contest(["a", "b", "c"], np.array([[0.1], [-0.5], [0.3]]))
+    assert in_a_circle.decide(np.ones(1))[0] == plain_vote(in_a_circle, np.ones(1)) == "b"
+    assert Contest(["a", "b", "c"], np.array([[1.0], [-1.0], [1.0]])).decide(np.ones(1))[0] == "a"
+
+
+def test_other_tags_keep_their_family_and_unlisted_languages_find_theirs(spark):
+    def syllables(family, member):
+        letters = [chr(0x4E00 + 977 * family + place) for place in range(12)]
+        return [*letters[:6], letters[6 + member]]
+
+    stocks = {f"q{family}{member}": syllables(family, member) for family in range(10) for member in range(5)}
+    stocks |= {"pt-BR": LANGUAGES["pt"], "spa_Latn": LANGUAGES["es"], "DAN": LANGUAGES["da"]}
+    rows = [(n, prose(f"{lang}{n}", 60, stock), lang) for lang, stock in stocks.items() for n in range(8)]
+    model = fit_language_model(frame(spark, rows, SCHEMA))
+    for lang, stock in stocks.items():
+        family = {"pt-BR": "Romance", "spa_Latn": "Romance", "DAN": "Germanic"}.get(lang, f"like {lang[:2]}0")
+        assert model.classify(prose("unseen", 60, stock))[:2] == (family, lang)
+    assert sum(len(contest.weights) for contest in model.contests.values()) == 66 + 10 * 10 + 1
+
+
+def test_even_unrelated_languages_need_far_fewer_machines_than_pairs():
+    families = cluster_families(dict(zip(map(str, range(200)), np.eye(200))))
+    assert sorted(sum(families, [])) == sorted(map(str, range(200)))
+    assert sum(len(classes) * (len(classes) - 1) // 2 for classes in (families, *families)) < 2000
