@@ -61,33 +61,51 @@ def _prefixes(members: DataFrame, frequencies: DataFrame) -> DataFrame:
     return rarest.select("rarest.shingle", "rarest.offset", "rarest.length").distinct()
 
 
-def _verified(docs: DataFrame, candidates: DataFrame, windows: DataFrame) -> DataFrame:
-    """Per document, the candidate places that hold a window word for word, and the items of those windows."""
+def _item_sets(windows: DataFrame) -> DataFrame:
+    """Each distinct ``phrase`` with its ``item_ids``, and a digest of them as its ``item_set``."""
+    phrases = windows.groupBy("phrase").agg(*named(item_ids="sort_array(collect_set(item_id))"))
+    return phrases.selectExpr("*", "md5(to_json(item_ids)) AS item_set")
+
+
+def _verified(texts: DataFrame, candidates: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Per document, the candidate places that hold a window word for word, and those windows' ``item_sets``."""
     places = candidates.groupBy(*KEY).agg(*named(places="collect_set(struct(start, start + length AS stop))"))
-    suspects = docs.select(*key_columns(), "text").join(places, KEY).select(*KEY, "places", _words())
-    phrases = suspects.selectExpr(*KEY, "words", "explode(places) AS place").selectExpr(
+    suspects = texts.join(places, KEY).select(*KEY, "places", _words())
+    found = suspects.selectExpr(*KEY, "words", "explode(places) AS place").selectExpr(
         *KEY, "place", "array_join(slice(words, place.start + 1, place.stop - place.start), ' ') AS phrase"
     )
-    hits = phrases.join(windows.select("phrase", "item_id"), "phrase")
+    hits = found.join(phrases.select("phrase", "item_set"), "phrase")
     return hits.groupBy(*KEY).agg(
-        *named(hit_spans="sort_array(collect_set(place))", item_ids="sort_array(collect_set(item_id))")
+        *named(hit_spans="sort_array(collect_set(place))", item_sets="sort_array(collect_set(item_set))")
     )
 
 
+def _with_item_ids(work: Workspace, hits: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Spell out the ``item_sets``, once for all documents that agree in them, as when they share a prompt."""
+    sets = phrases.select("item_set", "item_ids").dropDuplicates(["item_set"])
+    hits = hits.selectExpr("*", "md5(array_join(item_sets, '')) AS combination")
+    wanted = hits.selectExpr("combination", "explode(item_sets) AS item_set").distinct()
+    items = wanted.join(sets, "item_set").selectExpr("combination", "explode_outer(item_ids) AS item_id")
+    united = items.groupBy("combination").agg(*named(item_ids="sort_array(collect_set(item_id))"))
+    return hits.join(work.store(united), "combination").drop("combination")
+
+
 def find_benchmark_windows(
     docs: DataFrame,
     benchmark: DataFrame,
     window_words: int = 10,
     shingle_words: int = 3,
     broadcast_rows: int = 2_000_000,
+    with_items: bool = True,
 ) -> DataFrame:
-    """The ``KEY``, ``hit_spans`` and ``item_ids`` of the documents that hold a benchmark window.
+    """The ``KEY``, ``hit_spans`` and, if wanted, ``item_ids`` of the documents that hold a benchmark window.
 
     A window is ``window_words`` consecutive words of an item, or a whole shorter item. Words ignore
     ASCII case and punctuation. A span is a window's ``start`` and ``stop``, in words from 0.
 
     If the benchmark is counted to have at most ``broadcast_rows`` shingles, their hashes are
     broadcast and the corpus's shingles never leave their tasks. Otherwise the same joins shuffle.
+    Likewise, only the texts with a candidate are shuffled if they are counted to be that few.
     """
     with Workspace(docs.sparkSession, "decontamination") as work:
         windows = work.store(_item_windows(benchmark, window_words).withColumn("phrase", F.array_join("words", " ")))
@@ -106,7 +124,10 @@ def find_benchmark_windows(
         probed = corpus.join(counted(_prefixes(members, frequencies)), "shingle")
         candidates = probed.selectExpr("*", "position - offset AS start").where("start BETWEEN 0 AND n_words - length")
         candidates = work.store(candidates.select(*KEY, "start", "length"))
-        return checkpointed(work.store(_verified(docs, candidates, windows)))
+        texts = docs.select(*key_columns(), "text").join(counted(candidates.select(*KEY).distinct()), KEY, "left_semi")
+        phrases = work.store(_item_sets(windows))
+        hits = work.store(_verified(texts, candidates, phrases))
+        return checkpointed((_with_item_ids(work, hits, phrases) if with_items else hits).drop("item_sets"))
 
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
@@ -123,6 +144,19 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) ->
     return marked.withColumns({"n_hit": F.expr(_COVERED), "contaminated": F.size("hit_spans") > 0})
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
-    """The rows of ``docs``, unchanged, that ``mark_contamination`` would not call contaminated."""
-    return without(docs, find_benchmark_windows(docs, benchmark, **options))
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, originals: DataFrame | None = None, **options: int
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, that ``mark_contamination`` would not call contaminated.
+
+    Cutting a quoted question out of a text leaves its answer behind. So if ``docs`` were edited from some
+    ``originals``, an edited row also goes if any text of its id is contaminated, an original one included.
+    """
+    texts = docs.select("doc_id", "text")
+    if originals is None:
+        return without(docs, find_benchmark_windows(texts, benchmark, with_items=False, **options))
+    with Workspace(docs.sparkSession, "edited") as work:
+        edited = work.store(texts.select(*key_columns()).subtract(originals.select(*key_columns())))
+        unedited = originals.select(*texts.columns, key_columns()[0]).join(edited, "doc_order", "left_semi")
+        found = find_benchmark_windows(texts.union(unedited.drop("doc_order")), benchmark, with_items=False, **options)
+        return without(docs, checkpointed(edited.join(found, "doc_order", "left_semi").union(found.select(*KEY))))

@@ -2,6 +2,9 @@
 
 A stage takes a session, the documents that the stage before it kept, and the folder of tables that
 ``barloom.llm.queries`` describes. All but the last return the columns that they were given.
+
+Every stage reads whole texts of any length, gives no rows for no rows, and passes further columns through
+whatever their names; only the last replaces an ``epoch`` or ``n_words`` by its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +39,12 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item. Empty and NULL texts stay."""
-    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window_words=10)
+    """Drop the documents that hold ten consecutive words of a benchmark item, or did before they were cut.
+
+    Empty and NULL texts stay.
+    """
+    benchmark, uncut = (read_table(spark, sf_dir, name) for name in ("benchmark", "documents"))
+    return decontamination.drop_contaminated(docs, benchmark, originals=uncut, window_words=10)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from barloom.llm import workspace
 from barloom.llm.decontamination import drop_contaminated, mark_contamination
 from tests.llm.corpora import ODD_ROWS, cluttered, edited, frame, keeps_clutter, prose, words_of
 
@@ -50,3 +51,24 @@ def test_every_occurrence_of_every_window_is_found(spark, broadcast_rows):
 def test_empty_tables_match_nothing(spark):
     assert Counter(drop_contaminated(frame(spark, ROWS), frame(spark, [], SCHEMA)).collect()) == Counter(ROWS)
     assert mark_contamination(frame(spark, []), frame(spark, ITEMS, SCHEMA)).collect() == []
+
+
+def test_a_prompt_that_thousands_of_items_share_is_spelled_out_once(spark, monkeypatch):
+    def watched(rows, path, store=workspace.store):
+        stored = store(rows, path)
+        sizes[tuple(stored.columns)] = stored.count()
+        return stored
+
+    prompt, sizes = prose("prompt", 12), {}
+    monkeypatch.setattr(workspace, "store", watched)
+    benchmark = frame(spark, [(number, f"{prompt} q{number}") for number in range(4000)], SCHEMA)
+    marked = mark_contamination(frame(spark, [(n, f"{prompt} {prose(n, 5)} " * 20) for n in range(200)]), benchmark)
+    assert marked.selectExpr("n_hit", "size(item_ids)").distinct().collect() == [(12 * 20, 4000)]
+    assert sizes["combination", "item_ids"] == 1
+
+
+def test_an_edited_text_is_also_judged_by_its_original(spark):
+    originals = [(1, f"{QUESTION} It is B."), (2, f"{prose(2)} tail"), (3, QUESTION), (3, "another text"), (4, None)]
+    edits = [(1, " It is B."), (2, "tail"), (3, "another text"), (4, None), (5, QUESTION)]
+    kept = drop_contaminated(cluttered(frame(spark, edits)), frame(spark, ITEMS, SCHEMA), frame(spark, originals))
+    assert Counter(row[:2] for row in kept.collect()) == Counter(edits[1:4])

@@ -22,6 +22,7 @@ TOXIC = [(number, f"{prose(number)} {INSULTS[0]}.") for number in range(100, 130
 COPIES = [(200, CLEAN[0][1]), (201, edited(CLEAN[1][1], 50))]
 QUOTING = (300, f"{prose(300)}|{prose(2, 55)}")
 LEAKING = (400, f"{prose(400)} {prose('question', 12).title()}")
+ANSWERING = [(number, f"{prose(number)} {prose('question', 30)} The answer is B.") for number in (401, 402)]
 
 
 def write_tables(folder, **tables) -> str:
@@ -32,7 +33,7 @@ def write_tables(folder, **tables) -> str:
 
 @pytest.fixture
 def corpus(tmp_path):
-    rows = [*CLEAN, *TOXIC, *COPIES, QUOTING, LEAKING, *ODD_ROWS]
+    rows = [*CLEAN, *TOXIC, *COPIES, QUOTING, LEAKING, *ANSWERING, *ODD_ROWS]
     return write_tables(
         tmp_path,
         documents=[(x, text, None, ["a", "b", None][(x or 0) % 3], len(text or "")) for x, text in rows],
@@ -50,7 +51,7 @@ def test_each_stage_takes_its_case_and_leaves_the_rest(spark, corpus):
         kept.append(docs.collect())
         assert keeps_clutter(kept[-1])
     changed = [{row.doc_id for row in Counter(before) - Counter(after)} for before, after in zip(kept, kept[1:5])]
-    assert changed == [set(dict(TOXIC)), {200, 201, 907}, {300, -908}, {400}]
+    assert changed == [set(dict(TOXIC)), {200, 201, 907}, {300, 402, -908}, {400, 401, 402}]
     assert {row.doc_id: (row.text, row.n_chars) for row in kept[4]}[300] == (f"{prose(300)}|", len(prose(300)) + 1)
     before, after = (sum(len(words_of(row.text)) for row in rows) for rows in kept[4:])
     assert after == pytest.approx(before, abs=2)
