@@ -6,6 +6,8 @@ Operators take a DataFrame of documents with an integer ``doc_id`` and a ``text`
 - Nothing requires ``doc_id`` to be unique or present. Every input row gets its own result row. Rows
   equal in id and text are one document, a NULL id comes after all others, and the texts of one id
   are ordered by their hash.
+- No text is ever shortened. One of up to 1 GB is read whole, by a task that needs up to some tens of
+  times its size in memory, mostly outside the JVM.
 - Other columns never disturb an operator, whatever their names. Where an operator adds columns to
   its input, they replace input columns of the same names.
 

@@ -94,7 +94,7 @@ class PrefixTrie:
         runs = self.ends.groupBy(*NODE, *named(run=f"shiftright(member, {_RUN_BITS})")).agg(*named(ids=spelled))
         in_order = runs.repartition(*NODE).sortWithinPartitions(*NODE, "run")
         digests = in_order.mapInArrow(_digest_runs, "conv_id long, depth long, ends_sha256 string")
-        return self.nodes.join(digests.hint("merge"), NODE, "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
+        return self.nodes.join(digests, NODE, "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
 
 def _in_order(turns: DataFrame) -> DataFrame:
@@ -131,7 +131,8 @@ def _rebuilt_prefixes(work: Workspace, originals: DataFrame, branching: Branchin
     longest_head = branches.agg(F.max("head")).first()[0] or 0
     lendable = originals.where(f"prefix.depth <= {longest_head}").withColumnRenamed("conv_id", "base")
     roots = branches.selectExpr("conv_id", "bigint(NULL) AS ref", "0 AS last_bytes", f"{empty} AS prefix")
-    heads = work.store(branches.join(lendable, "base").where("prefix.depth <= head").select(*roots.columns).union(roots))
+    borrowed = branches.join(lendable, "base").where("prefix.depth <= head")
+    heads = work.store(borrowed.select(*roots.columns).union(roots))
 
     lent = heads.selectExpr("conv_id", "prefix AS lent", f"{empty} AS given_up", "false AS is_kept")
     kept = own.selectExpr("conv_id", empty, f"if(prefix.depth > head, {empty}, prefix)", "prefix.depth > head")

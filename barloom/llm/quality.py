@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from barloom.functions.columns import named
 from barloom.llm.batches import Parts, annotate, parts_of, split_words
+from barloom.llm.workspace import store
+from barloom.operators.panel import stack
 
 MEASUREMENTS = [
     "n_words",
@@ -99,6 +101,11 @@ def build_ledger(docs: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame
     return measured.withColumn("failures", F.expr(" | ".join(["0L", *bits])))
 
 
+def write_ledger(docs: DataFrame, path: str, rules: Mapping[str, str] = RULES) -> DataFrame:
+    """Store each row's ``doc_id`` with its results of ``build_ledger`` in the new folder ``path``, and read them."""
+    return store(build_ledger(docs.select("doc_id", "text"), rules).drop("text"), path)
+
+
 def passes(policy: Iterable[str] = CURRENT_POLICY, rules: Mapping[str, str] = RULES) -> Column:
     """Whether a row of the ledger fails none of a policy's rules."""
     return F.col("failures").bitwiseAND(rule_mask(policy, rules)) == 0
@@ -136,3 +143,11 @@ def compare_policies(
         active_rules="bit_or(failures & mask)",
     )
     return _tally_against(ledger, "version", masks).groupBy("version").agg(*figures)
+
+
+def policy_report(
+    ledger: DataFrame, policies: Mapping[int, Iterable[str]] = POLICIES, rules: Mapping[str, str] = RULES
+) -> DataFrame:
+    """The ``ablations`` of every version of the policy, beside what that version keeps."""
+    ablated = stack(ablations(ledger, policies[x], rules).withColumn("version", F.lit(x)) for x in policies)
+    return ablated.join(compare_policies(ledger, policies, rules), "version")

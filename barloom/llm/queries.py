@@ -25,7 +25,7 @@ from barloom.llm import (
 from barloom.llm.documents import in_fold
 from barloom.llm.token_ids import Encoder
 from barloom.llm.workspace import Workspace
-from barloom.session import checkpointed
+from barloom.session import checkpointed, scratch_folder
 
 RECIPE = mixing.Recipe(weights=(5, 2, 1), scale=1.0, max_epochs=3)
 
@@ -105,9 +105,13 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select("doc_id", "n_pre_tokens", "n_tokens")
 
 
+def _ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.write_ledger(read_table(spark, folder, "documents"), scratch_folder(spark, "quality-ledger"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's measurements and failure bits, and the verdicts of the base and current policies."""
-    return quality.build_ledger(read_table(spark, folder, "documents")).select(
+    return _ledger(spark, folder).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -120,6 +124,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_policy_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What each version of the quality policy keeps, and what dropping each of its rules would win back."""
+    return quality.policy_report(_ledger(spark, folder))
+
+
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability under a Katz trigram model that never saw the held-out seventh."""
     docs, held_out = read_table(spark, folder, "documents"), in_fold(2, 7)

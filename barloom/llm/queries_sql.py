@@ -1,7 +1,7 @@
 """The results of some ready-made queries in DuckDB SQL, stated by brute force."""
 
 from barloom.llm.documents import WORD
-from barloom.llm.quality import BASE_POLICY, CURRENT_POLICY, RULES, rule_mask
+from barloom.llm.quality import BASE_POLICY, CURRENT_POLICY, POLICIES, RULES, rule_mask
 
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _PLAIN_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
@@ -68,6 +68,22 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     failures
 FROM (SELECT *, ({_FAILURES})::BIGINT AS failures FROM measured)"""
 
+_POLICY_RULES = ", ".join(
+    f"({version}, '{rule}', {rule_mask([rule])}, {rule_mask(policy)})"
+    for version, policy in POLICIES.items()
+    for rule in policy
+)
+
+QUALITY_POLICY_REPORT = f"""
+SELECT version, rule, count(*) FILTER (failed & own <> 0) AS failed_docs,
+    count(*) FILTER (failed = own) AS regained_docs, sum(if(failed = own, n_words, 0))::BIGINT AS regained_words,
+    count(*) FILTER (failed = 0) AS kept_docs, sum(if(failed = 0, n_words, 0))::BIGINT AS kept_words,
+    bit_or(failed) AS active_rules
+FROM (
+    SELECT *, failures & enforced AS failed
+    FROM ({QUALITY_VERDICTS}), (VALUES {_POLICY_RULES}) AS rules(version, rule, own, enforced)
+) GROUP BY ALL"""
+
 INFILLED_DOCUMENTS = """
 WITH drawn AS (
     SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS units,

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -49,6 +50,10 @@ def frame(spark, rows, schema="doc_id long, text string") -> DataFrame:
     return small_frame(spark, rows, StructType.fromDDL(schema))
 
 
+def stored_rows(folder: str, table: str, *columns: str) -> list[tuple]:
+    return list(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values()))
+
+
 def cluttered(rows: DataFrame, *names: str) -> DataFrame:
     """``rows`` with further columns of awkward names."""
     return rows.withColumns(dict.fromkeys([*CLASHING, *names], F.lit("clutter")))

@@ -7,7 +7,6 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,7 +16,7 @@ from barloom.llm import token_ids
 from barloom.llm.packing import cut_pieces, pack, plan_placements, write_sequences
 from barloom.llm.queries import packed_pieces
 from barloom.llm.token_ids import DEFAULT_FILE, ID_TYPE, Encoder
-from tests.llm.corpora import ODD_ROWS, cluttered, frame, keeps_clutter, prose
+from tests.llm.corpora import ODD_ROWS, cluttered, frame, keeps_clutter, prose, stored_rows
 
 FRAGMENTS = [*" \n\t\r\x1f\x85\xa0 　'.,|<éà漢😀1", "the", "s", "'ll", "  ", "<|endoftext|>", "endoftext"]
 ROWS = [*ODD_ROWS, *((number, prose(number, number)) for number in range(90))]
@@ -141,7 +140,7 @@ def test_no_rows_give_no_rows(spark):
 
 def test_the_query_packs_the_given_documents_tightly(spark, medium_market):
     rows = packed_pieces(spark, medium_market).collect()
-    documents = zip(*pq.read_table(f"{medium_market}/documents.parquet", columns=["doc_id", "text"]).to_pydict().values())
+    documents = stored_rows(medium_market, "documents", "doc_id", "text")
     expected = ((*place, zlib.crc32(ids)) for *place, ids in expected_pieces(documents, 2048))
     assert Counter(row[:5] for row in rows) == Counter(expected)
     sizes = sequence_sizes((row.sequence_id, row.offset, row.length) for row in rows)

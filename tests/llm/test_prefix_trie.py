@@ -21,7 +21,7 @@ def random_turns(seed, conv_ids):
     """Turns from so small a stock that conversations meet by chance, with NULLs, ties and repeated rows."""
     draw = random.Random(seed)
     return [
-        (conv_id, draw.choice([turn, turn, 2, None]), draw.choice(["u", "u", "", None]), draw.choice(["é", "é", "u", None]))
+        (conv_id, *map(draw.choice, ([turn, turn, 2, None], ["u", "u", "", None], ["é", "é", "u", None])))
         for conv_id in conv_ids
         for turn in range(draw.choice([0, 1, 2, 3, 5, 12]))
     ]

@@ -1,6 +1,9 @@
-"""The ready-made queries on the given tables: against their SQL, or by held-out accuracy."""
+"""The ready-made queries on the given tables: against their SQL or brute force, or by held-out accuracy."""
 
 import zlib
+from collections import Counter, defaultdict
+from functools import cache, partial
+from hashlib import sha256
 
 import duckdb
 import pandas as pd
@@ -8,7 +11,17 @@ import pyarrow as pa
 import pytest
 
 from barloom.llm import queries, queries_sql
+from barloom.llm.token_counts import WORD_MARK, read_pieces
 from tests.compare import assert_same_rows
+from tests.llm import test_mixing, test_passages
+from tests.llm.corpora import frame, prose, stored_rows, words_of
+from tests.llm.test_token_counts import best_count
+
+WITH_SQL = [name for name in vars(queries) if name.islower() and name.upper() in vars(queries_sql)]
+
+
+def digest(text: str) -> str:
+    return sha256(text.encode()).hexdigest()
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
@@ -24,7 +37,7 @@ def held_out(query, spark, folder, table, fold, folds):
     return rows[rows.held_out].merge(pd.read_parquet(f"{folder}/{table}.parquet"), on="doc_id")
 
 
-@pytest.mark.parametrize("name", [name for name in vars(queries) if name.islower() and name.upper() in vars(queries_sql)])
+@pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(spark, medium_market, name):
     expected = run_sql(getattr(queries_sql, name.upper()), medium_market)
     assert_same_rows(getattr(queries, name)(spark, medium_market), expected)
@@ -44,3 +57,53 @@ def test_held_out_toxicity(spark, large_market):
 def test_the_language_model_beats_unigrams_on_held_out_texts(spark, medium_market):
     rows = held_out(queries.language_model_scores, spark, medium_market, "documents", 2, 7)
     assert rows.base_score.sum() < rows.score.sum() < 0
+
+
+def test_repeated_passages_are_those_of_a_set_of_all_windows(spark, small_market):
+    texts = dict(stored_rows(small_market, "documents", "doc_id", "text"))
+    expected = [
+        (x, len(texts[x].encode()), len(texts[x].encode()) - len(kept), len(spans), sha256(kept).hexdigest())
+        for x, spans, kept in test_passages.brute_force(texts.items(), 100)
+    ]
+    assert any(n_removed for _, _, n_removed, _, _ in expected)
+    assert sorted(queries.repeated_passages(spark, small_market).collect()) == sorted(expected)
+
+
+def test_conversation_digests_are_those_of_the_turns(spark, medium_market):
+    said, trained = defaultdict(list), defaultdict(str)
+    turns = stored_rows(medium_market, "conversations", "conv_id", "turn", "role", "text")
+    for conv_id, _, role, text in sorted(turns):
+        said[conv_id].append(f"{role}\n{text}\n")
+        trained[conv_id] += text if role == "assistant" else ""
+    expected = [(x, len(said[x]), digest("".join(said[x])), len(trained[x]), digest(trained[x])) for x in said]
+    found = queries.conversation_digests(queries.read_table(spark, medium_market, "conversations"))
+    assert sorted(row[:5] for row in found.collect()) == expected
+
+
+def test_the_source_mix_meets_targets_shared_out_step_by_step(spark, tmp_path):
+    frame(spark, test_mixing.ROWS, test_mixing.SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    sizes, targets = test_mixing.shared_out(zip(test_mixing.SOURCES, [5, 2, 1] * 3), scale=1)
+    rows = queries.source_mix(spark, str(tmp_path)).collect()
+    assert Counter(row[:3] for row in rows) == Counter((x, len(words_of(t)), sizes[s]) for x, t, s in test_mixing.ROWS)
+    for source, target in targets.items():
+        assert sum(row.taken for row in rows if row.source == source) == pytest.approx(target, abs=0.5)
+    assert all(row.target == pytest.approx(targets[row.source]) for row in rows)
+
+
+def test_token_counts_are_those_of_each_words_best_split(spark, small_market):
+    count = cache(partial(best_count, pieces=read_pieces()))
+    texts = dict(stored_rows(small_market, "documents", "doc_id", "text"))
+    rows = sorted(queries.document_token_counts(spark, small_market).collect(), key=lambda row: row.n_pre_tokens)
+    assert {row.doc_id: row.n_pre_tokens for row in rows} == {x: len(words_of(text)) for x, text in texts.items()}
+    for row in rows[:30]:
+        assert row.n_tokens == sum(count(WORD_MARK + word) for word in words_of(texts[row.doc_id]))
+
+
+def test_a_text_of_several_megabytes_is_read_to_its_end(spark, tmp_path):
+    n_words, question = 600_000, prose("question", 10)
+    rows = [(1, f"{prose('huge', n_words - 10)} {question}", "a")]
+    frame(spark, rows, test_mixing.SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, [(1, question)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert queries.benchmark_contamination(spark, str(tmp_path)).first()[1:3] == (n_words, 10)
+    assert queries.document_token_counts(spark, str(tmp_path)).first().n_pre_tokens == n_words
+    assert queries.quality_verdicts(spark, str(tmp_path)).first().n_words == n_words
