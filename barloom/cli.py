@@ -9,6 +9,7 @@ from typing import Literal, get_args, get_origin
 
 from barloom.commands import COMMANDS
 from barloom.functions.dates import as_date
+from barloom.jobs.uploads import reopen_tables
 from barloom.session import build_session
 
 
@@ -43,6 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         subcommand.set_defaults(command=command)
         _add_options(subcommand, command)
+        subcommand.add_argument("--with-uploads", metavar="STORE", help="let table:<name> reach this store's uploads")
     return parser
 
 
@@ -51,5 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("barloom").setLevel(logging.INFO)
-    command = options.pop("command")
-    return command(build_session(), **options) or 0
+    command, spark = options.pop("command"), build_session()
+    if store := options.pop("with_uploads"):
+        reopen_tables(spark, store)
+    return command(spark, **options) or 0

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.functions.dates import DailyName, is_after
 from barloom.jobs import features, sequences, training
 from barloom.jobs import merge as merging
-from barloom.jobs.convert import convert_daily_files
+from barloom.jobs.compaction import FILE_BYTES, compact_table
+from barloom.jobs.convert import convert_new_files
 from barloom.jobs.nightly import refresh
 from barloom.jobs.publish import publish_bars, quarantine_bars
 from barloom.jobs.universe import DEFAULT_BUCKET, run_screen
-from barloom.jobs.uploads import reload_tables
+from barloom.jobs.uploads import reload_tables, reopen_tables
 from barloom.models.network_training import Schedule
 from barloom.models.networks import NETWORK_KINDS
 from barloom.operators import frames as framing
@@ -29,12 +30,14 @@ from barloom.plans.catalog import all_queries
 from barloom.schemas import BARS, KEYS, MASTER, METRICS, TRADING_YEAR
 from barloom.sources import landing as landed
 from barloom.sources.bars import adopt, read_bars, read_source
+from barloom.sources.catalog import read_named
 from barloom.sources.parquet import write_parquet
 from barloom.sources.tables import KeyedTable, Table
 from barloom.sources.universe import read_universe
+from barloom.sources.versions import versions_of
 from barloom.streaming import aggregates, signals
 from barloom.streaming.continuation import continue_history
-from barloom.streaming.ingest import CsvIntake, drain_landing, ingest_csv_lines, stream_landing
+from barloom.streaming.ingest import CsvIntake, drain_landing, ingest_csv_folder, stream_landing
 from barloom.streaming.progress import Progress
 
 SIGNALS = {
@@ -59,15 +62,35 @@ def _drop_folder(spark: SparkSession, landing: str, prefix: str) -> landed.DropF
     return landed.DropFolder(spark, landing, DailyName("parquet", prefix))
 
 
+def _landings(spark: SparkSession, landing: str, converted: str | None, prefix: str) -> list[landed.Drops]:
+    from_csv = [landed.ConvertedDrops(spark, converted, DailyName("csv", prefix))] if converted else []
+    return [_drop_folder(spark, landing, prefix), *from_csv]
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        write_parquet(rows, output)
+    else:
+        rows.show()
+
+
 def convert(
-    spark: SparkSession, *, landing: str, output: str, quarantine: str, like: str | None = None, prefix: str = PREFIX
+    spark: SparkSession,
+    *,
+    landing: str,
+    output: str,
+    quarantine: str,
+    like: str | None = None,
+    prefix: str = PREFIX,
+    again: bool = False,
 ) -> None:
-    """Convert the daily CSV files of a folder to Parquet by file date, with all their columns.
+    """Convert the new and redelivered daily CSV files of a folder to Parquet by file date.
 
     Files must have the columns of the bars LIKE, or else the nine of a bar. Others are kept as text.
+    With --again, unchanged files are converted too.
     """
     schema = read_bars(spark, like).schema if like else BARS
-    convert_daily_files(landed.read_csv_folder(spark, landing), output, quarantine, DailyName("csv", prefix), schema)
+    convert_new_files(landed.CsvFolder(spark, landing), output, quarantine, DailyName("csv", prefix), schema, again)
 
 
 def merge(
@@ -88,29 +111,55 @@ def merge(
     target = Table(spark, table)
     if history:
         adopt(target, history, BARS)
-    landings = [_drop_folder(spark, landing, prefix)]
-    if converted:
-        landings.append(landed.ConvertedDrops(spark, converted, DailyName("csv", prefix)))
-    merging.merge_daily_files(target, *landings, max_files=max_files)
+    merging.merge_daily_files(target, *_landings(spark, landing, converted, prefix), max_files=max_files)
 
 
 def upsert(
-    spark: SparkSession, *, table: str, landing: str, history: str | None = None, prefix: str = PREFIX
+    spark: SparkSession,
+    *,
+    table: str,
+    landing: str,
+    converted: str | None = None,
+    history: str | None = None,
+    prefix: str = PREFIX,
 ) -> None:
     """Apply all daily files, corrections included, to a table with one row per bar.
 
-    A new table starts with the published bars HISTORY, if they are given.
+    The files are those of merge. A new table starts with all rows and columns of the published bars
+    HISTORY, or else with the columns of the earliest file.
     """
-    drops = _drop_folder(spark, landing, prefix)
-    files, _ = landed.find_daily_files(drops)
-    if files:
-        target = KeyedTable(spark, table, KEYS).create(BARS, history)
-        merging.upsert_bars(target, drops.read([file.name for file in files]))
+    target = KeyedTable(spark, table, KEYS)
+    if history:
+        adopt(target.log, history, BARS, KEYS)
+    merging.upsert_daily_files(target, *_landings(spark, landing, converted, prefix))
 
 
-def compact(spark: SparkSession, *, table: str) -> None:
-    """Rewrite a keyed table as one load, and print the folders that it no longer needs."""
-    print(*KeyedTable.open(spark, table).compact(), sep="\n")
+def misfits(spark: SparkSession, *, table: str, output: str | None = None) -> None:
+    """Show the delivered values that did not fit a table's types, each with its file and row."""
+    _deliver(merging.misfit_values(Table(spark, table)), output)
+
+
+def compact(spark: SparkSession, *, table: str, file_mb: float = FILE_BYTES >> 20) -> None:
+    """Rewrite a table's small files as few of about FILE_MB, and print the folders that it no longer needs.
+
+    A keyed table is rewritten whole instead, with one row per key.
+    """
+    target = Table(spark, table)
+    if target.keys:
+        unused = KeyedTable.open(spark, table).compact()
+    else:
+        unused = compact_table(target, int(file_mb * 2**20)).superseded
+    print(*unused, sep="\n")
+
+
+def versions(spark: SparkSession, *, path: str) -> None:
+    """Print where the earlier versions of an output lie, oldest first, for its owner to keep or remove."""
+    print(*versions_of(spark, path).earlier(), sep="\n")
+
+
+def restore(spark: SparkSession, *, path: str) -> None:
+    """Bring back the rows that an output had before it was last replaced."""
+    versions_of(spark, path).restore()
 
 
 def append_metrics(spark: SparkSession, *, table: str, feed: str, history: str | None = None) -> None:
@@ -122,18 +171,28 @@ def append_metrics(spark: SparkSession, *, table: str, feed: str, history: str |
 
 
 def reload(spark: SparkSession, *, uploads: str, output: str) -> int:
-    """Replace one catalog table per CSV file of a folder; the exit status is 1 if any file failed."""
+    """Replace one table of the store OUTPUT per CSV file of a folder; the exit status is 1 if any file failed."""
     report = reload_tables(landed.read_csv_folder(spark, uploads), output)
     return int(not report.where("status = 'failed'").isEmpty())
 
 
+def reopen(spark: SparkSession, *, store: str, sql: str | None = None, output: str | None = None) -> None:
+    """List the uploaded tables of a store with their columns, or run SQL that names them."""
+    names = reopen_tables(spark, store)
+    if sql:
+        _deliver(spark.sql(sql), output)
+    else:
+        for name in names:
+            print(f"{name}: {', '.join(map(' '.join, read_named(spark, name).dtypes))}")
+
+
 def validate(spark: SparkSession, *, bars: str, output: str, quarantine: str) -> None:
     """Write the valid rows of a bar table to OUTPUT and the others to QUARANTINE."""
     quarantine_bars(read_bars(spark, bars), output, quarantine)
 
 
 def publish(spark: SparkSession, *, bars: str, output: str, buckets: int | None = None) -> None:
-    """Publish the current version of every bar, to a folder or to a catalog table with BUCKETS."""
+    """Publish the current version of every bar, to a folder or catalog table, perhaps in BUCKETS."""
     publish_bars(read_bars(spark, bars, origin=True), output, buckets)
 
 
@@ -159,14 +218,21 @@ def screen(
 def block(
     spark: SparkSession,
     *,
-    name: Literal[*BLOCKS],
+    name: Literal["all", *BLOCKS],
     bars: str,
     store: str,
     date: dt.date,
+    buckets: int | None = None,
     published: bool = False,
 ) -> None:
-    """Write one feature block, or the targets, as a dated snapshot."""
-    features.write_block(_bars(spark, bars, published), BLOCKS[name], store, date)
+    """Write one feature block, the targets, or all six as dated snapshots.
+
+    Blocks with equally many BUCKETS are later merged without a shuffle.
+    """
+    if name == "all":
+        features.write_blocks(_bars(spark, bars, published), store, date, buckets)
+    else:
+        features.write_block(_bars(spark, bars, published), BLOCKS[name], store, date, buckets)
 
 
 def matrix(
@@ -272,14 +338,15 @@ def train(
     epochs: int | None = None,
     batch_size: int | None = None,
     shards: int | None = None,
+    rounds: int | None = None,
 ) -> None:
     """Fit, save and evaluate a model on a stored training set.
 
     Ridge takes ALPHA. Trees take TREES, DEPTH and LEARNING_RATE. Networks take EPOCHS, BATCH_SIZE,
-    LEARNING_RATE and SHARDS, the number of tasks that train side by side.
+    LEARNING_RATE, the SHARDS that train side by side, and the ROUNDS of averaging them in each epoch.
     """
     given = {"alpha": alpha, "trees": trees, "depth": depth, "learning_rate": learning_rate}
-    given |= {"epochs": epochs, "batch_size": batch_size, "shards": shards}
+    given |= {"epochs": epochs, "batch_size": batch_size, "shards": shards, "rounds": rounds}
     settings = {name: value for name, value in given.items() if value is not None}
     if model in NETWORK_KINDS:
         settings = {"schedule": Schedule(**settings)}
@@ -306,7 +373,7 @@ def nightly(
 ) -> None:
     """Convert, merge into the table BARS, append to the table METRICS, screen, and build the matrix."""
     refresh(
-        csv_files=landed.read_csv_folder(spark, landing),
+        csv_files=landed.CsvFolder(spark, landing),
         drops=_drop_folder(spark, landing, prefix),
         metrics_feed=read_source(spark, metrics_feed, METRICS),
         master=read_source(spark, master, MASTER),
@@ -330,8 +397,8 @@ def stream_drops(
 ) -> None:
     """Drain landed daily files into a table of new rows, of latest versions, or of daily counts.
 
-    The files' columns are those of the earliest one. A new table of rows starts with the Parquet
-    dataset HISTORY, if one is given.
+    For rows, the files' types may differ, and a new table starts with the Parquet dataset HISTORY if one
+    is given. Otherwise, all files must have the types of the earliest one.
     """
     folder, progress = _drop_folder(spark, landing, prefix), Progress(spark, checkpoint)
     if keep == "rows":
@@ -350,13 +417,8 @@ def stream_csv(
     files_per_batch: int | None = None,
 ) -> None:
     """Drain landed daily CSV files into tables of typed rows, rejected lines and counts."""
-    ingest_csv_lines(
-        landed.stream_csv_lines(spark, landing, files_per_batch),
-        lambda: landed.read_csv_headers(spark, landing),
-        CsvIntake.under(spark, output),
-        Progress(spark, checkpoint),
-        DailyName("csv", prefix),
-    )
+    folder, intake = landed.CsvFolder(spark, landing), CsvIntake.under(spark, output)
+    ingest_csv_folder(folder, intake, Progress(spark, checkpoint), DailyName("csv", prefix), files_per_batch)
 
 
 def stream_candidates(
@@ -402,19 +464,21 @@ def query(spark: SparkSession, *, name: str | None = None, folder: str = ".", ou
             print(f"{listed:30}{function.__doc__}")
     elif name not in queries:
         raise SystemExit(f"there is no query {name!r}; leave out --name to list them")
-    elif output:
-        write_parquet(queries[name](spark, folder), output)
     else:
-        queries[name](spark, folder).show()
+        _deliver(queries[name](spark, folder), output)
 
 
 COMMANDS = [
     convert,
     merge,
     upsert,
+    misfits,
     compact,
+    versions,
+    restore,
     append_metrics,
     reload,
+    reopen,
     validate,
     publish,
     screen,

@@ -5,14 +5,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.jobs import merge
+from barloom.jobs.compaction import compact_table
 from barloom.jobs.convert import convert_daily_files
 from barloom.jobs.nightly import refresh
 from barloom.jobs.publish import publish_bars
-from barloom.jobs.uploads import reload_tables, summarise_loaded_tables
+from barloom.jobs.uploads import reload_tables, reopen_tables, summarise_by_ticker, summarise_loaded_tables
 from barloom.operators import drops
 from barloom.operators.csv_lines import profile_uploads
 from barloom.schemas import BAR_COLUMNS, BARS, KEYS, ORIGIN
-from barloom.session import scratch_folder, small_frame
+from barloom.session import scratch_folder, separate_session, small_frame
 from barloom.sources.market import Market
 from barloom.sources.tables import LOAD, KeyedTable, Table
 
@@ -65,6 +66,17 @@ def replay_daily_merges(spark: SparkSession, folder: str) -> DataFrame:
     return merge.replay_merges(market.writable("daily_bars"), market.drops(), market.listing("daily"))
 
 
+def compact_bar_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The base table after one merge per landing day, with its small files compacted halfway and at the end."""
+    market = Market(spark, folder)
+    table, days = market.writable("daily_bars"), merge.landing_days(market.drops(), market.listing("daily"))
+    for half in (days[: len(days) // 2], days[len(days) // 2 :]):
+        for landed in half:
+            merge.merge_daily_files(table, landed)
+        compact_table(table)
+    return table.read()
+
+
 def upsert_bar_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The current bars after all delivered corrections and backfills, each with its outcome."""
     market = Market(spark, folder)
@@ -132,3 +144,10 @@ def distinct_per_file(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_uploaded_tables(spark: SparkSession, folder: str) -> DataFrame:
     """What every column of the uploads holds, once they are tables that can be queried by name."""
     return summarise_loaded_tables(reload_tables(Market(spark, folder).uploads(), scratch_folder(spark, "uploads")))
+
+
+def reopen_uploaded_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """What every upload holds per ticker, as seen by a later session that is given only the store's folder."""
+    store, later = scratch_folder(spark, "uploads"), separate_session(spark)
+    reload_tables(Market(separate_session(spark), folder).uploads(), store)
+    return summarise_by_ticker(later, reopen_tables(later, store))

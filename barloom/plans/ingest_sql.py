@@ -91,6 +91,11 @@ SELECT file_name, run_date, mark,
     count(lastupdated) FILTER (mark IS NULL OR file_date > mark AND date > mark) AS appended_rows
 FROM files JOIN marks USING (run) LEFT JOIN ({DISTINCT_PER_FILE}) USING (file_name) GROUP BY ALL"""
 
+COMPACT_BAR_TABLE = f"""
+SELECT * FROM daily_bars UNION ALL
+SELECT {BAR} FROM ({DISTINCT_PER_FILE}) JOIN ({REPLAY_DAILY_MERGES}) USING (file_name)
+WHERE status = 'merged' AND (mark IS NULL OR date > mark)"""
+
 _OFFERS = f"""(SELECT *, bool_or(file_name IS NULL) OVER (PARTITION BY ticker, date) AS was_stored
     FROM (SELECT * FROM daily_bars UNION ALL BY NAME SELECT * FROM {DATED_DROPS}))"""
 
@@ -161,10 +166,22 @@ FROM cells GROUP BY file_name, ordinal, column_name"""
 _TYPED_FIELD = """CASE data_type WHEN 'boolean' THEN lower(field) WHEN 'bigint' THEN try_cast(field AS BIGINT)::TEXT
     WHEN 'double' THEN (try_cast(field AS DOUBLE) + 0.0::DOUBLE)::TEXT ELSE field END"""
 
-CATALOG_UPLOADED_TABLES = f"""
-WITH columns AS (
+_STORED_COLUMNS = f"""
     SELECT file_name, lower(file_name)[:-5] AS table_name, ordinal, column_name, inferred_type AS data_type
-    FROM ({INFER_UPLOAD_SCHEMAS}) QUALIFY file_name = max(file_name) OVER (PARTITION BY table_name)
+    FROM ({INFER_UPLOAD_SCHEMAS}) QUALIFY file_name = max(file_name) OVER (PARTITION BY table_name)"""
+
+REOPEN_UPLOADED_TABLES = f"""
+WITH stored AS (
+    SELECT file_name, table_name, list(data_type ORDER BY ordinal) AS column_types,
+        min(ordinal + 1) FILTER (column_name = 'ticker') AS place
+    FROM ({_STORED_COLUMNS}) GROUP BY ALL
+), records AS (SELECT file_name, {_fields("line")} AS fields FROM upload_lines WHERE line <> '')
+SELECT table_name, concat(CASE WHEN column_types[place] = 'string' THEN fields[place] END) AS ticker,
+    count(fields) AS row_count, coalesce(sum(len([x FOR x IN fields IF x = ''])), 0)::BIGINT AS null_cells, column_types
+FROM stored LEFT JOIN records USING (file_name) GROUP BY ALL"""
+
+CATALOG_UPLOADED_TABLES = f"""
+WITH columns AS ({_STORED_COLUMNS}
 ), named AS (
     SELECT * REPLACE (CASE WHEN column_name = '' THEN 'column_' || ordinal
         WHEN row_number() OVER (PARTITION BY file_name, lower(column_name) ORDER BY ordinal) > 1

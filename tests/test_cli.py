@@ -32,7 +32,7 @@ def run(spark, tmp_path):
     return run_command
 
 
-def test_from_landed_files_to_the_matrix(run):
+def test_from_landed_files_to_the_matrix(run, tmp_path):
     assert run("convert --landing @landing --output @typed --quarantine @bad", "typed") == 2
     assert run("merge --table @bars --history @archive.parquet --landing @landing --converted @typed", "bars") == 804
     assert run("append-metrics --table @metrics --history @volumes.parquet --feed @feed", "metrics") == 3
@@ -45,6 +45,38 @@ def test_from_landed_files_to_the_matrix(run):
     assert run(f"matrix --universe @screens/top/universe/as_of={date} {features}", "features/matrix") == 381
     nightly = f"nightly {tables} --landing @landing --metrics-feed @feed --output @night --date {date}"
     assert run(nightly, "night/matrix") == 381
+    redelivered = tmp_path / "landing" / file_name(401, "csv")
+    redelivered.write_text("\n".join(redelivered.read_text().splitlines()[:2]))
+    assert run(nightly, "night/converted") == 1
+
+
+def test_tables_are_compacted_and_outputs_restored(run, tmp_path, capsys):
+    run("merge --table @bars --history @archive.parquet --landing @landing")
+    assert run("publish --bars @bars --output @current --buckets 2", "current") == 802
+    write_rows(tmp_path / "landing" / file_name(402), walk("B", [402], 0))
+    run("merge --table @bars --landing @landing")
+    assert run("compact --table @bars --file-mb 1", "bars") == 803
+    assert capsys.readouterr().out.count("bars/load=") == 2
+    assert run("misfits --table @bars --output @misfits", "misfits") == 0
+    assert run("publish --bars @bars --output @current", "current") == 803
+    assert run("restore --path @current", "current") == 802
+    run("versions --path @current")
+    assert capsys.readouterr().out.count("_versions/current/") == 1
+
+
+def test_commands_reach_the_uploads_of_an_earlier_session(spark, run, tmp_path, capsys):
+    def forget():
+        spark.catalog.dropTempView("universe")
+        spark.sql("DROP TABLE IF EXISTS universe")
+
+    run("reload --uploads @ --output @store")
+    forget()
+    run("reopen --store @store")
+    assert "universe: ticker bigint" in capsys.readouterr().out
+    assert run("reopen --store @store --sql TABLE`universe` --output @copy", "copy") == 1
+    forget()
+    run("query --with-uploads @store")
+    assert spark.table("universe").count() == 1
 
 
 def test_a_matrix_snapshot_is_extended(run):
