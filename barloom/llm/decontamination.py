@@ -158,5 +158,6 @@ def drop_contaminated(
     with Workspace(docs.sparkSession, "edited") as work:
         edited = work.store(texts.select(*key_columns()).subtract(originals.select(*key_columns())))
         unedited = originals.select(*texts.columns, key_columns()[0]).join(edited, "doc_order", "left_semi")
-        found = find_benchmark_windows(texts.union(unedited.drop("doc_order")), benchmark, with_items=False, **options)
+        versions = texts.union(work.store(unedited.drop("doc_order")))
+        found = find_benchmark_windows(versions, benchmark, with_items=False, **options)
         return without(docs, checkpointed(edited.join(found, "doc_order", "left_semi").union(found.select(*KEY))))
