@@ -43,10 +43,10 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = CAPACITY, end_
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     limit_arrow_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    workers_encoder = encoder.on_workers(docs.sparkSession)
 
     def cut_texts(rows: pa.RecordBatch) -> pa.RecordBatch:
-        ids, bounds = shared.value.encode(rows["text"])
+        ids, bounds = workers_encoder().encode(rows["text"])
         ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
         counts = -(-sizes // capacity)
         owners, numbers = np.repeat(np.arange(len(rows)), counts), spread(np.zeros_like(counts), counts)

@@ -8,12 +8,13 @@ import json
 import os
 import string
 import struct
-from functools import cached_property
+from collections.abc import Callable
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from barloom.llm.batches import raw_bytes
@@ -50,15 +51,12 @@ def _word_ends(description: dict) -> np.ndarray:
 
 
 class Encoder:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
-
-    It carries the file's content, so executors need no copy of the file. Broadcast it: a Python worker keeps
-    a broadcast value between tasks, and with it the words that were encoded so far.
-    """
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding."""
 
     def __init__(self, description: str) -> None:
         parsed = json.loads(description)
         self._description = json.dumps(parsed | {"truncation": None, "padding": None})
+        self._tokenizer = Tokenizer.from_str(self._description)
         self._word_ends = _word_ends(parsed).ravel()
         has_added_word = any(not token["content"].strip(f" {string.ascii_letters}") for token in parsed["added_tokens"])
         self._skips_splitting = self._word_ends.any() and not has_added_word
@@ -69,12 +67,19 @@ class Encoder:
         """The tokenizer in a JSON file, by default ``DEFAULT_FILE`` in the folder ``TOKENIZER_DIR``."""
         return cls(Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8"))
 
-    def __reduce__(self) -> tuple:
-        return type(self), (self._description,)
+    def on_workers(self, spark: SparkSession) -> Callable[[], Self]:
+        """A function by which a task gets this encoder. Executors need neither the file nor this package.
+
+        A Python worker keeps a broadcast value between tasks, and with it the words that were encoded so far.
+        """
+        shared, build = spark.sparkContext.broadcast({"description": self._description}), type(self)
+
+        def workers_own() -> Self:
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = build(shared.value["description"])
+            return shared.value["encoder"]
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self._description)
+        return workers_own
 
     def _encode_word(self, word: bytes) -> bytes:
         if self._skips_splitting and word.removeprefix(b" ").isalpha():

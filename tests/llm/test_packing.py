@@ -1,6 +1,7 @@
 """Token ids against the tokenizer on whole texts, and the packing against one done piece by piece."""
 
 import os
+import pickle
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -134,6 +135,13 @@ def test_sequences_decode_to_the_texts(spark, tmp_path):
     assert {doc_id: tokenizers_of()[0].decode(ids[:-1]) for doc_id, ids in whole.items()} == texts
 
 
+def test_the_broadcast_tokenizer_does_not_need_this_package(spark, monkeypatch):
+    broadcast = []
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: broadcast.append(pickle.dumps(value)))
+    Encoder.load().on_workers(spark)
+    assert [b"barloom" in value for value in broadcast] == [False]
+
+
 def test_no_rows_give_no_rows(spark):
     assert pack(cut_pieces(frame(spark, []), Encoder.load())).collect() == []
 
