@@ -58,12 +58,13 @@ class FrameFiles:
         """The frame rows, with their ``path``, of the sound files that store the same types in the same layout."""
         spark, (folders, _, names) = self._root.spark, alike.pattern.rpartition("/")
         stored = spark.read.parquet(f"{self._root.path}/{glob_escaped(alike.example)}").schema
-        unwanted = ["ticker"] if alike.pattern == self._by_ticker else []
-        schema = StructType([field for field in stored if field.name.lower() in {*FRAME_ROWS.names} - {*unwanted}])
+        is_by_ticker = alike.pattern == self._by_ticker
+        wanted = [name for name in FRAME_ROWS.names if name != "ticker" or not is_by_ticker]
+        schema = StructType([field for field in stored if field.name.lower() in wanted])
         # Given folders instead of files, Spark lists them in tasks.
         reader = spark.read.schema(schema).options(ignoreCorruptFiles=True, pathGlobFilter=names)
         rows = reader.parquet(f"{self._root.path}/{folders}").selectExpr("*", f"{_PATH_BELOW_ROOT} AS path")
-        if unwanted:
+        if is_by_ticker:
             rows = rows.withColumn("ticker", F.substring_index("path", "/", 1))
         others = self._report.where(F.col("problem").isNotNull() | (F.col("kind") != alike.kind)).select("path")
         if n_others := others.count():
