@@ -155,13 +155,14 @@ def _shared_prefixes(work: Workspace, prefixes: DataFrame) -> DataFrame:
     return work.store(prefixes.join(nodes, "prefix"))
 
 
-def _has_collision(shared: DataFrame, turns: DataFrame) -> bool:
+def _has_collision(work: Workspace, shared: DataFrame, turns: DataFrame) -> bool:
     """Whether the members of some node differ in their last turn.
 
     Equal fingerprints and equal last turns imply equal fingerprints one turn earlier, so this proves whole
-    prefixes equal. Members that refer to the same stored turn need no comparison.
+    prefixes equal. Members that refer to the same stored turn need no comparison. The others are stored
+    first, so that Spark knows their size and shuffles no text if they are few.
     """
-    claims = shared.where("has_refs").select("prefix", "ref").distinct()
+    claims = work.store(shared.where("has_refs").select("prefix", "ref").distinct())
     spellings = claims.join(turns, "ref").select("prefix", "role", "text").distinct()
     return not spellings.groupBy("prefix").count().where("count > 1").isEmpty()
 
@@ -207,7 +208,7 @@ def build_prefix_trie(
             seeded = replace(prints, seed=seed)
             prefixes = _rebuilt_prefixes(work, _original_prefixes(work, stored, seeded), branching, seeded)
             shared = _shared_prefixes(work, prefixes)
-            if _has_collision(shared, stored):
+            if _has_collision(work, shared, stored):
                 continue
             forked = _with_forks(work, prefixes, shared)
             owner = "if(prefix.depth > fork_depth, conv_id, fork_owner) AS conv_id"
