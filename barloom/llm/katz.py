@@ -1,285 +1,321 @@
-"""A word n-gram language model with Katz backoff (Katz, 1987), counted over a whole corpus.
+"""A word n-gram language model with Katz backoff, counted over a whole corpus.
 
-Small counts are discounted by Good-Turing. What a context loses that way goes to the words that it was
-not seen with, in proportion to their probability in the shorter context; the backoff weight makes that
-sum to exactly one. The model is a Parquet table partitioned by order. It is never collected:
-documents look their n-grams up in a join, and apply the recursion to every token.
+One shuffle brings the n-grams to their shards (see ``ngram_shards``), where they are counted and weighed
+(see ``backoff``). The model is a folder of partitioned Parquet tables and is never collected. To score, the
+distinct n-grams of each block of documents are cogrouped with their shards, and the probabilities that
+the recursion gives there are grouped by block again.
 
 Tokens are words, split at ASCII white space and with A-Z in lower case, and one end per text. Words are
 told apart by 64-bit hashes.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, fields
-from functools import partial
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial, reduce
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.columns import named
-from barloom.llm.batches import hash_rows, offsets_of, spread
-from barloom.llm.exchange import (
-    BLOCK_SCHEMA,
-    DOCS_SCHEMA,
-    Block,
-    Columns,
-    array_cell,
-    by_place,
-    count_keys,
-    gather,
-    look_up,
-    numbers,
-    per_document,
-    word_blocks,
-    word_hashes,
+from barloom.llm.backoff import MASSES, WEIGHTS, Estimator, Summary, context_weights
+from barloom.llm.batches import offsets_of
+from barloom.llm.exchange import DOCS_SCHEMA, Block, gather, numbers, per_document, word_blocks
+from barloom.llm.ngram_shards import (
+    Layout,
+    Shard,
+    context_columns,
+    excerpts,
+    map_rows,
+    ngram_columns,
+    packed,
+    packed_numbers,
+    packed_type,
+    sorted_runs,
+    summed,
+    unpacked_numbers,
 )
-from barloom.llm.prefix_sums import with_prefix_sums
+from barloom.llm.vocabulary import START, TokenCounts, encode_blocks, store_vocabulary
 from barloom.llm.workspace import Workspace, store
-from barloom.session import checkpointed, small_frame
+from barloom.session import checkpointed
 from barloom.sources.files import Location
 
-# Token ids. Words follow these, the most frequent first, which keeps most ids short.
-UNKNOWN, START, END, FIRST_WORD = range(4)
+SHARD_TOKENS = 1 << 20
 
-_SUMMARY_FILE = "_summary.json"
-_SCORES = f"{DOCS_SCHEMA}, n_tokens long, n_known long, base_score double, score double"
-
-
-def good_turing_discounts(types_by_count: Mapping[int, int], reliable_above: int) -> list[float]:
-    """What Katz's rule takes off each count from 0 to ``reliable_above + 1``, which stands for all higher.
-
-    A count keeps its full value where the counts of counts give no ratio between 0 and 1.
-    """
-    types = [types_by_count.get(count, 0) for count in range(reliable_above + 2)]
-    discounts = [0.0] * len(types)
-    reliable_share = (reliable_above + 1) * types[-1] / types[1] if types[1] else 1
-    for count in range(1, reliable_above + 1):
-        if types[count] and reliable_share < 1:
-            estimate = (count + 1) * types[count + 1] / types[count]
-            ratio = (estimate / count - reliable_share) / (1 - reliable_share)
-            discounts[count] = count * (1 - ratio) if 0 < ratio < 1 else 0.0
-    return discounts
-
-
-@dataclass(frozen=True)
-class Summary:
-    """The part of a model that does not grow with the corpus.
-
-    ``discounts`` has the result of ``good_turing_discounts`` for each order. Unigram counts are divided
-    by ``unigram_total``, and what they leave over is the probability of an unknown word.
-    """
-
-    n_tokens: int
-    n_types: int
-    unigram_total: int
-    unknown_probability: float
-    discounts: Sequence[Sequence[float]]
+# Shards are stored in so many parts. Scoring takes one after the other, and needs the disk for one shuffle at a time.
+_PARTS = 4
 
+_MODEL_FILE = "_model.json"
+_SCORES = f"{DOCS_SCHEMA}, n_tokens long, n_known long, base_score double, score double"
+_COPY = ["shard", "copy"]
 
-def _id_columns(order: int) -> list[str]:
-    return [f"w{place}" for place in range(1, order + 1)]
 
+def _n_parts(layout: Layout) -> int:
+    return min(_PARTS, layout.n_shards)
 
-def _ngrams(block: Block, order: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Where each n-gram of an encoded block ends, its place among the distinct ones, and their columns of ids."""
-    lengths, tokens = numbers(block["lengths"]), numbers(block["tokens"])
-    ends = spread(offsets_of(lengths)[:-1] + order - 1, np.maximum(0, lengths - order + 1))
-    ids = [tokens[ends - back] for back in reversed(range(order))]
-    distinct, places = np.unique(hash_rows(ids), return_inverse=True)
-    rows = np.empty(len(distinct), np.int64)
-    rows[places] = np.arange(len(places))
-    return ends, places, [column[rows] for column in ids]
 
+def _store_in_parts(shards: DataFrame, layout: Layout, path: str) -> DataFrame:
+    return store(shards.withColumn("part", F.col("shard") % _n_parts(layout)), path, "part")
 
-def _vocabulary(work: Workspace, words: DataFrame) -> DataFrame:
-    """Each token's hashed ``word``, its ``count`` and its id ``w1``. The start and the end have no word."""
 
-    def count(block: Block) -> Columns:
-        hashes = word_hashes(block)
-        counts = np.bincount(numbers(block["tokens"]), minlength=len(hashes))
-        return hashes[counts > 0], counts[counts > 0]
+def _stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
-    counted = work.store(count_keys(words, count, ["word"]))
-    ranked = with_prefix_sums(work, counted, [F.desc("count"), "word"], {"rank": "1"})
-    numbered = ranked.selectExpr("word", "count", f"rank + {FIRST_WORD} AS w1")
-    n_docs = words.selectExpr("sum(size(docs.doc_order))").first()[0]
-    marks = [(None, n_docs, token) for token in (START, END) if n_docs]
-    return work.store(numbered.union(small_frame(counted.sparkSession, marks, numbered.schema)))
 
+def _count_ngrams(blocks: DataFrame, layout: Layout, reliable_above: int) -> DataFrame:
+    """Each ``shard`` with its counted ``ngrams``. ``tallies[n - 2][c]`` of order n have the small count c."""
+    keys, n_small = [*context_columns(layout.order), "w0"], reliable_above + 2
 
-def _encoded(work: Workspace, words: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The same blocks as token ids, with each document between a start and an end."""
+    def tally(ngrams: pa.Table) -> np.ndarray:
+        counts = ngrams["count"].to_numpy()
+        return np.bincount(counts[counts < n_small], minlength=n_small)
 
-    def encode(block: Block, known: pa.Table) -> pa.Table:
-        lengths, places = numbers(block["lengths"]), numbers(block["tokens"])
-        starts = offsets_of(lengths + 2)
-        tokens = np.full(starts[-1], END)
-        tokens[starts[:-1]] = START
-        tokens[spread(starts[:-1] + 1, lengths)] = by_place(known, "w1", np.full(len(block["words"]), UNKNOWN))[places]
-        kept = {name: pa.repeat(block[name], 1) for name in ("block", "docs")}
-        return pa.table(kept | {"lengths": array_cell(lengths + 2), "tokens": array_cell(tokens)})
+    def count(rows: pa.Table) -> pa.Table:
+        ngrams = layout.unpacked(rows["ngrams"])
+        order, is_first = sorted_runs([ngrams[key].to_numpy() for key in keys])
+        counts = np.add.reduceat(ngrams["count"].to_numpy()[order], np.flatnonzero(is_first))
+        distinct = ngrams.drop_columns("count").take(order[is_first]).append_column("count", pa.array(counts))
+        row = pa.table({"shard": rows["shard"][:1], "ngrams": packed(distinct)})
+        by_order = Shard(layout, row).ngrams
+        return row.append_column("tallies", pa.array([[tally(by_order[n]) for n in layout.orders]]))
 
-    ids = work.store(look_up(words, lambda block: [word_hashes(block)], vocabulary.select("word", "w1"), ["word"]))
-    blocks = work.store(gather(words, [ids], encode, f"block long, {BLOCK_SCHEMA}, tokens array<long>"))
-    work.discard(words, ids)
-    return blocks
+    schema = f"shard int, ngrams {packed_type([*ngram_columns(layout.order), 'count'])}, tallies array<array<long>>"
+    return layout.by_shard(blocks, counted=True).groupBy("shard").applyInArrow(count, schema)
 
 
-def _count_ngrams(tokens: DataFrame, order: int) -> DataFrame:
-    """Each n-gram with its ``count``."""
+def _split_ngrams(shards: DataFrame, layout: Layout, order: int) -> DataFrame:
+    """An ordinary row for each n-gram of one order in each ``shard`` of a split pivot, with its ``count`` there."""
 
-    def count(block: Block) -> Columns:
-        _, places, ids = _ngrams(block, order)
-        return *ids, np.bincount(places)
+    def spell_out(row: pa.StructScalar) -> pa.Table:
+        shard = Shard.of(layout, row)
+        return shard.labelled(shard.ngrams[order].select(columns))
 
-    return count_keys(tokens, count, _id_columns(order))
+    columns = [*ngram_columns(order), "count"]
+    return map_rows(shards.where(F.col("shard") < layout.n_split), spell_out, f"shard int, {layout.schema(columns)}")
 
 
 def _types_by_count(counted: DataFrame, reliable_above: int) -> dict[int, int]:
     return dict(counted.where(F.col("count") <= reliable_above + 1).groupBy("count").agg(F.count("*")).collect())
 
 
-def _with_backoff(
-    contexts: DataFrame, ngrams: DataFrame, order: int, shorter: DataFrame | None, summary: Summary
-) -> DataFrame:
-    """Add ``total`` and ``log_backoff`` to the n-grams of one ``order``, as contexts of the longer ``ngrams``.
-
-    ``total`` divides the counts of a context's followers. It is one more than the context's own count if
-    no follower is discounted or left out, so that unseen words always keep some probability.
-    """
-
-    def discounted(of_order: int) -> str:
-        discounts = summary.discounts[of_order - 1]
-        return f"count - array({', '.join(f'{x!r}D' for x in discounts)})[int(least(count, {len(discounts) - 1}))]"
-
-    context, suffix = _id_columns(order), _id_columns(order + 1)[1:]
-    lower = contexts.selectExpr(*context, discounted(order)).toDF(*suffix, "lower")
-    masses = named(kept=f"sum({discounted(order + 1)})", kept_below="sum(lower)")
-    followed = ngrams.join(lower, suffix).groupBy(*context).agg(*masses)
-    if shorter is None:
-        followed = followed.withColumn("total_below", F.lit(summary.unigram_total))
-    else:
-        followed = followed.join(shorter.select(*context[:-1], "total").toDF(*context[1:], "total_below"), context[1:])
-    totalled = contexts.join(followed, context, "left").selectExpr("*", "count + if(kept >= count, 1, 0) AS total")
-    weight = "coalesce(log10((total - kept) / total * total_below / (total_below - kept_below)), 0) AS log_backoff"
-    return totalled.selectExpr(*contexts.columns, "total", weight)
-
-
-def _model_rows(tokens: DataFrame, table: DataFrame, order: int) -> DataFrame:
-    """What the ``table`` of one ``order`` holds on each block's distinct n-grams."""
-    if "total" not in table.columns:
-        table = table.selectExpr("*", "0L AS total", "0D AS log_backoff")
-    rows = look_up(tokens, lambda block: _ngrams(block, order)[2], table, _id_columns(order))
-    return rows.selectExpr("block", f"{order}S AS order", "int(place) AS place", "count", "total", "log_backoff")
-
-
-def _token_places(block: Block, order: int) -> np.ndarray:
-    """For each token, the place among the distinct n-grams of the one that ends there; -1 if none fits."""
-    ends, places, _ = _ngrams(block, order)
-    by_token = np.full(len(block["tokens"]), -1, np.int32)
-    by_token[ends] = places
-    return by_token
-
-
-def _score_block(summary: Summary, block: Block, known: pa.Table) -> pa.Table:
-    lengths = numbers(block["lengths"])
-    starts = offsets_of(lengths)
-    places = {order: _token_places(block, order) for order in range(1, len(summary.discounts) + 1)}
-
-    def found(order: int, name: str, kind: type = np.int64) -> np.ndarray:
-        """A column of ``_model_rows`` for the n-gram that ends at each token, or 0 where none is known."""
-        rows = known.select(["place", name]).filter(pc.equal(known["order"], order))
-        return by_place(rows, name, np.zeros(places[order].max() + 2, kind))[places[order]]
-
-    def log_probabilities(order: int) -> np.ndarray:
-        """Katz's recursion for every token: its n-gram's discounted share, or else the weighted backoff."""
-        if order == 1:
-            result, totals = np.full(starts[-1], np.log10(summary.unknown_probability)), summary.unigram_total
-        else:
-            result = log_probabilities(order - 1)
-            result += np.roll(found(order - 1, "log_backoff", np.float64), 1)
-            totals = np.roll(found(order - 1, "total"), 1)
-        counts = found(order, "count")
-        shares = counts - np.take(summary.discounts[order - 1], counts, mode="clip")
-        np.divide(shares, totals, out=shares, where=counts > 0)
-        return np.log10(shares, out=result, where=counts > 0)
+def _weigh_shared_contexts(
+    work: Workspace, tables: Mapping[str, DataFrame], layout: Layout, estimator: Estimator, path: str
+) -> dict[str, DataFrame]:
+    """Store the ``contexts{n}`` of the split pivots as ordinary rows, from the sums of their shards' masses."""
+    counts = [tables["ngrams"].where(F.col("shard") < layout.n_split).select("shard", "ngrams")]
+    for order in layout.orders[:-1]:
+        name, held = f"shared{order}", _split_ngrams(tables["ngrams"], layout, order).drop("count")
+        counts.append(excerpts(tables[name], held, ["shard"], name))
+    schema = f"order long, {layout.schema([*context_columns(layout.order), *MASSES])}"
+    shards = _stacked(counts).groupBy("shard")
+    partials = work.store(shards.applyInArrow(lambda rows: estimator.partial_masses(Shard(layout, rows)), schema))
+
+    weighed: dict[str, DataFrame] = {}
+    for order in layout.orders:
+        context = context_columns(order)
+        masses = partials.where(F.col("order") == order).groupBy(*context).agg(*(F.sum(x).alias(x) for x in MASSES))
+        total_below = F.lit(estimator.summary.unigram_total)
+        if (shorter := weighed.get(f"contexts{order - 1}")) is not None:
+            masses, total_below = masses.join(shorter, context[:-1]), shorter["total"]
+        weights = context_weights(masses, (masses["freed"] == 0).cast("int"), total_below)
+        rows = masses.withColumns(weights).select(*context, *WEIGHTS)
+        weighed[f"contexts{order}"] = store(rows, f"{path}/contexts{order}")
+    work.discard(partials)
+    return weighed
+
+
+def _answer(estimator: Estimator, layout: Layout, asked: pa.Table, known: pa.Table) -> pa.Table:
+    """The packed ``scores`` of the n-grams that each ``block`` has in a ``shard``."""
+    scores = estimator.log_probabilities(Shard(layout, known), layout.unpacked(asked["ngrams"]), layout.order)
+    starts = offsets_of(layout.sizes(asked["ngrams"]))[:-1]
+    return asked.select(["block", "shard"]).append_column("scores", packed_numbers(scores, starts))
+
+
+def _score_block(estimator: Estimator, layout: Layout, block: Block, answers: pa.Table) -> pa.Table:
+    """The ``_SCORES`` of a block's documents. A token after an unknown word is in no shard, and scores alone."""
+    lengths, tokens, summary = numbers(block["lengths"]), layout.tokens(block), estimator.summary
+    starts, counts = offsets_of(lengths)[:-1], estimator.token_counts[tokens]
+    _, _, ends, places = layout.distinct_ngrams(tokens)
+    scores = estimator.unigram_log_probabilities(counts)
+    scores[ends] = unpacked_numbers(answers.sort_by("shard")["scores"], "double")[places]
 
     def per_text(values: np.ndarray) -> np.ndarray:
-        values[starts[:-1]] = 0
-        return np.add.reduceat(values, starts[:-1])
+        values[starts] = 0
+        return np.add.reduceat(values, starts)
 
     return per_document(
         block,
         n_tokens=lengths - 1,
-        n_known=per_text(np.sign(found(1, "count"))),
-        base_score=per_text(np.log10((found(1, "count") + 1) / (summary.n_tokens + summary.n_types + 1))),
-        score=per_text(log_probabilities(len(places))),
+        n_known=per_text(np.sign(counts)),
+        base_score=per_text(np.log10((counts + 1) / (summary.n_tokens + summary.n_types + 1))),
+        score=per_text(scores),
     )
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A table for each order, with ids ``w1`` to ``wn`` and ``count``; below the highest, also as contexts."""
+    """A fitted model, with its ``tables`` by name.
 
-    tables: Sequence[DataFrame]
+    ``vocabulary`` has a row per token, and ``ngrams`` and ``contexts`` have one per shard. What the shards of
+    a split pivot have in common is in ``shared{n}``, a row per n-gram, and ``contexts{n}``, a row per context.
+    """
+
+    tables: Mapping[str, DataFrame]
+    layout: Layout
     summary: Summary
+    token_counts: TokenCounts
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The model that ``fit_katz_model`` wrote to ``path``."""
-        record = (Location(spark, path) / _SUMMARY_FILE).read_record()
-        summary = Summary(*(record[field.name] for field in fields(Summary)))
-        return cls([spark.read.parquet(f"{path}/order={n + 1}") for n in range(len(summary.discounts))], summary)
+        record = (Location(spark, path) / _MODEL_FILE).read_record()
+        tables = {name: spark.read.schema(ddl).parquet(f"{path}/{name}") for name, ddl in record["tables"].items()}
+        token_counts = TokenCounts(**record["token_counts"])
+        return cls(tables, Layout(**record["layout"]), Summary(**record["summary"]), token_counts)
+
+    def _record(self) -> dict:
+        described = {name: asdict(getattr(self, name)) for name in ("layout", "summary", "token_counts")}
+        return described | {"tables": {name: table.schema.toDDL() for name, table in self.tables.items()}}
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, the ``KEY``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
         ``score`` is the log10 probability of the whole text, and ``base_score`` the same under add-one
-        unigrams. All unknown words are one token. A NULL or empty text is just an end. Every row is
-        answered, and repeated rows alike. Other columns are ignored, and no rows give no rows.
+        unigrams. All unknown words are one token. A NULL or empty text is just an end. A text of any length is
+        scored whole, by a task that needs about 150 bytes for each of its words. Every row is answered, and
+        repeated rows alike. Other columns are ignored, and no rows give no rows.
         """
         with Workspace(docs.sparkSession, "katz-scoring") as work:
-            tokens = _encoded(work, work.store(word_blocks(docs)), self.tables[0])
-            # The longest n-grams have the largest shuffle, so they go while the least is stored.
-            longest_first = reversed(list(enumerate(self.tables, 1)))
-            known = [work.store(_model_rows(tokens, table, order)) for order, table in longest_first]
-            return checkpointed(work.store(gather(tokens, known, partial(_score_block, self.summary), _SCORES)))
-
-
-def fit_katz_model(
-    docs: DataFrame, path: str, order: int = 3, reliable_above: int = 5, min_count: int = 1
-) -> KatzModel:
-    """Count every n-gram of every text up to ``order``, and write the model to the new folder ``path``.
-
-    Counts above ``reliable_above`` are not discounted. By default every n-gram is kept. A ``min_count``
-    above 1 gives a smaller but worse model: rarer n-grams of two or more words shape the discounts and totals,
-    and are then scored as unseen. A NULL text is an empty one, and repeated rows count each time. A model of
-    no documents gives every text the probability 1.
+            blocks = encode_blocks(work, work.store(word_blocks(docs)), self.tables["vocabulary"])
+            return self.score_blocks(work, blocks)
+
+    def score_blocks(self, work: Workspace, blocks: DataFrame) -> DataFrame:
+        """Like ``score``, for blocks that are already encoded with this model's vocabulary."""
+        answers, n_parts = self._answers(work, blocks), _n_parts(self.layout)
+        finish = partial(_score_block, Estimator(self.summary, self.token_counts), self.layout)
+        parts = (F.pmod(F.xxhash64("block"), n_parts) == part for part in range(n_parts))
+        scores = [work.store(gather(blocks.where(part), [answers.where(part)], finish, _SCORES)) for part in parts]
+        return checkpointed(_stacked(scores))
+
+    def _answers(self, work: Workspace, blocks: DataFrame) -> DataFrame:
+        """The rows of ``_answer`` for all blocks.
+
+        The scored corpus may be far larger than the training corpus, or favour other words. So a shard is
+        copied as often as its load requires, and each block turns to one ``copy``.
+        """
+        layout, most_tokens = self.layout, 2 * self.layout.shard_tokens
+        copies = work.store(layout.loads(blocks).selectExpr("shard", f"ceil(count / {most_tokens}) AS copies"))
+
+        def asking(wanted: slice) -> DataFrame:
+            asked = layout.by_shard(blocks, wanted).join(copies, "shard", "left")
+            return asked.withColumn("copy", F.pmod(F.xxhash64("block"), "copies")).drop("copies")
+
+        shards = _stacked([self.tables["ngrams"], self.tables["contexts"]]).join(copies, "shard", "left")
+        shards = shards.withColumn("copy", F.explode(F.expr("sequence(0, copies - 1)"))).drop("copies", "tallies")
+        if layout.n_split:
+            asked = work.store(asking(slice(layout.n_split)))
+            shards = _stacked([shards, _store_in_parts(self._shared_rows(asked), layout, work.new_path())])
+            work.discard(asked)
+
+        answer, answers = partial(_answer, Estimator(self.summary, self.token_counts), layout), []
+        for part in range(_n_parts(layout)):
+            asked, known = asking(slice(part, None, _n_parts(layout))), shards.where(F.col("part") == part)
+            paired = asked.groupBy(*_COPY).cogroup(known.groupBy(*_COPY))
+            answers.append(work.store(paired.applyInArrow(answer, "block long, shard int, scores binary")))
+        return _stacked(answers)
+
+    def _shared_rows(self, asked: DataFrame) -> DataFrame:
+        """For each copy of a split pivot's shards, the shared counts and the contexts of what it is ``asked``."""
+        layout = self.layout
+
+        def wanted(keys: Sequence[str]) -> DataFrame:
+            def distinct(rows: pa.Table) -> pa.Table:
+                return Shard(layout, rows).labelled(summed(layout.unpacked(rows["ngrams"]), keys, []), _COPY)
+
+            return asked.groupBy(*_COPY).applyInArrow(distinct, f"shard int, copy long, {layout.schema(keys)}")
+
+        tables = {f"shared{n}": ngram_columns(n) for n in layout.orders[:-1]}
+        tables |= {f"contexts{n}": context_columns(n) for n in layout.orders}
+        return _stacked(excerpts(self.tables[name], wanted(keys), _COPY, name) for name, keys in tables.items())
+
+
+@dataclass(frozen=True)
+class Training:
+    """How a model is fitted.
+
+    N-grams of up to ``order`` words are counted, and counts above ``reliable_above`` are not discounted. By
+    default every n-gram is used. With a ``min_count`` above 1, rarer n-grams of two or more words shape the
+    discounts and totals, and are then scored as unseen. ``shard_tokens`` bounds the memory of a task, and has
+    no effect on the model's probabilities.
     """
-    with Workspace(docs.sparkSession, "katz-fitting") as work:
-        words = work.store(word_blocks(docs))
-        vocabulary = _vocabulary(work, words)
-        tokens = _encoded(work, words, vocabulary)
-        longer = [work.store(_count_ngrams(tokens, n)) for n in range(2, order + 1)]
-        work.discard(tokens)
 
-        predicted = vocabulary.where(f"w1 != {START}")
+    order: int = 3
+    reliable_above: int = 5
+    min_count: int = 1
+    shard_tokens: int = SHARD_TOKENS
+
+    def __post_init__(self) -> None:
+        if self.order < 2 or min(self.min_count, self.shard_tokens) < 1:
+            raise ValueError("backoff needs an order of 2 or more, and min_count and shard_tokens must be positive")
+
+    def fit(self, work: Workspace, blocks: DataFrame, vocabulary: DataFrame, path: str) -> KatzModel:
+        """The model of encoded ``blocks``, whose ``vocabulary`` is already in the model's folder ``path``."""
+        layout = Layout.of(vocabulary, self.order, self.shard_tokens)
+        ngrams = _store_in_parts(_count_ngrams(blocks, layout, self.reliable_above), layout, f"{path}/ngrams")
+        tables = {"vocabulary": vocabulary, "ngrams": ngrams}
+        for n in layout.orders[:-1]:
+            partials = _split_ngrams(ngrams, layout, n).groupBy(*ngram_columns(n))
+            tables[f"shared{n}"] = store(partials.agg(F.sum("count").alias("count")), f"{path}/shared{n}")
+
+        estimator = Estimator(self._summary(tables, layout), TokenCounts.of(vocabulary))
+        schema = ", ".join(f"contexts{n} {packed_type([*context_columns(n), *WEIGHTS])}" for n in layout.orders)
+        whole = ngrams.where(F.col("shard") >= layout.n_split)
+        contexts = map_rows(whole, lambda row: estimator.weigh_contexts(Shard.of(layout, row)), f"shard int, {schema}")
+        tables["contexts"] = _store_in_parts(contexts, layout, f"{path}/contexts")
+        if layout.n_split:
+            tables |= _weigh_shared_contexts(work, tables, layout, estimator, path)
+        model = KatzModel(tables, layout, estimator.summary, estimator.token_counts)
+        (Location(blocks.sparkSession, path) / _MODEL_FILE).write_record(model._record())
+        return model
+
+    def _summary(self, tables: Mapping[str, DataFrame], layout: Layout) -> Summary:
+        predicted = tables["vocabulary"].where(F.col("token") != START)
+        listed = [predicted, *(tables[f"shared{n}"] for n in layout.orders[:-1])]
+        tallies = [*(Counter(_types_by_count(counted, self.reliable_above)) for counted in listed), Counter()]
+        by_order = tables["ngrams"].selectExpr("shard", "posexplode(tallies) AS (place, tally)")
+        final = by_order.where(f"shard >= {layout.n_split} OR place = {self.order - 2}")
+        by_count = final.selectExpr("place", "posexplode(tally) AS (count, types)").groupBy("place", "count")
+        for place, count, types in by_count.sum("types").collect():
+            tallies[place + 1][count] += types
         n_tokens, n_types = predicted.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-        tallies = [_types_by_count(counted, reliable_above) for counted in (predicted, *longer)]
-        discounts = [good_turing_discounts(tally, reliable_above) for tally in tallies]
-        freed = sum(types * discounts[0][count] for count, types in sorted(tallies[0].items()))
-        total = n_tokens + (not freed)
-        summary = Summary(n_tokens, n_types, total, (freed or 1) / total, discounts)
-
-        counts = [vocabulary, *(counted.where(F.col("count") >= min_count) for counted in longer)]
-        tables: list[DataFrame] = []
-        for n, rows in enumerate(counts, 1):
-            if n < order:
-                rows = _with_backoff(rows, counts[n], n, tables[-1] if tables else None, summary)
-            tables.append(store(rows, f"{path}/order={n}"))
-    (Location(docs.sparkSession, path) / _SUMMARY_FILE).write_record(asdict(summary))
-    return KatzModel(tables, summary)
+        return Summary.of(n_tokens, n_types, tallies, self.reliable_above, self.min_count)
+
+
+def _encode_training(work: Workspace, docs: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """The documents' encoded blocks, and their vocabulary as the first table of the model's folder."""
+    words = work.store(word_blocks(docs))
+    vocabulary = store_vocabulary(words, f"{path}/vocabulary")
+    return encode_blocks(work, words, vocabulary), vocabulary
+
+
+def fit_katz_model(docs: DataFrame, path: str, training: Training = Training()) -> KatzModel:
+    """Count every n-gram of every text, and write the model to the new folder ``path``.
+
+    A NULL text is an empty one, and repeated rows count each time. A model of no documents gives every text
+    the probability 1.
+    """
+    with Workspace(docs.sparkSession, "katz-fitting") as work:
+        return training.fit(work, *_encode_training(work, docs, path), path)
+
+
+def fit_and_score(
+    docs: DataFrame, held_out: DataFrame, path: str, training: Training = Training()
+) -> tuple[KatzModel, DataFrame]:
+    """``fit_katz_model`` on ``docs``, and its scores for them and for ``held_out``. Each text is encoded once."""
+    with Workspace(docs.sparkSession, "katz") as work:
+        blocks, vocabulary = _encode_training(work, docs, path)
+        others = encode_blocks(work, work.store(word_blocks(held_out)), vocabulary)
+        model = training.fit(work, blocks, vocabulary, path)
+        return model, model.score_blocks(work, blocks.union(others.withColumn("block", F.bitwise_not("block"))))

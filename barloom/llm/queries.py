@@ -133,8 +133,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability under a Katz trigram model that never saw the held-out seventh."""
     docs, held_out = read_table(spark, folder, "documents"), in_fold(2, 7)
     with Workspace(spark, "katz-model") as work:
-        model = katz.fit_katz_model(docs.where(~held_out), work.new_path(), order=3)
-        scores = model.score(docs)
+        training = katz.Training(order=3)
+        model, scores = katz.fit_and_score(docs.where(~held_out), docs.where(held_out), work.new_path(), training)
     return scores.select(
         "doc_id",
         held_out.alias("held_out"),

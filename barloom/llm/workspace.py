@@ -27,13 +27,13 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` to a new folder and read them from there.
 
     The result no longer depends on any executor, so Spark is told to drop the write's shuffle files.
     """
     with _releasing_shuffles(rows.sparkSession):
-        rows.write.options(**_LARGE_ROWS).parquet(path, compression="zstd")
+        rows.write.options(**_LARGE_ROWS).parquet(path, partitionBy=list(partition_by) or None, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

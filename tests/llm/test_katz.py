@@ -4,9 +4,12 @@ from collections import Counter, defaultdict
 from functools import cache
 from math import log10
 
+import numpy as np
 import pytest
 
-from barloom.llm.katz import KatzModel, fit_katz_model, good_turing_discounts
+from barloom.llm.backoff import good_turing_discounts
+from barloom.llm.katz import SHARD_TOKENS, KatzModel, Training, fit_katz_model
+from barloom.llm.ngram_shards import Layout
 from barloom.llm.queries import language_model_scores
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, cluttered, frame, prose, words_of
 
@@ -57,15 +60,19 @@ def test_discounts_follow_good_turing_and_free_the_mass_of_the_singletons():
     assert good_turing_discounts({}, 3) == good_turing_discounts({1: 1, 2: 9}, 3) == [0] * 5
 
 
-@pytest.mark.parametrize(("order", "min_count"), [(3, 2), (4, 1)])
-def test_scores_are_those_of_a_normalised_model(spark, tmp_path, configure, order, min_count):
+@pytest.mark.parametrize(
+    ("order", "min_count", "shard_tokens"), [(3, 2, SHARD_TOKENS), (4, 1, SHARD_TOKENS), (4, 2, 50), (2, 1, 50)]
+)
+def test_scores_are_those_of_a_normalised_model(spark, tmp_path, configure, order, min_count, shard_tokens):
     configure({"spark.sql.files.maxPartitionBytes": "128k"})
     counts, probability = textbook_model([text for _, text in TRAINING], order, min_count)
     known = [gram[0] for gram in counts if len(gram) == 1 and gram != (START,)]
     for history in [(), (START,), ("ka",), ("ka", "lo"), (START, "word"), (UNKNOWN, "mi")]:
         assert sum(probability(history, token) for token in (*known, UNKNOWN)) == pytest.approx(1, abs=1e-12)
 
-    fit_katz_model(cluttered(frame(spark, TRAINING)), f"{tmp_path}/model", order, min_count=min_count)
+    training = Training(order, min_count=min_count, shard_tokens=shard_tokens)
+    model = fit_katz_model(cluttered(frame(spark, TRAINING)), f"{tmp_path}/model", training)
+    assert bool(model.layout.n_split) == (shard_tokens < SHARD_TOKENS)
     scored = KatzModel.load(spark, f"{tmp_path}/model").score(cluttered(frame(spark, SCORED))).collect()
     assert Counter(row.doc_id for row in scored) == Counter(doc_id for doc_id, _ in SCORED)
     for row in scored:
@@ -95,3 +102,18 @@ def test_empty_tables_train_and_score(spark, tmp_path):
     scored = model.score(frame(spark, [(1, None), (2, "a b")])).select("doc_id", "n_tokens", "base_score", "score")
     assert sorted(scored.collect()) == [(1, 1, 0, 0), (2, 3, 0, 0)]
     assert model.score(frame(spark, [])).collect() == []
+
+
+def test_a_pair_of_words_in_a_third_of_all_places_is_spread_over_many_shards():
+    others = np.arange(6, 30_006)
+    tokens = np.column_stack([np.full_like(others, 4), np.full_like(others, 5), others]).ravel()
+    layout = Layout(order=3, n_ids=30_006, shard_tokens=1000, salts=[0, 0, 0, 0, 30, 30], n_whole=30)
+    found = layout.distinct_ngrams(tokens)
+    assert len(found.ngrams) == len(tokens)
+    assert np.bincount(found.shards).max() < 2 * layout.shard_tokens
+    assert layout.distinct_ngrams(tokens, slice(1, None, 4)).ngrams == found.ngrams.filter(found.shards % 4 == 1)
+
+
+def test_a_model_without_any_context_is_refused():
+    with pytest.raises(ValueError, match="order"):
+        Training(order=1)
