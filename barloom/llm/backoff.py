@@ -15,8 +15,8 @@ from typing import Any, Self
 import numpy as np
 import pyarrow as pa
 
-from barloom.llm.exchange import by_place
-from barloom.llm.ngram_shards import Shard, context_columns, matches, ngram_columns, packed, summed
+from barloom.llm.batches import changes
+from barloom.llm.ngram_shards import Shard, chosen, context_columns, ngram_columns, packed, places_in, values_at
 from barloom.llm.vocabulary import TokenCounts
 
 # Sums over a context's followers: their counts, what discounting takes off, and what they keep one order below.
@@ -94,7 +94,7 @@ class Estimator:
         if order == 1:
             return self.token_counts[ngrams["w0"].to_numpy()]
         counted = shard[f"shared{order}"] if f"shared{order}" in shard else shard.ngrams[order]
-        return by_place(matches(ngrams, counted, ngram_columns(order)), "count", np.zeros(len(ngrams), np.int64))
+        return values_at(counted, "count", places_in(counted, ngrams, ngram_columns(order)), default=0)
 
     def _masses(self, shard: Shard, order: int) -> pa.Table:
         """A shard's contexts and their ``MASSES``. An n-gram of several shards weighs by its share in each."""
@@ -102,11 +102,18 @@ class Estimator:
         own = ngrams["count"].to_numpy()
         counts = self._counts(shard, ngrams, order) if f"shared{order}" in shard else own
         below, is_kept = self._counts(shard, ngrams, order - 1), counts >= self.summary.min_count
-        freed = np.where(is_kept, self.summary.discount(order, counts), counts)
-        kept_below = np.where(is_kept, below - self.summary.discount(order - 1, below), 0)
-        context = context_columns(order)
-        columns = [*ngrams.select(context).columns, own, own / counts * freed, own / counts * kept_below]
-        return summed(pa.table(columns, [*context, *MASSES]), context, MASSES)
+        context = {name: ngrams[name].to_numpy() for name in context_columns(order)}
+        starts = np.flatnonzero(np.logical_or.reduce([changes(ids) for ids in context.values()]))
+
+        def shares(values: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(own / counts * values, starts)
+
+        masses = {
+            "count": np.add.reduceat(own, starts),
+            "freed": shares(np.where(is_kept, self.summary.discount(order, counts), counts)),
+            "kept_below": shares(np.where(is_kept, below - self.summary.discount(order - 1, below), 0)),
+        }
+        return pa.table({name: ids[starts] for name, ids in context.items()} | masses)
 
     def partial_masses(self, shard: Shard) -> pa.Table:
         """What a shard that shares its pivot adds to the ``MASSES`` of each context of each ``order``."""
@@ -119,10 +126,10 @@ class Estimator:
         tables: dict[int, pa.Table] = {}
         for order in shard.layout.orders:
             contexts = self._masses(shard, order)
-            total_below = np.full(len(contexts), self.summary.unigram_total)
+            total_below = self.summary.unigram_total
             if order - 1 in tables:
-                shorter = matches(contexts, tables[order - 1], context_columns(order - 1))
-                total_below = by_place(shorter, "total", total_below)
+                shorter = tables[order - 1]
+                total_below = shorter["total"].to_numpy()[places_in(shorter, contexts, context_columns(order - 1))]
             masses = {name: contexts[name].to_numpy() for name in MASSES}
             weights = context_weights(masses, masses["freed"] == 0, total_below)
             tables[order] = pa.table({name: contexts[name] for name in context_columns(order)} | weights)
@@ -138,9 +145,13 @@ class Estimator:
         counts = self._counts(shard, ngrams, order)
         if order == 1:
             return self.unigram_log_probabilities(counts)
-        contexts = matches(ngrams, shard[f"contexts{order}"], context_columns(order))
-        is_seen, ones = counts >= self.summary.min_count, np.ones(len(ngrams))
-        shares = (counts - self.summary.discount(order, counts)) / by_place(contexts, "total", ones)
-        result = np.log10(np.where(is_seen, shares, by_place(contexts, "backoff", ones)))
-        result[~is_seen] += self.log_probabilities(shard, ngrams.filter(~is_seen), order - 1)
+        is_seen = counts >= self.summary.min_count
+        result = np.log10(self._factors(shard[f"contexts{order}"], ngrams, counts, order))
+        result[~is_seen] += self.log_probabilities(shard, chosen(ngrams, ~is_seen), order - 1)
         return result
+
+    def _factors(self, contexts: pa.Table, ngrams: pa.Table, counts: np.ndarray, order: int) -> np.ndarray:
+        """The probability of each n-gram that was seen, and for the others their context's backoff weight."""
+        places = places_in(contexts, ngrams, context_columns(order))
+        shares = (counts - self.summary.discount(order, counts)) / values_at(contexts, "total", places, default=1)
+        return np.where(counts >= self.summary.min_count, shares, values_at(contexts, "backoff", places, default=1))

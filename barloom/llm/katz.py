@@ -27,13 +27,13 @@ from barloom.llm.ngram_shards import (
     Layout,
     Shard,
     context_columns,
+    distinct_rows,
     excerpts,
     map_rows,
     ngram_columns,
     packed,
     packed_numbers,
     packed_type,
-    sorted_runs,
     summed,
     unpacked_numbers,
 )
@@ -66,22 +66,19 @@ def _stacked(tables: Iterable[DataFrame]) -> DataFrame:
 
 def _count_ngrams(blocks: DataFrame, layout: Layout, reliable_above: int) -> DataFrame:
     """Each ``shard`` with its counted ``ngrams``. ``tallies[n - 2][c]`` of order n have the small count c."""
-    keys, n_small = [*context_columns(layout.order), "w0"], reliable_above + 2
+    keys, n_small = ngram_columns(layout.order), reliable_above + 2
 
     def tally(ngrams: pa.Table) -> np.ndarray:
         counts = ngrams["count"].to_numpy()
         return np.bincount(counts[counts < n_small], minlength=n_small)
 
     def count(rows: pa.Table) -> pa.Table:
-        ngrams = layout.unpacked(rows["ngrams"])
-        order, is_first = sorted_runs([ngrams[key].to_numpy() for key in keys])
-        counts = np.add.reduceat(ngrams["count"].to_numpy()[order], np.flatnonzero(is_first))
-        distinct = ngrams.drop_columns("count").take(order[is_first]).append_column("count", pa.array(counts))
+        distinct = summed(layout.unpacked(rows["ngrams"]), keys, ["count"])
         row = pa.table({"shard": rows["shard"][:1], "ngrams": packed(distinct)})
         by_order = Shard(layout, row).ngrams
         return row.append_column("tallies", pa.array([[tally(by_order[n]) for n in layout.orders]]))
 
-    schema = f"shard int, ngrams {packed_type([*ngram_columns(layout.order), 'count'])}, tallies array<array<long>>"
+    schema = f"shard int, ngrams {packed_type([*keys, 'count'])}, tallies array<array<long>>"
     return layout.by_shard(blocks, counted=True).groupBy("shard").applyInArrow(count, schema)
 
 
@@ -128,7 +125,8 @@ def _weigh_shared_contexts(
 
 def _answer(estimator: Estimator, layout: Layout, asked: pa.Table, known: pa.Table) -> pa.Table:
     """The packed ``scores`` of the n-grams that each ``block`` has in a ``shard``."""
-    scores = estimator.log_probabilities(Shard(layout, known), layout.unpacked(asked["ngrams"]), layout.order)
+    ngrams, places = distinct_rows(layout.unpacked(asked["ngrams"]))
+    scores = estimator.log_probabilities(Shard(layout, known), ngrams, layout.order)[places]
     starts = offsets_of(layout.sizes(asked["ngrams"]))[:-1]
     return asked.select(["block", "shard"]).append_column("scores", packed_numbers(scores, starts))
 
@@ -183,9 +181,9 @@ class KatzModel:
         """Per row: ``doc_id``, the ``KEY``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
         ``score`` is the log10 probability of the whole text, and ``base_score`` the same under add-one
-        unigrams. All unknown words are one token. A NULL or empty text is just an end. A text of any length is
-        scored whole, by a task that needs about 150 bytes for each of its words. Every row is answered, and
-        repeated rows alike. Other columns are ignored, and no rows give no rows.
+        unigrams. All unknown words are one token. A NULL or empty text is just an end. A long text is scored
+        whole, by a task whose memory grows with its words. Every row is answered, and repeated rows alike.
+        Other columns are ignored, and no rows give no rows.
         """
         with Workspace(docs.sparkSession, "katz-scoring") as work:
             blocks = encode_blocks(work, work.store(word_blocks(docs)), self.tables["vocabulary"])

@@ -5,8 +5,8 @@ contexts all hold the pivot ``w1``. A shard with all n-grams of some pivots ther
 backoff model knows about them. A pivot too frequent for one shard is salted over several by the whole
 n-gram, and what those shards have in common is summed and joined as ordinary rows.
 
-A shard is a row, and each of its tables a struct with a field per column. A field holds its numbers packed
-back to back, because Parquet and the JVM would handle an array's elements one by one.
+A shard is a row, and each of its tables a struct with a field per column, sorted by context and then by word.
+A field holds its numbers packed back to back, because Parquet would handle an array's elements one by one.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -28,8 +28,8 @@ from barloom.llm.vocabulary import END, PACKED_TYPES, START, UNKNOWN, id_count,
 # The types of the columns that are not ids.
 _VALUE_TYPES = {"count": "long", "total": "long", "freed": "double", "kept_below": "double", "backoff": "double"}
 
-# Room for a row's place in a block or shard. The other 35 bits of a sort key hold an id.
-_PLACE_BITS = 29
+# How the 64 bits of a sort key are shared by an id and by a row's place in its block or shard.
+_ID_BITS, _PLACE_BITS = 35, 29
 
 
 def ngram_columns(order: int) -> list[str]:
@@ -201,7 +201,8 @@ class Shard:
         padded, tables = self["ngrams"], {}
         for order in reversed(self.layout.orders):
             padded = summed(padded, ngram_columns(order), ["count"]) if tables else padded
-            tables[order] = padded.filter(pc.not_equal(padded[f"w{order - 1}"], UNKNOWN))
+            is_whole = padded[f"w{order - 1}"].to_numpy() != UNKNOWN
+            tables[order] = padded if is_whole.all() else chosen(padded, is_whole)
         return tables
 
     def labelled(self, table: pa.Table, by: Sequence[str] = ("shard",)) -> pa.Table:
@@ -228,12 +229,14 @@ def packed_type(columns: Sequence[str]) -> str:
 
 def packed_numbers(values: np.ndarray, starts: Sequence[int]) -> pa.BinaryArray:
     """A cell for the values from each of ``starts`` to the next."""
-    return pa.array([part.tobytes() for part in np.split(values, starts)[1:]], pa.binary())
+    offsets = np.append(starts, len(values)).astype(np.int32) * values.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
 def unpacked_numbers(cells: pa.ChunkedArray, kind: str) -> np.ndarray:
     """The values of all cells from ``packed_numbers``, which are of the Spark type ``kind``."""
-    return np.frombuffer(b"".join(cell.as_buffer() for cell in cells if cell.is_valid), PACKED_TYPES[kind])
+    buffers = [cell.as_buffer() for cell in cells if cell.is_valid]
+    return np.frombuffer(buffers[0] if len(buffers) == 1 else b"".join(buffers), PACKED_TYPES[kind])
 
 
 def packed(table: pa.Table, starts: Sequence[int] = (0,)) -> pa.StructArray:
@@ -242,17 +245,49 @@ def packed(table: pa.Table, starts: Sequence[int] = (0,)) -> pa.StructArray:
     return pa.StructArray.from_arrays(cells, table.column_names)
 
 
+def _sort_columns(rows: pa.Table, keys: Sequence[str]) -> list[np.ndarray]:
+    """The id columns by which a shard's tables are sorted: the pivot first, and the predicted word last."""
+    return [rows[key].to_numpy() for key in sorted(keys, key=lambda key: key == "w0")]
+
+
 def summed(rows: pa.Table, keys: Sequence[str], values: Sequence[str]) -> pa.Table:
-    """The distinct ``keys`` of one shard's rows, with the sums of the ``values``."""
-    sums = rows.group_by(list(keys), use_threads=False).aggregate([(name, "sum") for name in values])
-    return sums.rename_columns({f"{name}_sum": name for name in values})
+    """The sorted, distinct ``keys`` of one shard's rows, with the sums of the ``values``."""
+    order, is_first = sorted_runs(_sort_columns(rows, keys))
+    starts = np.flatnonzero(is_first)
+    firsts = order[starts]
+    sums = {name: np.add.reduceat(rows[name].to_numpy()[order], starts) for name in values}
+    return pa.table({key: rows[key].to_numpy()[firsts] for key in keys} | sums)
+
+
+def chosen(rows: pa.Table, which: np.ndarray) -> pa.Table:
+    """The rows under a mask or at some places. Arrow's own kernels would leave their memory in its pool."""
+    return pa.table([column.to_numpy()[which] for column in rows.columns], rows.column_names)
+
+
+def distinct_rows(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The sorted, distinct rows of a table of ids, and each row's place among them."""
+    order, is_first = sorted_runs(_sort_columns(rows, rows.column_names))
+    places = np.empty(len(rows), np.int32)
+    places[order] = np.cumsum(is_first) - 1
+    return chosen(rows, order[is_first]), places
+
+
+def places_in(table: pa.Table, rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """Where the sorted ``table`` has the ``keys`` of each of the ``rows``, or -1: a search word by word."""
+    if not len(table):
+        return np.full(len(rows), -1)
+    held, places, is_found = np.zeros(len(table), np.int64), np.zeros(len(rows), np.int64), np.ones(len(rows), bool)
+    for known, sought in zip(_sort_columns(table, keys), _sort_columns(rows, keys)):
+        held = np.maximum.accumulate(np.arange(len(held)) * changes(held)) << _ID_BITS | known
+        wanted = places << _ID_BITS | sought
+        places = np.searchsorted(held[:-1], wanted)
+        is_found &= held[places] == wanted
+    return np.where(is_found, places, -1)
 
 
-def matches(rows: pa.Table, table: pa.Table, keys: Sequence[str]) -> pa.Table:
-    """The row of ``table`` for each of one shard's ``rows`` that has one, with the latter's ``place``."""
-    placed = rows.select(keys).append_column("place", pa.array(np.arange(len(rows), dtype=np.int32)))
-    smaller, larger = sorted((placed, table), key=len)
-    return larger.join(smaller, list(keys), join_type="inner", use_threads=False)
+def values_at(table: pa.Table, name: str, places: np.ndarray, default: int) -> np.ndarray:
+    """A column's values at the result of ``places_in``."""
+    return np.append(table[name].to_numpy(), default)[places]
 
 
 def excerpts(table: DataFrame, wanted: DataFrame, by: Sequence[str], name: str) -> DataFrame:
@@ -260,11 +295,13 @@ def excerpts(table: DataFrame, wanted: DataFrame, by: Sequence[str], name: str)
 
     The other columns of ``wanted`` are the key of ``table``, so an excerpt is no longer than what its shard wants.
     """
-    columns = table.columns
+    keys = wanted.drop(*by).columns
+    values = table.drop(*keys).columns
 
     def pack(rows: pa.Table) -> pa.Table:
-        return rows.select(by)[:1].append_column(name, packed(rows.select(columns)))
+        return rows.select(by)[:1].append_column(name, packed(summed(rows, keys, values)))
 
     # Spark takes the wanted rows to be as small as the packed ones that they came from, and would broadcast them.
-    found = wanted.hint("merge").join(table, wanted.drop(*by).columns)
-    return found.groupBy(*by).applyInArrow(pack, f"{found.select(*by).schema.toDDL()}, {name} {packed_type(columns)}")
+    found = wanted.hint("merge").join(table, keys)
+    schema = f"{found.select(*by).schema.toDDL()}, {name} {packed_type([*keys, *values])}"
+    return found.groupBy(*by).applyInArrow(pack, schema)
