@@ -394,16 +394,17 @@ def stream_drops(
     history: str | None = None,
     prefix: str = PREFIX,
     files_per_batch: int | None = None,
+    mixed_types: bool = False,
 ) -> None:
     """Drain landed daily files into a table of new rows, of latest versions, or of daily counts.
 
     For rows, the files' types may differ, and a new table starts with the Parquet dataset HISTORY if one
-    is given. Otherwise, all files must have the types of the earliest one.
+    is given. Otherwise, all files must have the types of the earliest one, unless MIXED_TYPES is set.
     """
     folder, progress = _drop_folder(spark, landing, prefix), Progress(spark, checkpoint)
     if keep == "rows":
         drain_landing(folder, Table(spark, table), progress, history, files_per_batch)
-    elif (drops := stream_landing(folder, progress, files_per_batch)) is not None:
+    elif (drops := stream_landing(folder, progress, files_per_batch, mixed_types)) is not None:
         (aggregates.keep_latest_bars if keep == "latest" else aggregates.count_daily_loads)(drops, table, progress)
 
 
@@ -448,10 +449,14 @@ def stream_signal(
     universe: str | None = None,
     prefix: str = PREFIX,
     files_per_batch: int | None = None,
+    mixed_types: bool = False,
 ) -> None:
-    """Carry MACD, alerts, targets or training samples on from BARS through landed daily files."""
-    progress = Progress(spark, checkpoint)
-    if (drops := stream_landing(_drop_folder(spark, landing, prefix), progress, files_per_batch)) is not None:
+    """Carry MACD, alerts, targets or training samples on from BARS through landed daily files.
+
+    All files must have the types of the earliest one, unless MIXED_TYPES is set.
+    """
+    folder, progress = _drop_folder(spark, landing, prefix), Progress(spark, checkpoint)
+    if (drops := stream_landing(folder, progress, files_per_batch, mixed_types)) is not None:
         watched = read_universe(spark, universe) if universe else None
         continue_history(SIGNALS[name](), drops, read_bars(spark, bars, origin=True), table, progress, watched)
 

@@ -23,17 +23,27 @@ from barloom.sources.bars import adopt
 from barloom.sources.landing import CsvFolder, DropFolder, TextFiles, find_daily_files
 from barloom.sources.tables import Table
 from barloom.streaming.progress import Progress
+from barloom.streaming.retyping import RetypedDrops, paths_by_name
 
 
-def stream_landing(landing: DropFolder, progress: Progress, files_per_batch: int | None = None) -> DataFrame | None:
+def stream_landing(
+    landing: DropFolder, progress: Progress, files_per_batch: int | None = None, mixed_types: bool = False
+) -> DataFrame | None:
     """A folder's daily files as a stream, with the columns that its earliest file had at the first start.
 
-    There is no stream until a file has landed.
+    With ``mixed_types``, the files may differ in their types, at the price of a copy; see ``RetypedDrops``. A
+    stream keeps the choice of its first start. There is no stream until a file has landed.
     """
     if not find_daily_files(landing)[0]:
         return None
-    columns = progress.fixed("columns", lambda: landing.earliest_schema().jsonValue())
-    return landing.stream(files_per_batch, StructType.fromJson(columns))
+    columns = progress.fixed("columns", lambda: None if mixed_types else landing.earliest_schema().jsonValue())
+    if columns and mixed_types:
+        raise ValueError(f"{progress.folder.path} was started for files of one set of types; use a new checkpoint")
+    if columns:
+        return landing.stream(files_per_batch, StructType.fromJson(columns))
+    retyped = RetypedDrops(landing, progress)
+    retyped.catch_up(files_per_batch)
+    return retyped.stream()
 
 
 def _append_batch(
@@ -71,8 +81,7 @@ def drain_landing(
     mark = progress.mark(lambda: table_mark(table))
 
     def store(arrived: DataFrame, tag: str) -> None:
-        # Spark's own log of the batch holds the same paths on the driver.
-        paths = dict(arrived.groupBy("file_name").agg(*named(paths="sort_array(collect_set(path))")).collect())
+        paths = paths_by_name(arrived)
         if paths and not table.load_tagged(tag):
             _append_batch(table, landing.scan_parts(paths), paths, mark, tag)
 

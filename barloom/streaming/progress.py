@@ -3,7 +3,7 @@
 import datetime as dt
 import uuid
 from collections.abc import Callable
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +21,10 @@ class Progress:
         self.spark = spark
         self.folder = Location(spark, folder)
 
+    def step(self, name: str) -> Self:
+        """The progress, inside this folder, of another stream that feeds this one."""
+        return type(self)(self.spark, f"{self.folder.path}/{name}")
+
     def fixed(self, name: str, compute: Callable[[], Any]) -> Any:
         """The value that ``compute`` gave the first time that it was asked for."""
         record = self.folder / f"{name}.json"

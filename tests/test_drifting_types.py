@@ -19,8 +19,10 @@ from barloom.schemas import BAR_COLUMNS, BARS, KEYS, schema_of
 from barloom.session import small_frame
 from barloom.sources.landing import ConvertedDrops, DropFolder, read_csv_folder
 from barloom.sources.tables import KeyedTable, Table
-from barloom.streaming.ingest import drain_landing
+from barloom.streaming.aggregates import keep_latest_bars
+from barloom.streaming.ingest import drain_landing, stream_landing
 from barloom.streaming.progress import Progress
+from barloom.streaming.retyping import RetypedDrops
 from tests.compare import assert_same_rows
 from tests.markets import HEADER, bar, file_name, stamp, write_rows
 from tests.test_streaming import StoppingProgress
@@ -123,3 +125,28 @@ def test_an_upsert_keeps_further_columns(spark, tmp_path):
     assert merge.upsert_daily_files(table, DropFolder(spark, folder)) == 1
     assert table.read().collect() == [(*corrected, "Y")]
     assert merge.misfit_values(table.log).first().value == "?"
+
+
+def test_an_aggregating_stream_takes_mixed_types_once_across_a_stop(spark, tmp_path):
+    folder, progress = tmp_path / "landing", Progress(spark, tmp_path / "progress")
+    landing = DropFolder(spark, folder)
+    write_typed(folder / file_name(3), [bar("A", 3), bar("A", 3), bar("B", 3)], volume=[7, 7, 7])
+    assert RetypedDrops(landing, progress).misfit_values().isEmpty()
+    with pytest.raises(StreamingQueryException, match="made-up stop"):
+        RetypedDrops(landing, StoppingProgress(spark, tmp_path / "progress")).catch_up()
+    keep_latest_bars(stream_landing(landing, progress, mixed_types=True), f"{tmp_path}/latest", progress)
+
+    write_typed(folder / file_name(4), [bar("A", 3, volume=7.5), bar("B", 3)], lastupdated=[str(stamp(9)), "soon"])
+    latest = keep_latest_bars(stream_landing(landing, progress), f"{tmp_path}/latest", progress).read()
+    found = latest.select("ticker", "volume", "file_name", "deliveries").collect()
+    assert sorted(found) == [("A", 7.5, file_name(4), 3), ("B", 7.0, file_name(3), 1)]
+    (misfit,) = RetypedDrops(landing, progress).misfit_values().collect()
+    assert misfit[:3] == (file_name(4), "lastupdated", "soon")
+
+
+def test_a_stream_of_one_set_of_types_cannot_resume_with_mixed_ones(spark, tmp_path):
+    write_typed(tmp_path / "landing" / file_name(3), [bar("A", 3)])
+    landing, progress = DropFolder(spark, tmp_path / "landing"), Progress(spark, tmp_path / "progress")
+    stream_landing(landing, progress)
+    with pytest.raises(ValueError, match="new checkpoint"):
+        stream_landing(landing, progress, mixed_types=True)
