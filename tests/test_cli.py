@@ -139,7 +139,10 @@ def test_keyed_tables_and_streams(run, capsys):
     sides = "--metrics @volumes.parquet --master @master.parquet"
     assert run(f"stream-candidates --feed @feed {sides} --table @liquid --checkpoint @c/liquid", "liquid") == 2
     inputs = "--landing @landing --bars @archive.parquet --universe @universe.csv"
-    assert run(f"stream-signal --name macd {inputs} --table @macd --checkpoint @c/macd", "macd") == 1
+    signal = f"stream-signal --name macd {inputs}"
+    assert run(f"{signal} --table @macd --checkpoint @c/macd", "macd") == 1
+    for name, command in [("days", "stream-drops --keep counts --landing @landing"), ("ema", signal)]:
+        assert run(f"{command} --mixed-types --table @{name} --checkpoint @c/{name}", name) == 1
 
 
 def test_ready_made_queries_are_listed_and_run(run, odd_market, capsys):
