@@ -56,13 +56,15 @@ def test_the_size_of_blocks_changes_no_answer(spark, configure, split):
 
 
 def test_spark_itself_sums_and_joins_the_ngrams(spark, tmp_path, monkeypatch):
-    def watched(rows, path):
+    def watched(rows, *place):
         plans.append(rows._jdf.queryExecution().executedPlan().toString())
-        return store(rows, path)
+        return store(rows, *place)
 
-    plans, store, docs = [], workspace.store, frame(spark, [(1, prose(1)), (2, prose(2))])
-    monkeypatch.setattr(workspace, "store", watched)
-    katz.fit_katz_model(docs, f"{tmp_path}/model", order=2).score(docs)
+    plans, store, docs = [], workspace.store, frame(spark, [(1, prose(1)), (2, "hot " * 80)])
+    for module in (workspace, katz):
+        monkeypatch.setattr(module, "store", watched)
+    katz.fit_katz_model(docs, f"{tmp_path}/model", katz.Training(shard_tokens=70)).score(docs)
     jaccard.similar_pairs(docs)
-    for step in (r"HashAggregate\(keys=\[w1#\w+, w2#", r"SortMergeJoin \[w1#\w+, w2#", r"hashpartitioning\(key#"):
+    exchanges = (rf"hashpartitioning\({column}#" for column in ("key", "shard"))
+    for step in (r"HashAggregate\(keys=\[w1#\w+, w2#", r"SortMergeJoin \[w1#\w+, w2#", *exchanges):
         assert any(re.search(step, plan) for plan in plans), step
