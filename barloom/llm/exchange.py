@@ -59,7 +59,8 @@ def word_blocks(docs: DataFrame) -> DataFrame:
     """Documents as numbered blocks of their words, split at ASCII white space and with A-Z in lower case.
 
     ``words`` holds a block's distinct word hashes, ``tokens`` each word's place among them and ``lengths``
-    each document's number of words. The result must be stored, which is what fixes the blocks.
+    each document's number of words. The first two are packed, because Parquet would handle an array's elements
+    one by one. The result must be stored, which is what fixes the blocks.
     """
     limit = _block_bytes(docs.sparkSession)
 
@@ -73,21 +74,26 @@ def word_blocks(docs: DataFrame) -> DataFrame:
             block = {
                 "docs": array_cell(batch.drop_columns("text").to_struct_array()),
                 "lengths": array_cell(np.bincount(words.owners, minlength=len(batch))),
-                "tokens": array_cell(places.astype(np.int32)[words.ids]),
-                "words": array_cell(hashes.view(np.int64)),
+                "tokens": [places.astype("<i4")[words.ids].tobytes()],
+                "words": [hashes.astype("<u8", copy=False).tobytes()],
             }
             yield pa.record_batch(block)
         # Workers outlive their tasks, and the steps that follow allocate through NumPy, not Arrow.
         pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *key_columns(), whole_text().alias("text"))
-    blocks = rows.mapInArrow(encode, f"{BLOCK_SCHEMA}, tokens array<int>, words array<long>")
+    blocks = rows.mapInArrow(encode, f"{BLOCK_SCHEMA}, tokens binary, words binary")
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
 def word_hashes(block: Block) -> np.ndarray:
     """The sorted, distinct word hashes of a block from ``word_blocks``."""
-    return numbers(block["words"]).view(np.uint64)
+    return np.frombuffer(block["words"].as_py(), "<u8")
+
+
+def word_places(block: Block) -> np.ndarray:
+    """For each word of a block's documents, its place among the ``word_hashes``."""
+    return np.frombuffer(block["tokens"].as_py(), "<i4")
 
 
 def per_document(block: Block, **columns: Sequence) -> pa.Table:

@@ -29,6 +29,7 @@ from barloom.llm.exchange import (
     shared_totals,
     word_blocks,
     word_hashes,
+    word_places,
 )
 from barloom.llm.workspace import Workspace
 from barloom.session import checkpointed
@@ -81,7 +82,7 @@ class Similarity:
 
     def _members(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A block's sorted shingle hashes, and the distinct pairs of a document and a place among them."""
-        lengths, tokens, width = numbers(block["lengths"]), numbers(block["tokens"]), self.ngram_words
+        lengths, tokens, width = numbers(block["lengths"]), word_places(block), self.ngram_words
         starts = offsets_of(lengths + width)
         padded = np.zeros(starts[-1], np.uint64)
         padded[spread(starts[:-1], lengths)] = word_hashes(block)[tokens]

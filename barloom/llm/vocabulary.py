@@ -21,6 +21,7 @@ from barloom.llm.exchange import (
     look_up,
     numbers,
     word_hashes,
+    word_places,
 )
 from barloom.llm.prefix_sums import with_prefix_sums
 from barloom.llm.workspace import Workspace, store
@@ -47,7 +48,7 @@ def store_vocabulary(words: DataFrame, path: str) -> DataFrame:
 
     def count(block: Block) -> Columns:
         hashes = word_hashes(block)
-        counts = np.bincount(numbers(block["tokens"]), minlength=len(hashes))
+        counts = np.bincount(word_places(block), minlength=len(hashes))
         return hashes[counts > 0], counts[counts > 0]
 
     n_docs = words.selectExpr("sum(size(docs.doc_order))").first()[0]
@@ -67,9 +68,9 @@ def encode_blocks(work: Workspace, words: DataFrame, vocabulary: DataFrame) -> D
     kind = id_type(id_count(vocabulary))
 
     def encode(block: Block, known: pa.Table) -> pa.Table:
-        lengths, places = numbers(block["lengths"]), numbers(block["tokens"])
+        lengths, places = numbers(block["lengths"]), word_places(block)
         starts = offsets_of(lengths + 2)
-        ids = by_place(known, "token", np.full(len(block["words"]), UNKNOWN))
+        ids = by_place(known, "token", np.full(len(word_hashes(block)), UNKNOWN))
         tokens = np.full(starts[-1], END, PACKED_TYPES[kind])
         tokens[starts[:-1]] = START
         tokens[spread(starts[:-1] + 1, lengths)] = ids[places]
@@ -96,7 +97,7 @@ class TokenCounts:
 
     @classmethod
     def of(cls, vocabulary: DataFrame) -> Self:
-        """The runs of a vocabulary from ``number_words``."""
+        """The runs of a vocabulary from ``store_vocabulary``."""
         runs = vocabulary.groupBy(F.least("token", F.lit(FIRST_WORD)), "count").agg(F.min("token").alias("first"))
         return cls(*zip((UNKNOWN, 0), *sorted(runs.select("first", "count").collect())))
 

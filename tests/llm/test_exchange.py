@@ -19,6 +19,7 @@ from barloom.llm.exchange import (
     shared_totals,
     word_blocks,
     word_hashes,
+    word_places,
 )
 from barloom.llm.workspace import Workspace
 from tests.llm.corpora import ODD_ROWS, frame, prose, words_of
@@ -30,10 +31,10 @@ ROWS = [*ODD_ROWS, *((number, prose(number, 300)) for number in range(200))]
 def test_the_size_of_blocks_changes_no_answer(spark, configure, split):
     def count(block):
         hashes = word_hashes(block)
-        return hashes, np.bincount(numbers(block["tokens"]), minlength=len(hashes))
+        return hashes, np.bincount(word_places(block), minlength=len(hashes))
 
     def per_word(block, rows):
-        lengths, tokens, (_, own) = numbers(block["lengths"]), numbers(block["tokens"]), count(block)
+        lengths, tokens, (_, own) = numbers(block["lengths"]), word_places(block), count(block)
         summed = by_place(rows.filter(pc.invert(rows["joined"])), "total", own)
         joined = by_place(rows.filter(rows["joined"]), "total", np.zeros_like(own))
         totals, found = (np.split(answer[tokens], np.cumsum(lengths)[:-1]) for answer in (summed, joined))
