@@ -15,8 +15,16 @@ from typing import Any, Self
 import numpy as np
 import pyarrow as pa
 
-from barloom.llm.batches import changes
-from barloom.llm.ngram_shards import Shard, chosen, context_columns, ngram_columns, packed, places_in, values_at
+from barloom.llm.ngram_shards import (
+    Shard,
+    chosen,
+    context_columns,
+    ngram_columns,
+    opens_run,
+    packed,
+    places_in,
+    values_at,
+)
 from barloom.llm.vocabulary import TokenCounts
 
 # Sums over a context's followers: their counts, what discounting takes off, and what they keep one order below.
@@ -101,9 +109,11 @@ class Estimator:
         ngrams = shard.ngrams[order]
         own = ngrams["count"].to_numpy()
         counts = self._counts(shard, ngrams, order) if f"shared{order}" in shard else own
-        below, is_kept = self._counts(shard, ngrams, order - 1), counts >= self.summary.min_count
+        has_own_suffixes = order > 2 and f"shared{order - 1}" not in shard
+        below = ngrams["suffix_count"].to_numpy() if has_own_suffixes else self._counts(shard, ngrams, order - 1)
+        is_kept = counts >= self.summary.min_count
         context = {name: ngrams[name].to_numpy() for name in context_columns(order)}
-        starts = np.flatnonzero(np.logical_or.reduce([changes(ids) for ids in context.values()]))
+        starts = np.flatnonzero(opens_run(context.values()))
 
         def shares(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(own / counts * values, starts)
@@ -140,14 +150,28 @@ class Estimator:
         known = (counts - self.summary.discount(1, counts)) / self.summary.unigram_total
         return np.log10(np.where(counts > 0, known, self.summary.unknown_probability))
 
-    def log_probabilities(self, shard: Shard, ngrams: pa.Table, order: int) -> np.ndarray:
-        """Katz's recursion for the last token of each n-gram: its discounted share, or else the weighted backoff."""
+    def seen_log_probabilities(self, shard: Shard, weights: Shard) -> np.ndarray:
+        """The log10 discounted share of each longest n-gram of a shard of whole pivots.
+
+        Such a shard's ``weights`` are in the order of its n-grams, so nothing has to be searched.
+        """
+        order = shard.layout.order
+        ngrams = shard.ngrams[order]
+        places = np.cumsum(opens_run(ngrams[name].to_numpy() for name in context_columns(order))) - 1
+        counts, totals = ngrams["count"].to_numpy(), weights[f"contexts{order}"]["total"].to_numpy()
+        return np.log10((counts - self.summary.discount(order, counts)) / totals[places])
+
+    def log_probabilities(self, shard: Shard, weights: Shard, ngrams: pa.Table, order: int) -> np.ndarray:
+        """Katz's recursion for the last token of each n-gram: its discounted share, or else the weighted backoff.
+
+        ``shard`` has the counts, and ``weights`` the same shard's ``contexts{n}``.
+        """
         counts = self._counts(shard, ngrams, order)
         if order == 1:
             return self.unigram_log_probabilities(counts)
         is_seen = counts >= self.summary.min_count
-        result = np.log10(self._factors(shard[f"contexts{order}"], ngrams, counts, order))
-        result[~is_seen] += self.log_probabilities(shard, chosen(ngrams, ~is_seen), order - 1)
+        result = np.log10(self._factors(weights[f"contexts{order}"], ngrams, counts, order))
+        result[~is_seen] += self.log_probabilities(shard, weights, chosen(ngrams, ~is_seen), order - 1)
         return result
 
     def _factors(self, contexts: pa.Table, ngrams: pa.Table, counts: np.ndarray, order: int) -> np.ndarray:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm.batches import slices, split_words
 from barloom.llm.documents import KEY_SCHEMA, key_columns, whole_text
+from barloom.llm.workspace import Workspace
 
 Columns = Sequence[np.ndarray]
 Block = Mapping[str, pa.Scalar]
@@ -151,6 +152,20 @@ def gather(
     return blocks.groupBy("block").cogroup(by_block).applyInArrow(finish_block, schema)
 
 
+def gather_in_parts(
+    work: Workspace,
+    blocks: DataFrame,
+    found: Sequence[DataFrame],
+    finish: Callable[[Block, pa.Table], pa.Table],
+    schema: str,
+    n_parts: int,
+) -> DataFrame:
+    """The stored result of ``gather`` on stored tables, which needs the disk for one part's shuffle at a time."""
+    parts = (F.pmod(F.xxhash64("block"), n_parts) == part for part in range(n_parts))
+    gathered = (gather(blocks.where(part), [rows.where(part) for rows in found], finish, schema) for part in parts)
+    return reduce(DataFrame.union, map(work.store, gathered))
+
+
 def by_place(rows: pa.Table, name: str, defaults: np.ndarray) -> np.ndarray:
     """A value for each key of a block: the column ``name`` of its row, or else its default."""
     values = defaults.copy()

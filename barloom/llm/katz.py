@@ -3,14 +3,15 @@
 One shuffle brings the n-grams to their shards (see ``ngram_shards``), where they are counted and weighed
 (see ``backoff``). The model is a folder of partitioned Parquet tables and is never collected. To score, the
 distinct n-grams of each block of documents are cogrouped with their shards, and the probabilities that
-the recursion gives there are grouped by block again.
+the recursion gives there are grouped by block again. Texts that are at hand during the fit need no such
+cogroup: their n-grams travel with the counting shuffle, and are answered by the task that weighs their shard.
 
 Tokens are words, split at ASCII white space and with A-Z in lower case, and one end per text. Words are
 told apart by 64-bit hashes.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 from typing import Self
@@ -22,34 +23,38 @@ from pyspark.sql import functions as F
 
 from barloom.llm.backoff import MASSES, WEIGHTS, Estimator, Summary, context_weights
 from barloom.llm.batches import offsets_of
-from barloom.llm.exchange import DOCS_SCHEMA, Block, gather, numbers, per_document, word_blocks
+from barloom.llm.exchange import DOCS_SCHEMA, Block, array_cell, gather_in_parts, numbers, per_document, word_blocks
 from barloom.llm.ngram_shards import (
     Layout,
     Shard,
+    chosen,
     context_columns,
     distinct_rows,
     excerpts,
     map_rows,
     ngram_columns,
+    opens_run,
     packed,
     packed_numbers,
     packed_type,
     summed,
     unpacked_numbers,
 )
-from barloom.llm.vocabulary import START, TokenCounts, encode_blocks, store_vocabulary
-from barloom.llm.workspace import Workspace, store
+from barloom.llm.vocabulary import START, UNKNOWN, TokenCounts, encode_blocks, store_vocabulary
+from barloom.llm.workspace import PACKED_ROWS, Workspace, store
 from barloom.session import checkpointed
 from barloom.sources.files import Location
 
 SHARD_TOKENS = 1 << 20
 
-# Shards are stored in so many parts. Scoring takes one after the other, and needs the disk for one shuffle at a time.
-_PARTS = 4
+# Shards, and then the scored blocks, are taken in so many parts, to need the disk for one shuffle at a time.
+_PARTS, _BLOCK_PARTS = 2, 3
 
 _MODEL_FILE = "_model.json"
 _SCORES = f"{DOCS_SCHEMA}, n_tokens long, n_known long, base_score double, score double"
 _COPY = ["shard", "copy"]
+_ANSWERS = "block long, shard int, scores binary"
+_QUESTIONS = ["blocks", "sizes", "places", "unseen"]
 
 
 def _n_parts(layout: Layout) -> int:
@@ -57,29 +62,91 @@ def _n_parts(layout: Layout) -> int:
 
 
 def _store_in_parts(shards: DataFrame, layout: Layout, path: str) -> DataFrame:
-    return store(shards.withColumn("part", F.col("shard") % _n_parts(layout)), path, "part")
+    return store(shards.withColumn("part", F.col("shard") % _n_parts(layout)), path, "part", **PACKED_ROWS)
+
+
+def _store_each_part(make: Callable[[int], DataFrame], layout: Layout, path: str) -> DataFrame:
+    """Like ``_store_in_parts``, for shards that are made one part after the other."""
+    parts = [store(make(part), f"{path}/part={part}", **PACKED_ROWS) for part in range(_n_parts(layout))]
+    return parts[0].sparkSession.read.schema(f"{parts[0].schema.toDDL()}, part int").parquet(path)
+
+
+def _shards_in(layout: Layout, part: int, first: int = 0) -> slice:
+    """The shards of one part, from number ``first`` on."""
+    return slice(first + (part - first) % _n_parts(layout), None, _n_parts(layout))
 
 
 def _stacked(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
-def _count_ngrams(blocks: DataFrame, layout: Layout, reliable_above: int) -> DataFrame:
-    """Each ``shard`` with its counted ``ngrams``. ``tallies[n - 2][c]`` of order n have the small count c."""
-    keys, n_small = ngram_columns(layout.order), reliable_above + 2
+def _answer_places(ngrams: pa.Table, counts: np.ndarray, min_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where a shard will list the score of each of its sorted ``ngrams``, and which of them have to back off.
+
+    The list has the counted n-grams of full length, and then those that back off. N-grams whose context
+    occurs once all score alike, so they share a place, which makes the stored places much smaller.
+    """
+    context = [column.to_numpy() for column in ngrams.columns[1:]]
+    is_longest = (counts > 0) & (context[-1] != UNKNOWN)
+    is_unseen = ~is_longest | (counts < min_count)
+    places = np.cumsum(is_longest, dtype=np.int32) - 1
+    places[is_unseen] = is_longest.sum() + np.arange(is_unseen.sum())
+    opens = opens_run(context)
+    lone = np.flatnonzero(opens & np.roll(opens, -1) & (counts == 1) & ~is_unseen)
+    places[lone] = places[lone[:1]]
+    return places, is_unseen
+
+
+def _count_ngrams(parcels: DataFrame, layout: Layout, training: "Training", answering: bool) -> DataFrame:
+    """Each ``shard`` of some ``parcels`` from ``Layout.by_shard``, with its counted ``ngrams``.
+
+    ``tallies[n - 2][c]`` of order n have the small count c. If ``answering``, the shard also notes what it was
+    asked: the ``blocks`` and ``sizes`` of its parcels, the ``places`` of their n-grams by ``_answer_places``,
+    and the ``unseen`` ones among them.
+    """
+    keys, n_small = ngram_columns(layout.order), training.reliable_above + 2
 
     def tally(ngrams: pa.Table) -> np.ndarray:
         counts = ngrams["count"].to_numpy()
         return np.bincount(counts[counts < n_small], minlength=n_small)
 
     def count(rows: pa.Table) -> pa.Table:
-        distinct = summed(layout.unpacked(rows["ngrams"]), keys, ["count"])
-        row = pa.table({"shard": rows["shard"][:1], "ngrams": packed(distinct)})
-        by_order = Shard(layout, row).ngrams
-        return row.append_column("tallies", pa.array([[tally(by_order[n]) for n in layout.orders]]))
+        arrived = layout.unpacked(rows["ngrams"])
+        distinct, places = distinct_rows(arrived.select(keys))
+        counts = np.bincount(places, arrived["times"].to_numpy()).astype(np.int64)
+        counted = chosen(distinct.append_column("count", pa.array(counts)), counts > 0)
+        row = {"shard": rows["shard"][:1], "ngrams": packed(counted)}
+        by_order = Shard(layout, pa.table(row)).ngrams
+        row["tallies"] = [[tally(by_order[n]) for n in layout.orders]]
+        if answering:
+            listed, is_unseen = _answer_places(distinct, counts, training.min_count)
+            row["blocks"], row["sizes"] = [rows["block"].to_numpy()], [layout.sizes(rows["ngrams"])]
+            row["places"], row["unseen"] = packed_numbers(listed[places], [0]), packed(chosen(distinct, is_unseen))
+        return pa.table(row)
 
     schema = f"shard int, ngrams {packed_type([*keys, 'count'])}, tallies array<array<long>>"
-    return layout.by_shard(blocks, counted=True).groupBy("shard").applyInArrow(count, schema)
+    questions = f", blocks array<long>, sizes array<int>, places binary, unseen {packed_type(keys)}"
+    return parcels.groupBy("shard").applyInArrow(count, schema + questions * answering)
+
+
+def _weigh_whole_shards(ngrams: DataFrame, layout: Layout, estimator: Estimator, answering: bool) -> DataFrame:
+    """The ``contexts{n}`` of each ``shard`` of whole pivots and, if ``answering``, its ``answers``."""
+
+    def weigh(row: pa.StructScalar) -> pa.Table:
+        shard = Shard.of(layout, row)
+        contexts = estimator.weigh_contexts(shard)
+        if not answering:
+            return contexts
+        weights = Shard(layout, contexts)
+        backed_off = estimator.log_probabilities(shard, weights, shard["unseen"], layout.order)
+        listed = np.concatenate([estimator.seen_log_probabilities(shard, weights), backed_off])
+        places, starts = unpacked_numbers(shard.rows["places"], "int"), offsets_of(numbers(row["sizes"]))[:-1]
+        scored = pa.table({"block": row["blocks"].values, "scores": packed_numbers(listed[places], starts)})
+        return contexts.append_column("answers", array_cell(scored.to_struct_array().chunk(0)))
+
+    schema = ", ".join(f"contexts{n} {packed_type([*context_columns(n), *WEIGHTS])}" for n in layout.orders)
+    answers = ", answers array<struct<block: long, scores: binary>>"
+    return map_rows(ngrams.where(F.col("shard") >= layout.n_split), weigh, f"shard int, {schema}{answers * answering}")
 
 
 def _split_ngrams(shards: DataFrame, layout: Layout, order: int) -> DataFrame:
@@ -126,7 +193,8 @@ def _weigh_shared_contexts(
 def _answer(estimator: Estimator, layout: Layout, asked: pa.Table, known: pa.Table) -> pa.Table:
     """The packed ``scores`` of the n-grams that each ``block`` has in a ``shard``."""
     ngrams, places = distinct_rows(layout.unpacked(asked["ngrams"]))
-    scores = estimator.log_probabilities(Shard(layout, known), ngrams, layout.order)[places]
+    shard = Shard(layout, known)
+    scores = estimator.log_probabilities(shard, shard, ngrams, layout.order)[places]
     starts = offsets_of(layout.sizes(asked["ngrams"]))[:-1]
     return asked.select(["block", "shard"]).append_column("scores", packed_numbers(scores, starts))
 
@@ -152,6 +220,28 @@ def _score_block(estimator: Estimator, layout: Layout, block: Block, answers: pa
     )
 
 
+class _Copies:
+    """How often each shard is copied for scoring, given the ``count`` of n-grams that it will be asked.
+
+    The scored corpus may be far larger than the training corpus, or favour other words. So a shard is
+    copied as often as its load requires, and each block turns to one ``copy``.
+    """
+
+    def __init__(self, work: Workspace, layout: Layout, loads: DataFrame) -> None:
+        self._copies = work.store(loads.selectExpr("shard", f"ceil(count / {2 * layout.shard_tokens}) AS copies"))
+
+    def assigned(self, parcels: DataFrame) -> DataFrame:
+        """The rows of ``Layout.by_shard``, each with the ``copy`` that is to answer it."""
+        return self._numbered(parcels, "pmod(xxhash64(block), copies)")
+
+    def of(self, shards: DataFrame) -> DataFrame:
+        """Every ``copy`` of the shards that are asked anything."""
+        return self._numbered(shards.drop("tallies"), "explode(sequence(0, copies - 1))")
+
+    def _numbered(self, rows: DataFrame, copy: str) -> DataFrame:
+        return rows.join(self._copies, "shard", "left").withColumn("copy", F.expr(copy)).drop("copies")
+
+
 @dataclass(frozen=True)
 class KatzModel:
     """A fitted model, with its ``tables`` by name.
@@ -173,6 +263,10 @@ class KatzModel:
         token_counts = TokenCounts(**record["token_counts"])
         return cls(tables, Layout(**record["layout"]), Summary(**record["summary"]), token_counts)
 
+    @property
+    def _estimator(self) -> Estimator:
+        return Estimator(self.summary, self.token_counts)
+
     def _record(self) -> dict:
         described = {name: asdict(getattr(self, name)) for name in ("layout", "summary", "token_counts")}
         return described | {"tables": {name: table.schema.toDDL() for name, table in self.tables.items()}}
@@ -186,42 +280,48 @@ class KatzModel:
         Other columns are ignored, and no rows give no rows.
         """
         with Workspace(docs.sparkSession, "katz-scoring") as work:
-            blocks = encode_blocks(work, work.store(word_blocks(docs)), self.tables["vocabulary"])
+            blocks = encode_blocks(work, work.store(word_blocks(docs), **PACKED_ROWS), self.tables["vocabulary"])
             return self.score_blocks(work, blocks)
 
-    def score_blocks(self, work: Workspace, blocks: DataFrame) -> DataFrame:
-        """Like ``score``, for blocks that are already encoded with this model's vocabulary."""
-        answers, n_parts = self._answers(work, blocks), _n_parts(self.layout)
-        finish = partial(_score_block, Estimator(self.summary, self.token_counts), self.layout)
-        parts = (F.pmod(F.xxhash64("block"), n_parts) == part for part in range(n_parts))
-        scores = [work.store(gather(blocks.where(part), [answers.where(part)], finish, _SCORES)) for part in parts]
-        return checkpointed(_stacked(scores))
+    def score_blocks(self, work: Workspace, blocks: DataFrame, whole_answers: DataFrame | None = None) -> DataFrame:
+        """Like ``score``, for blocks that are already encoded with this model's vocabulary.
 
-    def _answers(self, work: Workspace, blocks: DataFrame) -> DataFrame:
-        """The rows of ``_answer`` for all blocks.
-
-        The scored corpus may be far larger than the training corpus, or favour other words. So a shard is
-        copied as often as its load requires, and each block turns to one ``copy``.
+        The shards of whole pivots are not asked if their ``whole_answers`` are known from the fit.
         """
-        layout, most_tokens = self.layout, 2 * self.layout.shard_tokens
-        copies = work.store(layout.loads(blocks).selectExpr("shard", f"ceil(count / {most_tokens}) AS copies"))
+        answers = [self._whole_answers(work, blocks) if whole_answers is None else whole_answers]
+        if self.layout.n_split:
+            answers.append(self._split_answers(work, blocks))
+        finish = partial(_score_block, self._estimator, self.layout)
+        return checkpointed(gather_in_parts(work, blocks, answers, finish, _SCORES, _BLOCK_PARTS))
+
+    def _whole_answers(self, work: Workspace, blocks: DataFrame) -> DataFrame:
+        """The rows of ``_answer`` from the shards of whole pivots."""
+        layout = self.layout
+        copies = _Copies(work, layout, layout.loads(blocks))
 
-        def asking(wanted: slice) -> DataFrame:
-            asked = layout.by_shard(blocks, wanted).join(copies, "shard", "left")
-            return asked.withColumn("copy", F.pmod(F.xxhash64("block"), "copies")).drop("copies")
+        def asked_in(part: int) -> DataFrame:
+            return copies.assigned(layout.by_shard(blocks, _shards_in(layout, part, layout.n_split)))
 
-        shards = _stacked([self.tables["ngrams"], self.tables["contexts"]]).join(copies, "shard", "left")
-        shards = shards.withColumn("copy", F.explode(F.expr("sequence(0, copies - 1)"))).drop("copies", "tallies")
-        if layout.n_split:
-            asked = work.store(asking(slice(layout.n_split)))
-            shards = _stacked([shards, _store_in_parts(self._shared_rows(asked), layout, work.new_path())])
-            work.discard(asked)
-
-        answer, answers = partial(_answer, Estimator(self.summary, self.token_counts), layout), []
-        for part in range(_n_parts(layout)):
-            asked, known = asking(slice(part, None, _n_parts(layout))), shards.where(F.col("part") == part)
-            paired = asked.groupBy(*_COPY).cogroup(known.groupBy(*_COPY))
-            answers.append(work.store(paired.applyInArrow(answer, "block long, shard int, scores binary")))
+        shards = _stacked([self.tables["ngrams"].where(F.col("shard") >= layout.n_split), self.tables["contexts"]])
+        return self._answered(work, asked_in, copies.of(shards))
+
+    def _split_answers(self, work: Workspace, blocks: DataFrame) -> DataFrame:
+        """The rows of ``_answer`` from the shards of split pivots."""
+        layout = self.layout
+        parcels = _store_in_parts(layout.by_shard(blocks, slice(layout.n_split)), layout, work.new_path())
+        sizes = parcels.groupBy("shard").agg((F.sum(F.length("ngrams.w0")) / layout.id_bytes).alias("count"))
+        copies = _Copies(work, layout, sizes)
+        asked = copies.assigned(parcels)
+        shared = _store_in_parts(self._shared_rows(asked), layout, work.new_path())
+        shards = _stacked([copies.of(self.tables["ngrams"].where(F.col("shard") < layout.n_split)), shared])
+        return self._answered(work, lambda part: asked.where(F.col("part") == part), shards)
+
+    def _answered(self, work: Workspace, asked_in: Callable[[int], DataFrame], shards: DataFrame) -> DataFrame:
+        """Cogroup the copies of ``shards`` with what they are asked, one part after the other."""
+        answer, answers = partial(_answer, self._estimator, self.layout), []
+        for part in range(_n_parts(self.layout)):
+            paired = asked_in(part).groupBy(*_COPY).cogroup(shards.where(F.col("part") == part).groupBy(*_COPY))
+            answers.append(work.store(paired.applyInArrow(answer, _ANSWERS), **PACKED_ROWS))
         return _stacked(answers)
 
     def _shared_rows(self, asked: DataFrame) -> DataFrame:
@@ -258,25 +358,41 @@ class Training:
         if self.order < 2 or min(self.min_count, self.shard_tokens) < 1:
             raise ValueError("backoff needs an order of 2 or more, and min_count and shard_tokens must be positive")
 
-    def fit(self, work: Workspace, blocks: DataFrame, vocabulary: DataFrame, path: str) -> KatzModel:
-        """The model of encoded ``blocks``, whose ``vocabulary`` is already in the model's folder ``path``."""
+    def fit(
+        self, work: Workspace, blocks: DataFrame, vocabulary: DataFrame, path: str, others: DataFrame | None = None
+    ) -> tuple[KatzModel, DataFrame | None]:
+        """The model of encoded ``blocks``, whose ``vocabulary`` is already in the model's folder ``path``.
+
+        Given ``others``, which are not counted, the second result is the ``whole_answers`` of ``score_blocks``
+        for both sets of blocks. It is None if the others would overload a shard.
+        """
         layout = Layout.of(vocabulary, self.order, self.shard_tokens)
-        ngrams = _store_in_parts(_count_ngrams(blocks, layout, self.reliable_above), layout, f"{path}/ngrams")
-        tables = {"vocabulary": vocabulary, "ngrams": ngrams}
+        overloaded = f"shard >= {layout.n_split} AND count > {2 * self.shard_tokens}"
+        answering = others is not None and layout.loads(others).where(overloaded).isEmpty()
+
+        def count(part: int) -> DataFrame:
+            parcels = layout.by_shard(blocks, _shards_in(layout, part), weight=1)
+            if answering:
+                parcels = parcels.union(layout.by_shard(others, _shards_in(layout, part, layout.n_split), weight=0))
+            return _count_ngrams(parcels, layout, self, answering)
+
+        def weigh(part: int) -> DataFrame:
+            return _weigh_whole_shards(ngrams.where(F.col("part") == part), layout, estimator, answering)
+
+        ngrams = _store_each_part(count, layout, f"{path}/ngrams")
+        tables = {"vocabulary": vocabulary, "ngrams": ngrams.drop(*_QUESTIONS)}
         for n in layout.orders[:-1]:
             partials = _split_ngrams(ngrams, layout, n).groupBy(*ngram_columns(n))
             tables[f"shared{n}"] = store(partials.agg(F.sum("count").alias("count")), f"{path}/shared{n}")
 
         estimator = Estimator(self._summary(tables, layout), TokenCounts.of(vocabulary))
-        schema = ", ".join(f"contexts{n} {packed_type([*context_columns(n), *WEIGHTS])}" for n in layout.orders)
-        whole = ngrams.where(F.col("shard") >= layout.n_split)
-        contexts = map_rows(whole, lambda row: estimator.weigh_contexts(Shard.of(layout, row)), f"shard int, {schema}")
-        tables["contexts"] = _store_in_parts(contexts, layout, f"{path}/contexts")
+        weighed = _store_each_part(weigh, layout, f"{path}/contexts")
+        tables["contexts"] = weighed.drop("answers")
         if layout.n_split:
             tables |= _weigh_shared_contexts(work, tables, layout, estimator, path)
         model = KatzModel(tables, layout, estimator.summary, estimator.token_counts)
         (Location(blocks.sparkSession, path) / _MODEL_FILE).write_record(model._record())
-        return model
+        return model, weighed.select("shard", F.inline("answers")) if answering else None
 
     def _summary(self, tables: Mapping[str, DataFrame], layout: Layout) -> Summary:
         predicted = tables["vocabulary"].where(F.col("token") != START)
@@ -293,7 +409,7 @@ class Training:
 
 def _encode_training(work: Workspace, docs: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """The documents' encoded blocks, and their vocabulary as the first table of the model's folder."""
-    words = work.store(word_blocks(docs))
+    words = work.store(word_blocks(docs), **PACKED_ROWS)
     vocabulary = store_vocabulary(words, f"{path}/vocabulary")
     return encode_blocks(work, words, vocabulary), vocabulary
 
@@ -305,15 +421,20 @@ def fit_katz_model(docs: DataFrame, path: str, training: Training = Training())
     the probability 1.
     """
     with Workspace(docs.sparkSession, "katz-fitting") as work:
-        return training.fit(work, *_encode_training(work, docs, path), path)
+        return training.fit(work, *_encode_training(work, docs, path), path)[0]
 
 
 def fit_and_score(
     docs: DataFrame, held_out: DataFrame, path: str, training: Training = Training()
 ) -> tuple[KatzModel, DataFrame]:
-    """``fit_katz_model`` on ``docs``, and its scores for them and for ``held_out``. Each text is encoded once."""
+    """``fit_katz_model`` on ``docs``, and its scores for them and for ``held_out``.
+
+    The scores are those of ``KatzModel.score``, but each text is encoded once and the shards of whole pivots
+    are not shuffled again. What those were asked and answered stays in columns that the model never reads.
+    """
     with Workspace(docs.sparkSession, "katz") as work:
         blocks, vocabulary = _encode_training(work, docs, path)
-        others = encode_blocks(work, work.store(word_blocks(held_out)), vocabulary)
-        model = training.fit(work, blocks, vocabulary, path)
-        return model, model.score_blocks(work, blocks.union(others.withColumn("block", F.bitwise_not("block"))))
+        others = encode_blocks(work, work.store(word_blocks(held_out), **PACKED_ROWS), vocabulary)
+        others = others.withColumn("block", F.bitwise_not("block"))
+        model, whole_answers = training.fit(work, blocks, vocabulary, path, others)
+        return model, model.score_blocks(work, blocks.union(others), whole_answers)

@@ -9,9 +9,9 @@ A shard is a row, and each of its tables a struct with a field per column, sorte
 A field holds its numbers packed back to back, because Parquet would handle an array's elements one by one.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from math import ceil
 from typing import NamedTuple, Self
 
@@ -26,10 +26,11 @@ from barloom.llm.exchange import Block, Columns, count_keys
 from barloom.llm.vocabulary import END, PACKED_TYPES, START, UNKNOWN, id_count, id_type
 
 # The types of the columns that are not ids.
-_VALUE_TYPES = {"count": "long", "total": "long", "freed": "double", "kept_below": "double", "backoff": "double"}
+_VALUE_TYPES = {"times": "int", "count": "long", "total": "long"}
+_VALUE_TYPES |= dict.fromkeys(["freed", "kept_below", "backoff"], "double")
 
-# How the 64 bits of a sort key are shared by an id and by a row's place in its block or shard.
-_ID_BITS, _PLACE_BITS = 35, 29
+# The low bits of a search key, which hold an id. The others hold a row's place in its shard.
+_ID_BITS = 35
 
 
 def ngram_columns(order: int) -> list[str]:
@@ -42,21 +43,45 @@ def context_columns(order: int) -> list[str]:
     return ngram_columns(order)[1:]
 
 
+def _stable_order(keys: np.ndarray, place_bits: int) -> np.ndarray:
+    """The places of unsigned ``keys``, which are overwritten, in order of all but their low ``place_bits``.
+
+    Sorting keys with their places in those bits is several times faster than ``np.argsort``.
+    """
+    low = np.uint64((1 << place_bits) - 1)
+    keys &= ~low
+    keys |= np.arange(len(keys), dtype=np.uint32)
+    keys.sort()
+    keys &= low
+    return keys.view(np.int64)
+
+
 def sorted_runs(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The places of rows of ids in lexicographic order, and whether each then differs from the one before.
 
-    Sorting ids with their places in the low bits is several times faster than ``np.lexsort``.
+    This is a radix sort whose digits are as many neighbouring columns as fit in a key beside a place.
     """
-    order = np.arange(len(columns[0]))
+    place_bits, digits, used = len(columns[0]).bit_length(), [], 0
     for column in reversed(columns):
-        keys = column[order].astype(np.uint64) << _PLACE_BITS | np.arange(len(order), dtype=np.uint64)
-        keys.sort()
-        order = order[keys.view(np.int64) & (1 << _PLACE_BITS) - 1]
-    return order, np.logical_or.reduce([changes(column[order]) for column in columns])
+        bits = int(column.max(initial=1)).bit_length()
+        if not digits or used + bits > 64:
+            digits.append(np.zeros(len(column), np.uint64))
+            used = place_bits
+        digits[-1] |= np.left_shift(column, used, dtype=np.uint64, casting="unsafe")
+        used += bits
+    order = _stable_order(digits[0].copy(), place_bits)
+    for digit in digits[1:]:
+        order = order[_stable_order(digit[order], place_bits)]
+    return order, opens_run([digit[order] for digit in digits])
+
+
+def opens_run(columns: Iterable[np.ndarray]) -> np.ndarray:
+    """Whether each row differs in any column from the one before it."""
+    return reduce(np.logical_or, map(changes, columns))
 
 
 class BlockNgrams(NamedTuple):
-    """Distinct n-grams in order of their ``shards``. The token at ``ends[i]`` ends number ``places[i]``."""
+    """N-grams in order of their ``shards``. The token at ``ends[i]`` ends number ``places[i]``."""
 
     ngrams: pa.Table
     shards: np.ndarray
@@ -102,6 +127,11 @@ class Layout:
         """The orders that have a pivot."""
         return range(2, self.order + 1)
 
+    @property
+    def id_bytes(self) -> int:
+        """The size of a packed id."""
+        return np.dtype(PACKED_TYPES[id_type(self.n_ids)]).itemsize
+
     def _type(self, column: str) -> str:
         return _VALUE_TYPES.get(column, id_type(self.n_ids))
 
@@ -120,8 +150,7 @@ class Layout:
 
     def sizes(self, tables: pa.ChunkedArray) -> np.ndarray:
         """The number of rows of each packed table of n-grams."""
-        width = np.dtype(PACKED_TYPES[id_type(self.n_ids)]).itemsize
-        return pc.binary_length(pc.struct_field(tables, "w0")).to_numpy() // width
+        return pc.binary_length(pc.struct_field(tables, "w0")).to_numpy() // self.id_bytes
 
     def _located(self, tokens: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """The n-gram that each token ends, with ``UNKNOWN`` before a start, and its shard; -1 without a pivot."""
@@ -136,32 +165,41 @@ class Layout:
         return ids, shards
 
     def distinct_ngrams(self, tokens: np.ndarray, wanted: slice = slice(None)) -> BlockNgrams:
-        """A block's n-grams in the ``wanted`` shards. Those of one shard always come in the same order."""
+        """A block's n-grams in the ``wanted`` shards. Those of one shard always come in the same order.
+
+        One sort by shard, pivot and hash brings equal n-grams together, and neighbours are merged if their
+        ids are equal. So a collision of hashes can only leave an n-gram listed again, which its shard sums up.
+        """
         ids, shards = self._located(tokens)
-        is_wanted = np.zeros(self.n_shards, bool)
-        is_wanted[wanted] = True
-        ends = np.flatnonzero(is_wanted[shards] & (shards >= 0))
-        pivots = ids[1][ends].astype(np.int64)
-        dealt = self.n_split + pivots % self.n_whole * ceil(self.n_ids / self.n_whole) + pivots // self.n_whole
-        in_shard_order = np.where(shards[ends] < self.n_split, shards[ends], dealt)
-        order, is_first = sorted_runs([in_shard_order, *(column[ends] for column in (*ids[2:], ids[0]))])
-        ends, places = ends[order], np.cumsum(is_first) - 1
-        firsts = ends[is_first]
-        ngrams = pa.table([column[firsts] for column in ids], ngram_columns(self.order))
-        return BlockNgrams(ngrams, shards[firsts], ends, places)
-
-    def by_shard(self, blocks: DataFrame, wanted: slice = slice(None), counted: bool = False) -> DataFrame:
-        """Per encoded ``block`` and ``wanted`` ``shard``: the distinct ``ngrams``, if ``counted`` with a ``count``."""
+        is_wanted = np.zeros(self.n_shards + 1, bool)
+        is_wanted[:-1][wanted] = True
+        ends = np.flatnonzero(is_wanted[shards])
+        pivot_bits = (self.n_ids // self.n_whole).bit_length()
+        lead_bits = self.n_shards.bit_length() + pivot_bits
+        leads = shards[ends].astype(np.int64) << pivot_bits | ids[1][ends] // self.n_whole
+        keys = leads.view(np.uint64) << 64 - lead_bits | hash_rows([x[ends] for x in (ids[0], *ids[2:])]) >> lead_bits
+        ends = ends[_stable_order(keys, len(tokens).bit_length())]
+        ordered = [column[ends] for column in ids]
+        is_first = opens_run(ordered)
+        ngrams = pa.table([column[is_first] for column in ordered], ngram_columns(self.order))
+        return BlockNgrams(ngrams, shards[ends[is_first]], ends, np.cumsum(is_first) - 1)
+
+    def by_shard(self, blocks: DataFrame, wanted: slice = slice(None), weight: int | None = None) -> DataFrame:
+        """Per encoded ``block`` and ``wanted`` ``shard``: its ``ngrams``.
+
+        With a ``weight`` for each occurrence, they also say how many ``times`` they are to be counted.
+        """
+        counted = weight is not None
 
         def divide(block: Block) -> pa.Table:
             ngrams, shards, _, places = self.distinct_ngrams(self.tokens(block), wanted)
             if counted:
-                ngrams = ngrams.append_column("count", pa.array(np.bincount(places)))
+                ngrams = ngrams.append_column("times", pa.array(np.bincount(places).astype(np.int32) * weight))
             starts = np.flatnonzero(changes(shards))
             numbered = pa.repeat(block["block"], len(starts))
             return pa.table({"block": numbered, "shard": shards[starts], "ngrams": packed(ngrams, starts)})
 
-        table = packed_type(ngram_columns(self.order) + ["count"] * counted)
+        table = packed_type(ngram_columns(self.order) + ["times"] * counted)
         return map_rows(blocks.select("block", "tokens"), divide, f"block long, shard int, ngrams {table}")
 
     def loads(self, blocks: DataFrame) -> DataFrame:
@@ -196,14 +234,16 @@ class Shard:
     def ngrams(self) -> dict[int, pa.Table]:
         """For each order, the n-grams with their ``count`` in this shard.
 
-        Only the longest are stored, padded at the start of a text. The shorter ones are their sums.
+        Only the longest are stored, padded at the start of a text. The shorter ones are their sums, which
+        n-grams of three or more words also carry as their ``suffix_count``.
         """
-        padded, tables = self["ngrams"], {}
-        for order in reversed(self.layout.orders):
-            padded = summed(padded, ngram_columns(order), ["count"]) if tables else padded
-            is_whole = padded[f"w{order - 1}"].to_numpy() != UNKNOWN
-            tables[order] = padded if is_whole.all() else chosen(padded, is_whole)
-        return tables
+        tables = {self.layout.order: self["ngrams"]}
+        for order in reversed(self.layout.orders[1:]):
+            suffixes, places = distinct_rows(tables[order].select(ngram_columns(order - 1)))
+            counts = np.bincount(places, tables[order]["count"].to_numpy()).astype(np.int64)
+            tables[order] = tables[order].append_column("suffix_count", pa.array(counts[places]))
+            tables[order - 1] = suffixes.append_column("count", pa.array(counts))
+        return {n: chosen(padded, padded[f"w{n - 1}"].to_numpy() != UNKNOWN) for n, padded in tables.items()}
 
     def labelled(self, table: pa.Table, by: Sequence[str] = ("shard",)) -> pa.Table:
         """A table with the columns ``by``, which name this shard, before its own."""
@@ -261,6 +301,8 @@ def summed(rows: pa.Table, keys: Sequence[str], values: Sequence[str]) -> pa.Tab
 
 def chosen(rows: pa.Table, which: np.ndarray) -> pa.Table:
     """The rows under a mask or at some places. Arrow's own kernels would leave their memory in its pool."""
+    if which.dtype == bool and which.all():
+        return rows
     return pa.table([column.to_numpy()[which] for column in rows.columns], rows.column_names)
 
 

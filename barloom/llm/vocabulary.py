@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -24,12 +25,15 @@ from barloom.llm.exchange import (
     word_places,
 )
 from barloom.llm.prefix_sums import with_prefix_sums
-from barloom.llm.workspace import Workspace, store
+from barloom.llm.workspace import PACKED_ROWS, Workspace, store
 from barloom.session import small_frame
 
 # Token ids. Words follow these, the most frequent first, which keeps most ids short.
 UNKNOWN, START, END, FIRST_WORD = range(4)
 
+# The counts of so many of the most frequent tokens are read from an array, without a search.
+_LISTED_IDS = 1 << 19
+
 PACKED_TYPES = {"int": "<i4", "long": "<i8", "double": "<f8"}
 
 
@@ -78,9 +82,9 @@ def encode_blocks(work: Workspace, words: DataFrame, vocabulary: DataFrame) -> D
         return pa.table(kept | {"lengths": array_cell(lengths + 2), "tokens": [tokens.tobytes()]})
 
     spelled = words.select("block", "words")
-    known = work.store(look_up(spelled, lambda block: [word_hashes(block)], vocabulary.drop("count"), ["word"]))
-    blocks = work.store(gather(words, [known], encode, f"block long, {BLOCK_SCHEMA}, tokens binary"))
-    work.discard(words, known)
+    known = look_up(spelled, lambda block: [word_hashes(block)], vocabulary.drop("count"), ["word"])
+    blocks = work.store(gather(words, [known], encode, f"block long, {BLOCK_SCHEMA}, tokens binary"), **PACKED_ROWS)
+    work.discard(words)
     return blocks
 
 
@@ -101,5 +105,11 @@ class TokenCounts:
         runs = vocabulary.groupBy(F.least("token", F.lit(FIRST_WORD)), "count").agg(F.min("token").alias("first"))
         return cls(*zip((UNKNOWN, 0), *sorted(runs.select("first", "count").collect())))
 
+    @cached_property
+    def _listed(self) -> np.ndarray:
+        return np.repeat(self.counts, np.diff(np.minimum([*self.first_ids, _LISTED_IDS], _LISTED_IDS)))
+
     def __getitem__(self, ids: np.ndarray) -> np.ndarray:
-        return np.take(self.counts, np.searchsorted(self.first_ids, ids, "right") - 1)
+        counts, rare = self._listed.take(ids, mode="clip"), np.flatnonzero(ids >= _LISTED_IDS)
+        counts[rare] = np.take(self.counts, np.searchsorted(self.first_ids, ids[rare], "right") - 1)
+        return counts

@@ -16,6 +16,13 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows may hold megabytes each, so the writer has to check its buffers after every row.
 _LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(8 << 20)}
 
+# Rows of packed numbers gain nothing from dictionaries or statistics.
+PACKED_ROWS = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.column.statistics.enabled#shard": "true",
+}
+
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
@@ -27,13 +34,14 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
-def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write ``rows`` to a new folder and read them from there.
+def store(rows: DataFrame, path: str, *partition_by: str, **options: str) -> DataFrame:
+    """Write ``rows`` to a new folder, with any further Parquet ``options``, and read them from there.
 
     The result no longer depends on any executor, so Spark is told to drop the write's shuffle files.
     """
     with _releasing_shuffles(rows.sparkSession):
-        rows.write.options(**_LARGE_ROWS).parquet(path, partitionBy=list(partition_by) or None, compression="zstd")
+        writer = rows.write.options(**_LARGE_ROWS, **options)
+        writer.parquet(path, partitionBy=list(partition_by) or None, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -59,14 +67,14 @@ class Workspace:
         """A path in this workspace that nothing uses yet."""
         return f"{self._folder.path}/{next(self._numbers)}"
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` now, as a table of this workspace.
+    def store(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Compute ``rows`` now, as a table of this workspace with any further Parquet ``options``.
 
         Store a summary before joining it back to its rows. Spark splits a hot join key over several
         tasks only if both sides come straight from a shuffle, which an aggregate on that key does not.
         """
         place = Location(rows.sparkSession, self.new_path())
-        table = store(rows, place.path)
+        table = store(rows, place.path, **options)
         self._tables.append((table, place))
         return table
 

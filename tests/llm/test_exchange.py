@@ -57,9 +57,9 @@ def test_the_size_of_blocks_changes_no_answer(spark, configure, split):
 
 
 def test_spark_itself_sums_and_joins_the_ngrams(spark, tmp_path, monkeypatch):
-    def watched(rows, *place):
+    def watched(rows, *place, **options):
         plans.append(rows._jdf.queryExecution().executedPlan().toString())
-        return store(rows, *place)
+        return store(rows, *place, **options)
 
     plans, store, docs = [], workspace.store, frame(spark, [(1, prose(1)), (2, "hot " * 80)])
     for module in (workspace, katz):

@@ -7,10 +7,12 @@ from math import log10
 import numpy as np
 import pytest
 
+from barloom.llm import ngram_shards
 from barloom.llm.backoff import good_turing_discounts
-from barloom.llm.katz import SHARD_TOKENS, KatzModel, Training, fit_katz_model
+from barloom.llm.katz import SHARD_TOKENS, KatzModel, Training, fit_and_score, fit_katz_model
 from barloom.llm.ngram_shards import Layout
 from barloom.llm.queries import language_model_scores
+from barloom.llm.vocabulary import TokenCounts
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, cluttered, frame, prose, words_of
 
 START, END, UNKNOWN = " start", " end", " unknown"
@@ -97,11 +99,55 @@ def test_the_query_gives_ngrams_seen_once_their_discounted_count(spark, tmp_path
         assert row.score == pytest.approx(sum(map(log10, map(probability, histories, tokens[1:]))), rel=1e-6)
 
 
+@pytest.mark.parametrize(
+    ("training", "n_fitted", "in_the_fit"),
+    [(Training(4, min_count=2, shard_tokens=150), None, True), (Training(2, shard_tokens=10), 0, False)],
+    ids=["split pivots", "overloaded shard"],
+)
+def test_scoring_during_the_fit_gives_the_textbook_scores(spark, tmp_path, training, n_fitted, in_the_fit):
+    fitted = [*TRAINING[:n_fitted], (5000, "ka lo mi")]
+    held_out = [(6000 + number, f"{prose(-1 - number, 30)} novel ka lo " + "mi " * 30) for number in range(3)]
+    model, scores = fit_and_score(frame(spark, fitted), frame(spark, held_out), f"{tmp_path}/model", training)
+    assert bool(model.layout.n_split) == in_the_fit
+    assert ("answers" in spark.read.parquet(f"{tmp_path}/model/contexts").columns) == in_the_fit
+    _, probability = textbook_model([text for _, text in fitted], training.order, training.min_count)
+    scored, texts = scores.collect(), dict(fitted + held_out)
+    assert Counter(row.doc_id for row in scored) == Counter(doc_id for doc_id, _ in fitted + held_out)
+    for row in scored:
+        tokens = tokens_of(texts[row.doc_id])
+        histories = (tokens[max(0, at - training.order + 1) : at] for at in range(1, len(tokens)))
+        assert row.score == pytest.approx(sum(map(log10, map(probability, histories, tokens[1:]))), rel=1e-6)
+
+
+def test_colliding_hashes_never_merge_different_ngrams(monkeypatch):
+    monkeypatch.setattr(ngram_shards, "hash_rows", lambda columns: np.zeros(len(columns[0]), np.uint64))
+    tokens = np.random.default_rng(0).integers(3, 7, 500)
+    found = Layout(order=3, n_ids=7, shard_tokens=1000, salts=[0], n_whole=2).distinct_ngrams(tokens)
+    assert sorted(found.ends) == list(range(len(tokens)))
+    for back, column in enumerate(found.ngrams.columns):
+        assert (column.to_numpy()[found.places] == tokens[found.ends - back]).all()
+
+
+@pytest.mark.parametrize("bits", [2, 20, 27, 35])
+def test_ids_of_any_width_are_sorted(bits):
+    columns = list(np.random.default_rng(bits).choice([0, 1, 2 ** (bits - 1), 2**bits - 1], (3, 1000)))
+    order, is_first = ngram_shards.sorted_runs(columns)
+    assert (order == np.lexsort(columns[::-1])).all()
+    assert is_first.sum() == len(set(zip(*columns)))
+
+
+def test_counts_are_found_for_frequent_and_for_rare_ids():
+    counts = TokenCounts(first_ids=[0, 1, 500_000, 600_000, 2**33], counts=[0, 9, 3, 2, 1])
+    assert counts[np.array([0, 1, 499_999, 2**19 - 1, 2**19, 600_000, 2**34])].tolist() == [0, 9, 9, 3, 3, 2, 1]
+
+
 def test_empty_tables_train_and_score(spark, tmp_path):
     model = fit_katz_model(frame(spark, []), f"{tmp_path}/model")
     scored = model.score(frame(spark, [(1, None), (2, "a b")])).select("doc_id", "n_tokens", "base_score", "score")
     assert sorted(scored.collect()) == [(1, 1, 0, 0), (2, 3, 0, 0)]
     assert model.score(frame(spark, [])).collect() == []
+    _, scores = fit_and_score(frame(spark, []), frame(spark, [(1, None), (2, "a b")]), f"{tmp_path}/again")
+    assert sorted(scores.select("doc_id", "score").collect()) == [(1, 0), (2, 0)]
 
 
 def test_a_pair_of_words_in_a_third_of_all_places_is_spread_over_many_shards():
