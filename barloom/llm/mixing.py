@@ -21,7 +21,11 @@ from barloom.session import checkpointed
 # Matches between a word and the white space after it.
 _WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
-_EPOCHS = """transform(sequence(0, int((taken - 1) div size)), n -> named_struct(
+# Rows that agree in these are twins: a plan cannot tell them apart.
+_TWINS = [*KEY, "source_hash"]
+
+# The optimizer may evaluate this before the texts without words are filtered out.
+_EPOCHS = """transform(sequence(0, int((taken - 1) div greatest(size, 1))), n -> named_struct(
     'number', n, 'n_words', least(size, taken - n * size), 'is_cut', taken < (n + 1) * size))"""
 
 
@@ -83,34 +87,59 @@ def plan_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> Dat
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)) if size is None else F.greatest(size, F.lit(0))
     sizes = docs.select("doc_id", *key_columns(), F.col("source").cast("string"), size.cast("long").alias("size"))
+    # The tie lets the rows of one much-repeated document span several ranges.
+    draws = {"draw": F.xxhash64(F.lit(recipe.seed), *KEY), "tie": F.monotonically_increasing_id()}
     with Workspace(docs.sparkSession, "mixing") as work:
-        sizes = work.store(sizes.withColumn("draw", F.xxhash64(F.lit(recipe.seed), *KEY)))
+        sizes = work.store(sizes.withColumns(draws))
         targets = work.store(_source_targets(work, sizes, recipe).withColumnRenamed("source", "name"))
-        placed = with_prefix_sums(work, sizes, [F.asc_nulls_last("source"), "draw", *KEY], {"start": "size"})
+        placed = with_prefix_sums(work, sizes, [F.asc_nulls_last("source"), "draw", *KEY, "tie"], {"start": "size"})
         budgeted = placed.join(targets, F.expr("source <=> name")).selectExpr("*", "bigint(round(target)) AS budget")
         last_epoch = "least(size, greatest(0, budget % source_size - (start - source_start)))"
         taken = f"if(size = 0, 0, budget div source_size * size + {last_epoch}) AS taken"
         return checkpointed(budgeted.selectExpr("doc_id", "size", "source_size", "target", taken, "source", *KEY))
 
 
+def _paired_off(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The k-th row of ``left`` beside the k-th of ``right``, which have equally many of each ``_TWINS``.
+
+    Rows are numbered by prefix sums, not by a window, so that twins are never gathered in one task.
+    """
+    with Workspace(left.sparkSession, "twins") as work:
+
+        def numbered(rows: DataFrame) -> DataFrame:
+            tied = work.store(rows.withColumn("tie", F.monotonically_increasing_id()))
+            return with_prefix_sums(work, tied, [*_TWINS, "tie"], {"number": "1"}).drop(*_TWINS, "tie")
+
+        return checkpointed(numbered(left).join(numbered(right).hint("merge"), "number").drop("number"))
+
+
+def _with_epochs(docs: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each whole row of ``docs`` that ``plans`` take anything of, as a ``doc`` beside its ``epochs``.
+
+    Twins all get the same, except where their source's budget ends among them. Only those are paired off.
+    """
+    source_hash = F.xxhash64(F.col("source").cast("string")).alias("source_hash")
+    rows = docs.select(*key_columns(), source_hash, F.struct("*").alias("doc"))
+    plans = plans.select(*KEY, source_hash, "size", "taken")
+    figures = named(size="min(size)", taken="min(taken)", is_even="min(taken) = max(taken)")
+    shares = checkpointed(plans.groupBy(*_TWINS).agg(*figures))
+    planned = rows.join(shares.where("is_even AND taken > 0").hint("merge"), _TWINS).select("doc", "size", "taken")
+    if not (uneven := shares.where("NOT is_even")).isEmpty():
+        paired = _paired_off(*(side.join(uneven, _TWINS, "left_semi") for side in (rows, plans)))
+        planned = planned.union(paired.where("taken > 0"))
+    return planned.select("doc", F.expr(_EPOCHS).alias("epochs"))
+
+
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix of ``plan_mix`` itself: each document once for every ``epoch``, from 0, that takes it.
 
     ``n_words`` counts the row's words. The text in which a source's budget ends is cut after that
     word. Other columns pass through unless they have a result's name.
     """
-    *key, source, copy, plan = (unused_name(docs, name) for name in (*KEY, "_source", "_copy", "_plan"))
-    row_key = [*key, source, copy]
-
-    def numbered(rows: DataFrame, key_values: Sequence[Column]) -> DataFrame:
-        keyed = rows.withColumns(dict(zip(row_key, [*key_values, F.xxhash64(F.col("source").cast("string"))])))
-        return keyed.withColumn(copy, F.row_number().over(Window.partitionBy(*key, source).orderBy(source)))
-
-    plans = plan_mix(docs, recipe).where("taken > 0")
-    chosen = numbered(plans, [F.col(name) for name in KEY]).select(*row_key, F.expr(_EPOCHS).alias(plan))
-    repeated = numbered(docs, key_columns()).join(chosen, row_key).withColumn(plan, F.explode(plan))
+    plan = unused_name(docs, "_plan")
+    repeated = _with_epochs(docs, plan_mix(docs, recipe)).select("doc.*", F.explode("epochs").alias(plan))
     epoch = F.col(plan)
     opening = F.array_join(F.slice(F.split("text", _WORD_END), 1, epoch["n_words"].cast("int")), "")
     text = F.when(epoch["is_cut"], opening).otherwise(F.col("text"))
     results = {"text": text, "epoch": epoch["number"], "n_words": epoch["n_words"]}
-    return repeated.withColumns(results).drop(*row_key, plan)
+    return repeated.withColumns(results).drop(plan)

@@ -57,6 +57,16 @@ def test_the_mix_holds_the_planned_words_however_its_input_is_split(spark, confi
     assert keeps_clutter(mixed)
 
 
+def test_a_budget_may_end_among_many_equal_rows(spark):
+    rows = [(7, "one two three", "hot", number) for number in range(1000)] + [(8, "four " * 3000, "other", -1)]
+    mixed = mix_sources(cluttered(frame(spark, rows, f"{SCHEMA}, tie long")), Recipe({"hot": 1, "other": 2}))
+    assert "Window" not in mixed._jdf.queryExecution().executedPlan().toString()
+    twins = mixed.where("doc_id = 7").collect()
+    assert Counter(row.text for row in twins) == {"one two three": 666, "one two": 1}
+    assert len({row.tie for row in twins}) == len(twins)
+    assert keeps_clutter(twins)
+
+
 def test_no_documents_give_no_rows(spark):
     assert mix_sources(frame(spark, [], SCHEMA), RECIPE).collect() == []
 
