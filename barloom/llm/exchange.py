@@ -103,8 +103,13 @@ def per_document(block: Block, **columns: Sequence) -> pa.Table:
     return pa.table(dict(zip(docs.column_names, docs.columns)) | columns)
 
 
-def _key_rows(blocks: DataFrame, emit: Callable[[Block], Columns], names: Sequence[str]) -> DataFrame:
-    """The integer columns that ``emit`` makes of each ``block``, with each row's ``place`` among them."""
+def _key_rows(
+    blocks: DataFrame, emit: Callable[[Block], Columns], names: Sequence[str], part: int | None = None
+) -> DataFrame:
+    """The integer columns that ``emit`` makes of each ``block``, with each row's ``place`` among them.
+
+    Given a ``part``, only the rows whose first column falls in that one of ``_TOTAL_PARTS`` leave the worker.
+    """
     names = ["block", "place", *names]
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,6 +117,9 @@ def _key_rows(blocks: DataFrame, emit: Callable[[Block], Columns], names: Sequen
             for block in batch.to_struct_array():
                 columns = [column.astype(np.int64, copy=False) for column in emit(block)]
                 places = np.arange(len(columns[0]))
+                if part is not None:
+                    places = places[columns[0] % _TOTAL_PARTS == part]
+                    columns = [column[places] for column in columns]
                 rows = pa.table([pa.repeat(block["block"], len(places)), places, *columns], names)
                 yield from rows.to_batches(_ROWS_PER_BATCH)
 
@@ -129,8 +137,8 @@ def shared_totals(blocks: DataFrame, count: Callable[[Block], Columns]) -> list[
     A hash of a single block gets no row, since that block's count is its total. The rows come in disjoint
     parts: stored one after another, they need the disk for only one part's shuffle at a time.
     """
-    rows, total = _key_rows(blocks, count, ["key", "count"]), F.sum("count").over(Window.partitionBy("key"))
-    parts = (rows.where(f"pmod(key, {_TOTAL_PARTS}) = {part}") for part in range(_TOTAL_PARTS))
+    total = F.sum("count").over(Window.partitionBy("key"))
+    parts = (_key_rows(blocks, count, ["key", "count"], part) for part in range(_TOTAL_PARTS))
     return [part.withColumn("total", total).where("total > count").drop("key", "count") for part in parts]
 
 

@@ -23,7 +23,7 @@ from barloom.llm.exchange import (
     DOCS_SCHEMA,
     Block,
     by_place,
-    gather,
+    gather_in_parts,
     numbers,
     per_document,
     shared_totals,
@@ -40,6 +40,7 @@ _CLASS_BITS = np.uint64(6)
 _HASH_BITS = np.uint64(64) - _CLASS_BITS
 _SUFFIX_FILTER_DEPTH = 2
 _PARITY_WORDS = 4
+_SET_PARTS = 3
 
 _SETS = f"{DOCS_SCHEMA}, size long, digest binary, skipped long, prefix array<long>, parity array<long>, tokens binary"
 
@@ -150,7 +151,7 @@ class _Index:
         self._work, self._similarity = work, similarity
         blocks = work.store(word_blocks(docs))
         totals = [work.store(part) for part in shared_totals(blocks, similarity.count_shingles)]
-        self.sets = work.store(gather(blocks, totals, similarity.order_sets, _SETS))
+        self.sets = gather_in_parts(work, blocks, totals, similarity.order_sets, _SETS, _SET_PARTS)
         work.discard(blocks, *totals)
 
         shared = {name: f"first({name})" for name in ("size", "skipped", "prefix", "parity", "tokens")}
