@@ -65,12 +65,21 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return unnest(left.join(right, key, "left").drop(*key), found)
 
 
-def without(docs: DataFrame, unwanted: DataFrame, once: bool = False) -> DataFrame:
-    """The rows of ``docs`` whose ``KEY`` is not in ``unwanted``; with ``once``, just one row per key."""
+def without(docs: DataFrame, unwanted: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """The rows of ``docs`` whose ``KEY`` is not in ``unwanted``, and just one for each other key in ``repeated``.
+
+    Only the rows of those keys are compared with each other, and each task sends on one row per key.
+    """
     key = [unused_name(docs, name) for name in KEY]
     keyed = docs.withColumns(dict(zip(key, key_columns(), strict=True)))
-    kept = keyed.join(unwanted.select(*KEY).toDF(*key), key, "left_anti")
-    return (kept.dropDuplicates(key) if once else kept).drop(*key)
+
+    def joined(keys: DataFrame, how: str) -> DataFrame:
+        return keyed.join(keys.select(*KEY).toDF(*key), key, how)
+
+    if repeated is None or repeated.isEmpty():
+        return joined(unwanted, "left_anti").drop(*key)
+    single = joined(unwanted.select(*KEY).union(repeated.select(*KEY)), "left_anti")
+    return single.union(joined(repeated, "left_semi").dropDuplicates(key)).drop(*key)
 
 
 def sample_per_label(rows: DataFrame, limit: int) -> tuple[DataFrame, dict]:

@@ -289,4 +289,6 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row of ``docs`` for each group of ``similarity_groups``: its first document."""
-    return without(docs, similarity_groups(docs, similarity).where("NOT is_first"), once=True)
+    groups = similarity_groups(docs, similarity)
+    repeated = groups.where("is_first").groupBy(*KEY).count().where("count > 1")
+    return without(docs, groups.where("NOT is_first"), checkpointed(repeated))
