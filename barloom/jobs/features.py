@@ -2,7 +2,9 @@
 
 import datetime as dt
 import logging
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,16 @@ from barloom.sources.universe import read_universe
 log = logging.getLogger(__name__)
 
 
+@contextmanager
+def _passing_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch folder, which is removed again after use."""
+    scratch = Location(spark, scratch_folder(spark, label))
+    try:
+        yield scratch.path
+    finally:
+        scratch.remove()
+
+
 def write_block(
     bars: DataFrame, block: blocks.Block, store: str, as_of: str | dt.date, buckets: int | None = None
 ) -> Written:
@@ -66,12 +78,9 @@ def write_matrix(bars: DataFrame, universe_file: str, store: str, as_of: str | d
     later = bars.where(is_after("date", newest))
     if high_water_mark(later):
         # Once stored, these tickers have a known size, so a few of them are picked out at the scan.
-        scratch = Location(bars.sparkSession, scratch_folder(bars.sparkSession, "ahead"))
-        try:
-            ahead = write_parquet(distinct_tickers(later), scratch.path)
+        with _passing_folder(bars.sparkSession, "ahead") as scratch:
+            ahead = write_parquet(distinct_tickers(later), scratch)
             _warn_if_later(blocks.PRICE_ACTION(restrict_to_universe(bars, ahead.read())), newest)
-        finally:
-            scratch.remove()
     return written
 
 
@@ -114,14 +123,34 @@ def extend_matrix(
     return matrix.read(IS_NEW, LOAD).where(f"load = '{load}'").drop("load")
 
 
+def _dealt_matrix(bars: DataFrame, universe: DataFrame, buckets: int | None) -> DataFrame:
+    """A universe's matrix. Its bars are dealt to any ``buckets`` before their features widen them."""
+    bars = restrict_to_universe(bars, universe)
+    return blocks.feature_matrix(bars.repartition(buckets, "ticker") if buckets else bars)
+
+
+def rebuild_matrix(matrix: KeyedTable, bars: DataFrame, universe: DataFrame) -> KeyedTable:
+    """Store the matrix of the current ``bars`` and ``universe`` as a complete copy."""
+    return matrix.replace(_dealt_matrix(bars, universe, matrix.buckets), dealt=True)
+
+
 def reconcile_matrix(matrix: KeyedTable, bars: DataFrame, universe: DataFrame) -> DataFrame:
     """Make a stored matrix that of the current ``bars`` and ``universe``, after any change to either.
 
     A corrected bar reaches every later average, so features are computed over whole histories, but only
     rows that differ are inserted, updated or deleted. Returns the whole matrix, with ``is_new`` on the
     inserted rows.
+
+    A complete copy in buckets is compared with the new rows file by file, and neither is shuffled. So
+    ``compact`` such a matrix between runs.
     """
-    load = matrix.reconcile(matrix.read(), blocks.feature_matrix(restrict_to_universe(bars, universe)))
+    spark, wanted = matrix.log.spark, _dealt_matrix(bars, universe, matrix.buckets)
+    if matrix.buckets:
+        with _passing_folder(spark, "wanted") as scratch:
+            staged = write_parquet(wanted, f"{scratch}/rows", buckets=matrix.buckets, dealt=True)
+            load = matrix.reconcile(matrix.read(), replace(staged, spark=spark).read())
+    else:
+        load = matrix.reconcile(matrix.read(), wanted)
     log.info("%d rows of the matrix changed", matrix.log.receipt(load)["row_count"])
     is_new = f"(load = '{load}' AND is_new) IS TRUE AS is_new"
     return matrix.read(IS_NEW, LOAD).selectExpr("* EXCEPT (is_new, load)", is_new)

@@ -16,6 +16,9 @@ from barloom.schemas import KEYS, TRADING_YEAR
 
 HISTORY_START = dt.date(1998, 1, 1)
 
+# Few enough that a task sorts them in memory, even with all their features.
+BARS_PER_TASK = 500_000
+
 _EARLIEST = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _STAMP = f"coalesce(lastupdated, {_EARLIEST})"
 _FILE_DAY = "unix_date(coalesce(file_date, DATE '0001-01-01'))"
@@ -54,6 +57,11 @@ def null_non_finite(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*aliased(cleaned))
 
 
+def bucket_count(rows: DataFrame) -> int:
+    """Count ``rows``, and give the number of tasks or buckets that keeps each small and every core busy."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // BARS_PER_TASK))
+
+
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Per key, the whole row that is greatest in ``order``, which must not be NULL throughout.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.jobs.features import (
     extend_matrix,
     merge_stored_blocks,
+    rebuild_matrix,
     reconcile_matrix,
     write_block,
     write_blocks,
@@ -21,8 +22,9 @@ from barloom.operators.history import add_indicators
 from barloom.operators.indicators import rolling_statistics
 from barloom.operators.screen import screen_universe
 from barloom.schemas import KEYS, TRADING_YEAR
-from barloom.session import checkpointed, scratch_folder
+from barloom.session import scratch_folder
 from barloom.sources.market import Market
+from barloom.sources.parquet import write_parquet
 from barloom.sources.tables import KeyedTable
 
 
@@ -89,11 +91,14 @@ def extend_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The watchlist's stored matrix, after all delivered corrections and a switch to the screened universe."""
     market = Market(spark, folder)
-    bars = KeyedTable(spark, scratch_folder(spark, "keyed-bars"), KEYS).replace(market.bars())
-    matrix = KeyedTable(spark, scratch_folder(spark, "matrix"), KEYS)
-    matrix.replace(blocks.feature_matrix(panel.restrict_to_universe(bars.read(), market.table("watchlist"))))
+    buckets = panel.bucket_count(market.table("daily_bars"))
+    bars = KeyedTable(spark, scratch_folder(spark, "keyed-bars"), KEYS, buckets).replace(market.bars())
+    matrix = KeyedTable(spark, scratch_folder(spark, "matrix"), KEYS, buckets)
+    rebuild_matrix(matrix, bars.read(), market.table("watchlist"))
     corrected = upsert_bars(bars, dated_rows(market.table("bar_drops"))).drop("outcome")
-    return reconcile_matrix(matrix, corrected, checkpointed(screen_universe(*market.screen_inputs())))
+    # Once stored, the universe has a known size, so a small one is applied before any shuffle.
+    universe = write_parquet(screen_universe(*market.screen_inputs()), scratch_folder(spark, "universe"))
+    return reconcile_matrix(matrix, corrected, universe.read())
 
 
 def yearlong_rolling_statistics(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,6 +75,7 @@ def write_parquet(
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
     buckets: int | None = None,
+    dealt: bool = False,
     measure: Mapping[str, str] | None = None,
     expected_rows: int | None = None,
     **options: str,
@@ -86,12 +87,13 @@ def write_parquet(
 
     Rows are counted, and the aggregates in ``measure`` computed, during the write itself. Sorting
     each file by ``sort_by`` lets readers skip row groups by those columns. Instead, rows can be
-    hashed by ticker into ``buckets``, so that work per ticker reads them without any shuffle.
+    hashed by ticker into ``buckets``, so that work per ticker reads them without any shuffle. Rows that
+    were ``dealt`` to tasks in that way before a step that hides it from Spark are not shuffled again.
     """
     spark, path = rows.sparkSession, str(path)
     if buckets and (partition_by or sort_by):
         raise ValueError("buckets have a layout and an order of their own")
-    observed, observation = _measured(rows.repartition(buckets, "ticker") if buckets else rows, measure)
+    observed, observation = _measured(rows.repartition(buckets, "ticker") if buckets and not dealt else rows, measure)
     if sort_by:
         observed = observed.sortWithinPartitions(*partition_by, *sort_by)
     writer = observed.write.format("parquet").mode("overwrite").options(**_encodings(rows), **options)

@@ -11,12 +11,14 @@ from functools import cached_property
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
 
 from barloom.functions.text import quoted
 from barloom.operators.panel import keep_greatest
 from barloom.schemas import schema_of
-from barloom.session import small_frame
+from barloom.session import separate_session, small_frame
+from barloom.sources.buckets import BUCKETED_JOINS, read_folder
 from barloom.sources.files import Location
 from barloom.sources.parquet import RowCountError, read_parquet, write_parquet
 
@@ -143,6 +145,12 @@ class Table:
         """The rows of one stored load."""
         return read_parquet(self.spark, self.path_of(load), schema_of(self.schema, *extra))
 
+    def read_buckets(self, load: str, *extra: StructType) -> DataFrame:
+        """Like ``read_load``, but Spark knows of any buckets that the load has."""
+        rows, schema = read_folder(self.spark, self.path_of(load)), schema_of(self.schema, *extra)
+        absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in rows.columns}
+        return rows.withColumns(absent | {"load": F.lit(load)}).selectExpr(*map(quoted, schema.fieldNames()))
+
     def read_history(self, *extra: StructType) -> DataFrame:
         """The rows that the table started with; ``extra`` columns are NULL."""
         if self.history is None:
@@ -173,11 +181,13 @@ class Table:
         measure: Mapping[str, str] | None = None,
         set_aside: DataFrame | None = None,
         expected_rows: int | None = None,
+        buckets: int | None = None,
+        dealt: bool = False,
     ) -> dict[str, Any]:
         """Store ``rows``, matched to the table's columns by name, as one load; return its receipt.
 
         A report on rows that were ``set_aside`` commits with them. A load that does not have the
-        ``expected_rows`` is not stored.
+        ``expected_rows`` is not stored. ``buckets`` and ``dealt`` are those of ``write_parquet``.
         """
         given = dict(rows.dtypes)
         unfit = [f.name for f in self.schema if given.get(f.name) != f.dataType.simpleString()]
@@ -186,7 +196,7 @@ class Table:
         number = self._next_number()
         load = f"{number:09d}-{uuid.uuid4().hex[:8]}-{tag}"
         self._own_loads.add(load)
-        written = write_parquet(rows, self.path_of(load), measure=measure)
+        written = write_parquet(rows, self.path_of(load), buckets=buckets, dealt=dealt, measure=measure)
         if expected_rows not in (None, written.row_count):
             raise RowCountError(f"got {written.row_count} rows for {self.path} instead of {expected_rows}")
         receipt = {"load": load, **written.figures, **(notes or {})}
@@ -219,11 +229,15 @@ class KeyedTable:
 
     An update stores only the changed rows, and reading lays them over the last complete copy. The
     cost of an update therefore follows its own size, not the table's.
+
+    A table keyed by ticker and date can keep its complete copies in ``buckets``. It is then read in a
+    session of its own, which lays updates over them bucket by bucket instead of shuffling them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
-        self.log = Table(spark, path)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int | None = None) -> None:
+        self.log = Table(separate_session(spark, BUCKETED_JOINS) if buckets else spark, path)
         self.keys = list(keys)
+        self.buckets = buckets
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
@@ -238,9 +252,9 @@ class KeyedTable:
         self.log.create(schema, history, self.keys)
         return self
 
-    def replace(self, rows: DataFrame) -> Self:
-        """Make ``rows`` the whole content, creating the table if need be."""
-        self.create(rows.schema).log.append(rows, _COMPLETE)
+    def replace(self, rows: DataFrame, dealt: bool = False) -> Self:
+        """Make ``rows`` the whole content, creating the table if need be. For ``dealt``, see ``write_parquet``."""
+        self.create(rows.schema).log.append(rows, _COMPLETE, buckets=self.buckets, dealt=dealt)
         return self
 
     def upsert(self, rows: DataFrame, tag: str | None = None, delete: DataFrame | None = None) -> str:
@@ -277,7 +291,10 @@ class KeyedTable:
         carried = [part for part in extra if part != LOAD] + [_DELETED, LOAD]
         stored = self.log.read_loads(*carried)
         complete = self.log.load_tagged(_COMPLETE) or ""
-        base = stored.where(f"load = '{complete}'") if complete else self.log.read_history(*carried)
+        if complete and self.buckets:
+            base = self.log.read_buckets(complete, *carried)
+        else:
+            base = stored.where(f"load = '{complete}'") if complete else self.log.read_history(*carried)
         updates = [name for name in self.log.loads() if name > complete]
         if not updates:
             return base.selectExpr(*columns)
