@@ -1,12 +1,14 @@
 """What jobs on bars shuffle, hold in a task and keep on disk."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from barloom.jobs import features
+from barloom.jobs.publish import publish_bars
 from barloom.operators import blocks
-from barloom.plans.features import reconcile_feature_matrix
+from barloom.plans.features import merge_blocks, reconcile_feature_matrix
 from barloom.schemas import BARS, KEYS
 from barloom.session import small_frame
 from barloom.sources import parquet
@@ -61,3 +63,25 @@ def test_a_bucketed_matrix_is_reconciled_once(spark, tmp_path):
     features.reconcile_matrix(matrix, after, universe)
     assert next(matrix.log.newest_receipts())["row_count"] == 0
     assert_same_rows(KeyedTable.open(spark, tmp_path).read(), expected.drop_columns("is_new"))
+
+
+def test_storing_and_merging_blocks_shuffles_no_features(spark, odd_market, written, plan_of):
+    merge_blocks(spark, odd_market)
+    assert shuffles_of("|".join(blocks.DERIVED_COLUMNS), "".join(map(plan_of, written))) == 0
+
+
+def test_whole_blocks_are_stored_one_part_at_a_time(spark, tmp_path, monkeypatch, caplog):
+    def write_blocks(bars, store, *arguments, write=features.write_blocks):
+        assert not any(Path(earlier).exists() for earlier in counts)
+        counts[store] = write(bars, store, *arguments)[-1].row_count
+
+    counts, universe = {}, tmp_path / "universe.csv"
+    universe.write_text("ticker\nA\nB\nC\nD\nE\n")
+    monkeypatch.setattr(features, "write_blocks", write_blocks)
+    monkeypatch.setattr(features, "BARS_PER_PART", 100)
+    bars = small_frame(spark, [row for at, name in enumerate("ABCDEF") for row in walk(name, range(30 + at), at)], BARS)
+    published = publish_bars(bars, f"{tmp_path}/bars", buckets=2)
+    merged = features.write_and_merge_blocks(published, str(universe), tmp_path, "2025-01-01")
+    assert (len(counts), sum(counts.values()), merged.row_count) == (2, 195, 55)
+    assert_same_rows(merged.read(), blocks.feature_matrix(bars.where("ticker != 'F'")))
+    assert caplog.text.count("lost the newest date") == 1
