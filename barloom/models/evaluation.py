@@ -40,8 +40,10 @@ def score_formulas(prediction: str = "prediction") -> dict[str, str]:
 
 def regression_metrics(predictions: DataFrame, *by: str) -> DataFrame:
     """The number of predicted samples, ``n_scored``, and their scores: overall or ``by`` columns."""
-    scored = predictions.where("prediction IS NOT NULL")
-    return scored.groupBy(*by).agg(*named(n_scored="count(*)", **score_formulas()))
+    # For a filter on the prediction, Spark would run the model again, in a second Python worker per task.
+    scored = predictions.selectExpr("* EXCEPT (y)", "if(prediction IS NULL, NULL, y) AS y")
+    found = scored.groupBy(*by).agg(*named(n_scored="count(prediction)", **score_formulas()))
+    return found.where("n_scored > 0") if by else found
 
 
 def compare_predictions(samples: DataFrame, predictions: Mapping[str, Column]) -> DataFrame:
