@@ -12,6 +12,9 @@ from barloom.functions.tensors import cells_if_exactly, filled_with
 from barloom.models.moments import Moments
 from barloom.session import enable_checkpoints
 
+# With fewer samples than this, a task's histograms for a few trees outweigh the samples themselves.
+_SAMPLES_PER_TASK = 32_768
+
 
 def _with_vectors(samples: DataFrame, fill: np.ndarray) -> DataFrame:
     return samples.withColumn("_vector", array_to_vector(F.expr(filled_with(fill))))
@@ -39,7 +42,11 @@ def fit_boosted_trees(
     depth: int = 5,
     min_leaf: int = 20,
 ) -> BoostedTrees:
-    """Boost on squared error. Every level of every tree is one pass over the samples."""
+    """Boost on squared error. Every level of every tree is one pass over the samples.
+
+    In each pass, every task shuffles a histogram per node and cell, however few samples it has. So the
+    samples are gathered into as many tasks as they fill, at least two and otherwise no more than there are cores.
+    """
     enable_checkpoints(train.sparkSession)
     booster = GBTRegressor(
         featuresCol="_vector",
@@ -52,4 +59,6 @@ def fit_boosted_trees(
         seed=0,
     )
     fill = moments.means[:-1]
-    return BoostedTrees(booster.fit(_with_vectors(train, fill)), fill)
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    tasks = max(2, min(cores, -(-moments.sample_count // _SAMPLES_PER_TASK)))
+    return BoostedTrees(booster.fit(_with_vectors(train, fill).coalesce(tasks)), fill)

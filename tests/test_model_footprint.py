@@ -1,9 +1,12 @@
 """What fitting and scoring shuffle and hold in a task."""
 
 import numpy as np
+from pyspark.ml.regression import GBTRegressor
 
 from barloom.models.evaluation import regression_metrics
 from barloom.models.linear import LinearModel
+from barloom.models.moments import moments_of
+from barloom.models.trees import fit_boosted_trees
 
 
 def noisy_samples(spark, count, cells, partitions):
@@ -22,3 +25,14 @@ def test_samples_without_a_prediction_change_no_score(spark):
     predictions = spark.createDataFrame(rows, "split string, y double, prediction double")
     assert regression_metrics(predictions, "split").collect() == [("a", 2, 0.5, 0.5, 1.0)]
     assert regression_metrics(predictions.where("split = 'b'")).collect() == [(0, None, None, None)]
+
+
+def test_boosting_gathers_small_splits_and_keeps_every_sample(spark, monkeypatch):
+    def note(booster, rows, fit=GBTRegressor.fit):
+        given.append((rows.rdd.getNumPartitions(), rows.count()))
+        return fit(booster, rows)
+
+    given, samples = [], noisy_samples(spark, 400, 3, 16)
+    monkeypatch.setattr(GBTRegressor, "fit", note)
+    assert fit_boosted_trees(samples, moments_of(samples), trees=2).ensemble.getNumTrees == 2
+    assert given == [(2, 400)]
