@@ -27,6 +27,8 @@ Run = Callable[[int, Iterator[np.ndarray]], Any]
 
 _FAN_IN = 16
 _PIECE_ROWS = 2048
+# Folding and scoring make several copies of a piece, so it holds at most 2 MB of doubles.
+_PIECE_CELLS = 1 << 18
 _TASKS_PER_CORE = 2
 _SUMMARIES = "key int, summary binary"
 _CELLS_AND_LABEL = f"concat({CELLS}, array(y)) AS cells"
@@ -34,8 +36,10 @@ _CELLS_AND_LABEL = f"concat({CELLS}, array(y)) AS cells"
 
 def _matrices(cells: pa.ListArray) -> Iterator[tuple[slice, np.ndarray]]:
     """Equally long arrays as matrices of doubles, piece by piece, with NaN for missing cells."""
-    for start in range(0, len(cells), _PIECE_ROWS):
-        piece = slice(start, start + _PIECE_ROWS)
+    width = len(cells[0]) if len(cells) else 0
+    rows = max(1, min(_PIECE_ROWS, _PIECE_CELLS // max(width, 1)))
+    for start in range(0, len(cells), rows):
+        piece = slice(start, start + rows)
         values = cells[piece].flatten().to_numpy(zero_copy_only=False).astype(float)
         values[np.isinf(values)] = np.nan
         yield piece, values.reshape(len(cells[piece]), -1)

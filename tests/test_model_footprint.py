@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.ml.regression import GBTRegressor
 
+from barloom.models.distributed import aggregate
 from barloom.models.evaluation import regression_metrics
 from barloom.models.linear import LinearModel
 from barloom.models.moments import moments_of
@@ -36,3 +37,12 @@ def test_boosting_gathers_small_splits_and_keeps_every_sample(spark, monkeypatch
     monkeypatch.setattr(GBTRegressor, "fit", note)
     assert fit_boosted_trees(samples, moments_of(samples), trees=2).ensemble.getNumTrees == 2
     assert given == [(2, 400)]
+
+
+def test_wide_samples_are_folded_in_small_pieces(spark):
+    def fold(shapes, matrix):
+        return [*(shapes or []), (len(matrix), matrix.nbytes)]
+
+    rows, sizes = zip(*aggregate(noisy_samples(spark, 2500, 756, 1), fold, list.__add__))
+    assert sum(rows) == 2500
+    assert max(sizes) <= 2 << 20
