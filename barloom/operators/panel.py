@@ -1,7 +1,7 @@
 """Basic operations on a panel: a table keyed by ticker and date."""
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, GroupedData
@@ -19,6 +19,9 @@ HISTORY_START = dt.date(1998, 1, 1)
 # Few enough that a task sorts them in memory, even with all their features.
 BARS_PER_TASK = 500_000
 
+# Shuffles rows in a way that keeps all versions of a bar together.
+Layout = Callable[[DataFrame], DataFrame]
+
 _EARLIEST = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _STAMP = f"coalesce(lastupdated, {_EARLIEST})"
 _FILE_DAY = "unix_date(coalesce(file_date, DATE '0001-01-01'))"
@@ -72,25 +75,49 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     return rows.groupBy(*keys).agg(*named(**winners)).selectExpr(*map(quoted, rows.columns))
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
+def _thinned(keyed: DataFrame) -> DataFrame:
+    """``keyed`` less the older versions of tickers that would overfill a task. Those are fewer than the tasks."""
+    crowded = [row.ticker for row in keyed.groupBy("ticker").count().where(f"count > {BARS_PER_TASK}").collect()]
+    if not crowded:
+        return keyed
+    is_crowded = F.col("ticker").isin(crowded)
+    return stack([keyed.where(~is_crowded), latest_versions(keyed.where(is_crowded))])
+
+
+def latest_versions(rows: DataFrame, layout: Layout | None = None) -> DataFrame:
     """One row per ticker and date: the latest ``lastupdated``, then the latest ``file_date``.
 
     Rows without a key are dropped, a missing stamp is the earliest, and no value changes.
+
+    By default this is a lazy aggregation, in which a task holds every bar of its split. That suits a few
+    columns. For whole bars, give the ``layout`` that the next step needs: versions are then picked from the
+    sorted rows of that one shuffle, after a pass over the keys has found any much-repeated tickers.
     """
     keyed = require_keys(rows)
     ranks = [rank for name, rank in (("lastupdated", _STAMP), ("file_date", _FILE_DAY)) if name in rows.columns]
+    if layout:
+        order = ", ".join(f"{rank} DESC" for rank in ranks) or "date"
+        version = f"row_number() OVER (PARTITION BY ticker, date ORDER BY {order}) AS _version"
+        return layout(_thinned(keyed)).selectExpr("*", version).where("_version = 1").drop("_version")
     if not ranks:
         return keyed.dropDuplicates(KEYS)
     return keep_greatest(keyed, KEYS, ranks[0] if len(ranks) == 1 else _STAMP_THEN_FILE_DAY)
 
 
-def current_bars(rows: DataFrame) -> DataFrame:
+def current_bars(rows: DataFrame, layout: Layout | None = None) -> DataFrame:
     """The latest version of every bar, with NULL for non-finite values.
 
     Every per-ticker operator expects this form. However often a ticker's bars were resent, it is
     left with at most one row per calendar day, so no ticker can overload a task afterwards.
+    For ``layout``, see ``latest_versions``.
     """
-    return latest_versions(null_non_finite(rows.drop("file_name"))).drop("file_date")
+    return latest_versions(null_non_finite(rows.drop("file_name")), layout).drop("file_date")
+
+
+def current_histories(rows: DataFrame, buckets: int | None = None) -> DataFrame:
+    """``current_bars``, hashed by ticker and sorted, so that work per ticker takes no further shuffle or sort."""
+    count = buckets or bucket_count(rows)
+    return current_bars(rows, lambda versions: versions.repartition(count, "ticker"))
 
 
 def restrict_to_universe(rows: DataFrame, universe: DataFrame) -> DataFrame:

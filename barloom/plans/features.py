@@ -29,7 +29,7 @@ from barloom.sources.tables import KeyedTable
 
 def _stored_block(spark: SparkSession, folder: str, block: blocks.Block) -> DataFrame:
     store = scratch_folder(spark, "features")
-    return write_block(Market(spark, folder).bars(), block, store, dt.date.today()).read()
+    return write_block(Market(spark, folder).histories(), block, store, dt.date.today()).read()
 
 
 def price_action_block(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom import schemas
 from barloom.operators.blocks import feature_matrix
-from barloom.operators.panel import current_bars, high_water_mark, restrict_to_universe
+from barloom.operators.panel import current_bars, current_histories, high_water_mark, restrict_to_universe
 from barloom.session import scratch_folder
 from barloom.sources.landing import DropTable, TextFiles
 from barloom.sources.tables import Table
@@ -54,6 +54,10 @@ class Market:
         """The current version of every daily bar."""
         return current_bars(self.table("daily_bars"))
 
+    def histories(self, buckets: int | None = None) -> DataFrame:
+        """The same rows as ``bars``, laid out for work per ticker on all of their columns."""
+        return current_histories(self.table("daily_bars"), buckets)
+
     def watched_bars(self) -> DataFrame:
         """The current bars of the tickers on the watchlist."""
         return restrict_to_universe(self.bars(), self.table("watchlist"))

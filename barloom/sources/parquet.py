@@ -60,7 +60,9 @@ def _encodings(rows: DataFrame) -> dict[str, str]:
     # Floating-point values rarely repeat, and trying a dictionary on them triples the write time.
     repetitive = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
     setting = "parquet.enable.dictionary"
-    return {setting: "false"} | {f"{setting}#{name}": "true" for name in repetitive}
+    # Snappy, Spark's default, leaves computed doubles at nearly their full size.
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    return {"compression": codec, setting: "false"} | {f"{setting}#{name}": "true" for name in repetitive}
 
 
 def _measured(rows: DataFrame, measure: Mapping[str, str] | None) -> tuple[DataFrame, Observation]:
@@ -96,7 +98,7 @@ def write_parquet(
     observed, observation = _measured(rows.repartition(buckets, "ticker") if buckets and not dealt else rows, measure)
     if sort_by:
         observed = observed.sortWithinPartitions(*partition_by, *sort_by)
-    writer = observed.write.format("parquet").mode("overwrite").options(**_encodings(rows), **options)
+    writer = observed.write.format("parquet").mode("overwrite").options(**(_encodings(rows) | options))
     versions = versions_of(spark, path)
     with versions.replacement() if expected_rows is None else versions.draft() as place:
         if path.startswith(CATALOG_PREFIX):

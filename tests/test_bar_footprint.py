@@ -1,20 +1,22 @@
 """What jobs on bars shuffle, hold in a task and keep on disk."""
 
 import re
+from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from barloom.jobs import features
 from barloom.jobs.publish import publish_bars
-from barloom.operators import blocks
-from barloom.plans.features import merge_blocks, reconcile_feature_matrix
-from barloom.schemas import BARS, KEYS
+from barloom.operators import blocks, panel
+from barloom.plans.features import merge_blocks, reconcile_feature_matrix, trend_block
+from barloom.schemas import BARS, KEYS, ORIGIN, schema_of
 from barloom.session import small_frame
 from barloom.sources import parquet
 from barloom.sources.tables import KeyedTable
 from tests.compare import assert_same_rows
-from tests.markets import bar, walk
+from tests.markets import bar, day, stamp, walk
 
 
 @pytest.fixture
@@ -85,3 +87,32 @@ def test_whole_blocks_are_stored_one_part_at_a_time(spark, tmp_path, monkeypatch
     assert (len(counts), sum(counts.values()), merged.row_count) == (2, 195, 55)
     assert_same_rows(merged.read(), blocks.feature_matrix(bars.where("ticker != 'F'")))
     assert caplog.text.count("lost the newest date") == 1
+
+
+def test_the_trend_block_shuffles_bars_once(spark, odd_market, written, plan_of):
+    trend_block(spark, odd_market)
+    assert shuffles_of("close", plan_of(written[0])) == 1
+
+
+def test_snapshots_are_compressed_with_zstandard(spark, tmp_path):
+    snapshot = parquet.write_snapshot(small_frame(spark, walk("A", range(9), 0), BARS), tmp_path, "2025-01-01")
+    files = Path(snapshot.path).glob("*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(2).compression for file in files} == {"ZSTD"}
+
+
+def test_histories_keep_the_latest_stamp_and_then_the_latest_file(spark):
+    versions = [(1.0, None, day(9)), (2.0, stamp(1), None), (3.0, stamp(1), day(2)), (4.0, stamp(1), day(1))]
+    rows = [(*bar("A", 0, close, lastupdated=at), "file", file_date) for close, at, file_date in versions]
+    delivered = small_frame(spark, [*rows, *rows, (*bar(None, 0), None, None)], schema_of(BARS, ORIGIN))
+    assert [row.close for row in panel.current_histories(delivered).collect()] == [3.0]
+    assert panel.current_histories(delivered.select(*KEYS)).count() == 1
+
+
+def test_a_much_resent_ticker_is_reduced_before_it_is_laid_out(spark, monkeypatch):
+    def layout(versions):
+        assert Counter(row.ticker for row in versions.collect()) == {"HOT": 5, "A": 10}
+        return versions.repartition("ticker")
+
+    monkeypatch.setattr(panel, "BARS_PER_TASK", 100)
+    rows = small_frame(spark, walk("HOT", range(5), 0) * 100 + walk("A", range(5), 1) * 2, BARS)
+    assert_same_rows(panel.current_bars(rows, layout), panel.current_bars(rows))
