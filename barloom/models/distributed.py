@@ -5,7 +5,7 @@ a fit sends between machines therefore depends on the model's size, not on the n
 """
 
 import pickle
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
@@ -23,6 +23,7 @@ from barloom.session import checkpointed
 # A summary is made of plain Python and NumPy values. Folding starts from None.
 Fold = Callable[[Any, np.ndarray], Any]
 Merge = Callable[[Any, Any], Any]
+Cut = Callable[[Any], Iterable[Any]]
 Run = Callable[[int, Iterator[np.ndarray]], Any]
 
 _FAN_IN = 16
@@ -30,7 +31,9 @@ _PIECE_ROWS = 2048
 # Folding and scoring make several copies of a piece, so it holds at most 2 MB of doubles.
 _PIECE_CELLS = 1 << 18
 _TASKS_PER_CORE = 2
+_SORTED_PER_TASK = 16_384
 _SUMMARIES = "key int, summary binary"
+PARTS = "key int, part int, summary binary"
 _CELLS_AND_LABEL = f"concat({CELLS}, array(y)) AS cells"
 
 
@@ -49,6 +52,11 @@ def _as_table(key: int, summary: Any) -> pa.Table:
     return pa.table({"key": pa.array([key], pa.int32()), "summary": [pickle.dumps(summary)]})
 
 
+def part_row(key: int, part: int, summary: Any) -> pa.Table:
+    """One row of ``PARTS``."""
+    return _as_table(key, summary).add_column(1, "part", pa.array([part], pa.int32()))
+
+
 def task_count(samples: DataFrame) -> int:
     """The most tasks that one pass over ``samples`` uses, also before executors have been allocated."""
     spark = samples.sparkSession
@@ -97,18 +105,24 @@ def _run_per_key(rows: DataFrame, run: Run) -> DataFrame:
     return rows.select("key", "cells").mapInArrow(run_task, _SUMMARIES)
 
 
-def summarise(samples: DataFrame, fold: Fold, merge: Merge, key: str, sizes: Mapping[int, int]) -> DataFrame:
-    """A row of ``key`` and ``summary`` for each value of the integer ``key``, for large summaries.
+def summarise(samples: DataFrame, fold: Fold, merge: Merge, cut: Cut, key: str, sizes: Mapping[int, int]) -> DataFrame:
+    """A large summary for each value of the integer ``key``, ``cut`` into rows of ``PARTS``.
 
     Each value is salted over a share of the tasks in proportion to its ``sizes``, and a task holds
     one summary at a time.
     """
-    tasks, total = task_count(samples), sum(sizes.values())
+
+    def merge_and_cut(group: tuple[pa.Scalar, ...], summaries: pa.Table) -> pa.Table:
+        whole = reduce(merge, (pickle.loads(summary.as_buffer()) for summary in summaries["summary"]))
+        return pa.concat_tables(part_row(group[0].as_py(), *numbered) for numbered in enumerate(cut(whole)))
+
+    total = sum(sizes.values())
+    tasks = max(task_count(samples), total // _SORTED_PER_TASK)
     salts = {value: -(-tasks * size // total) for value, size in sizes.items()}
     salt = F.expr(f"pmod(xxhash64(cells), map({', '.join(f'{k}, {n}' for k, n in salts.items())})[key])")
     rows = samples.selectExpr(f"int({key}) AS key", _CELLS_AND_LABEL).repartition(tasks, "key", salt)
     summaries = _run_per_key(rows.sortWithinPartitions("key"), lambda _, matrices: reduce(fold, matrices, None))
-    return _merged(summaries, merge, max(salts.values()), per_key=1)
+    return _merged(summaries, merge, max(salts.values()), _FAN_IN).groupBy("key").applyInArrow(merge_and_cut, PARTS)
 
 
 def aggregate_by(samples: DataFrame, fold: Fold, merge: Merge, key: str) -> dict[int, Any]:

@@ -6,20 +6,21 @@ add up, and the scatter about any means follows from them.
 """
 
 import pickle
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
-from itertools import batched
-from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from barloom.functions.tensors import CELLS
-from barloom.models.distributed import per_sample, summarise
+from barloom.models.distributed import PARTS, part_row, per_sample, summarise
 from barloom.models.linear import ALPHA, LinearModel, solve_ridge
 from barloom.models.moments import moments_by, pooled
 
+# A strip of this many rows of a period's products is under 1 MB for tensors of a trading year.
+_STRIP_ROWS = 48
+
 
 def _products(rows: np.ndarray, origin: np.ndarray) -> np.ndarray:
     """The three products of ``rows``, whose values are measured from ``origin`` for accuracy."""
@@ -43,11 +44,23 @@ def _fold(origin: np.ndarray, summary: tuple | None, matrix: np.ndarray) -> tupl
     return _merge(origin, summary, arrived) if summary else arrived
 
 
-def _scatter(products: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The scatter about means that lie ``offsets`` from the origin, with missing cells at the means."""
+def _cut(origin: np.ndarray, strips: list[np.ndarray], summary: tuple) -> Iterator[np.ndarray]:
+    products = summary[0] + _products(summary[1], origin)
+    return (products[:, strip] for strip in strips)
+
+
+def _half_scatter(products: np.ndarray, offsets: np.ndarray, strip: np.ndarray) -> np.ndarray:
+    """A ``strip`` of rows of a matrix that, added to its transpose, is the scatter about given means.
+
+    The means lie ``offsets`` from the origin, and missing cells lie at the means.
+    """
     squares, by_flags, shared = products
-    correction = by_flags * offsets
-    return squares - correction - correction.T + shared * np.outer(offsets, offsets)
+    return (squares + shared * np.outer(offsets[strip], offsets)) / 2 - by_flags * offsets
+
+
+def _in_order(parts: pa.Table, column: str) -> Iterator[tuple[int, np.ndarray]]:
+    for at in np.argsort(parts[column]):
+        yield parts[column][at].as_py(), pickle.loads(parts["summary"][at].as_buffer())
 
 
 def fit_ridge_through_time(
@@ -55,7 +68,8 @@ def fit_ridge_through_time(
 ) -> dict[int, tuple[LinearModel, int]]:
     """For each ``period``, the model fitted on the 32-bit samples of all earlier ones, and their number.
 
-    A folding task holds one period's summary at a time: 27 MB for tensors of a trading year.
+    A folding task holds one period's summary at a time: 27 MB for tensors of a trading year. The running
+    sums over periods are taken strip by strip, so that no task holds the whole summaries of all periods.
     """
     moments = moments_by(samples, period)
     periods = sorted(moments)
@@ -64,33 +78,34 @@ def fit_ridge_through_time(
     if not means:
         return {}
     origin, following = means[min(means)], dict(zip(periods, periods[1:]))
-    # Neighbouring fits share a task, in which they extend one running sum.
-    shares = list(batched(means, isqrt(2 * len(means))))
-
-    def fit_share(group: tuple[pa.Scalar, ...], summaries: pa.Table) -> pa.Table:
-        total, fits = 0, {}
-        for at in np.argsort(summaries["key"]):
-            products, waiting = pickle.loads(summaries["summary"][at].as_buffer())
-            total += products + _products(waiting, origin)
-            tested = following[summaries["key"][at].as_py()]
-            if tested in shares[group[0].as_py()]:
-                fits[tested] = solve_ridge(_scatter(total, means[tested] - origin), means[tested], alpha)
-        return pa.table({"fits": [pickle.dumps(fits)]})
-
-    last_tested = ", ".join(str(share[-1]) for share in shares)
+    strips = np.array_split(np.arange(len(origin)), -(-len(origin) // _STRIP_ROWS))
+
+    def add_up(group: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
+        part, total, halves = group[0].as_py(), 0, []
+        for key, products in _in_order(parts, "key"):
+            total += products
+            if (tested := following[key]) in means:
+                halves.append(part_row(tested, part, _half_scatter(total, means[tested] - origin, strips[part])))
+        return pa.concat_tables(halves)
+
+    def fit(group: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
+        tested, half = group[0].as_py(), np.vstack([strip for _, strip in _in_order(parts, "part")])
+        return part_row(tested, 0, solve_ridge(half + half.T, means[tested], alpha))
+
     sizes = {value: found.sample_count for value, found in moments.items()}
-    results = (
-        summarise(samples, partial(_fold, origin), partial(_merge, origin), period, sizes)
-        .selectExpr("*", f"posexplode(array({last_tested})) AS (share, last_tested)")
-        .where("key < last_tested")
-        .repartitionById(len(shares), "share")
-        .groupBy("share")
-        .applyInArrow(fit_share, "fits binary")
+    steps = partial(_fold, origin), partial(_merge, origin), partial(_cut, origin, strips)
+    fits = (
+        summarise(samples, *steps, period, sizes)
+        .where(f"key < {periods[-1]}")
+        .repartitionById(len(strips), "part")
+        .groupBy("part")
+        .applyInArrow(add_up, PARTS)
+        .groupBy("key")
+        .applyInArrow(fit, PARTS)
     )
     return {
-        tested: (LinearModel(*fields), training[tested].sample_count)
-        for row in results.collect()
-        for tested, fields in pickle.loads(row.fits).items()
+        tested: (LinearModel(*pickle.loads(fields)), training[tested].sample_count)
+        for tested, _, fields in sorted(fits.collect())
     }
 
 

@@ -3,9 +3,10 @@
 import numpy as np
 from pyspark.ml.regression import GBTRegressor
 
+from barloom.models import expanding
 from barloom.models.distributed import aggregate
 from barloom.models.evaluation import regression_metrics
-from barloom.models.linear import LinearModel
+from barloom.models.linear import LinearModel, fit_ridge
 from barloom.models.moments import moments_of
 from barloom.models.trees import fit_boosted_trees
 
@@ -46,3 +47,17 @@ def test_wide_samples_are_folded_in_small_pieces(spark):
     rows, sizes = zip(*aggregate(noisy_samples(spark, 2500, 756, 1), fold, list.__add__))
     assert sum(rows) == 2500
     assert max(sizes) <= 2 << 20
+
+
+def test_periods_are_added_up_in_small_strips(spark, monkeypatch):
+    def note(*arguments, summarise=expanding.summarise):
+        summaries.append(summarise(*arguments))
+        return summaries[-1]
+
+    gaps = "array(transform(x[0], (cell, at) -> if((id + at) % 7 = 0, NULL, float(cell + id % 3)))) AS x"
+    summaries, samples = [], noisy_samples(spark, 900, 200, 2).selectExpr("id % 3 AS period", gaps, "y")
+    monkeypatch.setattr(expanding, "summarise", note)
+    model, count = expanding.fit_ridge_through_time(samples, "period")[2]
+    assert summaries[0].selectExpr("max(length(summary))").first()[0] < 3 * 8 * 201**2 / 4.5
+    assert count == 600
+    np.testing.assert_allclose(model.coefficients, fit_ridge(samples.where("period < 2")).coefficients, atol=1e-10)
