@@ -10,7 +10,13 @@ import pytest
 from barloom.jobs import features
 from barloom.jobs.publish import publish_bars
 from barloom.operators import blocks, panel
-from barloom.plans.features import merge_blocks, reconcile_feature_matrix, statistical_block, trend_block
+from barloom.plans.features import (
+    merge_blocks,
+    reconcile_feature_matrix,
+    statistical_block,
+    trend_block,
+    volume_volatility_block,
+)
 from barloom.schemas import BARS, KEYS, ORIGIN, schema_of
 from barloom.session import small_frame
 from barloom.sources import parquet
@@ -121,3 +127,8 @@ def test_a_much_resent_ticker_is_reduced_before_it_is_laid_out(spark, monkeypatc
 def test_the_statistical_block_shuffles_bars_once(spark, odd_market, written, plan_of):
     statistical_block(spark, odd_market)
     assert shuffles_of("close", plan_of(written[0])) == 1
+
+
+def test_the_volume_and_volatility_block_shuffles_bars_once(spark, odd_market, written, plan_of):
+    volume_volatility_block(spark, odd_market)
+    assert shuffles_of("close", plan_of(written[0])) == 1
