@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.dates import is_after, optional_date
 from barloom.operators import blocks
-from barloom.operators.panel import distinct_tickers, high_water_mark, restrict_to_universe, stack
+from barloom.operators.panel import (
+    current_histories,
+    distinct_tickers,
+    high_water_mark,
+    require_keys,
+    restrict_to_universe,
+    stack,
+)
 from barloom.operators.profiles import MISSING_TARGETS
 from barloom.session import scratch_folder, separate_session
 from barloom.sources.buckets import BUCKETED_JOINS
@@ -74,21 +81,29 @@ def _warn_if_lost(lost: dt.date | None, newest: dt.date | None) -> None:
         log.warning("the matrix lost the newest date: it ends on %s instead of %s", newest, lost)
 
 
-def write_matrix(bars: DataFrame, universe_file: str, store: str, as_of: str | dt.date) -> Written:
+def write_matrix(
+    bars: DataFrame, universe_file: str, store: str, as_of: str | dt.date, all_versions: bool = False
+) -> Written:
     """Replace one date of ``<store>/matrix`` by the feature matrix of a universe's current bars.
 
     Warns, without failing, if tickers outside the universe have features for a later date.
+    If ``bars`` holds ``all_versions``, the current ones are picked here, once the universe has been applied.
     """
+
+    def histories_of(tickers: DataFrame) -> DataFrame:
+        rows = restrict_to_universe(bars, tickers)
+        return current_histories(rows) if all_versions else rows
+
     universe = read_universe(bars.sparkSession, universe_file)
-    matrix = blocks.feature_matrix(restrict_to_universe(bars, universe))
+    matrix = blocks.feature_matrix(histories_of(universe))
     written, newest = _store_matrix(matrix, store, as_of)
     # Normally no bar is later, and Parquet's statistics answer this without reading rows.
-    later = bars.where(is_after("date", newest))
+    later = (require_keys(bars) if all_versions else bars).where(is_after("date", newest))
     if high_water_mark(later):
         # Once stored, these tickers have a known size, so a few of them are picked out at the scan.
         with _passing_folder(bars.sparkSession, "ahead") as scratch:
             ahead = write_parquet(distinct_tickers(later), scratch)
-            _warn_if_later(blocks.PRICE_ACTION(restrict_to_universe(bars, ahead.read())), newest)
+            _warn_if_later(blocks.PRICE_ACTION(histories_of(ahead.read())), newest)
     return written
 
 

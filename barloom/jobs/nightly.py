@@ -9,7 +9,6 @@ from barloom.jobs.convert import convert_new_files
 from barloom.jobs.features import write_matrix
 from barloom.jobs.merge import append_metrics, merge_daily_files
 from barloom.jobs.universe import publish_universe
-from barloom.operators.panel import current_bars
 from barloom.operators.screen import DEFAULT_SCREEN, Screen
 from barloom.schemas import BARS, ORIGIN
 from barloom.sources.landing import ConvertedDrops, CsvFolder, Drops, TextFiles
@@ -45,4 +44,4 @@ def refresh(
     append_metrics(metrics, metrics_feed)
     merged = bars.read(ORIGIN)
     universe = publish_universe(merged, master, metrics.read(), f"{output}/universe", as_of, screen)
-    return write_matrix(current_bars(merged), universe.path, output, as_of)
+    return write_matrix(merged, universe.path, output, as_of, all_versions=True)

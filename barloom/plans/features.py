@@ -66,7 +66,8 @@ def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot of all 41 features and 3 targets for the watchlist's tickers."""
     market = Market(spark, folder)
     store = scratch_folder(spark, "features")
-    return write_matrix(market.bars(), market.publish_watchlist(), store, dt.date.today()).read()
+    rows = market.table("daily_bars")
+    return write_matrix(rows, market.publish_watchlist(), store, dt.date.today(), all_versions=True).read()
 
 
 def merge_blocks(spark: SparkSession, folder: str) -> DataFrame:

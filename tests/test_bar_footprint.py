@@ -11,6 +11,7 @@ from barloom.jobs import features
 from barloom.jobs.publish import publish_bars
 from barloom.operators import blocks, panel
 from barloom.plans.features import (
+    feature_matrix,
     merge_blocks,
     reconcile_feature_matrix,
     statistical_block,
@@ -132,3 +133,10 @@ def test_the_statistical_block_shuffles_bars_once(spark, odd_market, written, pl
 def test_the_volume_and_volatility_block_shuffles_bars_once(spark, odd_market, written, plan_of):
     volume_volatility_block(spark, odd_market)
     assert shuffles_of("close", plan_of(written[0])) == 1
+
+
+def test_the_matrix_shuffles_only_its_universe_and_only_once(spark, odd_market, written, plan_of):
+    feature_matrix(spark, odd_market)
+    plan = plan_of(next(rows for rows in written if "macd" in rows.columns))
+    assert shuffles_of("close", plan) == 1
+    assert plan.index("- Exchange") < plan.index("BroadcastHashJoin")
