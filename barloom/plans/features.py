@@ -110,7 +110,7 @@ def yearlong_rolling_statistics(spark: SparkSession, folder: str) -> DataFrame:
 def matrix_freshness_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the matrix still holds the newest date, and how many of its rows lack targets."""
     market = Market(spark, folder)
-    return profiles.freshness_check(blocks.feature_matrix(market.bars()), market.table("watchlist"))
+    return profiles.freshness_check(blocks.feature_matrix(market.histories()), market.table("watchlist"))
 
 
 def newest_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +125,7 @@ def missing_targets(spark: SparkSession, folder: str) -> DataFrame:
 
 def block_row_loss(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each ticker's bars each block drops, and whether the newest survives."""
-    return blocks.block_row_loss(Market(spark, folder).bars())
+    return blocks.block_row_loss(Market(spark, folder).histories())
 
 
 def matrix_column_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,7 +39,7 @@ def require_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def min_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The current bars of tickers with at least a trading year of them."""
-    return panel.min_rows(Market(spark, folder).bars())
+    return panel.min_rows(Market(spark, folder).histories())
 
 
 def latest_per_ticker(spark: SparkSession, folder: str) -> DataFrame:

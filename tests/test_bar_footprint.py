@@ -18,6 +18,7 @@ from barloom.plans.features import (
     trend_block,
     volume_volatility_block,
 )
+from barloom.plans.panel import min_rows
 from barloom.schemas import BARS, KEYS, ORIGIN, schema_of
 from barloom.session import small_frame
 from barloom.sources import parquet
@@ -140,3 +141,16 @@ def test_the_matrix_shuffles_only_its_universe_and_only_once(spark, odd_market,
     plan = plan_of(next(rows for rows in written if "macd" in rows.columns))
     assert shuffles_of("close", plan) == 1
     assert plan.index("- Exchange") < plan.index("BroadcastHashJoin")
+
+
+def test_long_histories_are_found_in_tasks_that_follow_the_bars(spark, odd_market, monkeypatch, plan_of):
+    monkeypatch.setattr(panel, "bucket_count", lambda rows: 13)
+    rows = min_rows(spark, odd_market)
+    assert "Aggregate" not in plan_of(rows)
+    assert rows.rdd.getNumPartitions() == 13
+
+
+def test_more_bars_get_more_buckets(spark, monkeypatch):
+    monkeypatch.setattr(panel, "BARS_PER_TASK", 10)
+    counts = [panel.bucket_count(spark.range(rows)) for rows in (0, 10_000, 60_001)]
+    assert counts == [spark.sparkContext.defaultParallelism, 1000, 6001]
