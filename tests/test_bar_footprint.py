@@ -22,6 +22,7 @@ from barloom.plans.panel import min_rows
 from barloom.schemas import BARS, KEYS, ORIGIN, schema_of
 from barloom.session import small_frame
 from barloom.sources import parquet
+from barloom.sources.market import Market
 from barloom.sources.tables import KeyedTable
 from tests.compare import assert_same_rows
 from tests.markets import bar, day, stamp, walk
@@ -154,3 +155,15 @@ def test_more_bars_get_more_buckets(spark, monkeypatch):
     monkeypatch.setattr(panel, "BARS_PER_TASK", 10)
     counts = [panel.bucket_count(spark.range(rows)) for rows in (0, 10_000, 60_001)]
     assert counts == [spark.sparkContext.defaultParallelism, 1000, 6001]
+
+
+def test_publishing_picks_versions_in_the_shuffle_that_orders_them(spark, odd_market, tmp_path, written, plan_of):
+    market = Market(spark, odd_market)
+    published = publish_bars(market.table("daily_bars"), f"{tmp_path}/bars")
+    plan = plan_of(written[0])
+    assert shuffles_of("close", plan) == 1
+    assert "Aggregate" not in plan
+    files = sorted(Path(published.path).glob("*.parquet"))
+    keys = [tuple(row.values()) for file in files for row in pq.read_table(file, columns=KEYS).to_pylist()]
+    assert keys == sorted(set(keys))
+    assert_same_rows(published.read(), market.bars())
