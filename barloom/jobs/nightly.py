@@ -44,4 +44,5 @@ def refresh(
     append_metrics(metrics, metrics_feed)
     merged = bars.read(ORIGIN)
     universe = publish_universe(merged, master, metrics.read(), f"{output}/universe", as_of, screen)
-    return write_matrix(merged, universe.path, output, as_of, all_versions=True)
+    all_versions = True
+    return write_matrix(merged, universe.path, output, as_of, all_versions)

@@ -92,7 +92,7 @@ def reconcile_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The watchlist's stored matrix, after all delivered corrections and a switch to the screened universe."""
     market = Market(spark, folder)
     buckets = panel.bucket_count(market.table("daily_bars"))
-    bars = KeyedTable(spark, scratch_folder(spark, "keyed-bars"), KEYS, buckets).replace(market.bars())
+    bars = KeyedTable(spark, scratch_folder(spark, "keyed-bars"), KEYS, buckets).replace(market.histories(buckets))
     matrix = KeyedTable(spark, scratch_folder(spark, "matrix"), KEYS, buckets)
     rebuild_matrix(matrix, bars.read(), market.table("watchlist"))
     corrected = upsert_bars(bars, dated_rows(market.table("bar_drops"))).drop("outcome")

@@ -80,7 +80,7 @@ def compact_bar_table(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_bar_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The current bars after all delivered corrections and backfills, each with its outcome."""
     market = Market(spark, folder)
-    table = KeyedTable(spark, scratch_folder(spark, "keyed-bars"), KEYS).replace(market.bars())
+    table = KeyedTable(spark, scratch_folder(spark, "keyed-bars"), KEYS).replace(market.histories())
     return merge.upsert_bars(table, drops.dated_rows(market.table("bar_drops")))
 
 

@@ -196,7 +196,9 @@ class Table:
         number = self._next_number()
         load = f"{number:09d}-{uuid.uuid4().hex[:8]}-{tag}"
         self._own_loads.add(load)
-        written = write_parquet(rows, self.path_of(load), buckets=buckets, dealt=dealt, measure=measure)
+        # Compaction plans its files from the sizes of earlier loads, so append-only tables keep the session's codec.
+        codec = {} if self.keys else {"compression": self.spark.conf.get("spark.sql.parquet.compression.codec")}
+        written = write_parquet(rows, self.path_of(load), buckets=buckets, dealt=dealt, measure=measure, **codec)
         if expected_rows not in (None, written.row_count):
             raise RowCountError(f"got {written.row_count} rows for {self.path} instead of {expected_rows}")
         receipt = {"load": load, **written.figures, **(notes or {})}

@@ -18,6 +18,7 @@ from barloom.plans.features import (
     trend_block,
     volume_volatility_block,
 )
+from barloom.plans.ingest import upsert_bar_corrections
 from barloom.plans.panel import min_rows
 from barloom.schemas import BARS, KEYS, ORIGIN, schema_of
 from barloom.session import small_frame
@@ -167,3 +168,10 @@ def test_publishing_picks_versions_in_the_shuffle_that_orders_them(spark, odd_ma
     keys = [tuple(row.values()) for file in files for row in pq.read_table(file, columns=KEYS).to_pylist()]
     assert keys == sorted(set(keys))
     assert_same_rows(published.read(), market.bars())
+
+
+def test_the_target_of_corrections_is_stored_without_holding_a_split(spark, odd_market, written, plan_of):
+    upsert_bar_corrections(spark, odd_market)
+    plan = plan_of(written[0])
+    assert shuffles_of("close", plan) == 1
+    assert "Aggregate" not in plan
