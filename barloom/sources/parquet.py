@@ -13,11 +13,24 @@ from pyspark.sql.types import DateType, StructType
 from barloom.functions.columns import named
 from barloom.functions.dates import as_date
 from barloom.functions.text import literal, quoted
-from barloom.schemas import schema_of
+from barloom.schemas import REPEATING_VALUES, schema_of
 from barloom.sources.buckets import bucketing, read_folder, save_bucketed
 from barloom.sources.files import Location
 from barloom.sources.versions import CATALOG_PREFIX, FolderVersions, versions_of
 
+_DICTIONARY = "parquet.enable.dictionary"
+
+# Snapshots are wide and are kept for every date, so they are worth some more time to compress.
+_SNAPSHOT_OPTIONS = {
+    # Pages are compressed one by one. This many doubles fill one, where Parquet would stop at 20,000.
+    "parquet.page.row.count.limit": str(2**17),
+    "parquet.compression.codec.zstd.level": "9",
+    # Histories share long runs of days, which the codec cannot see among bit-packed dictionary ids.
+    **{f"{_DICTIONARY}#{name}": "false" for name in ("date", "lastupdated")},
+    # Parquet gives up a dictionary by itself where the values turn out not to repeat.
+    **{f"{_DICTIONARY}#{name}": "true" for name in REPEATING_VALUES},
+}
+
 
 class RowCountError(OSError):
     """A write got another number of rows than it had to, and so replaced nothing."""
@@ -59,10 +72,9 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 def _encodings(rows: DataFrame) -> dict[str, str]:
     # Floating-point values rarely repeat, and trying a dictionary on them triples the write time.
     repetitive = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
-    setting = "parquet.enable.dictionary"
     # Snappy, Spark's default, leaves computed doubles at nearly their full size.
     codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
-    return {"compression": codec, setting: "false"} | {f"{setting}#{name}": "true" for name in repetitive}
+    return {"compression": codec, _DICTIONARY: "false"} | {f"{_DICTIONARY}#{name}": "true" for name in repetitive}
 
 
 def _measured(rows: DataFrame, measure: Mapping[str, str] | None) -> tuple[DataFrame, Observation]:
@@ -125,7 +137,12 @@ def write_in_parts(spark: SparkSession, parts: Iterable[DataFrame], path: str) -
 
 
 def replace_partitions(
-    rows: DataFrame, root: str, column: str, labels: Collection[str], measure: Mapping[str, str] | None = None
+    rows: DataFrame,
+    root: str,
+    column: str,
+    labels: Collection[str],
+    measure: Mapping[str, str] | None = None,
+    **options: str,
 ) -> Written:
     """Replace the folders ``<root>/<column>=<label>`` of a few ``labels`` by ``rows``, even by none.
 
@@ -134,7 +151,7 @@ def replace_partitions(
     """
     spark = rows.sparkSession
     observed, observation = _measured(rows, {"labels": f"to_json(collect_set(string({column})))", **(measure or {})})
-    writer = observed.write.options(**_encodings(rows), partitionOverwriteMode="dynamic")
+    writer = observed.write.options(**(_encodings(rows) | options), partitionOverwriteMode="dynamic")
     writer.parquet(str(root), "overwrite", column)
     figures = observation.get
     # Spark swaps nothing in for a label without rows.
@@ -146,14 +163,15 @@ def replace_partitions(
 
 
 def replace_partition(
-    rows: DataFrame, root: str, column: str, label: str, measure: Mapping[str, str] | None = None
+    rows: DataFrame, root: str, column: str, label: str, measure: Mapping[str, str] | None = None, **options: str
 ) -> Written:
     """Replace the folder ``<root>/<column>=<label>``, which exists afterwards even without rows.
 
     ``label`` must need no escaping in a path.
     """
     path = f"{root}/{column}={label}"
-    written = replace_partitions(rows.selectExpr("*", f"{literal(label)} AS {column}"), root, column, [], measure)
+    labelled = rows.selectExpr("*", f"{literal(label)} AS {column}")
+    written = replace_partitions(labelled, root, column, [], measure, **options)
     if not written.row_count:
         rows.limit(0).write.parquet(path, "overwrite")
     return Written(rows.sparkSession, path, rows.schema, written.figures)
@@ -174,8 +192,9 @@ def write_snapshot(
 ) -> Written:
     """Replace one date of a snapshot store, even by no rows, and leave the other dates alone."""
     if buckets:
-        return write_parquet(rows, snapshot_path(store, as_of), buckets=buckets, dealt=dealt, measure=measure)
-    return replace_partition(rows, store, "as_of", str(as_date(as_of)), measure)
+        path = snapshot_path(store, as_of)
+        return write_parquet(rows, path, buckets=buckets, dealt=dealt, measure=measure, **_SNAPSHOT_OPTIONS)
+    return replace_partition(rows, store, "as_of", str(as_date(as_of)), measure, **_SNAPSHOT_OPTIONS)
 
 
 def read_snapshot(spark: SparkSession, store: str, as_of: str | dt.date) -> DataFrame:

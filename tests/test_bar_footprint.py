@@ -26,7 +26,7 @@ from barloom.sources import parquet
 from barloom.sources.market import Market
 from barloom.sources.tables import KeyedTable
 from tests.compare import assert_same_rows
-from tests.markets import bar, day, stamp, walk
+from tests.markets import bar, day, stamp, walk, write_rows
 
 
 @pytest.fixture
@@ -51,6 +51,23 @@ def written(monkeypatch):
     return noted
 
 
+@pytest.fixture(scope="module")
+def long_histories(spark, tmp_path_factory):
+    """Enough bars in one task for the encoding of their file to matter."""
+    rows = [row for number in range(30) for row in walk(f"T{number}", range(number, 2000), number)]
+    path = write_rows(tmp_path_factory.mktemp("histories") / "bars.parquet", rows)
+    return panel.current_histories(spark.read.schema(BARS).parquet(path), 1)
+
+
+def column_bytes(dataset):
+    """The space that each column of a written dataset takes."""
+    sizes = Counter()
+    for file in Path(dataset.path).glob("*.parquet"):
+        for group in pq.read_metadata(file).to_dict()["row_groups"]:
+            sizes.update({column["path_in_schema"]: column["total_compressed_size"] for column in group["columns"]})
+    return sizes
+
+
 def shuffles_of(columns, plan):
     """How many shuffles of a plan carry a column whose name matches the pattern ``columns``."""
     return len(re.findall(rf"\d\) Exchange\nInput .*\b(?:{columns})#", plan))
@@ -133,6 +150,17 @@ def test_the_statistical_block_shuffles_bars_once(spark, odd_market, written, pl
     assert shuffles_of("close", plan_of(written[0])) == 1
 
 
+@pytest.mark.parametrize("buckets", [None, 1])
+def test_the_statistical_block_is_stored_compactly_and_exactly(long_histories, tmp_path, buckets):
+    ordinary = parquet.write_parquet(blocks.STATISTICAL(long_histories), f"{tmp_path}/ordinary")
+    snapshot = features.write_block(long_histories, blocks.STATISTICAL, tmp_path, "2025-01-01", buckets)
+    usual, stored = column_bytes(ordinary), column_bytes(snapshot)
+    assert stored.total() < 0.95 * usual.total()
+    for name in ("date", "lastupdated", "close", "ret_1d_rank_21d"):
+        assert stored[name] < 0.9 * usual[name], name
+    assert snapshot.read().sort(*KEYS).toArrow().equals(ordinary.read().sort(*KEYS).toArrow())
+
+
 def test_the_volume_and_volatility_block_shuffles_bars_once(spark, odd_market, written, plan_of):
     volume_volatility_block(spark, odd_market)
     assert shuffles_of("close", plan_of(written[0])) == 1
