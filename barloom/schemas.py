@@ -26,8 +26,8 @@ BAR_VALUES = ["open", "high", "low", "close", "volume", "closeadj"]
 FRAME_CHANNELS = ["log_return", "volume_z", "price_norm"]
 SAMPLE_KEYS = ["ticker", "frame_id"]
 
-# Doubles that take few distinct values: prices are quoted in ticks, and a rank counts bars.
-REPEATING_VALUES = ["open", "high", "low", "close", "ret_1d_rank_21d"]
+# Doubles that take few distinct values: prices and their ranges move in ticks, and a rank counts bars.
+REPEATING_VALUES = ["open", "high", "low", "close", "true_range", "candle_range", "atr_14d", "ret_1d_rank_21d"]
 
 # Bars in a trading year: the default length of frames, windows and the screen's history test.
 TRADING_YEAR = 252

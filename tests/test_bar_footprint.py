@@ -166,6 +166,18 @@ def test_the_volume_and_volatility_block_shuffles_bars_once(spark, odd_market, w
     assert shuffles_of("close", plan_of(written[0])) == 1
 
 
+def test_the_volume_and_volatility_block_stores_ranges_compactly_and_exactly(long_histories, tmp_path):
+    ordinary = parquet.write_parquet(blocks.VOLUME_VOLATILITY(long_histories), f"{tmp_path}/ordinary")
+    snapshot = features.write_block(long_histories, blocks.VOLUME_VOLATILITY, tmp_path, "2025-01-01")
+    usual, stored = column_bytes(ordinary), column_bytes(snapshot)
+    assert stored.total() < 0.95 * usual.total()
+    group = pq.read_metadata(next(Path(snapshot.path).glob("*.parquet"))).row_group(0)
+    for name, share in (("true_range", 0.8), ("atr_14d", 0.85)):
+        assert group.column(snapshot.schema.names.index(name)).has_dictionary_page, name
+        assert stored[name] < share * usual[name], name
+    assert snapshot.read().sort(*KEYS).toArrow().equals(ordinary.read().sort(*KEYS).toArrow())
+
+
 def test_the_matrix_shuffles_only_its_universe_and_only_once(spark, odd_market, written, plan_of):
     feature_matrix(spark, odd_market)
     plan = plan_of(next(rows for rows in written if "macd" in rows.columns))
